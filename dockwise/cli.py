@@ -1,0 +1,212 @@
+"""Load, check and analyse bike-share and weather feeds with Spark."""
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockwise import schemas
+from dockwise.config import DASHBOARD_CITY, DEFAULT_LIMITS, GateLimits
+from dockwise.errors import DockwiseError
+from dockwise.plans.dashboard import refresh_dashboard
+from dockwise.plans.etl import run_etl
+from dockwise.plans.marts import SOURCES, build_marts, register_views
+from dockwise.plans.station_load import replay_archive
+from dockwise.registry import QUERIES
+from dockwise.session import build_session
+from dockwise.sources.landing import watch_landing
+from dockwise.sources.tables import read_cities, read_table, read_tables
+from dockwise.streaming.loads import start_station_load, start_weather_load
+from dockwise.warehouse.catalog import SPECS, STORED_TABLES, Warehouse
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return the exit status."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("dockwise").setLevel(logging.INFO)
+    try:
+        arguments.command(spark or build_session(), arguments)
+    except DockwiseError as error:
+        print(f"dockwise: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _init(spark: SparkSession, arguments: Arguments) -> None:
+    """Create the warehouse's tables if absent, and optionally import stored history."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.create()
+    if arguments.history:
+        stored = {name: read_table(spark, arguments.history, name) for name in STORED_TABLES}
+        warehouse.import_tables(**stored)
+    warehouse.inventory().show(truncate=False)
+
+
+def _load(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the landed forecasts and station polls."""
+    report = run_etl(
+        Warehouse(spark, arguments.warehouse),
+        arguments.weather_landing,
+        arguments.station_landing,
+        read_cities(spark, arguments.cities),
+        arguments.run_time,
+        _limits(arguments),
+        arguments.strict,
+    )
+    print(json.dumps({"rows_loaded": report.rows_loaded, **asdict(report)}))
+
+
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Load only the files that have landed since the last time."""
+    warehouse, limit = Warehouse(spark, arguments.warehouse), arguments.max_files
+    every = timedelta(seconds=arguments.every) if arguments.every else None
+    forecasts = watch_landing(spark, arguments.weather_landing, schemas.WEATHER_FEEDS, limit)
+    polls = watch_landing(spark, arguments.station_landing, schemas.STATION_FEEDS, limit)
+    warehouse.create()
+    streams = [
+        start_weather_load(warehouse, forecasts, read_cities(spark, arguments.cities), every),
+        start_station_load(warehouse, polls, _limits(arguments), arguments.run_time, every),
+    ]
+    if every:
+        spark.streams.awaitAnyTermination()
+    for stream in streams:
+        stream.awaitTermination()
+
+
+def _replay(spark: SparkSession, arguments: Arguments) -> None:
+    """Rebuild the station dimension and history from an archive of raw payloads."""
+    archive = read_table(spark, arguments.archive, "payload_archive")
+    warehouse = Warehouse(spark, arguments.warehouse)
+    report = replay_archive(warehouse, archive, arguments.run_time, _limits(arguments))
+    print(json.dumps(asdict(report)))
+
+
+def _marts(spark: SparkSession, arguments: Arguments) -> None:
+    """Test the sources and rebuild both marts."""
+    sources = read_tables(spark, arguments.warehouse, *SOURCES)
+    build_marts(Warehouse(spark, arguments.warehouse), *sources)
+
+
+def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the dashboard's datasets and show its headline figures."""
+    sources = read_tables(spark, arguments.warehouse, *SOURCES)
+    headline = refresh_dashboard(Warehouse(spark, arguments.warehouse), *sources, arguments.city)
+    headline.show(truncate=False, vertical=True)
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of frequent loads, and list the folders that are no longer used."""
+    for spec in SPECS.values():
+        table = Warehouse(spark, arguments.warehouse)[spec]
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a Spark SQL statement on the warehouse's tables, staging views and marts."""
+    register_views(Warehouse(spark, arguments.warehouse))
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _query(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a named query on a warehouse or on a folder of Parquet tables."""
+    query = QUERIES[arguments.name]
+    options = {option.name: getattr(arguments, option.name) for option in _options(query)}
+    _deliver(query(spark, arguments.data, **options), arguments)
+
+
+def _limits(arguments: Arguments) -> GateLimits:
+    return GateLimits(arguments.min_stations, arguments.max_staleness_minutes)
+
+
+def _deliver(result: DataFrame, arguments: Arguments) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=40)
+
+
+def _options(query: Callable) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the data folder."""
+    return list(inspect.signature(query).parameters.values())[2:]
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="dockwise", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, *groups: Callable) -> argparse.ArgumentParser:
+        name, summary = command.__name__.lstrip("_"), command.__doc__
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(command=command)
+        for add_group in groups:
+            add_group(added)
+        return added
+
+    add(_init, _warehouse).add_argument("--history", help="a folder of Parquet tables to import")
+    add(_load, _warehouse, _landing, _gates).add_argument(
+        "--strict", action="store_true", help="fail on a rejected document; don't quarantine it"
+    )
+    stream = add(_stream, _warehouse, _landing, _gates)
+    stream.add_argument("--every", type=int, help="keep running, and look every so many seconds")
+    stream.add_argument("--max-files", type=int, help="the most files to load in one batch")
+    add(_replay, _warehouse, _gates).add_argument(
+        "--archive", required=True, help="the warehouse or data folder that holds the archive"
+    )
+    add(_marts, _warehouse)
+    add(_dashboard, _warehouse).add_argument("--city", default=DASHBOARD_CITY)
+    add(_compact, _warehouse)
+    add(_sql, _warehouse, _output).add_argument("statement")
+    add(_query, _named_queries)
+    return parser
+
+
+def _warehouse(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="the warehouse's folder")
+
+
+def _landing(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--weather-landing", required=True, help="the folder of landed forecasts")
+    parser.add_argument("--station-landing", required=True, help="the folder of landed polls")
+    parser.add_argument("--cities", required=True, help="the cities to load: Parquet, CSV or JSON")
+
+
+def _gates(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help="ISO-8601; default now")
+    parser.add_argument("--min-stations", type=int, default=DEFAULT_LIMITS.min_stations)
+    parser.add_argument(
+        "--max-staleness-minutes",
+        type=float,
+        default=DEFAULT_LIMITS.max_staleness_minutes,
+        help="0, the default, turns this gate off",
+    )
+
+
+def _output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the whole result; else a preview is shown")
+
+
+def _named_queries(parser: argparse.ArgumentParser) -> None:
+    converters = {int: int, float: float, datetime: datetime.fromisoformat}
+    names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, query in QUERIES.items():
+        added = names.add_parser(name, help=query.__doc__, description=query.__doc__)
+        added.add_argument("--data", required=True, help="a warehouse or a folder of Parquet tables")
+        _output(added)
+        for option in _options(query):
+            flag = "--" + option.name.replace("_", "-")
+            if option.annotation is bool:
+                added.add_argument(flag, action="store_true")
+            else:
+                kind = converters.get(option.annotation, str)
+                added.add_argument(flag, type=kind, default=option.default, help="default %(default)s")

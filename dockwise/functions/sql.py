@@ -1,0 +1,33 @@
+"""Bridges from SQL expressions to the DataFrame API."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Return aliased columns, for `select`, `groupBy` and `agg`."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def computed(**expressions: str) -> dict[str, Column]:
+    """Return columns by name, for `withColumns`."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def record(**expressions: str) -> str:
+    """A struct with the given fields."""
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
+    return f"named_struct({fields})"
+
+
+def literal(value: str | float | datetime) -> str:
+    """A parameter as a SQL constant. Numbers become doubles, and a naive datetime is UTC."""
+    if isinstance(value, datetime):
+        moment = value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
+        return f"TIMESTAMP '{moment.isoformat()}'"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    return f"double('{float(value)!r}')"
