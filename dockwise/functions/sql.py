@@ -1,5 +1,6 @@
 """Bridges from SQL expressions to the DataFrame API."""
 
+import re
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -28,6 +29,7 @@ def literal(value: str | float | datetime) -> str:
         moment = value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
         return f"TIMESTAMP '{moment.isoformat()}'"
     if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        # Spark would replace `${name}` with a setting even inside quotes.
+        escaped = re.sub(r"[\\'{]", r"\\\g<0>", value)
         return f"'{escaped}'"
     return f"double('{float(value)!r}')"

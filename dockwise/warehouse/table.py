@@ -94,7 +94,7 @@ class Table:
         stored = self._touched(current, batch, days)
         if stored:
             batch = merge.unseen(self._scan(stored), batch, self.spec.key)
-        written = self._write(batch)
+        written = self._write(batch, unread=current.folders.keys() - stored.keys())
         grown = {day: current.folders.get(day, []) + added for day, added in written.items()}
         self._publish(current, current.folders | grown)
         return self._scan(written)
@@ -140,10 +140,7 @@ class Table:
 
     def _replace(self, base: _Version, frame: DataFrame, days: Days) -> None:
         kept = {day: folders for day, folders in base.folders.items() if day not in days}
-        written = self._write(frame)
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"Rows for {self.spec.name} lie outside the days to replace: {strays}")
-        self._publish(base, kept | written)
+        self._publish(base, kept | self._write(frame, unread=kept))
 
     def _touched(self, current: _Version, batch: DataFrame, days: Days | None) -> _FoldersByDay:
         if not current.folders:
@@ -169,7 +166,8 @@ class Table:
             columns.append(f"{value} AS {name}")
         return frame.selectExpr(*columns)
 
-    def _write(self, frame: DataFrame) -> _FoldersByDay:
+    def _write(self, frame: DataFrame, unread: Days) -> _FoldersByDay:
+        """Write new folders. No row may fall on a stored day that the change has left unread."""
         rows = self._conform(frame).selectExpr("*", f"{self.spec.day or repr(_UNDATED)} AS day")
         if self.spec.day:
             # Unlike a repartition by day, this splits a day that is too large for one task.
@@ -184,7 +182,10 @@ class Table:
                 raise
             raise QualityError(error.getMessageParameters()["errorMessage"]) from error
         names = self._folder.names(f"{write}/day=*")
-        return {name.removeprefix("day="): [f"{write}/{name}"] for name in names}
+        written = {name.removeprefix("day="): [f"{write}/{name}"] for name in names}
+        if strays := [day for day in written if day in unread]:
+            raise ValueError(f"Rows for {self.spec.name} lie outside the given days: {strays}")
+        return written
 
 
 def _only(folders: _FoldersByDay, days: Days | None) -> _FoldersByDay:
