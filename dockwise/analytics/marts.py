@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dockwise.config import DEFAULT_RULE, DemandRule
+from dockwise.functions import demand
 from dockwise.functions.sql import literal, named
 from dockwise.operators.dedup import keep_last
 from dockwise.transforms.stations import READING_COLUMNS, with_availability
@@ -16,6 +17,17 @@ def staged_weather(weather: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataF
     )
 
 
+def score_terms(weather: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
+    """Return every hour's demand score beside the terms that explain it."""
+    terms = named(
+        commute_bonus=demand.commute_bonus("hour", rule),
+        rain_penalty=demand.rain_penalty("precipitation_mm", rule),
+    )
+    return with_indicators(weather, rule).select(
+        *HOUR_KEY, "day_of_week", "hour", "is_rainy", *terms, "estimated_mobility_demand"
+    )
+
+
 def staged_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Return the readings of known stations under their current name and city."""
     known = readings.join(stations.select("station_id", "station_name", "city"), "station_id")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.analytics import live, marts, service, sketches, timeseries, weather
-from dockwise.config import DASHBOARD_CITY, LOCAL_ZONE, LOW_AVAILABILITY_SIZE
+from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, LOW_AVAILABILITY_SIZE, QUERY_CITY, DemandRule
 from dockwise.functions.clock import HOUR, MINUTE
 from dockwise.operators.ranking import number_rows
 from dockwise.sources.tables import read_table, read_tables
-from dockwise.transforms.stations import typed_readings
+from dockwise.transforms.stations import READING_COLUMNS, typed_readings
 from dockwise.transforms.weather import typed_forecasts
 
 
@@ -50,11 +50,28 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(history, F.desc("snapshot_at"), "station_id")
 
 
-def city_forecast(spark: SparkSession, data_dir: str, city: str = DASHBOARD_CITY) -> DataFrame:
+def city_forecast(spark: SparkSession, data_dir: str, city: str = QUERY_CITY) -> DataFrame:
     """One city's demand score, numbered in time order."""
     return number_rows(marts.demand_series(_weather(spark, data_dir), city), "observed_at")
 
 
+def demand_score(
+    spark: SparkSession,
+    data_dir: str,
+    commute_bonus: float = DEFAULT_RULE.commute_bonus,
+    penalty_per_mm: float = DEFAULT_RULE.penalty_per_mm,
+) -> DataFrame:
+    """Each hour's demand score split into its terms, under weights that can be tried out."""
+    rule = DemandRule(commute_bonus=commute_bonus, penalty_per_mm=penalty_per_mm)
+    return marts.score_terms(_weather(spark, data_dir), rule)
+
+
+def live_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole readings of the single newest poll, which is the one that the dashboard shows."""
+    view = live.live_readings(*_readings_and_stations(spark, data_dir), per_network=False)
+    return view.select(*READING_COLUMNS, "station_name", "latitude", "longitude")
+
+
 def station_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station of its network's last poll, with its place and availability."""
     return live.map_points(_live(spark, data_dir))

@@ -13,7 +13,7 @@ from dockwise.operators.sequences import runs, with_next
 
 
 def _states(readings: DataFrame) -> DataFrame:
-    return readings.select("station_id", "network", "snapshot_at", *named(state=availability.state()))
+    return readings.withColumns(computed(state=availability.state()))
 
 
 def often_empty(
@@ -63,9 +63,10 @@ def minutes_by_state(
     )
     # Readings that nothing follows soon stay apart, by `open_at`, until the last of them is known.
     # They lie over `max_hold` from each other, so a station has only a few per day.
+    open_at = "if(next_snapshot_at IS NULL, snapshot_at, NULL)"
     daily = (
         with_next(_states(readings), ["station_id"], "snapshot_at", within=max_hold)
-        .withColumns(computed(until=until, open_at="if(next_snapshot_at IS NULL, snapshot_at, NULL)"))
+        .withColumns(computed(until=until, open_at=open_at))
         .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS day")
         .withColumns(computed(service_date="date_from_unix_date(day)"))
         .withColumns(computed(held=held))

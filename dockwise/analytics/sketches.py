@@ -6,6 +6,7 @@ from dockwise.config import ADVISED_STALENESS_MINUTES, LOCAL_ZONE
 from dockwise.functions import clock
 from dockwise.functions.availability import NO_BIKES
 from dockwise.functions.sql import computed, literal, named
+from dockwise.operators.groups import with_totals
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
@@ -34,8 +35,9 @@ def source_age_quantiles(
     readings: DataFrame, stale_minutes: float = ADVISED_STALENESS_MINUTES, rank_error: float = 0.005
 ) -> DataFrame:
     """Return the percentiles of the minutes from a station's report to its poll, per UTC day."""
+    age = clock.minutes_between("source_updated_at", "snapshot_at")
     return (
-        readings.withColumns(computed(age=clock.minutes_between("source_updated_at", "snapshot_at")))
+        readings.withColumns(computed(age=age))
         .groupBy("network", *named(snapshot_date=clock.utc_date("snapshot_at")))
         .agg(
             *named(
@@ -96,7 +98,5 @@ def most_empty(readings: DataFrame, min_pct: int = 2) -> DataFrame:
         .groupBy("network", "station_id")
         .agg(*named(empty_readings="count(*)"))
     )
-    totals = counts.groupBy("network").agg(*named(network_empty_readings="sum(empty_readings)"))
-    return counts.join(totals, "network").where(
-        f"empty_readings * 100 >= network_empty_readings * {int(min_pct)}"
-    )
+    shares = with_totals(counts, ["network"], network_empty_readings="sum(empty_readings)")
+    return shares.where(f"empty_readings * 100 >= network_empty_readings * {int(min_pct)}")

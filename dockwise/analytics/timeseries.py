@@ -131,11 +131,12 @@ def unusual_readings(
 
     limit = Fraction(str(deviations)) ** 2
     wide = "CAST({} AS decimal(38, 0))".format
+    square = f"{wide('excess')} * excess"
     variance = f"n * ({wide('high')} * {half} + low) - {wide('total')} * total"
     return (
         baselines.withColumns(computed(excess="n * bikes - total"))
         .where(f"n >= {max(int(min_baseline), 1)} AND abs(excess) >= n * {literal(min_difference)}")
-        .where(f"{wide('excess')} * excess * {limit.denominator} > ({variance}) * {limit.numerator}")
+        .where(f"{square} * {limit.denominator} > ({variance}) * {limit.numerator}")
         .select(
             *READING_KEY,
             *named(

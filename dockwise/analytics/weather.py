@@ -9,6 +9,7 @@ from dockwise.functions import clock, demand
 from dockwise.functions.availability import NO_BIKES, NO_DOCKS
 from dockwise.functions.sql import computed, named
 from dockwise.operators.dedup import keep_last
+from dockwise.operators.groups import with_totals
 from dockwise.operators.sequences import with_earlier
 from dockwise.runtime import cut_lineage
 from dockwise.transforms.weather import HOUR_KEY
@@ -154,14 +155,16 @@ def revision_drift(typed_forecasts: DataFrame, zone: str = LOCAL_ZONE) -> DataFr
     """Return how far earlier fetches lay from each hour's final one, by city and days of lead."""
     measured = typed_forecasts.where("temperature_c IS NOT NULL AND precipitation_mm IS NOT NULL")
     fetches = keep_last(measured, [*HOUR_KEY, "extracted_at"], "ingest_seq")
-    finals = keep_last(fetches, HOUR_KEY, "extracted_at").select(
-        *HOUR_KEY,
-        *named(final_at="extracted_at", final_c="temperature_c", final_mm="precipitation_mm"),
+    compared = with_totals(
+        fetches,
+        HOUR_KEY,
+        final_at="max(extracted_at)",
+        final_c="max_by(temperature_c, extracted_at)",
+        final_mm="max_by(precipitation_mm, extracted_at)",
     )
     lead_days = f"datediff(date(observed_at), {clock.local_date('extracted_at', zone)})"
     return (
-        fetches.join(finals, list(HOUR_KEY))
-        .where("extracted_at < final_at")
+        compared.where("extracted_at < final_at")
         .groupBy("city", *named(lead_days=lead_days))
         .agg(
             *named(

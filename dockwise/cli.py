@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwise import schemas
 from dockwise.config import DASHBOARD_CITY, DEFAULT_LIMITS, GateLimits
 from dockwise.errors import DockwiseError
+from dockwise.models.linear import Model
+from dockwise.models.scoring import predict
 from dockwise.plans.dashboard import refresh_dashboard
 from dockwise.plans.etl import run_etl
 from dockwise.plans.marts import SOURCES, build_marts, register_views
@@ -118,6 +120,12 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(spark.sql(arguments.statement), arguments)
 
 
+def _predict(spark: SparkSession, arguments: Arguments) -> None:
+    """Score the newest polls or the stored forecasts with a saved model, without training."""
+    tables = read_tables(spark, arguments.warehouse, "station_status", "stations", "weather_hours")
+    _deliver(predict(Model.load(spark, arguments.model), *tables), arguments)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query on a warehouse or on a folder of Parquet tables."""
     query = QUERIES[arguments.name]
@@ -167,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_dashboard, _warehouse).add_argument("--city", default=DASHBOARD_CITY)
     add(_compact, _warehouse)
     add(_sql, _warehouse, _output).add_argument("statement")
+    add(_predict, _warehouse, _output).add_argument("--model", required=True, help="its folder")
     add(_query, _named_queries)
     return parser
 
@@ -178,7 +187,7 @@ def _warehouse(parser: argparse.ArgumentParser) -> None:
 def _landing(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--weather-landing", required=True, help="the folder of landed forecasts")
     parser.add_argument("--station-landing", required=True, help="the folder of landed polls")
-    parser.add_argument("--cities", required=True, help="the cities to load: Parquet, CSV or JSON")
+    parser.add_argument("--cities", help="a Parquet, CSV or JSON list in place of the default one")
 
 
 def _gates(parser: argparse.ArgumentParser) -> None:
@@ -193,7 +202,7 @@ def _gates(parser: argparse.ArgumentParser) -> None:
 
 
 def _output(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--output", help="a new folder for the whole result; else a preview is shown")
+    parser.add_argument("--output", help="a new folder for the whole result; else see a preview")
 
 
 def _named_queries(parser: argparse.ArgumentParser) -> None:
@@ -201,12 +210,12 @@ def _named_queries(parser: argparse.ArgumentParser) -> None:
     names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
         added = names.add_parser(name, help=query.__doc__, description=query.__doc__)
-        added.add_argument("--data", required=True, help="a warehouse or a folder of Parquet tables")
+        added.add_argument("--data", required=True, help="a warehouse or a folder of tables")
         _output(added)
         for option in _options(query):
             flag = "--" + option.name.replace("_", "-")
             if option.annotation is bool:
                 added.add_argument(flag, action="store_true")
             else:
-                kind = converters.get(option.annotation, str)
-                added.add_argument(flag, type=kind, default=option.default, help="default %(default)s")
+                kind, default = converters.get(option.annotation, str), option.default
+                added.add_argument(flag, type=kind, default=default, help=f"default {default}")

@@ -6,6 +6,15 @@ from datetime import timedelta
 # The wall clock of the forecasts and of every "local" hour or date in the reports.
 LOCAL_ZONE = "Europe/Brussels"
 
+# The cities whose forecasts are loaded when no list is given: name, latitude and longitude.
+DEFAULT_CITIES = (
+    ("Antwerp", 51.2194, 4.4025),
+    ("Brussels", 50.8503, 4.3517),
+    ("Ghent", 51.0543, 3.7174),
+    ("Leuven", 50.8798, 4.7005),
+    ("Liège", 50.6326, 5.5797),
+)
+
 # Feeds are polled hourly: two readings this far apart count as consecutive polls.
 MIN_POLL_GAP = timedelta(minutes=30)
 MAX_POLL_GAP = timedelta(minutes=90)
@@ -16,8 +25,9 @@ ADVISED_STALENESS_MINUTES = 180
 # The length of a list of stations with the fewest bikes.
 LOW_AVAILABILITY_SIZE = 15
 
-# The city whose demand series the dashboard shows when none is given.
-DASHBOARD_CITY = "Marnevolde"
+# The city whose demand series is shown when none is given: by the dashboard, and by named queries.
+DASHBOARD_CITY = "Brussels"
+QUERY_CITY = "Marnevolde"
 
 
 @dataclass(frozen=True)

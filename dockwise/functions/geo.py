@@ -23,21 +23,21 @@ def distance_m(
     return f"({literal(2 * EARTH_RADIUS_M)} * nanvl(asin(sqrt({haversine})), pi() / 2))"
 
 
-def axes(latitude: str = "latitude", longitude: str = "longitude") -> tuple[str, str, str]:
-    """Metres from the Earth's centre along three axes.
+def axes(prefix: str = "") -> tuple[str, str, str]:
+    """Metres from the Earth's centre along three axes. `prefix` addresses the fields of a struct.
 
     Cubes in this space have one size everywhere and no seam at 180 degrees, and two places are
     never further apart along an axis than over the ground.
     """
-    ring = f"{literal(EARTH_RADIUS_M)} * cos(radians({latitude}))"
+    radius, north, east = literal(EARTH_RADIUS_M), f"{prefix}latitude", f"{prefix}longitude"
     return (
-        f"({ring} * cos(radians({longitude})))",
-        f"({ring} * sin(radians({longitude})))",
-        f"({literal(EARTH_RADIUS_M)} * sin(radians({latitude})))",
+        f"({radius} * cos(radians({north})) * cos(radians({east})))",
+        f"({radius} * cos(radians({north})) * sin(radians({east})))",
+        f"({radius} * sin(radians({north})))",
     )
 
 
-def cube(side_m: float, latitude: str = "latitude", longitude: str = "longitude") -> str:
+def cube(side_m: float, prefix: str = "") -> str:
     """The three whole coordinates, as an array, of the cube with that side around a place."""
-    corners = ", ".join(f"floor({axis} / {literal(side_m)})" for axis in axes(latitude, longitude))
+    corners = ", ".join(f"floor({axis} / {literal(side_m)})" for axis in axes(prefix))
     return f"array({corners})"

@@ -32,9 +32,14 @@ def source_time(text: str) -> str:
     return f"if({_is(text, _EPOCH_SECONDS)}, timestamp_seconds(bigint({text})), {instant(text)})"
 
 
+def decimal(text: str) -> str:
+    """A decimal number with any outer spaces as a double, else null."""
+    return f"if({_is(text, _DECIMAL)}, double({text}), NULL)"
+
+
 def count(text: str) -> str:
     """A decimal number cut toward zero. Junk and null give 0; negatives stay for the gates."""
-    return f"coalesce(if({_is(text, _DECIMAL)}, try_cast(double({text}) AS int), NULL), 0)"
+    return f"coalesce(try_cast({decimal(text)} AS int), 0)"
 
 
 def measure(number: str) -> str:

@@ -1,9 +1,10 @@
 """Bridges from SQL expressions to the DataFrame API."""
 
 import re
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,12 +18,28 @@ def computed(**expressions: str) -> dict[str, Column]:
     return {name: F.expr(sql) for name, sql in expressions.items()}
 
 
+def with_costly(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace columns in such a way that later filters will not compute them again.
+
+    Catalyst pushes a filter through a projection by copying the projected expressions into it, but
+    it stops at a generator.
+    """
+    generated = frame.selectExpr("*", f"explode(array({record(**expressions)})) AS _costly")
+    fields = computed(**{name: f"_costly.{name}" for name in expressions})
+    return generated.withColumns(fields).drop("_costly")
+
+
 def record(**expressions: str) -> str:
     """A struct with the given fields."""
     fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
     return f"named_struct({fields})"
 
 
+def any_null(values: Iterable[str]) -> str:
+    """True if one of the values is null."""
+    return f"({' OR '.join(f'{value} IS NULL' for value in values)})"
+
+
 def literal(value: str | float | datetime) -> str:
     """A parameter as a SQL constant. Numbers become doubles, and a naive datetime is UTC."""
     if isinstance(value, datetime):

@@ -32,19 +32,25 @@ def json_type(value: str) -> str:
     )[substr(schema_of_variant({value}), 1, 3)]"""
 
 
-def string(value: str) -> str:
-    """The content of a JSON string; null for any other type."""
-    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+def is_string(value: str) -> str:
+    """True for a JSON string; null for an absent value."""
+    return f"(schema_of_variant({value}) = 'STRING')"
+
+
+def is_number(value: str) -> str:
+    """True for a JSON number, which numeric text is not; null for an absent value."""
+    return f"(substr(schema_of_variant({value}), 1, 3) IN ('BIG', 'DEC', 'DOU'))"
 
 
 def number(value: str) -> str:
-    """A JSON number as a double; null for any other type, numeric text included."""
-    return f"if({json_type(value)} = 'number', double({value}), NULL)"
+    """A JSON number as a double, else null."""
+    return f"if({is_number(value)}, double({value}), NULL)"
 
 
 def whole_number(value: str) -> str:
     """A JSON number without a fraction as an int, else null."""
-    return f"if({number(value)} % 1 = 0, try_cast({value} AS int), NULL)"
+    is_whole = f"schema_of_variant({value}) = 'BIGINT' OR {number(value)} % 1 = 0"
+    return f"if({is_whole}, try_cast({value} AS int), NULL)"
 
 
 def text(value: str, if_absent: str = "NULL") -> str:
@@ -59,13 +65,13 @@ def text(value: str, if_absent: str = "NULL") -> str:
 
 def flag(value: str) -> str:
     """True only for JSON `true` or `1`."""
-    return f"if({json_type(value)} IN ('boolean', 'number'), double({value}) = 1, false)"
+    return f"coalesce(to_json({value}) IN ('true', '1', '1.0'), false)"
 
 
 def is_blank(value: str) -> str:
     """True if the value is absent, null, empty, 0 or false."""
     return f"""CASE
-        WHEN schema_of_variant({value}) = 'STRING' THEN string({value}) = ''
+        WHEN {is_string(value)} THEN string({value}) = ''
         ELSE coalesce(string({value}) IN ('0', '0.0', '-0.0', 'false', '[]', '{{}}'), true)
     END"""
 

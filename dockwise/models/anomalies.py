@@ -1,8 +1,8 @@
 """Station-days that the calendar, the weather and the neighbours do not explain.
 
-Two things are modelled for every step between polls: how full the station is, and how much it
-moves. A day is suspicious if its mean error in either is large for that station. Rain that stills
-a whole district raises no alert, while one station that stops among busy ones does.
+Two things are modelled for every day: how full the station is, and how much it moves between polls.
+A day is suspicious if the error in either is large for that station. Rain that stills a whole
+district raises no alert, while one station that stops among busy ones does.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from dockwise.functions import geo
 from dockwise.functions.sql import computed, literal, named
 from dockwise.models.linear import fit_least_squares, profile_of, with_profile
 from dockwise.operators.ranking import number_rows
-from dockwise.runtime import concurrently, cut_lineage
+from dockwise.runtime import cut_lineage
 
 _DISTRICT_M = 1500
 
@@ -21,6 +21,7 @@ _SIGNALS = {
     "fill": "available_bikes / greatest(double(available_bikes) + available_docks, 1)",
     "movement": "sqrt(abs(double(next_bikes) - available_bikes))",
 }
+_CAUSES = ("usual", "rained_on", "nearby")
 _FINDINGS = {"fill": ("too_empty", "too_full"), "movement": ("too_still", "too_busy")}
 
 # The least spread of a station's daily errors, so that a very regular one doesn't alert on trifles.
@@ -32,63 +33,52 @@ def unusual_days(
 ) -> DataFrame:
     """Rank the station-days that lie at least `min_score` deviations from the station's others.
 
-    `pairs` are poll pairs with their context. A station needs `min_days` other days to be judged.
+    `pairs` are poll pairs. A station needs `min_days` other days to be judged.
     """
-    steps = cut_lineage(_with_neighbours(_with_habits(pairs, stations)))
-    fits = concurrently(
-        pairs.sparkSession,
-        *(lambda name=name: fit_least_squares(steps, _features(name), name) for name in _SIGNALS),
-    )
-    # Scaled by the root of their number, the errors of short and full days are comparable.
-    errors = {
-        name: f"sum({name} - {formula.of(_features(name))}) / sqrt(count(*))"
-        for name, formula in zip(_SIGNALS, fits, strict=True)
-    }
-    days = cut_lineage(
-        steps.groupBy("station_id", *named(local_date="date(observed_at)")).agg(
-            *named(steps="count(*)", **errors)
-        )
-    )
-    scored = _with_scores(days, min_days).where(f"score >= {literal(min_score)}")
+    days = _with_neighbours(cut_lineage(_station_days(pairs)), stations)
+    errors = {}
+    for name in _SIGNALS:
+        features = {column: column for column in ("rain", *(f"{kind}_{name}" for kind in _CAUSES))}
+        expected = fit_least_squares(days, features, name).of(features)
+        # Scaled by the root of their steps, the errors of short and full days are comparable.
+        errors[name] = f"({name} - {expected}) * sqrt(steps)"
+    unexplained = days.select("station_id", "local_date", "steps", *named(**errors))
+    scored = _with_scores(unexplained, min_days).where(f"score >= {literal(min_score)}")
     return number_rows(scored, F.desc("score"), "station_id", "local_date")
 
 
-def _features(signal: str) -> dict[str, str]:
-    return {
-        "usual": f"usual_{signal}",
-        "rain": "rain",
-        "usual_in_rain": f"usual_{signal} * rain",
-        "neighbours": f"nearby_{signal}",
-    }
-
-
-def _with_habits(pairs: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the station's usual signals in the same slot on other days, and its district."""
+def _station_days(pairs: DataFrame) -> DataFrame:
+    """Return each day's mean signals, beside the station's usual ones at the same hours."""
     slot = ["station_id", "weekend", "hour"]
-    steps = pairs.select(*slot, "network", "observed_at", "rain", *named(**_SIGNALS))
+    steps = pairs.select(*slot, "rain", *named(local_date="date(observed_at)", **_SIGNALS))
     values = {name: name for name in _SIGNALS}
-    usual = {f"usual_{name}": f"total_{name} / samples" for name in _SIGNALS}
-    districts = stations.where(geo.IS_MAPPABLE).select(
-        "station_id", *named(district=f"xxhash64({geo.cube(_DISTRICT_M)})")
-    )
+    means = {"steps": "count(*)", "rain": "avg(rain)"}
+    for name in _SIGNALS:
+        means[name] = f"avg({name})"
+        means[f"usual_{name}"] = f"avg(total_{name} / samples)"
+        means[f"rained_on_{name}"] = f"avg(total_{name} / samples * rain)"
     return (
         with_profile(steps, profile_of(steps, slot, values), slot, values, leave_out_self=True)
         .where("samples > 0")
-        .select(*steps.columns, *named(**usual))
-        .join(districts, "station_id", "left")
-        .withColumns(computed(district="coalesce(district, xxhash64(network))"))
+        .groupBy("station_id", "local_date")
+        .agg(*named(**means))
     )
 
 
-def _with_neighbours(steps: DataFrame) -> DataFrame:
-    """Add how far the district's other stations were from their own habits in the same hour."""
-    moment = ["district", "observed_at"]
+def _with_neighbours(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add how far the district's other stations were from their own habits on the same day."""
+    districts = stations.where(geo.IS_MAPPABLE).select(
+        "station_id", *named(district=f"xxhash64({geo.cube(_DISTRICT_M)})")
+    )
+    alone_if_unplaced = computed(district="coalesce(district, xxhash64(station_id))")
+    placed = days.join(districts, "station_id", "left").withColumns(alone_if_unplaced)
+
+    scope = ["district", "local_date"]
     surprises = {name: f"{name} - usual_{name}" for name in _SIGNALS}
     nearby = {f"nearby_{name}": f"total_{name} / (samples + 1)" for name in _SIGNALS}
-    totals = profile_of(steps, moment, surprises)
-    return with_profile(steps, totals, moment, surprises, leave_out_self=True).select(
-        *steps.drop("network", "district", "weekend", "hour").columns, *named(**nearby)
-    )
+    totals = profile_of(placed, scope, surprises)
+    known = with_profile(placed, totals, scope, surprises, leave_out_self=True)
+    return known.select(*days.columns, *named(**nearby))
 
 
 def _with_scores(days: DataFrame, min_days: int) -> DataFrame:
@@ -103,9 +93,10 @@ def _with_scores(days: DataFrame, min_days: int) -> DataFrame:
         f"WHEN {sizes[name]} THEN if({name}_deviations < 0, '{low}', '{high}')"
         for name, (low, high) in _FINDINGS.items()
     )
-    spreads = profile_of(days, ["station_id"], squares).where(f"samples > {max(int(min_days), 1)}")
+    spreads = profile_of(days, ["station_id"], squares)
     return (
         with_profile(days, spreads, ["station_id"], squares, leave_out_self=True)
+        .where(f"samples >= {max(int(min_days), 1)}")
         .select("station_id", "local_date", "steps", *named(**deviations))
         .withColumns(computed(finding=f"CASE {score} {findings} END", score=score))
     )

@@ -71,7 +71,8 @@ def train_turnover(activity: DataFrame, weather: DataFrame) -> Model:
     profile = cut_lineage(_weekly_rhythms(hours))
     examples = turnover_with_weather(hours, weather).withColumns(computed(slot=_SLOT))
     known = with_profile(examples, profile, ["city", "slot"], _USUAL, leave_out_self=True)
-    return Model(profile, fit_least_squares(known, _FEATURES, f"turnover - {_EXPECTED}"))
+    correction = fit_least_squares(known, _FEATURES, f"turnover - {_EXPECTED}")
+    return Model("predicted_turnover", profile, correction)
 
 
 def predict_turnover(model: Model, weather: DataFrame) -> DataFrame:

@@ -33,21 +33,26 @@ class Formula:
 
     def of(self, features: Mapping[str, str]) -> str:
         """The formula as SQL, given each feature's expression."""
-        terms = (f"{literal(weight)} * double({features[name]})" for name, weight in self.weights.items())
+        terms = (f"{literal(w)} * double({features[name]})" for name, w in self.weights.items())
         return f"({' + '.join([literal(self.intercept), *terms])})"
 
 
 @dataclass(frozen=True)
 class Model:
-    """Everything that scoring needs."""
+    """Everything that scoring needs. `predicts` names the column that the model adds."""
 
+    predicts: str
     profile: DataFrame
     formula: Formula
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder. The formula goes last and marks it as complete."""
         self.profile.write.parquet(f"{folder}/profile")
-        content = {"profile": self.profile.schema.toDDL(), "formula": asdict(self.formula)}
+        content = {
+            "predicts": self.predicts,
+            "profile": self.profile.schema.toDDL(),
+            "formula": asdict(self.formula),
+        }
         Folder(self.profile.sparkSession, folder).create_text("model.json", json.dumps(content))
 
     @classmethod
@@ -58,7 +63,7 @@ class Model:
             raise NotLoadedError("model", folder)
         content = json.loads(files.read_text("model.json"))
         profile = spark.read.schema(content["profile"]).parquet(f"{folder}/profile")
-        return cls(profile, Formula(**content["formula"]))
+        return cls(content["predicts"], profile, Formula(**content["formula"]))
 
 
 def profile_of(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
@@ -111,7 +116,8 @@ def _examples(rows: DataFrame, features: Mapping[str, str], label: str) -> DataF
 
 
 def _label_summary(examples: DataFrame) -> tuple[int, float, bool]:
-    return examples.selectExpr("count(*)", "coalesce(sum(label), 0)", "min(label) < max(label)").first()
+    summary = ("count(*)", "coalesce(sum(label), 0)", "min(label) < max(label)")
+    return examples.selectExpr(*summary).first()
 
 
 def _fit(estimator, examples: DataFrame, features: Mapping[str, str]) -> Formula:

@@ -76,28 +76,27 @@ def with_context(
     )
 
 
-def poll_pairs(readings: DataFrame) -> DataFrame:
-    """Return the readings that another follows one regular poll later, with its `next_bikes`."""
+def poll_pairs(readings: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Return the readings that a regular poll follows, with their context and its `next_bikes`."""
     gap = clock.micros_between("snapshot_at", "next_snapshot_at")
-    return (
+    pairs = (
         with_next(readings, ["station_id"], "snapshot_at", ["available_bikes"], within=MAX_POLL_GAP)
         .where(f"{gap} >= {clock.micros(MIN_POLL_GAP)}")
         .withColumnRenamed("next_available_bikes", "next_bikes")
     )
+    return with_context(pairs, stations, weather)
 
 
-def split_at(pairs: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
-    """Return the pairs that end before the cut, to learn from, and those that start from it on."""
-    return (
-        pairs.where(f"next_snapshot_at < {literal(cut)}"),
-        pairs.where(f"snapshot_at >= {literal(cut)}"),
-    )
+def split_at(readings: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
+    """Return the readings before the cut, to learn from, and those from the cut on."""
+    is_past = f"snapshot_at < {literal(cut)}"
+    return readings.where(is_past), readings.where(f"NOT {is_past}")
 
 
 def train_bikes(pairs: DataFrame) -> Model:
-    """Learn the change in bikes from pairs with their context."""
+    """Learn the change in bikes from poll pairs."""
     profile, examples = _learn_profile(pairs)
-    return Model(profile, fit_least_squares(examples, _BIKES_FEATURES, _CHANGE))
+    return Model("predicted_bikes", profile, fit_least_squares(examples, _BIKES_FEATURES, _CHANGE))
 
 
 def predict_bikes(model: Model, readings: DataFrame) -> DataFrame:
@@ -108,10 +107,10 @@ def predict_bikes(model: Model, readings: DataFrame) -> DataFrame:
 
 
 def train_empty_risk(pairs: DataFrame) -> Model:
-    """Learn the odds that a station with bikes runs out, from pairs with their context."""
+    """Learn the odds that a station with bikes runs out, from poll pairs."""
     profile, examples = _learn_profile(pairs)
     stocked = examples.where("available_bikes > 0")
-    return Model(profile, fit_log_odds(stocked, _RISK_FEATURES, "next_bikes = 0"))
+    return Model("risk", profile, fit_log_odds(stocked, _RISK_FEATURES, "next_bikes = 0"))
 
 
 def predict_empty_risk(model: Model, readings: DataFrame) -> DataFrame:

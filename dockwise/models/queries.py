@@ -32,9 +32,9 @@ def _saved(spark: SparkSession, model: Model, model_dir: str | None) -> Model:
     return Model.load(spark, folder)
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    readings, stations, weather = read_tables(spark, data_dir, *_INPUTS)
-    return next_poll.with_context(next_poll.poll_pairs(readings), stations, weather)
+def _pairs_around(spark: SparkSession, data_dir: str, cut: datetime) -> list[DataFrame]:
+    readings, *context = read_tables(spark, data_dir, *_INPUTS)
+    return [next_poll.poll_pairs(side, *context) for side in next_poll.split_at(readings, cut)]
 
 
 def demand_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def city_demand_forecast(
 ) -> DataFrame:
     """A forecast of hourly bike movement per city, from the calendar and the weather."""
     readings, stations, weather = read_tables(spark, data_dir, *_INPUTS)
-    activity = cut_lineage(hourly_activity(readings, stations).select(*HOUR_KEY, "steps", "turnover"))
+    activity = hourly_activity(readings, stations)
+    activity = cut_lineage(activity.select(*HOUR_KEY, "steps", "turnover"))
     before_cut = f"observed_at < TIMESTAMP_NTZ '{cut.isoformat()}'"
     model = _saved(spark, demand.train_turnover(activity.where(before_cut), weather), model_dir)
     return (
@@ -62,7 +63,7 @@ def station_bikes_forecast(
     spark: SparkSession, data_dir: str, cut: datetime = UTC_CUT, model_dir: str | None = None
 ) -> DataFrame:
     """A forecast of each station's bikes at the next hourly poll."""
-    past, held_out = next_poll.split_at(_pairs(spark, data_dir), cut)
+    past, held_out = _pairs_around(spark, data_dir, cut)
     model = _saved(spark, next_poll.train_bikes(past), model_dir)
     return next_poll.predict_bikes(model, held_out).select(
         *READING_KEY, "available_bikes", "next_bikes", "predicted_bikes"
@@ -73,7 +74,7 @@ def empty_risk_model(
     spark: SparkSession, data_dir: str, cut: datetime = UTC_CUT, model_dir: str | None = None
 ) -> DataFrame:
     """The probability that a station with bikes has none at the next hourly poll."""
-    past, held_out = next_poll.split_at(_pairs(spark, data_dir), cut)
+    past, held_out = _pairs_around(spark, data_dir, cut)
     model = _saved(spark, next_poll.train_empty_risk(past), model_dir)
     return next_poll.predict_empty_risk(model, held_out).selectExpr(
         *READING_KEY, "available_bikes", "next_bikes = 0 AS became_empty", "risk"
@@ -86,7 +87,10 @@ def station_usage_types(spark: SparkSession, data_dir: str, groups: int = 4) ->
     return usage.usage_types(profiles, groups)
 
 
-def learned_station_anomalies(spark: SparkSession, data_dir: str, min_score: float = 3) -> DataFrame:
+def learned_station_anomalies(
+    spark: SparkSession, data_dir: str, min_score: float = 3
+) -> DataFrame:
     """Station-days that habit, weather and neighbours don't explain, the strangest first."""
-    stations = read_table(spark, data_dir, "stations")
-    return anomalies.unusual_days(_pairs(spark, data_dir), stations, min_score)
+    readings, stations, weather = read_tables(spark, data_dir, *_INPUTS)
+    pairs = next_poll.poll_pairs(readings, stations, weather)
+    return anomalies.unusual_days(pairs, stations, min_score)

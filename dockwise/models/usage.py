@@ -31,7 +31,7 @@ def usage_types(profiles: DataFrame, groups: int = 4, seed: int = 1) -> DataFram
     """Return each station's k-means group and its distance from that group's mean profile."""
     profiles = cut_lineage(profiles)
     if groups == 1 or profiles.isEmpty():
-        typed = profiles.withColumns(computed(usage_type="0"))
+        typed = cut_lineage(profiles.withColumns(computed(usage_type="0")))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         k_means = KMeans(k=groups, seed=seed, maxIter=100, predictionCol="usage_type")

@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from dockwise.functions import clock
 from dockwise.functions.sql import computed, named
 
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
 
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
 def with_previous(
     frame: DataFrame,
     keys: Sequence[str],
@@ -69,7 +68,9 @@ def _shift_within(
     in_day = _over([*keys, "_day"], time)
     gap = clock.micros_between(time, f"lead({time}, {offset}) {in_day}")
     near = f"abs({gap}) <= {clock.micros(within)}"
-    values = {new: f"if({near}, lead({old}, {offset}) {in_day}, NULL)" for new, old in shifts.items()}
+    values = {
+        new: f"if({near}, lead({old}, {offset}) {in_day}, NULL)" for new, old in shifts.items()
+    }
     return (
         frame.selectExpr("*", f"posexplode({days}) AS (_copy, _day)")
         .withColumns(computed(**values))
@@ -184,19 +185,15 @@ def with_earlier(
     `block` is an expression that never decreases along `order`. Each block is scanned on its
     own and starts from the totals of the blocks before it.
     """
-    sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: ("sum", sql) for name, sql in sums.items()}
-    aggregates |= {name: ("max", sql) for name, sql in maxima.items()}
     earlier_blocks = _over(keys, "_block", _BEFORE)
     earlier_rows = _over([*keys, "_block"], order, _BEFORE)
-
-    totals = {f"_{name}": f"{how}({sql})" for name, (how, sql) in aggregates.items()}
-    starts = {f"_{name}": f"{how}(_{name}) {earlier_blocks}" for name, (how, _) in aggregates.items()}
-    results = {
-        name: f"coalesce(_{name}, 0) + coalesce(sum({sql}) {earlier_rows}, 0)"
-        for name, sql in sums.items()
-    }
-    results |= {name: f"greatest(_{name}, max({sql}) {earlier_rows})" for name, sql in maxima.items()}
+    totals, starts, results = {}, {}, {}
+    for name, sql in (sums or {}).items():
+        totals[f"_{name}"], starts[f"_{name}"] = f"sum({sql})", f"sum(_{name}) {earlier_blocks}"
+        results[name] = f"coalesce(_{name}, 0) + coalesce(sum({sql}) {earlier_rows}, 0)"
+    for name, sql in (maxima or {}).items():
+        totals[f"_{name}"], starts[f"_{name}"] = f"max({sql})", f"max(_{name}) {earlier_blocks}"
+        results[name] = f"greatest(_{name}, max({sql}) {earlier_rows})"
 
     rows = frame.withColumns(computed(_block=block))
     carried = rows.groupBy(*keys, "_block").agg(*named(**totals)).withColumns(computed(**starts))

@@ -38,7 +38,7 @@ def run_etl(
     limits: GateLimits = DEFAULT_LIMITS,
     strict: bool = False,
 ) -> RunReport:
-    """Load both landing folders. The weather goes first and stays, whatever happens to the polls."""
+    """Load both landing folders. The weather goes first, and stays even if the polls fail."""
     spark = warehouse.spark
     warehouse.create()
     forecasts = read_landing(spark, weather_landing, schemas.WEATHER_FEEDS)

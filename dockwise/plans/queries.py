@@ -10,12 +10,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise import schemas
-from dockwise.config import DASHBOARD_CITY
+from dockwise.config import QUERY_CITY
 from dockwise.functions.sql import literal, named
 from dockwise.plans import marts
 from dockwise.plans.dashboard import refresh_dashboard
 from dockwise.plans.etl import run_etl
-from dockwise.plans.records import append_station_records, upsert_weather_records
+from dockwise.plans.records import (
+    append_station_records,
+    upsert_station_records,
+    upsert_weather_records,
+)
 from dockwise.plans.station_load import AUDIT_DETAILS, StationLoad, load_stations, replay_archive
 from dockwise.plans.weather_load import WeatherLoad, load_weather
 from dockwise.quality.gates import SUMMARY_COLUMNS
@@ -48,7 +52,9 @@ def _landed(spark: SparkSession, data_dir: str, feed: str) -> str:
     return folder
 
 
-def _trial(spark: SparkSession, data_dir: str, table: str, feed: str) -> tuple[Warehouse, DataFrame]:
+def _trial(
+    spark: SparkSession, data_dir: str, table: str, feed: str
+) -> tuple[Warehouse, DataFrame]:
     """Return a warehouse that holds the table, and the feed as read from a landing folder."""
     warehouse, landing = concurrently(
         spark,
@@ -159,7 +165,9 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select("landing_id", "run_id", "source", "started_at", *outcome, *named(**summary))
 
 
-def etl_resume(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
+def etl_resume(
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
     """Each network's totals after a station load that stopped halfway and was run again."""
     warehouse = trial_warehouse(spark, data_dir, *STATION_TABLES)
     documents = read_table(spark, data_dir, "station_feeds")
@@ -181,6 +189,16 @@ def weather_upsert(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return table.join(changes, list(HOUR_KEY), "left").fillna(untouched)
 
 
+def station_dim_upsert(
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME, strict: bool = False
+) -> DataFrame:
+    """The station dimension after merging the stations of the flat records into it."""
+    warehouse = trial_warehouse(spark, data_dir, "stations")
+    records = read_table(spark, data_dir, "station_records")
+    upsert_station_records(warehouse, records, run_time, strict)
+    return warehouse[STATIONS].read().select(*schemas.STATIONS)
+
+
 def snapshot_append(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The flat records that get appended to the history because their key is new."""
     warehouse = trial_warehouse(spark, data_dir, "station_status")
@@ -230,7 +248,7 @@ def daily_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.join(flags, touched.columns, "left").fillna({"refreshed": False})
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, city: str = DASHBOARD_CITY) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, city: str = QUERY_CITY) -> DataFrame:
     """The dashboard's headline figures and labels, after writing its datasets."""
     sources = read_tables(spark, data_dir, *marts.SOURCES)
     return refresh_dashboard(Warehouse.in_scratch(spark), *sources, city)

@@ -2,18 +2,20 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from dockwise.config import DEFAULT_RULE, DemandRule
-from dockwise.functions.sql import computed, named
+from dockwise.functions import parsing
+from dockwise.functions.sql import any_null, computed, literal, named
 from dockwise.operators.dedup import keep_first
 from dockwise.quality.gates import require_rows
-from dockwise.runtime import cached, cut_lineage
+from dockwise.runtime import cached, cut_lineage, spread
 from dockwise.sources.forecasts import for_cities, forecast_records, parse_forecasts
 from dockwise.sources.polls import parse_polls, poll_records
 from dockwise.transforms import stations, weather
-from dockwise.warehouse.catalog import STATION_STATUS, WEATHER_HOURS, Warehouse
+from dockwise.warehouse.catalog import STATION_STATUS, STATIONS, WEATHER_HOURS, Warehouse
 from dockwise.warehouse.quarantine import Quarantine
 
 logger = logging.getLogger(__name__)
@@ -29,7 +31,7 @@ class MergeResult:
 
 def flatten_forecasts(documents: DataFrame, cities: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Return the hourly records of the listed cities' forecasts; quarantine malformed ones."""
-    parsed = parse_forecasts(for_cities(documents, cities).distinct())
+    parsed = parse_forecasts(for_cities(spread(documents, "landing_id"), cities).distinct())
     return forecast_records(_sift(parsed, documents.columns, "weather_feeds", quarantine))
 
 
@@ -82,11 +84,9 @@ def upsert_weather_records(
     newer one.
     """
     quarantine, table = Quarantine(warehouse, strict), warehouse[WEATHER_HOURS]
-    lacks_measure = " OR ".join(f"{name} IS NULL" for name in weather.MEASURES)
+    reason = f"if({any_null(weather.MEASURES)}, 'null_measure', NULL)"
     hours = transform_weather(records, quarantine, rule)
-    judged = cut_lineage(
-        hours.withColumns(computed(reason=f"if({lacks_measure}, 'null_measure', NULL)"))
-    )
+    judged = cut_lineage(hours.withColumns(computed(reason=reason)))
     quarantine.take("weather_records", judged)
 
     batch = judged.where("reason IS NULL")
@@ -106,6 +106,18 @@ def upsert_weather_records(
     return result
 
 
+def upsert_station_records(
+    warehouse: Warehouse, records: DataFrame, run_time: datetime, strict: bool = False
+) -> None:
+    """Write a batch's stations over the dimension; quarantine those without a name or a place."""
+    required = ("station_name", parsing.measure("latitude"), parsing.measure("longitude"))
+    reason = f"if({any_null(required)}, 'null_attribute', NULL)"
+    with cached(transform_dimension(records).withColumns(computed(reason=reason))) as judged:
+        Quarantine(warehouse, strict).take("station_records", judged)
+        stamped = judged.withColumns(computed(updated_at=literal(run_time)))
+        warehouse[STATIONS].upsert(stamped.where("reason IS NULL"))
+
+
 def append_station_records(
     warehouse: Warehouse, records: DataFrame, strict: bool = False
 ) -> MergeResult:

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 
+from dockwise import schemas
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.errors import EmptyInputError
 from dockwise.functions import clock
@@ -19,7 +20,6 @@ from dockwise.functions.sql import computed, literal, named, record
 from dockwise.operators.dedup import keep_first, keep_last
 from dockwise.quality.acceptance import judge_polls
 from dockwise.quality.gates import SUMMARY_COLUMNS
-from dockwise.schemas import PAYLOAD_ARCHIVE as ARCHIVED_COLUMNS
 from dockwise.transforms.stations import with_availability
 from dockwise.warehouse.catalog import (
     PAYLOAD_ARCHIVE,
@@ -137,7 +137,9 @@ class StationLoad:
     @cached_property
     def _readings(self) -> DataFrame:
         envelope = [name for name in self._envelope if name != "payload"]
-        return self._accepted.selectExpr(*envelope, "extracted_at AS snapshot_at", "inline(readings)")
+        return self._accepted.selectExpr(
+            *envelope, "extracted_at AS snapshot_at", "inline(readings)"
+        )
 
     @cached_property
     def _totals(self) -> Row:
@@ -181,8 +183,8 @@ def replay_archive(
 
     Polls that today's gates reject are skipped and quarantined. The archive is only read.
     """
-    documents = archive.select(*ARCHIVED_COLUMNS)
-    with StationLoad(warehouse, documents, run_time, limits, "struct(extracted_at, source)") as load:
+    documents, order = archive.select(*schemas.PAYLOAD_ARCHIVE), "struct(extracted_at, source)"
+    with StationLoad(warehouse, documents, run_time, limits, order) as load:
         report = load.gate(allow_empty=True, origin=PAYLOAD_ARCHIVE.name)
         load.upsert_stations()
         load.append_history()
@@ -191,4 +193,5 @@ def replay_archive(
 
 def _uuid_of(name: str) -> str:
     """A name-based UUID: unlike a random one, it comes out the same when a task is retried."""
-    return f"regexp_replace(md5({name}), '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.*)', '$1-$2-3$3-8$4-$5')"
+    parts = "(.{8})(.{4}).(.{3}).(.{3})(.*)"
+    return f"regexp_replace(md5({name}), '{parts}', '$1-$2-3$3-8$4-$5')"

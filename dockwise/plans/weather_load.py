@@ -71,7 +71,9 @@ class WeatherLoad:
     def _report(self) -> WeatherReport:
         offered = "if(reason IS NULL, array_size(array_distinct(hours.observed_at)), 0)"
         totals = named(
-            documents="count(*)", rejected="count(reason)", rows_loaded=f"coalesce(sum({offered}), 0)"
+            documents="count(*)",
+            rejected="count(reason)",
+            rows_loaded=f"coalesce(sum({offered}), 0)",
         )
         return WeatherReport(**self._judged.agg(*totals).first().asDict())
 

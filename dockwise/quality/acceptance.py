@@ -3,13 +3,11 @@
 A document is judged inside its own row, so gating takes no shuffle and no join back.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.functions import availability, clock, parsing
-from dockwise.functions.sql import computed, record
+from dockwise.functions.sql import any_null, computed, record
 from dockwise.quality import gates
 from dockwise.sources.forecasts import parse_forecasts
 from dockwise.sources.polls import parse_polls
@@ -27,7 +25,7 @@ def judge_forecasts(documents: DataFrame) -> DataFrame:
         WHEN {_lacks_envelope(documents)} THEN 'bad_envelope'
         WHEN verdict != 'ok' THEN verdict
         WHEN exists(hours, hour -> hour.observed_at IS NULL) THEN 'bad_time'
-        WHEN exists(hours, hour -> {_any_null(f"hour.{name}" for name in MEASURES)})
+        WHEN exists(hours, hour -> {any_null(f"hour.{name}" for name in MEASURES)})
             THEN 'bad_value'
     END"""
     return (
@@ -72,9 +70,5 @@ def _count_readings(condition: str) -> str:
     return f"array_size(filter(readings, r -> {condition}))"
 
 
-def _any_null(values: Iterable[str]) -> str:
-    return " OR ".join(f"{value} IS NULL" for value in values)
-
-
 def _lacks_envelope(documents: DataFrame) -> str:
-    return _any_null(name for name in documents.columns if name != "payload")
+    return any_null(name for name in documents.columns if name != "payload")

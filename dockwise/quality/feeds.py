@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from dockwise.functions import clock, variants
 from dockwise.functions.sql import computed, literal, named
 from dockwise.operators.sequences import with_earlier
+from dockwise.quality.acceptance import judge_forecasts
+from dockwise.runtime import spread
 from dockwise.sources.documents import with_body
-from dockwise.sources.forecasts import parse_forecasts
+from dockwise.sources.forecasts import for_cities, parse_forecasts
 from dockwise.sources.polls import parse_polls
 from dockwise.transforms.stations import typed_values
 
@@ -22,6 +24,24 @@ def payload_shapes(forecasts: DataFrame, polls: DataFrame) -> DataFrame:
     return weather.union(stations).distinct()
 
 
+def forecast_coverage(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
+    """Return every listed city with the forecasts that landed for it and the hours they span."""
+    accepted_times = "if(reason IS NULL, hours.observed_at, NULL)"
+    landed = (
+        judge_forecasts(for_cities(spread(forecasts, "landing_id"), cities).distinct())
+        .groupBy("city")
+        .agg(
+            *named(
+                documents="count(*)",
+                rejected="count(reason)",
+                first_hour=f"min(array_min({accepted_times}))",
+                last_hour=f"max(array_max({accepted_times}))",
+            )
+        )
+    )
+    return cities.select("city").join(landed, "city", "left").fillna(0)
+
+
 def field_drift(polls: DataFrame) -> DataFrame:
     """Return every field and JSON type that each source's entries have had, and when."""
 
@@ -39,7 +59,7 @@ def field_drift(polls: DataFrame) -> DataFrame:
         .groupBy(*envelope, "typed_key")
         .agg(*named(entries="count(*)"))
     )
-    field, json_type = "substr(typed_key, instr(typed_key, ' ') + 1)", "split_part(typed_key, ' ', 1)"
+    json_type, field = "split(typed_key, ' ', 2)[0]", "split(typed_key, ' ', 2)[1]"
     return per_document.groupBy("source", *named(field=field, json_type=json_type)).agg(
         *named(
             entries="sum(entries)",
@@ -101,7 +121,7 @@ def reconcile_archive(archive: DataFrame, readings: DataFrame) -> DataFrame:
     compared = ("available_bikes", "available_ebikes", "available_docks")
     typed = typed_values("entry.")
     entries = (
-        parse_polls(archive)
+        parse_polls(spread(archive, "extracted_at"), ["station_id", *compared])
         .selectExpr("source", "extracted_at", "explode_outer(records) AS entry")
         .select(
             "source",

@@ -53,12 +53,12 @@ def mean_occupancy(total_tenths: str, readings: str) -> str:
 
 def judge_readings(readings: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Return each poll of typed readings with its figures, summary and `verdict`, in one pass."""
+    distinct_ids = "count(DISTINCT station_id) + int(bool_or(station_id IS NULL))"
     figures = readings.groupBy(*POLL_KEY).agg(
         *named(
             row_count="count(*)",
             negative_rows=f"count_if({availability.is_negative()})",
-            # The struct makes a null id count as one value.
-            duplicate_rows="count(*) - count(DISTINCT struct(station_id))",
+            duplicate_rows=f"count(*) - ({distinct_ids})",
             newest_source_at="max(source_updated_at)",
             empty_stations=f"count_if({availability.NO_BIKES})",
             full_stations=f"count_if({availability.NO_DOCKS})",

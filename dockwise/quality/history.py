@@ -34,27 +34,30 @@ def missed_polls(readings: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> Data
 def coverage(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Return when each station entered and left its network's feed, and the polls it missed.
 
-    Polls are numbered, so the number between two times is a subtraction and not a range join.
+    Each poll knows how many follow it, so the polls between two times are a subtraction and not a
+    range join.
     """
-    polls = cut_lineage(readings.select("network", "snapshot_at").distinct())
-    day = clock.period("snapshot_at", clock.DAY)
-    numbered = with_earlier(polls, ["network"], "snapshot_at", day, sums={"number": "1"})
+    polls = with_earlier(
+        cut_lineage(readings.select("network", "snapshot_at").distinct()),
+        ["network"],
+        order="snapshot_at DESC",
+        block=f"-{clock.period('snapshot_at', clock.DAY)}",
+        sums={"later": "1"},
+    )
     spans = readings.groupBy("station_id", "network").agg(
         *named(readings="count(*)", first_seen="min(snapshot_at)", last_seen="max(snapshot_at)")
     )
     for end in ("first", "last"):
-        numbers = numbered.selectExpr("network", f"snapshot_at AS {end}_seen", f"number AS {end}_poll")
-        spans = spans.join(numbers, ["network", f"{end}_seen"])
-    newest = polls.groupBy("network").agg(*named(newest="max(snapshot_at)"))
-    status = "CASE WHEN last_seen IS NULL THEN 'never' WHEN last_seen = newest THEN 'live' ELSE 'absent' END"
-    return stations.join(spans.join(newest, "network"), ["station_id", "network"], "left").selectExpr(
+        later = polls.selectExpr("network", f"snapshot_at AS {end}_seen", f"later AS after_{end}")
+        spans = spans.join(later, ["network", f"{end}_seen"])
+    return stations.join(spans, ["station_id", "network"], "left").selectExpr(
         "station_id",
         "network",
         "coalesce(readings, 0) AS readings",
         "first_seen",
         "last_seen",
-        "coalesce(last_poll - first_poll + 1 - readings, 0) AS polls_missed",
-        f"{status} AS status",
+        "coalesce(after_first - after_last + 1 - readings, 0) AS polls_missed",
+        "CASE sign(after_last) WHEN 0 THEN 'live' WHEN 1 THEN 'absent' ELSE 'never' END AS status",
     )
 
 

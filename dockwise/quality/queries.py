@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.config import ADVISED_STALENESS_MINUTES, DEFAULT_LIMITS, GateLimits
 from dockwise.functions.clock import MINUTE
-from dockwise.quality import constraints, feeds, gates, history
+from dockwise.quality import constraints, feeds, gates, history, repairs
 from dockwise.sources.tables import read_table, read_tables
 from dockwise.transforms.stations import READING_KEY, typed_readings
 from dockwise.transforms.weather import HOUR_KEY, MEASURES
@@ -105,7 +105,8 @@ def check_foreign_key(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived polls whose readings the history has lost or holds with other values."""
-    return feeds.reconcile_archive(*read_tables(spark, data_dir, "payload_archive", "station_status"))
+    archive, readings = read_tables(spark, data_dir, "payload_archive", "station_status")
+    return feeds.reconcile_archive(archive, readings)
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +114,21 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.field_drift(read_table(spark, data_dir, "station_feeds"))
 
 
+def weather_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configured city's landed forecasts and their reach, showing cities that got none."""
+    return feeds.forecast_coverage(*read_tables(spark, data_dir, "weather_feeds", "cities"))
+
+
+def coerce_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often typing had to default or cut each network's counts."""
+    return repairs.count_repairs(read_table(spark, data_dir, "station_records"))
+
+
+def source_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each feed's report times come from, which tells how far its freshness can be gated."""
+    return repairs.source_time_origins(read_table(spark, data_dir, "station_feeds"))
+
+
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often documents land late, twice or with changed content."""
     forecasts, polls = read_tables(spark, data_dir, "weather_feeds", "station_feeds")

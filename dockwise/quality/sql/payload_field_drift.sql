@@ -8,7 +8,8 @@ objects AS (
     SELECT * REPLACE (entry -> '$.extra' AS entry), 'extra.' FROM spread),
 fields AS (
     SELECT source, landing_id, extracted_at, position,
-           prefix || unnest(json_keys(entry)) AS field, lower(unnest(json_type(entry, '$.*'))) AS kind
+           prefix || unnest(json_keys(entry)) AS field,
+           lower(unnest(json_type(entry, '$.*'))) AS kind
     FROM objects
     WHERE json_type(entry) = 'OBJECT')
 SELECT source, field,

@@ -51,8 +51,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan that is too small to occupy every core, ahead of much work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 def ship_with_tasks(module: str) -> None:
-    """Send a module's functions along with their tasks, so executors need not install the package."""
+    """Send a module's functions with their tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets adaptive execution size the partitions of cached batches as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Splits a hot key of a join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

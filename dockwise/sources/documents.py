@@ -3,20 +3,12 @@
 from pyspark.sql import DataFrame
 
 from dockwise.functions import variants
-
-
-def evaluated_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column that later filters will not compute again.
-
-    Catalyst pushes a filter through a projection by copying the projected expression into it, but
-    it stops at a generator.
-    """
-    return frame.selectExpr("*", f"explode(array({expression})) AS {name}")
+from dockwise.functions.sql import with_costly
 
 
 def with_body(documents: DataFrame, fields: str) -> DataFrame:
     """Add `body`, a struct of the payload's given fields, null unless it is one JSON object."""
     # A repeated key is valid JSON, and its last value counts. Spark would call it malformed.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = evaluated_once(documents, "_marked", variants.parse_with_end_mark("payload"))
-    return evaluated_once(marked, "body", variants.whole_object("_marked", fields)).drop("_marked")
+    marked = with_costly(documents, body=variants.parse_with_end_mark("payload"))
+    return with_costly(marked, body=variants.whole_object("body", fields))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dockwise.functions import variants
-from dockwise.functions.sql import computed, record
+from dockwise.functions.sql import any_null, computed, record
 from dockwise.sources.documents import with_body
 
 # The feed's names for the arrays: local time, degrees Celsius, millimetres and weather code.
@@ -32,23 +32,22 @@ def parse_forecasts(documents: DataFrame) -> DataFrame:
     """
     arrays = [f"body.hourly.{name}" for name in _ARRAYS]
     sizes = ", ".join(f"array_size({array})" for array in arrays)
-    is_missing = " OR ".join(f"{array} IS NULL" for array in arrays)
     verdict = f"""CASE
         WHEN body IS NULL THEN 'bad_json'
-        WHEN {is_missing} THEN 'missing_key'
+        WHEN {any_null(arrays)} THEN 'missing_key'
         WHEN least({sizes}) != greatest({sizes}) THEN 'uneven'
         WHEN least({sizes}) = 0 THEN 'empty'
         ELSE 'ok'
     END"""
-    fields = ", ".join(f"{name}: array<variant>" for name in _ARRAYS)
+    entries = f"if({any_null(arrays)}, NULL, array_size(body.hourly.time))"
     hours = f"transform(arrays_zip({', '.join(arrays)}), entry -> {_HOUR})"
-    return with_body(documents, f"hourly: struct<{fields}>").withColumns(
-        computed(
-            verdict=verdict,
-            entries=f"if({is_missing}, NULL, array_size(body.hourly.time))",
-            hours=f"if({verdict} = 'ok', {hours}, NULL)",
-        )
-    ).drop("body")
+    fields = ", ".join(f"{name}: array<variant>" for name in _ARRAYS)
+    return (
+        with_body(documents, f"hourly: struct<{fields}>")
+        .withColumns(computed(verdict=verdict, entries=entries))
+        .withColumns(computed(hours=f"if(verdict = 'ok', {hours}, NULL)"))
+        .drop("body")
+    )
 
 
 def forecast_records(parsed: DataFrame) -> DataFrame:

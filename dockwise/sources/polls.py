@@ -1,5 +1,7 @@
 """Station documents: one poll of one feed, with an entry per station under `network.stations`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from dockwise.functions import variants
@@ -16,52 +18,51 @@ _FIELDS = """network: struct<
             slots: variant, ebikes: variant, renting: variant, returning: variant,
             last_updated: variant>>>>"""
 
-_REQUIRED = {
-    "station_id": variants.string("entry.id"),
-    "station_name": variants.string("entry.name"),
-    "latitude": variants.number("entry.latitude"),
-    "longitude": variants.number("entry.longitude"),
-}
-_OPTIONAL = {
+_IS_COMPLETE = f"""
+    {variants.is_string("entry.id")} AND {variants.is_string("entry.name")}
+    AND {variants.is_number("entry.latitude")} AND {variants.is_number("entry.longitude")}"""
+_USES_FALLBACK_TIME = variants.is_blank("entry.extra.last_updated")
+
+_RECORD = {
+    "station_id": "string(entry.id)",
+    "station_name": "string(entry.name)",
+    "latitude": "double(entry.latitude)",
+    "longitude": "double(entry.longitude)",
     "capacity": variants.text("entry.extra.slots"),
     "available_bikes": variants.text("entry.free_bikes", if_absent="'0'"),
     "available_ebikes": variants.text("entry.extra.ebikes", if_absent="'0'"),
     "available_docks": variants.text("entry.empty_slots", if_absent="'0'"),
     "is_renting": variants.flag("entry.extra.renting"),
     "is_returning": variants.flag("entry.extra.returning"),
-    "source_updated_at": f"""if(
-        {variants.is_blank("entry.extra.last_updated")},
+    "source_updated_at": f"""if({_USES_FALLBACK_TIME},
         {variants.text("entry.timestamp")},
         {variants.text("entry.extra.last_updated")})""",
 }
+_ON_REQUEST = {"uses_fallback_time": _USES_FALLBACK_TIME}
 
 
-def parse_polls(documents: DataFrame) -> DataFrame:
-    """Add each document's `network_name`, number of `entries`, `records` and shape `verdict`.
+def parse_polls(documents: DataFrame, fields: Sequence[str] = tuple(_RECORD)) -> DataFrame:
+    """Add each document's `network_name`, number of `entries`, shape `verdict` and `records`.
 
-    `records` holds the entries as flat records, counts and times still text. It is null unless
-    the verdict is 'ok'.
+    `records` holds the entries as flat records, counts and times still text, and is null unless
+    the verdict is 'ok'. Catalyst cannot prune their fields, so a caller may name those it needs.
     """
-    lacks_field = " OR ".join(f"station.{name} IS NULL" for name in _REQUIRED)
+    stations = "body.network.stations"
     verdict = f"""CASE
         WHEN body IS NULL THEN 'bad_json'
-        WHEN entries IS NULL THEN 'missing_key'
-        WHEN entries = 0 THEN 'empty'
-        WHEN exists(records, station -> {lacks_field}) THEN 'missing_field'
-        ELSE 'ok'
+        WHEN {stations} IS NULL THEN 'missing_key'
+        WHEN array_size({stations}) = 0 THEN 'empty'
+        WHEN forall({stations}, entry -> {_IS_COMPLETE}) THEN 'ok'
+        ELSE 'missing_field'
     END"""
-    contents = computed(
+    outline = computed(
         network_name=variants.text("body.network.name", if_absent="network"),
-        entries="array_size(body.network.stations)",
-        records=f"transform(body.network.stations, entry -> {record(**_REQUIRED, **_OPTIONAL)})",
-    )
-    return (
-        with_body(documents, _FIELDS)
-        .withColumns(contents)
-        .withColumns(computed(verdict=verdict))
-        .withColumns(computed(records="if(verdict = 'ok', records, NULL)"))
-        .drop("body")
+        entries=f"array_size({stations})",
+        verdict=verdict,
     )
+    flat = record(**{name: (_RECORD | _ON_REQUEST)[name] for name in fields})
+    records = computed(records=f"if(verdict = 'ok', transform({stations}, entry -> {flat}), NULL)")
+    return with_body(documents, _FIELDS).withColumns(outline).withColumns(records).drop("body")
 
 
 def poll_records(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
-WITH bodies AS (SELECT *, {{json_object(payload)}} AS body FROM (SELECT DISTINCT * FROM weather_feeds)),
+WITH bodies AS (
+    SELECT *, {{json_object(payload)}} AS body FROM (SELECT DISTINCT * FROM weather_feeds)),
 lists AS (
     SELECT landing_id, city, extracted_at, body IS NULL AS is_bad,
            {{json_array(body -> '$.hourly.time')}} AS times,

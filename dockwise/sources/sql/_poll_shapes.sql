@@ -6,7 +6,8 @@ SELECT *, len(listed)::integer AS entries,
             WHEN len(listed) = 0 THEN 'empty'
             WHEN len(listed) > len(list_filter(listed, lambda entry:
                      json_type(entry, '$.id') = 'VARCHAR' AND json_type(entry, '$.name') = 'VARCHAR'
-                     AND {{is_number(entry, '$.latitude')}} AND {{is_number(entry, '$.longitude')}}))
+                     AND {{is_number(entry, '$.latitude')}}
+                     AND {{is_number(entry, '$.longitude')}}))
                 THEN 'missing_field'
             ELSE 'ok' END AS verdict
 FROM lists

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise import schemas
+from dockwise.config import DEFAULT_CITIES
 from dockwise.errors import NotLoadedError
 from dockwise.warehouse.catalog import SPECS, Warehouse
 from dockwise.warehouse.files import Folder
@@ -28,8 +29,10 @@ def _read(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     raise NotLoadedError(name, folder.path)
 
 
-def read_cities(spark: SparkSession, path: str) -> DataFrame:
-    """Read the list of cities from CSV with a header, JSON Lines or, by default, Parquet."""
+def read_cities(spark: SparkSession, path: str | None) -> DataFrame:
+    """Read the cities from CSV with a header, JSON Lines or Parquet, or take the defaults."""
+    if path is None:
+        return spark.createDataFrame(DEFAULT_CITIES, schemas.ddl(schemas.CITIES))
     reader = spark.read.schema(schemas.ddl(schemas.CITIES)).option("mode", "FAILFAST")
     if path.endswith(".csv"):
         return reader.csv(path, header=True)

@@ -8,6 +8,7 @@ from dockwise.functions import geo, variants
 from dockwise.functions.availability import NO_BIKES
 from dockwise.functions.sql import computed, named
 from dockwise.operators.components import connected_components
+from dockwise.operators.groups import with_totals
 from dockwise.runtime import cut_lineage
 from dockwise.spatial.search import PLACE, PlaceIndex
 
@@ -23,10 +24,9 @@ def with_cluster(rows: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
     index = PlaceIndex(rows, keys, radius_m)
 
     def node(prefix: str = "") -> str:
-        patch = index.patch(f"{prefix}latitude", f"{prefix}longitude")
-        return variants.to_json(f"struct({', '.join(keys)}, {patch} AS patch)")
+        return variants.to_json(f"struct({', '.join(keys)}, {index.patch(prefix)} AS patch)")
 
-    region = f"xxhash64({', '.join(keys)}, {geo.cube(_REGION_M, 'one.latitude', 'one.longitude')})"
+    region = f"xxhash64({', '.join(keys)}, {geo.cube(_REGION_M, 'one.')})"
     links = (
         index.patch_links()
         .where("one != other")
@@ -42,15 +42,13 @@ def with_cluster(rows: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
 def walk_clusters(stations: DataFrame, radius_m: float = 300) -> DataFrame:
     """Return each station's cluster within its city, across networks, with the cluster's size."""
     placed = stations.where(geo.IS_MAPPABLE).select("station_id", "city", "capacity", *PLACE)
-    members = with_cluster(placed, ["city"], radius_m)
-    totals = members.groupBy("cluster").agg(
-        *named(
-            cluster_id="min(station_id)",
-            cluster_stations="count(*)",
-            cluster_capacity="sum(capacity)",
-        )
-    )
-    return members.select("cluster", "station_id", "city").join(totals, "cluster").drop("cluster")
+    return with_totals(
+        with_cluster(placed, ["city"], radius_m),
+        ["cluster"],
+        cluster_id="min(station_id)",
+        cluster_stations="count(*)",
+        cluster_capacity="sum(capacity)",
+    ).drop("cluster", "capacity", *PLACE)
 
 
 def empty_zones(readings: DataFrame, stations: DataFrame, radius_m: float = 500) -> DataFrame:
@@ -58,10 +56,11 @@ def empty_zones(readings: DataFrame, stations: DataFrame, radius_m: float = 500)
     poll = ["network", "snapshot_at"]
     places = stations.where(geo.IS_MAPPABLE).select("station_id", *PLACE)
     empty = readings.where(NO_BIKES).select("station_id", *poll, "available_docks")
+    zone = named(zone_id="min(station_id)", stations="count(*)", free_docks="sum(available_docks)")
     return (
         with_cluster(cut_lineage(empty.join(places, "station_id")), poll, radius_m)
         .groupBy(*poll, "cluster")
-        .agg(*named(zone_id="min(station_id)", stations="count(*)", free_docks="sum(available_docks)"))
+        .agg(*zone)
         .where("stations >= 2")
         .drop("cluster")
     )
@@ -80,16 +79,14 @@ def lineages(stations: DataFrame, readings: DataFrame, radius_m: float = 25) ->
     ids = cut_lineage(placed.join(spans, "station_id"))
     components = connected_components(_successions(ids, radius_m), "network")
     members = ids.join(components.withColumnRenamed("node", "station_id"), "station_id", "left")
-    members = members.withColumns(computed(lineage="coalesce(component, station_id)"))
-    totals = members.groupBy("lineage").agg(
-        *named(
-            current_id="min_by(station_id, struct(-unix_micros(last_at), station_id))",
-            lineage_ids="count(*)",
-            lineage_readings="sum(readings)",
-            first_seen="min(first_at)",
-        )
-    )
-    return members.select("lineage", "station_id").join(totals, "lineage").drop("lineage")
+    return with_totals(
+        members.withColumns(computed(lineage="coalesce(component, station_id)")),
+        ["lineage"],
+        current_id="min_by(station_id, struct(-unix_micros(last_at), station_id))",
+        lineage_ids="count(*)",
+        lineage_readings="sum(readings)",
+        first_seen="min(first_at)",
+    ).select("station_id", "current_id", "lineage_ids", "lineage_readings", "first_seen")
 
 
 def _successions(ids: DataFrame, radius_m: float) -> DataFrame:
@@ -117,8 +114,8 @@ def _successions(ids: DataFrame, radius_m: float) -> DataFrame:
     )
     between_hubs = facing.where("ender.at < after.at").selectExpr("network", "ender.id", "after.id")
     best = facing.groupBy("network", "group").agg(*named(before="min(before)", after="max(after)"))
-    partners = "array(if(before.at < first_at, before.id, NULL), if(last_at < after.at, after.id, NULL))"
+    partners = "if(before.at < first_at, before.id, NULL), if(last_at < after.at, after.id, NULL)"
     to_hubs = members.join(best, ["network", "group"]).selectExpr(
-        "network", "station_id AS a", f"explode(array_compact({partners})) AS b"
+        "network", "station_id AS a", f"explode(array_compact(array({partners}))) AS b"
     )
     return to_hubs.union(between_hubs)

@@ -8,6 +8,7 @@ from dockwise.config import LOCAL_ZONE
 from dockwise.functions import clock, geo
 from dockwise.functions.availability import NO_BIKES, NO_DOCKS
 from dockwise.functions.sql import computed, literal, named
+from dockwise.runtime import spread
 from dockwise.spatial.search import PlaceIndex
 
 POINT = ("grid_y", "grid_x")
@@ -32,10 +33,11 @@ class Lattice:
 
         angle, half_turn = radius_m / geo.EARTH_RADIUS_M, 180 * self._per_degree
         east = f"degrees(asin(least({literal(math.sin(angle))} / cos(radians(latitude)), 1)))"
+        wrapped = f"pmod(grid_x + {half_turn}, {2 * half_turn}) - {half_turn}"
         return (
             places.selectExpr("*", f"{steps('latitude', literal(math.degrees(angle)))} AS grid_y")
             .selectExpr("*", f"{steps('longitude', east)} AS grid_x")
-            .withColumns(computed(grid_x=f"pmod(grid_x + {half_turn}, {2 * half_turn}) - {half_turn}"))
+            .withColumns(computed(grid_x=wrapped))
             .withColumns(computed(distance_m=geo.distance_m(self.latitude, self.longitude)))
             .where(f"distance_m <= {literal(radius_m)}")
         )
@@ -46,7 +48,7 @@ class Lattice:
         Every station bids for a bounded number of points, so no stations are ever paired.
         """
         return (
-            self.around(stations, radius_m)
+            self.around(spread(stations, "station_id"), radius_m)
             .groupBy("network", *POINT)
             .agg(*named(nearest="min(struct(distance_m, station_id))"))
             .select("network", *POINT, "nearest.*")
@@ -54,7 +56,7 @@ class Lattice:
 
 
 def catchments(stations: DataFrame, radius_m: float = 500) -> DataFrame:
-    """Return the ground within the radius that is nearer to a station than to its network's others."""
+    """Return the ground within the radius to which each station is the nearest of its network."""
     lattice, placed = Lattice(per_degree=1000), stations.where(geo.IS_MAPPABLE)
     served = (
         lattice.nearest_stations(placed, radius_m)
@@ -65,7 +67,7 @@ def catchments(stations: DataFrame, radius_m: float = 500) -> DataFrame:
 
 
 def nearest_bikes(live: DataFrame, radius_m: float = 1000) -> DataFrame:
-    """Return each live station where no bike can be rented, with the nearest one that has a bike."""
+    """Return each live station where no bike can be rented, with the nearest one with a bike."""
     placed, offers_bike = live.where(geo.IS_MAPPABLE), "(is_renting AND available_bikes > 0)"
     offers = PlaceIndex(
         placed.where(offers_bike), ["network"], radius_m, "struct(station_id, available_bikes)"
@@ -84,7 +86,8 @@ def shortage_cells(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_Z
 
     The history is reduced to 24 rows per station first, which also makes the stations countable.
     """
-    by_station = readings.groupBy("station_id", *named(hour=clock.hour_of_day("snapshot_at", zone))).agg(
+    hour = named(hour=clock.hour_of_day("snapshot_at", zone))
+    by_station = readings.groupBy("station_id", *hour).agg(
         *named(
             readings="count(*)",
             bikes="sum(available_bikes)",
@@ -92,9 +95,8 @@ def shortage_cells(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_Z
             no_docks=f"count_if({NO_DOCKS})",
         )
     )
-    cells = stations.where(geo.IS_MAPPABLE).select(
-        "station_id", *named(cell_y="int(floor(latitude * 100))", cell_x="int(floor(longitude * 100))")
-    )
+    cell = named(cell_y="int(floor(latitude * 100))", cell_x="int(floor(longitude * 100))")
+    cells = stations.where(geo.IS_MAPPABLE).select("station_id", *cell)
     return (
         by_station.join(cells, "station_id")
         .groupBy("cell_y", "cell_x", "hour")

@@ -15,7 +15,9 @@ from dockwise.functions import geo
 from dockwise.functions.availability import IN_SERVICE
 from dockwise.functions.geo import EARTH_RADIUS_M
 from dockwise.functions.sql import computed, named
+from dockwise.operators.groups import with_totals
 from dockwise.runtime import cut_lineage, ship_with_tasks
+from dockwise.schemas import ddl
 from dockwise.spatial.search import PLACE, PlaceIndex
 
 ship_with_tasks(__name__)
@@ -23,8 +25,13 @@ ship_with_tasks(__name__)
 LOT_SIZE = 2000
 _TILE_IN_RADII = 32
 
-_MOVE_COLUMNS = ("network", "from_station_id", "to_station_id", "bikes", "distance_m")
-_MOVE_SCHEMA = "network string, from_station_id string, to_station_id string, bikes int, distance_m double"
+_MOVES = {
+    "network": "string",
+    "from_station_id": "string",
+    "to_station_id": "string",
+    "bikes": "int",
+    "distance_m": "double",
+}
 
 # NumPy and the JVM may round a distance differently; a lot must accept what the search accepted.
 _ROUNDING_SLACK_M = 1e-7
@@ -51,22 +58,18 @@ def plan_moves(live: DataFrame, radius_m: float = 1000) -> DataFrame:
 
 def _match_in_lots(stations: DataFrame, radius_m: float, seed: int) -> DataFrame:
     tile = ["network", "tile"]
-    lots = stations.groupBy(*tile).agg(*named(lots=f"ceil(count(*) / {LOT_SIZE})"))
     return (
-        stations.join(lots, tile)
+        with_totals(stations, tile, lots=f"ceil(count(*) / {LOT_SIZE})")
         .withColumns(computed(lot=f"pmod(xxhash64(station_id, {seed}), lots)"))
         .groupBy(*tile, "lot")
-        .applyInPandas(lambda lot: _shortest_first(lot, radius_m), _MOVE_SCHEMA)
+        .applyInPandas(lambda lot: _shortest_first(lot, radius_m), ddl(_MOVES))
     )
 
 
 def _after(stations: DataFrame, moves: DataFrame) -> DataFrame:
     """Return the stations that the moves leave off their target."""
-    changes = (
-        moves.selectExpr("stack(2, from_station_id, -bikes, to_station_id, bikes) AS (station_id, bikes)")
-        .groupBy("station_id")
-        .agg(*named(change="sum(bikes)"))
-    )
+    both_ends = "stack(2, from_station_id, -bikes, to_station_id, bikes) AS (station_id, bikes)"
+    changes = moves.selectExpr(both_ends).groupBy("station_id").agg(*named(change="sum(bikes)"))
     moved = stations.join(changes, "station_id", "left").select(
         "network", "station_id", *PLACE, *named(surplus="surplus + coalesce(change, 0)")
     )
@@ -77,7 +80,7 @@ def _regroup(stations: DataFrame, radius_m: float, tile_m: float) -> DataFrame:
     """Keep the stations with a partner in reach, and put each taker in its nearest giver's tile."""
     partners = stations.withColumns(computed(gives="surplus < 0"))
     index = PlaceIndex(partners, ["network", "gives"], radius_m, "struct(latitude, longitude)")
-    partners_tile = geo.cube(tile_m, "nearest.latitude", "nearest.longitude")
+    partners_tile = geo.cube(tile_m, "nearest.")
     return (
         index.nearest(stations.withColumns(computed(gives="surplus > 0")))
         .where("nearest IS NOT NULL")
@@ -100,7 +103,7 @@ def _shortest_first(lot: pd.DataFrame, radius_m: float) -> pd.DataFrame:
             need[taker] -= bikes
             ids = givers.station_id.iat[giver], takers.station_id.iat[taker]
             moves.append((lot.network.iat[0], *ids, bikes, min(distances[giver, taker], radius_m)))
-    return pd.DataFrame(moves, columns=_MOVE_COLUMNS)
+    return pd.DataFrame(moves, columns=list(_MOVES))
 
 
 def _distances_m(origins: pd.DataFrame, targets: pd.DataFrame) -> np.ndarray:

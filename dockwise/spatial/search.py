@@ -5,10 +5,13 @@ the radius wide, so that everything within reach of a place lies in eight of the
 on the cube finds the candidates. A crowded cube is not joined. It is split into ever smaller
 groups, each known by one of its places and by its width, and a group is opened only while its
 width leaves the answer in doubt.
+
+A pair of places is held in the struct columns `one` and `other`.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +20,6 @@ from dockwise.functions.sql import computed, literal, named, record
 from dockwise.runtime import cut_lineage
 
 PLACE = ("latitude", "longitude")
-_AS_STRUCT = "struct(latitude, longitude)"
 
 # A cube with more places than this is crowded.
 CROWD = 128
@@ -26,13 +28,8 @@ CROWD = 128
 _FINEST_SIDE_M = 0.001
 _ROUNDING_SLACK_M = 1e-6
 
-
-def _between(one: str, other: str) -> str:
-    return geo.distance_m(*(f"{end}.{axis}" for end in (other, one) for axis in PLACE))
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+_THIS_PLACE = "struct(latitude, longitude)"
+_DISTANCE = geo.distance_m("other.latitude", "other.longitude", "one.latitude", "one.longitude")
 
 
 class PlaceIndex:
@@ -47,30 +44,29 @@ class PlaceIndex:
         self._keys, self._radius_m, self._radius = list(keys), radius_m, literal(radius_m)
         places = rows.groupBy(*keys, *PLACE).agg(*named(label=f"min({label})"))
         self._places = cut_lineage(places.withColumns(computed(cube=self._cube(0))))
-        sizes = self._places.groupBy(*self._on("cube")).count()
-        crowds = sizes.where(f"count > {CROWD}")
+        crowds = self._places.groupBy(*keys, "cube").count().where(f"count > {CROWD}")
         self._sparse, self._crowded = self._places, None
         if not crowds.isEmpty():
             self._sparse = self._places.join(crowds, self._on("cube"), "left_anti")
             self._crowded = cut_lineage(self._places.join(crowds, self._on("cube"), "left_semi"))
 
-    def patch(self, latitude: str = "latitude", longitude: str = "longitude") -> str:
+    def patch(self, prefix: str = "") -> str:
         """A cube around a place, so small that all places in it are within reach of each other."""
-        return geo.cube(self._side_m(1), latitude, longitude)
+        return geo.cube(self._side_m(1), prefix)
 
     def nearest(self, seekers: DataFrame) -> DataFrame:
         """Add the `nearest` label within the radius, ties to the least, and its `distance_m`."""
+        closest_so_far = f"min(distance_m) OVER (PARTITION BY {', '.join(self._on('one'))})"
         probes = self._probes(seekers.select(*self._on(*PLACE)).distinct())
-        found = [self._in_reach(probes)]
+        found = [self._sparse_pairs(probes)]
         for groups in self._levels():
-            bound = f"least({self._radius}, min(distance_m) OVER (PARTITION BY {self._by('one')}))"
             pairs = cut_lineage(
                 probes.join(groups, self._on("cube"))
-                .withColumns(computed(distance_m=_between("one", "other")))
-                .withColumns(computed(bound=bound))
+                .withColumns(computed(distance_m=_DISTANCE))
+                .withColumns(computed(bound=f"least({self._radius}, {closest_so_far})"))
                 .where("distance_m - width <= bound")
             )
-            found.append(pairs.where(f"distance_m <= {self._radius}").select(*found[0].columns))
+            found.append(pairs.where(f"distance_m <= {self._radius}"))
             probes = pairs.where("width > 0").selectExpr(*self._on("one"), "child AS cube")
             if probes.isEmpty():
                 break
@@ -83,15 +79,14 @@ class PlaceIndex:
         return seekers.join(best, self._on(*PLACE), "left")
 
     def patch_links(self) -> DataFrame:
-        """Return places `one` and `other` within reach: a pair for any two patches that have one."""
-        found = [self._in_reach(self._probes(self._places)).select(*self._on("one", "other"))]
+        """Return pairs of places within reach: at least one for any two patches that have one."""
+        patches = computed(patches=f"concat({self.patch('one.')}, {self.patch('other.')})")
+        found = [self._sparse_pairs(self._probes(self._places)).drop("label")]
         doubts = self._adjacent_crowds()
         for groups in self._levels():
-            ends = (self.patch(f"{end}.latitude", f"{end}.longitude") for end in ("one", "other"))
-            pairs = self._split(doubts, groups).withColumns(computed(ends=f"concat({', '.join(ends)})"))
-            linked = pairs.where(f"distance_m <= {self._radius}")
-            found.append(linked.select(*found[0].columns))
-            doubts = pairs.join(linked, self._on("ends"), "left_anti")
+            pairs = self._split(doubts, groups).withColumns(patches)
+            found.append(pairs.where(f"distance_m <= {self._radius}"))
+            doubts = pairs.join(found[-1], self._on("patches"), "left_anti")
             if doubts.isEmpty():
                 break
         return _union(found)
@@ -104,24 +99,22 @@ class PlaceIndex:
         included, is covered in at least one direction.
         """
 
-        def group(level: int, place: str) -> str:
-            return record(level=str(level), place=place)
-
-        def pack(level: int, pairs: DataFrame) -> DataFrame:
-            return pairs.select(*self._keys, *named(one=group(level, "one"), other=group(level, "other")))
+        def as_groups(level: int, frame: DataFrame, *kept: str, **places: str) -> DataFrame:
+            names = {name: record(level=str(level), place=sql) for name, sql in places.items()}
+            return frame.select(*self._on(*kept), *named(**names))
 
-        found = [pack(0, self._in_reach(self._probes(self._places)))]
-        members = [self._places.select(*self._on(*PLACE), *named(group=group(0, _AS_STRUCT)))]
+        all_in_reach = f"distance_m + width <= {self._radius}"
+        singles = self._sparse_pairs(self._probes(self._places))
+        found = [as_groups(0, singles, one="one", other="other")]
+        members = [as_groups(0, self._places, *PLACE, group=_THIS_PLACE)]
         doubts = self._adjacent_crowds()
         for level, groups in enumerate(self._levels(), start=1):
             pairs = self._split(doubts, groups)
-            found.append(pack(level, pairs.where(f"distance_m + width <= {self._radius}")))
-            members.append(
-                self._crowded.withColumns(computed(child=self._cube(level)))
-                .join(groups.select(*self._on("child", "other")), self._on("child"))
-                .select(*self._on(*PLACE), *named(group=group(level, "other")))
-            )
-            doubts = pairs.where(f"distance_m + width > {self._radius}")
+            found.append(as_groups(level, pairs.where(all_in_reach), one="one", other="other"))
+            placed = self._crowded.withColumns(computed(child=self._cube(level)))
+            grouped = placed.join(groups, self._on("child"))
+            members.append(as_groups(level, grouped, *PLACE, group="other"))
+            doubts = pairs.where(f"NOT ({all_in_reach})")
             if doubts.isEmpty():
                 break
         return _union(found), _union(members)
@@ -129,33 +122,31 @@ class PlaceIndex:
     def _on(self, *columns: str) -> list[str]:
         return [*self._keys, *columns]
 
-    def _by(self, *columns: str) -> str:
-        return ", ".join(self._on(*columns))
-
     def _side_m(self, level: int) -> float:
         return 2 * self._radius_m / 4**level
 
-    def _cube(self, level: int) -> str:
+    def _cube(self, level: int, prefix: str = "") -> str:
         """A hash is enough here: a collision only adds candidates, which are then measured."""
         if level > 1 and self._side_m(level) < _FINEST_SIDE_M:
-            return "xxhash64(latitude, longitude)"
-        return f"xxhash64({geo.cube(self._side_m(level))})"
+            return f"xxhash64({prefix}latitude, {prefix}longitude)"
+        return f"xxhash64({geo.cube(self._side_m(level), prefix)})"
 
     def _probes(self, places: DataFrame) -> DataFrame:
         """Repeat each place, as `one`, for every top-level `cube` within its reach."""
         side, reach = literal(self._side_m(0)), literal(self._radius_m + _ROUNDING_SLACK_M)
         probes = places.select(*self._on(*PLACE))
-        for name, axis in zip("xyz", geo.axes(), strict=True):
-            cubes = f"sequence(floor(({axis} - {reach}) / {side}), floor(({axis} + {reach}) / {side}))"
-            probes = probes.selectExpr("*", f"explode({cubes}) AS _{name}")
-        return probes.select(*self._keys, *named(one=_AS_STRUCT, cube="xxhash64(array(_x, _y, _z))"))
+        for name, axis in zip(("_x", "_y", "_z"), geo.axes(), strict=True):
+            low, high = (f"floor(({axis} {sign} {reach}) / {side})" for sign in "-+")
+            probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {name}")
+        columns = named(one=_THIS_PLACE, cube="xxhash64(array(_x, _y, _z))")
+        return probes.select(*self._keys, *columns)
 
-    def _in_reach(self, probes: DataFrame) -> DataFrame:
+    def _sparse_pairs(self, probes: DataFrame) -> DataFrame:
         """Pair the probes with the places within reach in cubes that are not crowded."""
-        targets = self._sparse.select(*self._on("cube", "label"), *named(other=_AS_STRUCT))
+        targets = self._sparse.select(*self._on("cube", "label"), *named(other=_THIS_PLACE))
         return (
             probes.join(targets, self._on("cube"))
-            .select(*self._on("one", "other", "label"), *named(distance_m=_between("one", "other")))
+            .select(*self._on("one", "other", "label"), *named(distance_m=_DISTANCE))
             .where(f"distance_m <= {self._radius}")
         )
 
@@ -165,31 +156,31 @@ class PlaceIndex:
         A group lies in the `child` cube of a `cube` of the level before. Its places are all within
         `width` metres of the place `other`, whose `label` it carries.
         """
+        if self._crowded is None:
+            return
         extents = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in geo.axes())
         diameter = literal(2 * geo.EARTH_RADIUS_M)
         arc = f"{diameter} * asin(least(sqrt({extents}) / {diameter}, 1))"
         summary = named(
-            other=f"min({_AS_STRUCT})",
-            label=f"min_by(label, {_AS_STRUCT})",
+            other=f"min({_THIS_PLACE})",
+            label=f"min_by(label, {_THIS_PLACE})",
             width=f"if(count(*) = 1, 0, {arc} + {literal(_ROUNDING_SLACK_M)})",
         )
-        level = 0
-        while self._crowded is not None:
-            level += 1
+        for level in count(1):
             cubes = named(cube=self._cube(level - 1), child=self._cube(level))
-            yield self._crowded.groupBy(*self._keys, *cubes).agg(*summary)
+            yield cut_lineage(self._crowded.groupBy(*self._keys, *cubes).agg(*summary))
 
     def _adjacent_crowds(self) -> DataFrame | None:
         """Return the pairs of top-level cubes, `one_cube` and `other_cube`, that crowds span."""
         if self._crowded is None:
             return None
-        own = f"xxhash64({geo.cube(self._side_m(0), 'one.latitude', 'one.longitude')})"
-        pairs = self._probes(self._crowded).select(*self._keys, *named(one_cube=own, other_cube="cube"))
+        cubes = named(one_cube=self._cube(0, "one."), other_cube="cube")
+        pairs = self._probes(self._crowded).select(*self._keys, *cubes)
         return pairs.where("one_cube <= other_cube").distinct()
 
     def _split(self, doubts: DataFrame, groups: DataFrame) -> DataFrame:
         """Turn pairs of cubes into those pairs of their groups that may be within reach."""
-        pairs = doubts.selectExpr(*self._keys, "one_cube AS one_parent", "other_cube AS other_parent")
+        pairs = doubts.select(*self._keys, *named(one_parent="one_cube", other_parent="other_cube"))
         for end in ("one", "other"):
             renamed = {f"{end}_parent": "cube", f"{end}_cube": "child", f"{end}_width": "width"}
             side = groups.select(*self._keys, *named(**renamed, **{end: "other"}))
@@ -198,7 +189,12 @@ class PlaceIndex:
             pairs.where("one_parent != other_parent OR one_cube <= other_cube")
             .select(
                 *self._on("one", "other", "one_cube", "other_cube"),
-                *named(distance_m=_between("one", "other"), width="one_width + other_width"),
+                *named(distance_m=_DISTANCE, width="one_width + other_width"),
             )
             .where(f"distance_m - width <= {self._radius}")
         )
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by the columns of the first."""
+    return reduce(DataFrame.union, (frame.select(*frames[0].columns) for frame in frames))

@@ -152,7 +152,8 @@ def start_weather_availability(
             stored = table.read(days)
             if not stored.where(f"batch_id >= {batch_id}").isEmpty():
                 return
-            totals = stored.select(*additions.columns).union(additions).groupBy(*key).agg(*named(**sums))
+            both = stored.select(*additions.columns).union(additions)
+            totals = both.groupBy(*key).agg(*named(**sums))
             derived = computed(avg_bikes="total_bikes / readings", batch_id=str(batch_id))
             table.overwrite(totals.withColumns(derived), days)
 

@@ -1,7 +1,7 @@
 """One alert per run of readings without bikes, cleared when bikes return.
 
-Between batches a station is remembered by its newest time and the first few times of its open run.
-Those are put back in front of the next batch, so the batch operators find runs across batches.
+Between batches a station is remembered by its newest time and an outline of its open run. That is
+put back in front of the next batch, so the batch operators find runs across batches.
 """
 
 from datetime import timedelta
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwise.functions import clock
 from dockwise.functions.availability import NO_BIKES
-from dockwise.functions.sql import named
+from dockwise.functions.sql import computed, named
 from dockwise.operators.sequences import runs, with_next
 from dockwise.runtime import cached
 from dockwise.streaming.runner import start
@@ -32,8 +32,15 @@ EMPTY_ALERTS = TableSpec(
 )
 OPEN_RUNS = TableSpec(
     "open_empty_runs",
-    {"station_id": "string", "seen_until": "timestamp", "empty_at": "array<timestamp>"},
+    {
+        "station_id": "string",
+        "first_at": "timestamp",
+        "last_at": "timestamp",
+        "empty_readings": "bigint",
+        "alert_at": "timestamp",
+    },
     key=("station_id",),
+    nullable=("alert_at",),
 )
 
 _STATION = ["station_id"]
@@ -53,51 +60,47 @@ def start_empty_alerts(
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with (
             cached(_continued(batch, memory.read())) as sequence,
-            cached(runs(sequence, _STATION, "at", "is_empty", "value OR next_at IS NULL")) as spells,
+            cached(_spells(sequence, min_readings)) as spells,
         ):
-            empties = sequence.where("is_empty").drop("is_empty")
+            raised = spells.where("alert_at IS NOT NULL").withColumnsRenamed(
+                {"first_at": "empty_since", "next_at": "cleared_at"}
+            )
             # Alerts go first: once the memory has moved on, a repeated batch is passed over.
-            alerts.upsert(_alerts(spells, empties, min_readings))
-            memory.upsert(_open_runs(spells, empties, min_readings))
+            alerts.upsert(raised)
+            memory.upsert(spells.where("next_at IS NULL"))
 
     return start(readings, alerts, apply, every)
 
 
 def _continued(batch: DataFrame, memory: DataFrame) -> DataFrame:
-    """Return the batch's unseen readings behind the remembered start of their stations' runs."""
-    unseen = batch.join(memory, "station_id", "left").where(
-        "seen_until IS NULL OR snapshot_at > seen_until"
-    )
-    remembered = memory.join(unseen.select("station_id").distinct(), "station_id", "left_semi")
-    return unseen.select("station_id", *named(at="snapshot_at", is_empty=NO_BIKES)).union(
-        remembered.selectExpr("station_id", "explode(empty_at)", "true")
-    )
-
+    """Return the batch's unseen readings behind stand-ins for their stations' open runs.
 
-def _with_alert_time(spells: DataFrame, empties: DataFrame, min_readings: int) -> DataFrame:
-    """Add the time of each spell's `min_readings`th empty reading, null if it is shorter."""
-    later = with_next(empties, _STATION, "at", offset=min_readings - 1)
-    times = later.selectExpr("station_id", "at AS first_at", "next_at AS alert_at")
-    return spells.join(times, ["station_id", "first_at"], "left")
-
-
-def _alerts(spells: DataFrame, empties: DataFrame, min_readings: int) -> DataFrame:
-    long_enough = spells.where(f"value AND length >= {int(min_readings)}")
-    return _with_alert_time(long_enough, empties, min_readings).selectExpr(
-        "station_id", "first_at AS empty_since", "alert_at", "next_at AS cleared_at"
-    )
-
-
-def _open_runs(spells: DataFrame, empties: DataFrame, min_readings: int) -> DataFrame:
-    """Each list holds at most `min_readings` times, however long the run has lasted."""
-    newest = spells.where("next_at IS NULL")
-    starts = (
-        _with_alert_time(newest.where("value"), empties, min_readings)
-        .join(empties, "station_id")
-        .where("at BETWEEN first_at AND coalesce(alert_at, last_at)")
-        .groupBy("station_id")
-        .agg(*named(empty_at="collect_list(at)"))
+    Only a run's first time and its alert time matter, so the others are a microsecond apart.
+    """
+    unseen = batch.join(memory, _STATION, "left").where("last_at IS NULL OR snapshot_at > last_at")
+    filler = "timestamp_micros(unix_micros(first_at) + number - 1)"
+    time = f"coalesce(if(number = empty_readings, alert_at, NULL), {filler})"
+    stand_ins = (
+        memory.where("empty_readings > 0")
+        .join(unseen.select(*_STATION).distinct(), _STATION, "left_semi")
+        .selectExpr("*", "explode(sequence(1, empty_readings)) AS number")
+        .select(*_STATION, *named(at=time, is_empty="true"))
     )
-    return newest.join(starts, "station_id", "left").selectExpr(
-        "station_id", "last_at AS seen_until", "coalesce(empty_at, array()) AS empty_at"
+    return unseen.select(*_STATION, *named(at="snapshot_at", is_empty=NO_BIKES)).union(stand_ins)
+
+
+def _spells(sequence: DataFrame, min_readings: int) -> DataFrame:
+    """Return the runs that alert and each station's newest run, counted up to `min_readings`."""
+    alerts = f"value AND length >= {int(min_readings)}"
+    later = with_next(sequence.where("is_empty"), _STATION, "at", offset=min_readings - 1)
+    due = later.select(*_STATION, *named(first_at="at", alert_at="next_at"))
+    return (
+        runs(sequence, _STATION, "at", "is_empty", keep=f"{alerts} OR next_at IS NULL")
+        .join(due, [*_STATION, "first_at"], "left")
+        .withColumns(
+            computed(
+                alert_at=f"if({alerts}, alert_at, NULL)",
+                empty_readings=f"if(value, least(length, {int(min_readings)}), 0)",
+            )
+        )
     )

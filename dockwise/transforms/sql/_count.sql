@@ -1,2 +1 @@
-coalesce(CASE WHEN regexp_full_match($1, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-              THEN try_cast(trunc(try_cast($1 AS double)) AS integer) END, 0)
+coalesce(try_cast(trunc({{decimal($1)}}) AS integer), 0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dockwise.functions import availability, parsing
-from dockwise.functions.sql import computed
+from dockwise.functions.sql import computed, with_costly
 from dockwise.operators.dedup import keep_first
 
 READING_KEY = ("station_id", "snapshot_at")
@@ -36,17 +36,15 @@ def typed_values(prefix: str = "") -> dict[str, str]:
 
 def with_availability(readings: DataFrame) -> DataFrame:
     """Add the occupancy and the state, from each reading's own counts and capacity."""
-    return readings.withColumns(
-        computed(occupancy_pct=availability.occupancy_pct(), availability_state=availability.state())
-    )
+    occupancy, state = availability.occupancy_pct(), availability.state()
+    return readings.withColumns(computed(occupancy_pct=occupancy, availability_state=state))
 
 
 def typed_readings(records: DataFrame) -> DataFrame:
     """Return the records whose poll time can be read, typed, repeats kept."""
-    typed = records.withColumns(
-        computed(snapshot_at=parsing.instant("snapshot_at"), **typed_values())
-    )
-    return with_availability(typed.where("snapshot_at IS NOT NULL"))
+    timed = with_costly(records, snapshot_at=parsing.instant("snapshot_at"))
+    typed = timed.where("snapshot_at IS NOT NULL").withColumns(computed(**typed_values()))
+    return with_availability(typed)
 
 
 def unusable_readings(records: DataFrame, need_id: bool = False) -> DataFrame:

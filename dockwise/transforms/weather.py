@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from dockwise.config import DEFAULT_RULE, DemandRule
 from dockwise.functions import demand, labels, parsing
-from dockwise.functions.sql import computed
+from dockwise.functions.sql import computed, with_costly
 from dockwise.operators.dedup import keep_last
 
 HOUR_KEY = ("city", "observed_at")
@@ -41,7 +41,7 @@ def with_indicators(hours: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFr
 
 def typed_forecasts(records: DataFrame) -> DataFrame:
     """Return the records whose two times can be read, typed, with every revision kept."""
-    typed = records.withColumns(computed(**_TYPED))
+    typed = with_costly(records, **_TYPED)
     return typed.where("observed_at IS NOT NULL AND extracted_at IS NOT NULL")
 
 

@@ -68,7 +68,8 @@ RUN_AUDIT = TableSpec(
 )
 
 SPECS = {
-    spec.name: spec for spec in (WEATHER_HOURS, STATIONS, STATION_STATUS, PAYLOAD_ARCHIVE, RUN_AUDIT)
+    spec.name: spec
+    for spec in (WEATHER_HOURS, STATIONS, STATION_STATUS, PAYLOAD_ARCHIVE, RUN_AUDIT)
 }
 
 STATION_TABLES = (STATIONS.name, STATION_STATUS.name, PAYLOAD_ARCHIVE.name)

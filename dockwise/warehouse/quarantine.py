@@ -32,9 +32,9 @@ class Quarantine:
             return
         content = ", ".join(name for name in judged.columns if name != "reason")
         record = variants.to_json(f"struct({content})")
-        entries = rejected.select("reason", *named(origin=literal(origin), record=record)).distinct()
+        entries = rejected.select("reason", *named(origin=literal(origin), record=record))
         self.warehouse[QUARANTINE].insert_new(
-            entries.withColumns(computed(fingerprint="sha2(record, 256)"))
+            entries.distinct().withColumns(computed(fingerprint="sha2(record, 256)"))
         )
 
     def read(self) -> DataFrame:

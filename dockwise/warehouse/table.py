@@ -99,7 +99,9 @@ class Table:
         self._publish(current, current.folders | grown)
         return self._scan(written)
 
-    def upsert(self, batch: DataFrame, version: str | None = None, days: Days | None = None) -> None:
+    def upsert(
+        self, batch: DataFrame, version: str | None = None, days: Days | None = None
+    ) -> None:
         """Insert or overwrite rows by key as `merge.upsert` does, rewriting only their days."""
         current = self._current()
         stored = self._touched(current, batch, days)

@@ -39,7 +39,8 @@ _BAD_HOURS += ["2025-02-30T08:00", "2025-10-26T8:00", "2025-10-26T08:00\n", " 20
 def tables(seed: int) -> dict[str, list[dict]]:
     """Return the rows of every table by name."""
     random = Random(seed)
-    archived = {(row["source"], row["extracted_at"]): row for row in _polls(random) if row["payload"]}
+    with_payload = [row for row in _polls(random) if row["payload"]]
+    archived = {(row["source"], row["extracted_at"]): row for row in with_payload}
     return {
         "cities": [builders.city(name) for name in _CITIES[::2]],
         "stations": _stations(random),
@@ -177,7 +178,9 @@ def _station_records(random: Random) -> list[dict]:
                 latitude=_mostly(random, 50.0, [None, math.nan, 50.1]),
                 is_renting=_mostly(random, True, [None, False]),
                 is_returning=_mostly(random, True, [None, False]),
-                source_updated_at=_mostly(random, _spelt(random, moment - age), _SOURCE_TIMES, 0.02),
+                source_updated_at=_mostly(
+                    random, _spelt(random, moment - age), _SOURCE_TIMES, 0.02
+                ),
                 snapshot_at=_spelt(random, moment),
                 **{name: _mostly(random, "16", _COUNT_TEXT, 0.4) for name in counts},
             )

@@ -1,4 +1,4 @@
-"""Small rows with sensible defaults. All places, feeds and values here are made up for the tests."""
+"""Small rows with sensible defaults. All places, feeds and values are made up for the tests."""
 
 import json
 from collections.abc import Iterable
@@ -46,7 +46,7 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
 
 
 def values(frame: DataFrame, *columns: str) -> list:
-    """Return sorted tuples of the columns, or bare values of a single one; instants know their zone."""
+    """Return sorted tuples of the columns, or bare values of one. Instants carry their zone."""
     table = frame.selectExpr(*columns or ["*"]).toArrow()
     rows = sorted(
         zip(*(column.to_pylist() for column in table.columns), strict=True),
@@ -72,7 +72,9 @@ def station(station_id: str = "a", **changes) -> dict:
     } | changes
 
 
-def reading(station_id: str = "a", snapshot_at: datetime = START, bikes: int = 4, **changes) -> dict:
+def reading(
+    station_id: str = "a", snapshot_at: datetime = START, bikes: int = 4, **changes
+) -> dict:
     return {
         "station_id": station_id,
         "network": "net",

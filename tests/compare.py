@@ -1,4 +1,4 @@
-"""Comparing what Spark returns with what DuckDB returns."""
+"""Comparing what Spark returns with what DuckDB returns, and seeing how Spark gets there."""
 
 import math
 from pathlib import Path
@@ -19,6 +19,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def plan_of(frame: DataFrame) -> str:
+    """Return the physical plan; once the frame has been collected, the one that ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal columns, types and rows in any order; doubles may differ in the last digits."""
     left, right = (_comparable(side) for side in (actual, expected))

@@ -73,8 +73,8 @@ def test_local_times_are_exact_and_keep_the_spring_gap(check):
 
 
 def test_source_times(check):
-    spellings = ("2025-10-26T01:00:00Z", "2025-10-26 01:00:00", "2025-10-26T03:00:00+0200", "1761440400")
-    cases = [(text, utc("2025-10-26T01:00")) for text in spellings]
+    spellings = ("2025-10-26T01:00:00Z", "2025-10-26 01:00:00", "2025-10-26T03:00:00+0200")
+    cases = [(text, utc("2025-10-26T01:00")) for text in (*spellings, "1761440400")]
     cases += [(text, None) for text in ("1761440400000", "2025-10-26", "unknown", "", None)]
     check(parsing.source_time("text"), "text string", cases)
 
@@ -93,7 +93,10 @@ def test_both_passes_of_the_autumn_hour_share_a_local_hour(check):
 
 
 def test_midnights_around_the_clock_change(check):
-    cases = [(date(2025, 10, 26), utc("2025-10-25T22:00")), (date(2025, 10, 27), utc("2025-10-26T23:00"))]
+    cases = [
+        (date(2025, 10, 26), utc("2025-10-25T22:00")),
+        (date(2025, 10, 27), utc("2025-10-26T23:00")),
+    ]
     check(clock.midnight("d"), "d date", cases)
 
 
@@ -110,6 +113,8 @@ def test_distance_across_180_degrees_and_between_antipodes(check):
     check(f"round({geo.distance_m('y', 'x')})", schema, cases)
 
 
-@pytest.mark.parametrize("text", ["O'Hare", "back\\slash\\", "' OR '1' = '1", "${env:HOME}", "a\nb"])
+@pytest.mark.parametrize(
+    "text", ["O'Hare", "back\\slash\\", "' OR '1' = '1", "${env:HOME}", "a\nb"]
+)
 def test_text_parameters_are_quoted(spark, text):
     assert spark.range(1).selectExpr(literal(text)).first()[0] == text

@@ -69,7 +69,8 @@ def landed(table, tmp_path):
 
 def test_the_history_keeps_the_first_reading_and_the_dimension_the_last_name(loaded):
     history = loaded[STATION_STATUS].read().where("station_id = 'a'")
-    assert values(history, "snapshot_at", "available_bikes") == [(POLLS[3]["extracted_at"], 4), (at(), 0)]
+    late = POLLS[3]["extracted_at"]
+    assert values(history, "snapshot_at", "available_bikes") == [(late, 4), (at(), 0)]
     assert values(loaded[STATIONS].read(), "station_name") == ["Renamed", "Station b", "Station c"]
 
 
@@ -115,9 +116,10 @@ def test_staleness_is_measured_at_the_poll(table, warehouse):
     def reported(time: str) -> list[dict]:
         return [entry("a", timestamp=f"2025-10-05T{time}:00Z"), entry("b")]
 
-    documents = table("station_feeds", [poll(1, reported("21:00")), poll(2, reported("20:59")), poll(3)])
-    load_stations(warehouse, documents, limits=GateLimits(2, 180))
-    assert values(warehouse[RUN_AUDIT].read(), "landing_id", "reason") == [(1, None), (2, "stale"), (3, None)]
+    documents = [poll(1, reported("21:00")), poll(2, reported("20:59")), poll(3)]
+    load_stations(warehouse, table("station_feeds", documents), limits=GateLimits(2, 180))
+    reasons = values(warehouse[RUN_AUDIT].read(), "landing_id", "reason")
+    assert reasons == [(1, None), (2, "stale"), (3, None)]
 
 
 def test_replay_rebuilds_what_the_archived_polls_loaded(warehouse, loaded):
@@ -162,10 +164,12 @@ def test_the_weather_stays_loaded_when_the_polls_fail(warehouse, landed, documen
 
 
 def test_marts_are_replaced_and_never_built_from_a_faulty_source(spark, table, warehouse):
-    stations = table("station_status", [builders.reading()]), table("stations", [builders.station()])
+    readings = table("station_status", [builders.reading()])
+    stations = table("stations", [builders.station()])
 
     def build(city):
-        marts.build_marts(warehouse, table("weather_hours", [builders.weather_hour(city=city)]), *stations)
+        weather = table("weather_hours", [builders.weather_hour(city=city)])
+        marts.build_marts(warehouse, weather, readings, stations)
 
     build("Aville")
     build("Beeton")

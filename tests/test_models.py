@@ -7,14 +7,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from dockwise.models import next_poll, queries
+from dockwise.models import queries
 from dockwise.models.linear import Model
+from dockwise.models.scoring import predict
 from dockwise.sources.tables import read_tables
 from dockwise.sqlspec import statement
 from tests import awkward, builders
 from tests.builders import at, values
 from tests.compare import assert_same, connect
 
+INPUTS = ("station_status", "stations", "weather_hours")
 HELD_OUT_PAIRS = """
     SELECT station_id, snapshot_at, available_bikes, lead(available_bikes) OVER later AS next_bikes
     FROM station_status
@@ -40,13 +42,13 @@ def test_bikes_forecast_beats_no_change_and_scores_new_polls(spark, sample_dir,
     naive = root_mean_square(rows.available_bikes - rows.next_bikes)
     assert root_mean_square(rows.predicted_bikes - rows.next_bikes) < 0.9 * naive
 
-    polls = next_poll.with_context(*read_tables(spark, sample_dir, "station_status", "stations", "weather_hours"))
-    scored = next_poll.predict_bikes(Model.load(spark, str(tmp_path)), polls)
-    key = ["station_id", "snapshot_at"]
-    assert_same(
-        scored.join(result, key, "left_semi").select(*key, "predicted_bikes"),
-        result.select(*key, "predicted_bikes"),
-    )
+    # Cut short, the history has a last poll whose held-out prediction is known.
+    readings, *context = read_tables(spark, sample_dir, *INPUTS)
+    earlier = readings.where("snapshot_at < '2025-10-24 06:00:00Z'")
+    scored = predict(Model.load(spark, str(tmp_path)), earlier, *context).toPandas()
+    both = scored.merge(rows, on=["station_id", "snapshot_at"])
+    assert len(both) > len(scored) / 2
+    np.testing.assert_allclose(both.predicted_bikes_x, both.predicted_bikes_y)
 
 
 def test_empty_risk_ranks_better_than_fewest_bikes_and_is_calibrated(spark, sample_dir):
@@ -85,14 +87,19 @@ def test_later_readings_never_change_a_prediction(
     spark, awkward_dir, tmp_path, query, key, prediction, highest
 ):
     tables = awkward.tables(seed=1)
-    tables["station_status"] = [r for r in tables["station_status"] if r["snapshot_at"] < at(days=18)]
-    whole = query(spark, awkward_dir).toPandas()
+    readings = tables["station_status"]
+    tables["station_status"] = [row for row in readings if row["snapshot_at"] < at(days=18)]
+    whole = query(spark, awkward_dir, model_dir=str(tmp_path / "model")).toPandas()
     cut_short = query(spark, builders.write_folder(tmp_path, **tables)).toPandas()
 
     assert whole[prediction].between(0, highest).all()
     both = cut_short.merge(whole, on=key)
     assert 0 < len(both) == len(cut_short)
-    np.testing.assert_allclose(both[f"{prediction}_x"], both[f"{prediction}_y"], rtol=1e-4, atol=1e-4)
+    np.testing.assert_allclose(both[f"{prediction}_x"], both[f"{prediction}_y"], atol=1e-6)
+
+    saved = Model.load(spark, str(tmp_path / "model"))
+    scored = predict(saved, *read_tables(spark, awkward_dir, *INPUTS)).toPandas()
+    assert len(scored) > 0 and scored[prediction].between(0, highest).all()
 
 
 def test_usage_types_are_tight_and_stable(spark, sample_dir):
@@ -119,6 +126,8 @@ def test_a_stuck_station_outranks_a_quiet_day_that_its_neighbours_share(spark, t
             is_still = day == 15 or (name, day) == ("s3", 9)
             bikes = 5 if is_still else 2 + 5 * (hour % 2) + random.randrange(2)
             readings.append(builders.reading(name, at(hours=hour), bikes))
+    for hour in range(72):
+        readings.append(builders.reading("too new", at(hours=hour), 9 * (hour < 40 and hour % 2)))
     stations = [builders.station(name) for name in ids]
     folder = builders.write_folder(tmp_path, stations=stations, station_status=readings)
 
@@ -126,3 +135,4 @@ def test_a_stuck_station_outranks_a_quiet_day_that_its_neighbours_share(spark, t
     first, *others = values(ranked, "position", "station_id", "local_date", "finding", "score")
     assert first[:4] == (1, "s3", datetime(2025, 10, 15).date(), "too_still")
     assert all(other[4] < first[4] / 2 for other in others)
+    assert "too new" not in values(ranked, "station_id")

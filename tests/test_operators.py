@@ -22,7 +22,11 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def series(spark):
     """A hot key on the half hour, a sparse key with empty days, and a key with a single row."""
     random = Random(3)
-    ticks = {"hot": random.sample(range(600), 400), "thin": random.sample(range(2000), 25), "one": [48]}
+    ticks = {
+        "hot": random.sample(range(600), 400),
+        "thin": random.sample(range(2000), 25),
+        "one": [48],
+    }
     rows = [
         (key, at(minutes=30 * tick), random.choice([1, 1, 1, 1, 1, 2, None]), random.randrange(99))
         for key, times in ticks.items()
@@ -42,8 +46,9 @@ def test_neighbouring_rows(series, direction, within, offset):
     }[direction]
     gap = clock.micros_between("t", f"{function}(t, {offset}) {IN_ORDER}")
     near = f"abs({gap}) <= {clock.micros(within)}" if within else "true"
-    expected = series.selectExpr(
-        "*", *(f"if({near}, {function}({c}, {offset}) {IN_ORDER}, NULL) {direction}_{c}" for c in "tv")
+    added = (f"if({near}, {function}({c}, {offset}) {IN_ORDER}, NULL)" for c in ("t", "v"))
+    expected = series.selectExpr("*", *added).toDF(
+        *series.columns, f"{direction}_t", f"{direction}_v"
     )
     assert_same(operator(series, ["k"], "t", ["v"], within, offset), expected)
 
@@ -95,7 +100,8 @@ def test_ties_share_a_rank(series):
 
 
 def test_the_winning_row_keeps_its_nulls(spark):
-    rows = spark.createDataFrame([("a", 1, None), ("a", 2, "x"), ("a", 3, None)], "k string, o int, v string")
+    revisions = [("a", 1, None), ("a", 2, "x"), ("a", 3, None)]
+    rows = spark.createDataFrame(revisions, "k string, o int, v string")
     assert values(keep_first(rows, ["k"], "o")) == [("a", 1, None)]
     assert values(keep_last(rows, ["k"], "o")) == [("a", 3, None)]
 
@@ -119,7 +125,8 @@ def test_components_that_no_task_sees_whole(spark, settings):
     chain = [(f"chain {step}", f"chain {step + 1}") for step in range(1500)]
     star = [("star hub", f"star {ray}") for ray in range(800)]
     pairs = [(f"pair{number} a", f"pair{number} b") for number in range(20)]
-    edges = spark.createDataFrame(chain + star + pairs * 2 + [("loop", "loop")], "a string, b string")
+    links = chain + star + pairs * 2 + [("loop", "loop")]
+    edges = spark.createDataFrame(links, "a string, b string")
 
     found = values(connected_components(edges, locality="xxhash64(a, b)"))
     assert len(found) == len(dict(found)) == 1501 + 801 + 40 + 1

@@ -1,5 +1,6 @@
 """Every query against its SQL statement: on sample data, on awkward rows and on empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from dockwise import sqlspec
 from dockwise.errors import EmptyInputError
 from dockwise.registry import QUERIES
-from tests.compare import assert_same, connect
+from tests.compare import assert_same, connect, plan_of
+
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 NEED_INPUT = {
     "etl_run",
@@ -18,6 +21,7 @@ NEED_INPUT = {
     "station_snapshots",
     "station_dimension",
     "weather_upsert",
+    "station_dim_upsert",
     "snapshot_append",
 }
 
@@ -25,9 +29,16 @@ NEED_INPUT = {
 @pytest.fixture(scope="class")
 def results(request, spark, data_dir):
     """Start the class's selected queries a few at a time: on small data they mostly wait."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        assert not UNSCALABLE.search(plan_of(result))
+        return result.toArrow()
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(lambda q=QUERIES[name]: q(spark, data_dir).toArrow()) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

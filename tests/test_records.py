@@ -35,7 +35,8 @@ def polled(table):
 def test_the_last_record_of_an_hour_wins_even_if_fetched_earlier(table, quarantine):
     rows = [weather_record(0, 0.0), weather_record(1, 1.0, extracted_at="2025-10-01T00:00:00Z")]
     hours = records.transform_weather(table("weather_records", rows), quarantine)
-    assert values(hours, "is_rainy", "estimated_mobility_demand", "day_of_week") == [(True, 108, "Monday")]
+    derived = values(hours, "is_rainy", "estimated_mobility_demand", "day_of_week")
+    assert derived == [(True, 108, "Monday")]
 
 
 def test_empty_weather_input_is_an_error(table, quarantine):
@@ -55,8 +56,9 @@ def test_malformed_documents_are_reported_when_flattening(table, quarantine):
     uneven = builders.hourly(["2025-10-06T08:00"], weather_code=[])
     forecasts = table("weather_feeds", [builders.forecast(1), builders.forecast(2, payload=uneven)])
     polls = table("station_feeds", [builders.poll(3), builders.poll(4, [builders.entry(None)])])
+    cities = table("cities", [builders.city()])
 
-    assert records.flatten_forecasts(forecasts, table("cities", [builders.city()]), quarantine).count() == 1
+    assert records.flatten_forecasts(forecasts, cities, quarantine).count() == 1
     assert records.flatten_polls(polls, quarantine).count() == 2
     kept = values(quarantine.read(), "reason", "record")
     assert [reason for reason, _ in kept] == ["missing_field", "uneven"]
@@ -64,8 +66,9 @@ def test_malformed_documents_are_reported_when_flattening(table, quarantine):
 
 
 def test_a_repeated_json_key_takes_its_last_value(table, quarantine):
-    payload = builders.poll(1)["payload"].replace('"free_bikes": 4', '"free_bikes": 4, "free_bikes": 5')
-    flat = records.flatten_polls(table("station_feeds", [builders.poll(1, payload=payload)]), quarantine)
+    poll = builders.poll(1)
+    poll["payload"] = poll["payload"].replace('"free_bikes": 4', '"free_bikes": 4, "free_bikes": 5')
+    flat = records.flatten_polls(table("station_feeds", [poll]), quarantine)
     assert values(flat, "available_bikes") == ["5", "5"]
 
 
@@ -88,7 +91,8 @@ def test_a_strict_upsert_fails_before_writing(table, warehouse):
 def test_appending_again_adds_nothing_but_reports_the_same_offer(table, warehouse, quarantine):
     rows = [station_record(0), station_record(1, snapshot_at="2025-10-06T02:00:00+02:00")]
     rows += [station_record(2, None), station_record(3, snapshot_at="pending")]
-    results = [records.append_station_records(warehouse, table("station_records", rows)) for _ in "12"]
+    batch = table("station_records", rows)
+    results = [records.append_station_records(warehouse, batch) for _ in range(2)]
     assert [(result.offered, result.changes.count()) for result in results] == [(2, 1), (2, 0)]
     assert warehouse[STATION_STATUS].read().count() == 1
     assert values(quarantine.read(), "reason") == ["bad_snapshot_at", "no_station_id"]
@@ -114,7 +118,8 @@ def test_a_strict_gate_names_the_first_one_broken(polled, changes, gate):
 
 
 def test_freshness(polled):
-    on_limit, stale = (polled(2, source_updated_at=f"2025-10-05T{t}:00Z") for t in ("21:00", "20:59"))
+    on_limit = polled(2, source_updated_at="2025-10-05T21:00:00Z")
+    stale = polled(2, source_updated_at="2025-10-05T20:59:00Z")
     assert values(gates.poll_freshness(on_limit, 180), "passed") == [True]
     assert values(gates.poll_freshness(stale, 0, strict=True), "passed") == [True]
     assert values(gates.poll_freshness(polled(2, source_updated_at=None), 180), "passed") == [True]

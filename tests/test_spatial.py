@@ -1,7 +1,6 @@
 """Spatial jobs against brute force, also where stations crowd together."""
 
 import math
-from collections import Counter
 from random import Random
 
 import pytest
@@ -39,13 +38,15 @@ def crowded_dir(tmp_path_factory):
         latitude, longitude = 0.5 + north / METRES_PER_DEGREE, 30.0 + east / METRES_PER_DEGREE
         stations.append(station(f"s{number}", latitude=latitude, longitude=longitude))
         hours = random.choices([(0, 9), (0, 2), (3, 5), (7, 9)], weights=[97, 1, 1, 1])[0]
-        readings += [reading(f"s{number}", at(hours=h), random.choice([0, 0, 0, 7, 10])) for h in hours]
+        for hour in hours:
+            readings.append(reading(f"s{number}", at(hours=hour), random.choice([0, 0, 0, 7, 10])))
     folder = tmp_path_factory.mktemp("crowded")
     return builders.write_folder(folder, stations=stations, station_status=readings)
 
 
 @pytest.mark.parametrize(
-    "name", ["nearest_available_station", "station_walk_clusters", "shortage_zones", "station_lineage"]
+    "name",
+    ["nearest_available_station", "station_walk_clusters", "shortage_zones", "station_lineage"],
 )
 def test_crowds_are_searched_exactly(spark, crowded_dir, monkeypatch, name):
     # Low enough for the stations with bikes, a part of each crowd, to be a crowd too.
@@ -61,7 +62,8 @@ def test_a_rebalancing_plan_is_feasible_and_leaves_no_move(request, spark, monke
     usable = connect(data_dir).sql(f"""
         SELECT network, station_id, available_bikes - capacity // 2, latitude, longitude
         FROM ({sqlspec.statement("_live")})
-        WHERE is_renting AND is_returning AND capacity > 0 AND {sqlspec.statement("_is_mappable")}""")
+        WHERE is_renting AND is_returning AND capacity > 0
+          AND {sqlspec.statement("_is_mappable")}""")
     rows = usable.fetchall()
     surplus, place = {row[:2]: row[2] for row in rows}, {row[:2]: row[3:] for row in rows}
 
@@ -93,7 +95,7 @@ def test_each_new_site_is_the_best_one_left(table):
         for day in range(5)
     ]
 
-    worth, allowed = Counter(), []
+    worth, allowed = {}, []
     for point in ((y / 500, x / 500) for y in range(24985, 25015) for x in range(1985, 2030)):
         distance, nearest = min((metres(point, place), name) for name, place in places.items())
         if distance <= 1000:
@@ -105,11 +107,13 @@ def test_each_new_site_is_the_best_one_left(table):
         return sum(value for point, value in worth.items() if metres(site, point) <= 500)
 
     sites = propose_sites(table("stations", stations), table("station_status", readings), 4)
-    picks = values(sites, "pick", "latitude", "longitude", "new_area_km2 + relief_km2", "nearest_station_id")
+    picks = values(
+        sites, "pick", "latitude", "longitude", "new_area_km2 + relief_km2", "nearest_station_id"
+    )
     assert [pick[0] for pick in picks] == [1, 2, 3, 4]
     assert picks[0][-1] == "short"
     for _, latitude, longitude, claimed, _ in picks:
         site = (latitude, longitude)
         assert site in allowed
         assert [gain(site), max(map(gain, allowed))] == pytest.approx([claimed] * 2, abs=1e-3)
-        worth = Counter({point: value for point, value in worth.items() if metres(site, point) > 500})
+        worth = {point: value for point, value in worth.items() if metres(site, point) > 500}

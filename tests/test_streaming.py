@@ -136,16 +136,17 @@ def test_streamed_polls_fill_every_table_despite_a_crash_and_an_old_batch(
     warehouse = trial_warehouse(spark, awkward_dir, *STATION_TABLES)
     documents = read_table(spark, awkward_dir, "station_feeds")
     stream = watch_landing(spark, str(inbox), schemas.STATION_FEEDS)
+    start = partial(loads.start_station_load, warehouse, stream, run_time=TRIAL_RUN_TIME)
     for part in ("landing_id < 6000000", "landing_id >= 6000000", "landing_id < 6000000"):
         land(documents.where(part), str(inbox))
-        run_despite_a_crash(partial(loads.start_station_load, warehouse, stream, run_time=TRIAL_RUN_TIME))
+        run_despite_a_crash(start)
 
     assert_as_stated(warehouse[STATION_STATUS], awkward_dir, "station_status_load")
     assert_as_stated(warehouse[STATIONS], awkward_dir, "station_dimension_load")
     assert_as_stated(warehouse[PAYLOAD_ARCHIVE], awkward_dir, "raw_payload_archive")
     assert_as_stated(warehouse[RUN_AUDIT], awkward_dir, "run_audit")
 
-    idle = loads.start_station_load(warehouse, stream)
+    idle = start()
     idle.awaitTermination()
     assert sum(progress["numInputRows"] for progress in idle.recentProgress) == 0
 
@@ -154,7 +155,7 @@ def test_an_alert_is_written_by_the_batch_that_triggers_it(warehouse, deliver):
     def after(*polls: tuple[int, int]) -> list:
         rows = [builders.reading("a", at(hours=hour), bikes) for hour, bikes in polls]
         alerts.start_empty_alerts(warehouse, deliver("station_status", rows)).awaitTermination()
-        return values(warehouse[alerts.EMPTY_ALERTS].read(), "empty_since", "alert_at", "cleared_at")
+        return values(warehouse[alerts.EMPTY_ALERTS].read().drop("station_id"))
 
     raised = (at(hours=1), at(hours=50))
     assert after((0, 1), (1, 0), (2, 0)) == []
@@ -165,7 +166,8 @@ def test_an_alert_is_written_by_the_batch_that_triggers_it(warehouse, deliver):
 
 def test_a_revision_without_rain_data_takes_its_day_out_of_the_mart(warehouse, deliver):
     def after(record: dict) -> list:
-        aggregates.start_daily_demand(warehouse, deliver("weather_records", [record])).awaitTermination()
+        stream = deliver("weather_records", [record])
+        aggregates.start_daily_demand(warehouse, stream).awaitTermination()
         return values(warehouse[CITY_DAILY_DEMAND].read(), "precipitation_mm")
 
     assert after(builders.weather_record(1, 2.0)) == [2.0]
