@@ -120,7 +120,7 @@ def station_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, documents = _trial(spark, data_dir, "station_status", "station_feeds")
     with StationLoad(warehouse, documents) as load:
         load.gate()
-        load.append_history()
+        load.write(STATION_STATUS)
     return warehouse[STATION_STATUS].read().select(*READING_COLUMNS)
 
 
@@ -131,7 +131,7 @@ def station_dimension_load(
     warehouse = trial_warehouse(spark, data_dir, "stations")
     with StationLoad(warehouse, read_table(spark, data_dir, "station_feeds"), run_time) as load:
         load.gate(allow_empty=True)
-        load.upsert_stations()
+        load.write(STATIONS)
     return warehouse[STATIONS].read().select(*schemas.STATIONS)
 
 
@@ -140,7 +140,7 @@ def raw_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, "payload_archive")
     with StationLoad(warehouse, read_table(spark, data_dir, "station_feeds")) as load:
         load.gate(allow_empty=True)
-        load.archive()
+        load.write(PAYLOAD_ARCHIVE)
     return parse_polls(warehouse[PAYLOAD_ARCHIVE].read()).selectExpr(
         *PAYLOAD_ARCHIVE.key, "network", "city", "landing_id", "entries AS station_count"
     )
@@ -158,7 +158,7 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit row of every landed poll: its outcome, counts and quality summary."""
     warehouse = Warehouse.in_scratch(spark)
     with StationLoad(warehouse, read_table(spark, data_dir, "station_feeds")) as load:
-        load.audit()
+        load.write(RUN_AUDIT)
     summary = {name: f"from_json(details, '{AUDIT_DETAILS}').{name}" for name in SUMMARY_COLUMNS}
     outcome = ("status", "reason", "rows_loaded", "source_station_count")
     audit = warehouse[RUN_AUDIT].read()
@@ -173,8 +173,7 @@ def etl_resume(
     documents = read_table(spark, data_dir, "station_feeds")
     with StationLoad(warehouse, documents, run_time) as stopped:
         stopped.gate()
-        stopped.archive()
-        stopped.upsert_stations()
+        stopped.write(PAYLOAD_ARCHIVE, STATIONS)
     load_stations(warehouse, documents, run_time)
     return warehouse.network_totals()
 

@@ -1,8 +1,8 @@
 """Gate station polls and load the accepted ones into the archive, the dimension and the history.
 
-There is no transaction across tables. Instead each step can be repeated without effect, and the
-steps run in an order that keeps the warehouse consistent wherever they stop: a reading is never
-visible before its document and its station. To recover from any failure, run the load again.
+There is no transaction across tables. Instead each write can be repeated without effect, and the
+tables change in an order that keeps the warehouse consistent wherever a load stops: a reading is
+never visible before its document and its station. To recover from any failure, run the load again.
 """
 
 import logging
@@ -29,6 +29,7 @@ from dockwise.warehouse.catalog import (
     Warehouse,
 )
 from dockwise.warehouse.quarantine import Quarantine
+from dockwise.warehouse.table import Change, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -78,12 +79,9 @@ class StationLoad:
         self._judged.unpersist()
 
     def run(self, strict: bool = False, allow_empty: bool = False) -> StationReport:
-        """Take every step in order."""
+        """Gate the polls, then change the archive, the dimension, the history and the audit."""
         report = self.gate(strict, allow_empty)
-        self.archive()
-        self.upsert_stations()
-        self.append_history()
-        self.audit()
+        self.write(PAYLOAD_ARCHIVE, STATIONS, STATION_STATUS, RUN_AUDIT)
         return report
 
     def gate(
@@ -99,24 +97,35 @@ class StationLoad:
         logger.info("Judged the polls of %s: %s", origin, report)
         return report
 
-    def archive(self) -> None:
+    def write(self, *tables: TableSpec) -> None:
+        """Change the tables one after another, in this order. Their files are made side by side."""
+        steps = {
+            PAYLOAD_ARCHIVE.name: self._archive,
+            STATIONS.name: self._upsert_stations,
+            STATION_STATUS.name: self._append_history,
+            RUN_AUDIT.name: self._audit,
+        }
+        for change in concurrently(self._warehouse.spark, *(steps[spec.name] for spec in tables)):
+            change.publish()
+
+    def _archive(self) -> Change:
         """Keep each accepted payload as it landed. An archived one is never rewritten."""
         documents = self._accepted.select(*self._envelope)
         first = keep_first(documents, PAYLOAD_ARCHIVE.key, self._order)
-        self._warehouse[PAYLOAD_ARCHIVE].insert_new(first, self._totals.days)
+        return self._warehouse[PAYLOAD_ARCHIVE].prepare_insert(first, self._totals.days)
 
-    def upsert_stations(self) -> None:
+    def _upsert_stations(self) -> Change:
         """Give each listed station the attributes of its last document, and the run time."""
         last = keep_last(self._readings, STATIONS.key, self._order)
         stamped = last.withColumns(computed(updated_at=self._run_time))
-        self._warehouse[STATIONS].upsert(stamped, version="landing_id")
+        return self._warehouse[STATIONS].prepare_upsert(stamped, version="landing_id")
 
-    def append_history(self) -> None:
+    def _append_history(self) -> Change:
         """Append the readings that are new, however old. The first one offered stays."""
-        first = keep_first(self._readings, STATION_STATUS.key, self._order)
-        self._warehouse[STATION_STATUS].insert_new(with_availability(first), self._totals.days)
+        first = with_availability(keep_first(self._readings, STATION_STATUS.key, self._order))
+        return self._warehouse[STATION_STATUS].prepare_insert(first, self._totals.days)
 
-    def audit(self) -> None:
+    def _audit(self) -> Change:
         """Record each document's outcome once."""
         summary = record(stations="entries", **{name: name for name in SUMMARY_COLUMNS})
         identified = self._judged.dropna(subset=["landing_id", "source", "extracted_at"])
@@ -132,7 +141,7 @@ class StationLoad:
                 details=f"if(reason IS NULL, to_json({summary}), '{{}}')",
             )
         )
-        self._warehouse[RUN_AUDIT].insert_new(rows, self._totals.days)
+        return self._warehouse[RUN_AUDIT].prepare_insert(rows, self._totals.days)
 
     @cached_property
     def _readings(self) -> DataFrame:
@@ -186,8 +195,7 @@ def replay_archive(
     documents, order = archive.select(*schemas.PAYLOAD_ARCHIVE), "struct(extracted_at, source)"
     with StationLoad(warehouse, documents, run_time, limits, order) as load:
         report = load.gate(allow_empty=True, origin=PAYLOAD_ARCHIVE.name)
-        load.upsert_stations()
-        load.append_history()
+        load.write(STATIONS, STATION_STATUS)
     return report
 
 

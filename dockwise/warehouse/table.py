@@ -10,8 +10,9 @@ table. Written files are never changed or removed. A table has one writer at a t
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,14 @@ class TableSpec:
     order: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class Change:
+    """Files that have been written, but that no reader sees before `publish` is called."""
+
+    written: _FoldersByDay
+    publish: Callable[[], None]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -83,38 +92,49 @@ class Table:
     def overwrite(self, frame: DataFrame, days: Days | None = None) -> None:
         """Replace the table, or the given days of it, with the frame."""
         current = self._current()
-        self._replace(current, frame, current.folders if days is None else days)
+        self._replacement(current, frame, current.folders if days is None else days).publish()
 
     def insert_new(self, batch: DataFrame, days: Days | None = None) -> DataFrame:
         """Append the rows whose key is not stored, and return them as written.
 
         The batch holds each key once. A caller that knows its `days` saves a pass over it.
         """
+        change = self.prepare_insert(batch, days)
+        change.publish()
+        return self._scan(change.written)
+
+    def upsert(
+        self, batch: DataFrame, version: str | None = None, days: Days | None = None
+    ) -> None:
+        """Insert or overwrite rows by key as `merge.upsert` does, rewriting only their days."""
+        self.prepare_upsert(batch, version, days).publish()
+
+    def prepare_insert(self, batch: DataFrame, days: Days | None = None) -> Change:
+        """Do the work of `insert_new`, and leave it to the caller when it shows."""
         current = self._current()
         stored = self._touched(current, batch, days)
         if stored:
             batch = merge.unseen(self._scan(stored), batch, self.spec.key)
         written = self._write(batch, unread=current.folders.keys() - stored.keys())
         grown = {day: current.folders.get(day, []) + added for day, added in written.items()}
-        self._publish(current, current.folders | grown)
-        return self._scan(written)
+        return Change(written, partial(self._publish, current, current.folders | grown))
 
-    def upsert(
+    def prepare_upsert(
         self, batch: DataFrame, version: str | None = None, days: Days | None = None
-    ) -> None:
-        """Insert or overwrite rows by key as `merge.upsert` does, rewriting only their days."""
+    ) -> Change:
+        """Do the work of `upsert`, and leave it to the caller when it shows."""
         current = self._current()
         stored = self._touched(current, batch, days)
         if stored:
             batch = merge.upsert(self._scan(stored), self._conform(batch), self.spec.key, version)
-        self._replace(current, batch, stored)
+        return self._replacement(current, batch, stored)
 
     def compact(self) -> list[str]:
         """Rewrite the days that appends have spread over several folders, and return them."""
         current = self._current()
         scattered = {day: folders for day, folders in current.folders.items() if len(folders) > 1}
         if scattered:
-            self._replace(current, self._scan(scattered), scattered)
+            self._replacement(current, self._scan(scattered), scattered).publish()
         return sorted(scattered)
 
     def unused_folders(self) -> list[str]:
@@ -140,9 +160,10 @@ class Table:
         if not self._folder.create_text(f"_versions/{base.number + 1:010d}.json", content):
             raise ConcurrentWriteError(f"Another job changed {self.spec.name}; run this one again.")
 
-    def _replace(self, base: _Version, frame: DataFrame, days: Days) -> None:
+    def _replacement(self, base: _Version, frame: DataFrame, days: Days) -> Change:
         kept = {day: folders for day, folders in base.folders.items() if day not in days}
-        self._publish(base, kept | self._write(frame, unread=kept))
+        written = self._write(frame, unread=kept)
+        return Change(written, partial(self._publish, base, kept | written))
 
     def _touched(self, current: _Version, batch: DataFrame, days: Days | None) -> _FoldersByDay:
         if not current.folders:
