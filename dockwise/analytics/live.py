@@ -1,33 +1,56 @@
 """The newest poll: what a rider or a dispatcher would find right now."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.analytics.marts import staged_weather
 from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, LOW_AVAILABILITY_SIZE, DemandRule
 from dockwise.functions import availability, clock, labels
-from dockwise.functions.sql import computed, literal, named
 from dockwise.operators.dedup import keep_last
 from dockwise.operators.ranking import top_rows
 from dockwise.runtime import cut_lineage
-from dockwise.transforms.stations import with_availability
-
+from dockwise.transforms.stations import POLL_KEY, with_availability
 
-def _scope(per_network: bool) -> list[str]:
-    return ["network"] if per_network else []
+# Groups a live view as one poll, in place of one for each network.
+ALL_NETWORKS = ("snapshot_at",)
 
 
-def live_readings(readings: DataFrame, stations: DataFrame, per_network: bool = True) -> DataFrame:
-    """Return known stations' readings at the last poll of their network, or of all networks.
+def live_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Return known stations' readings at the last poll of their own network.
 
     Unlike the latest status mart, this leaves out a station that the poll missed. The history is
     scanned once and reduced to a row per station before anything is shuffled or joined.
     """
+    newest = keep_last(readings, ["network", "station_id"], "snapshot_at")
+    known = cut_lineage(_with_places(newest, stations))
+    last_polls = known.groupBy("network").agg(F.max("snapshot_at").alias("snapshot_at"))
+    return with_availability(known.join(last_polls, list(POLL_KEY), "left_semi"))
+
+
+def newest_poll(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Return known stations' readings at the single newest instant over all networks.
+
+    The instant is looked up first, from one column. As a constant it then reaches the scan, which
+    skips the rest of the history.
+    """
+
+    def at_newest_of(candidates: DataFrame) -> DataFrame:
+        micros = candidates.agg(F.unix_micros(F.max("snapshot_at"))).first()[0]
+        instant = F.timestamp_micros(F.lit(micros).cast("bigint"))
+        return _with_places(readings.where(F.col("snapshot_at") == instant), stations)
+
+    view = cut_lineage(at_newest_of(readings))
+    if view.isEmpty():
+        last_seen = readings.groupBy("station_id").agg(F.max("snapshot_at").alias("snapshot_at"))
+        view = at_newest_of(last_seen.join(stations, "station_id", "left_semi"))
+    return with_availability(view)
+
+
+def _with_places(readings: DataFrame, stations: DataFrame) -> DataFrame:
     places = stations.select("station_id", "city", "station_name", "latitude", "longitude")
-    newest = cut_lineage(
-        keep_last(readings, ["network", "station_id"], "snapshot_at").join(places, "station_id")
-    )
-    last_polls = newest.groupBy(*_scope(per_network)).agg(*named(snapshot_at="max(snapshot_at)"))
-    return with_availability(newest.join(last_polls, last_polls.columns, "left_semi"))
+    return readings.join(places, "station_id")
 
 
 def map_points(live: DataFrame) -> DataFrame:
@@ -46,34 +69,32 @@ def map_points(live: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(live: DataFrame, per_network: bool = True) -> DataFrame:
-    """Return the numbers of live stations, bikes and stations without a bike."""
-    return live.groupBy(*_scope(per_network), "snapshot_at").agg(
-        *named(
-            live_stations="count(*)",
-            bikes_available="sum(available_bikes)",
-            empty_stations=f"count_if({availability.NO_BIKES})",
-        )
+def headline_figures(live: DataFrame, poll: Sequence[str] = POLL_KEY) -> DataFrame:
+    """Return each poll's numbers of live stations, bikes and stations without a bike."""
+    return live.groupBy(*poll).agg(
+        F.count("*").alias("live_stations"),
+        F.sum("available_bikes").alias("bikes_available"),
+        F.count_if(availability.no_bikes()).alias("empty_stations"),
     )
 
 
 def with_labels(figures: DataFrame) -> DataFrame:
     """Add the headline figures as display text."""
     return figures.withColumns(
-        computed(
-            stations_label=labels.thousands("live_stations"),
-            bikes_label=labels.thousands("bikes_available"),
-            empty_label=labels.thousands("empty_stations"),
-            snapshot_label=labels.utc_minute("snapshot_at"),
-        )
+        {
+            "stations_label": labels.thousands("live_stations"),
+            "bikes_label": labels.thousands("bikes_available"),
+            "empty_label": labels.thousands("empty_stations"),
+            "snapshot_label": labels.utc_minute("snapshot_at"),
+        }
     )
 
 
 def fewest_bikes(
-    live: DataFrame, per_network: bool = True, size: int = LOW_AVAILABILITY_SIZE
+    live: DataFrame, poll: Sequence[str] = POLL_KEY, size: int = LOW_AVAILABILITY_SIZE
 ) -> DataFrame:
-    """Return the live stations with the fewest bikes, in service or not, ties by id."""
-    return top_rows(live, _scope(per_network), "available_bikes, station_id", size).select(
+    """Return each poll's stations with the fewest bikes, in service or not, ties by id."""
+    return top_rows(live, poll, ["available_bikes", "station_id"], size).select(
         "network", "position", "station_id", "station_name", "available_bikes", "availability_state"
     )
 
@@ -90,30 +111,30 @@ def coming_shortages(
 
     The peak is found once per city and poll, by an equi-join on each hour that is looked at.
     """
-    low = live.where(
-        f"is_renting AND capacity > 0 AND available_bikes * 100L < capacity * {int(low_pct)}L"
-    )
-    horizon = f"polled_at + INTERVAL {int(hours_ahead)} HOURS"
+    bikes, capacity = (F.col(name).cast("bigint") for name in ("available_bikes", "capacity"))
+    low = live.where(F.col("is_renting") & (capacity > 0) & (bikes * 100 < capacity * low_pct))
+
+    polled_at, observed_at = clock.wall_time("snapshot_at", zone), F.col("observed_at")
+    first_slot = clock.wall_hours(polled_at)
     looks = (
-        low.select("city", "snapshot_at", *named(polled_at=clock.wall_time("snapshot_at", zone)))
+        low.select("city", "snapshot_at")
         .distinct()
-        .selectExpr("*", f"explode(sequence(0, {int(hours_ahead)})) AS ahead")
-        .withColumns(computed(slot=f"{clock.wall_hours('polled_at')} + ahead"))
+        .withColumn("slot", F.explode(F.sequence(first_slot, first_slot + hours_ahead)))
     )
+    score = F.col("estimated_mobility_demand")
     busy_hours = (
         staged_weather(weather, rule)
-        .where(f"estimated_mobility_demand > {literal(rule.base)}")
-        .withColumns(computed(slot=clock.wall_hours("observed_at")))
+        .where(score > rule.base)
+        .withColumn("slot", clock.wall_hours(observed_at))
     )
+    horizon = F.timestamp_add("HOUR", F.lit(hours_ahead), polled_at)
     peaks = (
         looks.join(busy_hours, ["city", "slot"])
-        .where(f"observed_at > polled_at AND observed_at <= {horizon}")
+        .where((observed_at > polled_at) & (observed_at <= horizon))
         .groupBy("city", "snapshot_at")
         .agg(
-            *named(
-                peak_demand="max(estimated_mobility_demand)",
-                peak_at="min_by(observed_at, struct(-estimated_mobility_demand, observed_at))",
-            )
+            F.max(score).alias("peak_demand"),
+            F.min_by(observed_at, F.struct(-score, observed_at)).alias("peak_at"),
         )
     )
     return low.join(peaks, ["city", "snapshot_at"]).select(

@@ -1,10 +1,10 @@
 """The staging relations and the marts built on them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import DEFAULT_RULE, DemandRule
 from dockwise.functions import demand
-from dockwise.functions.sql import literal, named
 from dockwise.operators.dedup import keep_last
 from dockwise.transforms.stations import READING_COLUMNS, with_availability
 from dockwise.transforms.weather import HOUR_KEY, with_indicators
@@ -19,12 +19,14 @@ def staged_weather(weather: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataF
 
 def score_terms(weather: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
     """Return every hour's demand score beside the terms that explain it."""
-    terms = named(
-        commute_bonus=demand.commute_bonus("hour", rule),
-        rain_penalty=demand.rain_penalty("precipitation_mm", rule),
-    )
     return with_indicators(weather, rule).select(
-        *HOUR_KEY, "day_of_week", "hour", "is_rainy", *terms, "estimated_mobility_demand"
+        *HOUR_KEY,
+        "day_of_week",
+        "hour",
+        "is_rainy",
+        demand.commute_bonus("hour", rule).alias("commute_bonus"),
+        demand.rain_penalty("precipitation_mm", rule).alias("rain_penalty"),
+        "estimated_mobility_demand",
     )
 
 
@@ -56,17 +58,15 @@ def history(readings: DataFrame, stations: DataFrame) -> DataFrame:
 def daily_demand(weather: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
     """Return each city's mean demand, rainfall, rainy hours and known hours per local day."""
     # Summed as decimals, so that the order of rows cannot tip a rounding tie.
-    rainfall = "double(round(sum(CAST(precipitation_mm AS decimal(28, 6))), 1))"
+    rainfall = F.sum(F.col("precipitation_mm").cast("decimal(28, 6)"))
     return (
         staged_weather(weather, rule)
-        .groupBy("city", *named(forecast_date="date(observed_at)"))
+        .groupBy("city", F.to_date("observed_at").alias("forecast_date"))
         .agg(
-            *named(
-                avg_demand_signal="rint(avg(estimated_mobility_demand))",
-                precipitation_mm=rainfall,
-                rainy_hours="count_if(is_rainy)",
-                hours="count(*)",
-            )
+            F.rint(F.avg("estimated_mobility_demand")).alias("avg_demand_signal"),
+            F.round(rainfall, 1).cast("double").alias("precipitation_mm"),
+            F.count_if("is_rainy").alias("rainy_hours"),
+            F.count("*").alias("hours"),
         )
     )
 
@@ -81,5 +81,5 @@ def latest_status(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def demand_series(weather: DataFrame, city: str, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
     """Return one city's demand score for every stored hour, past ones included."""
-    hours = staged_weather(weather.where(f"city = {literal(city)}"), rule)
+    hours = staged_weather(weather.where(F.col("city") == city), rule)
     return hours.select("observed_at", "estimated_mobility_demand")

@@ -1,4 +1,8 @@
-"""Reports on the stored tables of a data folder."""
+"""Reports on the stored tables of a data folder.
+
+Hours and dates are on the local clock unless they are called UTC. A station is "live" if it is in
+the dimension and its network's last poll lists it.
+"""
 
 from datetime import time
 
@@ -10,7 +14,7 @@ from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, LOW_AVAILABILITY_SIZE, QUE
 from dockwise.functions.clock import HOUR, MINUTE
 from dockwise.operators.ranking import number_rows
 from dockwise.sources.tables import read_table, read_tables
-from dockwise.transforms.stations import READING_COLUMNS, typed_readings
+from dockwise.transforms.stations import READING_COLUMNS, timed_records, typed_readings
 from dockwise.transforms.weather import typed_forecasts
 
 
@@ -45,7 +49,10 @@ def stg_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole history with current station attributes, numbered newest first."""
+    """The whole history with current station attributes, numbered newest first.
+
+    A reading keeps the occupancy that it had, even if its station has been resized since.
+    """
     history = marts.history(*_readings_and_stations(spark, data_dir))
     return number_rows(history, F.desc("snapshot_at"), "station_id")
 
@@ -68,7 +75,7 @@ def demand_score(
 
 def live_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole readings of the single newest poll, which is the one that the dashboard shows."""
-    view = live.live_readings(*_readings_and_stations(spark, data_dir), per_network=False)
+    view = live.newest_poll(*_readings_and_stations(spark, data_dir))
     return view.select(*READING_COLUMNS, "station_name", "latitude", "longitude")
 
 
@@ -90,7 +97,11 @@ def lowest_availability(
 
 
 def shortage_watchlist(spark: SparkSession, data_dir: str, hours_ahead: int = 3) -> DataFrame:
-    """Live stations that are low on bikes just before hours of high forecast demand."""
+    """Live stations that are low on bikes just before hours of high forecast demand.
+
+    Low is under a fifth of the capacity, and high is above the score's base. These are the
+    stations to refill first.
+    """
     forecast = _weather(spark, data_dir)
     return live.coming_shortages(_live(spark, data_dir), forecast, hours_ahead=hours_ahead)
 
@@ -103,13 +114,19 @@ def repeatedly_empty(
     min_days: int = 3,
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Stations that are without bikes in the same local time slot day after day."""
+    """Stations that are without bikes in the same local time slot day after day.
+
+    By default the slot is the hour around 08:30, when an empty station fails commuters.
+    """
     slot = (time.fromisoformat(start), time.fromisoformat(end))
     return service.often_empty(*_readings_and_stations(spark, data_dir), slot, min_days, zone)
 
 
 def station_daily_service(spark: SparkSession, data_dir: str, max_minutes: float = 90) -> DataFrame:
-    """The minutes that each station spent healthy, empty, full or unavailable per day."""
+    """The minutes that each station spent healthy, empty, full or unavailable per day.
+
+    A reading is trusted for `max_minutes` at most, so a gap in the polls counts for no state.
+    """
     return service.minutes_by_state(_readings(spark, data_dir), max_minutes * MINUTE)
 
 
@@ -124,7 +141,10 @@ def service_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outage_episodes(spark: SparkSession, data_dir: str, max_minutes: float = 90) -> DataFrame:
-    """Each spell in which a station stayed empty, full or unavailable."""
+    """Each spell in which a station stayed empty, full or unavailable.
+
+    A gap in the polls of over `max_minutes` cuts a spell, and leaves its end unknown.
+    """
     return service.outages(_readings(spark, data_dir), max_minutes * MINUTE)
 
 
@@ -134,7 +154,10 @@ def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_hourly_series(spark: SparkSession, data_dir: str, max_hours: float = 3) -> DataFrame:
-    """Irregular polls on a regular hourly grid, carried over short gaps."""
+    """Irregular polls on a regular hourly grid, carried over short gaps.
+
+    Nothing is interpolated. `carried` marks the points whose reading is an hour old or more.
+    """
     return timeseries.hourly_series(_readings(spark, data_dir), max_hours * HOUR)
 
 
@@ -144,7 +167,10 @@ def network_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_daily_flows(spark: SparkSession, data_dir: str, max_minutes: float = 90) -> DataFrame:
-    """Bikes taken and returned per station and day, with the busiest ranked first."""
+    """Bikes taken and returned per station and day, with the busiest ranked first.
+
+    Only the net change between two polls can be seen, so both figures are lower bounds.
+    """
     return timeseries.daily_flows(_readings(spark, data_dir), max_minutes * MINUTE)
 
 
@@ -155,7 +181,10 @@ def station_anomaly_alerts(
     min_difference: float = 5,
     deviations: float = 3,
 ) -> DataFrame:
-    """Readings whose bike count is far from the station's own past at that time of day."""
+    """Readings whose bike count is far from the station's own past at that time of day.
+
+    Only earlier readings make the baseline, so an alert stays as it was once it has been raised.
+    """
     readings = _readings(spark, data_dir)
     return timeseries.unusual_readings(readings, min_baseline, min_difference, deviations)
 
@@ -167,24 +196,36 @@ def station_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_at_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with its city's weather and demand score at that local hour."""
+    """Every reading with its city's weather and demand score at that local hour.
+
+    Both passes of the repeated autumn hour get the same forecast. A missing hour gives nulls.
+    """
     return weather.with_weather(*_readings_and_stations(spark, data_dir), _weather(spark, data_dir))
 
 
 def rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Availability and bike movement per city in rainy and dry hours."""
+    """Availability and bike movement per city in rainy and dry hours.
+
+    Commute hours are kept apart, so that their rush is not mistaken for an effect of the weather.
+    """
     return weather.rainy_against_dry(_activity(spark, data_dir), _weather(spark, data_dir))
 
 
 def demand_score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the rule-based demand score follows the movement seen in each city."""
+    """How well the rule-based demand score follows the movement seen in each city.
+
+    Movement is the turnover: how much a station's bikes change from one hourly poll to the next.
+    """
     return weather.score_against_turnover(_activity(spark, data_dir), _weather(spark, data_dir))
 
 
 def forecast_known_at_poll(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each incoming poll with the forecast known at that moment, free of later revisions."""
+    """Each incoming poll with the forecast known at that moment, free of later revisions.
+
+    A model that is tested on these cannot profit from weather that nobody knew yet.
+    """
     polls, forecasts = read_tables(spark, data_dir, "station_records", "weather_records")
-    return weather.known_forecasts(typed_readings(polls), typed_forecasts(forecasts))
+    return weather.known_forecasts(timed_records(polls), typed_forecasts(forecasts))
 
 
 def forecast_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:

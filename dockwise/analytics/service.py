@@ -2,18 +2,34 @@
 
 from datetime import time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from dockwise.analytics.timeseries import with_steps
 from dockwise.config import LOCAL_ZONE, MAX_POLL_GAP
 from dockwise.functions import availability, clock
-from dockwise.functions.availability import NO_BIKES, SHORTAGE_SHARES, STATES
-from dockwise.functions.sql import computed, named
+from dockwise.functions.availability import STATES, no_bikes, no_docks
+from dockwise.functions.columns import aliased, share_of
 from dockwise.operators.sequences import runs, with_next
 
 
-def _states(readings: DataFrame) -> DataFrame:
-    return readings.withColumns(computed(state=availability.state()))
+def _with_state(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("state", availability.state())
+
+
+def empty_days(readings: DataFrame, min_days: int, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Return the stations that were seen without a bike on at least `min_days` local days."""
+    return (
+        readings.groupBy("station_id", clock.local_date("snapshot_at", zone).alias("date"))
+        .agg(F.bool_or(no_bikes()).alias("was_empty"))
+        .groupBy("station_id")
+        .agg(
+            F.count("*").alias("days_observed"),
+            F.count_if("was_empty").alias("empty_days"),
+            F.max(F.when(F.col("was_empty"), F.col("date"))).alias("last_empty_date"),
+        )
+        .where(F.col("empty_days") >= min_days)
+    )
 
 
 def often_empty(
@@ -28,21 +44,9 @@ def often_empty(
     The slot includes its start, excludes its end and may pass midnight.
     """
     start, end = (moment.hour * 3600 + moment.minute * 60 + moment.second for moment in slot)
-    since_start = f"pmod({clock.second_of_day('snapshot_at', zone)} - {start}, 86400)"
-    counts = (
-        readings.where(f"{since_start} < {(end - start) % 86400 or 86400}")
-        .groupBy("station_id", *named(date=clock.local_date("snapshot_at", zone)))
-        .agg(*named(was_empty=f"bool_or({NO_BIKES})"))
-        .groupBy("station_id")
-        .agg(
-            *named(
-                days_observed="count(*)",
-                empty_days="count_if(was_empty)",
-                last_empty_date="max(if(was_empty, date, NULL))",
-            )
-        )
-        .where(f"empty_days >= {int(min_days)}")
-    )
+    length = (end - start) % clock.SECONDS_PER_DAY or clock.SECONDS_PER_DAY
+    since_start = F.pmod(clock.second_of_day("snapshot_at", zone) - start, clock.SECONDS_PER_DAY)
+    counts = empty_days(readings.where(since_start < length), min_days, zone)
     return stations.select("station_id", "station_name", "city").join(counts, "station_id")
 
 
@@ -53,48 +57,48 @@ def minutes_by_state(
 
     A reading holds until the next one, for `max_hold` at most. A station's last holds for no time.
     """
-    until = f"coalesce(next_snapshot_at, {clock.shifted('snapshot_at', max_hold)})"
-    first_day, last_day = (
-        f"unix_date({clock.local_date(end, zone)})" for end in ("snapshot_at", "until")
-    )
+    until = F.coalesce("next_snapshot_at", clock.shifted("snapshot_at", max_hold))
+    days = F.sequence(*(F.unix_date(clock.local_date(end, zone)) for end in ("snapshot_at", until)))
     held = clock.micros_between(
-        f"greatest(snapshot_at, {clock.midnight('service_date', zone)})",
-        f"least(until, {clock.midnight('date_add(service_date, 1)', zone)})",
+        F.greatest("snapshot_at", clock.midnight("service_date", zone)),
+        F.least(until, clock.midnight(F.date_add("service_date", 1), zone)),
     )
+    held_in = {
+        state: F.sum(F.when(F.col("state") == state, F.col("held")).otherwise(0))
+        for state in STATES
+    }
     # Readings that nothing follows soon stay apart, by `open_at`, until the last of them is known.
-    # They lie over `max_hold` from each other, so a station has only a few per day.
-    open_at = "if(next_snapshot_at IS NULL, snapshot_at, NULL)"
+    # They lie over `max_hold` from each other, so the calendar bounds a station's rows in `daily`.
+    open_at = F.when(F.isnull("next_snapshot_at"), F.col("snapshot_at"))
+    following = with_next(_with_state(readings), ["station_id"], "snapshot_at", within=max_hold)
     daily = (
-        with_next(_states(readings), ["station_id"], "snapshot_at", within=max_hold)
-        .withColumns(computed(until=until, open_at=open_at))
-        .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS day")
-        .withColumns(computed(service_date="date_from_unix_date(day)"))
-        .withColumns(computed(held=held))
-        .groupBy("station_id", "service_date", "open_at")
-        .agg(*named(**{state: f"sum(if(state = '{state}', held, 0))" for state in STATES}))
+        following.withColumn("day", F.explode(days))
+        .withColumn("service_date", F.date_from_unix_date("day"))
+        .withColumn("held", held)
+        .groupBy("station_id", "service_date", open_at.alias("open_at"))
+        .agg(*aliased(held_in))
     )
+    minutes = {f"{state}_minutes": F.sum(state) / clock.micros(clock.MINUTE) for state in STATES}
     return (
-        daily.withColumns(computed(last_at="max(open_at) OVER (PARTITION BY station_id)"))
-        .where(f"(open_at IS NULL OR open_at < last_at) AND {' + '.join(STATES)} > 0")
+        daily.withColumn("last_at", F.max("open_at").over(Window.partitionBy("station_id")))
+        .where("open_at IS NULL OR open_at < last_at")
+        .where(F.greatest(*STATES) > 0)
         .groupBy("station_id", "service_date")
-        .agg(*named(**{f"{state}_minutes": f"sum({state}) / 6e7" for state in STATES}))
+        .agg(*aliased(minutes))
     )
 
 
 def typical_day(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Return each station's bikes and shortages by type of day and local hour."""
-    slot = named(
-        day_type=f"if({clock.is_weekend('snapshot_at', zone)}, 'weekend', 'weekday')",
-        hour=clock.hour_of_day("snapshot_at", zone),
-    )
-    # The exact median keeps one counter per distinct count of bikes, not the readings.
-    return readings.groupBy("station_id", *slot).agg(
-        *named(
-            readings="count(*)",
-            avg_bikes="avg(available_bikes)",
-            median_bikes="median(available_bikes)",
-            **SHORTAGE_SHARES,
-        )
+    day_type = F.when(clock.is_weekend("snapshot_at", zone), "weekend").otherwise("weekday")
+    hour = clock.hour_of_day("snapshot_at", zone)
+    return readings.groupBy("station_id", day_type.alias("day_type"), hour.alias("hour")).agg(
+        F.count("*").alias("readings"),
+        F.avg("available_bikes").alias("avg_bikes"),
+        # The exact median keeps one counter per distinct count of bikes, not the readings.
+        F.median("available_bikes").alias("median_bikes"),
+        share_of(no_bikes()).alias("empty_share"),
+        share_of(no_docks()).alias("full_share"),
     )
 
 
@@ -103,24 +107,22 @@ def service_levels(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_Z
 
     The history is first reduced to station-weeks, so only those are joined and rolled up.
     """
-    by_state = {f"{state}_readings": f"count_if(state = '{state}')" for state in STATES}
+    by_state = {f"{state}_readings": F.count_if(F.col("state") == state) for state in STATES}
     station_weeks = (
-        _states(readings)
-        .groupBy("station_id", "network", *named(week_start=clock.week_start("snapshot_at", zone)))
-        .agg(*named(readings="count(*)", **by_state))
+        _with_state(readings)
+        .groupBy("station_id", "network", clock.week_start("snapshot_at", zone).alias("week_start"))
+        .agg(F.count("*").alias("readings"), *aliased(by_state))
     )
-    level = "map(0, 'week', 1, 'network', 3, 'city', 7, 'all')[int(grouping_id())]"
     groups = ("city", "network", "week_start")
+    level = F.lit(["week", "network", "city", "all"])[F.bit_count(F.grouping_id())]
     return (
         station_weeks.join(stations.select("station_id", "city"), "station_id")
         .rollup(*groups)
         .agg(
-            *named(
-                level=level,
-                readings="sum(readings)",
-                stations="count(DISTINCT station_id)",
-                **{name: f"sum({name})" for name in by_state},
-            )
+            level.alias("level"),
+            F.sum("readings").alias("readings"),
+            F.count_distinct("station_id").alias("stations"),
+            *(F.sum(name).alias(name) for name in by_state),
         )
         .select("level", *groups, "readings", "stations", *by_state)
     )
@@ -128,30 +130,28 @@ def service_levels(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_Z
 
 def outages(readings: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
     """Return each unbroken spell in a state other than healthy, and its end if that was seen."""
-    spells = runs(
-        readings, ["station_id"], "snapshot_at", availability.state(), "value != 'healthy'", max_gap
-    )
-    end_was_seen = f"{clock.micros_between('last_at', 'next_at')} <= {clock.micros(max_gap)}"
+    is_outage = F.col("value") != "healthy"
+    spells = runs(readings, ["station_id"], "snapshot_at", availability.state(), is_outage, max_gap)
+    end_was_seen = clock.micros_between("last_at", "next_at") <= clock.micros(max_gap)
     return spells.select(
         "station_id",
-        *named(
-            started_at="first_at",
-            availability_state="value",
-            last_seen_at="last_at",
-            readings="length",
-            ended_at=f"if({end_was_seen}, next_at, NULL)",
-            next_state=f"if({end_was_seen}, next_value, NULL)",
-        ),
+        F.col("first_at").alias("started_at"),
+        F.col("value").alias("availability_state"),
+        F.col("last_at").alias("last_seen_at"),
+        F.col("length").alias("readings"),
+        F.when(end_was_seen, F.col("next_at")).alias("ended_at"),
+        F.when(end_was_seen, F.col("next_value")).alias("next_state"),
     )
 
 
 def transitions(readings: DataFrame) -> DataFrame:
     """Return each network's moves between states from poll to poll, as counts and shares."""
-    share = "steps / sum(steps) OVER (PARTITION BY network, from_state)"
+    from_state = F.sum("steps").over(Window.partitionBy("network", "from_state"))
     return (
-        with_steps(_states(readings), ["state"])
+        with_steps(_with_state(readings), ["state"])
         .where("is_step")
-        .groupBy("network", *named(from_state="previous_state", to_state="state"))
-        .agg(*named(steps="count(*)"))
-        .withColumns(computed(share=share))
+        .withColumnsRenamed({"previous_state": "from_state", "state": "to_state"})
+        .groupBy("network", "from_state", "to_state")
+        .agg(F.count("*").alias("steps"))
+        .withColumn("share", F.col("steps") / from_state)
     )

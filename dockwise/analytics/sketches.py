@@ -1,33 +1,33 @@
 """Distributions and distinct counts over the whole history, in bounded memory per group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import ADVISED_STALENESS_MINUTES, LOCAL_ZONE
 from dockwise.functions import clock
-from dockwise.functions.availability import NO_BIKES
-from dockwise.functions.sql import computed, literal, named
+from dockwise.functions.availability import no_bikes
 from dockwise.operators.groups import with_totals
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
 
 
-def _percentiles(value: str, percents: tuple[int, ...], rank_error: float) -> dict[str, str]:
+def _percentiles(value: Column, percents: tuple[int, ...], rank_error: float) -> list[Column]:
     """Aggregates `p<percent>` that share one sketch, built to half the allowed error in rank."""
-    fractions = ", ".join(literal(percent / 100) for percent in percents)
-    sketch = f"percentile_approx({value}, array({fractions}), {round(2 / rank_error)})"
-    return {f"p{percent}": f"{sketch}[{index}]" for index, percent in enumerate(percents)}
+    fractions = [percent / 100 for percent in percents]
+    sketch = F.percentile_approx(value, fractions, accuracy=round(2 / rank_error))
+    return [sketch[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
 
 
 def occupancy_quantiles(
     readings: DataFrame, rank_error: float = 0.01, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Return the 10th, 50th and 90th percentile of occupancy per network and local hour."""
-    quantiles = _percentiles("available_bikes / capacity * 100", (10, 50, 90), rank_error)
+    occupancy = F.col("available_bikes") / F.col("capacity") * 100
     return (
         readings.where("capacity > 0")
-        .groupBy("network", *named(hour=clock.hour_of_day("snapshot_at", zone)))
-        .agg(*named(readings="count(*)", **quantiles))
+        .groupBy("network", clock.hour_of_day("snapshot_at", zone).alias("hour"))
+        .agg(F.count("*").alias("readings"), *_percentiles(occupancy, (10, 50, 90), rank_error))
     )
 
 
@@ -36,17 +36,11 @@ def source_age_quantiles(
 ) -> DataFrame:
     """Return the percentiles of the minutes from a station's report to its poll, per UTC day."""
     age = clock.minutes_between("source_updated_at", "snapshot_at")
-    return (
-        readings.withColumns(computed(age=age))
-        .groupBy("network", *named(snapshot_date=clock.utc_date("snapshot_at")))
-        .agg(
-            *named(
-                readings="count(*)",
-                timed_readings="count(age)",
-                stale_readings=f"count_if(age > {literal(stale_minutes)})",
-                **_percentiles("age", (50, 95, 99), rank_error),
-            )
-        )
+    return readings.groupBy("network", clock.utc_date("snapshot_at").alias("snapshot_date")).agg(
+        F.count("*").alias("readings"),
+        F.count(age).alias("timed_readings"),
+        F.count_if(age > stale_minutes).alias("stale_readings"),
+        *_percentiles(age, (50, 95, 99), rank_error),
     )
 
 
@@ -55,32 +49,26 @@ def weekly_reach(readings: DataFrame) -> DataFrame:
 
     Each reading enters one daily sketch; only the sketches are repeated for the seven windows.
     """
-
-    def sketch(station: str) -> str:
-        return f"hll_sketch_agg({station}, {_HLL_PRECISION})"
-
+    # Ids are hashed first, because a sketch would pass over an id that is empty text.
+    station = F.xxhash64("station_id")
     daily = (
-        readings.groupBy("network", "station_id", *named(date=clock.utc_date("snapshot_at")))
-        .agg(*named(readings="count(*)", emptied=f"bool_or({NO_BIKES})"))
+        readings.groupBy("network", "station_id", clock.utc_date("snapshot_at").alias("date"))
+        .agg(F.count("*").alias("readings"), F.bool_or(no_bikes()).alias("emptied"))
         .groupBy("network", "date")
         .agg(
-            *named(
-                readings="sum(readings)",
-                active=sketch("xxhash64(station_id)"),
-                emptied=sketch("if(emptied, xxhash64(station_id), NULL)"),
-            )
+            F.sum("readings").alias("readings"),
+            F.hll_sketch_agg(station, _HLL_PRECISION).alias("active"),
+            F.hll_sketch_agg(F.when(F.col("emptied"), station), _HLL_PRECISION).alias("emptied"),
         )
     )
     return (
-        daily.selectExpr("*", "explode(sequence(0, 6)) AS days_later")
-        .groupBy("network", *named(snapshot_date="date_add(date, days_later)"))
+        daily.withColumn("days_later", F.explode(F.lit(list(range(7)))))
+        .groupBy("network", F.date_add("date", "days_later").alias("snapshot_date"))
         .agg(
-            *named(
-                was_polled="bool_or(days_later = 0)",
-                readings_7d="sum(readings)",
-                active_stations_7d="hll_sketch_estimate(hll_union_agg(active))",
-                emptied_stations_7d="hll_sketch_estimate(hll_union_agg(emptied))",
-            )
+            F.bool_or(F.col("days_later") == 0).alias("was_polled"),
+            F.sum("readings").alias("readings_7d"),
+            F.hll_sketch_estimate(F.hll_union_agg("active")).alias("active_stations_7d"),
+            F.hll_sketch_estimate(F.hll_union_agg("emptied")).alias("emptied_stations_7d"),
         )
         .where("was_polled")
         .drop("was_polled")
@@ -94,9 +82,9 @@ def most_empty(readings: DataFrame, min_pct: int = 2) -> DataFrame:
     than a sketch would.
     """
     counts = (
-        readings.where(NO_BIKES)
+        readings.where(no_bikes())
         .groupBy("network", "station_id")
-        .agg(*named(empty_readings="count(*)"))
+        .agg(F.count("*").alias("empty_readings"))
     )
-    shares = with_totals(counts, ["network"], network_empty_readings="sum(empty_readings)")
-    return shares.where(f"empty_readings * 100 >= network_empty_readings * {int(min_pct)}")
+    shares = with_totals(counts, ["network"], network_empty_readings=F.sum("empty_readings"))
+    return shares.where(F.col("empty_readings") * 100 >= F.col("network_empty_readings") * min_pct)

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import LOCAL_ZONE, MAX_POLL_GAP, MIN_POLL_GAP
 from dockwise.functions import availability, clock
-from dockwise.functions.sql import computed, literal, named
+from dockwise.functions.columns import at_least
 from dockwise.operators.dedup import keep_first
 from dockwise.operators.ranking import rank_by_count
 from dockwise.operators.sequences import (
@@ -19,54 +20,57 @@ from dockwise.operators.sequences import (
     with_trailing_max,
 )
 from dockwise.runtime import cut_lineage
-from dockwise.transforms.stations import READING_KEY
+from dockwise.transforms.stations import POLL_KEY, READING_KEY
+
+_VERSIONED = ("station_name", "latitude", "longitude", "capacity")
 
 
 def with_steps(readings: DataFrame, columns: Sequence[str] = ("available_bikes",)) -> DataFrame:
     """Add `is_step`, true one regular poll after the station's previous reading, and its values."""
     gap = clock.micros_between("previous_snapshot_at", "snapshot_at")
     paired = with_previous(readings, ["station_id"], "snapshot_at", columns, within=MAX_POLL_GAP)
-    return paired.withColumns(
-        computed(is_step=f"coalesce({gap} >= {clock.micros(MIN_POLL_GAP)}, false)")
-    )
+    return paired.withColumn("is_step", (gap >= clock.micros(MIN_POLL_GAP)).eqNullSafe(True))
+
+
+def bike_change() -> Column:
+    """The bikes gained since the previous reading, once its values have been added."""
+    return F.col("available_bikes").cast("bigint") - F.col("previous_available_bikes")
 
 
 def hourly_series(readings: DataFrame, max_age: timedelta = timedelta(hours=3)) -> DataFrame:
-    """Return each station's newest reading at every whole hour, while it is under `max_age` old."""
-    hour, taken = clock.micros(clock.HOUR), "unix_micros(snapshot_at)"
-    served = computed(
-        first_hour=f"{taken} + pmod(-{taken}, {hour})",
-        until=f"coalesce(unix_micros(next_snapshot_at), {taken} + {clock.micros(max_age)})",
-    )
+    """Return each station's newest reading at every whole hour, while it is under `max_age` old.
+
+    Each reading lists the hours that it serves, so no grid of hours is built and joined.
+    """
+    hour, taken = clock.micros(clock.HOUR), F.unix_micros("snapshot_at")
+    first_hour = taken + F.pmod(-taken, hour)
+    until = F.coalesce(F.unix_micros("next_snapshot_at"), taken + clock.micros(max_age))
     return (
         with_next(readings, ["station_id"], "snapshot_at", within=max_age)
-        .withColumns(served)
-        .where("first_hour < until")
-        .selectExpr("*", f"explode(sequence(first_hour, until - 1, {hour})) AS hour")
-        .selectExpr(
+        .where(first_hour < until)
+        .withColumn("hour", F.explode(F.sequence(first_hour, until - 1, F.lit(hour))))
+        .select(
             "station_id",
-            "timestamp_micros(hour) AS hour_at",
+            F.timestamp_micros("hour").alias("hour_at"),
             "snapshot_at",
             "available_bikes",
             "available_docks",
-            f"hour - {taken} >= {hour} AS carried",
+            (F.col("hour") - taken >= hour).alias("carried"),
         )
     )
 
 
 def poll_timeline(readings: DataFrame) -> DataFrame:
     """Return each poll's totals, the change in bikes since the last one and the 24-hour peak."""
-    polls = readings.groupBy("network", "snapshot_at").agg(
-        *named(
-            stations="count(*)",
-            bikes="sum(available_bikes)",
-            ebikes="sum(available_ebikes)",
-            docks="sum(available_docks)",
-            empty_stations=f"count_if({availability.NO_BIKES})",
-        )
+    polls = readings.groupBy(*POLL_KEY).agg(
+        F.count("*").alias("stations"),
+        F.sum("available_bikes").alias("bikes"),
+        F.sum("available_ebikes").alias("ebikes"),
+        F.sum("available_docks").alias("docks"),
+        F.count_if(availability.no_bikes()).alias("empty_stations"),
     )
-    changes = with_previous(polls, ["network"], "snapshot_at", ["bikes"]).selectExpr(
-        *polls.columns, "bikes - previous_bikes AS bikes_change"
+    changes = with_previous(polls, ["network"], "snapshot_at", ["bikes"]).select(
+        *polls.columns, (F.col("bikes") - F.col("previous_bikes")).alias("bikes_change")
     )
     return with_trailing_max(
         changes, ["network"], "snapshot_at", "bikes", clock.DAY, name="peak_bikes_24h"
@@ -80,22 +84,19 @@ def daily_flows(
 
     These are lower bounds: trips that cancel out between two polls leave no trace.
     """
+    change = bike_change()
     flows = (
         with_previous(readings, ["station_id"], "snapshot_at", ["available_bikes"], within=max_gap)
         .where("previous_snapshot_at IS NOT NULL")
-        .withColumns(computed(change="bigint(available_bikes) - previous_available_bikes"))
-        .groupBy("network", "station_id", *named(flow_date=clock.local_date("snapshot_at", zone)))
+        .groupBy("network", "station_id", clock.local_date("snapshot_at", zone).alias("flow_date"))
         .agg(
-            *named(
-                bikes_in="sum(greatest(change, 0))",
-                bikes_out="sum(greatest(-change, 0))",
-                largest_change="max(abs(change))",
-            )
+            F.sum(at_least(change, 0)).alias("bikes_in"),
+            F.sum(at_least(-change, 0)).alias("bikes_out"),
+            F.max(F.abs(change)).alias("largest_change"),
         )
     )
-    return rank_by_count(
-        cut_lineage(flows), ["network", "flow_date"], "bikes_in + bikes_out", name="busy_rank"
-    )
+    moved = F.col("bikes_in") + F.col("bikes_out")
+    return rank_by_count(cut_lineage(flows), ["network", "flow_date"], moved, name="busy_rank")
 
 
 def unusual_readings(
@@ -112,58 +113,53 @@ def unusual_readings(
     """
     slots = readings.select(
         *READING_KEY,
-        *named(
-            bikes="bigint(available_bikes)",
-            slot=f"{clock.hour_of_day('snapshot_at', zone)} * 2"
-            f" + int({clock.is_weekend('snapshot_at', zone)})",
-        ),
+        "available_bikes",
+        clock.hour_of_day("snapshot_at", zone).alias("hour"),
+        clock.is_weekend("snapshot_at", zone).alias("weekend"),
     )
     # Squares are summed in two halves, which cannot overflow whatever the counts are.
-    half = f"{2**31}L"
+    bikes, half = F.col("available_bikes").cast("bigint"), 31
     moments = {
-        "n": "1",
-        "total": "bikes",
-        "high": f"bikes * bikes DIV {half}",
-        "low": f"bikes * bikes % {half}",
+        "n": F.lit(1),
+        "total": bikes,
+        "high": F.shiftright(bikes * bikes, half),
+        "low": bikes * bikes % 2**half,
     }
     block = clock.period("snapshot_at", 4 * clock.WEEK)
-    baselines = with_earlier(slots, ["station_id", "slot"], "snapshot_at", block, sums=moments)
+    keys = ["station_id", "hour", "weekend"]
+    baselines = with_earlier(slots, keys, ["snapshot_at"], block, sums=moments)
 
-    limit = Fraction(str(deviations)) ** 2
-    wide = "CAST({} AS decimal(38, 0))".format
-    square = f"{wide('excess')} * excess"
-    variance = f"n * ({wide('high')} * {half} + low) - {wide('total')} * total"
+    def wide(number: Column) -> Column:
+        return number.cast("decimal(38, 0)")
+
+    n, total, high, low = map(F.col, moments)
+    excess, limit = n * bikes - total, Fraction(str(deviations)) ** 2
+    variance = n * (wide(high) * 2**half + low) - wide(total) * total
     return (
-        baselines.withColumns(computed(excess="n * bikes - total"))
-        .where(f"n >= {max(int(min_baseline), 1)} AND abs(excess) >= n * {literal(min_difference)}")
-        .where(f"{square} * {limit.denominator} > ({variance}) * {limit.numerator}")
+        baselines.where((n >= max(min_baseline, 1)) & (F.abs(excess) >= n * min_difference))
+        .where(wide(excess) * excess * limit.denominator > variance * limit.numerator)
         .select(
             *READING_KEY,
-            *named(
-                available_bikes="int(bikes)",
-                baseline_count="n",
-                baseline_mean="total / n",
-                direction="if(excess < 0, 'low', 'high')",
-            ),
+            "available_bikes",
+            n.alias("baseline_count"),
+            (total / n).alias("baseline_mean"),
+            F.when(excess < 0, "low").otherwise("high").alias("direction"),
         )
     )
 
 
 def attribute_versions(typed_records: DataFrame) -> DataFrame:
     """Return every version of each station's name, place and capacity, with its validity."""
-    attributes = ("station_name", "latitude", "longitude", "capacity")
     identified = typed_records.where("station_id IS NOT NULL")
     observed = keep_first(
-        identified.select("ingest_seq", *READING_KEY, *attributes), READING_KEY, "ingest_seq"
-    )
-    versions = cut_lineage(
-        runs(observed, ["station_id"], "snapshot_at", f"struct({', '.join(attributes)})")
+        identified.select("ingest_seq", *READING_KEY, *_VERSIONED), READING_KEY, "ingest_seq"
     )
+    versions = cut_lineage(runs(observed, ["station_id"], "snapshot_at", F.struct(*_VERSIONED)))
     day = clock.period("first_at", clock.DAY)
-    return with_earlier(versions, ["station_id"], "first_at", day, sums={"older": "1"}).selectExpr(
+    return with_earlier(versions, ["station_id"], ["first_at"], day, {"older": F.lit(1)}).select(
         "station_id",
-        "int(older + 1) AS version",
+        (F.col("older") + 1).cast("int").alias("version"),
         "value.*",
-        "first_at AS valid_from",
-        "next_at AS valid_to",
+        F.col("first_at").alias("valid_from"),
+        F.col("next_at").alias("valid_to"),
     )

@@ -1,13 +1,13 @@
 """Weather beside the stations: what it does to riding, and how far forecasts can be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.analytics.marts import staged_weather
-from dockwise.analytics.timeseries import with_steps
+from dockwise.analytics.timeseries import bike_change, with_steps
 from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, DemandRule
 from dockwise.functions import clock, demand
-from dockwise.functions.availability import NO_BIKES, NO_DOCKS
-from dockwise.functions.sql import computed, named
+from dockwise.functions.availability import no_bikes, no_docks
 from dockwise.operators.dedup import keep_last
 from dockwise.operators.groups import with_totals
 from dockwise.operators.sequences import with_earlier
@@ -18,7 +18,7 @@ from dockwise.transforms.weather import HOUR_KEY
 def in_city_hours(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Key the readings of known stations like forecasts: by `city` and local `observed_at`."""
     placed = readings.join(stations.select("station_id", "city"), "station_id")
-    return placed.withColumns(computed(observed_at=clock.local_hour("snapshot_at", zone)))
+    return placed.withColumn("observed_at", clock.local_hour("snapshot_at", zone))
 
 
 def with_weather(
@@ -31,12 +31,12 @@ def with_weather(
     """Return the readings of known stations with their hour's weather, null where it is missing."""
     hours = staged_weather(weather, rule)
     joined = in_city_hours(readings, stations, zone).join(hours, list(HOUR_KEY), "left")
-    return joined.selectExpr(
+    return joined.select(
         "station_id",
         "snapshot_at",
         "city",
         "available_bikes",
-        "observed_at AS local_hour",
+        F.col("observed_at").alias("local_hour"),
         *hours.drop(*HOUR_KEY).columns,
     )
 
@@ -46,20 +46,17 @@ def hourly_activity(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_
 
     Weather is joined to these few rows and not to the readings.
     """
-    moved = "sum(if(is_step, abs(bigint(available_bikes) - previous_available_bikes), 0))"
     return (
         in_city_hours(with_steps(readings), stations, zone)
         .groupBy(*HOUR_KEY)
         .agg(
-            *named(
-                readings="count(*)",
-                empty_readings=f"count_if({NO_BIKES})",
-                full_readings=f"count_if({NO_DOCKS})",
-                steps="count_if(is_step)",
-                moved=moved,
-                turnover=f"try_divide({moved}, count_if(is_step))",
-            )
+            F.count("*").alias("readings"),
+            F.count_if(no_bikes()).alias("empty_readings"),
+            F.count_if(no_docks()).alias("full_readings"),
+            F.count_if("is_step").alias("steps"),
+            F.sum(F.when(F.col("is_step"), F.abs(bike_change())).otherwise(0)).alias("moved"),
         )
+        .withColumn("turnover", F.try_divide("moved", "steps"))
     )
 
 
@@ -72,21 +69,20 @@ def rainy_against_dry(
     activity: DataFrame, weather: DataFrame, rule: DemandRule = DEFAULT_RULE
 ) -> DataFrame:
     """Return shortages and movement per city in rainy and dry hours, in and out of the commute."""
-    situation = named(
-        commute=demand.is_commute("hour(observed_at)", rule),
-        is_rainy=demand.is_rainy("precipitation_mm"),
-    )
+    readings, steps = F.sum("readings"), F.sum("steps")
     return (
         activity.join(weather, list(HOUR_KEY))
-        .groupBy("city", *situation)
+        .groupBy(
+            "city",
+            demand.is_commute(F.hour("observed_at"), rule).alias("commute"),
+            demand.is_rainy("precipitation_mm").alias("is_rainy"),
+        )
         .agg(
-            *named(
-                readings="sum(readings)",
-                empty_share="sum(empty_readings) / sum(readings)",
-                full_share="sum(full_readings) / sum(readings)",
-                steps="sum(steps)",
-                avg_bike_change="try_divide(sum(moved), sum(steps))",
-            )
+            readings.alias("readings"),
+            (F.sum("empty_readings") / readings).alias("empty_share"),
+            (F.sum("full_readings") / readings).alias("full_share"),
+            steps.alias("steps"),
+            F.try_divide(F.sum("moved"), steps).alias("avg_bike_change"),
         )
     )
 
@@ -95,83 +91,84 @@ def score_against_turnover(
     activity: DataFrame, weather: DataFrame, rule: DemandRule = DEFAULT_RULE
 ) -> DataFrame:
     """Return each city's correlation between the demand score and the observed turnover."""
-    score = demand.score("hour(observed_at)", "precipitation_mm", rule)
-    both_vary = "min(demand) < max(demand) AND min(turnover) < max(turnover)"
-    pearson = "try_divide(covar_pop(demand, turnover), stddev_pop(demand) * stddev_pop(turnover))"
+
+    def varies(column: str) -> Column:
+        return F.min(column) < F.max(column)
+
+    # Spark's own `corr` fails on a constant column in ANSI mode.
+    pearson = F.try_divide(
+        F.covar_pop("demand", "turnover"), F.stddev_pop("demand") * F.stddev_pop("turnover")
+    )
     return (
         turnover_with_weather(activity, weather)
-        .withColumns(computed(demand=score))
+        .withColumn("demand", demand.score(F.hour("observed_at"), "precipitation_mm", rule))
         .groupBy("city")
         .agg(
-            *named(
-                hours="count(*)",
-                avg_demand="avg(demand)",
-                avg_turnover="avg(turnover)",
-                correlation=f"if({both_vary}, {pearson}, NULL)",
-            )
+            F.count("*").alias("hours"),
+            F.avg("demand").alias("avg_demand"),
+            F.avg("turnover").alias("avg_turnover"),
+            F.when(varies("demand") & varies("turnover"), pearson).alias("correlation"),
         )
     )
 
 
 def known_forecasts(
-    typed_readings: DataFrame, typed_forecasts: DataFrame, zone: str = LOCAL_ZONE
+    timed_records: DataFrame, typed_forecasts: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Return each poll with the newest forecast of its hour that had been fetched by then.
 
     Polls and fetches are merged into one timeline per city-hour, along which the best fetch so
     far is carried. A join would pair every poll with every revision.
     """
-    polls = (
-        typed_readings.groupBy("network", "city", *named(at="snapshot_at"))
-        .agg(*named(stations="count(DISTINCT station_id)"))
-        .withColumns(computed(observed_at=clock.local_hour("at", zone)))
+    polls = cut_lineage(
+        timed_records.groupBy("network", "city", F.col("snapshot_at").alias("at"))
+        .agg(F.count_distinct("station_id").alias("stations"))
+        .withColumn("observed_at", clock.local_hour("at", zone))
     )
-    polls = cut_lineage(polls)
     fetches = (
         typed_forecasts.where("precipitation_mm IS NOT NULL")
-        .join(polls, list(HOUR_KEY), "left_semi")
-        .groupBy(*HOUR_KEY, *named(at="extracted_at"))
-        .agg(*named(precipitation_mm="max_by(precipitation_mm, ingest_seq)"))
-        .select(*HOUR_KEY, "at", *named(fetch="struct(at, precipitation_mm)"))
+        .join(polls.select(*HOUR_KEY).distinct(), list(HOUR_KEY), "left_semi")
+        .groupBy(*HOUR_KEY, F.col("extracted_at").alias("at"))
+        .agg(F.max_by("precipitation_mm", "ingest_seq").alias("precipitation_mm"))
+        .select(*HOUR_KEY, "at", F.struct("at", "precipitation_mm").alias("fetch"))
     )
+    is_poll = F.isnull("fetch")
     timeline = with_earlier(
         polls.unionByName(fetches, allowMissingColumns=True),
         HOUR_KEY,
-        order="at, fetch IS NULL",
+        order=["at", is_poll],
         block=clock.period("at", clock.HOUR),
         maxima={"known": "fetch"},
     )
-    return timeline.where("fetch IS NULL").selectExpr(
+    return timeline.where(is_poll).select(
         "network",
         "city",
-        "at AS snapshot_at",
+        F.col("at").alias("snapshot_at"),
         "stations",
-        "known.at AS forecast_extracted_at",
+        F.col("known.at").alias("forecast_extracted_at"),
         "known.precipitation_mm",
     )
 
 
 def revision_drift(typed_forecasts: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Return how far earlier fetches lay from each hour's final one, by city and days of lead."""
-    measured = typed_forecasts.where("temperature_c IS NOT NULL AND precipitation_mm IS NOT NULL")
-    fetches = keep_last(measured, [*HOUR_KEY, "extracted_at"], "ingest_seq")
+    temperature, rain = F.col("temperature_c"), F.col("precipitation_mm")
+    measured = typed_forecasts.where(temperature.isNotNull() & rain.isNotNull())
     compared = with_totals(
-        fetches,
+        keep_last(measured, [*HOUR_KEY, "extracted_at"], "ingest_seq"),
         HOUR_KEY,
-        final_at="max(extracted_at)",
-        final_c="max_by(temperature_c, extracted_at)",
-        final_mm="max_by(precipitation_mm, extracted_at)",
+        final_at=F.max("extracted_at"),
+        final_c=F.max_by(temperature, "extracted_at"),
+        final_mm=F.max_by(rain, "extracted_at"),
     )
-    lead_days = f"datediff(date(observed_at), {clock.local_date('extracted_at', zone)})"
+    lead_days = F.datediff(F.to_date("observed_at"), clock.local_date("extracted_at", zone))
     return (
         compared.where("extracted_at < final_at")
-        .groupBy("city", *named(lead_days=lead_days))
+        .groupBy("city", lead_days.alias("lead_days"))
         .agg(
-            *named(
-                comparisons="count(*)",
-                temperature_drift="avg(abs(temperature_c - final_c))",
-                precipitation_drift="avg(abs(precipitation_mm - final_mm))",
-                rain_flips="count_if((precipitation_mm > 0) != (final_mm > 0))",
-            )
+            F.count("*").alias("comparisons"),
+            F.avg(F.abs(temperature - F.col("final_c"))).alias("temperature_drift"),
+            F.avg(F.abs(rain - F.col("final_mm"))).alias("precipitation_drift"),
+            F.count_if(demand.is_rainy(rain) != demand.is_rainy("final_mm")).alias("rain_flips"),
         )
     )

@@ -209,7 +209,8 @@ def _named_queries(parser: argparse.ArgumentParser) -> None:
     converters = {int: int, float: float, datetime: datetime.fromisoformat}
     names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
-        added = names.add_parser(name, help=query.__doc__, description=query.__doc__)
+        summary = query.__doc__.splitlines()[0]
+        added = names.add_parser(name, help=summary, description=query.__doc__)
         added.add_argument("--data", required=True, help="a warehouse or a folder of tables")
         _output(added)
         for option in _options(query):

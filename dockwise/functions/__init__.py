@@ -1,5 +1 @@
-"""Row-level rules, all made of Spark's built-in functions.
-
-Each rule takes Spark SQL expressions, usually column names, and returns one. The same text then
-serves a projection, the lambda of a higher-order function and a registered SQL function.
-"""
+"""Row-level rules. Each takes columns, or their names, and is made of Spark's built-in functions."""

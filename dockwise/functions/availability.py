@@ -1,46 +1,54 @@
-"""What one reading says about a station. Arguments default to the history's column names."""
+"""What one reading says about a station.
+
+Every rule reads the history's columns by name. Pass `some_struct.getField` as `field` to apply it
+to a reading inside an array.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dockwise.functions.columns import FieldGetter
 
 STATES = ("healthy", "empty", "full", "unavailable")
 
-# Counts of empty and full stations use these tests, never the state: a station with neither bikes
-# nor docks counts as both, and so does one that is out of service.
-NO_BIKES = "available_bikes = 0"
-NO_DOCKS = "available_docks = 0"
-IN_SERVICE = "(is_renting AND is_returning)"
 
-# Aggregates: the fraction of a group's readings without a bike, and without a free dock.
-SHORTAGE_SHARES = {
-    "empty_share": f"count_if({NO_BIKES}) / count(*)",
-    "full_share": f"count_if({NO_DOCKS}) / count(*)",
-}
+def no_bikes(field: FieldGetter = F.col) -> Column:
+    """True without a bike. Counts of empty stations use this test, never the state."""
+    return field("available_bikes") == 0
+
+
+def no_docks(field: FieldGetter = F.col) -> Column:
+    """True without a free dock. A reading can lack both bikes and docks."""
+    return field("available_docks") == 0
+
+
+def in_service(field: FieldGetter = F.col) -> Column:
+    """True if bikes can be both rented and returned; false if either is unknown."""
+    return (field("is_renting") & field("is_returning")).eqNullSafe(True)
 
 
-def occupancy_tenths(bikes: str = "available_bikes", capacity: str = "capacity") -> str:
+def occupancy_tenths(field: FieldGetter = F.col) -> Column:
     """Occupancy in whole tenths of a percent, halves to even. Sums of these are exact."""
-    return f"if({capacity} = 0, 0D, rint({bikes} / {capacity} * 100 * 10))"
+    bikes, capacity = field("available_bikes"), field("capacity")
+    return F.when(capacity == 0, 0.0).otherwise(F.rint(bikes / capacity * 100 * 10))
 
 
-def occupancy_pct(bikes: str = "available_bikes", capacity: str = "capacity") -> str:
+def occupancy_pct(field: FieldGetter = F.col) -> Column:
     """Bikes as a percentage of the capacity, to one place; 0 if the capacity is unknown."""
-    return f"({occupancy_tenths(bikes, capacity)} / 10)"
+    return occupancy_tenths(field) / 10
 
 
-def state(
-    bikes: str = "available_bikes",
-    docks: str = "available_docks",
-    renting: str = "is_renting",
-    returning: str = "is_returning",
-) -> str:
+def state(field: FieldGetter = F.col) -> Column:
     """The worst thing a rider would find: out of service, then no dock, then no bike."""
-    return f"""CASE
-        WHEN ({renting} AND {returning}) IS NOT TRUE THEN 'unavailable'
-        WHEN {docks} = 0 THEN 'full'
-        WHEN {bikes} = 0 THEN 'empty'
-        ELSE 'healthy'
-    END"""
-
-
-def is_negative(prefix: str = "") -> str:
-    """True if a count or the occupancy is below 0. `prefix` addresses the fields of a struct."""
-    bikes, ebikes, docks = (f"{prefix}available_{what}" for what in ("bikes", "ebikes", "docks"))
-    return f"least({bikes}, {ebikes}, {docks}, {occupancy_tenths(bikes, prefix + 'capacity')}) < 0"
+    return (
+        F.when(~in_service(field), "unavailable")
+        .when(no_docks(field), "full")
+        .when(no_bikes(field), "empty")
+        .otherwise("healthy")
+    )
+
+
+def is_negative(field: FieldGetter = F.col) -> Column:
+    """True if a count or the occupancy is below 0."""
+    counts = map(field, ("available_bikes", "available_ebikes", "available_docks"))
+    return F.least(*counts, occupancy_tenths(field)) < 0

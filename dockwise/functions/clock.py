@@ -1,100 +1,116 @@
 """The two clocks: polls are UTC instants, while forecasts and reports use a local wall clock.
 
-Everything is computed from epoch numbers, so no result depends on the session's time zone.
+Spark's `hour`, `to_date` and `date_trunc` read an instant in the session's time zone. These work on
+epoch numbers instead, so that no result depends on how the session is set up.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from dockwise.config import LOCAL_ZONE
-from dockwise.functions.sql import literal
+from dockwise.functions.columns import ColumnOrName
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
-_WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 86400
+
+
+def instant_of(moment: datetime) -> Column:
+    """A constant instant. A moment without a zone is taken as UTC."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+
 
+def wall_time_of(moment: datetime) -> Column:
+    """A constant time without a zone, which shows what the moment's own clock does."""
+    return F.to_timestamp_ntz(F.lit(moment.replace(tzinfo=None).isoformat()))
 
-def micros(span: timedelta) -> str:
+
+def micros(span: timedelta) -> int:
     """A span as a whole number of microseconds."""
-    return f"{span // timedelta(microseconds=1)}L"
+    return span // timedelta(microseconds=1)
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed microseconds; clock changes play no part."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def minutes_between(start: str, end: str) -> str:
+def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed fractional minutes, negative if `start` is the later one."""
-    return f"({micros_between(start, end)} / 6e7)"
+    return micros_between(start, end) / micros(MINUTE)
 
 
-def shifted(instant: str, span: timedelta) -> str:
+def shifted(instant: ColumnOrName, span: timedelta) -> Column:
     """The instant after an elapsed span."""
-    return f"timestamp_micros(unix_micros({instant}) + {micros(span)})"
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
-def period(instant: str, length: timedelta) -> str:
+def period(instant: ColumnOrName, length: timedelta) -> Column:
     """The number of whole periods, each a whole number of seconds long, since the epoch."""
-    return f"floor(unix_seconds({instant}) / {literal(length.total_seconds())})"
+    return F.floor(F.unix_seconds(instant) / length.total_seconds())
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: ColumnOrName) -> Column:
     """The calendar date in UTC."""
-    return f"date_from_unix_date(int({period(instant, DAY)}))"
+    return F.date_from_unix_date(period(instant, DAY))
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: ColumnOrName) -> Column:
     """The whole UTC hour at or before the instant."""
-    return f"timestamp_seconds({period(instant, HOUR)} * 3600)"
-
-
-def _on_wall(instant: str, zone: str) -> str:
-    return f"from_utc_timestamp({instant}, {literal(zone)})"
+    return F.timestamp_seconds(period(instant, HOUR) * SECONDS_PER_HOUR)
 
 
-def local_date(instant: str, zone: str = LOCAL_ZONE) -> str:
+def local_date(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """The calendar date on the local clock."""
-    return utc_date(_on_wall(instant, zone))
+    return utc_date(F.from_utc_timestamp(instant, zone))
 
 
-def wall_time(instant: str, zone: str = LOCAL_ZONE) -> str:
+def wall_time(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """What the local clock shows, as a time without a zone."""
-    return f"({_WALL_EPOCH} + unix_micros({_on_wall(instant, zone)}) * INTERVAL '0.000001' SECOND)"
+    return _past_epoch("MICROSECOND", F.unix_micros(F.from_utc_timestamp(instant, zone)))
 
 
-def wall_hours(time: str) -> str:
-    """The number of whole clock hours from the epoch to a time without a zone."""
-    return f"(unix_date(date({time})) * 24L + hour({time}))"
+def local_hour(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    """The wall-clock time cut to the hour, which is how forecasts are keyed."""
+    return _past_epoch("HOUR", period(F.from_utc_timestamp(instant, zone), HOUR))
 
 
-def local_hour(instant: str, zone: str = LOCAL_ZONE) -> str:
-    """The wall-clock time cut to the hour, which is how forecasts are keyed."""
-    return f"({_WALL_EPOCH} + {period(_on_wall(instant, zone), HOUR)} * INTERVAL '1' HOUR)"
+def wall_hours(time: ColumnOrName) -> Column:
+    """The number of whole clock hours from the epoch to a time without a zone."""
+    return F.unix_date(F.to_date(time)).cast("bigint") * 24 + F.hour(time)
 
 
-def hour_of_day(instant: str, zone: str = LOCAL_ZONE) -> str:
+def hour_of_day(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """The hour on the local clock, 0 to 23."""
-    return f"int(pmod({period(_on_wall(instant, zone), HOUR)}, 24))"
+    return F.pmod(period(F.from_utc_timestamp(instant, zone), HOUR), 24).cast("int")
 
 
-def second_of_day(instant: str, zone: str = LOCAL_ZONE) -> str:
+def second_of_day(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """The whole seconds that the local clock shows past midnight."""
-    return f"pmod(unix_seconds({_on_wall(instant, zone)}), 86400)"
+    return F.pmod(F.unix_seconds(F.from_utc_timestamp(instant, zone)), SECONDS_PER_DAY)
 
 
-def is_weekend(instant: str, zone: str = LOCAL_ZONE) -> str:
+def is_weekend(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """True on a local Saturday or Sunday."""
-    return f"(weekday({local_date(instant, zone)}) >= 5)"
+    return F.weekday(local_date(instant, zone)) >= 5
 
 
-def week_start(instant: str, zone: str = LOCAL_ZONE) -> str:
+def week_start(instant: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """The Monday of the local week."""
-    return f"date_sub(next_day({local_date(instant, zone)}, 'Monday'), 7)"
+    return F.trunc(local_date(instant, zone), "week")
 
 
-def midnight(date: str, zone: str = LOCAL_ZONE) -> str:
+def midnight(date: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """The instant at which a local date begins."""
-    return f"to_utc_timestamp(timestamp_seconds(unix_date({date}) * 86400L), {literal(zone)})"
+    on_wall = F.timestamp_seconds(F.unix_date(date).cast("bigint") * SECONDS_PER_DAY)
+    return F.to_utc_timestamp(on_wall, zone)
+
+
+def _past_epoch(unit: str, amount: Column) -> Column:
+    return F.timestamp_add(unit, amount, wall_time_of(datetime(1970, 1, 1)))

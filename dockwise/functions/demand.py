@@ -1,38 +1,41 @@
 """The rule-based demand score: an explainable proxy for riding, not a count of trips."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from dockwise.config import DEFAULT_RULE, DemandRule
-from dockwise.functions.sql import literal
+from dockwise.functions.columns import ColumnOrName, as_column, at_least, at_most
 
 
-def is_rainy(precipitation: str) -> str:
+def is_rainy(precipitation: ColumnOrName) -> Column:
     """True for any precipitation above 0, whatever the weather code; false if it is unknown."""
-    return f"coalesce({precipitation} > 0, false)"
+    return F.coalesce(as_column(precipitation) > 0, F.lit(False))
 
 
-def is_commute(hour: str, rule: DemandRule = DEFAULT_RULE) -> str:
+def is_commute(hour: ColumnOrName, rule: DemandRule = DEFAULT_RULE) -> Column:
     """True in the commute hours, on every day of the week."""
-    hours = ", ".join(str(int(each)) for each in rule.commute_hours)
-    return f"({hour} IN ({hours}))" if hours else "false"
+    return as_column(hour).isin(*rule.commute_hours)
 
 
-def commute_bonus(hour: str, rule: DemandRule = DEFAULT_RULE) -> str:
+def commute_bonus(hour: ColumnOrName, rule: DemandRule = DEFAULT_RULE) -> Column:
     """The points that an hour gains from commuting."""
-    return f"if({is_commute(hour, rule)}, {literal(rule.commute_bonus)}, 0D)"
+    return F.when(is_commute(hour, rule), float(rule.commute_bonus)).otherwise(0.0)
 
 
-def rain_penalty(precipitation: str, rule: DemandRule = DEFAULT_RULE) -> str:
+def rain_penalty(precipitation: ColumnOrName, rule: DemandRule = DEFAULT_RULE) -> Column:
     """The points that rain takes off, capped above but not below; null if it is unknown."""
-    penalty = f"{precipitation} * {literal(rule.penalty_per_mm)}"
-    return f"if({penalty} > {literal(rule.max_penalty)}, {literal(rule.max_penalty)}, {penalty})"
+    penalty = at_most(as_column(precipitation) * rule.penalty_per_mm, rule.max_penalty)
+    return F.when(F.isnotnull(precipitation), penalty)
 
 
-def capped_rain(precipitation: str, rule: DemandRule = DEFAULT_RULE) -> str:
+def capped_rain(precipitation: ColumnOrName, rule: DemandRule = DEFAULT_RULE) -> Column:
     """Millimetres up to the amount beyond which more rain deters nobody else."""
-    return f"least({precipitation}, {literal(rule.max_penalty / rule.penalty_per_mm)})"
+    return at_most(precipitation, rule.max_penalty / rule.penalty_per_mm)
 
 
-def score(hour: str, precipitation: str, rule: DemandRule = DEFAULT_RULE) -> str:
+def score(
+    hour: ColumnOrName, precipitation: ColumnOrName, rule: DemandRule = DEFAULT_RULE
+) -> Column:
     """Base plus bonus minus penalty, halves to even, at least the floor; null without rain data."""
-    bonus, penalty = commute_bonus(hour, rule), rain_penalty(precipitation, rule)
-    rounded = f"rint({literal(rule.base)} + {bonus} - {penalty})"
-    return f"if({precipitation} IS NULL, NULL, greatest({rounded}, {literal(rule.floor)}))"
+    points = rule.base + commute_bonus(hour, rule) - rain_penalty(precipitation, rule)
+    return F.when(F.isnotnull(precipitation), at_least(F.rint(points), rule.floor))

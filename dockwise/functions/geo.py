@@ -1,43 +1,49 @@
-"""Places on a spherical Earth. Arguments default to the dimension's column names."""
+"""Places on a spherical Earth. A place is a struct of `latitude` and `longitude` in degrees."""
 
 import math
 
-from dockwise.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dockwise.functions.columns import at_most
 
 EARTH_RADIUS_M = 6_371_000
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
-# Feeds put stations without a position at (0, 0), and web maps end at 85 degrees.
-IS_MAPPABLE = (
-    "NOT (latitude = 0 AND longitude = 0) AND abs(latitude) <= 85 AND abs(longitude) <= 180"
-)
+COORDINATES = ("latitude", "longitude")
+
+
+def own_place() -> Column:
+    """The place that a row's `latitude` and `longitude` columns give."""
+    return F.struct(*COORDINATES)
+
+
+def is_mappable() -> Column:
+    """False at (0, 0), where feeds put stations without a position, and beyond a web map's edge."""
+    latitude, longitude = map(F.abs, COORDINATES)
+    return (latitude + longitude > 0) & (latitude <= 85) & (longitude <= 180)
 
 
-def distance_m(
-    to_latitude: str, to_longitude: str, latitude: str = "latitude", longitude: str = "longitude"
-) -> str:
-    """The great-circle distance by the haversine formula."""
-    north = f"pow(sin(radians({to_latitude} - {latitude}) / 2), 2)"
-    east = f"pow(sin(radians({to_longitude} - {longitude}) / 2), 2)"
-    haversine = f"{north} + cos(radians({latitude})) * cos(radians({to_latitude})) * {east}"
-    return f"({literal(2 * EARTH_RADIUS_M)} * nanvl(asin(sqrt({haversine})), pi() / 2))"
+def distance_m(one: Column, other: Column) -> Column:
+    """The great-circle distance between two places, by the haversine formula."""
+    start, end = one["latitude"], other["latitude"]
+    north = F.sin(F.radians(end - start) / 2)
+    east = F.sin(F.radians(other["longitude"] - one["longitude"]) / 2)
+    haversine = north * north + F.cos(F.radians(start)) * F.cos(F.radians(end)) * (east * east)
+    return 2 * EARTH_RADIUS_M * F.asin(at_most(F.sqrt(haversine), 1))
 
 
-def axes(prefix: str = "") -> tuple[str, str, str]:
-    """Metres from the Earth's centre along three axes. `prefix` addresses the fields of a struct.
+def axes(place: Column) -> tuple[Column, Column, Column]:
+    """Metres from the Earth's centre along three axes.
 
     Cubes in this space have one size everywhere and no seam at 180 degrees, and two places are
     never further apart along an axis than over the ground.
     """
-    radius, north, east = literal(EARTH_RADIUS_M), f"{prefix}latitude", f"{prefix}longitude"
-    return (
-        f"({radius} * cos(radians({north})) * cos(radians({east})))",
-        f"({radius} * cos(radians({north})) * sin(radians({east})))",
-        f"({radius} * sin(radians({north})))",
-    )
+    north, east = (F.radians(place[name]) for name in COORDINATES)
+    from_axis = EARTH_RADIUS_M * F.cos(north)
+    return from_axis * F.cos(east), from_axis * F.sin(east), EARTH_RADIUS_M * F.sin(north)
 
 
-def cube(side_m: float, prefix: str = "") -> str:
+def cube(place: Column, side_m: float) -> Column:
     """The three whole coordinates, as an array, of the cube with that side around a place."""
-    corners = ", ".join(f"floor({axis} / {literal(side_m)})" for axis in axes(prefix))
-    return f"array({corners})"
+    return F.array(*(F.floor(axis / side_m) for axis in axes(place)))

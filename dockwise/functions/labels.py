@@ -1,20 +1,27 @@
 """Text for people to read."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from dockwise.functions import clock
+from dockwise.functions.columns import ColumnOrName
 
 
-def day_name(wall_time: str) -> str:
+def day_name(wall_time: ColumnOrName) -> Column:
     """The English name of the day, like 'Monday'."""
-    return f"date_format(date({wall_time}), 'EEEE')"
+    return F.date_format(F.to_date(wall_time), "EEEE")
 
 
-def thousands(number: str) -> str:
+def thousands(number: ColumnOrName) -> Column:
     """A whole number with commas between the thousands."""
-    return f"format_number({number}, 0)"
+    return F.format_number(number, 0)
 
 
-def utc_minute(instant: str) -> str:
+def utc_minute(instant: ColumnOrName) -> Column:
     """An instant like '05 Aug 2026, 10:01 UTC', whatever the session's time zone."""
-    date = f"date_format({clock.utc_date(instant)}, 'dd MMM yyyy')"
-    second = f"pmod(unix_seconds({instant}), 86400)"
-    return f"format_string('%s, %02d:%02d UTC', {date}, {second} DIV 3600, {second} DIV 60 % 60)"
+    return F.format_string(
+        "%s, %02d:%02d UTC",
+        F.date_format(clock.utc_date(instant), "dd MMM yyyy"),
+        clock.hour_of_day(instant, "UTC"),
+        F.pmod(clock.period(instant, clock.MINUTE), 60),
+    )

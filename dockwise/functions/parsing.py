@@ -1,5 +1,10 @@
 """Typing of the text that feeds send. Unreadable text never fails a task."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dockwise.functions.columns import ColumnOrName, as_column, or_zero
+
 # Spark's casts accept much more than these forms, such as a bare year or "12d", so the text is
 # matched first. The cast then rejects impossible dates and numbers out of range.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -10,38 +15,39 @@ _EPOCH_SECONDS = r"\d{1,10}"
 _DECIMAL = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
 
 
-def _is(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
-
-
-def local_time(text: str) -> str:
+def local_time(text: ColumnOrName) -> Column:
     """A wall-clock time written exactly as `2025-10-27T08:00`, else null."""
-    return f"if({_is(text, _LOCAL_TIME)}, try_cast({text} AS timestamp_ntz), NULL)"
+    return _if_written_as(_LOCAL_TIME, text).try_cast("timestamp_ntz")
 
 
-def instant(text: str) -> str:
+def instant(text: ColumnOrName) -> Column:
     """An ISO-8601 time with seconds, in UTC unless it names an offset, else null."""
-    return f"""try_cast(CASE
-        WHEN {_is(text, _DATE_TIME + _ZONE)} THEN {text}
-        WHEN {_is(text, _DATE_TIME)} THEN concat({text}, 'Z')
-    END AS timestamp)"""
+    zoned = _if_written_as(_DATE_TIME + _ZONE, text)
+    in_utc = F.concat(_if_written_as(_DATE_TIME, text), F.lit("Z"))
+    return F.coalesce(zoned, in_utc).try_cast("timestamp")
 
 
-def source_time(text: str) -> str:
-    """A station's report time: an instant or epoch seconds, else null."""
-    return f"if({_is(text, _EPOCH_SECONDS)}, timestamp_seconds(bigint({text})), {instant(text)})"
+def source_time(text: ColumnOrName) -> Column:
+    """A station's report time: epoch seconds or an instant, else null."""
+    seconds = _if_written_as(_EPOCH_SECONDS, text).cast("bigint")
+    return F.coalesce(F.timestamp_seconds(seconds), instant(text))
 
 
-def decimal(text: str) -> str:
+def decimal(text: ColumnOrName) -> Column:
     """A decimal number with any outer spaces as a double, else null."""
-    return f"if({_is(text, _DECIMAL)}, double({text}), NULL)"
+    return _if_written_as(_DECIMAL, text).cast("double")
 
 
-def count(text: str) -> str:
+def count(text: ColumnOrName) -> Column:
     """A decimal number cut toward zero. Junk and null give 0; negatives stay for the gates."""
-    return f"coalesce(try_cast({decimal(text)} AS int), 0)"
+    return or_zero(decimal(text).try_cast("int"))
 
 
-def measure(number: str) -> str:
+def measure(number: ColumnOrName) -> Column:
     """A double with NaN turned into null: Spark orders NaN above every number."""
-    return f"if(isnan({number}), NULL, {number})"
+    return F.nanvl(number, F.lit(None))
+
+
+def _if_written_as(pattern: str, text: ColumnOrName) -> Column:
+    column = as_column(text)
+    return F.when(column.rlike(rf"\A{pattern}\z"), column)

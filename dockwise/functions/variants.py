@@ -1,5 +1,10 @@
 """Reading loosely typed JSON as variants, which tell `"3"` from `3` and null from absent."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dockwise.functions.columns import ColumnOrName
+
 # Spark's default JSON time format stops at milliseconds, which would change keys.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -8,75 +13,85 @@ _END_MARK = "end of payload 5f0c9a7e"
 # Enough optional places to write any double without an exponent.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
-
-def parse_with_end_mark(payload: str) -> str:
+# JSON's types by the first three letters of the type that Spark gives a variant.
+_JSON_TYPES = {
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "STR": "string",
+    "BOO": "boolean",
+    "VOI": "null",
+    "OBJ": "object",
+    "ARR": "array",
+}
+_NUMBER_TYPES = [start for start, kind in _JSON_TYPES.items() if kind == "number"]
+
+
+def parse_with_end_mark(payload: ColumnOrName) -> Column:
     """The payload parsed as the first item of an array that ends in a known mark.
 
     Spark's parser stops after one value and ignores what follows. The mark comes out second only
     if nothing followed; `whole_object` checks that.
     """
-    return f"""try_parse_json(concat('[', {payload}, ',"{_END_MARK}"]'))"""
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
 
 
-def whole_object(marked: str, fields: str) -> str:
+def whole_object(marked: ColumnOrName, fields: str) -> Column:
     """The given fields of a marked payload as a struct; null unless it is one whole JSON object."""
-    complete = f"try_variant_get({marked}, '$[1]', 'string') = '{_END_MARK}'"
-    return f"if({complete}, try_variant_get({marked}, '$[0]', 'struct<{fields}>'), NULL)"
+    complete = F.try_variant_get(marked, "$[1]", "string") == _END_MARK
+    return F.when(complete, F.try_variant_get(marked, "$[0]", f"struct<{fields}>"))
 
 
-def json_type(value: str) -> str:
+def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'; null for an absent value."""
-    return f"""map(
-        'BIG', 'number', 'STR', 'string', 'DEC', 'number', 'BOO', 'boolean',
-        'OBJ', 'object', 'VOI', 'null', 'ARR', 'array', 'DOU', 'number'
-    )[substr(schema_of_variant({value}), 1, 3)]"""
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return names[_type_start(value)]
 
 
-def is_string(value: str) -> str:
+def is_string(value: Column) -> Column:
     """True for a JSON string; null for an absent value."""
-    return f"(schema_of_variant({value}) = 'STRING')"
+    return F.schema_of_variant(value) == "STRING"
 
 
-def is_number(value: str) -> str:
+def is_number(value: Column) -> Column:
     """True for a JSON number, which numeric text is not; null for an absent value."""
-    return f"(substr(schema_of_variant({value}), 1, 3) IN ('BIG', 'DEC', 'DOU'))"
+    return _type_start(value).isin(_NUMBER_TYPES)
 
 
-def number(value: str) -> str:
+def number(value: Column) -> Column:
     """A JSON number as a double, else null."""
-    return f"if({is_number(value)}, double({value}), NULL)"
+    return F.when(is_number(value), value.cast("double"))
 
 
-def whole_number(value: str) -> str:
+def whole_number(value: Column) -> Column:
     """A JSON number without a fraction as an int, else null."""
-    is_whole = f"schema_of_variant({value}) = 'BIGINT' OR {number(value)} % 1 = 0"
-    return f"if({is_whole}, try_cast({value} AS int), NULL)"
+    is_whole = (F.schema_of_variant(value) == "BIGINT") | (number(value) % 1 == 0)
+    return F.when(is_whole, value.try_cast("int"))
 
 
-def text(value: str, if_absent: str = "NULL") -> str:
+def text(value: Column, if_absent: Column | None = None) -> Column:
     """A string's content, a number in plain decimal form, null for null, anything else as JSON."""
-    return f"""CASE
-        WHEN {value} IS NULL THEN {if_absent}
-        WHEN schema_of_variant({value}) = 'DOUBLE'
-            THEN format_number(double({value}), '{_PLAIN_DECIMAL}')
-        ELSE string({value})
-    END"""
+    plain = F.call_function("format_number", value.cast("double"), F.lit(_PLAIN_DECIMAL))
+    written = F.when(F.schema_of_variant(value) == "DOUBLE", plain).otherwise(value.cast("string"))
+    return written if if_absent is None else F.when(F.isnull(value), if_absent).otherwise(written)
 
 
-def flag(value: str) -> str:
+def flag(value: Column) -> Column:
     """True only for JSON `true` or `1`."""
-    return f"coalesce(to_json({value}) IN ('true', '1', '1.0'), false)"
+    return F.coalesce(F.to_json(value).isin("true", "1", "1.0"), F.lit(False))
 
 
-def is_blank(value: str) -> str:
+def is_blank(value: Column) -> Column:
     """True if the value is absent, null, empty, 0 or false."""
-    return f"""CASE
-        WHEN {is_string(value)} THEN string({value}) = ''
-        ELSE coalesce(string({value}) IN ('0', '0.0', '-0.0', 'false', '[]', '{{}}'), true)
-    END"""
+    written = value.cast("string")
+    is_nothing = F.coalesce(written.isin("0", "0.0", "-0.0", "false", "[]", "{}"), F.lit(True))
+    return F.when(is_string(value), written == "").otherwise(is_nothing)
 
 
-def to_json(struct: str) -> str:
+def to_json(struct: Column) -> Column:
     """A struct as JSON text that is the same in every session time zone."""
-    options = f"""map('timeZone', 'UTC', 'timestampFormat', "{JSON_TIME_FORMAT}")"""
-    return f"to_json({struct}, {options})"
+    return F.to_json(struct, {"timeZone": "UTC", "timestampFormat": JSON_TIME_FORMAT})
+
+
+def _type_start(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)

@@ -1,102 +1,103 @@
 """Station-days that the calendar, the weather and the neighbours do not explain.
 
-Two things are modelled for every day: how full the station is, and how much it moves between polls.
-A day is suspicious if the error in either is large for that station. Rain that stills a whole
-district raises no alert, while one station that stops among busy ones does.
+Two signals are modelled for every day: how full the station is, and how much it moves between
+polls. A day is suspicious if the error in either is large for that station. Rain that stills a
+whole district raises no alert, while one station that stops among busy ones does.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.functions import geo
-from dockwise.functions.sql import computed, literal, named
-from dockwise.models.linear import fit_least_squares, profile_of, with_profile
+from dockwise.functions.columns import aliased, at_least
+from dockwise.models.linear import fit_least_squares, with_profile_of_others
 from dockwise.operators.ranking import number_rows
 from dockwise.runtime import cut_lineage
 
 _DISTRICT_M = 1500
 
-# The square root keeps one visit of a rebalancing van from outweighing a whole day.
-_SIGNALS = {
-    "fill": "available_bikes / greatest(double(available_bikes) + available_docks, 1)",
-    "movement": "sqrt(abs(double(next_bikes) - available_bikes))",
-}
-_CAUSES = ("usual", "rained_on", "nearby")
-_FINDINGS = {"fill": ("too_empty", "too_full"), "movement": ("too_still", "too_busy")}
+# Each signal, with the finding when it is too low and when it is too high.
+_SIGNALS = {"fill": ("too_empty", "too_full"), "movement": ("too_still", "too_busy")}
 
 # The least spread of a station's daily errors, so that a very regular one doesn't alert on trifles.
 _MIN_SPREAD = 0.1
 
+_DAY_KEY = ("station_id", "local_date")
+
 
 def unusual_days(
     pairs: DataFrame, stations: DataFrame, min_score: float = 3, min_days: int = 7
 ) -> DataFrame:
     """Rank the station-days that lie at least `min_score` deviations from the station's others.
 
-    `pairs` are poll pairs. A station needs `min_days` other days to be judged.
+    `pairs` come from `next_poll.poll_pairs`. A station needs `min_days` other days to be judged.
     """
-    days = _with_neighbours(cut_lineage(_station_days(pairs)), stations)
+    days = cut_lineage(_with_neighbours(cut_lineage(_station_days(pairs)), stations))
     errors = {}
-    for name in _SIGNALS:
-        features = {column: column for column in ("rain", *(f"{kind}_{name}" for kind in _CAUSES))}
-        expected = fit_least_squares(days, features, name).of(features)
+    for signal in _SIGNALS:
+        causes = ("rain", f"usual_{signal}", f"rained_on_{signal}", f"nearby_{signal}")
+        features, observed = {name: F.col(name) for name in causes}, F.col(signal)
+        expected = fit_least_squares(days, features, observed).of(features)
         # Scaled by the root of their steps, the errors of short and full days are comparable.
-        errors[name] = f"({name} - {expected}) * sqrt(steps)"
-    unexplained = days.select("station_id", "local_date", "steps", *named(**errors))
-    scored = _with_scores(unexplained, min_days).where(f"score >= {literal(min_score)}")
-    return number_rows(scored, F.desc("score"), "station_id", "local_date")
+        errors[signal] = (observed - expected) * F.sqrt("steps")
+    scored = _with_scores(days.select(*_DAY_KEY, "steps", *aliased(errors)), min_days)
+    return number_rows(scored.where(F.col("score") >= min_score), F.desc("score"), *_DAY_KEY)
+
+
+def _signals() -> dict[str, Column]:
+    bikes = F.col("available_bikes").cast("double")
+    return {
+        "fill": bikes / at_least(bikes + F.col("available_docks"), 1),
+        # The square root keeps one visit of a rebalancing van from outweighing a whole day.
+        "movement": F.sqrt(F.abs(F.col("next_bikes") - bikes)),
+    }
 
 
 def _station_days(pairs: DataFrame) -> DataFrame:
     """Return each day's mean signals, beside the station's usual ones at the same hours."""
-    slot = ["station_id", "weekend", "hour"]
-    steps = pairs.select(*slot, "rain", *named(local_date="date(observed_at)", **_SIGNALS))
-    values = {name: name for name in _SIGNALS}
-    means = {"steps": "count(*)", "rain": "avg(rain)"}
-    for name in _SIGNALS:
-        means[name] = f"avg({name})"
-        means[f"usual_{name}"] = f"avg(total_{name} / samples)"
-        means[f"rained_on_{name}"] = f"avg(total_{name} / samples * rain)"
+    slot, date = ["station_id", "weekend", "hour"], F.to_date("observed_at").alias("local_date")
+    steps = pairs.select(*slot, "rain", date, *aliased(_signals()))
+    means = {"steps": F.count("*"), "rain": F.avg("rain")}
+    for signal in _SIGNALS:
+        usual = F.col(f"total_{signal}") / F.col("samples")
+        means[signal] = F.avg(signal)
+        means[f"usual_{signal}"] = F.avg(usual)
+        means[f"rained_on_{signal}"] = F.avg(usual * F.col("rain"))
     return (
-        with_profile(steps, profile_of(steps, slot, values), slot, values, leave_out_self=True)
+        with_profile_of_others(steps, slot, {signal: F.col(signal) for signal in _SIGNALS})
         .where("samples > 0")
-        .groupBy("station_id", "local_date")
-        .agg(*named(**means))
+        .groupBy(*_DAY_KEY)
+        .agg(*aliased(means))
     )
 
 
 def _with_neighbours(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Add how far the district's other stations were from their own habits on the same day."""
-    districts = stations.where(geo.IS_MAPPABLE).select(
-        "station_id", *named(district=f"xxhash64({geo.cube(_DISTRICT_M)})")
-    )
-    alone_if_unplaced = computed(district="coalesce(district, xxhash64(station_id))")
-    placed = days.join(districts, "station_id", "left").withColumns(alone_if_unplaced)
-
-    scope = ["district", "local_date"]
-    surprises = {name: f"{name} - usual_{name}" for name in _SIGNALS}
-    nearby = {f"nearby_{name}": f"total_{name} / (samples + 1)" for name in _SIGNALS}
-    totals = profile_of(placed, scope, surprises)
-    known = with_profile(placed, totals, scope, surprises, leave_out_self=True)
-    return known.select(*days.columns, *named(**nearby))
-
-
-def _with_scores(days: DataFrame, min_days: int) -> DataFrame:
-    squares = {name: f"pow({name}, 2)" for name in _SIGNALS}
-    deviations = {
-        f"{name}_deviations": f"{name} / sqrt(greatest(total_{name} / samples, {_MIN_SPREAD**2}))"
-        for name in _SIGNALS
-    }
-    sizes = {name: f"abs({name}_deviations)" for name in _SIGNALS}
-    score = f"greatest({', '.join(sizes.values())})"
-    findings = " ".join(
-        f"WHEN {sizes[name]} THEN if({name}_deviations < 0, '{low}', '{high}')"
-        for name, (low, high) in _FINDINGS.items()
-    )
-    spreads = profile_of(days, ["station_id"], squares)
+    district = F.xxhash64(geo.cube(geo.own_place(), _DISTRICT_M)).alias("district")
+    districts = stations.where(geo.is_mappable()).select("station_id", district)
+    alone_if_unplaced = F.coalesce("district", F.xxhash64("station_id"))
+    placed = days.join(districts, "station_id", "left").withColumn("district", alone_if_unplaced)
+
+    surprises = {signal: F.col(signal) - F.col(f"usual_{signal}") for signal in _SIGNALS}
+    damped = F.col("samples") + 1
+    nearby = {f"nearby_{signal}": F.col(f"total_{signal}") / damped for signal in _SIGNALS}
+    known = with_profile_of_others(placed, ["district", "local_date"], surprises)
+    return known.select(*days.columns, *aliased(nearby))
+
+
+def _with_scores(errors: DataFrame, min_days: int) -> DataFrame:
+    """Measure each day's errors in the spread of the station's other days, and name the worst."""
+    deviations, findings = {}, []
+    for signal, (too_low, too_high) in _SIGNALS.items():
+        spread = F.sqrt(at_least(F.col(f"total_{signal}") / F.col("samples"), _MIN_SPREAD**2))
+        deviation = deviations[f"{signal}_deviations"] = F.col(signal) / spread
+        finding = F.when(deviation < 0, too_low).otherwise(too_high)
+        findings.append(F.struct(F.abs(deviation).alias("score"), finding.alias("finding")))
+    worst = F.greatest(*findings)
+    squares = {signal: F.col(signal) ** 2 for signal in _SIGNALS}
     return (
-        with_profile(days, spreads, ["station_id"], squares, leave_out_self=True)
-        .where(f"samples >= {max(int(min_days), 1)}")
-        .select("station_id", "local_date", "steps", *named(**deviations))
-        .withColumns(computed(finding=f"CASE {score} {findings} END", score=score))
+        with_profile_of_others(errors, ["station_id"], squares)
+        .where(F.col("samples") >= max(min_days, 1))
+        .withColumns(deviations | {"finding": worst["finding"], "score": worst["score"]})
+        .select(*_DAY_KEY, "steps", *deviations, "finding", "score")
     )

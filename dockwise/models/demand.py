@@ -1,28 +1,25 @@
 """Demand as the stations show it: fitted weights for the rule, and a forecast to succeed it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.analytics.weather import turnover_with_weather
 from dockwise.config import DEFAULT_RULE, DemandRule
 from dockwise.functions import demand
-from dockwise.functions.sql import computed, named
-from dockwise.models.linear import Model, fit_least_squares, profile_of, with_profile
+from dockwise.functions.columns import at_least, at_most
+from dockwise.models.linear import (
+    Features,
+    Model,
+    fit_least_squares,
+    profile_of,
+    with_profile,
+    with_profile_of_others,
+)
 from dockwise.runtime import cut_lineage
 
-_SLOTS_PER_WEEK = 48
-_SLOT = "hour(observed_at) + if(weekday(date(observed_at)) >= 5, 24, 0)"
-_USUAL = {"turnover": "turnover"}
-
-# The city's own mean for the slot, with the rhythm of all cities counting as two more samples.
-_EXPECTED = "((total_turnover + 2 * shared) / (samples + 2))"
-_RAIN = f"greatest({demand.capped_rain('precipitation_mm')}, 0)"
-_FEATURES = {
-    "expected": _EXPECTED,
-    "shared": "shared",
-    "in_rain": f"{_EXPECTED} * {_RAIN}",
-    "in_drizzle": f"{_EXPECTED} * sqrt({_RAIN})",
-    "in_warmth": f"{_EXPECTED} * least(greatest(temperature_c, -20), 40)",
-}
+# A slot is an hour of a weekday, 0 to 23, or of a weekend day, 24 to 47.
+_SLOTS = 48
+_CITY_SLOT = ["city", "slot"]
 
 
 def fitted_weights(
@@ -36,64 +33,89 @@ def fitted_weights(
     """
     kinds = (
         turnover_with_weather(activity, weather)
-        .withColumns(computed(rain=demand.capped_rain("precipitation_mm", rule)))
-        .groupBy("city", *named(commute=demand.is_commute("hour(observed_at)", rule)))
+        .withColumn("rain", demand.capped_rain("precipitation_mm", rule))
+        .groupBy("city", demand.is_commute(F.hour("observed_at"), rule).alias("commute"))
         .agg(
-            *named(
-                hours="count(*)",
-                mean_rain="avg(rain)",
-                mean_turnover="avg(turnover)",
-                sxx="regr_sxx(turnover, rain)",
-                sxy="regr_sxy(turnover, rain)",
-                rain_varies="min(rain) < max(rain)",
-            )
+            F.count("*").alias("hours"),
+            F.avg("rain").alias("mean_rain"),
+            F.avg("turnover").alias("mean_turnover"),
+            F.regr_sxx("turnover", "rain").alias("sxx"),
+            F.regr_sxy("turnover", "rain").alias("sxy"),
+            (F.min("rain") < F.max("rain")).alias("rain_varies"),
         )
     )
-    slope = "if(count(*) = 2 AND bool_or(rain_varies), try_divide(sum(sxy), sum(sxx)), NULL)"
+    is_unique = (F.count("*") == 2) & F.bool_or("rain_varies")
+    slope = F.when(is_unique, F.try_divide(F.sum("sxy"), F.sum("sxx")))
 
-    def intercept(kind: str) -> str:
-        only = f"FILTER (WHERE {kind})"
-        return f"(max(mean_turnover) {only} - {slope} * max(mean_rain) {only})"
+    def intercept(kind: Column) -> Column:
+        turnover, rain = (F.max_by(mean, kind) for mean in ("mean_turnover", "mean_rain"))
+        return turnover - slope * rain
 
+    base = intercept(~F.col("commute"))
     return kinds.groupBy("city").agg(
-        *named(
-            hours="sum(hours)",
-            base=intercept("NOT commute"),
-            commute_effect=f"{intercept('commute')} - {intercept('NOT commute')}",
-            rain_effect=slope,
-        )
+        F.sum("hours").alias("hours"),
+        base.alias("base"),
+        (intercept(F.col("commute")) - base).alias("commute_effect"),
+        slope.alias("rain_effect"),
     )
 
 
 def train_turnover(activity: DataFrame, weather: DataFrame) -> Model:
     """Learn each city's weekly rhythm, and over all cities how the weather scales it."""
-    hours = activity.where("steps > 0").withColumns(computed(slot=_SLOT))
-    profile = cut_lineage(_weekly_rhythms(hours))
-    examples = turnover_with_weather(hours, weather).withColumns(computed(slot=_SLOT))
-    known = with_profile(examples, profile, ["city", "slot"], _USUAL, leave_out_self=True)
-    correction = fit_least_squares(known, _FEATURES, f"turnover - {_EXPECTED}")
+    hours, turnover = activity.where("steps > 0"), F.col("turnover")
+    profile = cut_lineage(_weekly_rhythms(_with_slot(hours)))
+    examples = with_profile_of_others(
+        _with_slot(turnover_with_weather(hours, weather)),
+        _CITY_SLOT,
+        {"turnover": turnover},
+        profile,
+    )
+    features = _features()
+    correction = fit_least_squares(examples, features, turnover - features["expected"])
     return Model("predicted_turnover", profile, correction)
 
 
 def predict_turnover(model: Model, weather: DataFrame) -> DataFrame:
     """Add `predicted_turnover` to the forecast hours of the cities that the model knows."""
-    predicted = f"greatest({_EXPECTED} + {model.formula.of(_FEATURES)}, 0)"
-    known = weather.withColumns(computed(slot=_SLOT)).join(model.profile, ["city", "slot"])
-    return known.select(*weather.columns, *named(predicted_turnover=predicted))
+    features = _features()
+    predicted = at_least(features["expected"] + model.formula.of(features), 0)
+    known = _with_slot(weather).join(model.profile, _CITY_SLOT)
+    return known.select(*weather.columns, predicted.alias("predicted_turnover"))
+
+
+def _features() -> Features:
+    shared = F.col("shared")
+    # The city's own mean for the slot, with the rhythm of all cities counting as two more samples.
+    expected = (F.col("total_turnover") + 2 * shared) / (F.col("samples") + 2)
+    rain = at_least(demand.capped_rain("precipitation_mm"), 0)
+    return {
+        "expected": expected,
+        "shared": shared,
+        "in_rain": expected * rain,
+        "in_drizzle": expected * F.sqrt(rain),
+        "in_warmth": expected * at_most(at_least("temperature_c", -20), 40),
+    }
+
+
+def _with_slot(hours: DataFrame) -> DataFrame:
+    is_weekend = F.weekday(F.to_date("observed_at")) >= 5
+    return hours.withColumn("slot", F.hour("observed_at") + 24 * is_weekend.cast("int"))
 
 
 def _weekly_rhythms(hours: DataFrame) -> DataFrame:
     """Return every city's every slot: its own totals and the `shared` rhythm at its level."""
-    own = profile_of(hours, ["city", "slot"], _USUAL)
-    levels = own.groupBy("city").agg(*named(level="sum(total_turnover) / sum(samples)"))
+    own = profile_of(hours, _CITY_SLOT, {"turnover": F.col("turnover")})
+    level, total = F.col("level"), F.sum("total_turnover")
+    levels = own.groupBy("city").agg((total / F.sum("samples")).alias("level"))
     rhythm = (
         own.join(levels, "city")
         .groupBy("slot")
-        .agg(*named(factor="try_divide(sum(total_turnover), sum(samples * level))"))
+        .agg(F.try_divide(total, F.sum(F.col("samples") * level)).alias("factor"))
     )
     shared = (
-        levels.selectExpr("*", f"explode(sequence(0, {_SLOTS_PER_WEEK - 1})) AS slot")
-        .join(rhythm, "slot", "left")
-        .select("city", "slot", *named(shared="level * coalesce(factor, 1)"))
+        levels.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
+        # The rhythm has one row for each of the 48 slots.
+        .join(F.broadcast(rhythm), "slot", "left")
+        .select(*_CITY_SLOT, (level * F.coalesce("factor", F.lit(1))).alias("shared"))
     )
-    return with_profile(shared, own, ["city", "slot"], _USUAL)
+    return with_profile(shared, own, _CITY_SLOT)

@@ -1,28 +1,33 @@
 """The shape that the learnt models share: a table of usual values and one linear formula.
 
 The table grows with the stations or cities, so it is aggregated and joined like any other. The
-formula has a handful of weights, is fitted by MLlib, and scores as a plain SQL expression.
+formula has a handful of weights, is fitted by MLlib, and scores as a plain column expression.
 """
 
 import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Self
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise.errors import NotLoadedError
-from dockwise.functions.sql import computed, literal, named
+from dockwise.functions.columns import or_zero
 from dockwise.runtime import cached
 from dockwise.warehouse.files import Folder
 
 # Just enough of a ridge to keep constant or repeated features from making the fit singular.
 _RIDGE = 1e-5
 
+# Numeric columns by name.
+Features = Mapping[str, Column]
+
 
 @dataclass(frozen=True)
 class Formula:
@@ -31,10 +36,10 @@ class Formula:
     intercept: float
     weights: dict[str, float]
 
-    def of(self, features: Mapping[str, str]) -> str:
-        """The formula as SQL, given each feature's expression."""
-        terms = (f"{literal(w)} * double({features[name]})" for name, w in self.weights.items())
-        return f"({' + '.join([literal(self.intercept), *terms])})"
+    def of(self, features: Features) -> Column:
+        """The formula's value for each row."""
+        terms = (weight * features[name] for name, weight in self.weights.items())
+        return sum(terms, start=F.lit(self.intercept))
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,7 @@ class Model:
         Folder(self.profile.sparkSession, folder).create_text("model.json", json.dumps(content))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Model":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a saved model."""
         files = Folder(spark, folder)
         if not files.has("model.json"):
@@ -66,34 +71,35 @@ class Model:
         return cls(content["predicts"], profile, Formula(**content["formula"]))
 
 
-def profile_of(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+def profile_of(rows: DataFrame, keys: Sequence[str], values: Features) -> DataFrame:
     """Return the number of `samples` and each value's `total_<name>` per key."""
-    totals = {f"total_{name}": f"sum(double({sql}))" for name, sql in values.items()}
-    return rows.groupBy(*keys).agg(*named(samples="count(*)", **totals))
+    totals = (F.sum(value.cast("double")).alias(f"total_{name}") for name, value in values.items())
+    return rows.groupBy(*keys).agg(F.count("*").alias("samples"), *totals)
+
+
+def with_profile(rows: DataFrame, profile: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the profile's counts and totals, 0 for a key that it has not seen."""
+    figures = {name: or_zero(name) for name in profile.columns if name not in keys}
+    return rows.join(profile, list(keys), "left").withColumns(figures)
 
 
-def with_profile(
-    rows: DataFrame,
-    profile: DataFrame,
-    keys: Sequence[str],
-    values: Mapping[str, str],
-    leave_out_self: bool = False,
+def with_profile_of_others(
+    rows: DataFrame, keys: Sequence[str], values: Features, profile: DataFrame | None = None
 ) -> DataFrame:
-    """Add the profile's counts and totals, 0 for a key that it has not seen.
+    """Add the counts and totals of the key's other rows, from a `profile` that includes them all.
 
-    Rows that the profile was made from must leave themselves out, or a formula fitted on them
-    would find its label among its features.
+    If a row were left in its own totals, a formula fitted on it would find the label among the
+    features.
     """
-    own = {"samples": "1", **{f"total_{name}": f"double({sql})" for name, sql in values.items()}}
-    known = {
-        name: f"{name} - {share}" if leave_out_self else f"coalesce({name}, 0)"
-        for name, share in own.items()
-    }
-    return rows.join(profile, list(keys), "left").withColumns(computed(**known))
+    if profile is None:
+        profile = profile_of(rows, keys, values).hint("rebalance")
+    own = {"samples": F.lit(1), **{f"total_{name}": value for name, value in values.items()}}
+    others = {name: F.col(name) - share for name, share in own.items()}
+    return rows.join(profile, list(keys)).withColumns(others)
 
 
-def fit_least_squares(rows: DataFrame, features: Mapping[str, str], label: str) -> Formula:
-    """Fit a number in one pass over the rows. Without rows, the formula is 0."""
+def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> Formula:
+    """Fit a number in one pass over the rows. If it never varies, the formula is that number."""
     with cached(_examples(rows, features, label)) as examples:
         size, total, varies = _label_summary(examples)
         if not varies:
@@ -101,7 +107,7 @@ def fit_least_squares(rows: DataFrame, features: Mapping[str, str], label: str)
         return _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, features)
 
 
-def fit_log_odds(rows: DataFrame, features: Mapping[str, str], label: str) -> Formula:
+def fit_log_odds(rows: DataFrame, features: Features, label: Column) -> Formula:
     """Fit the log-odds of a condition. If it never varies, the formula is its smoothed rate."""
     with cached(_examples(rows, features, label)) as examples:
         size, total, varies = _label_summary(examples)
@@ -110,17 +116,17 @@ def fit_log_odds(rows: DataFrame, features: Mapping[str, str], label: str) -> Fo
         return _fit(LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-5), examples, features)
 
 
-def _examples(rows: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
-    values = ", ".join(f"double({sql})" for sql in features.values())
-    return rows.select(*named(label=f"double({label})", features=f"array({values})"))
+def _examples(rows: DataFrame, features: Features, label: Column) -> DataFrame:
+    values = F.array(*(feature.cast("double") for feature in features.values()))
+    return rows.select(label.cast("double").alias("label"), values.alias("features"))
 
 
 def _label_summary(examples: DataFrame) -> tuple[int, float, bool]:
-    summary = ("count(*)", "coalesce(sum(label), 0)", "min(label) < max(label)")
-    return examples.selectExpr(*summary).first()
+    varies = F.min("label") < F.max("label")
+    return examples.agg(F.count("*"), or_zero(F.sum("label")), varies).first()
 
 
-def _fit(estimator, examples: DataFrame, features: Mapping[str, str]) -> Formula:
+def _fit(estimator: Estimator, examples: DataFrame, features: Features) -> Formula:
     fitted = estimator.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
     return Formula(fitted.intercept, weights)

@@ -6,73 +6,44 @@ itself, so a new poll is scored without its history. Unseen stations fall back o
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, MAX_POLL_GAP, MIN_POLL_GAP
+from dockwise.config import LOCAL_ZONE, MAX_POLL_GAP, MIN_POLL_GAP
 from dockwise.functions import clock, demand
-from dockwise.functions.availability import IN_SERVICE
-from dockwise.functions.sql import computed, literal, named
-from dockwise.models.linear import Model, fit_least_squares, fit_log_odds, profile_of, with_profile
+from dockwise.functions.availability import in_service
+from dockwise.functions.columns import at_least, or_zero
+from dockwise.models.linear import (
+    Features,
+    Model,
+    fit_least_squares,
+    fit_log_odds,
+    profile_of,
+    with_profile,
+    with_profile_of_others,
+)
 from dockwise.operators.sequences import with_next
 from dockwise.runtime import cut_lineage
 from dockwise.transforms.weather import HOUR_KEY
 
 _SLOT = ("station_id", "weekend", "hour")
-_CHANGE = "(double(next_bikes) - available_bikes)"
-_USUAL = {
-    "bikes": "available_bikes",
-    "change": _CHANGE,
-    "square": f"pow({_CHANGE}, 2)",
-    "emptied": "next_bikes = 0",
-}
-
-# One made-up sample in each denominator pulls thin profiles toward "nothing happens".
-_DRIFT = "(total_change / (samples + 1))"
-_PULL = "((total_bikes - samples * available_bikes) / (samples + 1))"
-_SPREAD = f"sqrt((greatest(total_square - total_change * {_DRIFT}, 0) + 2) / (samples + 1))"
-_BIKES = "greatest(double(available_bikes), 0)"
-_DOCKS = "greatest(double(available_docks), 0)"
-_POSSIBLE_DRIFT = f"least(greatest({_DRIFT}, -{_BIKES}), {_DOCKS})"
-
-_BIKES_FEATURES = {
-    "drift": _DRIFT,
-    "possible_drift": _POSSIBLE_DRIFT,
-    "drift_in_rain": f"{_POSSIBLE_DRIFT} * rain",
-    "drift_out_of_service": f"if({IN_SERVICE}, 0, {_POSSIBLE_DRIFT})",
-    "pull": _PULL,
-    "pull_when_busy": f"{_PULL} * ln({_SPREAD})",
-    "near_empty": f"{_SPREAD} * exp(-{_BIKES} / {_SPREAD})",
-    "near_full": f"{_SPREAD} * exp(-{_DOCKS} / {_SPREAD})",
-}
-_RISK_FEATURES = {
-    "bikes": f"ln(1 + {_BIKES})",
-    "margin": f"asinh(({_BIKES} + {_DRIFT}) / {_SPREAD})",
-    "usual_next_bikes": f"ln(1 + greatest({_BIKES} + {_PULL} + {_DRIFT}, 0))",
-    "usually_empties": "ln((total_emptied + 0.1) / (samples + 2))",
-    "spread": f"ln({_SPREAD})",
-    "rain": "rain",
-    "out_of_service": f"NOT {IN_SERVICE}",
-}
 
 
 def with_context(
     readings: DataFrame, stations: DataFrame, weather: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Add the calendar and the `rain`, taken as none for unlisted stations and missing hours."""
-    calendar = computed(
-        weekend=clock.is_weekend("snapshot_at", zone),
-        hour=clock.hour_of_day("snapshot_at", zone),
-        observed_at=clock.local_hour("snapshot_at", zone),
-    )
+    calendar = {"weekend": F.weekday(F.to_date("observed_at")) >= 5, "hour": F.hour("observed_at")}
     rainy_hours = weather.where("precipitation_mm > 0").select(
-        *HOUR_KEY, *named(rain=demand.capped_rain("precipitation_mm", DEFAULT_RULE))
+        *HOUR_KEY, demand.capped_rain("precipitation_mm").alias("rain")
     )
     return (
-        readings.withColumns(calendar)
+        readings.withColumn("observed_at", clock.local_hour("snapshot_at", zone))
         .join(stations.select("station_id", "city"), "station_id", "left")
         .join(rainy_hours, list(HOUR_KEY), "left")
-        .withColumns(computed(rain="coalesce(rain, 0)"))
+        .withColumns(calendar | {"rain": or_zero("rain")})
     )
 
 
@@ -81,7 +52,7 @@ def poll_pairs(readings: DataFrame, stations: DataFrame, weather: DataFrame) ->
     gap = clock.micros_between("snapshot_at", "next_snapshot_at")
     pairs = (
         with_next(readings, ["station_id"], "snapshot_at", ["available_bikes"], within=MAX_POLL_GAP)
-        .where(f"{gap} >= {clock.micros(MIN_POLL_GAP)}")
+        .where(gap >= clock.micros(MIN_POLL_GAP))
         .withColumnRenamed("next_available_bikes", "next_bikes")
     )
     return with_context(pairs, stations, weather)
@@ -89,37 +60,109 @@ def poll_pairs(readings: DataFrame, stations: DataFrame, weather: DataFrame) ->
 
 def split_at(readings: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
     """Return the readings before the cut, to learn from, and those from the cut on."""
-    is_past = f"snapshot_at < {literal(cut)}"
-    return readings.where(is_past), readings.where(f"NOT {is_past}")
+    is_past = F.col("snapshot_at") < clock.instant_of(cut)
+    return readings.where(is_past), readings.where(~is_past)
 
 
 def train_bikes(pairs: DataFrame) -> Model:
     """Learn the change in bikes from poll pairs."""
     profile, examples = _learn_profile(pairs)
-    return Model("predicted_bikes", profile, fit_least_squares(examples, _BIKES_FEATURES, _CHANGE))
+    formula = fit_least_squares(examples, _bikes_features(), _change())
+    return Model("predicted_bikes", profile, formula)
 
 
 def predict_bikes(model: Model, readings: DataFrame) -> DataFrame:
     """Add `predicted_bikes` to readings with their context."""
-    expected = f"available_bikes + {model.formula.of(_BIKES_FEATURES)}"
-    known = with_profile(readings, model.profile, _SLOT, _USUAL)
-    return known.select(*readings.columns, *named(predicted_bikes=f"greatest({expected}, 0)"))
+    expected = at_least(F.col("available_bikes") + model.formula.of(_bikes_features()), 0)
+    known = with_profile(readings, model.profile, _SLOT)
+    return known.select(*readings.columns, expected.alias("predicted_bikes"))
 
 
 def train_empty_risk(pairs: DataFrame) -> Model:
     """Learn the odds that a station with bikes runs out, from poll pairs."""
     profile, examples = _learn_profile(pairs)
     stocked = examples.where("available_bikes > 0")
-    return Model("risk", profile, fit_log_odds(stocked, _RISK_FEATURES, "next_bikes = 0"))
+    return Model("risk", profile, fit_log_odds(stocked, _risk_features(), _emptied()))
 
 
 def predict_empty_risk(model: Model, readings: DataFrame) -> DataFrame:
     """Add the `risk` of running out to those readings, with their context, that have bikes."""
-    risk = f"1 / (1 + exp(-{model.formula.of(_RISK_FEATURES)}))"
-    known = with_profile(readings.where("available_bikes > 0"), model.profile, _SLOT, _USUAL)
-    return known.select(*readings.columns, *named(risk=risk))
+    risk = 1 / (1 + F.exp(-model.formula.of(_risk_features())))
+    known = with_profile(readings.where("available_bikes > 0"), model.profile, _SLOT)
+    return known.select(*readings.columns, risk.alias("risk"))
+
+
+def _change() -> Column:
+    return F.col("next_bikes").cast("double") - F.col("available_bikes")
+
+
+def _emptied() -> Column:
+    return (F.col("next_bikes") == 0).cast("int")
 
 
 def _learn_profile(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    profile = cut_lineage(profile_of(pairs, _SLOT, _USUAL))
-    return profile, with_profile(pairs, profile, _SLOT, _USUAL, leave_out_self=True)
+    """Return each station's totals per slot, and the pairs beside those of their slot's others."""
+    values = {
+        "bikes": F.col("available_bikes"),
+        "change": _change(),
+        "square": _change() ** 2,
+        "emptied": _emptied(),
+    }
+    profile = cut_lineage(profile_of(pairs, _SLOT, values))
+    return profile, with_profile_of_others(pairs, _SLOT, values, profile)
+
+
+class _Outlook(NamedTuple):
+    """A reading's `bikes` and `docks`, and what its station's profile leads one to expect.
+
+    `drift` is the usual change, `pull` the way back to the usual level, and `spread` how much the
+    change varies.
+    """
+
+    bikes: Column
+    docks: Column
+    drift: Column
+    pull: Column
+    spread: Column
+
+
+def _outlook() -> _Outlook:
+    samples, total_change = F.col("samples"), F.col("total_change")
+    # One more sample in each denominator pulls thin profiles toward "nothing happens".
+    damped = samples + 1
+    drift = total_change / damped
+    return _Outlook(
+        bikes=at_least("available_bikes", 0.0),
+        docks=at_least("available_docks", 0.0),
+        drift=drift,
+        pull=(F.col("total_bikes") - samples * F.col("available_bikes")) / damped,
+        spread=F.sqrt((at_least(F.col("total_square") - total_change * drift, 0) + 2) / damped),
+    )
+
+
+def _bikes_features() -> Features:
+    bikes, docks, drift, pull, spread = _outlook()
+    possible_drift = F.least(F.greatest(drift, -bikes), docks)
+    return {
+        "drift": drift,
+        "possible_drift": possible_drift,
+        "drift_in_rain": possible_drift * F.col("rain"),
+        "drift_out_of_service": F.when(in_service(), 0).otherwise(possible_drift),
+        "pull": pull,
+        "pull_when_busy": pull * F.ln(spread),
+        "near_empty": spread * F.exp(-bikes / spread),
+        "near_full": spread * F.exp(-docks / spread),
+    }
+
+
+def _risk_features() -> Features:
+    bikes, _, drift, pull, spread = _outlook()
+    return {
+        "bikes": F.log1p(bikes),
+        "margin": F.asinh((bikes + drift) / spread),
+        "usual_next_bikes": F.log1p(at_least(bikes + pull + drift, 0)),
+        "usually_empties": F.ln((F.col("total_emptied") + 0.1) / (F.col("samples") + 2)),
+        "spread": F.ln(spread),
+        "rain": F.col("rain"),
+        "out_of_service": (~in_service()).cast("int"),
+    }

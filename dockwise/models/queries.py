@@ -8,8 +8,10 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwise.analytics.weather import hourly_activity
+from dockwise.functions import clock
 from dockwise.models import anomalies, demand, next_poll, usage
 from dockwise.models.linear import Model
 from dockwise.runtime import cut_lineage, scratch_folder
@@ -38,7 +40,11 @@ def _pairs_around(spark: SparkSession, data_dir: str, cut: datetime) -> list[Dat
 
 
 def demand_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the commute bonus and the rain penalty should be in each city, by observed movement."""
+    """What the commute bonus and the rain penalty should be in each city, by observed movement.
+
+    The effects are in bikes per station and poll. They are null for a city whose hours cannot tell
+    them apart, such as one where it never rained.
+    """
     readings, stations, weather = read_tables(spark, data_dir, *_INPUTS)
     return demand.fitted_weights(hourly_activity(readings, stations), weather)
 
@@ -46,14 +52,18 @@ def demand_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_demand_forecast(
     spark: SparkSession, data_dir: str, cut: datetime = LOCAL_CUT, model_dir: str | None = None
 ) -> DataFrame:
-    """A forecast of hourly bike movement per city, from the calendar and the weather."""
+    """A forecast of hourly bike movement per city, from the calendar and the weather.
+
+    It covers every stored forecast hour from the local time `cut` on, beside the observed
+    `turnover` where there is one.
+    """
     readings, stations, weather = read_tables(spark, data_dir, *_INPUTS)
     activity = hourly_activity(readings, stations)
     activity = cut_lineage(activity.select(*HOUR_KEY, "steps", "turnover"))
-    before_cut = f"observed_at < TIMESTAMP_NTZ '{cut.isoformat()}'"
+    before_cut = F.col("observed_at") < clock.wall_time_of(cut)
     model = _saved(spark, demand.train_turnover(activity.where(before_cut), weather), model_dir)
     return (
-        demand.predict_turnover(model, weather.where(f"NOT {before_cut}"))
+        demand.predict_turnover(model, weather.where(~before_cut))
         .join(activity, list(HOUR_KEY), "left")
         .select(*HOUR_KEY, "turnover", "predicted_turnover")
     )
@@ -62,7 +72,10 @@ def city_demand_forecast(
 def station_bikes_forecast(
     spark: SparkSession, data_dir: str, cut: datetime = UTC_CUT, model_dir: str | None = None
 ) -> DataFrame:
-    """A forecast of each station's bikes at the next hourly poll."""
+    """A forecast of each station's bikes at the next hourly poll.
+
+    It covers every reading from the `cut` on that has a next poll, beside the true `next_bikes`.
+    """
     past, held_out = _pairs_around(spark, data_dir, cut)
     model = _saved(spark, next_poll.train_bikes(past), model_dir)
     return next_poll.predict_bikes(model, held_out).select(
@@ -73,7 +86,10 @@ def station_bikes_forecast(
 def empty_risk_model(
     spark: SparkSession, data_dir: str, cut: datetime = UTC_CUT, model_dir: str | None = None
 ) -> DataFrame:
-    """The probability that a station with bikes has none at the next hourly poll."""
+    """The probability that a station with bikes has none at the next hourly poll.
+
+    It covers every such reading from the `cut` on, beside whether the station `became_empty`.
+    """
     past, held_out = _pairs_around(spark, data_dir, cut)
     model = _saved(spark, next_poll.train_empty_risk(past), model_dir)
     return next_poll.predict_empty_risk(model, held_out).selectExpr(
@@ -82,7 +98,11 @@ def empty_risk_model(
 
 
 def station_usage_types(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
-    """Stations grouped by the shape of their working day."""
+    """Stations grouped by the shape of their working day.
+
+    Those near homes drain in the morning and those near work fill. A large `distance` marks a
+    station that fits its group badly.
+    """
     profiles = usage.weekday_profiles(read_table(spark, data_dir, "station_status"))
     return usage.usage_types(profiles, groups)
 
@@ -90,7 +110,11 @@ def station_usage_types(spark: SparkSession, data_dir: str, groups: int = 4) ->
 def learned_station_anomalies(
     spark: SparkSession, data_dir: str, min_score: float = 3
 ) -> DataFrame:
-    """Station-days that habit, weather and neighbours don't explain, the strangest first."""
+    """Station-days that habit, weather and neighbours don't explain, the strangest first.
+
+    The `finding` is 'too_still', as with a frozen feed or jammed docks, 'too_busy', as at an event,
+    'too_empty' or 'too_full'. The `score` is in standard deviations of the station's other days.
+    """
     readings, stations, weather = read_tables(spark, data_dir, *_INPUTS)
     pairs = next_poll.poll_pairs(readings, stations, weather)
     return anomalies.unusual_days(pairs, stations, min_score)

@@ -1,46 +1,49 @@
 """Kinds of station by the shape of their working day, such as homes that drain in the morning."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.config import LOCAL_ZONE
 from dockwise.functions import clock
-from dockwise.functions.sql import computed, named
 from dockwise.runtime import cut_lineage
 
-_HOURS = range(24)
+_HOURS_PER_DAY = 24
 
 
 def weekday_profiles(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Return the mean share of filled docks by local hour, for stations seen at all 24 hours."""
-    by_hour = ", ".join(f"max(if(hour = {hour}, filled, NULL))" for hour in _HOURS)
+    filled = F.col("available_bikes") / F.col("capacity")
+    hourly = (
+        readings.where((F.col("capacity") > 0) & ~clock.is_weekend("snapshot_at", zone))
+        .groupBy("station_id", clock.hour_of_day("snapshot_at", zone).alias("hour"))
+        .agg(F.count("*").alias("readings"), F.avg(filled).alias("filled"))
+    )
+    # A station has at most 24 rows by now.
+    by_hour = F.sort_array(F.collect_list(F.struct("hour", "filled")))
     return (
-        readings.where(f"capacity > 0 AND NOT {clock.is_weekend('snapshot_at', zone)}")
-        .groupBy("station_id", *named(hour=clock.hour_of_day("snapshot_at", zone)))
-        .agg(*named(readings="count(*)", filled="avg(available_bikes / capacity)"))
-        .groupBy("station_id")
-        .agg(*named(readings="sum(readings)", hours="count(*)", profile=f"array({by_hour})"))
-        .where(f"hours = {len(_HOURS)}")
-        .drop("hours")
+        hourly.groupBy("station_id")
+        .agg(F.sum("readings").alias("readings"), by_hour["filled"].alias("profile"))
+        .where(F.array_size("profile") == _HOURS_PER_DAY)
     )
 
 
 def usage_types(profiles: DataFrame, groups: int = 4, seed: int = 1) -> DataFrame:
     """Return each station's k-means group and its distance from that group's mean profile."""
-    profiles = cut_lineage(profiles)
-    if groups == 1 or profiles.isEmpty():
-        typed = cut_lineage(profiles.withColumns(computed(usage_type="0")))
+    points = cut_lineage(profiles).withColumn("features", array_to_vector(F.col("profile")))
+    if groups == 1 or points.isEmpty():
+        typed = cut_lineage(points.withColumn("usage_type", F.lit(0)))
     else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         k_means = KMeans(k=groups, seed=seed, maxIter=100, predictionCol="usage_type")
         typed = k_means.fit(points).transform(points)
 
-    mean = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
-    centres = typed.groupBy("usage_type").agg(*named(centre=f"array({mean})"))
-    squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in _HOURS)
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    centres = typed.groupBy("usage_type").agg(mean.alias("centre"))
+    squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # There are at most `groups` centres.
     return typed.join(F.broadcast(centres), "usage_type").select(
-        "station_id", "readings", "usage_type", *named(distance=f"sqrt({squares})")
+        "station_id", "readings", "usage_type", distance.alias("distance")
     )

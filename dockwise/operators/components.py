@@ -13,8 +13,8 @@ from itertools import batched, count
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dockwise.functions.sql import named
 from dockwise.runtime import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,27 +26,27 @@ _BATCHES_PER_MERGE = 100
 def connected_components(edges: DataFrame, locality: str) -> DataFrame:
     """Return every `node` of the string edges `a`-`b` with one node of its `component`.
 
-    `locality` is an expression that tends to be equal within a component. It only affects speed:
+    `locality` names a column that tends to be equal within a component. It only affects speed:
     a component whose edges meet in one task is settled in the first pass.
     """
-    shares = edges.select("a", "b", *named(share=locality)).hint("rebalance", "share").drop("share")
+    shares = edges.hint("rebalance", locality).select("a", "b")
     passes = []
     for seed in count():
         merged = shares.mapInPandas(partial(_contract, seed=seed), "node string, root string")
         roots = cut_lineage(merged)
-        labels = roots.groupBy("node").agg(*named(component="min(root)"))
+        labels = roots.groupBy("node").agg(F.min("root").alias("component"))
         passes.append(labels)
         disputed = roots.join(labels, "node").where("root != component")
-        rest = cut_lineage(disputed.selectExpr("root AS a", "component AS b").distinct())
+        rest = cut_lineage(disputed.select("root", "component").toDF("a", "b").distinct())
         if rest.isEmpty():
             break
         shares = rest.union(rest.select("b", "a")).hint("rebalance", "a")
 
     components = passes.pop()
     for labels in reversed(passes):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = labels.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
+        later = components.toDF("component", "final")
+        components = labels.join(later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
         )
     return components
 

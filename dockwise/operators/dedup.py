@@ -3,26 +3,27 @@
 These are aggregates, so the copies of a hot key collapse in every task before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dockwise.functions.sql import named
+from dockwise.functions.columns import ColumnOrName
 
 
-def keep_first(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def keep_first(frame: DataFrame, key: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Keep the row with the least `order` per key. Rows that tie must be copies."""
-    return _pick("min_by", frame, key, order)
+    return _pick(frame, key, lambda name: F.min_by(name, order))
 
 
-def keep_last(frame: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def keep_last(frame: DataFrame, key: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Keep the row with the greatest `order` per key. Rows that tie must be copies."""
-    return _pick("max_by", frame, key, order)
+    return _pick(frame, key, lambda name: F.max_by(name, order))
 
 
-def _pick(aggregate: str, frame: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def _pick(frame: DataFrame, key: Sequence[str], winner: Callable[[str], Column]) -> DataFrame:
     # One aggregate per column lets Catalyst prune columns, and hash them if all are fixed-width.
-    picks = {name: f"{aggregate}(`{name}`, {order})" for name in frame.columns if name not in key}
+    picks = [winner(name).alias(name) for name in frame.columns if name not in key]
     if not picks:
         return frame.distinct()
-    return frame.groupBy(*key).agg(*named(**picks)).select(*frame.columns)
+    return frame.groupBy(*key).agg(*picks).select(*frame.columns)

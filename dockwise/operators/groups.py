@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from dockwise.functions.sql import named
+from dockwise.functions.columns import aliased
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates over the rows with the same non-null keys.
 
     A window would hold a whole group in one task. Adaptive execution can split this join instead,
     but only if both sides come straight from a shuffle, which the rebalance sees to.
     """
-    totals = rows.groupBy(*keys).agg(*named(**aggregates)).hint("rebalance")
+    totals = rows.groupBy(*keys).agg(*aliased(aggregates)).hint("rebalance")
     return rows.join(totals, list(keys))

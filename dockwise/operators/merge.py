@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from dockwise.functions.sql import named
+from pyspark.sql import functions as F
 
 
 def unseen(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -12,22 +11,17 @@ def unseen(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return batch.join(stored.select(*key), list(key), "left_anti")
 
 
-def pair_up(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return every key with its `stored` and its `incoming` row as structs, null where absent."""
-    row = f"struct({', '.join(stored.columns)})"
-    return stored.select(*key, *named(stored=row)).join(
-        batch.select(*key, *named(incoming=row)), list(key), "full"
-    )
-
-
 def upsert(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:
-    """Return the stored rows with the batch inserted or written over them.
+    """Return the stored rows with the batch inserted or written over them, in one full join.
 
     A stored row survives only if its `version` column is greater than the incoming one, which
     makes an old batch harmless when it is delivered again.
     """
-    outdated = f"stored.{version} > incoming.{version}" if version else "false"
-    winner = f"if(incoming IS NULL OR {outdated}, stored, incoming)"
-    return pair_up(stored, batch, key).select(*named(winner=winner)).select("winner.*")
+    row, old, new = F.struct(*stored.columns), F.col("_old"), F.col("_new")
+    paired = stored.select(*key, row.alias("_old")).join(
+        batch.select(*key, row.alias("_new")), list(key), "full"
+    )
+    stays = new.isNull() | (old[version] > new[version]) if version else new.isNull()
+    return paired.select(F.when(stays, old).otherwise(new).alias("winner")).select("winner.*")

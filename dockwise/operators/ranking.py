@@ -2,51 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from dockwise.functions.sql import computed, named
+from dockwise.functions.columns import ColumnOrName
 from dockwise.runtime import cut_lineage
 
 
-def number_rows(frame: DataFrame, *order: str | Column) -> DataFrame:
+def number_rows(frame: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Sort by a unique order and add `position`, counted from 1 over the whole table.
 
     The sorted ranges are checkpointed, so that their sizes and their rows come from the same
     sort even if tasks are retried. Only one count per partition is collected.
     """
-    places = computed(_part="spark_partition_id()", _row="monotonically_increasing_id()")
+    places = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     ranges = cut_lineage(frame.orderBy(*order).withColumns(places))
-    sizes = sorted(ranges.groupBy("_part").agg(*named(first="min(_row)", n="count(*)")).collect())
+    sizes = sorted(ranges.groupBy("_part").agg(F.min("_row"), F.count("*")).collect())
 
     shifts = [0] * (sizes[-1]["_part"] + 1 if sizes else 1)
     position = 1
     for part, first_row, size in sizes:
         shifts[part] = position - first_row
         position += size
-    shift = f"array({', '.join(f'{each}L' for each in shifts)})[_part]"
-    return ranges.withColumns(computed(position=f"_row + {shift}")).drop(*places)
+    # Sent as one text, since a list would take a call into the JVM for each partition.
+    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_part")]
+    return ranges.withColumn("position", F.col("_row") + shift).drop(*places)
 
 
-def top_rows(frame: DataFrame, keys: Sequence[str], order: str, size: int) -> DataFrame:
+def top_rows(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], size: int
+) -> DataFrame:
     """Keep the first `size` rows of each group by a unique order, with their `position`.
 
     Catalyst turns the filter into a limit that every task applies before the shuffle.
     """
-    groups = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    position = f"row_number() OVER ({groups} ORDER BY {order})"
-    return frame.withColumns(computed(position=position)).where(f"position <= {int(size)}")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("position", position).where(F.col("position") <= size)
 
 
-def rank_by_count(frame: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
+def rank_by_count(frame: DataFrame, keys: Sequence[str], score: Column, name: str) -> DataFrame:
     """Add the rank of a whole-number score in its group, highest first, ties sharing a rank.
 
     Only the group's distinct scores are sorted. Those are few however large the group is.
     """
-    scored = frame.withColumns(computed(_score=score))
-    at_least = f"sum(count) OVER (PARTITION BY {', '.join(keys)} ORDER BY _score DESC)"
-    ranks = (
-        scored.groupBy(*keys, "_score")
-        .count()
-        .select(*keys, "_score", *named(**{name: f"int({at_least} - count + 1)"}))
-    )
+    scored = frame.withColumn("_score", score)
+    at_or_above = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("_score")))
+    rank = (at_or_above - F.col("count") + 1).cast("int")
+    ranks = scored.groupBy(*keys, "_score").count().select(*keys, "_score", rank.alias(name))
     return scored.join(ranks, [*keys, "_score"]).select(*frame.columns, name)

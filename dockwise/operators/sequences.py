@@ -5,20 +5,17 @@ neighbours is either copied in, if the reach is bounded, or settled in a second
 only a few rows per slice. Times must be unique within a key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from dockwise.functions import clock
-from dockwise.functions.sql import computed, named
+from dockwise.functions.columns import ColumnOrName, aliased, as_column, or_zero
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
 def with_previous(
@@ -33,10 +30,10 @@ def with_previous(
 
     They are null if there is no such row, or if it lies further back than `within`.
     """
-    shifts = {f"previous_{name}": name for name in (time, *columns)}
+    sources = {f"previous_{name}": name for name in (time, *columns)}
     if within is None:
-        return _shift(frame, keys, time, shifts, -offset)
-    return _shift_within(frame, keys, time, shifts, -offset, within)
+        return _lead(frame, keys, time, sources, -offset)
+    return _lead_within(frame, keys, time, sources, -offset, within)
 
 
 def with_next(
@@ -48,59 +45,58 @@ def with_next(
     offset: int = 1,
 ) -> DataFrame:
     """Add `next_<name>` columns: `with_previous` looking forward."""
-    shifts = {f"next_{name}": name for name in (time, *columns)}
+    sources = {f"next_{name}": name for name in (time, *columns)}
     if within is None:
-        return _shift(frame, keys, time, shifts, offset)
-    return _shift_within(frame, keys, time, shifts, offset, within)
+        return _lead(frame, keys, time, sources, offset)
+    return _lead_within(frame, keys, time, sources, offset, within)
 
 
-def _shift_within(
+def _lead_within(
     frame: DataFrame,
     keys: Sequence[str],
     time: str,
-    shifts: dict[str, str],
+    sources: Mapping[str, str],
     offset: int,
     within: timedelta,
 ) -> DataFrame:
     """One shuffle: rows near the edge of a day are copied into the day that may look at them."""
     seen_from = clock.shifted(time, -within if offset > 0 else within)
-    days = f"sequence({clock.period(time, clock.DAY)}, {clock.period(seen_from, clock.DAY)})"
-    in_day = _over([*keys, "_day"], time)
-    gap = clock.micros_between(time, f"lead({time}, {offset}) {in_day}")
-    near = f"abs({gap}) <= {clock.micros(within)}"
-    values = {
-        new: f"if({near}, lead({old}, {offset}) {in_day}, NULL)" for new, old in shifts.items()
-    }
+    days = F.sequence(clock.period(time, clock.DAY), clock.period(seen_from, clock.DAY))
+    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    gap = clock.micros_between(time, F.lead(time, offset).over(in_day))
+    near = F.abs(gap) <= clock.micros(within)
+    values = {new: F.when(near, F.lead(old, offset).over(in_day)) for new, old in sources.items()}
     return (
-        frame.selectExpr("*", f"posexplode({days}) AS (_copy, _day)")
-        .withColumns(computed(**values))
+        frame.select("*", F.posexplode(days).alias("_copy", "_day"))
+        .withColumns(values)
         .where("_copy = 0")
         .drop("_copy", "_day")
     )
 
 
-def _shift(
-    frame: DataFrame, keys: Sequence[str], time: str, shifts: dict[str, str], offset: int
+def _lead(
+    frame: DataFrame, keys: Sequence[str], time: str, sources: Mapping[str, str], offset: int
 ) -> DataFrame:
     """Two shuffles: inside each day, then along the first and last rows of the key's days."""
-    in_day = _over([*keys, "_day"], time)
-    along_edges = _over([*keys, "if(_looks_out OR _is_seen, NULL, _day)"], time)
-    inside = {new: f"lead({old}, {offset}) {in_day}" for new, old in shifts.items()}
+    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    inside = {new: F.lead(old, offset).over(in_day) for new, old in sources.items()}
+    edges = {
+        "_looks_out": F.lead(time, offset).over(in_day).isNull(),
+        "_is_seen": F.lag(time, offset).over(in_day).isNull(),
+    }
+
+    looks_out = F.col("_looks_out")
+    day_unless_edge = F.when(~(looks_out | F.col("_is_seen")), F.col("_day"))
+    along_edges = Window.partitionBy(*keys, day_unless_edge).orderBy(time)
     across = {
-        new: f"if(_looks_out, lead({old}, {offset}) {along_edges}, {new})"
-        for new, old in shifts.items()
+        new: F.when(looks_out, F.lead(old, offset).over(along_edges)).otherwise(F.col(new))
+        for new, old in sources.items()
     }
     return (
-        frame.withColumns(computed(_day=clock.period(time, clock.DAY)))
-        .withColumns(
-            computed(
-                _looks_out=f"lead({time}, {offset}) {in_day} IS NULL",
-                _is_seen=f"lead({time}, {-offset}) {in_day} IS NULL",
-                **inside,
-            )
-        )
-        .withColumns(computed(**across))
-        .drop("_day", "_looks_out", "_is_seen")
+        frame.withColumn("_day", clock.period(time, clock.DAY))
+        .withColumns(edges | inside)
+        .withColumns(across)
+        .drop("_day", *edges)
     )
 
 
@@ -108,33 +104,33 @@ def runs(
     frame: DataFrame,
     keys: Sequence[str],
     time: str,
-    value: str,
-    keep: str = "true",
+    value: ColumnOrName,
+    keep: Column | None = None,
     max_gap: timedelta | None = None,
 ) -> DataFrame:
-    """Return each longest stretch of a key's consecutive rows with an equal `value` expression.
+    """Return each longest stretch of a key's consecutive rows with an equal `value`.
 
     Null equals null, and a pause over `max_gap` ends a run. The columns are the keys, `value`,
     `first_at`, `last_at`, `length`, and `next_at` and `next_value` of the row that follows the
     run, however late. `keep` filters on those, and spares the second shuffle what it can.
     """
-    rows = frame.select(
+    keep = F.lit(True) if keep is None else keep
+    single_rows = frame.select(
         *keys,
-        *named(
-            _day=clock.period(time, clock.DAY),
-            value=value,
-            first_at=time,
-            last_at=time,
-            length="1L",
-            next_at="timestamp(NULL)",
-            next_value="NULL",
-        ),
+        clock.period(time, clock.DAY).alias("_day"),
+        as_column(value).alias("value"),
+        F.col(time).alias("first_at"),
+        F.col(time).alias("last_at"),
+        F.lit(1).alias("length"),
+        F.lit(None).cast("timestamp").alias("next_at"),
+        F.lit(None).alias("next_value"),
     )
-    # Only the first and the last run of a day can continue in another day.
+    # Only the first and the last run of a day can continue in another day. They meet under a null.
+    day = F.col("_day")
     daily = (
-        _join_pieces(rows, [*keys, "_day"], max_gap)
-        .withColumns(computed(_day="if(_is_first OR next_at IS NULL, NULL, _day)"))
-        .where(f"_day IS NULL OR ({keep})")
+        _join_pieces(single_rows, [*keys, "_day"], max_gap)
+        .withColumn("_day", F.when(~F.col("_is_first") & F.isnotnull("next_at"), day))
+        .where(day.isNull() | keep)
     )
     return _join_pieces(daily, [*keys, "_day"], max_gap).where(keep).drop("_day", "_is_first")
 
@@ -142,32 +138,38 @@ def runs(
 def _join_pieces(
     pieces: DataFrame, partition: Sequence[str], max_gap: timedelta | None
 ) -> DataFrame:
-    """Merge neighbouring pieces of one run. A piece that knows its `next_at` has ended already."""
-    ordered, so_far = _over(partition, "first_at"), _over(partition, "first_at", _SO_FAR)
-    goes_on = "next_at IS NULL AND _after IS NOT NULL AND value <=> _after_value"
+    """Merge neighbouring pieces of one run. A piece that knows its `next_at` has ended already.
+
+    Only each run's last piece is kept. Its start and length follow from the piece kept before it,
+    so one sort does the work of a window and an aggregation.
+    """
+    ordered = Window.partitionBy(*partition).orderBy("first_at")
+    so_far = ordered.rowsBetween(*_SO_FAR)
+    goes_on = (
+        F.isnull("next_at") & F.isnotnull("_after") & F.equal_null("value", "_after_value")
+    )
     if max_gap is not None:
-        goes_on += f" AND {clock.micros_between('last_at', '_after')} <= {clock.micros(max_gap)}"
+        goes_on &= clock.micros_between("last_at", "_after") <= clock.micros(max_gap)
+    total_before = F.lag("_total").over(ordered)
     return (
         pieces.withColumns(
-            computed(
-                _after=f"lead(first_at) {ordered}",
-                _after_value=f"lead(value) {ordered}",
-                _total=f"sum(length) {so_far}",
-                _opening=f"min(first_at) {so_far}",
-            )
+            {
+                "_after": F.lead("first_at").over(ordered),
+                "_after_value": F.lead("value").over(ordered),
+                "_total": F.sum("length").over(so_far),
+                "_opening": F.min("first_at").over(so_far),
+            }
         )
-        .where(f"NOT ({goes_on})")
+        .where(~goes_on)
         .select(
             *partition,
             "value",
-            *named(
-                first_at=f"coalesce(lag(_after) {ordered}, _opening)",
-                last_at="last_at",
-                length=f"_total - coalesce(lag(_total) {ordered}, 0)",
-                next_at="coalesce(next_at, _after)",
-                next_value="if(next_at IS NULL, _after_value, next_value)",
-                _is_first=f"lag(_total) {ordered} IS NULL",
-            ),
+            F.coalesce(F.lag("_after").over(ordered), "_opening").alias("first_at"),
+            "last_at",
+            (F.col("_total") - or_zero(total_before)).alias("length"),
+            F.coalesce("next_at", "_after").alias("next_at"),
+            F.nvl2("next_at", "next_value", "_after_value").alias("next_value"),
+            F.isnull(total_before).alias("_is_first"),
         )
     )
 
@@ -175,33 +177,31 @@ def _join_pieces(
 def with_earlier(
     frame: DataFrame,
     keys: Sequence[str],
-    order: str,
-    block: str,
-    sums: dict[str, str] | None = None,
-    maxima: dict[str, str] | None = None,
+    order: Sequence[ColumnOrName],
+    block: Column,
+    sums: Mapping[str, ColumnOrName] | None = None,
+    maxima: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
     """Add sums (0 if none) and maxima (null if none) over all earlier rows of a non-null key.
 
-    `block` is an expression that never decreases along `order`. Each block is scanned on its
-    own and starts from the totals of the blocks before it.
+    `block` must never decrease along `order`. Each block is scanned on its own and starts from
+    the totals of the blocks before it.
     """
-    earlier_blocks = _over(keys, "_block", _BEFORE)
-    earlier_rows = _over([*keys, "_block"], order, _BEFORE)
-    totals, starts, results = {}, {}, {}
-    for name, sql in (sums or {}).items():
-        totals[f"_{name}"], starts[f"_{name}"] = f"sum({sql})", f"sum(_{name}) {earlier_blocks}"
-        results[name] = f"coalesce(_{name}, 0) + coalesce(sum({sql}) {earlier_rows}, 0)"
-    for name, sql in (maxima or {}).items():
-        totals[f"_{name}"], starts[f"_{name}"] = f"max({sql})", f"max(_{name}) {earlier_blocks}"
-        results[name] = f"greatest(_{name}, max({sql}) {earlier_rows})"
-
-    rows = frame.withColumns(computed(_block=block))
-    carried = rows.groupBy(*keys, "_block").agg(*named(**totals)).withColumns(computed(**starts))
-    return (
-        rows.join(carried, [*keys, "_block"])
-        .withColumns(computed(**results))
-        .drop("_block", *totals)
-    )
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*_BEFORE)
+    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*_BEFORE)
+    block_totals, carried, results = {}, {}, {}
+    for name, value in (sums or {}).items():
+        block_totals[f"_{name}"] = F.sum(value)
+        carried[f"_{name}"] = F.sum(f"_{name}").over(earlier_blocks)
+        results[name] = or_zero(f"_{name}") + or_zero(F.sum(value).over(earlier_rows))
+    for name, value in (maxima or {}).items():
+        block_totals[f"_{name}"] = F.max(value)
+        carried[f"_{name}"] = F.max(f"_{name}").over(earlier_blocks)
+        results[name] = F.greatest(f"_{name}", F.max(value).over(earlier_rows))
+
+    rows = frame.withColumn("_block", block)
+    starts = rows.groupBy(*keys, "_block").agg(*aliased(block_totals)).withColumns(carried)
+    return rows.join(starts, [*keys, "_block"]).withColumns(results).drop("_block", *carried)
 
 
 def with_trailing_max(
@@ -212,18 +212,19 @@ def with_trailing_max(
     With time cut into blocks of one span, such a window is the head of the row's own block plus
     the tail of the block before. Both are running maxima, so the work is linear in the rows.
     """
-    block = [*keys, "_block"]
-    head = f"max(if(_ahead = 0, {value}, NULL)) {_over(block, '_offset', _SO_FAR)}"
-    tail = f"max(if(_ahead = 1, {value}, NULL)) {_over(block, '_offset DESC, _ahead', _SO_FAR)}"
+    ahead, block = F.col("_ahead"), Window.partitionBy(*keys, "_block")
+    forward = block.orderBy("_offset").rowsBetween(*_SO_FAR)
+    backward = block.orderBy(F.desc("_offset"), ahead).rowsBetween(*_SO_FAR)
+    head = F.max(F.when(ahead == 0, F.col(value))).over(forward)
+    tail = F.max(F.when(ahead == 1, F.col(value))).over(backward)
+    places = {
+        "_block": clock.period(time, span) + ahead,
+        "_offset": F.pmod(F.unix_micros(time), clock.micros(span)),
+    }
     return (
-        frame.selectExpr("*", "explode(array(0, 1)) AS _ahead")
-        .withColumns(
-            computed(
-                _block=f"{clock.period(time, span)} + _ahead",
-                _offset=f"pmod(unix_micros({time}), {clock.micros(span)})",
-            )
-        )
-        .withColumns(computed(**{name: f"greatest({head}, {tail})"}))
-        .where("_ahead = 0")
-        .drop("_ahead", "_block", "_offset")
+        frame.withColumn("_ahead", F.explode(F.lit([0, 1])))
+        .withColumns(places)
+        .withColumn(name, F.greatest(head, tail))
+        .where(ahead == 0)
+        .drop("_ahead", *places)
     )

@@ -3,12 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.analytics import live
 from dockwise.analytics.marts import demand_series
 from dockwise.config import DASHBOARD_CITY
-from dockwise.functions.sql import computed
-from dockwise.runtime import concurrently, cut_lineage
+from dockwise.runtime import concurrently
 from dockwise.warehouse.catalog import Warehouse
 from dockwise.warehouse.table import TableSpec
 
@@ -57,15 +57,15 @@ def refresh_dashboard(
     city: str = DASHBOARD_CITY,
 ) -> DataFrame:
     """Write the datasets of the newest poll and of one city, and return the labelled headline."""
-    view = cut_lineage(live.live_readings(readings, stations, per_network=False))
+    view = live.newest_poll(readings, stations)
     datasets = [
         (MAP_POINTS, live.map_points(view)),
-        (FEWEST_BIKES, live.fewest_bikes(view, per_network=False)),
+        (FEWEST_BIKES, live.fewest_bikes(view, live.ALL_NETWORKS)),
         (DEMAND_SERIES, demand_series(weather, city).orderBy("observed_at")),
     ]
     concurrently(
         warehouse.spark, *(partial(warehouse[spec].overwrite, rows) for spec, rows in datasets)
     )
     forecast_hours = warehouse[DEMAND_SERIES].read().count()
-    headline = live.with_labels(live.headline_figures(view, per_network=False))
-    return headline.withColumns(computed(forecast_hours=f"{forecast_hours}L"))
+    headline = live.with_labels(live.headline_figures(view, live.ALL_NETWORKS))
+    return headline.withColumn("forecast_hours", F.lit(forecast_hours).cast("bigint"))

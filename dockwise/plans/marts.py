@@ -21,7 +21,7 @@ CITY_DAILY_DEMAND = TableSpec(
         "hours": "bigint",
     },
     key=("city", "forecast_date"),
-    day="forecast_date",
+    dated_by="forecast_date",
     nullable=("precipitation_mm",),
 )
 STATION_LATEST_STATUS = TableSpec(

@@ -8,10 +8,10 @@ from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwise import schemas
 from dockwise.config import QUERY_CITY
-from dockwise.functions.sql import literal, named
 from dockwise.plans import marts
 from dockwise.plans.dashboard import refresh_dashboard
 from dockwise.plans.etl import run_etl
@@ -25,7 +25,7 @@ from dockwise.plans.weather_load import WeatherLoad, load_weather
 from dockwise.quality.gates import SUMMARY_COLUMNS
 from dockwise.runtime import concurrently, cut_lineage, scratch_folder
 from dockwise.sources.landing import land, read_landing
-from dockwise.sources.polls import parse_polls
+from dockwise.sources.polls import with_outline
 from dockwise.sources.tables import read_table, read_tables, trial_warehouse
 from dockwise.transforms.stations import READING_COLUMNS
 from dockwise.transforms.weather import HOUR_COLUMNS, HOUR_KEY
@@ -65,7 +65,11 @@ def _trial(
 
 
 def etl_run(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
-    """The whole load, reported as each table's rows before, offered and after."""
+    """The whole load, reported as each table's rows before, offered and after.
+
+    The forecasts go first. Then each station poll is gated by itself, and the accepted ones reach
+    the archive, the dimension and the history. Rejected documents are quarantined and counted.
+    """
     warehouse, weather_landing, station_landing = concurrently(
         spark,
         partial(trial_warehouse, spark, data_dir, *STORED_TABLES),
@@ -78,15 +82,13 @@ def etl_run(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_T
 
     def report(name: str, loaded: int, rejected: int) -> DataFrame:
         after = warehouse[SPECS[name]].read()
-        rows = before[name].selectExpr("true AS was").union(after.selectExpr("false"))
+        rows = before[name].select(F.lit(True).alias("was")).union(after.select(F.lit(False)))
         return rows.agg(
-            *named(
-                table_name=literal(name),
-                rows_before="count_if(was)",
-                rows_loaded=f"{loaded}L",
-                rows_after="count_if(NOT was)",
-                documents_rejected=f"{rejected}L",
-            )
+            F.lit(name).alias("table_name"),
+            F.count_if("was").alias("rows_before"),
+            F.lit(loaded).cast("bigint").alias("rows_loaded"),
+            F.count_if(~F.col("was")).alias("rows_after"),
+            F.lit(rejected).cast("bigint").alias("documents_rejected"),
         )
 
     forecasts, polls = run.weather, run.stations
@@ -109,14 +111,21 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather table after loading the landed forecasts of the configured cities."""
+    """The weather table after loading the landed forecasts of the configured cities.
+
+    A forecast with one unreadable time or value is quarantined whole. Of the others, the one that
+    landed last wins each hour, and only the days that they cover are rewritten.
+    """
     warehouse, documents = _trial(spark, data_dir, "weather_hours", "weather_feeds")
     load_weather(warehouse, documents, read_table(spark, data_dir, "cities"))
     return warehouse[WEATHER_HOURS].read().select(*HOUR_COLUMNS)
 
 
 def station_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after appending the landed polls that pass the gates."""
+    """The history after appending the landed polls that pass the gates.
+
+    A stored reading is never changed, so a poll that is delivered again adds nothing.
+    """
     warehouse, documents = _trial(spark, data_dir, "station_status", "station_feeds")
     with StationLoad(warehouse, documents) as load:
         load.gate()
@@ -127,7 +136,11 @@ def station_status_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_dimension_load(
     spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
-    """The station dimension after applying the polls that pass the gates."""
+    """The station dimension after applying the polls that pass the gates.
+
+    A listed station takes the attributes of the last poll that landed with it, and the run time.
+    A station that no poll lists stays as it is.
+    """
     warehouse = trial_warehouse(spark, data_dir, "stations")
     with StationLoad(warehouse, read_table(spark, data_dir, "station_feeds"), run_time) as load:
         load.gate(allow_empty=True)
@@ -136,18 +149,23 @@ def station_dimension_load(
 
 
 def raw_payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's documents and their station counts, after adding the accepted polls."""
+    """The archive's documents and their station counts, after adding the accepted polls.
+
+    A payload is kept byte for byte, once per feed and fetch, so that it can be replayed.
+    """
     warehouse = trial_warehouse(spark, data_dir, "payload_archive")
     with StationLoad(warehouse, read_table(spark, data_dir, "station_feeds")) as load:
         load.gate(allow_empty=True)
         load.write(PAYLOAD_ARCHIVE)
-    return parse_polls(warehouse[PAYLOAD_ARCHIVE].read()).selectExpr(
-        *PAYLOAD_ARCHIVE.key, "network", "city", "landing_id", "entries AS station_count"
-    )
+    archived = with_outline(warehouse[PAYLOAD_ARCHIVE].read())
+    return archived.select(*PAYLOAD_ARCHIVE.key, "network", "city", "landing_id", "station_count")
 
 
 def replay_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history and the stations' attributes as rebuilt from the archive alone."""
+    """The history and the stations' attributes as rebuilt from the archive alone.
+
+    This is the way back from a lost table, and the way forward after a typing rule has changed.
+    """
     warehouse = Warehouse.in_scratch(spark)
     replay_archive(warehouse, read_table(spark, data_dir, "payload_archive"))
     stations = warehouse[STATIONS].read().select("station_id", "station_name", "capacity")
@@ -159,16 +177,19 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     with StationLoad(warehouse, read_table(spark, data_dir, "station_feeds")) as load:
         load.write(RUN_AUDIT)
-    summary = {name: f"from_json(details, '{AUDIT_DETAILS}').{name}" for name in SUMMARY_COLUMNS}
+    audit = warehouse[RUN_AUDIT].read().withColumn("details", F.from_json("details", AUDIT_DETAILS))
     outcome = ("status", "reason", "rows_loaded", "source_station_count")
-    audit = warehouse[RUN_AUDIT].read()
-    return audit.select("landing_id", "run_id", "source", "started_at", *outcome, *named(**summary))
+    summary = (f"details.{name}" for name in SUMMARY_COLUMNS)
+    return audit.select("landing_id", "run_id", "source", "started_at", *outcome, *summary)
 
 
 def etl_resume(
     spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
-    """Each network's totals after a station load that stopped halfway and was run again."""
+    """Each network's totals after a station load that stopped halfway and was run again.
+
+    This is a recovery drill: the totals must equal those of a load that never stopped.
+    """
     warehouse = trial_warehouse(spark, data_dir, *STATION_TABLES)
     documents = read_table(spark, data_dir, "station_feeds")
     with StationLoad(warehouse, documents, run_time) as stopped:
@@ -179,7 +200,11 @@ def etl_resume(
 
 
 def weather_upsert(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The weather table after merging the flat records, with what happened to each row."""
+    """The weather table after merging the flat records, with what happened to each row.
+
+    A row is 'inserted', 'updated' or 'kept'. `stale_overwrite` marks the updates that put an older
+    fetch in the place of a newer one.
+    """
     warehouse = trial_warehouse(spark, data_dir, "weather_hours")
     records = read_table(spark, data_dir, "weather_records")
     changes = upsert_weather_records(warehouse, records, strict=strict).changes
@@ -211,9 +236,9 @@ def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     marts.build_marts(warehouse, *read_tables(spark, data_dir, *marts.SOURCES))
     published = [(name, "view", spark.table(name)) for name in marts.VIEWS]
     published += [(spec.name, "table", warehouse[spec].read()) for spec in marts.MARTS]
-    counts = named(row_count="count(*)", city_count="count(DISTINCT city)")
+    counts = (F.count("*").alias("row_count"), F.count_distinct("city").alias("city_count"))
     sizes = (
-        rows.agg(*named(relation=literal(name), kind=literal(kind)), *counts)
+        rows.agg(F.lit(name).alias("relation"), F.lit(kind).alias("kind"), *counts)
         for name, kind, rows in published
     )
     return reduce(DataFrame.union, sizes)
@@ -227,7 +252,7 @@ def city_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart of each station's newest reading."""
+    """The mart of each station's newest reading, even if later polls have missed the station."""
     warehouse = Warehouse.in_scratch(spark)
     readings, stations = read_tables(spark, data_dir, "station_status", "stations")
     marts.build_latest_status(warehouse, readings, stations)
@@ -243,11 +268,15 @@ def daily_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         touched = cut_lineage(load.city_days())
     marts.refresh_daily_demand(warehouse, touched)
     mart = warehouse[marts.CITY_DAILY_DEMAND].read().drop("hours")
-    flags = touched.selectExpr("*", "true AS refreshed")
+    flags = touched.withColumn("refreshed", F.lit(True))
     return mart.join(flags, touched.columns, "left").fillna({"refreshed": False})
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, city: str = QUERY_CITY) -> DataFrame:
-    """The dashboard's headline figures and labels, after writing its datasets."""
+    """The dashboard's headline figures and labels, after writing its datasets.
+
+    Those are the map points of the newest poll, its stations with the fewest bikes, and one city's
+    demand series.
+    """
     sources = read_tables(spark, data_dir, *marts.SOURCES)
     return refresh_dashboard(Warehouse.in_scratch(spark), *sources, city)

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import DEFAULT_RULE, DemandRule
-from dockwise.functions import parsing
-from dockwise.functions.sql import any_null, computed, literal, named
+from dockwise.functions import clock, geo, parsing
+from dockwise.functions.columns import any_null
 from dockwise.operators.dedup import keep_first
 from dockwise.quality.gates import require_rows
-from dockwise.runtime import cached, cut_lineage, spread
+from dockwise.runtime import cached, cut_lineage
 from dockwise.sources.forecasts import for_cities, forecast_records, parse_forecasts
 from dockwise.sources.polls import parse_polls, poll_records
 from dockwise.transforms import stations, weather
@@ -31,22 +32,19 @@ class MergeResult:
 
 def flatten_forecasts(documents: DataFrame, cities: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Return the hourly records of the listed cities' forecasts; quarantine malformed ones."""
-    parsed = parse_forecasts(for_cities(spread(documents, "landing_id"), cities).distinct())
-    return forecast_records(_sift(parsed, documents.columns, "weather_feeds", quarantine))
+    listed = for_cities(documents, cities)
+    quarantine.take("weather_feeds", _malformed(parse_forecasts(listed), documents.columns))
+    return forecast_records(parse_forecasts(listed.distinct()))
 
 
 def flatten_polls(documents: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Return the station records of polls; quarantine malformed ones."""
-    parsed = parse_polls(documents.distinct())
-    return poll_records(_sift(parsed, documents.columns, "station_feeds", quarantine))
+    quarantine.take("station_feeds", _malformed(parse_polls(documents), documents.columns))
+    return poll_records(parse_polls(documents.distinct()))
 
 
-def _sift(parsed: DataFrame, envelope: list[str], origin: str, quarantine: Quarantine) -> DataFrame:
-    """Parse once for both outlets, keeping a payload only where it has to be shown."""
-    outcome = computed(reason="nullif(verdict, 'ok')", payload="if(verdict = 'ok', NULL, payload)")
-    judged = cut_lineage(parsed.withColumns(outcome))
-    quarantine.take(origin, judged.select(*envelope, "reason"))
-    return judged
+def _malformed(parsed: DataFrame, envelope: list[str]) -> DataFrame:
+    return parsed.where("verdict != 'ok'").select(*envelope, F.col("verdict").alias("reason"))
 
 
 def transform_weather(
@@ -64,8 +62,8 @@ def transform_readings(
     """Return typed readings; quarantine records without a poll time or, if needed, an id."""
     require_rows(records, "station records")
     quarantine.take("station_records", stations.unusable_readings(records, need_id))
-    readings = stations.typed_readings(records)
-    return readings.where("station_id IS NOT NULL") if need_id else readings
+    usable = records.where("station_id IS NOT NULL") if need_id else records
+    return stations.with_availability(stations.typed_readings(usable))
 
 
 def transform_dimension(records: DataFrame) -> DataFrame:
@@ -84,22 +82,20 @@ def upsert_weather_records(
     newer one.
     """
     quarantine, table = Quarantine(warehouse, strict), warehouse[WEATHER_HOURS]
-    reason = f"if({any_null(weather.MEASURES)}, 'null_measure', NULL)"
-    hours = transform_weather(records, quarantine, rule)
-    judged = cut_lineage(hours.withColumns(computed(reason=reason)))
+    reason = F.when(any_null(weather.MEASURES), "null_measure")
+    judged = cut_lineage(transform_weather(records, quarantine, rule).withColumn("reason", reason))
     quarantine.take("weather_records", judged)
 
     batch = judged.where("reason IS NULL")
     days = table.days_of(batch)
     table.create()
-    replaced = table.read(days).select(*weather.HOUR_KEY, *named(replaced_at="extracted_at"))
+    fetched_at = F.col("extracted_at")
+    replaced = table.read(days).select(*weather.HOUR_KEY, fetched_at.alias("replaced_at"))
     table.upsert(batch, days=days)
     changes = batch.join(replaced, list(weather.HOUR_KEY), "left").select(
         *weather.HOUR_KEY,
-        *named(
-            action="if(replaced_at IS NULL, 'inserted', 'updated')",
-            stale_overwrite="coalesce(extracted_at < replaced_at, false)",
-        ),
+        F.when(F.isnull("replaced_at"), "inserted").otherwise("updated").alias("action"),
+        (fetched_at < F.col("replaced_at")).eqNullSafe(True).alias("stale_overwrite"),
     )
     result = MergeResult(judged.count(), changes)
     logger.info("Merged a batch of %d weather rows.", result.offered)
@@ -110,11 +106,11 @@ def upsert_station_records(
     warehouse: Warehouse, records: DataFrame, run_time: datetime, strict: bool = False
 ) -> None:
     """Write a batch's stations over the dimension; quarantine those without a name or a place."""
-    required = ("station_name", parsing.measure("latitude"), parsing.measure("longitude"))
-    reason = f"if({any_null(required)}, 'null_attribute', NULL)"
-    with cached(transform_dimension(records).withColumns(computed(reason=reason))) as judged:
+    required = ("station_name", *map(parsing.measure, geo.COORDINATES))
+    reason = F.when(any_null(required), "null_attribute")
+    with cached(transform_dimension(records).withColumn("reason", reason)) as judged:
         Quarantine(warehouse, strict).take("station_records", judged)
-        stamped = judged.withColumns(computed(updated_at=literal(run_time)))
+        stamped = judged.withColumn("updated_at", clock.instant_of(run_time))
         warehouse[STATIONS].upsert(stamped.where("reason IS NULL"))
 
 
@@ -122,7 +118,8 @@ def append_station_records(
     warehouse: Warehouse, records: DataFrame, strict: bool = False
 ) -> MergeResult:
     """Append a batch to the history without gating it. The changes are the appended rows."""
-    with cached(transform_readings(records, Quarantine(warehouse, strict), need_id=True)) as batch:
+    readings = transform_readings(records, Quarantine(warehouse, strict), need_id=True)
+    with cached(readings.select("ingest_seq", *STATION_STATUS.schema)) as batch:
         offered = batch.count()
         first = keep_first(batch, stations.READING_KEY, "ingest_seq")
         appended = warehouse[STATION_STATUS].insert_new(first)

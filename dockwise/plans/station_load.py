@@ -6,21 +6,24 @@ never visible before its document and its station. To recover from any failure,
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from dockwise import schemas
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.errors import EmptyInputError
 from dockwise.functions import clock
-from dockwise.functions.sql import computed, literal, named, record
+from dockwise.functions.columns import or_zero
 from dockwise.operators.dedup import keep_first, keep_last
 from dockwise.quality.acceptance import judge_polls
 from dockwise.quality.gates import SUMMARY_COLUMNS
-from dockwise.runtime import concurrently
+from dockwise.runtime import concurrently, spread
 from dockwise.transforms.stations import with_availability
 from dockwise.warehouse.catalog import (
     PAYLOAD_ARCHIVE,
@@ -56,7 +59,9 @@ class StationReport:
 class StationLoad:
     """One batch of polls on its way in. As a context manager it parses the batch only once.
 
-    The result equals that of loading the documents one by one, in `order`.
+    The result equals that of loading the documents one by one, sorted by the `order` columns.
+    Documents are judged where they were read. One that landed twice is not weeded out first, which
+    would shuffle every payload: each table keeps one row per key anyway.
     """
 
     def __init__(
@@ -65,18 +70,25 @@ class StationLoad:
         documents: DataFrame,
         run_time: datetime | None = None,
         limits: GateLimits = DEFAULT_LIMITS,
-        order: str = "landing_id",
+        order: Sequence[str] = ("landing_id",),
     ):
-        self._warehouse, self._order, self._envelope = warehouse, order, documents.columns
-        self._run_time = literal(run_time or datetime.now(UTC))
-        self._judged = judge_polls(documents.distinct(), limits)
+        self._warehouse, self._envelope = warehouse, documents.columns
+        self._order = F.struct(*order)
+        self._run_time = clock.instant_of(run_time or datetime.now(UTC))
+        judged = judge_polls(spread(documents, order[0]), limits)
+        self._judged = judged.withColumn("digest", F.xxhash64("payload"))
         self._accepted = self._judged.where("reason IS NULL")
+        self._readings = self._accepted.select(
+            *(name for name in self._envelope if name != "payload"),
+            F.col("extracted_at").alias("snapshot_at"),
+            F.inline("readings"),
+        )
 
-    def __enter__(self) -> "StationLoad":
+    def __enter__(self) -> Self:
         self._judged.persist()
         return self
 
-    def __exit__(self, *failure) -> None:
+    def __exit__(self, *failure: object) -> None:
         self._judged.unpersist()
 
     def run(self, strict: bool = False, allow_empty: bool = False) -> StationReport:
@@ -89,7 +101,7 @@ class StationLoad:
         self, strict: bool = False, allow_empty: bool = False, origin: str = "station_feeds"
     ) -> StationReport:
         """Judge every poll, and set the rejected ones aside or, if `strict`, fail on them."""
-        report = StationReport(*self._totals[1:])
+        report = StationReport(**self._totals.report.asDict())
         if not report.documents and not allow_empty:
             raise EmptyInputError("station documents")
         if report.rejected:
@@ -100,75 +112,71 @@ class StationLoad:
 
     def write(self, *tables: TableSpec) -> None:
         """Change the tables one after another, in this order. Their files are made side by side."""
+        days = self._totals.days
         steps = {
-            PAYLOAD_ARCHIVE.name: self._archive,
+            PAYLOAD_ARCHIVE.name: lambda: self._archive(days),
             STATIONS.name: self._upsert_stations,
-            STATION_STATUS.name: self._append_history,
-            RUN_AUDIT.name: self._audit,
+            STATION_STATUS.name: lambda: self._append_history(days),
+            RUN_AUDIT.name: lambda: self._audit(days),
         }
         for change in concurrently(self._warehouse.spark, *(steps[spec.name] for spec in tables)):
             change.publish()
 
-    def _archive(self) -> Change:
+    def _archive(self, days: list[str]) -> Change:
         """Keep each accepted payload as it landed. An archived one is never rewritten."""
-        documents = self._accepted.select(*self._envelope)
-        first = keep_first(documents, PAYLOAD_ARCHIVE.key, self._order)
-        return self._warehouse[PAYLOAD_ARCHIVE].prepare_insert(first, self._totals.days)
+        first = keep_first(self._accepted.select(*self._envelope), PAYLOAD_ARCHIVE.key, self._order)
+        return self._warehouse[PAYLOAD_ARCHIVE].prepare_insert(first, days)
 
     def _upsert_stations(self) -> Change:
         """Give each listed station the attributes of its last document, and the run time."""
         last = keep_last(self._readings, STATIONS.key, self._order)
-        stamped = last.withColumns(computed(updated_at=self._run_time))
+        stamped = last.withColumn("updated_at", self._run_time)
         return self._warehouse[STATIONS].prepare_upsert(stamped, version="landing_id")
 
-    def _append_history(self) -> Change:
+    def _append_history(self, days: list[str]) -> Change:
         """Append the readings that are new, however old. The first one offered stays."""
-        first = with_availability(keep_first(self._readings, STATION_STATUS.key, self._order))
-        return self._warehouse[STATION_STATUS].prepare_insert(first, self._totals.days)
+        first = keep_first(self._readings, STATION_STATUS.key, self._order)
+        return self._warehouse[STATION_STATUS].prepare_insert(with_availability(first), days)
 
-    def _audit(self) -> Change:
+    def _audit(self, days: list[str]) -> Change:
         """Record each document's outcome once."""
-        summary = record(stations="entries", **{name: name for name in SUMMARY_COLUMNS})
-        identified = self._judged.dropna(subset=["landing_id", "source", "extracted_at"])
-        rows = identified.withColumns(
-            computed(
-                run_id=_uuid_of("concat(source, '/', landing_id)"),
-                job_name="'station_load'",
-                started_at="extracted_at",
-                completed_at=self._run_time,
-                status="if(reason IS NULL, 'success', 'failed')",
-                rows_loaded="if(reason IS NULL, entries, 0)",
-                source_station_count="entries",
-                details=f"if(reason IS NULL, to_json({summary}), '{{}}')",
-            )
-        )
-        return self._warehouse[RUN_AUDIT].prepare_insert(rows, self._totals.days)
-
-    @cached_property
-    def _readings(self) -> DataFrame:
-        envelope = [name for name in self._envelope if name != "payload"]
-        return self._accepted.selectExpr(
-            *envelope, "extracted_at AS snapshot_at", "inline(readings)"
+        passed, entries = F.isnull("reason"), F.col("entries")
+        summary = F.to_json(F.struct(entries.alias("stations"), *SUMMARY_COLUMNS))
+        rows = self._judged.dropna(subset=["landing_id", "source", "extracted_at"]).withColumns(
+            {
+                "run_id": _uuid_of(F.concat_ws("/", "source", "landing_id")),
+                "job_name": F.lit("station_load"),
+                "started_at": F.col("extracted_at"),
+                "completed_at": self._run_time,
+                "status": F.when(passed, "success").otherwise("failed"),
+                "rows_loaded": F.when(passed, entries).otherwise(0),
+                "source_station_count": entries,
+                "details": F.when(passed, summary).otherwise("{}"),
+            }
         )
+        once = rows.select(*RUN_AUDIT.schema).dropDuplicates(list(RUN_AUDIT.key))
+        return self._warehouse[RUN_AUDIT].prepare_insert(once, days)
 
     @cached_property
     def _totals(self) -> Row:
-        """The UTC dates of the batch, then the fields of its report."""
-
-        def total(value: str) -> str:
-            return f"coalesce(sum({value}) FILTER (WHERE reason IS NULL), 0)"
-
-        occupancy = f"try_divide({total('avg_occupancy_pct * entries')}, {total('entries')})"
-        totals = named(
-            days=f"collect_set(string({clock.utc_date('extracted_at')}))",
-            documents="count(*)",
-            rejected="count(reason)",
-            rows_loaded=total("entries"),
-            empty_stations=total("empty_stations"),
-            full_stations=total("full_stations"),
-            avg_occupancy_pct=f"bround({occupancy}, 1)",
+        """The UTC `days` of the batch and its `report`, in which copies count once."""
+
+        def total(value: Column) -> Column:
+            return or_zero(F.sum(F.when(F.isnull("reason"), value)))
+
+        entries = F.col("entries")
+        occupancy = F.try_divide(total(F.col("avg_occupancy_pct") * entries), total(entries))
+        report = F.struct(
+            F.count("*").alias("documents"),
+            F.count("reason").alias("rejected"),
+            total(entries).alias("rows_loaded"),
+            total(F.col("empty_stations")).alias("empty_stations"),
+            total(F.col("full_stations")).alias("full_stations"),
+            F.bround(occupancy, 1).alias("avg_occupancy_pct"),
         )
-        return self._judged.agg(*totals).first()
+        days = F.collect_set(clock.utc_date("extracted_at")).cast("array<string>")
+        outcomes = self._judged.drop("payload", "readings").distinct()
+        return outcomes.agg(days.alias("days"), report.alias("report")).first()
 
 
 def load_stations(
@@ -193,14 +201,13 @@ def replay_archive(
 
     Polls that today's gates reject are skipped and quarantined. The archive is only read.
     """
-    documents, order = archive.select(*schemas.PAYLOAD_ARCHIVE), "struct(extracted_at, source)"
-    with StationLoad(warehouse, documents, run_time, limits, order) as load:
+    documents = archive.select(*schemas.PAYLOAD_ARCHIVE)
+    with StationLoad(warehouse, documents, run_time, limits, ("extracted_at", "source")) as load:
         report = load.gate(allow_empty=True, origin=PAYLOAD_ARCHIVE.name)
         load.write(STATIONS, STATION_STATUS)
     return report
 
 
-def _uuid_of(name: str) -> str:
+def _uuid_of(name: Column) -> Column:
     """A name-based UUID: unlike a random one, it comes out the same when a task is retried."""
-    parts = "(.{8})(.{4}).(.{3}).(.{3})(.*)"
-    return f"regexp_replace(md5({name}), '{parts}', '$1-$2-3$3-8$4-$5')"
+    return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.*)", "$1-$2-3$3-8$4-$5")

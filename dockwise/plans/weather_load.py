@@ -2,15 +2,18 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from dockwise.config import DEFAULT_RULE, DemandRule
-from dockwise.functions.sql import named
+from dockwise.functions.columns import or_zero
 from dockwise.operators.dedup import keep_last
 from dockwise.quality.acceptance import judge_forecasts
 from dockwise.quality.gates import require_rows
-from dockwise.sources.forecasts import for_cities, forecast_records
+from dockwise.runtime import spread
+from dockwise.sources.forecasts import for_cities
 from dockwise.transforms.weather import HOUR_KEY, with_indicators
 from dockwise.warehouse.catalog import WEATHER_HOURS, Warehouse
 from dockwise.warehouse.quarantine import Quarantine
@@ -38,14 +41,19 @@ class WeatherLoad:
         rule: DemandRule = DEFAULT_RULE,
     ):
         self._warehouse, self._rule, self._envelope = warehouse, rule, documents.columns
-        self._judged = judge_forecasts(for_cities(documents, cities).distinct())
-        self._records = forecast_records(self._judged.where("reason IS NULL"))
+        judged = judge_forecasts(for_cities(spread(documents, "landing_id"), cities))
+        self._judged = judged.withColumn("digest", F.xxhash64("payload"))
+        self._hours = (
+            self._judged.where("reason IS NULL")
+            .select("*", F.posexplode("hours").alias("position", "hour"))
+            .select("landing_id", "position", "city", "hour.*", "extracted_at")
+        )
 
-    def __enter__(self) -> "WeatherLoad":
+    def __enter__(self) -> Self:
         self._judged.persist()
         return self
 
-    def __exit__(self, *failure) -> None:
+    def __exit__(self, *failure: object) -> None:
         self._judged.unpersist()
 
     def run(self, strict: bool = False) -> WeatherReport:
@@ -53,29 +61,41 @@ class WeatherLoad:
 
         The document that landed last wins an hour, even over a forecast that was fetched later.
         """
-        report = self._report()
+        totals = self._totals()
+        report = WeatherReport(**totals.report.asDict())
         if report.rejected:
             rejects = self._judged.select(*self._envelope, "reason")
             Quarantine(self._warehouse, strict).take("weather_feeds", rejects)
-        hours = keep_last(self._records, HOUR_KEY, "struct(landing_id, position)")
+        winners = keep_last(self._hours, HOUR_KEY, F.struct("landing_id", "position"))
         self._warehouse[WEATHER_HOURS].upsert(
-            with_indicators(hours, self._rule), version="landing_id"
+            with_indicators(winners, self._rule), version="landing_id", days=totals.days
         )
         logger.info("Weather load finished: %s", report)
         return report
 
     def city_days(self) -> DataFrame:
         """Return each `city` and `forecast_date` that an accepted document covers."""
-        return self._records.select("city", *named(forecast_date="date(observed_at)")).distinct()
-
-    def _report(self) -> WeatherReport:
-        offered = "if(reason IS NULL, array_size(array_distinct(hours.observed_at)), 0)"
-        totals = named(
-            documents="count(*)",
-            rejected="count(reason)",
-            rows_loaded=f"coalesce(sum({offered}), 0)",
+        date = F.to_date("observed_at").alias("forecast_date")
+        return self._hours.select("city", date).distinct()
+
+    def _totals(self) -> Row:
+        """The local `days` of the accepted hours and the `report`, in which copies count once."""
+        times = F.when(F.isnull("reason"), F.array_distinct("hours.observed_at"))
+        dates = F.array_distinct(times.cast("array<date>"))
+        outcomes = (
+            self._judged.withColumns({"offered": F.array_size(times), "dates": dates})
+            .drop("payload", "hours")
+            .distinct()
+            .select("*", F.posexplode_outer("dates").alias("nth", "date"))
+        )
+        once = or_zero("nth") == 0
+        report = F.struct(
+            F.count_if(once).alias("documents"),
+            F.count("reason").alias("rejected"),
+            or_zero(F.sum(F.when(once, F.col("offered")))).alias("rows_loaded"),
         )
-        return WeatherReport(**self._judged.agg(*totals).first().asDict())
+        days = F.collect_set("date").cast("array<string>")
+        return outcomes.agg(days.alias("days"), report.alias("report")).first()
 
 
 def load_weather(

@@ -3,72 +3,85 @@
 A document is judged inside its own row, so gating takes no shuffle and no join back.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.functions import availability, clock, parsing
-from dockwise.functions.sql import any_null, computed, record
+from dockwise.functions.columns import FieldGetter, aliased, any_null
 from dockwise.quality import gates
-from dockwise.sources.forecasts import parse_forecasts
-from dockwise.sources.polls import parse_polls
+from dockwise.sources.forecasts import flat_hour, parse_forecasts
+from dockwise.sources.polls import flat_station, parse_polls
 from dockwise.transforms.stations import typed_values
 from dockwise.transforms.weather import MEASURES
 
 
 def judge_forecasts(documents: DataFrame) -> DataFrame:
     """Add each forecast's typed `hours` and the `reason` to reject it, null if there is none."""
-    typed = record(
-        observed_at=parsing.local_time("hour.observed_at"),
-        **{name: f"hour.{name}" for name in MEASURES},
+
+    def with_time(hour: Column) -> Column:
+        return hour.withField("observed_at", parsing.local_time(hour["observed_at"]))
+
+    reason = (
+        _malformed(documents)
+        .when(F.exists("hours.observed_at", F.isnull), "bad_time")
+        .when(F.exists("hours", lambda hour: any_null(map(hour.getField, MEASURES))), "bad_value")
     )
-    reason = f"""CASE
-        WHEN {_lacks_envelope(documents)} THEN 'bad_envelope'
-        WHEN verdict != 'ok' THEN verdict
-        WHEN exists(hours, hour -> hour.observed_at IS NULL) THEN 'bad_time'
-        WHEN exists(hours, hour -> {any_null(f"hour.{name}" for name in MEASURES)})
-            THEN 'bad_value'
-    END"""
     return (
         parse_forecasts(documents)
-        .withColumns(computed(hours=f"transform(hours, hour -> {typed})"))
-        .withColumns(computed(reason=reason))
-        .drop("verdict")
+        .withColumn("hours", F.transform("hours", lambda raw: F.struct(*aliased(flat_hour(raw)))))
+        .withColumn("hours", F.transform("hours", with_time))
+        .select(*documents.columns, "hours", reason.alias("reason"))
     )
 
 
 def judge_polls(documents: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Add each poll's typed `readings`, quality summary and the `reason` to reject it, if any."""
-    copied = ("station_id", "station_name", "latitude", "longitude")
-    typed = record(**{name: f"r.{name}" for name in copied}, **typed_values("r."))
-    tenths = availability.occupancy_tenths("r.available_bikes", "r.capacity")
-    figures = computed(
-        row_count="entries",
-        negative_rows=_count_readings(availability.is_negative("r.")),
-        duplicate_rows="entries - array_size(array_distinct(readings.station_id))",
-        age_minutes=clock.minutes_between("array_max(readings.source_updated_at)", "extracted_at"),
-        empty_stations=_count_readings(f"r.{availability.NO_BIKES}"),
-        full_stations=_count_readings(f"r.{availability.NO_DOCKS}"),
-        avg_occupancy_pct=gates.mean_occupancy(
-            f"aggregate(readings, 0D, (total, r) -> total + {tenths})", "entries"
-        ),
-    )
-    reason = f"""CASE
-        WHEN {_lacks_envelope(documents)} THEN 'bad_envelope'
-        WHEN verdict != 'ok' THEN verdict
-        ELSE nullif({gates.verdict(limits)}, 'ok')
-    END"""
+    reason = _malformed(documents).otherwise(gates.broken_gate(limits))
     return (
         parse_polls(documents)
-        .withColumns(computed(readings=f"transform(records, r -> {typed})"))
-        .withColumns(figures)
-        .withColumns(computed(reason=reason))
+        .withColumn("readings", F.transform(F.transform("stations", _flat), _typed))
+        .withColumns(_poll_figures())
+        .withColumn("reason", reason)
         .select(*documents.columns, "entries", "readings", *gates.SUMMARY_COLUMNS, "reason")
     )
 
 
-def _count_readings(condition: str) -> str:
-    return f"array_size(filter(readings, r -> {condition}))"
+def _malformed(documents: DataFrame) -> Column:
+    """The reasons that come before any look at the values, as a `when` that can be continued."""
+    envelope = (name for name in documents.columns if name != "payload")
+    verdict = F.col("verdict")
+    return F.when(any_null(envelope), "bad_envelope").when(verdict != "ok", verdict)
+
+
+def _flat(entry: Column) -> Column:
+    return F.struct(*aliased(flat_station(entry)))
+
+
+def _typed(record: Column) -> Column:
+    kept = {name: record[name] for name in ("station_id", "station_name", "latitude", "longitude")}
+    return F.struct(*aliased(kept | typed_values(record.getField)))
+
+
+def _poll_figures() -> dict[str, Column]:
+    """What `gates.poll_figures` aggregates over rows, taken from the array of `readings`."""
+    entries, ids = F.col("entries"), F.array_distinct("readings.station_id")
+    newest_report = F.array_max("readings.source_updated_at")
+    tenths = F.aggregate(
+        "readings", F.lit(0.0), lambda sum_, one: sum_ + availability.occupancy_tenths(one.getField)
+    )
+    return {
+        "row_count": entries,
+        "negative_rows": _count_readings(availability.is_negative),
+        "duplicate_rows": entries - F.array_size(ids),
+        "age_minutes": clock.minutes_between(newest_report, "extracted_at"),
+        "empty_stations": _count_readings(availability.no_bikes),
+        "full_stations": _count_readings(availability.no_docks),
+        "avg_occupancy_pct": gates.mean_occupancy(tenths, entries),
+    }
 
 
-def _lacks_envelope(documents: DataFrame) -> str:
-    return any_null(name for name in documents.columns if name != "payload")
+def _count_readings(rule: Callable[[FieldGetter], Column]) -> Column:
+    return F.array_size(F.filter("readings", lambda reading: rule(reading.getField)))

@@ -2,49 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.errors import QualityError
 from dockwise.functions import parsing
-from dockwise.functions.sql import literal, named, record
+from dockwise.functions.columns import or_zero
 
 
 def null_counts(table: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """Return the nulls of each required column, NaN included, from a single scan."""
     kinds = dict(table.dtypes)
-    values = {name: parsing.measure(name) if kinds[name] == "double" else name for name in columns}
-    counts = ", ".join(
-        record(column_name=literal(name), null_count=f"count(*) - count({value})")
-        for name, value in values.items()
-    )
+
+    def nulls(name: str) -> Column:
+        value = parsing.measure(name) if kinds[name] == "double" else name
+        return F.count_if(F.isnull(value)).alias(name)
+
     return (
-        table.agg(*named(row_count="count(*)", counts=f"array({counts})"))
-        .selectExpr("row_count", "inline(counts)")
-        .select(
-            *named(table_name=literal(table_name)),
-            "column_name",
-            "row_count",
-            "null_count",
-            *named(passed="null_count = 0"),
-        )
+        table.agg(F.count("*").alias("row_count"), *map(nulls, columns))
+        .unpivot("row_count", list(columns), "column_name", "null_count")
+        .select(F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count")
+        .withColumn("passed", F.col("null_count") == 0)
     )
 
 
 def key_counts(table: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
     """Return one row on how often the table repeats its key. Null equals null."""
-    return (
-        table.groupBy(*key)
-        .agg(*named(copies="count(*)"))
-        .agg(
-            *named(
-                table_name=literal(table_name),
-                row_count="coalesce(sum(copies), 0)",
-                key_count="count(*)",
-                repeated_keys="count_if(copies > 1)",
-                most_rows="coalesce(max(copies), 0)",
-                passed="count_if(copies > 1) = 0",
-            )
-        )
+    repeated_keys = F.count_if(F.col("count") > 1)
+    copies = table.groupBy(*key).count()
+    return copies.agg(
+        F.lit(table_name).alias("table_name"),
+        or_zero(F.sum("count")).alias("row_count"),
+        F.count("*").alias("key_count"),
+        repeated_keys.alias("repeated_keys"),
+        or_zero(F.max("count")).alias("most_rows"),
+        (repeated_keys == 0).alias("passed"),
     )
 
 
@@ -53,10 +45,10 @@ def orphans(readings: DataFrame, table_name: str, stations: DataFrame) -> DataFr
     return (
         readings.where("station_id IS NOT NULL")
         .groupBy("station_id", "network")
-        .agg(*named(readings="count(*)"))
+        .count()
         .join(stations, "station_id", "left_anti")
-        .groupBy(*named(table_name=literal(table_name)), "station_id")
-        .agg(*named(network="min(network)", orphan_rows="sum(readings)"))
+        .groupBy(F.lit(table_name).alias("table_name"), "station_id")
+        .agg(F.min("network").alias("network"), F.sum("count").alias("orphan_rows"))
     )
 
 

@@ -1,42 +1,45 @@
 """Diagnostics of landed and archived documents, for debugging what upstream sends."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dockwise.functions import clock, variants
-from dockwise.functions.sql import computed, literal, named
+from dockwise.functions import clock, parsing, variants
+from dockwise.functions.columns import at_least
 from dockwise.operators.sequences import with_earlier
 from dockwise.quality.acceptance import judge_forecasts
-from dockwise.runtime import spread
 from dockwise.sources.documents import with_body
 from dockwise.sources.forecasts import for_cities, parse_forecasts
-from dockwise.sources.polls import parse_polls
-from dockwise.transforms.stations import typed_values
+from dockwise.sources.polls import flat_station, parse_polls
+from dockwise.transforms.stations import READING_KEY
 
 # Landing ids are unique, so a block of this many ids holds at most this many documents.
 _LANDINGS_PER_BLOCK = 1_000_000
 
+_RECONCILED_COUNTS = ("available_bikes", "available_ebikes", "available_docks")
+
 
 def payload_shapes(forecasts: DataFrame, polls: DataFrame) -> DataFrame:
     """Return the verdict on the structure of every document of both feeds."""
     columns = ("landing_id", "verdict", "entries")
-    weather = parse_forecasts(forecasts).selectExpr("'weather' AS feed", *columns)
-    stations = parse_polls(polls).selectExpr("'station' AS feed", *columns)
+    weather = parse_forecasts(forecasts).select(F.lit("weather").alias("feed"), *columns)
+    stations = parse_polls(polls).select(F.lit("station").alias("feed"), *columns)
     return weather.union(stations).distinct()
 
 
 def forecast_coverage(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
     """Return every listed city with the forecasts that landed for it and the hours they span."""
-    accepted_times = "if(reason IS NULL, hours.observed_at, NULL)"
+    accepted_times = F.when(F.isnull("reason"), F.col("hours.observed_at"))
+    span = (F.array_min(accepted_times).alias("first"), F.array_max(accepted_times).alias("last"))
     landed = (
-        judge_forecasts(for_cities(spread(forecasts, "landing_id"), cities).distinct())
+        judge_forecasts(for_cities(forecasts, cities))
+        .select("landing_id", "city", "reason", *span)
+        .distinct()
         .groupBy("city")
         .agg(
-            *named(
-                documents="count(*)",
-                rejected="count(reason)",
-                first_hour=f"min(array_min({accepted_times}))",
-                last_hour=f"max(array_max({accepted_times}))",
-            )
+            F.count("*").alias("documents"),
+            F.count("reason").alias("rejected"),
+            F.min("first").alias("first_hour"),
+            F.max("last").alias("last_hour"),
         )
     )
     return cities.select("city").join(landed, "city", "left").fillna(0)
@@ -44,113 +47,103 @@ def forecast_coverage(forecasts: DataFrame, cities: DataFrame) -> DataFrame:
 
 def field_drift(polls: DataFrame) -> DataFrame:
     """Return every field and JSON type that each source's entries have had, and when."""
-
-    def typed_keys(mapping: str, prefix: str) -> str:
-        pair = f"concat({variants.json_type('item.value')}, ' {prefix}', item.key)"
-        return f"coalesce(transform(map_entries({mapping}), item -> {pair}), array())"
-
-    own = typed_keys("entry", "")
-    extra = typed_keys("try_cast(entry['extra'] AS map<string, variant>)", "extra.")
+    entry = F.col("entry")
+    extra = entry["extra"].try_cast("map<string, variant>")
+    typed_keys = F.array_union(_typed_keys(entry, ""), _typed_keys(extra, "extra."))
     envelope = ("source", "landing_id", "extracted_at")
     per_document = (
         with_body(polls.distinct(), "network: struct<stations: array<map<string, variant>>>")
-        .selectExpr(*envelope, "explode(body.network.stations) AS entry")
-        .selectExpr(*envelope, f"explode(array_union({own}, {extra})) AS typed_key")
+        .select(*envelope, F.explode("body.network.stations").alias("entry"))
+        .select(*envelope, F.explode(typed_keys).alias("typed_key"))
         .groupBy(*envelope, "typed_key")
-        .agg(*named(entries="count(*)"))
+        .count()
     )
-    json_type, field = "split(typed_key, ' ', 2)[0]", "split(typed_key, ' ', 2)[1]"
-    return per_document.groupBy("source", *named(field=field, json_type=json_type)).agg(
-        *named(
-            entries="sum(entries)",
-            documents="count(*)",
-            first_seen="min(extracted_at)",
-            last_seen="max(extracted_at)",
-        )
+    parts = F.split("typed_key", " ", 2)
+    return per_document.groupBy("source", parts[1].alias("field"), parts[0].alias("json_type")).agg(
+        F.sum("count").alias("entries"),
+        F.count("*").alias("documents"),
+        F.min("extracted_at").alias("first_seen"),
+        F.max("extracted_at").alias("last_seen"),
     )
 
 
+def _typed_keys(json_object: Column, prefix: str) -> Column:
+    """An object's keys, each after its value's type and a space: arrays of text unite fastest."""
+
+    def typed(item: Column) -> Column:
+        return F.concat(variants.json_type(item["value"]), F.lit(f" {prefix}"), item["key"])
+
+    return F.coalesce(F.transform(F.map_entries(json_object), typed), F.array())
+
+
 def landing_delays(documents: DataFrame, feed: str, origin: str) -> DataFrame:
     """Return how often each origin's documents landed again, changed or out of order.
 
     Payloads are compared by SHA-256 digest, so their text is never shuffled.
     """
-    landings = documents.select(
-        "landing_id", "extracted_at", *named(origin=origin, digest="sha2(payload, 256)")
-    ).distinct()
+    digest = F.sha2("payload", 256).alias("digest")
+    digests = documents.select("landing_id", "extracted_at", F.col(origin).alias("origin"), digest)
+    landings = with_earlier(
+        digests.distinct(),
+        ["origin"],
+        order=["landing_id"],
+        block=F.floor(F.col("landing_id") / _LANDINGS_PER_BLOCK),
+        maxima={"newest_before": "extracted_at"},
+    )
     lag = clock.minutes_between("extracted_at", "newest_before")
-    contents = (
-        with_earlier(
-            landings,
-            ["origin"],
-            order="landing_id",
-            block=f"landing_id DIV {_LANDINGS_PER_BLOCK}",
-            maxima={"newest_before": "extracted_at"},
-        )
-        .groupBy("origin", "extracted_at", "digest")
-        .agg(
-            *named(
-                copies="count(*)",
-                first_id="min(landing_id)",
-                late="count_if(extracted_at < newest_before)",
-                lag=f"max({lag})",
-            )
-        )
+    per_content = landings.groupBy("origin", "extracted_at", "digest").agg(
+        F.count("*").alias("copies"),
+        F.min("landing_id").alias("first_id"),
+        F.count_if(lag > 0).alias("late"),
+        F.max(lag).alias("lag"),
     )
-    fetches = contents.groupBy("origin", "extracted_at").agg(
-        *named(
-            documents="sum(copies)",
-            changed="sum(copies) - min_by(copies, first_id)",
-            late="sum(late)",
-            lag="max(lag)",
-        )
+    per_fetch = per_content.groupBy("origin", "extracted_at").agg(
+        F.sum("copies").alias("documents"),
+        (F.sum("copies") - F.min_by("copies", "first_id")).alias("changed"),
+        F.sum("late").alias("late"),
+        F.max("lag").alias("lag"),
     )
-    return fetches.groupBy(*named(feed=literal(feed)), "origin").agg(
-        *named(
-            documents="sum(documents)",
-            redelivered="sum(documents) - count(*)",
-            changed="sum(changed)",
-            late="sum(late)",
-            max_lag_minutes="greatest(max(lag), 0)",
-        )
+    return per_fetch.groupBy(F.lit(feed).alias("feed"), "origin").agg(
+        F.sum("documents").alias("documents"),
+        (F.sum("documents") - F.count("*")).alias("redelivered"),
+        F.sum("changed").alias("changed"),
+        F.sum("late").alias("late"),
+        at_least(F.max("lag"), 0).alias("max_lag_minutes"),
     )
 
 
 def reconcile_archive(archive: DataFrame, readings: DataFrame) -> DataFrame:
     """Return, per archived poll, how many of its entries the history lacks or holds differently."""
-    compared = ("available_bikes", "available_ebikes", "available_docks")
-    typed = typed_values("entry.")
+    record = flat_station(F.col("entry"))
+    archived = F.array(*(parsing.count(record[name]) for name in _RECONCILED_COUNTS))
     entries = (
-        parse_polls(spread(archive, "extracted_at"), ["station_id", *compared])
-        .selectExpr("source", "extracted_at", "explode_outer(records) AS entry")
+        parse_polls(archive)
+        .withColumn("entry", F.explode_outer("stations"))
         .select(
             "source",
-            *named(
-                snapshot_at="extracted_at",
-                station_id="entry.station_id",
-                archived=f"array({', '.join(typed[name] for name in compared)})",
-            ),
+            record["station_id"].alias("station_id"),
+            F.col("extracted_at").alias("snapshot_at"),
+            archived.alias("archived"),
         )
     )
-    stored = readings.select(
-        "station_id", "snapshot_at", *named(stored=f"array({', '.join(compared)})")
+    stored = readings.select(*READING_KEY, F.array(*_RECONCILED_COUNTS).alias("stored"))
+
+    listed, matched = F.count("station_id"), F.count("stored")
+    differing = F.count_if(F.col("stored") != F.col("archived"))
+    status = (
+        F.when(listed == 0, "unreadable")
+        .when(matched == 0, "not_loaded")
+        .when(matched < listed, "partial")
+        .when(differing > 0, "differs")
+        .otherwise("ok")
     )
-    status = """CASE
-        WHEN entries = 0 THEN 'unreadable'
-        WHEN missing_rows = entries THEN 'not_loaded'
-        WHEN missing_rows > 0 THEN 'partial'
-        WHEN differing_rows > 0 THEN 'differs'
-        ELSE 'ok'
-    END"""
     return (
-        entries.join(stored, ["station_id", "snapshot_at"], "left")
-        .groupBy("source", *named(extracted_at="snapshot_at"))
+        entries.join(stored, list(READING_KEY), "left")
+        .groupBy("source", F.col("snapshot_at").alias("extracted_at"))
         .agg(
-            *named(
-                entries="count(station_id)",
-                missing_rows="count(station_id) - count(stored)",
-                differing_rows="count_if(stored != archived)",
-            )
+            listed.alias("entries"),
+            (listed - matched).alias("missing_rows"),
+            differing.alias("differing_rows"),
+            status.alias("status"),
         )
-        .withColumns(computed(status=status))
     )

@@ -4,14 +4,16 @@ This module judges polls that arrive as flat records; `acceptance` applies the s
 documents.
 """
 
-from pyspark.sql import DataFrame
+from datetime import UTC
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.errors import EmptyInputError, QualityError
 from dockwise.functions import availability, clock
-from dockwise.functions.sql import computed, literal, named
+from dockwise.transforms.stations import POLL_KEY
 
-POLL_KEY = ("network", "snapshot_at")
 VERDICT_COLUMNS = (*POLL_KEY, "row_count", "negative_rows", "duplicate_rows", "verdict")
 SUMMARY_COLUMNS = ("empty_stations", "full_stations", "avg_occupancy_pct")
 
@@ -29,53 +31,52 @@ def require_rows(frame: DataFrame, what: str) -> None:
         raise EmptyInputError(what)
 
 
-def is_stale(limits: GateLimits) -> str:
+def is_stale(limits: GateLimits) -> Column:
     """True if `age_minutes` is above the limit. Unknown ages pass, as do all without a limit."""
     limit = limits.max_staleness_minutes
-    return f"coalesce(age_minutes > {literal(limit)}, false)" if limit > 0 else "false"
+    return (F.col("age_minutes") > limit).eqNullSafe(True) if limit > 0 else F.lit(False)
 
 
-def verdict(limits: GateLimits) -> str:
-    """The first gate that a poll's figures break, or 'ok'."""
-    return f"""CASE
-        WHEN row_count < {int(limits.min_stations)} THEN 'too_few'
-        WHEN negative_rows > 0 THEN 'negative'
-        WHEN duplicate_rows > 0 THEN 'duplicate'
-        WHEN {is_stale(limits)} THEN 'stale'
-        ELSE 'ok'
-    END"""
+def broken_gate(limits: GateLimits) -> Column:
+    """The first gate that a poll's figures break, null if it passes them all."""
+    return (
+        F.when(F.col("row_count") < limits.min_stations, "too_few")
+        .when(F.col("negative_rows") > 0, "negative")
+        .when(F.col("duplicate_rows") > 0, "duplicate")
+        .when(is_stale(limits), "stale")
+    )
 
 
-def mean_occupancy(total_tenths: str, readings: str) -> str:
+def mean_occupancy(total_tenths: Column, readings: Column) -> Column:
     """The exact mean of one-place occupancies, rounded half-even to one place."""
-    return f"rint({total_tenths} / {readings}) / 10"
+    return F.rint(total_tenths / readings) / 10
+
 
+def poll_figures(readings: DataFrame) -> DataFrame:
+    """Return what the gates and the quality summary need of each poll, from one pass.
 
-def judge_readings(readings: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Return each poll of typed readings with its figures, summary and `verdict`, in one pass."""
-    distinct_ids = "count(DISTINCT station_id) + int(bool_or(station_id IS NULL))"
+    Catalyst drops the figures that a caller does not select.
+    """
+    rows = F.count("*")
+    ids = F.count_distinct("station_id") + F.bool_or(F.isnull("station_id")).cast("int")
     figures = readings.groupBy(*POLL_KEY).agg(
-        *named(
-            row_count="count(*)",
-            negative_rows=f"count_if({availability.is_negative()})",
-            duplicate_rows=f"count(*) - ({distinct_ids})",
-            newest_source_at="max(source_updated_at)",
-            empty_stations=f"count_if({availability.NO_BIKES})",
-            full_stations=f"count_if({availability.NO_DOCKS})",
-            avg_occupancy_pct=mean_occupancy(f"sum({availability.occupancy_tenths()})", "count(*)"),
-        )
+        rows.alias("row_count"),
+        F.count_if(availability.is_negative()).alias("negative_rows"),
+        (rows - ids).alias("duplicate_rows"),
+        F.max("source_updated_at").alias("newest_source_at"),
+        F.count_if(availability.no_bikes()).alias("empty_stations"),
+        F.count_if(availability.no_docks()).alias("full_stations"),
+        mean_occupancy(F.sum(availability.occupancy_tenths()), rows).alias("avg_occupancy_pct"),
     )
     age = clock.minutes_between("newest_source_at", "snapshot_at")
-    return figures.withColumns(computed(age_minutes=age)).withColumns(
-        computed(verdict=verdict(limits))
-    )
+    return figures.withColumn("age_minutes", age)
 
 
 def poll_verdicts(
     readings: DataFrame, limits: GateLimits = DEFAULT_LIMITS, strict: bool = False
 ) -> DataFrame:
     """Return each poll's counts and verdict. If `strict`, fail on the earliest bad poll."""
-    judged = judge_readings(readings, limits)
+    judged = poll_figures(readings).withColumn("verdict", broken_gate(limits).otherwise("ok"))
     if strict:
         _refuse_earliest(judged.where("verdict != 'ok'"), limits)
     return judged.select(*VERDICT_COLUMNS)
@@ -87,18 +88,18 @@ def poll_freshness(readings: DataFrame, max_minutes: float, strict: bool = False
     So a backfill is judged as the live run was. If `strict`, fail on the earliest stale poll.
     """
     limits = GateLimits(max_staleness_minutes=max_minutes)
-    ages = judge_readings(readings).select(
-        *POLL_KEY, "newest_source_at", "age_minutes", *named(passed=f"NOT {is_stale(limits)}")
+    ages = poll_figures(readings).select(
+        *POLL_KEY, "newest_source_at", "age_minutes", (~is_stale(limits)).alias("passed")
     )
     if strict:
-        _refuse_earliest(ages.where("NOT passed").withColumns(computed(verdict="'stale'")), limits)
+        _refuse_earliest(ages.where("NOT passed").withColumn("verdict", F.lit("stale")), limits)
     return ages
 
 
 def poll_summaries(readings: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Return the station counts and mean occupancy of each poll that passes the gates."""
-    passed = judge_readings(readings, limits).where("verdict = 'ok'")
-    return passed.selectExpr(*POLL_KEY, "row_count AS stations", *SUMMARY_COLUMNS)
+    passed = poll_figures(readings).where(broken_gate(limits).isNull())
+    return passed.select(*POLL_KEY, F.col("row_count").alias("stations"), *SUMMARY_COLUMNS)
 
 
 def _refuse_earliest(failed: DataFrame, limits: GateLimits) -> None:
@@ -108,6 +109,6 @@ def _refuse_earliest(failed: DataFrame, limits: GateLimits) -> None:
             min_stations=limits.min_stations, **poll.asDict()
         )
         raise QualityError(
-            f"The poll of {poll.network} at {poll.snapshot_at.astimezone().isoformat()} "
+            f"The poll of {poll.network} at {poll.snapshot_at.astimezone(UTC).isoformat()} "
             f"broke the gate '{poll.verdict}'. {complaint}"
         )

@@ -3,30 +3,30 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import MAX_POLL_GAP
 from dockwise.functions import clock
-from dockwise.functions.sql import computed, named
+from dockwise.functions.columns import or_zero
 from dockwise.operators.sequences import runs, with_earlier, with_previous
 from dockwise.runtime import cut_lineage
+from dockwise.transforms.stations import POLL_KEY
 
 
 def missed_polls(readings: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
     """Return each pair of a network's consecutive polls that lie more than `max_gap` apart."""
-    polls = readings.groupBy("network", "snapshot_at").agg(*named(stations="count(*)"))
+    polls = readings.groupBy(*POLL_KEY).count()
     span = ("previous_snapshot_at", "snapshot_at")
     return (
-        with_previous(polls, ["network"], "snapshot_at", ["stations"])
-        .where(f"{clock.micros_between(*span)} > {clock.micros(max_gap)}")
+        with_previous(polls, ["network"], "snapshot_at", ["count"])
+        .where(clock.micros_between(*span) > clock.micros(max_gap))
         .select(
             "network",
-            *named(
-                gap_start="previous_snapshot_at",
-                gap_end="snapshot_at",
-                gap_minutes=clock.minutes_between(*span),
-                stations_before="previous_stations",
-                stations_after="stations",
-            ),
+            F.col("previous_snapshot_at").alias("gap_start"),
+            F.col("snapshot_at").alias("gap_end"),
+            clock.minutes_between(*span).alias("gap_minutes"),
+            F.col("previous_count").alias("stations_before"),
+            F.col("count").alias("stations_after"),
         )
     )
 
@@ -38,58 +38,61 @@ def coverage(readings: DataFrame, stations: DataFrame) -> DataFrame:
     range join.
     """
     polls = with_earlier(
-        cut_lineage(readings.select("network", "snapshot_at").distinct()),
+        cut_lineage(readings.select(*POLL_KEY).distinct()),
         ["network"],
-        order="snapshot_at DESC",
-        block=f"-{clock.period('snapshot_at', clock.DAY)}",
-        sums={"later": "1"},
+        order=[F.desc("snapshot_at")],
+        block=-clock.period("snapshot_at", clock.DAY),
+        sums={"later": F.lit(1)},
     )
     spans = readings.groupBy("station_id", "network").agg(
-        *named(readings="count(*)", first_seen="min(snapshot_at)", last_seen="max(snapshot_at)")
+        F.count("*").alias("readings"),
+        F.min("snapshot_at").alias("first_seen"),
+        F.max("snapshot_at").alias("last_seen"),
     )
     for end in ("first", "last"):
-        later = polls.selectExpr("network", f"snapshot_at AS {end}_seen", f"later AS after_{end}")
-        spans = spans.join(later, ["network", f"{end}_seen"])
-    return stations.join(spans, ["station_id", "network"], "left").selectExpr(
+        at_end = polls.withColumnsRenamed({"snapshot_at": f"{end}_seen", "later": f"after_{end}"})
+        spans = spans.join(at_end, ["network", f"{end}_seen"])
+
+    after_last = F.col("after_last")
+    missed = F.col("after_first") - after_last + 1 - F.col("readings")
+    status = F.when(after_last == 0, "live").when(after_last > 0, "absent").otherwise("never")
+    return stations.join(spans, ["station_id", "network"], "left").select(
         "station_id",
         "network",
-        "coalesce(readings, 0) AS readings",
+        or_zero("readings").alias("readings"),
         "first_seen",
         "last_seen",
-        "coalesce(after_first - after_last + 1 - readings, 0) AS polls_missed",
-        "CASE sign(after_last) WHEN 0 THEN 'live' WHEN 1 THEN 'absent' ELSE 'never' END AS status",
+        or_zero(missed).alias("polls_missed"),
+        status.alias("status"),
     )
 
 
 def frozen_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """Return the stretches in which a station kept reporting one and the same source time."""
-    is_frozen = f"value IS NOT NULL AND length >= {int(min_readings)}"
+    is_frozen = F.isnotnull("value") & (F.col("length") >= min_readings)
     return runs(readings, ["station_id"], "snapshot_at", "source_updated_at", is_frozen).select(
         "station_id",
-        *named(
-            first_snapshot_at="first_at",
-            last_snapshot_at="last_at",
-            source_updated_at="value",
-            readings="length",
-            ongoing="next_at IS NULL",
-        ),
+        F.col("first_at").alias("first_snapshot_at"),
+        F.col("last_at").alias("last_snapshot_at"),
+        F.col("value").alias("source_updated_at"),
+        F.col("length").alias("readings"),
+        F.isnull("next_at").alias("ongoing"),
     )
 
 
 def capacity_shortfalls(readings: DataFrame) -> DataFrame:
     """Return the stations whose bikes and free docks have ever differed from a known capacity."""
+    accounted_for = F.col("available_bikes").cast("bigint") + F.col("available_docks")
+    shortfall = F.col("capacity") - accounted_for
     return (
         readings.where("capacity > 0")
-        .withColumns(computed(shortfall="bigint(capacity) - available_bikes - available_docks"))
         .groupBy("station_id")
         .agg(
-            *named(
-                readings="count(*)",
-                short_readings="count_if(shortfall > 0)",
-                over_readings="count_if(shortfall < 0)",
-                max_shortfall="max(shortfall)",
-                latest_shortfall="max_by(shortfall, snapshot_at)",
-            )
+            F.count("*").alias("readings"),
+            F.count_if(shortfall > 0).alias("short_readings"),
+            F.count_if(shortfall < 0).alias("over_readings"),
+            F.max(shortfall).alias("max_shortfall"),
+            F.max_by(shortfall, "snapshot_at").alias("latest_shortfall"),
         )
         .where("short_readings + over_readings > 0")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwise.config import ADVISED_STALENESS_MINUTES, DEFAULT_LIMITS, GateLimits
 from dockwise.functions.clock import MINUTE
 from dockwise.quality import constraints, feeds, gates, history, repairs
-from dockwise.sources.tables import read_table, read_tables
+from dockwise.sources.tables import read_documents, read_table, read_tables
 from dockwise.transforms.stations import READING_KEY, typed_readings
 from dockwise.transforms.weather import HOUR_KEY, MEASURES
 from dockwise.warehouse.catalog import PAYLOAD_ARCHIVE, STATION_STATUS, STATIONS, WEATHER_HOURS
@@ -32,8 +32,15 @@ def _incoming_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_payload_shape(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The verdict on the structure of every landed forecast and station document."""
-    shapes = feeds.payload_shapes(*read_tables(spark, data_dir, "weather_feeds", "station_feeds"))
+    """The verdict on the structure of every landed forecast and station document.
+
+    It is 'ok', or says what would stop the document from being flattened: 'bad_json',
+    'missing_key', 'uneven' arrays, an 'empty' list, or a station with a 'missing_field'.
+    """
+    shapes = feeds.payload_shapes(
+        read_documents(spark, data_dir, "weather_feeds"),
+        read_documents(spark, data_dir, "station_feeds"),
+    )
     if strict:
         constraints.require_none(shapes.where("verdict != 'ok'"), "payload shape")
     return shapes
@@ -45,7 +52,11 @@ def gate_station_polls(
     min_stations: int = DEFAULT_LIMITS.min_stations,
     strict: bool = False,
 ) -> DataFrame:
-    """Each poll of flat records judged on its size, negative values and repeated stations."""
+    """Each poll of flat records judged on its size, negative values and repeated stations.
+
+    A poll is one network at one instant, however that was spelt. The verdict names the first gate
+    that it breaks, in the order 'too_few', 'negative', 'duplicate', or is 'ok'.
+    """
     readings = _incoming_readings(spark, data_dir)
     return gates.poll_verdicts(readings, GateLimits(min_stations), strict)
 
@@ -56,7 +67,11 @@ def gate_freshness(
     max_minutes: float = ADVISED_STALENESS_MINUTES,
     strict: bool = False,
 ) -> DataFrame:
-    """Whether each poll's newest source report is recent enough."""
+    """Whether each poll's newest source report is recent enough.
+
+    This catches a feed that has stopped as a whole: one fresh station passes its poll, and so does
+    a poll without report times. A limit of 0 or less turns the gate off.
+    """
     return gates.poll_freshness(_incoming_readings(spark, data_dir), max_minutes, strict)
 
 
@@ -68,7 +83,7 @@ def quality_summary(
 
 
 def check_not_null(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The nulls in each column that the warehouse requires."""
+    """The nulls, NaN included, in each column that the warehouse requires."""
     counts = (
         constraints.null_counts(read_table(spark, data_dir, name), name, columns)
         for name, columns in _REQUIRED_COLUMNS.items()
@@ -80,7 +95,10 @@ def check_not_null(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def check_primary_key(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Repeated keys in the stored tables, where they are faults, and in the input."""
+    """How often each stored table and each input repeats its key.
+
+    Repeats are a fault only in a stored table. In the input they show what a merge must resolve.
+    """
 
     def report(keys: dict[str, tuple[str, ...]]) -> DataFrame:
         tables = read_tables(spark, data_dir, *keys)
@@ -93,7 +111,11 @@ def check_primary_key(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Ids without a station: in the stored history, where they are faults, and in the input."""
+    """The ids that have readings but no row in the station dimension.
+
+    In the stored history they are a fault, and every joined report misses their readings. In the
+    input they are usually new stations.
+    """
     stations, readings, records = read_tables(
         spark, data_dir, "stations", "station_status", "station_records"
     )
@@ -104,19 +126,24 @@ def check_foreign_key(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived polls whose readings the history has lost or holds with other values."""
-    archive, readings = read_tables(spark, data_dir, "payload_archive", "station_status")
-    return feeds.reconcile_archive(archive, readings)
+    """Each archived poll beside the history, to find readings that were lost or altered."""
+    archive = read_documents(spark, data_dir, "payload_archive")
+    return feeds.reconcile_archive(archive, read_table(spark, data_dir, "station_status"))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that each station feed sends, and since when."""
-    return feeds.field_drift(read_table(spark, data_dir, "station_feeds"))
+    """The fields and JSON types that each station feed sends, and since when.
+
+    Keys that no job reads are listed too: a renamed field shows as one that ends and one that
+    starts.
+    """
+    return feeds.field_drift(read_documents(spark, data_dir, "station_feeds"))
 
 
 def weather_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured city's landed forecasts and their reach, showing cities that got none."""
-    return feeds.forecast_coverage(*read_tables(spark, data_dir, "weather_feeds", "cities"))
+    forecasts = read_documents(spark, data_dir, "weather_feeds")
+    return feeds.forecast_coverage(forecasts, read_table(spark, data_dir, "cities"))
 
 
 def coerce_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +153,14 @@ def coerce_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each feed's report times come from, which tells how far its freshness can be gated."""
-    return repairs.source_time_origins(read_table(spark, data_dir, "station_feeds"))
+    return repairs.source_time_origins(read_documents(spark, data_dir, "station_feeds"))
 
 
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often documents land late, twice or with changed content."""
+    """How often each city's forecasts and each feed's polls land late, twice or changed.
+
+    Loads follow the order of landing, so a late document overwrites newer weather and attributes.
+    """
     forecasts, polls = read_tables(spark, data_dir, "weather_feeds", "station_feeds")
     return feeds.landing_delays(forecasts, "weather", "city").union(
         feeds.landing_delays(polls, "station", "source")
@@ -138,12 +168,15 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_gaps(spark: SparkSession, data_dir: str, max_minutes: float = 90) -> DataFrame:
-    """The stretches in which a network's hourly polls are missing."""
+    """The stretches in which a network's hourly polls are missing, with the polls around them."""
     return history.missed_polls(read_table(spark, data_dir, "station_status"), max_minutes * MINUTE)
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each station entered and left its feed, and how many polls it missed."""
+    """When each station entered and left its feed, and how many polls it missed in between.
+
+    Its status is 'live' if it was in its network's last poll, 'never' if in none, else 'absent'.
+    """
     return history.coverage(*read_tables(spark, data_dir, "station_status", "stations"))
 
 
@@ -153,5 +186,8 @@ def frozen_stations(spark: SparkSession, data_dir: str, min_readings: int = 6) -
 
 
 def capacity_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations whose bikes and free docks don't add up to their capacity."""
+    """Stations whose bikes and free docks don't add up to their capacity.
+
+    A lasting shortfall points to broken docks, and an excess to a wrong capacity.
+    """
     return history.capacity_shortfalls(read_table(spark, data_dir, "station_status"))

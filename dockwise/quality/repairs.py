@@ -4,45 +4,52 @@ A feed that starts sending junk does not fail a load. Its stations just look emp
 report times, and these audits show why.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.functions import parsing
-from dockwise.functions.sql import literal, named, record
-from dockwise.sources.polls import parse_polls
+from dockwise.sources.polls import flat_station, lacks_report_time, parse_polls
 from dockwise.transforms.stations import COUNTS
 
 
 def count_repairs(records: DataFrame) -> DataFrame:
     """Return, per network and count column, how many values were missing, junk, cut or negative."""
-
-    def outcomes(column: str) -> str:
-        number = parsing.decimal(column)
-        return record(
-            column_name=literal(column),
-            records="count(*)",
-            missing=f"count_if({column} IS NULL)",
-            junk=f"count({column}) - count(try_cast({number} AS int))",
-            cut=f"count_if({number} != try_cast({number} AS int))",
-            negative=f"count_if({parsing.count(column)} < 0)",
+    number = F.col("number")
+    whole = number.try_cast("int")
+    return (
+        records.unpivot("network", list(COUNTS), "column_name", "text")
+        .groupBy("network", "column_name", "text")
+        .count()
+        .withColumn("number", parsing.decimal("text"))
+        .groupBy("network", "column_name")
+        .agg(
+            F.sum("count").alias("records"),
+            _records_where(F.isnull("text")).alias("missing"),
+            _records_where(F.isnotnull("text") & F.isnull(whole)).alias("junk"),
+            _records_where(number != whole).alias("cut"),
+            _records_where(whole < 0).alias("negative"),
         )
-
-    columns = named(columns=f"array({', '.join(map(outcomes, COUNTS))})")
-    return records.groupBy("network").agg(*columns).selectExpr("network", "inline(columns)")
+    )
 
 
 def source_time_origins(polls: DataFrame) -> DataFrame:
     """Return how often each feed's report times come from the fallback key, or cannot be had."""
-    readable = f"count({parsing.source_time('source_updated_at')})"
+    entry = F.col("entry")
+    entries, written = F.count(entry), F.count("text")
     return (
-        parse_polls(polls.distinct(), ["source_updated_at", "uses_fallback_time"])
-        .selectExpr("source", "inline_outer(records)")
+        parse_polls(polls.distinct())
+        .select("source", F.explode_outer("stations").alias("entry"))
+        .withColumn("text", flat_station(entry)["source_updated_at"])
         .groupBy("source")
         .agg(
-            *named(
-                entries="count(uses_fallback_time)",
-                fallbacks="count_if(uses_fallback_time AND source_updated_at IS NOT NULL)",
-                missing="count(uses_fallback_time) - count(source_updated_at)",
-                unreadable=f"count(source_updated_at) - {readable}",
-            )
+            entries.alias("entries"),
+            F.count_if(lacks_report_time(entry) & F.isnotnull("text")).alias("fallbacks"),
+            (entries - written).alias("missing"),
+            (written - F.count(parsing.source_time("text"))).alias("unreadable"),
         )
     )
+
+
+def _records_where(condition: Column) -> Column:
+    """Each distinct text is parsed once and stands for its `count` of records."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

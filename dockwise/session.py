@@ -15,6 +15,10 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates more classes than the default 100, so every batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A payload may be hundreds of kilobytes, so the default of 4096 rows could fill a task's heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Noting each column's line of Python makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from dockwise.functions import variants
-from dockwise.functions.sql import with_costly
+from dockwise.functions.columns import with_costly
 
 
 def with_body(documents: DataFrame, fields: str) -> DataFrame:
     """Add `body`, a struct of the payload's given fields, null unless it is one JSON object."""
     # A repeated key is valid JSON, and its last value counts. Spark would call it malformed.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = with_costly(documents, body=variants.parse_with_end_mark("payload"))
-    return with_costly(marked, body=variants.whole_object("body", fields))
+    marked = with_costly(documents, {"body": variants.parse_with_end_mark("payload")})
+    return with_costly(marked, {"body": variants.whole_object("body", fields)})

@@ -1,57 +1,60 @@
 """Forecast documents: four parallel arrays under `hourly`, one position per hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.functions import variants
-from dockwise.functions.sql import any_null, computed, record
+from dockwise.functions.columns import aliased, any_null
 from dockwise.sources.documents import with_body
 
 # The feed's names for the arrays: local time, degrees Celsius, millimetres and weather code.
 _ARRAYS = ("time", "temperature_2m", "precipitation", "weather_code")
 
-_HOUR = record(
-    observed_at=variants.text("entry.time"),
-    temperature_c=variants.number("entry.temperature_2m"),
-    precipitation_mm=variants.number("entry.precipitation"),
-    weather_code=variants.whole_number("entry.weather_code"),
-)
-
 
 def for_cities(documents: DataFrame, cities: DataFrame) -> DataFrame:
     """Drop the documents of unlisted cities. Those that name no city stay, to be rejected."""
-    listed = cities.selectExpr("city", "true AS _listed")
+    listed = cities.select("city", F.lit(True).alias("_listed"))
     matched = documents.join(listed, "city", "left")
     return matched.where("_listed OR city IS NULL").select(*documents.columns)
 
 
 def parse_forecasts(documents: DataFrame) -> DataFrame:
-    """Add the `verdict` on each document's shape, its number of `entries` and their `hours`.
+    """Add the `verdict` on each document's shape, its number of `entries` and their raw `hours`.
 
-    `hours` is null unless the verdict is 'ok', since uneven arrays cannot be zipped safely. A
-    value of the wrong type is null, and times stay text.
+    `hours` is null unless the verdict is 'ok', since uneven arrays cannot be zipped safely.
     """
-    arrays = [f"body.hourly.{name}" for name in _ARRAYS]
-    sizes = ", ".join(f"array_size({array})" for array in arrays)
-    verdict = f"""CASE
-        WHEN body IS NULL THEN 'bad_json'
-        WHEN {any_null(arrays)} THEN 'missing_key'
-        WHEN least({sizes}) != greatest({sizes}) THEN 'uneven'
-        WHEN least({sizes}) = 0 THEN 'empty'
-        ELSE 'ok'
-    END"""
-    entries = f"if({any_null(arrays)}, NULL, array_size(body.hourly.time))"
-    hours = f"transform(arrays_zip({', '.join(arrays)}), entry -> {_HOUR})"
+    arrays = [F.col(f"body.hourly.{name}") for name in _ARRAYS]
+    sizes = [F.array_size(array) for array in arrays]
+    incomplete = any_null(arrays)
+    verdict = (
+        F.when(F.isnull("body"), "bad_json")
+        .when(incomplete, "missing_key")
+        .when(F.least(*sizes) != F.greatest(*sizes), "uneven")
+        .when(sizes[0] == 0, "empty")
+        .otherwise("ok")
+    )
     fields = ", ".join(f"{name}: array<variant>" for name in _ARRAYS)
     return (
         with_body(documents, f"hourly: struct<{fields}>")
-        .withColumns(computed(verdict=verdict, entries=entries))
-        .withColumns(computed(hours=f"if(verdict = 'ok', {hours}, NULL)"))
+        .withColumns({"verdict": verdict, "entries": F.when(~incomplete, sizes[0])})
+        .withColumn("hours", F.when(F.col("verdict") == "ok", F.arrays_zip(*arrays)))
         .drop("body")
     )
 
 
+def flat_hour(raw: Column) -> dict[str, Column]:
+    """Return the columns of one raw hour. The time stays text; a value of another type is null."""
+    time, temperature, precipitation, code = (raw[name] for name in _ARRAYS)
+    return {
+        "observed_at": variants.text(time),
+        "temperature_c": variants.number(temperature),
+        "precipitation_mm": variants.number(precipitation),
+        "weather_code": variants.whole_number(code),
+    }
+
+
 def forecast_records(parsed: DataFrame) -> DataFrame:
-    """Return one row per document and position of its `hours`."""
-    return parsed.selectExpr("*", "posexplode(hours) AS (position, hour)").select(
-        "landing_id", "position", "city", "hour.*", "extracted_at"
+    """Return one flat record per well-formed document and position in its arrays."""
+    return parsed.select("*", F.posexplode("hours").alias("position", "raw")).select(
+        "landing_id", "position", "city", *aliased(flat_hour(F.col("raw"))), "extracted_at"
     )

@@ -1,8 +1,9 @@
 """Landing folders: JSON Lines files with one fetched document, in its envelope, per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from dockwise.functions.sql import computed
 from dockwise.functions.variants import JSON_TIME_FORMAT
 from dockwise.schemas import Schema, ddl
 
@@ -29,12 +30,13 @@ def land(documents: DataFrame, folder: str) -> None:
     documents.write.json(folder, mode="append", timestampFormat=JSON_TIME_FORMAT)
 
 
-def _load(reader, folder: str, envelope: Schema) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, envelope: Schema) -> DataFrame:
     lines = (
         reader.schema(ddl({**envelope, _DAMAGED_LINE: "string"}))
         .options(columnNameOfCorruptRecord=_DAMAGED_LINE, recursiveFileLookup=True, timeZone="UTC")
         .json(folder)
     )
-    blanked = {name: f"if({_DAMAGED_LINE} IS NULL, {name}, NULL)" for name in envelope}
-    blanked["payload"] = f"coalesce({_DAMAGED_LINE}, payload)"
-    return lines.withColumns(computed(**blanked)).drop(_DAMAGED_LINE)
+    is_sound = F.isnull(_DAMAGED_LINE)
+    blanked = {name: F.when(is_sound, F.col(name)) for name in envelope}
+    blanked["payload"] = F.coalesce(_DAMAGED_LINE, "payload")
+    return lines.withColumns(blanked).drop(_DAMAGED_LINE)

@@ -1,11 +1,10 @@
 """Station documents: one poll of one feed, with an entry per station under `network.stations`."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.functions import variants
-from dockwise.functions.sql import computed, record
+from dockwise.functions.columns import aliased, with_costly
 from dockwise.sources.documents import with_body
 
 # The keys that are read. Every value is a variant because feeds change their types.
@@ -17,69 +16,86 @@ _FIELDS = """network: struct<
         extra: struct<
             slots: variant, ebikes: variant, renting: variant, returning: variant,
             last_updated: variant>>>>"""
+_OUTLINE = "network: struct<name: variant, stations: array<struct<>>>"
+
 
-_IS_COMPLETE = f"""
-    {variants.is_string("entry.id")} AND {variants.is_string("entry.name")}
-    AND {variants.is_number("entry.latitude")} AND {variants.is_number("entry.longitude")}"""
-_USES_FALLBACK_TIME = variants.is_blank("entry.extra.last_updated")
-
-_RECORD = {
-    "station_id": "string(entry.id)",
-    "station_name": "string(entry.name)",
-    "latitude": "double(entry.latitude)",
-    "longitude": "double(entry.longitude)",
-    "capacity": variants.text("entry.extra.slots"),
-    "available_bikes": variants.text("entry.free_bikes", if_absent="'0'"),
-    "available_ebikes": variants.text("entry.extra.ebikes", if_absent="'0'"),
-    "available_docks": variants.text("entry.empty_slots", if_absent="'0'"),
-    "is_renting": variants.flag("entry.extra.renting"),
-    "is_returning": variants.flag("entry.extra.returning"),
-    "source_updated_at": f"""if({_USES_FALLBACK_TIME},
-        {variants.text("entry.timestamp")},
-        {variants.text("entry.extra.last_updated")})""",
-}
-_ON_REQUEST = {"uses_fallback_time": _USES_FALLBACK_TIME}
-
-
-def parse_polls(documents: DataFrame, fields: Sequence[str] = tuple(_RECORD)) -> DataFrame:
-    """Add each document's `network_name`, number of `entries`, shape `verdict` and `records`.
-
-    `records` holds the entries as flat records, counts and times still text, and is null unless
-    the verdict is 'ok'. Catalyst cannot prune their fields, so a caller may name those it needs.
+def parse_polls(documents: DataFrame) -> DataFrame:
+    """Add the `verdict` on each document's shape, its number of `entries` and its raw `stations`.
+
+    `stations` is null unless the verdict is 'ok'.
     """
-    stations = "body.network.stations"
-    verdict = f"""CASE
-        WHEN body IS NULL THEN 'bad_json'
-        WHEN {stations} IS NULL THEN 'missing_key'
-        WHEN array_size({stations}) = 0 THEN 'empty'
-        WHEN forall({stations}, entry -> {_IS_COMPLETE}) THEN 'ok'
-        ELSE 'missing_field'
-    END"""
-    outline = computed(
-        network_name=variants.text("body.network.name", if_absent="network"),
-        entries=f"array_size({stations})",
-        verdict=verdict,
+    stations = F.col("body.network.stations")
+    verdict = (
+        F.when(F.isnull("body"), "bad_json")
+        .when(F.isnull(stations), "missing_key")
+        .when(F.array_size(stations) == 0, "empty")
+        .when(F.forall(stations, _is_complete), "ok")
+        .otherwise("missing_field")
     )
-    flat = record(**{name: (_RECORD | _ON_REQUEST)[name] for name in fields})
-    records = computed(records=f"if(verdict = 'ok', transform({stations}, entry -> {flat}), NULL)")
-    return with_body(documents, _FIELDS).withColumns(outline).withColumns(records).drop("body")
+    contents = {
+        "entries": F.array_size(stations),
+        "stations": F.when(F.col("verdict") == "ok", stations),
+    }
+    judged = with_costly(with_body(documents, _FIELDS), {"verdict": verdict})
+    return judged.withColumns(contents).drop("body")
+
+
+def flat_station(entry: Column) -> dict[str, Column]:
+    """Return the columns of one raw entry, with the feed's defaults. Counts and times stay text."""
+    extra, zero = entry["extra"], F.lit("0")
+    reported = F.when(lacks_report_time(entry), entry["timestamp"]).otherwise(extra["last_updated"])
+    return {
+        "station_id": entry["id"].cast("string"),
+        "station_name": entry["name"].cast("string"),
+        "latitude": entry["latitude"].cast("double"),
+        "longitude": entry["longitude"].cast("double"),
+        "capacity": variants.text(extra["slots"]),
+        "available_bikes": variants.text(entry["free_bikes"], if_absent=zero),
+        "available_ebikes": variants.text(extra["ebikes"], if_absent=zero),
+        "available_docks": variants.text(entry["empty_slots"], if_absent=zero),
+        "is_renting": variants.flag(extra["renting"]),
+        "is_returning": variants.flag(extra["returning"]),
+        "source_updated_at": variants.text(reported),
+    }
+
+
+def lacks_report_time(entry: Column) -> Column:
+    """True if a raw entry has no time of the station's own, so that the feed's time stands in."""
+    return variants.is_blank(entry["extra"]["last_updated"])
 
 
 def poll_records(parsed: DataFrame) -> DataFrame:
-    """Return one row per document and position of its `records`."""
-    return parsed.selectExpr("*", "posexplode(records) AS (position, station)").selectExpr(
-        "landing_id", "position", "network", "city", "station.*", "extracted_at AS snapshot_at"
+    """Return one flat record per well-formed document and position in its list of stations."""
+    return parsed.select("*", F.posexplode("stations").alias("position", "entry")).select(
+        "landing_id",
+        "position",
+        "network",
+        "city",
+        *aliased(flat_station(F.col("entry"))),
+        F.col("extracted_at").alias("snapshot_at"),
     )
 
 
+def with_outline(documents: DataFrame) -> DataFrame:
+    """Add the published `network_name` and the `station_count`, null without a list of stations."""
+    outline = {
+        "network_name": variants.text(F.col("body.network.name"), if_absent=F.col("network")),
+        "station_count": F.array_size("body.network.stations"),
+    }
+    return with_body(documents, _OUTLINE).withColumns(outline).drop("body")
+
+
 def describe_polls(documents: DataFrame) -> DataFrame:
     """Return the published name, station count and size of each document that lists stations."""
-    described = parse_polls(documents).where("entries IS NOT NULL")
-    return described.selectExpr(
-        "landing_id",
-        "source",
-        "extracted_at",
-        "network_name",
-        "entries AS station_count",
-        "bigint(octet_length(payload)) AS payload_bytes",
-    ).distinct()
+    size = F.octet_length("payload").cast("bigint").alias("payload_bytes")
+    return (
+        with_outline(documents)
+        .where("station_count IS NOT NULL")
+        .select("landing_id", "source", "extracted_at", "network_name", "station_count", size)
+        .distinct()
+    )
+
+
+def _is_complete(entry: Column) -> Column:
+    is_named = variants.is_string(entry["id"]) & variants.is_string(entry["name"])
+    return is_named & variants.is_number(entry["latitude"]) & variants.is_number(entry["longitude"])

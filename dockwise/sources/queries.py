@@ -1,26 +1,35 @@
-"""Queries that open the landed documents of a data folder."""
+"""Queries that open the landed documents of a data folder. A repeated landing counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.plans.records import flatten_forecasts, flatten_polls
 from dockwise.sources.polls import describe_polls
-from dockwise.sources.tables import read_table, read_tables
+from dockwise.sources.tables import read_documents, read_table
 from dockwise.warehouse.catalog import Warehouse
 from dockwise.warehouse.quarantine import Quarantine
 
 
 def weather_flatten(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The forecast documents of the configured cities as flat hourly records."""
-    documents, cities = read_tables(spark, data_dir, "weather_feeds", "cities")
+    """The forecast documents of the configured cities as flat hourly records.
+
+    A document with missing or uneven arrays gives no records, since its hours cannot be lined up.
+    It is quarantined, or with `strict` fails the query.
+    """
+    documents = read_documents(spark, data_dir, "weather_feeds")
+    cities = read_table(spark, data_dir, "cities")
     return flatten_forecasts(documents, cities, Quarantine(Warehouse.in_scratch(spark), strict))
 
 
 def station_flatten(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Station documents as flat records, with the feed's defaults filled in."""
-    documents = read_table(spark, data_dir, "station_feeds")
+    """Station documents as flat records, with the feed's defaults filled in.
+
+    Counts and report times stay text, for the typing step to judge. A document in which a station
+    lacks its id, name or place is quarantined whole, or with `strict` fails the query.
+    """
+    documents = read_documents(spark, data_dir, "station_feeds")
     return flatten_polls(documents, Quarantine(Warehouse.in_scratch(spark), strict))
 
 
 def feed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station document's published network name, station count and size."""
-    return describe_polls(read_table(spark, data_dir, "station_feeds"))
+    """Each station document's published network name, station count and size in bytes."""
+    return describe_polls(read_documents(spark, data_dir, "station_feeds"))

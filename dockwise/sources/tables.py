@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwise import schemas
 from dockwise.config import DEFAULT_CITIES
 from dockwise.errors import NotLoadedError
+from dockwise.runtime import spread
 from dockwise.warehouse.catalog import SPECS, Warehouse
 from dockwise.warehouse.files import Folder
 
@@ -20,6 +21,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [_read(spark, folder, name) for name in names]
 
 
+def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of payloads in enough parts to keep every core parsing."""
+    documents = read_table(spark, data_dir, name)
+    return spread(documents, "landing_id" if "landing_id" in documents.columns else "extracted_at")
+
+
 def _read(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     schema = schemas.BY_NAME[name]
     if folder.has(f"{name}.parquet"):

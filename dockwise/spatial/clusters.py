@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.functions import geo, variants
-from dockwise.functions.availability import NO_BIKES
-from dockwise.functions.sql import computed, named
+from dockwise.functions.availability import no_bikes
+from dockwise.functions.geo import COORDINATES
 from dockwise.operators.components import connected_components
 from dockwise.operators.groups import with_totals
 from dockwise.runtime import cut_lineage
-from dockwise.spatial.search import PLACE, PlaceIndex
+from dockwise.spatial.search import PlaceIndex
+from dockwise.transforms.stations import POLL_KEY
 
 # Links in one cube of this side go to one task, which settles most clusters in the first pass.
 _REGION_M = 200_000
@@ -21,46 +23,48 @@ def with_cluster(rows: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
 
     The graph's nodes are patches and not rows, so a crowd costs no more than a single station.
     """
-    index = PlaceIndex(rows, keys, radius_m)
+    index, one, other = PlaceIndex(rows, keys, radius_m), F.col("one"), F.col("other")
 
-    def node(prefix: str = "") -> str:
-        return variants.to_json(f"struct({', '.join(keys)}, {index.patch(prefix)} AS patch)")
+    def node(place: Column) -> Column:
+        return variants.to_json(F.struct(*keys, index.patch(place).alias("patch")))
 
-    region = f"xxhash64({', '.join(keys)}, {geo.cube(_REGION_M, 'one.')})"
+    region = F.xxhash64(*keys, geo.cube(one, _REGION_M))
     links = (
         index.patch_links()
-        .where("one != other")
-        .select(*named(a=node("one."), b=node("other."), region=region))
+        .where(one != other)
+        .select(node(one).alias("a"), node(other).alias("b"), region.alias("region"))
     )
     return (
-        rows.withColumns(computed(node=node()))
-        .join(connected_components(links, "region"), "node", "left")
-        .select(*rows.columns, *named(cluster="coalesce(component, node)"))
+        rows.withColumn("node", node(geo.own_place()))
+        .join(connected_components(links, "region").hint("rebalance"), "node", "left")
+        .select(*rows.columns, F.coalesce("component", "node").alias("cluster"))
     )
 
 
 def walk_clusters(stations: DataFrame, radius_m: float = 300) -> DataFrame:
     """Return each station's cluster within its city, across networks, with the cluster's size."""
-    placed = stations.where(geo.IS_MAPPABLE).select("station_id", "city", "capacity", *PLACE)
+    placed = stations.select("station_id", "city", "capacity", *COORDINATES)
     return with_totals(
-        with_cluster(placed, ["city"], radius_m),
+        with_cluster(placed.where(geo.is_mappable()), ["city"], radius_m),
         ["cluster"],
-        cluster_id="min(station_id)",
-        cluster_stations="count(*)",
-        cluster_capacity="sum(capacity)",
-    ).drop("cluster", "capacity", *PLACE)
+        cluster_id=F.min("station_id"),
+        cluster_stations=F.count("*"),
+        cluster_capacity=F.sum("capacity"),
+    ).drop("cluster", "capacity", *COORDINATES)
 
 
 def empty_zones(readings: DataFrame, stations: DataFrame, radius_m: float = 500) -> DataFrame:
     """Return, per poll, each cluster of two or more stations that were all without bikes."""
-    poll = ["network", "snapshot_at"]
-    places = stations.where(geo.IS_MAPPABLE).select("station_id", *PLACE)
-    empty = readings.where(NO_BIKES).select("station_id", *poll, "available_docks")
-    zone = named(zone_id="min(station_id)", stations="count(*)", free_docks="sum(available_docks)")
+    places = stations.where(geo.is_mappable()).select("station_id", *COORDINATES)
+    empty = readings.where(no_bikes()).select("station_id", *POLL_KEY, "available_docks")
     return (
-        with_cluster(cut_lineage(empty.join(places, "station_id")), poll, radius_m)
-        .groupBy(*poll, "cluster")
-        .agg(*zone)
+        with_cluster(cut_lineage(empty.join(places, "station_id")), POLL_KEY, radius_m)
+        .groupBy(*POLL_KEY, "cluster")
+        .agg(
+            F.min("station_id").alias("zone_id"),
+            F.count("*").alias("stations"),
+            F.sum("available_docks").alias("free_docks"),
+        )
         .where("stations >= 2")
         .drop("cluster")
     )
@@ -73,49 +77,57 @@ def lineages(stations: DataFrame, readings: DataFrame, radius_m: float = 25) ->
     other first reported.
     """
     spans = readings.groupBy("station_id").agg(
-        *named(first_at="min(snapshot_at)", last_at="max(snapshot_at)", readings="count(*)")
+        F.min("snapshot_at").alias("first_at"),
+        F.max("snapshot_at").alias("last_at"),
+        F.count("*").alias("readings"),
     )
-    placed = stations.where(geo.IS_MAPPABLE).select("station_id", "network", *PLACE)
+    placed = stations.where(geo.is_mappable()).select("station_id", "network", *COORDINATES)
     ids = cut_lineage(placed.join(spans, "station_id"))
     components = connected_components(_successions(ids, radius_m), "network")
     members = ids.join(components.withColumnRenamed("node", "station_id"), "station_id", "left")
     return with_totals(
-        members.withColumns(computed(lineage="coalesce(component, station_id)")),
+        members.withColumn("lineage", F.coalesce("component", "station_id")),
         ["lineage"],
-        current_id="min_by(station_id, struct(-unix_micros(last_at), station_id))",
-        lineage_ids="count(*)",
-        lineage_readings="sum(readings)",
-        first_seen="min(first_at)",
+        current_id=F.min_by("station_id", F.struct(-F.unix_micros("last_at"), "station_id")),
+        lineage_ids=F.count("*"),
+        lineage_readings=F.sum("readings"),
+        first_seen=F.min("first_at"),
     ).select("station_id", "current_id", "lineage_ids", "lineage_readings", "first_seen")
 
 
 def _successions(ids: DataFrame, radius_m: float) -> DataFrame:
-    """Return few links that connect the ids exactly as all their links would.
+    """Return few links, `a` to `b`, that connect the ids exactly as all their links would.
 
     Take two groups within reach. Whatever ended in one before something began in the other also
     ended before the other's last beginner, and the reverse holds for the first to end. So links to
     those two hubs are enough, however many ids share a place.
     """
+
+    def event(time: str) -> Column:
+        return F.struct(F.col(time).alias("at"), F.col("station_id").alias("id"))
+
     pairs, places = PlaceIndex(ids, ["network"], radius_m).reach_groups()
-    members = ids.join(places, ["network", *PLACE])
+    members = ids.join(places, ["network", *COORDINATES])
     hubs = members.groupBy("network", "group").agg(
-        *named(
-            ender="min(struct(last_at AS at, station_id AS id))",
-            beginner="max(struct(first_at AS at, station_id AS id))",
-        )
+        F.min(event("last_at")).alias("ender"), F.max(event("first_at")).alias("beginner")
     )
-    others = hubs.selectExpr("network", "group AS other", "ender AS before", "beginner AS after")
-    both_ways = "inline(array(struct(one AS group, other), struct(other AS group, one AS other)))"
+    both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("group", "facing")
     facing = cut_lineage(
-        pairs.selectExpr("network", both_ways)
+        pairs.select("network", both_ways)
         .join(hubs, ["network", "group"])
-        .join(others, ["network", "other"])
+        .join(hubs.toDF("network", "facing", "before", "after"), ["network", "facing"])
         .where("ender.at < after.at OR before.at < beginner.at")
     )
-    between_hubs = facing.where("ender.at < after.at").selectExpr("network", "ender.id", "after.id")
-    best = facing.groupBy("network", "group").agg(*named(before="min(before)", after="max(after)"))
-    partners = "if(before.at < first_at, before.id, NULL), if(last_at < after.at, after.id, NULL)"
-    to_hubs = members.join(best, ["network", "group"]).selectExpr(
-        "network", "station_id AS a", f"explode(array_compact(array({partners}))) AS b"
+    between_hubs = facing.where("ender.at < after.at").select("network", "ender.id", "after.id")
+
+    best_hubs = facing.groupBy("network", "group").agg(
+        F.min("before").alias("before"), F.max("after").alias("after")
+    )
+    partners = F.array(
+        F.when(F.col("before.at") < F.col("first_at"), F.col("before.id")),
+        F.when(F.col("last_at") < F.col("after.at"), F.col("after.id")),
+    )
+    to_hubs = members.join(best_hubs.hint("rebalance"), ["network", "group"]).select(
+        "network", "station_id", F.explode(F.array_compact(partners))
     )
-    return to_hubs.union(between_hubs)
+    return to_hubs.union(between_hubs).toDF("network", "a", "b")

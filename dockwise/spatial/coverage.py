@@ -1,83 +1,43 @@
 """What a rider finds on the map: the nearest bike, each station's catchment, and shortage cells."""
 
-import math
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import LOCAL_ZONE
 from dockwise.functions import clock, geo
-from dockwise.functions.availability import NO_BIKES, NO_DOCKS
-from dockwise.functions.sql import computed, literal, named
-from dockwise.runtime import spread
+from dockwise.functions.availability import no_bikes, no_docks
+from dockwise.spatial.lattice import Lattice
 from dockwise.spatial.search import PlaceIndex
 
-POINT = ("grid_y", "grid_x")
-
-
-class Lattice:
-    """Sample points of the ground, `per_degree` to a degree of latitude and of longitude."""
-
-    def __init__(self, per_degree: int):
-        self._per_degree = per_degree
-        self.latitude = f"(grid_y / {per_degree})"
-        self.longitude = f"(grid_x / {per_degree})"
-        side_km = round(geo.METRES_PER_DEGREE) / 1000 / per_degree
-        self.area_km2 = f"({literal(side_km**2)} * cos(radians({self.latitude})))"
-
-    def around(self, places: DataFrame, radius_m: float) -> DataFrame:
-        """Repeat each place for every point within the radius, adding that and its `distance_m`."""
-
-        def steps(centre: str, reach: str) -> str:
-            low, high = (f"({centre} {sign} {reach}) * {self._per_degree}" for sign in "-+")
-            return f"explode(sequence(floor({low}), ceil({high})))"
-
-        angle, half_turn = radius_m / geo.EARTH_RADIUS_M, 180 * self._per_degree
-        east = f"degrees(asin(least({literal(math.sin(angle))} / cos(radians(latitude)), 1)))"
-        wrapped = f"pmod(grid_x + {half_turn}, {2 * half_turn}) - {half_turn}"
-        return (
-            places.selectExpr("*", f"{steps('latitude', literal(math.degrees(angle)))} AS grid_y")
-            .selectExpr("*", f"{steps('longitude', east)} AS grid_x")
-            .withColumns(computed(grid_x=wrapped))
-            .withColumns(computed(distance_m=geo.distance_m(self.latitude, self.longitude)))
-            .where(f"distance_m <= {literal(radius_m)}")
-        )
-
-    def nearest_stations(self, stations: DataFrame, radius_m: float) -> DataFrame:
-        """Return, per network, each point within the radius of a station with its nearest one.
-
-        Every station bids for a bounded number of points, so no stations are ever paired.
-        """
-        return (
-            self.around(spread(stations, "station_id"), radius_m)
-            .groupBy("network", *POINT)
-            .agg(*named(nearest="min(struct(distance_m, station_id))"))
-            .select("network", *POINT, "nearest.*")
-        )
+_CATCHMENT_LATTICE = Lattice(per_degree=1000)
+_CELLS_PER_DEGREE = 100
 
 
 def catchments(stations: DataFrame, radius_m: float = 500) -> DataFrame:
     """Return the ground within the radius to which each station is the nearest of its network."""
-    lattice, placed = Lattice(per_degree=1000), stations.where(geo.IS_MAPPABLE)
+    placed = stations.where(geo.is_mappable())
+    area = F.sum(_CATCHMENT_LATTICE.area_km2())
     served = (
-        lattice.nearest_stations(placed, radius_m)
+        _CATCHMENT_LATTICE.nearest_stations(placed, radius_m)
         .groupBy("station_id")
-        .agg(*named(grid_points="count(*)", area_km2=f"sum({lattice.area_km2})"))
+        .agg(F.count("*").alias("grid_points"), area.alias("area_km2"))
     )
     return placed.select("station_id", "network").join(served, "station_id", "left").fillna(0)
 
 
 def nearest_bikes(live: DataFrame, radius_m: float = 1000) -> DataFrame:
     """Return each live station where no bike can be rented, with the nearest one with a bike."""
-    placed, offers_bike = live.where(geo.IS_MAPPABLE), "(is_renting AND available_bikes > 0)"
+    placed = live.where(geo.is_mappable())
+    offers_bike = F.col("is_renting") & (F.col("available_bikes") > 0)
     offers = PlaceIndex(
-        placed.where(offers_bike), ["network"], radius_m, "struct(station_id, available_bikes)"
+        placed.where(offers_bike), ["network"], radius_m, F.struct("station_id", "available_bikes")
     )
-    return offers.nearest(placed.where(f"NOT {offers_bike}")).selectExpr(
+    return offers.nearest(placed.where(~offers_bike)).select(
         "network",
         "station_id",
-        "nearest.station_id AS nearest_station_id",
+        F.col("nearest.station_id").alias("nearest_station_id"),
         "distance_m",
-        "nearest.available_bikes AS nearest_bikes",
+        F.col("nearest.available_bikes").alias("nearest_bikes"),
     )
 
 
@@ -86,27 +46,27 @@ def shortage_cells(readings: DataFrame, stations: DataFrame, zone: str = LOCAL_Z
 
     The history is reduced to 24 rows per station first, which also makes the stations countable.
     """
-    hour = named(hour=clock.hour_of_day("snapshot_at", zone))
-    by_station = readings.groupBy("station_id", *hour).agg(
-        *named(
-            readings="count(*)",
-            bikes="sum(available_bikes)",
-            no_bikes=f"count_if({NO_BIKES})",
-            no_docks=f"count_if({NO_DOCKS})",
-        )
+    hour = clock.hour_of_day("snapshot_at", zone).alias("hour")
+    by_station = readings.groupBy("station_id", hour).agg(
+        F.count("*").alias("readings"),
+        F.sum("available_bikes").alias("bikes"),
+        F.count_if(no_bikes()).alias("no_bikes"),
+        F.count_if(no_docks()).alias("no_docks"),
+    )
+    cells = stations.where(geo.is_mappable()).select(
+        "station_id",
+        F.floor(F.col("latitude") * _CELLS_PER_DEGREE).cast("int").alias("cell_y"),
+        F.floor(F.col("longitude") * _CELLS_PER_DEGREE).cast("int").alias("cell_x"),
     )
-    cell = named(cell_y="int(floor(latitude * 100))", cell_x="int(floor(longitude * 100))")
-    cells = stations.where(geo.IS_MAPPABLE).select("station_id", *cell)
+    total = F.sum("readings")
     return (
         by_station.join(cells, "station_id")
         .groupBy("cell_y", "cell_x", "hour")
         .agg(
-            *named(
-                stations="count(*)",
-                readings="sum(readings)",
-                avg_bikes="sum(bikes) / sum(readings)",
-                empty_share="sum(no_bikes) / sum(readings)",
-                full_share="sum(no_docks) / sum(readings)",
-            )
+            F.count("*").alias("stations"),
+            total.alias("readings"),
+            (F.sum("bikes") / total).alias("avg_bikes"),
+            (F.sum("no_bikes") / total).alias("empty_share"),
+            (F.sum("no_docks") / total).alias("full_share"),
         )
     )

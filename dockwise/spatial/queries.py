@@ -1,4 +1,7 @@
-"""Queries on where the stations of a data folder lie."""
+"""Queries on where the stations of a data folder lie.
+
+Distances are along the Earth's surface. Stations without a believable position are left out.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +15,19 @@ from dockwise.spatial.siting import propose_sites
 def nearest_available_station(
     spark: SparkSession, data_dir: str, radius_m: float = 1000
 ) -> DataFrame:
-    """For each live station where no bike can be rented, the nearest one that has a bike."""
+    """For each live station where no bike can be rented, the nearest one that has a bike.
+
+    Only the same network counts. Nulls mean that a rider would find none within the radius.
+    """
     live = live_readings(*read_tables(spark, data_dir, "station_status", "stations"))
     return coverage.nearest_bikes(live, radius_m)
 
 
 def station_catchment(spark: SparkSession, data_dir: str, radius_m: float = 500) -> DataFrame:
-    """The ground within walking distance that each station serves in its network."""
+    """The ground within walking distance that each station serves in its network.
+
+    Ground goes to its nearest station, and is sampled at every thousandth of a degree.
+    """
     return coverage.catchments(read_table(spark, data_dir, "stations"), radius_m)
 
 
@@ -33,24 +42,38 @@ def station_walk_clusters(spark: SparkSession, data_dir: str, radius_m: float =
 
 
 def shortage_zones(spark: SparkSession, data_dir: str, radius_m: float = 500) -> DataFrame:
-    """The neighbourhoods where adjacent stations were without bikes at the same poll."""
+    """The neighbourhoods where adjacent stations were without bikes at the same poll.
+
+    One empty station costs a rider a short walk; a whole zone of them costs the trip.
+    """
     readings, stations = read_tables(spark, data_dir, "station_status", "stations")
     return clusters.empty_zones(readings, stations, radius_m)
 
 
 def station_lineage(spark: SparkSession, data_dir: str, radius_m: float = 25) -> DataFrame:
-    """The ids that one physical station has had, so that its history survives a new id."""
+    """The ids that one physical station has had, so that its history survives a new id.
+
+    An id succeeds another if it appears in nearly the same place after that one has gone silent.
+    """
     readings, stations = read_tables(spark, data_dir, "station_status", "stations")
     return clusters.lineages(stations, readings, radius_m)
 
 
 def rebalancing_plan(spark: SparkSession, data_dir: str, radius_m: float = 1000) -> DataFrame:
-    """Short moves of bikes from overfull to underfull live stations."""
+    """Short moves of bikes from overfull to underfull live stations.
+
+    Stations aim at half full, and short moves are made first. The plan is complete: after it, no
+    spare bike is left within the radius of a station that needs one.
+    """
     live = live_readings(*read_tables(spark, data_dir, "station_status", "stations"))
     return plan_moves(live, radius_m)
 
 
 def new_station_sites(spark: SparkSession, data_dir: str, per_network: int = 5) -> DataFrame:
-    """Sites that best extend each network's reach and relieve its often empty stations."""
+    """Sites that best extend each network's reach and relieve its often empty stations.
+
+    They are picked one after another, and each is credited only with what the earlier ones left:
+    `new_area_km2` that had no station within a walk, and `relief_km2` near stations that run empty.
+    """
     readings, stations = read_tables(spark, data_dir, "station_status", "stations")
     return propose_sites(stations, readings, per_network)

@@ -10,15 +10,16 @@ from itertools import count
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.functions import geo
-from dockwise.functions.availability import IN_SERVICE
-from dockwise.functions.geo import EARTH_RADIUS_M
-from dockwise.functions.sql import computed, named
+from dockwise.functions.availability import in_service
+from dockwise.functions.columns import or_zero
+from dockwise.functions.geo import COORDINATES, EARTH_RADIUS_M
 from dockwise.operators.groups import with_totals
 from dockwise.runtime import cut_lineage, ship_with_tasks
 from dockwise.schemas import ddl
-from dockwise.spatial.search import PLACE, PlaceIndex
+from dockwise.spatial.search import PlaceIndex
 
 ship_with_tasks(__name__)
 
@@ -38,29 +39,34 @@ _ROUNDING_SLACK_M = 1e-7
 
 
 def plan_moves(live: DataFrame, radius_m: float = 1000) -> DataFrame:
-    """Return moves after which no surplus lies within the radius of a need in its network."""
-    usable = live.where(f"{IN_SERVICE} AND capacity > 0 AND {geo.IS_MAPPABLE}")
+    """Return moves after which no surplus lies within the radius of a need in its network.
+
+    A station's target is half its capacity, rounded down. A negative `surplus` is a need.
+    """
+    usable = live.where(in_service() & (F.col("capacity") > 0) & geo.is_mappable())
+    surplus = F.col("available_bikes") - F.floor(F.col("capacity") / 2)
     tile_m = _TILE_IN_RADII * radius_m
-    waiting = usable.select(
-        "network",
-        "station_id",
-        *PLACE,
-        *named(surplus="available_bikes - capacity DIV 2", tile=geo.cube(tile_m)),
-    ).where("surplus != 0")
+    waiting = (
+        usable.select("network", "station_id", *COORDINATES, surplus.alias("surplus"))
+        .where("surplus != 0")
+        .withColumn("tile", geo.cube(geo.own_place(), tile_m))
+    )
 
     plans = []
     for seed in count():
         plans.append(cut_lineage(_match_in_lots(waiting, radius_m, seed)))
         waiting = cut_lineage(_regroup(_after(waiting, plans[-1]), radius_m, tile_m))
         if waiting.isEmpty():
-            return reduce(DataFrame.union, plans)
+            break
+    return reduce(DataFrame.union, plans)
 
 
 def _match_in_lots(stations: DataFrame, radius_m: float, seed: int) -> DataFrame:
+    """Deal each tile's stations at random into lots of about `LOT_SIZE`, and match in each."""
     tile = ["network", "tile"]
     return (
-        with_totals(stations, tile, lots=f"ceil(count(*) / {LOT_SIZE})")
-        .withColumns(computed(lot=f"pmod(xxhash64(station_id, {seed}), lots)"))
+        with_totals(stations, tile, lots=F.ceil(F.count("*") / LOT_SIZE))
+        .withColumn("lot", F.pmod(F.xxhash64("station_id", F.lit(seed)), "lots"))
         .groupBy(*tile, "lot")
         .applyInPandas(lambda lot: _shortest_first(lot, radius_m), ddl(_MOVES))
     )
@@ -68,23 +74,30 @@ def _match_in_lots(stations: DataFrame, radius_m: float, seed: int) -> DataFrame
 
 def _after(stations: DataFrame, moves: DataFrame) -> DataFrame:
     """Return the stations that the moves leave off their target."""
-    both_ends = "stack(2, from_station_id, -bikes, to_station_id, bikes) AS (station_id, bikes)"
-    changes = moves.selectExpr(both_ends).groupBy("station_id").agg(*named(change="sum(bikes)"))
-    moved = stations.join(changes, "station_id", "left").select(
-        "network", "station_id", *PLACE, *named(surplus="surplus + coalesce(change, 0)")
+    both_ends = F.stack(F.lit(2), "from_station_id", -F.col("bikes"), "to_station_id", "bikes")
+    changes = (
+        moves.select(both_ends.alias("station_id", "bikes"))
+        .groupBy("station_id")
+        .agg(F.sum("bikes").alias("change"))
+    )
+    return cut_lineage(
+        stations.join(changes, "station_id", "left")
+        .withColumn("surplus", F.col("surplus") + or_zero("change"))
+        .where("surplus != 0")
+        .drop("tile", "change")
     )
-    return cut_lineage(moved.where("surplus != 0"))
 
 
 def _regroup(stations: DataFrame, radius_m: float, tile_m: float) -> DataFrame:
     """Keep the stations with a partner in reach, and put each taker in its nearest giver's tile."""
-    partners = stations.withColumns(computed(gives="surplus < 0"))
-    index = PlaceIndex(partners, ["network", "gives"], radius_m, "struct(latitude, longitude)")
-    partners_tile = geo.cube(tile_m, "nearest.")
+    gives, here = F.col("surplus") > 0, geo.own_place()
+    # Each station is indexed under the opposite role, so that a search finds only partners.
+    index = PlaceIndex(stations.withColumn("gives", ~gives), ["network", "gives"], radius_m, here)
+    givers_place = F.when(gives, here).otherwise(F.col("nearest"))
     return (
-        index.nearest(stations.withColumns(computed(gives="surplus > 0")))
+        index.nearest(stations.withColumn("gives", gives))
         .where("nearest IS NOT NULL")
-        .select(*stations.columns, *named(tile=f"if(gives, {geo.cube(tile_m)}, {partners_tile})"))
+        .select(*stations.columns, geo.cube(givers_place, tile_m).alias("tile"))
     )
 
 
@@ -107,8 +120,8 @@ def _shortest_first(lot: pd.DataFrame, radius_m: float) -> pd.DataFrame:
 
 
 def _distances_m(origins: pd.DataFrame, targets: pd.DataFrame) -> np.ndarray:
-    start = np.radians(origins[list(PLACE)].to_numpy())[:, None, :]
-    end = np.radians(targets[list(PLACE)].to_numpy())[None, :, :]
+    start = np.radians(origins[list(COORDINATES)].to_numpy())[:, None, :]
+    end = np.radians(targets[list(COORDINATES)].to_numpy())[None, :, :]
     north, east = np.moveaxis(np.sin((end - start) / 2) ** 2, -1, 0)
     haversine = north + np.cos(start[..., 0]) * np.cos(end[..., 0]) * east
     return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1)))

@@ -2,9 +2,11 @@
 
 Rows at the same coordinates are first collapsed into one place. Space is then cut into cubes twice
 the radius wide, so that everything within reach of a place lies in eight of them, and an equi-join
-on the cube finds the candidates. A crowded cube is not joined. It is split into ever smaller
-groups, each known by one of its places and by its width, and a group is opened only while its
-width leaves the answer in doubt.
+on the cube finds the candidates. That is all that ordinary data needs.
+
+A crowded cube is not joined. It is split, level by level, into ever smaller groups, each known by
+one of its places and by its width, and a group is opened only while its width leaves the answer in
+doubt. This is the branch and bound of a tree search, with one join per level of the tree.
 
 A pair of places is held in the struct columns `one` and `other`.
 """
@@ -13,14 +15,14 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from dockwise.functions import geo
-from dockwise.functions.sql import computed, literal, named, record
+from dockwise.functions.columns import ColumnOrName, aliased, at_most
+from dockwise.functions.geo import COORDINATES
 from dockwise.runtime import cut_lineage
 
-PLACE = ("latitude", "longitude")
-
 # A cube with more places than this is crowded.
 CROWD = 128
 
@@ -28,9 +30,6 @@ CROWD = 128
 _FINEST_SIDE_M = 0.001
 _ROUNDING_SLACK_M = 1e-6
 
-_THIS_PLACE = "struct(latitude, longitude)"
-_DISTANCE = geo.distance_m("other.latitude", "other.longitude", "one.latitude", "one.longitude")
-
 
 class PlaceIndex:
     """The distinct places of some rows, ready for searches among rows with equal, non-null keys.
@@ -38,55 +37,63 @@ class PlaceIndex:
     `label` is what a search for the nearest row returns; the least one stands for its place.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], radius_m: float, label: str = "0"):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], radius_m: float, label: Column | None = None
+    ):
         if radius_m <= 0:
             raise ValueError("The radius must be positive.")
-        self._keys, self._radius_m, self._radius = list(keys), radius_m, literal(radius_m)
-        places = rows.groupBy(*keys, *PLACE).agg(*named(label=f"min({label})"))
-        self._places = cut_lineage(places.withColumns(computed(cube=self._cube(0))))
-        crowds = self._places.groupBy(*keys, "cube").count().where(f"count > {CROWD}")
+        self._keys, self._radius_m = list(keys), radius_m
+        self._here = geo.own_place()
+        self._distance = geo.distance_m(F.col("one"), F.col("other"))
+        self._in_reach = F.col("distance_m") <= radius_m
+
+        least_label = F.min(F.lit(0) if label is None else label).alias("label")
+        places = rows.groupBy(*keys, *COORDINATES).agg(least_label)
+        self._places = cut_lineage(places.withColumn("cube", self._cube(self._here, level=0)))
+        crowds = self._places.groupBy(*keys, "cube").count().where(F.col("count") > CROWD)
         self._sparse, self._crowded = self._places, None
         if not crowds.isEmpty():
-            self._sparse = self._places.join(crowds, self._on("cube"), "left_anti")
-            self._crowded = cut_lineage(self._places.join(crowds, self._on("cube"), "left_semi"))
+            self._sparse = self._places.join(crowds, self._keyed("cube"), "left_anti")
+            self._crowded = cut_lineage(self._places.join(crowds, self._keyed("cube"), "left_semi"))
 
-    def patch(self, prefix: str = "") -> str:
+    def patch(self, place: Column) -> Column:
         """A cube around a place, so small that all places in it are within reach of each other."""
-        return geo.cube(self._side_m(1), prefix)
+        return geo.cube(place, self._side_m(level=1))
 
     def nearest(self, seekers: DataFrame) -> DataFrame:
         """Add the `nearest` label within the radius, ties to the least, and its `distance_m`."""
-        closest_so_far = f"min(distance_m) OVER (PARTITION BY {', '.join(self._on('one'))})"
-        probes = self._probes(seekers.select(*self._on(*PLACE)).distinct())
+        probes = self._probes(seekers.select(self._keyed(*COORDINATES)).distinct())
         found = [self._sparse_pairs(probes)]
         for groups in self._levels():
+            closest = F.min("distance_m").over(Window.partitionBy(self._keyed("one")))
             pairs = cut_lineage(
-                probes.join(groups, self._on("cube"))
-                .withColumns(computed(distance_m=_DISTANCE))
-                .withColumns(computed(bound=f"least({self._radius}, {closest_so_far})"))
+                probes.join(groups, self._keyed("cube"))
+                .withColumn("distance_m", self._distance)
+                .withColumn("bound", at_most(closest, self._radius_m))
                 .where("distance_m - width <= bound")
             )
-            found.append(pairs.where(f"distance_m <= {self._radius}"))
-            probes = pairs.where("width > 0").selectExpr(*self._on("one"), "child AS cube")
+            found.append(pairs.where(self._in_reach))
+            probes = pairs.where("width > 0").select(self._keyed("one", "child"))
+            probes = probes.withColumnRenamed("child", "cube")
             if probes.isEmpty():
                 break
         best = (
             _union(found)
-            .groupBy(*self._on("one.latitude", "one.longitude"))
-            .agg(*named(best="min(struct(distance_m, label AS nearest))"))
-            .select(*self._on(*PLACE), "best.*")
+            .groupBy(self._keyed("one.latitude", "one.longitude"))
+            .agg(F.min(F.struct("distance_m", F.col("label").alias("nearest"))).alias("best"))
+            .select(self._keyed(*COORDINATES, "best.*"))
         )
-        return seekers.join(best, self._on(*PLACE), "left")
+        return seekers.join(best.hint("rebalance"), self._keyed(*COORDINATES), "left")
 
     def patch_links(self) -> DataFrame:
         """Return pairs of places within reach: at least one for any two patches that have one."""
-        patches = computed(patches=f"concat({self.patch('one.')}, {self.patch('other.')})")
         found = [self._sparse_pairs(self._probes(self._places)).drop("label")]
         doubts = self._adjacent_crowds()
         for groups in self._levels():
-            pairs = self._split(doubts, groups).withColumns(patches)
-            found.append(pairs.where(f"distance_m <= {self._radius}"))
-            doubts = pairs.join(found[-1], self._on("patches"), "left_anti")
+            patches = F.concat(self.patch(F.col("one")), self.patch(F.col("other")))
+            pairs = self._split(doubts, groups).withColumn("patches", patches)
+            found.append(pairs.where(self._in_reach))
+            doubts = pairs.join(found[-1], self._keyed("patches"), "left_anti")
             if doubts.isEmpty():
                 break
         return _union(found)
@@ -99,55 +106,58 @@ class PlaceIndex:
         included, is covered in at least one direction.
         """
 
-        def as_groups(level: int, frame: DataFrame, *kept: str, **places: str) -> DataFrame:
-            names = {name: record(level=str(level), place=sql) for name, sql in places.items()}
-            return frame.select(*self._on(*kept), *named(**names))
+        def group_pairs(level: int, pairs: DataFrame) -> DataFrame:
+            ends = (_group_name(level, F.col(end)).alias(end) for end in ("one", "other"))
+            return pairs.select(self._keyed(*ends))
+
+        def group_members(level: int, places: DataFrame, known_by: Column) -> DataFrame:
+            group = _group_name(level, known_by).alias("group")
+            return places.select(self._keyed(*COORDINATES, group))
 
-        all_in_reach = f"distance_m + width <= {self._radius}"
-        singles = self._sparse_pairs(self._probes(self._places))
-        found = [as_groups(0, singles, one="one", other="other")]
-        members = [as_groups(0, self._places, *PLACE, group=_THIS_PLACE)]
+        all_in_reach = F.col("distance_m") + F.col("width") <= self._radius_m
+        found = [group_pairs(0, self._sparse_pairs(self._probes(self._places)))]
+        members = [group_members(0, self._places, self._here)]
         doubts = self._adjacent_crowds()
         for level, groups in enumerate(self._levels(), start=1):
             pairs = self._split(doubts, groups)
-            found.append(as_groups(level, pairs.where(all_in_reach), one="one", other="other"))
-            placed = self._crowded.withColumns(computed(child=self._cube(level)))
-            grouped = placed.join(groups, self._on("child"))
-            members.append(as_groups(level, grouped, *PLACE, group="other"))
-            doubts = pairs.where(f"NOT ({all_in_reach})")
+            found.append(group_pairs(level, pairs.where(all_in_reach)))
+            placed = self._crowded.withColumn("child", self._cube(self._here, level))
+            grouped = placed.join(groups, self._keyed("child"))
+            members.append(group_members(level, grouped, F.col("other")))
+            doubts = pairs.where(~all_in_reach)
             if doubts.isEmpty():
                 break
         return _union(found), _union(members)
 
-    def _on(self, *columns: str) -> list[str]:
+    def _keyed(self, *columns: ColumnOrName) -> list[ColumnOrName]:
         return [*self._keys, *columns]
 
     def _side_m(self, level: int) -> float:
         return 2 * self._radius_m / 4**level
 
-    def _cube(self, level: int, prefix: str = "") -> str:
+    def _cube(self, place: Column, level: int) -> Column:
         """A hash is enough here: a collision only adds candidates, which are then measured."""
         if level > 1 and self._side_m(level) < _FINEST_SIDE_M:
-            return f"xxhash64({prefix}latitude, {prefix}longitude)"
-        return f"xxhash64({geo.cube(self._side_m(level), prefix)})"
+            return F.xxhash64(place)
+        return F.xxhash64(geo.cube(place, self._side_m(level)))
 
     def _probes(self, places: DataFrame) -> DataFrame:
         """Repeat each place, as `one`, for every top-level `cube` within its reach."""
-        side, reach = literal(self._side_m(0)), literal(self._radius_m + _ROUNDING_SLACK_M)
-        probes = places.select(*self._on(*PLACE))
-        for name, axis in zip(("_x", "_y", "_z"), geo.axes(), strict=True):
-            low, high = (f"floor(({axis} {sign} {reach}) / {side})" for sign in "-+")
-            probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS {name}")
-        columns = named(one=_THIS_PLACE, cube="xxhash64(array(_x, _y, _z))")
-        return probes.select(*self._keys, *columns)
+        side, reach = self._side_m(level=0), self._radius_m + _ROUNDING_SLACK_M
+        probes, corner = places.select(self._keyed(*COORDINATES)), ("_x", "_y", "_z")
+        for name, axis in zip(corner, geo.axes(self._here), strict=True):
+            steps = F.sequence(F.floor((axis - reach) / side), F.floor((axis + reach) / side))
+            probes = probes.withColumn(name, F.explode(steps))
+        cube = F.xxhash64(F.array(*corner))
+        return probes.select(self._keyed(self._here.alias("one"), cube.alias("cube")))
 
     def _sparse_pairs(self, probes: DataFrame) -> DataFrame:
         """Pair the probes with the places within reach in cubes that are not crowded."""
-        targets = self._sparse.select(*self._on("cube", "label"), *named(other=_THIS_PLACE))
+        targets = self._sparse.select(self._keyed("cube", "label", self._here.alias("other")))
         return (
-            probes.join(targets, self._on("cube"))
-            .select(*self._on("one", "other", "label"), *named(distance_m=_DISTANCE))
-            .where(f"distance_m <= {self._radius}")
+            probes.join(targets, self._keyed("cube"))
+            .select(self._keyed("one", "other", "label", self._distance.alias("distance_m")))
+            .where(self._in_reach)
         )
 
     def _levels(self) -> Iterator[DataFrame]:
@@ -158,43 +168,49 @@ class PlaceIndex:
         """
         if self._crowded is None:
             return
-        extents = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in geo.axes())
-        diameter = literal(2 * geo.EARTH_RADIUS_M)
-        arc = f"{diameter} * asin(least(sqrt({extents}) / {diameter}, 1))"
-        summary = named(
-            other=f"min({_THIS_PLACE})",
-            label=f"min_by(label, {_THIS_PLACE})",
-            width=f"if(count(*) = 1, 0, {arc} + {literal(_ROUNDING_SLACK_M)})",
+        chord = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in geo.axes(self._here)))
+        diameter = 2 * geo.EARTH_RADIUS_M
+        arc = diameter * F.asin(at_most(chord / diameter, 1))
+        summary = (
+            F.min(self._here).alias("other"),
+            F.min_by("label", self._here).alias("label"),
+            F.when(F.count("*") == 1, 0).otherwise(arc + _ROUNDING_SLACK_M).alias("width"),
         )
+        child = self._cube(self._here, level=0)
         for level in count(1):
-            cubes = named(cube=self._cube(level - 1), child=self._cube(level))
-            yield cut_lineage(self._crowded.groupBy(*self._keys, *cubes).agg(*summary))
+            cube, child = child, self._cube(self._here, level)
+            cubes = self._keyed(cube.alias("cube"), child.alias("child"))
+            yield cut_lineage(self._crowded.groupBy(cubes).agg(*summary))
 
     def _adjacent_crowds(self) -> DataFrame | None:
         """Return the pairs of top-level cubes, `one_cube` and `other_cube`, that crowds span."""
         if self._crowded is None:
             return None
-        cubes = named(one_cube=self._cube(0, "one."), other_cube="cube")
-        pairs = self._probes(self._crowded).select(*self._keys, *cubes)
+        cubes = {"one_cube": self._cube(F.col("one"), level=0), "other_cube": F.col("cube")}
+        pairs = self._probes(self._crowded).select(self._keyed(*aliased(cubes)))
         return pairs.where("one_cube <= other_cube").distinct()
 
     def _split(self, doubts: DataFrame, groups: DataFrame) -> DataFrame:
         """Turn pairs of cubes into those pairs of their groups that may be within reach."""
-        pairs = doubts.select(*self._keys, *named(one_parent="one_cube", other_parent="other_cube"))
+        pairs = doubts.select(self._keyed("one_cube", "other_cube"))
         for end in ("one", "other"):
-            renamed = {f"{end}_parent": "cube", f"{end}_cube": "child", f"{end}_width": "width"}
-            side = groups.select(*self._keys, *named(**renamed, **{end: "other"}))
-            pairs = pairs.join(side, self._on(f"{end}_parent"))
+            side = groups.select(self._keyed("cube", "child", "width", "other")).toDF(
+                *self._keyed(f"{end}_parent", f"{end}_cube", f"{end}_width", end)
+            )
+            parents = pairs.withColumnRenamed(f"{end}_cube", f"{end}_parent")
+            pairs = parents.join(side, self._keyed(f"{end}_parent"))
+        gaps = {"distance_m": self._distance, "width": F.col("one_width") + F.col("other_width")}
         return cut_lineage(
             pairs.where("one_parent != other_parent OR one_cube <= other_cube")
-            .select(
-                *self._on("one", "other", "one_cube", "other_cube"),
-                *named(distance_m=_DISTANCE, width="one_width + other_width"),
-            )
-            .where(f"distance_m - width <= {self._radius}")
+            .select(self._keyed("one", "other", "one_cube", "other_cube", *aliased(gaps)))
+            .where(F.col("distance_m") - F.col("width") <= self._radius_m)
         )
 
 
+def _group_name(level: int, known_by: Column) -> Column:
+    return F.struct(F.lit(level).alias("level"), known_by.alias("place"))
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by the columns of the first."""
     return reduce(DataFrame.union, (frame.select(*frames[0].columns) for frame in frames))

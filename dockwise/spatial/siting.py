@@ -6,18 +6,21 @@ and has not been claimed by an earlier pick. All networks pick at once, one site
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dockwise.analytics.service import empty_days
 from dockwise.config import LOCAL_ZONE
-from dockwise.functions import clock, geo
-from dockwise.functions.availability import NO_BIKES
-from dockwise.functions.sql import computed, literal, named
+from dockwise.functions import geo
+from dockwise.functions.columns import or_zero
 from dockwise.operators.dedup import keep_last
 from dockwise.runtime import cut_lineage
-from dockwise.spatial.coverage import POINT, Lattice
+from dockwise.spatial.lattice import POINT, Lattice
 
 _LATTICE = Lattice(per_degree=500)
 _POINT_KEY = ["network", *POINT]
-_COORDINATES = {"latitude": _LATTICE.latitude, "longitude": _LATTICE.longitude}
+
+# What a point is worth, in whole square metres: subtracting claimed ground leaves no residue.
+_VALUES = ("new_m2", "relief_m2")
 
 
 def propose_sites(
@@ -35,74 +38,56 @@ def propose_sites(
     """
     if per_network < 1:
         raise ValueError("Ask for at least one site per network.")
-    pressure = _share_of_empty_days(readings, min_empty_days, zone)
-    ground = cut_lineage(_valued_ground(stations, pressure, walk_m))
-    candidates = cut_lineage(
-        ground.where(f"distance_m >= {literal(spacing_m)}")
-        .select(*_POINT_KEY, "station_id", "distance_m")
-        .join(_gains(ground, walk_m), _POINT_KEY)
-    )
+    shortages = empty_days(readings, min_empty_days, zone)
+    ground = cut_lineage(_valued_ground(stations, shortages, walk_m))
+    allowed = ground.where(F.col("distance_m") >= spacing_m).drop(*_VALUES)
+    candidates = cut_lineage(allowed.join(_gains(ground, walk_m), _POINT_KEY))
 
     picks = cut_lineage(_best(candidates, pick=1))
     for pick in range(2, per_network + 1):
-        reached = _LATTICE.around(picks.select("network", *named(**_COORDINATES)), walk_m)
+        reached = _LATTICE.around(picks.select("network", *_LATTICE.coordinates()), walk_m)
         lost = _gains(ground.join(reached, _POINT_KEY, "left_semi"), walk_m)
         picks = cut_lineage(picks.unionByName(_best(_reduced(candidates, lost), pick)))
     return picks.select(
         "network",
         "pick",
-        *named(
-            **_COORDINATES,
-            new_area_km2="new_m2 / 1e6",
-            relief_km2="relief_m2 / 1e6",
-            nearest_station_id="station_id",
-            nearest_station_m="distance_m",
-        ),
-    )
-
-
-def _share_of_empty_days(readings: DataFrame, min_days: int, zone: str) -> DataFrame:
-    return (
-        readings.groupBy("station_id", *named(date=clock.local_date("snapshot_at", zone)))
-        .agg(*named(was_empty=f"bool_or({NO_BIKES})"))
-        .groupBy("station_id")
-        .agg(*named(empty_days="count_if(was_empty)", pressure="count_if(was_empty) / count(*)"))
-        .where(f"empty_days >= {int(min_days)}")
+        *_LATTICE.coordinates(),
+        (F.col("new_m2") / 1e6).alias("new_area_km2"),
+        (F.col("relief_m2") / 1e6).alias("relief_km2"),
+        F.col("station_id").alias("nearest_station_id"),
+        F.col("distance_m").alias("nearest_station_m"),
     )
 
 
-def _valued_ground(stations: DataFrame, pressure: DataFrame, walk_m: float) -> DataFrame:
-    """Values are whole square metres, so that subtracting claimed ground leaves no residue."""
-    area_m2 = f"{_LATTICE.area_km2} * 1e6"
-    values = computed(
-        new_m2=f"bigint(if(distance_m > {literal(walk_m)}, {area_m2}, 0))",
-        relief_m2=f"bigint({area_m2} * coalesce(pressure, 0))",
+def _valued_ground(stations: DataFrame, shortages: DataFrame, walk_m: float) -> DataFrame:
+    """Return the points within two walks of a station, with that station and their values."""
+    area_m2 = _LATTICE.area_km2() * 1e6
+    pressure = or_zero(F.col("empty_days") / F.col("days_observed"))
+    points = _LATTICE.nearest_stations(stations.where(geo.is_mappable()), 2 * walk_m)
+    return points.join(shortages, "station_id", "left").select(
+        *points.columns,
+        F.when(F.col("distance_m") > walk_m, F.floor(area_m2)).otherwise(0).alias("new_m2"),
+        F.floor(area_m2 * pressure).alias("relief_m2"),
     )
-    points = _LATTICE.nearest_stations(stations.where(geo.IS_MAPPABLE), 2 * walk_m)
-    return points.join(pressure, "station_id", "left").withColumns(values)
 
 
 def _gains(ground: DataFrame, walk_m: float) -> DataFrame:
     """Return what a site at each point would gain from the given ground."""
-    valuable = ground.where("new_m2 + relief_m2 > 0").select(
-        "network", "new_m2", "relief_m2", *named(**_COORDINATES)
-    )
+    valuable = ground.where("new_m2 + relief_m2 > 0")
     return (
-        _LATTICE.around(valuable, walk_m)
+        _LATTICE.around(valuable.select("network", *_VALUES, *_LATTICE.coordinates()), walk_m)
         .groupBy(*_POINT_KEY)
-        .agg(*named(new_m2="sum(new_m2)", relief_m2="sum(relief_m2)"))
+        .agg(*(F.sum(name).alias(name) for name in _VALUES))
     )
 
 
 def _reduced(candidates: DataFrame, lost: DataFrame) -> DataFrame:
-    losses = lost.selectExpr(*_POINT_KEY, "new_m2 AS new_lost", "relief_m2 AS relief_lost")
-    left = computed(
-        new_m2="new_m2 - coalesce(new_lost, 0)", relief_m2="relief_m2 - coalesce(relief_lost, 0)"
-    )
+    losses = lost.withColumnsRenamed({name: f"lost_{name}" for name in _VALUES})
+    left = {name: F.col(name) - or_zero(f"lost_{name}") for name in _VALUES}
     return candidates.join(losses, _POINT_KEY, "left").withColumns(left).select(*candidates.columns)
 
 
 def _best(candidates: DataFrame, pick: int) -> DataFrame:
-    gainful = candidates.where("new_m2 + relief_m2 > 0")
-    best = keep_last(gainful, ["network"], "struct(new_m2 + relief_m2, grid_y, grid_x)")
-    return best.withColumns(computed(pick=str(pick)))
+    gain = F.col("new_m2") + F.col("relief_m2")
+    best = keep_last(candidates.where(gain > 0), ["network"], F.struct(gain, *POINT))
+    return best.withColumn("pick", F.lit(pick))

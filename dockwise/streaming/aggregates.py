@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
@@ -10,14 +11,14 @@ from dockwise.analytics.marts import daily_demand, staged_readings
 from dockwise.analytics.weather import in_city_hours
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.functions import clock
-from dockwise.functions.availability import IN_SERVICE, NO_BIKES, NO_DOCKS
-from dockwise.functions.sql import computed, named
+from dockwise.functions.availability import in_service, no_bikes, no_docks
+from dockwise.functions.columns import aliased
 from dockwise.operators.dedup import keep_last
 from dockwise.plans.marts import CITY_DAILY_DEMAND, STATION_LATEST_STATUS
-from dockwise.quality.gates import POLL_KEY, poll_verdicts
+from dockwise.quality.gates import poll_verdicts
 from dockwise.runtime import cached
 from dockwise.streaming.runner import start
-from dockwise.transforms.stations import typed_readings
+from dockwise.transforms.stations import POLL_KEY, typed_readings
 from dockwise.transforms.weather import HOUR_KEY, typed_forecasts
 from dockwise.warehouse.catalog import Warehouse
 from dockwise.warehouse.table import TableSpec
@@ -34,7 +35,7 @@ NETWORK_HOURLY = TableSpec(
         "unavailable_readings": "bigint",
     },
     key=("network", "window_start"),
-    day=clock.utc_date("window_start"),
+    dated_by="window_start",
 )
 WEATHER_AVAILABILITY = TableSpec(
     "weather_availability",
@@ -49,20 +50,20 @@ WEATHER_AVAILABILITY = TableSpec(
         "batch_id": "bigint",
     },
     key=("city", "local_date", "weather"),
-    day="local_date",
+    dated_by="local_date",
 )
 WINNING_FORECASTS = TableSpec(
     "winning_forecasts",
     {**schemas.WEATHER_HOURS, "ingest_seq": "bigint"},
     key=HOUR_KEY,
-    day="date(observed_at)",
+    dated_by="observed_at",
     nullable=("temperature_c", "precipitation_mm", "weather_code"),
 )
 POLL_RECORDS = TableSpec(
     "poll_records",
     {**schemas.STATION_STATUS, "ingest_seq": "bigint"},
     key=("snapshot_at", "ingest_seq"),
-    day=clock.utc_date("snapshot_at"),
+    dated_by="snapshot_at",
     nullable=("station_id", "source_updated_at"),
 )
 POLL_VERDICTS = TableSpec(
@@ -76,7 +77,7 @@ POLL_VERDICTS = TableSpec(
         "verdict": "string",
     },
     key=POLL_KEY,
-    day=clock.utc_date("snapshot_at"),
+    dated_by="snapshot_at",
 )
 
 
@@ -89,7 +90,8 @@ def start_latest_status(
     def apply(newest: DataFrame, _batch_id: int) -> None:
         mart.upsert(staged_readings(newest, stations))
 
-    return start(keep_last(readings, ["station_id"], "snapshot_at"), mart, apply, every, "update")
+    shown = readings.drop("network", "source_updated_at")
+    return start(keep_last(shown, ["station_id"], "snapshot_at"), mart, apply, every, "update")
 
 
 def start_network_hourly(
@@ -97,14 +99,12 @@ def start_network_hourly(
 ) -> StreamingQuery:
     """Keep each network's figures per UTC hour current. The state is one row of sums for each."""
     table = warehouse[NETWORK_HOURLY]
-    figures = readings.groupBy("network", *named(window_start=clock.utc_hour("snapshot_at"))).agg(
-        *named(
-            readings="count(*)",
-            avg_bikes="avg(available_bikes)",
-            empty_readings=f"count_if({NO_BIKES})",
-            full_readings=f"count_if({NO_DOCKS})",
-            unavailable_readings=f"count_if(NOT {IN_SERVICE})",
-        )
+    figures = readings.groupBy("network", clock.utc_hour("snapshot_at").alias("window_start")).agg(
+        F.count("*").alias("readings"),
+        F.avg("available_bikes").alias("avg_bikes"),
+        F.count_if(no_bikes()).alias("empty_readings"),
+        F.count_if(no_docks()).alias("full_readings"),
+        F.count_if(~in_service()).alias("unavailable_readings"),
     )
 
     def apply(changed: DataFrame, _batch_id: int) -> None:
@@ -127,39 +127,44 @@ def start_weather_availability(
     row names the last batch that it includes, so a batch that is run again adds nothing.
     """
     table = warehouse[WEATHER_AVAILABILITY]
-    key = list(WEATHER_AVAILABILITY.key)
-    sums = {name: f"sum({name})" for name in ("readings", "empty_readings", "total_bikes")}
-    kind = """CASE
-        WHEN precipitation_mm > 0 THEN 'rainy' WHEN precipitation_mm <= 0 THEN 'dry' ELSE 'unknown'
-    END"""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        additions = (
-            in_city_hours(batch, stations)
-            .groupBy(*HOUR_KEY)
-            .agg(
-                *named(
-                    readings="count(*)",
-                    empty_readings=f"count_if({NO_BIKES})",
-                    total_bikes="sum(available_bikes)",
-                )
-            )
-            .join(weather, list(HOUR_KEY), "left")
-            .select("city", *named(local_date="date(observed_at)", weather=kind), *sums)
-        )
-        with cached(additions):
+        with cached(_weather_totals(batch, stations, weather)) as additions:
             days = table.days_of(additions)
             stored = table.read(days)
-            if not stored.where(f"batch_id >= {batch_id}").isEmpty():
+            if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
                 return
-            both = stored.select(*additions.columns).union(additions)
-            totals = both.groupBy(*key).agg(*named(**sums))
-            derived = computed(avg_bikes="total_bikes / readings", batch_id=str(batch_id))
-            table.overwrite(totals.withColumns(derived), days)
+            sums = (F.sum(name).alias(name) for name in additions.drop(*table.spec.key).columns)
+            totals = (
+                stored.select(*additions.columns)
+                .union(additions)
+                .groupBy(*table.spec.key)
+                .agg(*sums)
+                .withColumn("avg_bikes", F.col("total_bikes") / F.col("readings"))
+            )
+            table.overwrite(totals.withColumn("batch_id", F.lit(batch_id)), days)
 
     return start(readings, table, apply, every)
 
 
+def _weather_totals(readings: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Return the sums of each city-hour under its local date and kind of weather."""
+    rain = F.col("precipitation_mm")
+    kind = F.when(rain > 0, "rainy").when(rain <= 0, "dry").otherwise("unknown")
+    sums = {
+        "readings": F.count("*"),
+        "empty_readings": F.count_if(no_bikes()),
+        "total_bikes": F.sum("available_bikes"),
+    }
+    return (
+        in_city_hours(readings, stations)
+        .groupBy(*HOUR_KEY)
+        .agg(*aliased(sums))
+        .join(weather, list(HOUR_KEY), "left")
+        .select("city", F.to_date("observed_at").alias("local_date"), kind.alias("weather"), *sums)
+    )
+
+
 def start_daily_demand(
     warehouse: Warehouse, records: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:

@@ -7,11 +7,11 @@ put back in front of the next batch, so the batch operators find runs across bat
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockwise.functions import clock
-from dockwise.functions.availability import NO_BIKES
-from dockwise.functions.sql import computed, named
+from dockwise.functions.availability import no_bikes
+from dockwise.functions.columns import at_most
 from dockwise.operators.sequences import runs, with_next
 from dockwise.runtime import cached
 from dockwise.streaming.runner import start
@@ -27,7 +27,7 @@ EMPTY_ALERTS = TableSpec(
         "cleared_at": "timestamp",
     },
     key=("station_id", "empty_since"),
-    day=clock.utc_date("empty_since"),
+    dated_by="empty_since",
     nullable=("cleared_at",),
 )
 OPEN_RUNS = TableSpec(
@@ -78,29 +78,32 @@ def _continued(batch: DataFrame, memory: DataFrame) -> DataFrame:
     Only a run's first time and its alert time matter, so the others are a microsecond apart.
     """
     unseen = batch.join(memory, _STATION, "left").where("last_at IS NULL OR snapshot_at > last_at")
-    filler = "timestamp_micros(unix_micros(first_at) + number - 1)"
-    time = f"coalesce(if(number = empty_readings, alert_at, NULL), {filler})"
+    number, length = F.col("number"), F.col("empty_readings")
+    filler = F.timestamp_micros(F.unix_micros("first_at") + number - 1)
+    time = F.coalesce(F.when(number == length, F.col("alert_at")), filler)
     stand_ins = (
-        memory.where("empty_readings > 0")
+        memory.where(length > 0)
         .join(unseen.select(*_STATION).distinct(), _STATION, "left_semi")
-        .selectExpr("*", "explode(sequence(1, empty_readings)) AS number")
-        .select(*_STATION, *named(at=time, is_empty="true"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), length)))
+        .select(*_STATION, time, F.lit(True))
     )
-    return unseen.select(*_STATION, *named(at="snapshot_at", is_empty=NO_BIKES)).union(stand_ins)
+    readings = unseen.select(*_STATION, "snapshot_at", no_bikes())
+    return readings.union(stand_ins).toDF(*_STATION, "at", "is_empty")
 
 
 def _spells(sequence: DataFrame, min_readings: int) -> DataFrame:
     """Return the runs that alert and each station's newest run, counted up to `min_readings`."""
-    alerts = f"value AND length >= {int(min_readings)}"
+    is_empty = F.col("value")
+    alerts = is_empty & (F.col("length") >= min_readings)
     later = with_next(sequence.where("is_empty"), _STATION, "at", offset=min_readings - 1)
-    due = later.select(*_STATION, *named(first_at="at", alert_at="next_at"))
+    due = later.select(*_STATION, "at", "next_at").toDF(*_STATION, "first_at", "due_at")
     return (
-        runs(sequence, _STATION, "at", "is_empty", keep=f"{alerts} OR next_at IS NULL")
+        runs(sequence, _STATION, "at", "is_empty", keep=alerts | F.isnull("next_at"))
         .join(due, [*_STATION, "first_at"], "left")
         .withColumns(
-            computed(
-                alert_at=f"if({alerts}, alert_at, NULL)",
-                empty_readings=f"if(value, least(length, {int(min_readings)}), 0)",
-            )
+            {
+                "alert_at": F.when(alerts, F.col("due_at")),
+                "empty_readings": F.when(is_empty, at_most("length", min_readings)).otherwise(0),
+            }
         )
     )

@@ -9,6 +9,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
@@ -31,7 +32,7 @@ def _stream_documents(spark: SparkSession, data_dir: str, feed: str, start: _Sta
     folder = scratch_folder(spark, feed)
     backfill(
         read_table(spark, data_dir, feed),
-        "landing_id",
+        F.col("landing_id"),
         deliver=lambda documents: land(documents, folder),
         start_stream=lambda: start(watch_landing(spark, folder, schemas.BY_NAME[feed])),
     )
@@ -41,7 +42,7 @@ def _stream_rows(spark: SparkSession, data_dir: str, table: str, start: _Starter
     folder, schema = scratch_folder(spark, table), schemas.BY_NAME[table]
     backfill(
         read_table(spark, data_dir, table),
-        "ingest_seq" if "ingest_seq" in schema else "unix_micros(snapshot_at)",
+        F.col("ingest_seq") if "ingest_seq" in schema else F.unix_micros("snapshot_at"),
         deliver=lambda rows: rows.write.parquet(folder, mode="append"),
         start_stream=lambda: start(watch_rows(spark, folder, schema)),
     )
@@ -59,7 +60,10 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_append(
     spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
-    """The history, with polls gated, archived and loaded as they land."""
+    """The history, with polls gated, archived and loaded as they land.
+
+    A rejected poll is quarantined and audited, and the stream carries on.
+    """
     warehouse = trial_warehouse(spark, data_dir, *STATION_TABLES)
     start = partial(loads.start_station_load, warehouse, run_time=run_time)
     _stream_documents(spark, data_dir, "station_feeds", start)
@@ -67,7 +71,10 @@ def stream_station_append(
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's newest status, kept current as readings arrive."""
+    """Each station's newest status, kept current as readings arrive.
+
+    A late reading never replaces a newer one.
+    """
     warehouse, stations = Warehouse.in_scratch(spark), read_table(spark, data_dir, "stations")
     start = partial(aggregates.start_latest_status, warehouse, stations=stations)
     _stream_rows(spark, data_dir, "station_status", start)
@@ -94,7 +101,10 @@ def stream_weather_availability(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_empty_alerts(spark: SparkSession, data_dir: str, min_readings: int = 3) -> DataFrame:
-    """An alert for each run of readings without bikes, cleared when bikes return."""
+    """An alert for each run of readings without bikes, cleared when bikes return.
+
+    A run alerts once, at its `min_readings`th reading, even if it spans batches or a restart.
+    """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(alerts.start_empty_alerts, warehouse, min_readings=min_readings)
     _stream_rows(spark, data_dir, "station_status", start)
@@ -102,7 +112,10 @@ def stream_empty_alerts(spark: SparkSession, data_dir: str, min_readings: int =
 
 
 def stream_city_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily demand mart, kept current while forecast revisions arrive."""
+    """The daily demand mart, kept current while forecast revisions arrive.
+
+    A revision takes the place of its hour's earlier record and is not added to it.
+    """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(aggregates.start_daily_demand, warehouse)
     _stream_rows(spark, data_dir, "weather_records", start)
@@ -112,7 +125,10 @@ def stream_city_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_poll_gates(
     spark: SparkSession, data_dir: str, min_stations: int = DEFAULT_LIMITS.min_stations
 ) -> DataFrame:
-    """Gate verdicts, kept current while the records of one poll arrive over several batches."""
+    """Gate verdicts, kept current while the records of one poll arrive over several batches.
+
+    A poll that has too few stations after one batch may pass after the next.
+    """
     warehouse = Warehouse.in_scratch(spark)
     start = partial(aggregates.start_poll_gates, warehouse, limits=GateLimits(min_stations))
     _stream_rows(spark, data_dir, "station_records", start)

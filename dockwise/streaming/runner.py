@@ -3,9 +3,11 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockwise.functions.columns import or_zero
 from dockwise.schemas import Schema, ddl
 from dockwise.warehouse.table import Table
 
@@ -44,7 +46,7 @@ def start(
 
 def backfill(
     rows: DataFrame,
-    order: str,
+    order: Column,
     deliver: Callable[[DataFrame], None],
     start_stream: Callable[[], StreamingQuery],
     deliveries: int = 2,
@@ -53,8 +55,8 @@ def backfill(
 
     The stream is started anew for each delivery, as a scheduler would start it.
     """
-    low, high = rows.selectExpr(f"coalesce(min({order}), 0)", f"coalesce(max({order}), 0)").first()
+    low, high = rows.agg(or_zero(F.min(order)), or_zero(F.max(order))).first()
     width = (high - low) // deliveries + 1
     for first in range(low, high + 1, width):
-        deliver(rows.where(f"{order} BETWEEN {first} AND {min(first + width - 1, high)}"))
+        deliver(rows.where(order.between(first, min(first + width - 1, high))))
         start_stream().awaitTermination()

@@ -1,4 +1,7 @@
-"""Queries that type the flat records of a data folder."""
+"""Queries that type the flat records of a data folder.
+
+Each fails on empty input. Records that cannot be used are quarantined, or with `strict` fail it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,19 +15,27 @@ from dockwise.warehouse.quarantine import Quarantine
 
 
 def weather_transform(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The last record of each city-hour, typed and scored, numbered by city and time."""
+    """The last record of each city-hour, typed and scored, numbered by city and time.
+
+    "Last" is by position in the input and not by fetch time, as it would be if the records were
+    loaded one after another. An hour without rain data gets no demand score.
+    """
     records = read_table(spark, data_dir, "weather_records")
     hours = transform_weather(records, Quarantine(Warehouse.in_scratch(spark), strict))
     return number_rows(hours, *HOUR_KEY)
 
 
 def station_snapshots(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Every station record as a typed reading with its occupancy and state."""
+    """Every station record as a typed reading with its occupancy and state.
+
+    Counts that are junk or missing become 0. Negative counts and repeated records stay, so that
+    the gates can see them.
+    """
     records = read_table(spark, data_dir, "station_records")
     readings = transform_readings(records, Quarantine(Warehouse.in_scratch(spark), strict))
     return readings.select("ingest_seq", *READING_COLUMNS)
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's attributes as its first record gives them."""
+    """Each station's name, place and capacity as its first record in the input gives them."""
     return transform_dimension(read_table(spark, data_dir, "station_records"))

@@ -1,12 +1,14 @@
 """Station records: typing, and the split into readings and station attributes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.functions import availability, parsing
-from dockwise.functions.sql import computed, with_costly
+from dockwise.functions.columns import FieldGetter, with_costly
 from dockwise.operators.dedup import keep_first
 
 READING_KEY = ("station_id", "snapshot_at")
+POLL_KEY = ("network", "snapshot_at")
 READING_COLUMNS = (
     "station_id",
     "network",
@@ -22,42 +24,46 @@ READING_COLUMNS = (
 )
 ATTRIBUTES = ("station_id", "network", "city", "station_name", "latitude", "longitude", "capacity")
 COUNTS = ("capacity", "available_bikes", "available_ebikes", "available_docks")
+FLAGS = ("is_renting", "is_returning")
 
 
-def typed_values(prefix: str = "") -> dict[str, str]:
-    """Return the typing rule of each reported value. `prefix` addresses the fields of a struct."""
+def typed_values(field: FieldGetter = F.col) -> dict[str, Column]:
+    """Return a record's counts, flags and report time, typed. A missing flag is false."""
     return {
-        **{name: parsing.count(prefix + name) for name in COUNTS},
-        "is_renting": f"coalesce({prefix}is_renting, false)",
-        "is_returning": f"coalesce({prefix}is_returning, false)",
-        "source_updated_at": parsing.source_time(f"{prefix}source_updated_at"),
+        **{name: parsing.count(field(name)) for name in COUNTS},
+        **{name: field(name).eqNullSafe(True) for name in FLAGS},
+        "source_updated_at": parsing.source_time(field("source_updated_at")),
     }
 
 
 def with_availability(readings: DataFrame) -> DataFrame:
     """Add the occupancy and the state, from each reading's own counts and capacity."""
-    occupancy, state = availability.occupancy_pct(), availability.state()
-    return readings.withColumns(computed(occupancy_pct=occupancy, availability_state=state))
+    return readings.withColumns(
+        {"occupancy_pct": availability.occupancy_pct(), "availability_state": availability.state()}
+    )
+
+
+def timed_records(records: DataFrame) -> DataFrame:
+    """Return the records whose poll time can be read, with only that time typed."""
+    timed = with_costly(records, {"snapshot_at": parsing.instant("snapshot_at")})
+    return timed.where("snapshot_at IS NOT NULL")
 
 
 def typed_readings(records: DataFrame) -> DataFrame:
-    """Return the records whose poll time can be read, typed, repeats kept."""
-    timed = with_costly(records, snapshot_at=parsing.instant("snapshot_at"))
-    typed = timed.where("snapshot_at IS NOT NULL").withColumns(computed(**typed_values()))
-    return with_availability(typed)
+    """Return the records whose poll time can be read, with every value typed and repeats kept."""
+    return timed_records(records).withColumns(typed_values())
 
 
 def unusable_readings(records: DataFrame, need_id: bool = False) -> DataFrame:
     """Return the records without a readable poll time, or a needed id, with a `reason`."""
-    reason = f"""CASE
-        WHEN {parsing.instant("snapshot_at")} IS NULL THEN 'bad_snapshot_at'
-        WHEN {need_id} AND station_id IS NULL THEN 'no_station_id'
-    END"""
-    return records.withColumns(computed(reason=reason)).where("reason IS NOT NULL")
+    reason = F.when(parsing.instant("snapshot_at").isNull(), "bad_snapshot_at")
+    if need_id:
+        reason = reason.when(F.isnull("station_id"), "no_station_id")
+    return records.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def first_attributes(records: DataFrame) -> DataFrame:
     """Return each station's attributes as its first record gives them, nulls included."""
     identified = records.where("station_id IS NOT NULL").select("ingest_seq", *ATTRIBUTES)
     first = keep_first(identified, ["station_id"], "ingest_seq").drop("ingest_seq")
-    return first.withColumns(computed(capacity=parsing.count("capacity")))
+    return first.withColumn("capacity", parsing.count("capacity"))

@@ -1,10 +1,11 @@
 """Hourly weather: typing, the winning revision of each hour, and the demand indicators."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.config import DEFAULT_RULE, DemandRule
 from dockwise.functions import demand, labels, parsing
-from dockwise.functions.sql import computed, with_costly
+from dockwise.functions.columns import with_costly
 from dockwise.operators.dedup import keep_last
 
 HOUR_KEY = ("city", "observed_at")
@@ -19,39 +20,36 @@ HOUR_COLUMNS = (
     "extracted_at",
 )
 
-_TYPED = {
-    "observed_at": parsing.local_time("observed_at"),
-    "extracted_at": parsing.instant("extracted_at"),
-    "temperature_c": parsing.measure("temperature_c"),
-    "precipitation_mm": parsing.measure("precipitation_mm"),
-}
-
 
 def with_indicators(hours: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
     """Add the rain flag, the calendar fields and the demand score to typed hours."""
+    hour = F.hour("observed_at")
     return hours.withColumns(
-        computed(
-            is_rainy=demand.is_rainy("precipitation_mm"),
-            day_of_week=labels.day_name("observed_at"),
-            hour="hour(observed_at)",
-            estimated_mobility_demand=demand.score("hour(observed_at)", "precipitation_mm", rule),
-        )
+        {
+            "is_rainy": demand.is_rainy("precipitation_mm"),
+            "day_of_week": labels.day_name("observed_at"),
+            "hour": hour,
+            "estimated_mobility_demand": demand.score(hour, "precipitation_mm", rule),
+        }
     )
 
 
 def typed_forecasts(records: DataFrame) -> DataFrame:
     """Return the records whose two times can be read, typed, with every revision kept."""
-    typed = with_costly(records, **_TYPED)
-    return typed.where("observed_at IS NOT NULL AND extracted_at IS NOT NULL")
+    times = {
+        "observed_at": parsing.local_time("observed_at"),
+        "extracted_at": parsing.instant("extracted_at"),
+    }
+    measures = {name: parsing.measure(name) for name in ("temperature_c", "precipitation_mm")}
+    return with_costly(records, times).dropna(subset=list(times)).withColumns(measures)
 
 
 def unreadable_forecasts(records: DataFrame) -> DataFrame:
     """Return the records that `typed_forecasts` leaves out, as they came, with a `reason`."""
-    reason = f"""CASE
-        WHEN {_TYPED["observed_at"]} IS NULL THEN 'bad_observed_at'
-        WHEN {_TYPED["extracted_at"]} IS NULL THEN 'bad_extracted_at'
-    END"""
-    return records.withColumns(computed(reason=reason)).where("reason IS NOT NULL")
+    reason = F.when(parsing.local_time("observed_at").isNull(), "bad_observed_at").when(
+        parsing.instant("extracted_at").isNull(), "bad_extracted_at"
+    )
+    return records.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def last_revisions(records: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:

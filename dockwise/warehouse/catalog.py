@@ -3,10 +3,10 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwise import schemas
-from dockwise.functions import clock
-from dockwise.functions.sql import literal, named
+from dockwise.functions.columns import or_zero
 from dockwise.runtime import concurrently, scratch_folder
 from dockwise.transforms.stations import with_availability
 from dockwise.transforms.weather import with_indicators
@@ -24,7 +24,7 @@ WEATHER_HOURS = TableSpec(
         "landing_id": "bigint",
     },
     key=("city", "observed_at"),
-    day="date(observed_at)",
+    dated_by="observed_at",
     nullable=("landing_id",),
 )
 STATIONS = TableSpec(
@@ -37,14 +37,14 @@ STATION_STATUS = TableSpec(
     "station_status",
     {**schemas.STATION_STATUS, "occupancy_pct": "double", "availability_state": "string"},
     key=("station_id", "snapshot_at"),
-    day=clock.utc_date("snapshot_at"),
+    dated_by="snapshot_at",
     nullable=("source_updated_at",),
 )
 PAYLOAD_ARCHIVE = TableSpec(
     "payload_archive",
     {**schemas.PAYLOAD_ARCHIVE, "landing_id": "bigint"},
     key=("source", "extracted_at"),
-    day=clock.utc_date("extracted_at"),
+    dated_by="extracted_at",
     nullable=("landing_id",),
 )
 RUN_AUDIT = TableSpec(
@@ -63,7 +63,7 @@ RUN_AUDIT = TableSpec(
         "details": "string",
     },
     key=("landing_id", "started_at"),
-    day=clock.utc_date("started_at"),
+    dated_by="started_at",
     nullable=("reason", "source_station_count"),
 )
 
@@ -105,36 +105,36 @@ class Warehouse:
         """Return how many rows, and which dates, each of the five tables holds."""
 
         def describe(spec: TableSpec) -> DataFrame:
-            date = spec.day or clock.utc_date("updated_at")
-            figures = named(
-                table_name=literal(spec.name),
-                row_count="count(*)",
-                date_count=f"count(DISTINCT {date})",
-                first_date=f"min({date})",
-                last_date=f"max({date})",
+            date = spec.date_of(spec.dated_by or "updated_at")
+            per_date = self[spec].read().groupBy(date.alias("date")).count()
+            return per_date.agg(
+                F.lit(spec.name).alias("table_name"),
+                or_zero(F.sum("count")).alias("row_count"),
+                F.count("date").alias("date_count"),
+                F.min("date").alias("first_date"),
+                F.max("date").alias("last_date"),
             )
-            return self[spec].read().agg(*figures)
 
         return reduce(DataFrame.union, map(describe, SPECS.values()))
 
     def network_totals(self) -> DataFrame:
         """Return control totals per network, by which two states of a warehouse can be compared."""
-        figures = (
-            (PAYLOAD_ARCHIVE, {"archived_documents": "count(*)"}),
-            (STATIONS, {"stations": "count(*)"}),
-            (
-                STATION_STATUS,
-                {
-                    "snapshots": "count(*)",
-                    "polls": "count(DISTINCT snapshot_at)",
-                    "total_bikes": "sum(available_bikes)",
-                },
+        archive, stations, history = (
+            self[spec].read().groupBy("network")
+            for spec in (PAYLOAD_ARCHIVE, STATIONS, STATION_STATUS)
+        )
+        parts = (
+            archive.agg(F.count("*").alias("archived_documents")),
+            stations.agg(F.count("*").alias("stations")),
+            history.agg(
+                F.count("*").alias("snapshots"),
+                F.count_distinct("snapshot_at").alias("polls"),
+                F.sum("available_bikes").alias("total_bikes"),
             ),
         )
-        parts = (self[spec].read().groupBy("network").agg(*named(**sql)) for spec, sql in figures)
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        sums = {name: f"coalesce(sum({name}), 0)" for _, sql in figures for name in sql}
-        return stacked.groupBy("network").agg(*named(**sums))
+        totals = (or_zero(F.sum(name)).alias(name) for name in stacked.drop("network").columns)
+        return stacked.groupBy("network").agg(*totals)
 
     def _import(self, name: str, rows: DataFrame) -> None:
         derive = _DERIVATIONS.get(name)

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.errors import QualityError
 from dockwise.functions import variants
-from dockwise.functions.sql import computed, literal, named
 from dockwise.warehouse.catalog import Warehouse
 from dockwise.warehouse.table import TableSpec
 
@@ -30,11 +30,10 @@ class Quarantine:
         if self.strict:
             self._refuse(origin, rejected)
             return
-        content = ", ".join(name for name in judged.columns if name != "reason")
-        record = variants.to_json(f"struct({content})")
-        entries = rejected.select("reason", *named(origin=literal(origin), record=record))
+        content = F.struct(*(name for name in judged.columns if name != "reason"))
+        entries = rejected.select("reason", variants.to_json(content).alias("record")).distinct()
         self.warehouse[QUARANTINE].insert_new(
-            entries.distinct().withColumns(computed(fingerprint="sha2(record, 256)"))
+            entries.withColumns({"origin": F.lit(origin), "fingerprint": F.sha2("record", 256)})
         )
 
     def read(self) -> DataFrame:

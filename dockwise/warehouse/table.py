@@ -12,12 +12,15 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockwise.errors import ConcurrentWriteError, NotLoadedError, QualityError
+from dockwise.functions import clock
 from dockwise.operators import merge
 from dockwise.schemas import Schema, ddl
 from dockwise.warehouse.files import Folder
@@ -33,17 +36,34 @@ _FoldersByDay = dict[str, list[str]]
 class TableSpec:
     """A table's columns and constraints.
 
-    `day` is a date expression that splits the table. It must follow from the key, so that a merge
-    needs only the days of its batch. `order` sorts the rows inside each file.
+    The date of the `dated_by` column splits the table. That column must be part of the key, so
+    that a merge needs only the days of its batch. `order` sorts the rows inside each file.
     """
 
     name: str
     schema: Schema
     key: tuple[str, ...]
-    day: str | None = None
+    dated_by: str | None = None
     nullable: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if self.dated_by not in (None, *self.key):
+            raise ValueError(f"{self.name} is dated by {self.dated_by}, which is not in its key.")
+
+    @cached_property
+    def struct_type(self) -> StructType:
+        """The schema as Spark's own type."""
+        return StructType.fromDDL(ddl(self.schema))
+
+    def date_of(self, column: str) -> Column:
+        """The UTC date of an instant, or the own date of a local time or date."""
+        return clock.utc_date(column) if self.schema[column] == "timestamp" else F.to_date(column)
+
+    def day(self) -> Column:
+        """The partition that a row falls in."""
+        return self.date_of(self.dated_by) if self.dated_by else F.lit(_UNDATED)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -85,9 +105,10 @@ class Table:
 
     def days_of(self, frame: DataFrame) -> list[str]:
         """Return the partitions that a frame's rows fall in. The calendar bounds their number."""
-        if self.spec.day is None:
+        if self.spec.dated_by is None:
             return [_UNDATED]
-        return [row[0] for row in frame.selectExpr(f"string({self.spec.day})").distinct().collect()]
+        days = F.collect_set(self.spec.day()).cast("array<string>")
+        return frame.agg(days).first()[0]
 
     def overwrite(self, frame: DataFrame, days: Days | None = None) -> None:
         """Replace the table, or the given days of it, with the frame."""
@@ -126,7 +147,8 @@ class Table:
         current = self._current()
         stored = self._touched(current, batch, days)
         if stored:
-            batch = merge.upsert(self._scan(stored), self._conform(batch), self.spec.key, version)
+            incoming = batch.to(self.spec.struct_type)
+            batch = merge.upsert(self._scan(stored), incoming, self.spec.key, version)
         return self._replacement(current, batch, stored)
 
     def compact(self) -> list[str]:
@@ -173,26 +195,24 @@ class Table:
     def _scan(self, folders: _FoldersByDay) -> DataFrame:
         paths = [f"{self._folder.path}/{name}" for names in folders.values() for name in names]
         if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.schema.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return self.spark.read.schema(ddl(self.spec.schema)).parquet(*paths)
+            return self.spark.range(0).drop("id").to(self.spec.struct_type).limit(0)
+        return self.spark.read.schema(self.spec.struct_type).parquet(*paths)
 
     def _conform(self, frame: DataFrame) -> DataFrame:
         """Select the declared columns, failing on a null in a required one."""
-        present, columns = set(frame.columns), []
-        for name, kind in self.spec.schema.items():
-            if name in self.spec.nullable:
-                value = f"CAST({name if name in present else 'NULL'} AS {kind})"
-            else:
-                refusal = f"raise_error('Column {name} of {self.spec.name} must not be null.')"
-                value = f"coalesce(CAST({name} AS {kind}), {refusal})"
-            columns.append(f"{value} AS {name}")
-        return frame.selectExpr(*columns)
+        required = {
+            name: F.coalesce(
+                name, F.raise_error(f"Column {name} of {self.spec.name} must not be null.")
+            )
+            for name in self.spec.schema
+            if name not in self.spec.nullable
+        }
+        return frame.to(self.spec.struct_type).withColumns(required)
 
     def _write(self, frame: DataFrame, unread: Days) -> _FoldersByDay:
         """Write new folders. No row may fall on a stored day that the change has left unread."""
-        rows = self._conform(frame).selectExpr("*", f"{self.spec.day or repr(_UNDATED)} AS day")
-        if self.spec.day:
+        rows = self._conform(frame).withColumn("day", self.spec.day())
+        if self.spec.dated_by:
             # Unlike a repartition by day, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", "day")
         if self.spec.order:

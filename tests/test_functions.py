@@ -3,10 +3,13 @@
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from dockwise.analytics.marts import demand_series
 from dockwise.config import DemandRule
 from dockwise.functions import availability, clock, demand, geo, labels, parsing, variants
-from dockwise.functions.sql import literal
+from tests.builders import weather_hour
 
 
 def utc(text: str) -> datetime:
@@ -18,9 +21,9 @@ def check(request, spark, settings):
     """Evaluate an expression on cases whose last item is the expected result."""
     settings({"spark.sql.ansi.enabled": request.param})
 
-    def run(expression: str, schema: str, cases: list[tuple]) -> None:
+    def run(expression: Column, schema: str, cases: list[tuple]) -> None:
         inputs = spark.createDataFrame([case[:-1] for case in cases], schema).coalesce(1)
-        results = inputs.selectExpr(f"{expression} AS result").toArrow()["result"].to_pylist()
+        results = inputs.select(expression.alias("result")).toArrow()["result"].to_pylist()
         assert [(*case[:-1], result) for case, result in zip(cases, results, strict=True)] == cases
 
     return run
@@ -57,7 +60,8 @@ def test_state_priority(check):
         (0, 0, True, False, "unavailable"),
         (5, 5, None, None, "unavailable"),
     ]
-    check(availability.state("b", "d", "x", "y"), "b int, d int, x boolean, y boolean", cases)
+    schema = "available_bikes int, available_docks int, is_renting boolean, is_returning boolean"
+    check(availability.state(), schema, cases)
 
 
 def test_counts(check):
@@ -83,7 +87,7 @@ def test_json_values_as_text(check):
     cases = [('"3.70"', "3.70"), ("3.70", "3.7"), ("12.0", "12"), ("100.0", "100"), ("1e3", "1000")]
     cases += [("1.5e-7", "0.00000015"), ("0.00000001", "0.00000001"), ("true", "true")]
     cases += [("[1, 2]", "[1,2]"), ("null", None), (None, "0")]
-    check(variants.text("parse_json(text)", if_absent="'0'"), "text string", cases)
+    check(variants.text(F.parse_json("text"), if_absent=F.lit("0")), "text string", cases)
 
 
 def test_both_passes_of_the_autumn_hour_share_a_local_hour(check):
@@ -110,11 +114,13 @@ def test_labels(check):
 def test_distance_across_180_degrees_and_between_antipodes(check):
     cases = [(0.0, 179.9995, 0.0, -179.9995, 111), (10.0, 20.0, -10.0, -160.0, 20015087)]
     schema = "latitude double, longitude double, y double, x double"
-    check(f"round({geo.distance_m('y', 'x')})", schema, cases)
+    other = F.struct(F.col("y").alias("latitude"), F.col("x").alias("longitude"))
+    check(F.round(geo.distance_m(geo.own_place(), other)), schema, cases)
 
 
 @pytest.mark.parametrize(
     "text", ["O'Hare", "back\\slash\\", "' OR '1' = '1", "${env:HOME}", "a\nb"]
 )
-def test_text_parameters_are_quoted(spark, text):
-    assert spark.range(1).selectExpr(literal(text)).first()[0] == text
+def test_text_parameters_are_taken_literally(table, text):
+    weather = table("weather_hours", [weather_hour(city=text), weather_hour()])
+    assert demand_series(weather, text).count() == 1

@@ -44,7 +44,7 @@ def test_neighbouring_rows(series, direction, within, offset):
         "previous": (sequences.with_previous, "lag"),
         "next": (sequences.with_next, "lead"),
     }[direction]
-    gap = clock.micros_between("t", f"{function}(t, {offset}) {IN_ORDER}")
+    gap = f"unix_micros({function}(t, {offset}) {IN_ORDER}) - unix_micros(t)"
     near = f"abs({gap}) <= {clock.micros(within)}" if within else "true"
     added = (f"if({near}, {function}({c}, {offset}) {IN_ORDER}, NULL)" for c in ("t", "v"))
     expected = series.selectExpr("*", *added).toDF(
@@ -69,7 +69,7 @@ def test_runs_cross_days(series, max_gap, shortest):
             found.append([key, value, time, time, 1, None, None])
         expected += [tuple(run) for run in found if run[4] >= shortest]
 
-    actual = values(sequences.runs(series, ["k"], "t", "v", f"length >= {shortest}", max_gap))
+    actual = values(sequences.runs(series, ["k"], "t", "v", F.col("length") >= shortest, max_gap))
     assert sorted(actual, key=lambda run: (run[0], run[2])) == expected
 
 
@@ -77,7 +77,7 @@ def test_totals_of_earlier_rows(series):
     before = "OVER (PARTITION BY k ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     expected = series.selectExpr("*", f"coalesce(sum(v) {before}, 0) AS s", f"max(n) {before} AS m")
     day = clock.period("t", clock.DAY)
-    assert_same(sequences.with_earlier(series, ["k"], "t", day, {"s": "v"}, {"m": "n"}), expected)
+    assert_same(sequences.with_earlier(series, ["k"], ["t"], day, {"s": "v"}, {"m": "n"}), expected)
 
 
 def test_trailing_maximum_excludes_the_row_a_whole_span_back(series):
@@ -96,7 +96,7 @@ def test_positions_run_on_across_partitions(series, settings):
 
 def test_ties_share_a_rank(series):
     expected = series.selectExpr("*", "rank() OVER (PARTITION BY k ORDER BY n DESC) AS place")
-    assert_same(ranking.rank_by_count(series, ["k"], "n", "place"), expected)
+    assert_same(ranking.rank_by_count(series, ["k"], F.col("n"), "place"), expected)
 
 
 def test_the_winning_row_keeps_its_nulls(spark):
@@ -128,7 +128,8 @@ def test_components_that_no_task_sees_whole(spark, settings):
     links = chain + star + pairs * 2 + [("loop", "loop")]
     edges = spark.createDataFrame(links, "a string, b string")
 
-    found = values(connected_components(edges, locality="xxhash64(a, b)"))
+    scattered = edges.withColumn("anywhere", F.xxhash64("a", "b"))
+    found = values(connected_components(scattered, locality="anywhere"))
     assert len(found) == len(dict(found)) == 1501 + 801 + 40 + 1
     assert all(node.split()[0] == component.split()[0] for node, component in found)
     assert len({component for _, component in found}) == 23

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from dockwise.analytics import marts, queries
 from dockwise.config import MAX_POLL_GAP
@@ -44,9 +45,9 @@ def largest_share(frame) -> float:
     [
         lambda rows: sequences.with_previous(rows, ["k"], "t"),
         lambda rows: sequences.with_next(rows, ["k"], "t", within=MAX_POLL_GAP),
-        lambda rows: sequences.runs(rows, ["k"], "t", "v DIV 3"),
+        lambda rows: sequences.runs(rows, ["k"], "t", F.expr("v DIV 3")),
         lambda rows: sequences.with_trailing_max(rows, ["k"], "t", "v", clock.DAY, "peak"),
-        lambda rows: sequences.with_earlier(rows, ["k"], "t", "v DIV 300", {"n": "1"}),
+        lambda rows: sequences.with_earlier(rows, ["k"], ["t"], F.expr("v DIV 300"), {"n": "v"}),
     ],
     ids=["previous", "next_within", "runs", "trailing_max", "earlier"],
 )
@@ -61,7 +62,7 @@ def test_the_join_to_a_hot_groups_totals_is_split(one_hot_key, settings):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     settings(NO_BROADCAST | tiny_limits)
-    assert largest_share(cut_lineage(with_totals(one_hot_key, ["k"], n="count(*)"))) < 0.25
+    assert largest_share(cut_lineage(with_totals(one_hot_key, ["k"], n=F.count("*")))) < 0.25
 
 
 def test_top_rows_are_cut_before_the_shuffle(one_hot_key):

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from dockwise.errors import ConcurrentWriteError, NotLoadedError, QualityError
 from dockwise.sources.tables import read_table
@@ -13,13 +14,18 @@ from dockwise.warehouse.table import TableSpec
 from tests.builders import reading, values, weather_hour
 
 NOTES = TableSpec(
-    "notes", {"id": "int", "text": "string"}, key=("id",), day="date_from_unix_date(int(id DIV 10))"
+    "notes", {"id": "int", "text": "string", "date": "date"}, key=("id", "date"), dated_by="date"
 )
 
 
+def dated(notes: DataFrame) -> DataFrame:
+    """Put ten ids on each day from 1970-01-01."""
+    return notes.selectExpr("*", "date_from_unix_date(int(id DIV 10)) AS date")
+
+
 @pytest.fixture
 def rows(spark):
-    return lambda *pairs: spark.createDataFrame(list(pairs), "id int, text string")
+    return lambda *pairs: dated(spark.createDataFrame(list(pairs), "id int, text string"))
 
 
 @pytest.fixture
@@ -56,15 +62,15 @@ def test_imported_history_gets_its_derived_columns(warehouse, table):
 
 
 def test_insert_keeps_the_stored_row_and_returns_the_new_ones(notes, rows):
-    assert values(notes.insert_new(rows((1, "new"), (3, "new")))) == [(3, "new")]
+    assert values(notes.insert_new(rows((1, "new"), (3, "new"))), "id", "text") == [(3, "new")]
     assert values(notes.insert_new(rows((3, "newer")))) == []
-    assert values(notes.read()) == [(1, "old"), (2, "old"), (3, "new"), (11, "old")]
+    assert values(notes.read(), "id", "text") == [(1, "old"), (2, "old"), (3, "new"), (11, "old")]
 
 
 def test_upsert_rewrites_only_the_days_it_touches(notes, rows):
     other_day = notes.read(["1970-01-02"]).inputFiles()
     notes.upsert(rows((1, "new"), (21, "new")))
-    assert values(notes.read()) == [(1, "new"), (2, "old"), (11, "old"), (21, "new")]
+    assert values(notes.read(), "id", "text") == [(1, "new"), (2, "old"), (11, "old"), (21, "new")]
     assert notes.read(["1970-01-02"]).inputFiles() == other_day
 
 
@@ -91,7 +97,7 @@ def test_a_reader_keeps_the_version_that_it_opened(notes, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, notes):
     failing = spark.range(40).selectExpr("id", "string(1 / (id - 39)) AS text")
     with pytest.raises(PySparkException):
-        notes.overwrite(failing)
+        notes.overwrite(dated(failing))
     assert values(notes.read(), "id") == [1, 2, 11]
 
 
