@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from dockwise.config import DEFAULT_RULE, DemandRule
 from dockwise.functions import demand
 from dockwise.operators.dedup import keep_last
-from dockwise.transforms.stations import READING_COLUMNS, with_availability
+from dockwise.transforms.stations import (
+    COUNTS,
+    FLAGS,
+    READING_COLUMNS,
+    READING_KEY,
+    with_availability,
+)
 from dockwise.transforms.weather import HOUR_KEY, with_indicators
 
+# All that `staged_readings` needs of a reading.
+STATUS_COLUMNS = (*READING_KEY, *COUNTS, *FLAGS)
+
 
 def staged_weather(weather: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
     """Return every hour with its rain flag and demand score."""
@@ -71,12 +80,12 @@ def daily_demand(weather: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFra
     )
 
 
-def latest_status(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Return each known station's newest reading, however old.
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Return each id's newest reading, however old. Staged, these are the latest status mart.
 
-    The history is reduced before the join, so only one row per station and task is shuffled.
+    The history is reduced before any join, so only one row per station and task is shuffled.
     """
-    return staged_readings(keep_last(readings, ["station_id"], "snapshot_at"), stations)
+    return keep_last(readings.select(*STATUS_COLUMNS), ["station_id"], "snapshot_at")
 
 
 def demand_series(weather: DataFrame, city: str, rule: DemandRule = DEFAULT_RULE) -> DataFrame:

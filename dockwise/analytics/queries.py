@@ -9,7 +9,7 @@ from datetime import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.analytics import live, marts, service, sketches, timeseries, weather
+from dockwise.analytics import harm, live, marts, service, sketches, timeseries, weather
 from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, LOW_AVAILABILITY_SIZE, QUERY_CITY, DemandRule
 from dockwise.functions.clock import HOUR, MINUTE
 from dockwise.operators.ranking import number_rows
@@ -148,6 +148,22 @@ def outage_episodes(spark: SparkSession, data_dir: str, max_minutes: float = 90)
     return service.outages(_readings(spark, data_dir), max_minutes * MINUTE)
 
 
+def outage_recovery(spark: SparkSession, data_dir: str, max_minutes: float = 90) -> DataFrame:
+    """The chance that an outage outlasts a number of polls, per network and kind of outage.
+
+    It tells an operator after how long a station is unlikely to recover without a van.
+    """
+    return harm.recovery_curves(*_readings_and_stations(spark, data_dir), max_minutes * MINUTE)
+
+
+def lost_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the rentals that each station lost while it had no bike to rent.
+
+    Unlike the minutes spent empty, it weighs a lost rush hour above a lost night.
+    """
+    return harm.rentals_lost(_readings(spark, data_dir))
+
+
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each network's stations move between states from one poll to the next."""
     return service.transitions(_readings(spark, data_dir))

@@ -27,6 +27,11 @@ def in_service(field: FieldGetter = F.col) -> Column:
     return (field("is_renting") & field("is_returning")).eqNullSafe(True)
 
 
+def offers_bike(field: FieldGetter = F.col) -> Column:
+    """True if a rider can take a bike."""
+    return field("is_renting") & (field("available_bikes") > 0)
+
+
 def occupancy_tenths(field: FieldGetter = F.col) -> Column:
     """Occupancy in whole tenths of a percent, halves to even. Sums of these are exact."""
     bikes, capacity = field("available_bikes"), field("capacity")

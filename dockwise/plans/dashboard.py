@@ -9,7 +9,7 @@ from dockwise.analytics import live
 from dockwise.analytics.marts import demand_series
 from dockwise.config import DASHBOARD_CITY
 from dockwise.runtime import concurrently
-from dockwise.warehouse.catalog import Warehouse
+from dockwise.warehouse.catalog import STATION_STATUS, STATIONS, Warehouse
 from dockwise.warehouse.table import TableSpec
 
 MAP_POINTS = TableSpec(
@@ -49,6 +49,14 @@ DEMAND_SERIES = TableSpec(
 )
 
 
+def recent_readings(warehouse: Warehouse) -> DataFrame:
+    """Return enough of the history to hold the newest poll of known stations: usually one day."""
+    history = warehouse[STATION_STATUS]
+    last_day = history.read(history.days()[-1:])
+    has_known = not last_day.join(warehouse[STATIONS].read(), "station_id", "left_semi").isEmpty()
+    return last_day if has_known else history.read()
+
+
 def refresh_dashboard(
     warehouse: Warehouse,
     weather: DataFrame,

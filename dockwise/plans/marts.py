@@ -1,14 +1,14 @@
-"""Publish the staging views and the two marts."""
+"""Publish the staging views, and build the two marts in full or refresh them after a load."""
 
 from pyspark.sql import DataFrame
 
+from dockwise import schemas
 from dockwise.analytics import marts
 from dockwise.quality.constraints import null_counts, require_passed
 from dockwise.runtime import concurrently
 from dockwise.transforms.weather import HOUR_KEY
-from dockwise.warehouse.catalog import SPECS, WEATHER_HOURS, Warehouse
-from dockwise.warehouse.quarantine import QUARANTINE
-from dockwise.warehouse.table import TableSpec
+from dockwise.warehouse.catalog import STATION_STATUS, STATIONS, WEATHER_HOURS, Warehouse
+from dockwise.warehouse.table import Days, TableSpec
 
 CITY_DAILY_DEMAND = TableSpec(
     "city_daily_demand",
@@ -39,6 +39,13 @@ STATION_LATEST_STATUS = TableSpec(
     },
     key=("station_id",),
 )
+# The newest reading of every id, also of one that the dimension does not know yet. A refresh
+# continues from this table instead of reading the whole history again.
+NEWEST_READINGS = TableSpec(
+    "newest_readings",
+    {name: schemas.STATION_STATUS[name] for name in marts.STATUS_COLUMNS},
+    key=("station_id",),
+)
 
 SOURCES = ("weather_hours", "station_status", "stations")
 VIEWS = ("stg_weather", "stg_station_status")
@@ -52,14 +59,6 @@ def publish_views(weather: DataFrame, readings: DataFrame, stations: DataFrame)
         relation.createOrReplaceTempView(name)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Make a warehouse's written tables and marts, and the staging relations, available to SQL."""
-    publish_views(*(warehouse[SPECS[name]].read() for name in SOURCES))
-    for spec in (*SPECS.values(), QUARANTINE, *MARTS):
-        if warehouse[spec].exists():
-            warehouse[spec].read().createOrReplaceTempView(spec.name)
-
-
 def build_daily_demand(warehouse: Warehouse, weather: DataFrame) -> None:
     """Rebuild the daily demand mart in full."""
     warehouse[CITY_DAILY_DEMAND].overwrite(marts.daily_demand(weather))
@@ -67,7 +66,8 @@ def build_daily_demand(warehouse: Warehouse, weather: DataFrame) -> None:
 
 def build_latest_status(warehouse: Warehouse, readings: DataFrame, stations: DataFrame) -> None:
     """Rebuild the latest status mart in full."""
-    warehouse[STATION_LATEST_STATUS].overwrite(marts.latest_status(readings, stations))
+    warehouse[NEWEST_READINGS].overwrite(marts.newest_readings(readings))
+    _publish_latest_status(warehouse, stations)
 
 
 def build_marts(
@@ -89,3 +89,30 @@ def refresh_daily_demand(warehouse: Warehouse, city_days: DataFrame) -> None:
     days = mart.days_of(city_days)
     recomputed = marts.daily_demand(warehouse[WEATHER_HOURS].read(days))
     mart.upsert(recomputed.join(city_days, list(CITY_DAILY_DEMAND.key), "left_semi"), days=days)
+
+
+def refresh_latest_status(warehouse: Warehouse, days: Days) -> None:
+    """Bring the latest status mart up to date, reading only the given days of the history."""
+    recent = marts.newest_readings(warehouse[STATION_STATUS].read(days))
+    warehouse[NEWEST_READINGS].upsert(recent, version="snapshot_at")
+    _publish_latest_status(warehouse, warehouse[STATIONS].read())
+
+
+def refresh_marts(warehouse: Warehouse, weather_days: Days, history_days: Days) -> None:
+    """Follow a load that touched those days. Marts that don't exist yet are built in full."""
+    hours = warehouse[WEATHER_HOURS]
+    if not all(warehouse[spec].exists() for spec in MARTS):
+        readings, stations = warehouse[STATION_STATUS].read(), warehouse[STATIONS].read()
+        build_marts(warehouse, hours.read(), readings, stations)
+        return
+    demand = marts.daily_demand(hours.read(weather_days))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse[CITY_DAILY_DEMAND].overwrite(demand, weather_days),
+        lambda: refresh_latest_status(warehouse, history_days),
+    )
+
+
+def _publish_latest_status(warehouse: Warehouse, stations: DataFrame) -> None:
+    named = marts.staged_readings(warehouse[NEWEST_READINGS].read(), stations)
+    warehouse[STATION_LATEST_STATUS].overwrite(named)

@@ -17,6 +17,7 @@ from dockwise.plans.dashboard import refresh_dashboard
 from dockwise.plans.etl import run_etl
 from dockwise.plans.records import (
     append_station_records,
+    load_station_records,
     upsert_station_records,
     upsert_weather_records,
 )
@@ -230,6 +231,20 @@ def snapshot_append(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return append_station_records(warehouse, records, strict).changes.select(*READING_COLUMNS)
 
 
+def records_ingest(
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME, strict: bool = False
+) -> DataFrame:
+    """The readings that a gated load of the flat records appends, under their stations' names.
+
+    This is the whole station load for a source that sends records instead of documents.
+    """
+    warehouse = trial_warehouse(spark, data_dir, "stations", "station_status")
+    records = read_table(spark, data_dir, "station_records")
+    appended = load_station_records(warehouse, records, run_time, strict=strict).changes
+    names = warehouse[STATIONS].read().select("station_id", "station_name")
+    return appended.select(*READING_COLUMNS).join(names, "station_id", "left")
+
+
 def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each staging view and mart after testing the sources and building them all."""
     warehouse = Warehouse.in_scratch(spark)
@@ -272,6 +287,18 @@ def daily_demand_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.join(flags, touched.columns, "left").fillna({"refreshed": False})
 
 
+def latest_status_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest status mart after a station load, refreshed from only the days that it touched."""
+    warehouse = trial_warehouse(spark, data_dir, "stations", "station_status")
+    history, stations = warehouse[STATION_STATUS], warehouse[STATIONS]
+    marts.build_latest_status(warehouse, history.read(), stations.read())
+    with StationLoad(warehouse, read_table(spark, data_dir, "station_feeds")) as load:
+        report = load.gate(allow_empty=True)
+        load.write(STATIONS, STATION_STATUS)
+    marts.refresh_latest_status(warehouse, report.days)
+    return warehouse[marts.STATION_LATEST_STATUS].read()
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, city: str = QUERY_CITY) -> DataFrame:
     """The dashboard's headline figures and labels, after writing its datasets.
 

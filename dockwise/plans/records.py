@@ -2,16 +2,16 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.config import DEFAULT_RULE, DemandRule
+from dockwise.config import DEFAULT_LIMITS, DEFAULT_RULE, DemandRule, GateLimits
 from dockwise.functions import clock, geo, parsing
 from dockwise.functions.columns import any_null
 from dockwise.operators.dedup import keep_first
-from dockwise.quality.gates import require_rows
+from dockwise.quality.gates import poll_verdicts, require_rows
 from dockwise.runtime import cached, cut_lineage
 from dockwise.sources.forecasts import for_cities, forecast_records, parse_forecasts
 from dockwise.sources.polls import parse_polls, poll_records
@@ -106,8 +106,7 @@ def upsert_station_records(
     warehouse: Warehouse, records: DataFrame, run_time: datetime, strict: bool = False
 ) -> None:
     """Write a batch's stations over the dimension; quarantine those without a name or a place."""
-    required = ("station_name", *map(parsing.measure, geo.COORDINATES))
-    reason = F.when(any_null(required), "null_attribute")
+    reason = F.when(_lacks_attribute(), "null_attribute")
     with cached(transform_dimension(records).withColumn("reason", reason)) as judged:
         Quarantine(warehouse, strict).take("station_records", judged)
         stamped = judged.withColumn("updated_at", clock.instant_of(run_time))
@@ -120,8 +119,43 @@ def append_station_records(
     """Append a batch to the history without gating it. The changes are the appended rows."""
     readings = transform_readings(records, Quarantine(warehouse, strict), need_id=True)
     with cached(readings.select("ingest_seq", *STATION_STATUS.schema)) as batch:
-        offered = batch.count()
-        first = keep_first(batch, stations.READING_KEY, "ingest_seq")
-        appended = warehouse[STATION_STATUS].insert_new(first)
-    logger.info("Appended the new ones of %d offered readings.", offered)
-    return MergeResult(offered, appended)
+        return _append(warehouse, batch)
+
+
+def load_station_records(
+    warehouse: Warehouse,
+    records: DataFrame,
+    run_time: datetime | None = None,
+    limits: GateLimits = DEFAULT_LIMITS,
+    strict: bool = False,
+) -> MergeResult:
+    """Gate a batch poll by poll, then write its stations and after them its readings.
+
+    A poll that breaks a gate is quarantined whole, and a record without an id, a name or a place
+    by itself. The changes are the appended rows.
+    """
+    quarantine = Quarantine(warehouse, strict)
+    readings = transform_readings(records, quarantine)
+    verdicts = poll_verdicts(readings, limits, strict).select(*stations.POLL_KEY, "verdict")
+    verdict = F.col("verdict")
+    reason = F.when(verdict != "ok", verdict).when(_lacks_attribute(), "null_attribute")
+    gated = readings.join(verdicts.hint("rebalance"), list(stations.POLL_KEY))
+    with cached(gated.withColumn("reason", reason).drop("verdict")) as judged:
+        quarantine.take("station_records", judged)
+        accepted = judged.where("reason IS NULL")
+        stamp = clock.instant_of(run_time or datetime.now(UTC))
+        attributes = keep_first(accepted, STATIONS.key, "ingest_seq")
+        warehouse[STATIONS].upsert(attributes.withColumn("updated_at", stamp))
+        return _append(warehouse, accepted)
+
+
+def _lacks_attribute() -> Column:
+    return any_null(("station_id", "station_name", *map(parsing.measure, geo.COORDINATES)))
+
+
+def _append(warehouse: Warehouse, readings: DataFrame) -> MergeResult:
+    first = keep_first(readings, stations.READING_KEY, "ingest_seq")
+    history = warehouse[STATION_STATUS]
+    result = MergeResult(readings.count(), history.insert_new(first, history.days_of(readings)))
+    logger.info("Appended the new ones of %d offered readings.", result.offered)
+    return result

@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise import schemas
@@ -33,7 +33,7 @@ from dockwise.warehouse.catalog import (
     Warehouse,
 )
 from dockwise.warehouse.quarantine import Quarantine
-from dockwise.warehouse.table import Change, TableSpec
+from dockwise.warehouse.table import Change, TableSpec, iso_days
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ AUDIT_DETAILS = "stations int, empty_stations int, full_stations int, avg_occupa
 class StationReport:
     """A load's counts, and the quality summary of its accepted polls taken together.
 
-    `rows_loaded` is the readings offered, stored before or not.
+    `rows_loaded` is the readings offered, stored before or not. `days` are the UTC dates of all the
+    polls, which are the only partitions that the load reads or writes.
     """
 
     documents: int
@@ -54,6 +55,7 @@ class StationReport:
     empty_stations: int
     full_stations: int
     avg_occupancy_pct: float | None
+    days: list[str]
 
 
 class StationLoad:
@@ -101,7 +103,7 @@ class StationLoad:
         self, strict: bool = False, allow_empty: bool = False, origin: str = "station_feeds"
     ) -> StationReport:
         """Judge every poll, and set the rejected ones aside or, if `strict`, fail on them."""
-        report = StationReport(**self._totals.report.asDict())
+        report = self._report
         if not report.documents and not allow_empty:
             raise EmptyInputError("station documents")
         if report.rejected:
@@ -112,7 +114,7 @@ class StationLoad:
 
     def write(self, *tables: TableSpec) -> None:
         """Change the tables one after another, in this order. Their files are made side by side."""
-        days = self._totals.days
+        days = self._report.days
         steps = {
             PAYLOAD_ARCHIVE.name: lambda: self._archive(days),
             STATIONS.name: self._upsert_stations,
@@ -158,25 +160,25 @@ class StationLoad:
         return self._warehouse[RUN_AUDIT].prepare_insert(once, days)
 
     @cached_property
-    def _totals(self) -> Row:
-        """The UTC `days` of the batch and its `report`, in which copies count once."""
+    def _report(self) -> StationReport:
+        """The counts and the days, from one pass. Copies of a document count once."""
 
         def total(value: Column) -> Column:
             return or_zero(F.sum(F.when(F.isnull("reason"), value)))
 
         entries = F.col("entries")
         occupancy = F.try_divide(total(F.col("avg_occupancy_pct") * entries), total(entries))
-        report = F.struct(
+        outcomes = self._judged.drop("payload", "readings").distinct()
+        totals = outcomes.agg(
             F.count("*").alias("documents"),
             F.count("reason").alias("rejected"),
             total(entries).alias("rows_loaded"),
             total(F.col("empty_stations")).alias("empty_stations"),
             total(F.col("full_stations")).alias("full_stations"),
             F.bround(occupancy, 1).alias("avg_occupancy_pct"),
+            iso_days(clock.utc_date("extracted_at")).alias("days"),
         )
-        days = F.collect_set(clock.utc_date("extracted_at")).cast("array<string>")
-        outcomes = self._judged.drop("payload", "readings").distinct()
-        return outcomes.agg(days.alias("days"), report.alias("report")).first()
+        return StationReport(**totals.first().asDict())
 
 
 def load_stations(

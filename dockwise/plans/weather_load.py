@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.config import DEFAULT_RULE, DemandRule
@@ -17,17 +17,22 @@ from dockwise.sources.forecasts import for_cities
 from dockwise.transforms.weather import HOUR_KEY, with_indicators
 from dockwise.warehouse.catalog import WEATHER_HOURS, Warehouse
 from dockwise.warehouse.quarantine import Quarantine
+from dockwise.warehouse.table import iso_days
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class WeatherReport:
-    """Counts over the listed cities. `rows_loaded` is the hours offered, stored before or not."""
+    """A load's counts over the listed cities.
+
+    `rows_loaded` is the hours offered, stored before or not, and `days` are their local dates.
+    """
 
     documents: int
     rejected: int
     rows_loaded: int
+    days: list[str]
 
 
 class WeatherLoad:
@@ -61,14 +66,13 @@ class WeatherLoad:
 
         The document that landed last wins an hour, even over a forecast that was fetched later.
         """
-        totals = self._totals()
-        report = WeatherReport(**totals.report.asDict())
+        report = self._report()
         if report.rejected:
             rejects = self._judged.select(*self._envelope, "reason")
             Quarantine(self._warehouse, strict).take("weather_feeds", rejects)
         winners = keep_last(self._hours, HOUR_KEY, F.struct("landing_id", "position"))
         self._warehouse[WEATHER_HOURS].upsert(
-            with_indicators(winners, self._rule), version="landing_id", days=totals.days
+            with_indicators(winners, self._rule), version="landing_id", days=report.days
         )
         logger.info("Weather load finished: %s", report)
         return report
@@ -78,8 +82,8 @@ class WeatherLoad:
         date = F.to_date("observed_at").alias("forecast_date")
         return self._hours.select("city", date).distinct()
 
-    def _totals(self) -> Row:
-        """The local `days` of the accepted hours and the `report`, in which copies count once."""
+    def _report(self) -> WeatherReport:
+        """Take the counts and the days in one pass. Copies of a document count once."""
         times = F.when(F.isnull("reason"), F.array_distinct("hours.observed_at"))
         dates = F.array_distinct(times.cast("array<date>"))
         outcomes = (
@@ -89,13 +93,13 @@ class WeatherLoad:
             .select("*", F.posexplode_outer("dates").alias("nth", "date"))
         )
         once = or_zero("nth") == 0
-        report = F.struct(
+        totals = outcomes.agg(
             F.count_if(once).alias("documents"),
             F.count("reason").alias("rejected"),
             or_zero(F.sum(F.when(once, F.col("offered")))).alias("rows_loaded"),
+            iso_days("date").alias("days"),
         )
-        days = F.collect_set("date").cast("array<string>")
-        return outcomes.agg(days.alias("days"), report.alias("report")).first()
+        return WeatherReport(**totals.first().asDict())
 
 
 def load_weather(

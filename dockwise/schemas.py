@@ -2,7 +2,9 @@
 
 Schema = dict[str, str]
 
+# What to fetch: the places whose forecast is wanted, and the station feeds to poll.
 CITIES = {"city": "string", "latitude": "double", "longitude": "double"}
+FEED_LIST = {"source": "string", "network": "string", "city": "string", "url": "string"}
 
 # Landed documents: a response body in an envelope that says where and when it was fetched.
 # `landing_id` is the arrival order.

@@ -7,8 +7,9 @@ from dockwise.functions import variants
 from dockwise.functions.columns import aliased, any_null
 from dockwise.sources.documents import with_body
 
-# The feed's names for the arrays: local time, degrees Celsius, millimetres and weather code.
-_ARRAYS = ("time", "temperature_2m", "precipitation", "weather_code")
+# The feed's names for its arrays: degrees Celsius, millimetres and weather code, by local time.
+MEASURE_ARRAYS = ("temperature_2m", "precipitation", "weather_code")
+_ARRAYS = ("time", *MEASURE_ARRAYS)
 
 
 def for_cities(documents: DataFrame, cities: DataFrame) -> DataFrame:

@@ -36,14 +36,19 @@ def _read(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     raise NotLoadedError(name, folder.path)
 
 
+def read_files(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    """Read CSV with a header or JSON Lines if the path's ending says so, and else Parquet."""
+    reader = spark.read.schema(schemas.ddl(schema)).option("mode", "FAILFAST")
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"')
+    return reader.json(path) if path.endswith((".json", ".jsonl")) else reader.parquet(path)
+
+
 def read_cities(spark: SparkSession, path: str | None) -> DataFrame:
-    """Read the cities from CSV with a header, JSON Lines or Parquet, or take the defaults."""
+    """Read the cities whose forecast is wanted, or take the default ones."""
     if path is None:
         return spark.createDataFrame(DEFAULT_CITIES, schemas.ddl(schemas.CITIES))
-    reader = spark.read.schema(schemas.ddl(schemas.CITIES)).option("mode", "FAILFAST")
-    if path.endswith(".csv"):
-        return reader.csv(path, header=True)
-    return reader.json(path) if path.endswith((".json", ".jsonl")) else reader.parquet(path)
+    return read_files(spark, path, schemas.CITIES)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:

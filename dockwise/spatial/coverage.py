@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockwise.config import LOCAL_ZONE
 from dockwise.functions import clock, geo
-from dockwise.functions.availability import no_bikes, no_docks
+from dockwise.functions.availability import no_bikes, no_docks, offers_bike
 from dockwise.spatial.lattice import Lattice
 from dockwise.spatial.search import PlaceIndex
 
@@ -28,11 +28,9 @@ def catchments(stations: DataFrame, radius_m: float = 500) -> DataFrame:
 def nearest_bikes(live: DataFrame, radius_m: float = 1000) -> DataFrame:
     """Return each live station where no bike can be rented, with the nearest one with a bike."""
     placed = live.where(geo.is_mappable())
-    offers_bike = F.col("is_renting") & (F.col("available_bikes") > 0)
-    offers = PlaceIndex(
-        placed.where(offers_bike), ["network"], radius_m, F.struct("station_id", "available_bikes")
-    )
-    return offers.nearest(placed.where(~offers_bike)).select(
+    label = F.struct("station_id", "available_bikes")
+    offers = PlaceIndex(placed.where(offers_bike()), ["network"], radius_m, label)
+    return offers.nearest(placed.where(~offers_bike())).select(
         "network",
         "station_id",
         F.col("nearest.station_id").alias("nearest_station_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
-from dockwise.analytics.marts import daily_demand, staged_readings
+from dockwise.analytics.marts import daily_demand, newest_readings, staged_readings
 from dockwise.analytics.weather import in_city_hours
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.functions import clock
@@ -90,8 +90,7 @@ def start_latest_status(
     def apply(newest: DataFrame, _batch_id: int) -> None:
         mart.upsert(staged_readings(newest, stations))
 
-    shown = readings.drop("network", "source_updated_at")
-    return start(keep_last(shown, ["station_id"], "snapshot_at"), mart, apply, every, "update")
+    return start(newest_readings(readings), mart, apply, every, "update")
 
 
 def start_network_hourly(

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from dockwise.errors import ConcurrentWriteError, NotLoadedError, QualityError
 from dockwise.functions import clock
+from dockwise.functions.columns import ColumnOrName
 from dockwise.operators import merge
 from dockwise.schemas import Schema, ddl
 from dockwise.warehouse.files import Folder
@@ -103,12 +104,15 @@ class Table:
             raise NotLoadedError(self.spec.name, self.root)
         return self._scan(_only(current.folders, days))
 
+    def days(self) -> list[str]:
+        """Return the partitions that hold rows, oldest first, without reading any."""
+        return sorted(self._current().folders)
+
     def days_of(self, frame: DataFrame) -> list[str]:
-        """Return the partitions that a frame's rows fall in. The calendar bounds their number."""
+        """Return the partitions that a frame's rows fall in."""
         if self.spec.dated_by is None:
             return [_UNDATED]
-        days = F.collect_set(self.spec.day()).cast("array<string>")
-        return frame.agg(days).first()[0]
+        return frame.agg(iso_days(self.spec.day())).first()[0]
 
     def overwrite(self, frame: DataFrame, days: Days | None = None) -> None:
         """Replace the table, or the given days of it, with the frame."""
@@ -231,5 +235,10 @@ class Table:
         return written
 
 
+def iso_days(date: ColumnOrName) -> Column:
+    """An aggregate that lists the distinct dates as partitions. The calendar bounds its size."""
+    return F.sort_array(F.collect_set(date)).cast("array<string>")
+
+
 def _only(folders: _FoldersByDay, days: Days | None) -> _FoldersByDay:
     return folders if days is None else {day: folders[day] for day in days if day in folders}

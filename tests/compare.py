@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -40,6 +41,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
                 raise AssertionError(f"{name} differs:\n  actual   {rows[0]}\n  expected {rows[1]}")
 
 
+def root_mean_square(errors: pd.Series) -> float:
+    return math.sqrt((errors**2).mean())
+
+
+def area_under_roc(scores: pd.Series, truth: pd.Series) -> float:
+    hits, misses = truth.sum(), (~truth).sum()
+    return (scores.rank()[truth].sum() - hits * (hits + 1) / 2) / (hits * misses)
+
+
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     fields = [(field.name, _plain(field.type)) for field in table.schema]

@@ -1,13 +1,18 @@
 """The command line, from an empty folder to the dashboard."""
 
 import json
+import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from dockwise.cli import main
+from dockwise.plans.marts import MARTS
 from dockwise.registry import QUERIES
 from dockwise.sources.landing import land
 from dockwise.warehouse.catalog import STATION_STATUS, STATIONS, Warehouse
+from dockwise.warehouse.quarantine import QUARANTINE
 from tests import builders
 from tests.builders import at, values
 
@@ -69,8 +74,70 @@ def test_streaming_into_imported_history(run, load_options, warehouse, tmp_path)
     assert values(warehouse[STATION_STATUS].read(), "station_id") == ["a", "b", "old"]
 
 
+def test_refreshed_marts_equal_rebuilt_ones(run, table, load_options, warehouse, tmp_path):
+    run("load", *load_options, "--refresh-marts")
+    next_day = builders.forecast(2, payload=builders.hourly(["2025-10-07T08:00"]))
+    renaming = [builders.entry("a", name="Renamed"), builders.entry("c")]
+    land(table("weather_feeds", [next_day]), str(tmp_path / "more weather"))
+    late_poll = builders.poll(3, renaming, extracted_at=at(days=-3))
+    land(table("station_feeds", [late_poll]), str(tmp_path / "more stations"))
+    later = ["--weather-landing", tmp_path / "more weather"]
+    later += ["--station-landing", tmp_path / "more stations"]
+    run("load", *load_options, *later, "--refresh-marts")
+
+    refreshed = [values(warehouse[mart].read()) for mart in MARTS]
+    assert list(map(len, refreshed)) == [2, 3]
+    run("marts", "--warehouse", warehouse.root)
+    assert refreshed == [values(warehouse[mart].read()) for mart in MARTS]
+
+
+def test_fetched_documents_can_be_loaded(run, warehouse, tmp_path):
+    # Files stand in for the two services. After a `#`, the request's parameters are passed over.
+    (tmp_path / "forecast").write_text(builders.forecast(1)["payload"])
+    service = (tmp_path / "forecast").as_uri() + "#"
+    (tmp_path / "feed").write_text(builders.poll(1)["payload"])
+    feeds = tmp_path / "feeds.csv"
+    feeds.write_text(f"source,network,city,url\nfeed,net,Ghent,{(tmp_path / 'feed').as_uri()}\n")
+    landing = ["--weather-landing", tmp_path / "weather", "--station-landing", tmp_path / "polls"]
+
+    run("fetch", *landing, "--forecast-url", service, "--feeds", feeds)
+    report = json.loads(run("load", *landing, "--warehouse", warehouse.root, "--min-stations=2"))
+    assert (report["weather"]["rows_loaded"], report["stations"]["rows_loaded"]) == (5, 2)
+
+
+def test_flat_records_are_merged_from_text_files(run, warehouse, tmp_path):
+    hours, readings = tmp_path / "hours.csv", tmp_path / "readings.jsonl"
+    builders.arrow_table("weather_records", [builders.weather_record(0)]).to_pandas().to_csv(
+        hours, index=False
+    )
+    polled = [builders.station_record(0, "a"), builders.station_record(1, "b", station_name=None)]
+    polled.append(builders.station_record(2, "alone", network="tiny"))
+    readings.write_text("".join(json.dumps(row, default=str) + "\n" for row in polled))
+
+    here = f"--warehouse={warehouse.root}"
+    files = ["--weather-records", hours, "--station-records", readings, "--min-stations=2"]
+    assert "too_few" in run("merge", here, *files, "--strict", status=1)
+    assert json.loads(run("merge", here, *files)) == {"hours": 1, "readings": 1}
+    assert values(warehouse[STATIONS].read(), "station_id") == ["a"]
+    assert values(warehouse[QUARANTINE].read(), "reason") == ["null_attribute", "too_few"]
+
+
+def test_a_watched_table_can_be_queried(run, warehouse, tmp_path):
+    empty = [builders.reading("drained", at(hours=hour), bikes=0) for hour in range(3)]
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(builders.arrow_table("station_status", empty), tmp_path / "inbox/1.parquet")
+    here = f"--warehouse={warehouse.root}"
+    run("watch", "empty_alerts", here, "--input", tmp_path / "inbox")
+    assert "drained" in run("sql", here, "SELECT station_id FROM empty_alerts")
+
+
 def test_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
     listing = capsys.readouterr().out
     assert all(name in listing and query.__doc__ for name, query in QUERIES.items())
+
+
+def test_the_manual_lists_every_query():
+    manual = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", manual, re.MULTILINE) == list(QUERIES)

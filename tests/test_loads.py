@@ -51,7 +51,8 @@ def polls(spark):
 @pytest.fixture(scope="module")
 def loaded(spark, polls):
     warehouse = Warehouse.in_scratch(spark)
-    assert load_stations(warehouse, polls, RUN_TIME, LIMITS) == StationReport(4, 1, 6, 1, 1, 41.7)
+    report = load_stations(warehouse, polls, RUN_TIME, LIMITS)
+    assert report == StationReport(4, 1, 6, 1, 1, 41.7, ["2025-09-16", "2025-10-06"])
     return warehouse
 
 
@@ -141,7 +142,8 @@ def test_the_forecast_that_landed_last_wins_even_if_an_old_batch_returns(table,
     first = table("weather_feeds", [forecast(1, 1.0), forecast(2, 2.0, city="Unlisted")])
     second = table("weather_feeds", [forecast(3, 3.0, extracted_at=at(days=-1)), forecast(4, None)])
     reports = [load_weather(warehouse, batch, cities) for batch in (first, second, first)]
-    assert reports == [WeatherReport(1, 0, 1), WeatherReport(2, 1, 1), WeatherReport(1, 0, 1)]
+    counts = [(1, 0, 1), (2, 1, 1), (1, 0, 1)]
+    assert reports == [WeatherReport(*each, days=["2025-10-06"]) for each in counts]
     assert values(warehouse[WEATHER_HOURS].read(), "precipitation_mm") == [3.0]
     assert values(warehouse[QUARANTINE].read(), "reason") == ["bad_value"]
 

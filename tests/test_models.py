@@ -4,7 +4,6 @@ from datetime import datetime
 from random import Random
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from dockwise.models import queries
@@ -14,7 +13,7 @@ from dockwise.sources.tables import read_tables
 from dockwise.sqlspec import statement
 from tests import awkward, builders
 from tests.builders import at, values
-from tests.compare import assert_same, connect
+from tests.compare import area_under_roc, assert_same, connect, root_mean_square
 
 INPUTS = ("station_status", "stations", "weather_hours")
 HELD_OUT_PAIRS = """
@@ -25,15 +24,6 @@ HELD_OUT_PAIRS = """
         AND snapshot_at >= '2025-10-23'"""
 
 
-def root_mean_square(errors: pd.Series) -> float:
-    return float(np.sqrt((errors**2).mean()))
-
-
-def area_under_roc(scores: pd.Series, truth: pd.Series) -> float:
-    hits, misses = truth.sum(), (~truth).sum()
-    return (scores.rank()[truth].sum() - hits * (hits + 1) / 2) / (hits * misses)
-
-
 def test_bikes_forecast_beats_no_change_and_scores_new_polls(spark, sample_dir, tmp_path):
     result = queries.station_bikes_forecast(spark, sample_dir, model_dir=str(tmp_path))
     expected = connect(sample_dir).sql(HELD_OUT_PAIRS).to_arrow_table()

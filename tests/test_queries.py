@@ -23,6 +23,7 @@ NEED_INPUT = {
     "weather_upsert",
     "station_dim_upsert",
     "snapshot_append",
+    "records_ingest",
 }
 
 

@@ -79,7 +79,8 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
 def test_the_latest_status_reduces_the_history_before_any_shuffle(spark, sample_dir, settings):
     settings(NO_BROADCAST)
     readings, stations = read_tables(spark, sample_dir, "station_status", "stations")
-    steps = plan_of(marts.latest_status(readings, stations)).split("Exchange")
+    latest_status = marts.staged_readings(marts.newest_readings(readings), stations)
+    steps = plan_of(latest_status).split("Exchange")
     [reads_history] = [step for step in steps if "station_status.parquet" in step]
     assert "HashAggregate" in reads_history and "partial_max_by" in reads_history
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockwise import schemas, sqlspec
-from dockwise.plans.marts import CITY_DAILY_DEMAND, STATION_LATEST_STATUS
+from dockwise.plans.marts import CITY_DAILY_DEMAND
 from dockwise.plans.queries import TRIAL_RUN_TIME
 from dockwise.sources.landing import land, watch_landing
 from dockwise.sources.tables import read_table, trial_warehouse
 from dockwise.streaming import aggregates, alerts, loads, runner
+from dockwise.streaming.catalog import STREAMS
 from dockwise.warehouse.catalog import (
     PAYLOAD_ARCHIVE,
     RUN_AUDIT,
@@ -25,39 +26,14 @@ from tests import builders
 from tests.builders import at, values
 from tests.compare import assert_same, connect
 
-# Per query: how to start the stream, its input, its static tables and the table that it keeps.
-STREAMS = {
-    "stream_latest_status": (
-        aggregates.start_latest_status,
-        "station_status",
-        ["stations"],
-        STATION_LATEST_STATUS,
-    ),
-    "stream_network_hourly": (
-        aggregates.start_network_hourly,
-        "station_status",
-        [],
-        aggregates.NETWORK_HOURLY,
-    ),
-    "stream_weather_availability": (
-        aggregates.start_weather_availability,
-        "station_status",
-        ["stations", "weather_hours"],
-        aggregates.WEATHER_AVAILABILITY,
-    ),
-    "stream_city_daily_demand": (
-        aggregates.start_daily_demand,
-        "weather_records",
-        [],
-        CITY_DAILY_DEMAND,
-    ),
-    "stream_poll_gates": (
-        aggregates.start_poll_gates,
-        "station_records",
-        [],
-        aggregates.POLL_VERDICTS,
-    ),
-    "stream_empty_alerts": (alerts.start_empty_alerts, "station_status", [], alerts.EMPTY_ALERTS),
+# The statement that says what each stream's table must come to hold.
+STATEMENTS = {
+    "station_latest_status": "stream_latest_status",
+    "network_hourly": "stream_network_hourly",
+    "weather_availability": "stream_weather_availability",
+    "empty_alerts": "stream_empty_alerts",
+    "city_daily_demand": "stream_city_daily_demand",
+    "poll_verdicts": "stream_poll_gates",
 }
 
 
@@ -117,17 +93,17 @@ def deliver(spark, inbox):
 def test_order_batches_and_a_crash_change_nothing(
     spark, awkward_dir, warehouse, deliver, run_despite_a_crash, name
 ):
-    start, source, static_names, spec = STREAMS[name]
-    statics = [read_table(spark, awkward_dir, static) for static in static_names]
-    rows = pq.read_table(f"{awkward_dir}/{source}.parquet").to_pylist()
+    job = STREAMS[name]
+    statics = [read_table(spark, awkward_dir, static) for static in job.static_tables]
+    rows = pq.read_table(f"{awkward_dir}/{job.reads}.parquet").to_pylist()
     Random(5).shuffle(rows)
-    if spec is alerts.EMPTY_ALERTS:
+    if job.keeps is alerts.EMPTY_ALERTS:
         rows.sort(key=lambda row: row["snapshot_at"])
 
     third = len(rows) // 3
     for part in (rows[:third], rows[third : 2 * third], rows[2 * third :]):
-        run_despite_a_crash(partial(start, warehouse, deliver(source, part), *statics))
-    assert_as_stated(warehouse[spec], awkward_dir, name)
+        run_despite_a_crash(partial(job.start, warehouse, deliver(job.reads, part), *statics))
+    assert_as_stated(warehouse[job.keeps], awkward_dir, STATEMENTS[name])
 
 
 def test_streamed_polls_fill_every_table_despite_a_crash_and_an_old_batch(
