@@ -9,6 +9,7 @@ from dockwise.analytics.marts import staged_weather
 from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, LOW_AVAILABILITY_SIZE, DemandRule
 from dockwise.functions import availability, clock, labels
 from dockwise.operators.dedup import keep_last
+from dockwise.operators.groups import join_totals
 from dockwise.operators.ranking import top_rows
 from dockwise.runtime import cut_lineage
 from dockwise.transforms.stations import POLL_KEY, with_availability
@@ -137,6 +138,6 @@ def coming_shortages(
             F.min_by(observed_at, F.struct(-score, observed_at)).alias("peak_at"),
         )
     )
-    return low.join(peaks, ["city", "snapshot_at"]).select(
+    return join_totals(low, peaks, ["city", "snapshot_at"]).select(
         "network", "station_id", "city", "snapshot_at", "available_bikes", "peak_demand", "peak_at"
     )

@@ -9,7 +9,7 @@ from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, DemandRule
 from dockwise.functions import clock, demand
 from dockwise.functions.availability import no_bikes, no_docks
 from dockwise.operators.dedup import keep_last
-from dockwise.operators.groups import with_totals
+from dockwise.operators.groups import join_totals, with_totals
 from dockwise.operators.sequences import with_earlier
 from dockwise.runtime import cut_lineage
 from dockwise.transforms.weather import HOUR_KEY
@@ -125,9 +125,9 @@ def known_forecasts(
         .agg(F.count_distinct("station_id").alias("stations"))
         .withColumn("observed_at", clock.local_hour("at", zone))
     )
+    measured = typed_forecasts.where("precipitation_mm IS NOT NULL")
     fetches = (
-        typed_forecasts.where("precipitation_mm IS NOT NULL")
-        .join(polls.select(*HOUR_KEY).distinct(), list(HOUR_KEY), "left_semi")
+        join_totals(measured, polls.select(*HOUR_KEY).distinct(), HOUR_KEY, "left_semi")
         .groupBy(*HOUR_KEY, F.col("extracted_at").alias("at"))
         .agg(F.max_by("precipitation_mm", "ingest_seq").alias("precipitation_mm"))
         .select(*HOUR_KEY, "at", F.struct("at", "precipitation_mm").alias("fetch"))

@@ -24,9 +24,9 @@ from dockwise.sources.tables import read_cities, read_files, read_table, read_ta
 from dockwise.streaming.catalog import STREAMS
 from dockwise.streaming.loads import start_station_load, start_weather_load
 from dockwise.streaming.runner import watch_rows
-from dockwise.views import register_views
-from dockwise.warehouse.catalog import SPECS, STORED_TABLES, Warehouse
-from dockwise.warehouse.quarantine import QUARANTINE
+from dockwise.views import TABLES, register_views
+from dockwise.warehouse.catalog import STORED_TABLES, Warehouse
+from dockwise.warehouse.quarantine import Quarantine
 
 
 def init(spark: SparkSession, arguments: Namespace) -> None:
@@ -130,8 +130,8 @@ def dashboard(spark: SparkSession, arguments: Namespace) -> None:
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
     """Merge the small files of frequent loads, and list the folders that are no longer used."""
-    for spec in (*SPECS.values(), QUARANTINE):
-        table = Warehouse(spark, arguments.warehouse)[spec]
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for table in [warehouse[spec] for spec in TABLES] + Quarantine(warehouse).tables():
         table.compact()
         for folder in table.unused_folders():
             print(folder)

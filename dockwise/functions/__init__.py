@@ -1 +1 @@
-"""Row-level rules. Each takes columns, or their names, and is made of Spark's built-in functions."""
+"""Row-level rules. Each takes columns or their names, and uses only built-in functions."""

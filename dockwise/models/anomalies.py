@@ -12,7 +12,7 @@ from dockwise.functions import geo
 from dockwise.functions.columns import aliased, at_least
 from dockwise.models.linear import fit_least_squares, with_profile_of_others
 from dockwise.operators.ranking import number_rows
-from dockwise.runtime import cut_lineage
+from dockwise.runtime import cached, cut_lineage
 
 _DISTRICT_M = 1500
 
@@ -32,7 +32,7 @@ def unusual_days(
 
     `pairs` come from `next_poll.poll_pairs`. A station needs `min_days` other days to be judged.
     """
-    days = cut_lineage(_with_neighbours(cut_lineage(_station_days(pairs)), stations))
+    days = cut_lineage(_with_neighbours(_station_days(pairs), stations))
     errors = {}
     for signal in _SIGNALS:
         causes = ("rain", f"usual_{signal}", f"rained_on_{signal}", f"nearby_{signal}")
@@ -56,19 +56,15 @@ def _signals() -> dict[str, Column]:
 def _station_days(pairs: DataFrame) -> DataFrame:
     """Return each day's mean signals, beside the station's usual ones at the same hours."""
     slot, date = ["station_id", "weekend", "hour"], F.to_date("observed_at").alias("local_date")
-    steps = pairs.select(*slot, "rain", date, *aliased(_signals()))
     means = {"steps": F.count("*"), "rain": F.avg("rain")}
     for signal in _SIGNALS:
         usual = F.col(f"total_{signal}") / F.col("samples")
         means[signal] = F.avg(signal)
         means[f"usual_{signal}"] = F.avg(usual)
         means[f"rained_on_{signal}"] = F.avg(usual * F.col("rain"))
-    return (
-        with_profile_of_others(steps, slot, {signal: F.col(signal) for signal in _SIGNALS})
-        .where("samples > 0")
-        .groupBy(*_DAY_KEY)
-        .agg(*aliased(means))
-    )
+    with cached(pairs.select(*slot, "rain", date, *aliased(_signals()))) as steps:
+        known = with_profile_of_others(steps, slot, {signal: F.col(signal) for signal in _SIGNALS})
+        return cut_lineage(known.where("samples > 0").groupBy(*_DAY_KEY).agg(*aliased(means)))
 
 
 def _with_neighbours(days: DataFrame, stations: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dockwise.errors import NotLoadedError
 from dockwise.functions.columns import or_zero
+from dockwise.operators.groups import join_totals
 from dockwise.runtime import cached
 from dockwise.warehouse.files import Folder
 
@@ -92,10 +93,10 @@ def with_profile_of_others(
     features.
     """
     if profile is None:
-        profile = profile_of(rows, keys, values).hint("rebalance")
+        profile = profile_of(rows, keys, values)
     own = {"samples": F.lit(1), **{f"total_{name}": value for name, value in values.items()}}
     others = {name: F.col(name) - share for name, share in own.items()}
-    return rows.join(profile, list(keys)).withColumns(others)
+    return join_totals(rows, profile, keys).withColumns(others)
 
 
 def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> Formula:

@@ -5,6 +5,8 @@ over all stations how far to trust them and how rain damps them. Scoring needs o
 itself, so a new poll is scored without its history. Unseen stations fall back on their counts.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 
@@ -25,7 +27,8 @@ from dockwise.models.linear import (
     with_profile_of_others,
 )
 from dockwise.operators.sequences import with_next
-from dockwise.runtime import cut_lineage
+from dockwise.runtime import cached, cut_lineage
+from dockwise.transforms.stations import FLAGS
 from dockwise.transforms.weather import HOUR_KEY
 
 _SLOT = ("station_id", "weekend", "hour")
@@ -66,8 +69,8 @@ def split_at(readings: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
 
 def train_bikes(pairs: DataFrame) -> Model:
     """Learn the change in bikes from poll pairs."""
-    profile, examples = _learn_profile(pairs)
-    formula = fit_least_squares(examples, _bikes_features(), _change())
+    with _profiled(pairs) as (profile, examples):
+        formula = fit_least_squares(examples, _bikes_features(), _change())
     return Model("predicted_bikes", profile, formula)
 
 
@@ -80,9 +83,9 @@ def predict_bikes(model: Model, readings: DataFrame) -> DataFrame:
 
 def train_empty_risk(pairs: DataFrame) -> Model:
     """Learn the odds that a station with bikes runs out, from poll pairs."""
-    profile, examples = _learn_profile(pairs)
-    stocked = examples.where("available_bikes > 0")
-    return Model("risk", profile, fit_log_odds(stocked, _risk_features(), _emptied()))
+    with _profiled(pairs) as (profile, examples):
+        formula = fit_log_odds(examples.where("available_bikes > 0"), _risk_features(), _emptied())
+    return Model("risk", profile, formula)
 
 
 def predict_empty_risk(model: Model, readings: DataFrame) -> DataFrame:
@@ -100,16 +103,19 @@ def _emptied() -> Column:
     return (F.col("next_bikes") == 0).cast("int")
 
 
-def _learn_profile(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return each station's totals per slot, and the pairs beside those of their slot's others."""
+@contextmanager
+def _profiled(pairs: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Give each station's totals per slot, and the pairs beside those of their slot's others."""
     values = {
         "bikes": F.col("available_bikes"),
         "change": _change(),
         "square": _change() ** 2,
         "emptied": _emptied(),
     }
-    profile = cut_lineage(profile_of(pairs, _SLOT, values))
-    return profile, with_profile_of_others(pairs, _SLOT, values, profile)
+    counts = ("available_bikes", "available_docks", "next_bikes")
+    with cached(pairs.select(*_SLOT, *counts, *FLAGS, "rain")) as narrow:
+        profile = cut_lineage(profile_of(narrow, _SLOT, values))
+        yield profile, with_profile_of_others(narrow, _SLOT, values, profile)
 
 
 class _Outlook(NamedTuple):

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwise.operators.groups import join_totals
 from dockwise.runtime import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, locality: str) -> DataFrame:
         roots = cut_lineage(merged)
         labels = roots.groupBy("node").agg(F.min("root").alias("component"))
         passes.append(labels)
-        disputed = roots.join(labels, "node").where("root != component")
+        disputed = join_totals(roots, labels, ["node"]).where("root != component")
         rest = cut_lineage(disputed.select("root", "component").toDF("a", "b").distinct())
         if rest.isEmpty():
             break
@@ -45,7 +46,7 @@ def connected_components(edges: DataFrame, locality: str) -> DataFrame:
     components = passes.pop()
     for labels in reversed(passes):
         later = components.toDF("component", "final")
-        components = labels.join(later, "component", "left").select(
+        components = join_totals(labels, later, ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components

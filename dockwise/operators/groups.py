@@ -10,8 +10,17 @@ from dockwise.functions.columns import aliased
 def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates over the rows with the same non-null keys.
 
-    A window would hold a whole group in one task. Adaptive execution can split this join instead,
-    but only if both sides come straight from a shuffle, which the rebalance sees to.
+    A window would hold a whole group in one task.
     """
-    totals = rows.groupBy(*keys).agg(*aliased(aggregates)).hint("rebalance")
-    return rows.join(totals, list(keys))
+    return join_totals(rows, rows.groupBy(*keys).agg(*aliased(aggregates)), keys)
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to the result of an aggregation by the same keys, without a task per hot key.
+
+    Adaptive execution broadcasts a side that turns out small, and else splits the hot keys. It can
+    do either only for a side that comes straight from a shuffle, which the rebalance sees to.
+    """
+    return rows.join(totals.hint("rebalance"), list(keys), how)

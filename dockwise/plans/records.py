@@ -11,6 +11,7 @@ from dockwise.config import DEFAULT_LIMITS, DEFAULT_RULE, DemandRule, GateLimits
 from dockwise.functions import clock, geo, parsing
 from dockwise.functions.columns import any_null
 from dockwise.operators.dedup import keep_first
+from dockwise.operators.groups import join_totals
 from dockwise.quality.gates import poll_verdicts, require_rows
 from dockwise.runtime import cached, cut_lineage
 from dockwise.sources.forecasts import for_cities, forecast_records, parse_forecasts
@@ -139,7 +140,7 @@ def load_station_records(
     verdicts = poll_verdicts(readings, limits, strict).select(*stations.POLL_KEY, "verdict")
     verdict = F.col("verdict")
     reason = F.when(verdict != "ok", verdict).when(_lacks_attribute(), "null_attribute")
-    gated = readings.join(verdicts.hint("rebalance"), list(stations.POLL_KEY))
+    gated = join_totals(readings, verdicts, stations.POLL_KEY)
     with cached(gated.withColumn("reason", reason).drop("verdict")) as judged:
         quarantine.take("station_records", judged)
         accepted = judged.where("reason IS NULL")

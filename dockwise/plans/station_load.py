@@ -77,7 +77,7 @@ class StationLoad:
         self._warehouse, self._envelope = warehouse, documents.columns
         self._order = F.struct(*order)
         self._run_time = clock.instant_of(run_time or datetime.now(UTC))
-        judged = judge_polls(spread(documents, order[0]), limits)
+        judged = judge_polls(spread(documents), limits)
         self._judged = judged.withColumn("digest", F.xxhash64("payload"))
         self._accepted = self._judged.where("reason IS NULL")
         self._readings = self._accepted.select(

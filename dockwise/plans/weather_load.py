@@ -46,7 +46,7 @@ class WeatherLoad:
         rule: DemandRule = DEFAULT_RULE,
     ):
         self._warehouse, self._rule, self._envelope = warehouse, rule, documents.columns
-        judged = judge_forecasts(for_cities(spread(documents, "landing_id"), cities))
+        judged = judge_forecasts(for_cities(spread(documents), cities))
         self._judged = judged.withColumn("digest", F.xxhash64("payload"))
         self._hours = (
             self._judged.where("reason IS NULL")

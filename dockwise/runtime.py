@@ -51,10 +51,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Shuffle a scan that is too small to occupy every core, ahead of much work on each row."""
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that is too small to occupy every core, ahead of much work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
 
 
 def ship_with_tasks(module: str) -> None:

@@ -1,9 +1,11 @@
 """Landing folders: JSON Lines files with one fetched document, in its envelope, per line."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from dockwise.errors import EmptyInputError
 from dockwise.functions.variants import JSON_TIME_FORMAT
 from dockwise.schemas import Schema, ddl
 
@@ -31,11 +33,15 @@ def land(documents: DataFrame, folder: str) -> None:
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, envelope: Schema) -> DataFrame:
-    lines = (
-        reader.schema(ddl({**envelope, _DAMAGED_LINE: "string"}))
-        .options(columnNameOfCorruptRecord=_DAMAGED_LINE, recursiveFileLookup=True, timeZone="UTC")
-        .json(folder)
+    reader = reader.schema(ddl({**envelope, _DAMAGED_LINE: "string"})).options(
+        columnNameOfCorruptRecord=_DAMAGED_LINE, recursiveFileLookup=True, timeZone="UTC"
     )
+    try:
+        lines = reader.json(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise EmptyInputError(f"documents for {folder}") from error
     is_sound = F.isnull(_DAMAGED_LINE)
     blanked = {name: F.when(is_sound, F.col(name)) for name in envelope}
     blanked["payload"] = F.coalesce(_DAMAGED_LINE, "payload")

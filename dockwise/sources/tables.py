@@ -23,8 +23,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of payloads in enough parts to keep every core parsing."""
-    documents = read_table(spark, data_dir, name)
-    return spread(documents, "landing_id" if "landing_id" in documents.columns else "extracted_at")
+    return spread(read_table(spark, data_dir, name))
 
 
 def _read(spark: SparkSession, folder: Folder, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dockwise.functions import geo, variants
 from dockwise.functions.availability import no_bikes
 from dockwise.functions.geo import COORDINATES
 from dockwise.operators.components import connected_components
-from dockwise.operators.groups import with_totals
+from dockwise.operators.groups import join_totals, with_totals
 from dockwise.runtime import cut_lineage
 from dockwise.spatial.search import PlaceIndex
 from dockwise.transforms.stations import POLL_KEY
@@ -25,19 +25,21 @@ def with_cluster(rows: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
     """
     index, one, other = PlaceIndex(rows, keys, radius_m), F.col("one"), F.col("other")
 
-    def node(place: Column) -> Column:
-        return variants.to_json(F.struct(*keys, index.patch(place).alias("patch")))
+    def node(patch: Column) -> Column:
+        return variants.to_json(F.struct(*keys, patch.alias("patch")))
 
     region = F.xxhash64(*keys, geo.cube(one, _REGION_M))
+    ends = (index.patch(one), index.patch(other))
     links = (
         index.patch_links()
-        .where(one != other)
-        .select(node(one).alias("a"), node(other).alias("b"), region.alias("region"))
+        .groupBy(*keys, F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .agg(F.min(region).alias("region"))
+        .where("a != b")
+        .withColumns({end: node(F.col(end)) for end in ("a", "b")})
     )
-    return (
-        rows.withColumn("node", node(geo.own_place()))
-        .join(connected_components(links, "region").hint("rebalance"), "node", "left")
-        .select(*rows.columns, F.coalesce("component", "node").alias("cluster"))
+    nodes = rows.withColumn("node", node(index.patch(geo.own_place())))
+    return join_totals(nodes, connected_components(links, "region"), ["node"], "left").select(
+        *rows.columns, F.coalesce("component", "node").alias("cluster")
     )
 
 
@@ -127,7 +129,7 @@ def _successions(ids: DataFrame, radius_m: float) -> DataFrame:
         F.when(F.col("before.at") < F.col("first_at"), F.col("before.id")),
         F.when(F.col("last_at") < F.col("after.at"), F.col("after.id")),
     )
-    to_hubs = members.join(best_hubs.hint("rebalance"), ["network", "group"]).select(
+    to_hubs = join_totals(members, best_hubs, ["network", "group"]).select(
         "network", "station_id", F.explode(F.array_compact(partners))
     )
     return to_hubs.union(between_hubs).toDF("network", "a", "b")

@@ -54,7 +54,7 @@ class Lattice:
         Every station bids for a bounded number of points, so no stations are ever paired.
         """
         return (
-            self.around(spread(stations, "station_id"), radius_m)
+            self.around(spread(stations), radius_m)
             .groupBy("network", *POINT)
             .agg(F.min(F.struct("distance_m", "station_id")).alias("nearest"))
             .select("network", *POINT, "nearest.*")

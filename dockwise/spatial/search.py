@@ -12,7 +12,7 @@ A pair of places is held in the struct columns `one` and `other`.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dockwise.functions import geo
 from dockwise.functions.columns import ColumnOrName, aliased, at_most
 from dockwise.functions.geo import COORDINATES
+from dockwise.operators.groups import join_totals
 from dockwise.runtime import cut_lineage
 
 # A cube with more places than this is crowded.
@@ -53,8 +54,8 @@ class PlaceIndex:
         crowds = self._places.groupBy(*keys, "cube").count().where(F.col("count") > CROWD)
         self._sparse, self._crowded = self._places, None
         if not crowds.isEmpty():
-            self._sparse = self._places.join(crowds, self._keyed("cube"), "left_anti")
-            self._crowded = cut_lineage(self._places.join(crowds, self._keyed("cube"), "left_semi"))
+            by_cube = partial(join_totals, self._places, crowds, self._keyed("cube"))
+            self._sparse, self._crowded = by_cube("left_anti"), cut_lineage(by_cube("left_semi"))
 
     def patch(self, place: Column) -> Column:
         """A cube around a place, so small that all places in it are within reach of each other."""
@@ -83,7 +84,7 @@ class PlaceIndex:
             .agg(F.min(F.struct("distance_m", F.col("label").alias("nearest"))).alias("best"))
             .select(self._keyed(*COORDINATES, "best.*"))
         )
-        return seekers.join(best.hint("rebalance"), self._keyed(*COORDINATES), "left")
+        return join_totals(seekers, best, self._keyed(*COORDINATES), "left")
 
     def patch_links(self) -> DataFrame:
         """Return pairs of places within reach: at least one for any two patches that have one."""

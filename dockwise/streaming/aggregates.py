@@ -1,5 +1,6 @@
 """Tables of figures that are kept current from streams of readings and records."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,15 @@ from dockwise.functions import clock
 from dockwise.functions.availability import in_service, no_bikes, no_docks
 from dockwise.functions.columns import aliased
 from dockwise.operators.dedup import keep_last
+from dockwise.operators.groups import join_totals
 from dockwise.plans.marts import CITY_DAILY_DEMAND, STATION_LATEST_STATUS
 from dockwise.quality.gates import poll_verdicts
 from dockwise.runtime import cached
 from dockwise.streaming.runner import start
-from dockwise.transforms.stations import POLL_KEY, typed_readings
-from dockwise.transforms.weather import HOUR_KEY, typed_forecasts
+from dockwise.transforms.stations import POLL_KEY, typed_readings, unusable_readings
+from dockwise.transforms.weather import HOUR_KEY, typed_forecasts, unreadable_forecasts
 from dockwise.warehouse.catalog import Warehouse
+from dockwise.warehouse.quarantine import Quarantine
 from dockwise.warehouse.table import TableSpec
 
 NETWORK_HOURLY = TableSpec(
@@ -52,6 +55,8 @@ WEATHER_AVAILABILITY = TableSpec(
     key=("city", "local_date", "weather"),
     dated_by="local_date",
 )
+# The daily demand mart of streamed records. The one of the stored weather table is kept apart.
+LIVE_DAILY_DEMAND = replace(CITY_DAILY_DEMAND, name="live_daily_demand")
 WINNING_FORECASTS = TableSpec(
     "winning_forecasts",
     {**schemas.WEATHER_HOURS, "ingest_seq": "bigint"},
@@ -88,7 +93,7 @@ def start_latest_status(
     mart = warehouse[STATION_LATEST_STATUS]
 
     def apply(newest: DataFrame, _batch_id: int) -> None:
-        mart.upsert(staged_readings(newest, stations))
+        mart.upsert(staged_readings(newest, stations), version="snapshot_at")
 
     return start(newest_readings(readings), mart, apply, every, "update")
 
@@ -172,9 +177,10 @@ def start_daily_demand(
     A revision replaces an hour's contribution and may remove a day, so each hour's winning record
     is kept in a table and the days that a batch touches are computed again from it.
     """
-    winners, mart = warehouse[WINNING_FORECASTS], warehouse[CITY_DAILY_DEMAND]
+    winners, mart = warehouse[WINNING_FORECASTS], warehouse[LIVE_DAILY_DEMAND]
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
+        Quarantine(warehouse).take("weather_records", unreadable_forecasts(batch))
         with cached(keep_last(typed_forecasts(batch), HOUR_KEY, "ingest_seq")) as revisions:
             days = winners.days_of(revisions)
             winners.upsert(revisions, version="ingest_seq", days=days)
@@ -193,11 +199,12 @@ def start_poll_gates(
     received, verdicts = warehouse[POLL_RECORDS], warehouse[POLL_VERDICTS]
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
+        Quarantine(warehouse).take("station_records", unusable_readings(batch))
         with cached(typed_readings(batch).select(*POLL_RECORDS.schema)) as readings:
             days = received.days_of(readings)
             received.insert_new(readings, days)
             touched = readings.select(*POLL_KEY).distinct()
-            whole_polls = received.read(days).join(touched, list(POLL_KEY), "left_semi")
+            whole_polls = join_totals(received.read(days), touched, POLL_KEY, "left_semi")
             verdicts.upsert(poll_verdicts(whole_polls, limits), days=days)
 
     return start(records, verdicts, apply, every)

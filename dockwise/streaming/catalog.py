@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
-from dockwise.plans.marts import CITY_DAILY_DEMAND, STATION_LATEST_STATUS
+from dockwise.plans.marts import STATION_LATEST_STATUS
 from dockwise.streaming import aggregates, alerts
 from dockwise.warehouse.table import TableSpec
 
@@ -32,7 +32,7 @@ _JOBS = (
         ("stations", "weather_hours"),
     ),
     StreamJob(alerts.EMPTY_ALERTS, alerts.start_empty_alerts, "station_status"),
-    StreamJob(CITY_DAILY_DEMAND, aggregates.start_daily_demand, "weather_records"),
+    StreamJob(aggregates.LIVE_DAILY_DEMAND, aggregates.start_daily_demand, "weather_records"),
     StreamJob(aggregates.POLL_VERDICTS, aggregates.start_poll_gates, "station_records"),
 )
 

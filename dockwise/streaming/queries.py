@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
 from dockwise.config import DEFAULT_LIMITS, GateLimits
-from dockwise.plans.marts import CITY_DAILY_DEMAND, STATION_LATEST_STATUS
+from dockwise.plans.marts import STATION_LATEST_STATUS
 from dockwise.plans.queries import TRIAL_RUN_TIME
 from dockwise.runtime import scratch_folder
 from dockwise.sources.landing import land, watch_landing
@@ -119,7 +119,7 @@ def stream_city_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     start = partial(aggregates.start_daily_demand, warehouse)
     _stream_rows(spark, data_dir, "weather_records", start)
-    return warehouse[CITY_DAILY_DEMAND].read()
+    return warehouse[aggregates.LIVE_DAILY_DEMAND].read()
 
 
 def stream_poll_gates(

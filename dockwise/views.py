@@ -1,28 +1,33 @@
-"""A warehouse as temporary views, for ad hoc SQL."""
+"""Every table that a job may keep in a warehouse, and views of them for ad hoc SQL."""
 
 from dockwise.plans import dashboard, marts
 from dockwise.streaming import aggregates, alerts
 from dockwise.warehouse.catalog import SPECS, Warehouse
-from dockwise.warehouse.quarantine import QUARANTINE
+from dockwise.warehouse.quarantine import Quarantine
 
-_PUBLIC_TABLES = (
+TABLES = (
     *SPECS.values(),
-    QUARANTINE,
     *marts.MARTS,
+    marts.NEWEST_READINGS,
     dashboard.MAP_POINTS,
     dashboard.FEWEST_BIKES,
     dashboard.DEMAND_SERIES,
     aggregates.NETWORK_HOURLY,
     aggregates.WEATHER_AVAILABILITY,
+    aggregates.LIVE_DAILY_DEMAND,
+    aggregates.WINNING_FORECASTS,
     aggregates.POLL_VERDICTS,
+    aggregates.POLL_RECORDS,
     alerts.EMPTY_ALERTS,
+    alerts.OPEN_RUNS,
 )
 
 
 def register_views(warehouse: Warehouse) -> None:
     """Name every table that has been written, and the staging relations, in the session."""
-    written = {spec.name: warehouse[spec] for spec in _PUBLIC_TABLES if warehouse[spec].exists()}
+    written = {spec.name: warehouse[spec] for spec in TABLES if warehouse[spec].exists()}
     frames = {name: table.read() for name, table in written.items()}
+    frames["quarantine"] = Quarantine(warehouse).read()
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
     if frames.keys() >= set(marts.SOURCES):

@@ -1,25 +1,27 @@
 """Where rejected input goes, so that nothing disappears without a trace."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.errors import QualityError
 from dockwise.functions import variants
+from dockwise.schemas import ddl
 from dockwise.warehouse.catalog import Warehouse
-from dockwise.warehouse.table import TableSpec
+from dockwise.warehouse.files import Folder
+from dockwise.warehouse.table import Table, TableSpec
 
-QUARANTINE = TableSpec(
-    "quarantine",
-    {"origin": "string", "reason": "string", "record": "string", "fingerprint": "string"},
-    key=("origin", "reason", "fingerprint"),
-)
+_SCHEMA = {"origin": "string", "reason": "string", "record": "string", "fingerprint": "string"}
 
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Keeps rejected rows whole, as JSON, in a warehouse. If `strict`, it fails the job instead."""
+    """Keeps rejected rows whole, as JSON, in a warehouse. If `strict`, it fails the job instead.
+
+    Each origin has a table of its own, so that streams of different inputs can run side by side.
+    """
 
     warehouse: Warehouse
     strict: bool = False
@@ -28,21 +30,30 @@ class Quarantine:
         """Keep the rows whose `reason` is not null. Offering a row again adds nothing."""
         rejected = judged.where("reason IS NOT NULL")
         if self.strict:
-            self._refuse(origin, rejected)
+            _refuse(origin, rejected)
             return
         content = F.struct(*(name for name in judged.columns if name != "reason"))
         entries = rejected.select("reason", variants.to_json(content).alias("record")).distinct()
-        self.warehouse[QUARANTINE].insert_new(
+        self._table(origin).insert_new(
             entries.withColumns({"origin": F.lit(origin), "fingerprint": F.sha2("record", 256)})
         )
 
+    def tables(self) -> list[Table]:
+        """Return the table of each origin so far."""
+        origins = Folder(self.warehouse.spark, self.warehouse.root).names("quarantine/*")
+        return [table for table in map(self._table, origins) if table.exists()]
+
     def read(self) -> DataFrame:
-        """Return everything that has been set aside."""
-        return self.warehouse[QUARANTINE].read()
-
-    @staticmethod
-    def _refuse(origin: str, rejected: DataFrame) -> None:
-        counts = sorted(rejected.groupBy("reason").count().collect())
-        if counts:
-            reasons = ", ".join(f"{count} {reason}" for reason, count in counts)
-            raise QualityError(f"Rejected input in {origin}: {reasons}.")
+        """Return everything that has been set aside, which may be nothing."""
+        nothing = self.warehouse.spark.createDataFrame([], ddl(_SCHEMA)).limit(0)
+        return reduce(DataFrame.union, (table.read() for table in self.tables()), nothing)
+
+    def _table(self, origin: str) -> Table:
+        return self.warehouse[TableSpec(f"quarantine/{origin}", _SCHEMA, ("reason", "fingerprint"))]
+
+
+def _refuse(origin: str, rejected: DataFrame) -> None:
+    counts = sorted(rejected.groupBy("reason").count().collect())
+    if counts:
+        reasons = ", ".join(f"{count} {reason}" for reason, count in counts)
+        raise QualityError(f"Rejected input in {origin}: {reasons}.")

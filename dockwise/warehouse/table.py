@@ -156,11 +156,15 @@ class Table:
         return self._replacement(current, batch, stored)
 
     def compact(self) -> list[str]:
-        """Rewrite the days that appends have spread over several folders, and return them."""
+        """Rewrite the days that appends have spread over several folders, and return them.
+
+        Their rows are sorted by key, which compresses well and lets a filter on it skip most.
+        """
         current = self._current()
         scattered = {day: folders for day, folders in current.folders.items() if len(folders) > 1}
         if scattered:
-            self._replacement(current, self._scan(scattered), scattered).publish()
+            merged = self._write(self._scan(scattered), order=self.spec.key)
+            self._publish(current, current.folders | merged)
         return sorted(scattered)
 
     def unused_folders(self) -> list[str]:
@@ -213,14 +217,16 @@ class Table:
         }
         return frame.to(self.spec.struct_type).withColumns(required)
 
-    def _write(self, frame: DataFrame, unread: Days) -> _FoldersByDay:
+    def _write(
+        self, frame: DataFrame, unread: Days = (), order: tuple[str, ...] = ()
+    ) -> _FoldersByDay:
         """Write new folders. No row may fall on a stored day that the change has left unread."""
         rows = self._conform(frame).withColumn("day", self.spec.day())
         if self.spec.dated_by:
             # Unlike a repartition by day, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", "day")
-        if self.spec.order:
-            rows = rows.sortWithinPartitions("day", *self.spec.order)
+        if order := self.spec.order or order:
+            rows = rows.sortWithinPartitions("day", *order)
         write = f"data/{uuid.uuid4().hex}"
         try:
             rows.write.partitionBy("day").parquet(f"{self._folder.path}/{write}")

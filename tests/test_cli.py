@@ -12,7 +12,7 @@ from dockwise.plans.marts import MARTS
 from dockwise.registry import QUERIES
 from dockwise.sources.landing import land
 from dockwise.warehouse.catalog import STATION_STATUS, STATIONS, Warehouse
-from dockwise.warehouse.quarantine import QUARANTINE
+from dockwise.warehouse.quarantine import Quarantine
 from tests import builders
 from tests.builders import at, values
 
@@ -66,12 +66,14 @@ def test_from_landing_to_reports(spark, run, load_options, warehouse, tmp_path):
     assert values(rebuilt[STATION_STATUS].read()) == values(warehouse[STATION_STATUS].read())
 
 
-def test_streaming_into_imported_history(run, load_options, warehouse, tmp_path):
+def test_both_streams_load_and_reject_side_by_side(run, table, load_options, warehouse, tmp_path):
     stored = {"stations": [builders.station("old")], "station_status": [builders.reading("old")]}
     history = builders.write_folder(tmp_path / "history", **stored)
     run("init", "--warehouse", warehouse.root, "--history", history)
+    land(table("weather_feeds", [builders.forecast(2, rain=None)]), str(tmp_path / "weather"))
     run("stream", *load_options)
     assert values(warehouse[STATION_STATUS].read(), "station_id") == ["a", "b", "old"]
+    assert values(Quarantine(warehouse).read(), "reason") == ["bad_value", "too_few"]
 
 
 def test_refreshed_marts_equal_rebuilt_ones(run, table, load_options, warehouse, tmp_path):
@@ -119,7 +121,7 @@ def test_flat_records_are_merged_from_text_files(run, warehouse, tmp_path):
     assert "too_few" in run("merge", here, *files, "--strict", status=1)
     assert json.loads(run("merge", here, *files)) == {"hours": 1, "readings": 1}
     assert values(warehouse[STATIONS].read(), "station_id") == ["a"]
-    assert values(warehouse[QUARANTINE].read(), "reason") == ["null_attribute", "too_few"]
+    assert values(Quarantine(warehouse).read(), "reason") == ["null_attribute", "too_few"]
 
 
 def test_a_watched_table_can_be_queried(run, warehouse, tmp_path):

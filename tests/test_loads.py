@@ -11,7 +11,7 @@ from dockwise.config import GateLimits
 from dockwise.errors import EmptyInputError, QualityError
 from dockwise.plans import dashboard, marts
 from dockwise.plans.etl import run_etl
-from dockwise.plans.station_load import StationLoad, StationReport, load_stations, replay_archive
+from dockwise.plans.station_load import StationReport, load_stations, replay_archive
 from dockwise.plans.weather_load import WeatherReport, load_weather
 from dockwise.sources.landing import land, read_landing
 from dockwise.warehouse.catalog import (
@@ -23,7 +23,7 @@ from dockwise.warehouse.catalog import (
     Warehouse,
 )
 from dockwise.warehouse.files import Folder
-from dockwise.warehouse.quarantine import QUARANTINE
+from dockwise.warehouse.quarantine import Quarantine
 from tests import builders
 from tests.builders import at, entry, forecast, poll, values
 
@@ -39,8 +39,9 @@ POLLS = [
 
 
 def contents(warehouse: Warehouse) -> dict[str, list]:
-    specs = (PAYLOAD_ARCHIVE, STATIONS, STATION_STATUS, RUN_AUDIT, QUARANTINE)
-    return {spec.name: values(warehouse[spec].read()) for spec in specs}
+    specs = (PAYLOAD_ARCHIVE, STATIONS, STATION_STATUS, RUN_AUDIT)
+    rejected = {"quarantine": values(Quarantine(warehouse).read())}
+    return {spec.name: values(warehouse[spec].read()) for spec in specs} | rejected
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +83,7 @@ def test_payloads_are_archived_unchanged(loaded):
 
 
 def test_a_rejected_poll_is_quarantined_and_audited(loaded):
-    [(reason, record)] = values(loaded[QUARANTINE].read(), "reason", "record")
+    [(reason, record)] = values(Quarantine(loaded).read(), "reason", "record")
     assert (reason, json.loads(record)["payload"]) == ("negative", POLLS[2]["payload"])
 
     audit = loaded[RUN_AUDIT].read()
@@ -145,7 +146,7 @@ def test_the_forecast_that_landed_last_wins_even_if_an_old_batch_returns(table,
     counts = [(1, 0, 1), (2, 1, 1), (1, 0, 1)]
     assert reports == [WeatherReport(*each, days=["2025-10-06"]) for each in counts]
     assert values(warehouse[WEATHER_HOURS].read(), "precipitation_mm") == [3.0]
-    assert values(warehouse[QUARANTINE].read(), "reason") == ["bad_value"]
+    assert values(Quarantine(warehouse).read(), "reason") == ["bad_value"]
 
 
 def test_landing_is_an_exact_copy(spark, awkward_dir, tmp_path):
@@ -160,7 +161,7 @@ def test_damaged_lines_are_quarantined(warehouse, landed):
         # Made up for the test: a line that was cut off, and one without its envelope.
         Path(folder, "damaged.json").write_text('{"landing_id": 9, "ci\n{"payload": "{}"}\n')
     assert run_etl(warehouse, *arguments).rows_loaded == 3
-    assert values(warehouse[QUARANTINE].read(), "reason") == ["bad_envelope"] * 4
+    assert values(Quarantine(warehouse).read(), "reason") == ["bad_envelope"] * 4
 
 
 @pytest.mark.parametrize(("documents", "error"), [(POLLS, QualityError), ([], EmptyInputError)])
@@ -170,6 +171,11 @@ def test_the_weather_stays_loaded_when_the_polls_fail(warehouse, landed, documen
     assert values(warehouse.inventory().where("row_count > 0"), "table_name") == ["weather_hours"]
 
 
+def test_a_missing_landing_folder_is_an_empty_delivery(spark, tmp_path):
+    with pytest.raises(EmptyInputError, match="nowhere"):
+        read_landing(spark, str(tmp_path / "nowhere"), schemas.WEATHER_FEEDS)
+
+
 def test_marts_are_replaced_and_never_built_from_a_faulty_source(spark, table, warehouse):
     readings = table("station_status", [builders.reading()])
     stations = table("stations", [builders.station()])
@@ -204,3 +210,13 @@ def test_the_dashboard_shows_only_the_newest_poll_of_known_stations(table, wareh
     assert [row.station_id for row in fewest] == ids[18:] + ids[:13]
     series = warehouse[dashboard.DEMAND_SERIES].read().collect()
     assert [row.observed_at.hour for row in series] == [6, 8, 10]
+
+
+def test_the_dashboard_reads_one_day_unless_that_has_no_known_station(table, warehouse):
+    def read_after(*readings: dict) -> int:
+        warehouse.import_tables(station_status=table("station_status", readings))
+        return dashboard.recent_readings(warehouse).count()
+
+    warehouse.import_tables(stations=table("stations", [builders.station("a")]))
+    assert read_after(builders.reading("a"), builders.reading("a", at(days=1))) == 1
+    assert read_after(builders.reading("unknown", at(days=2))) == 3

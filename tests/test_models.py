@@ -126,3 +126,52 @@ def test_a_stuck_station_outranks_a_quiet_day_that_its_neighbours_share(spark, t
     assert first[:4] == (1, "s3", datetime(2025, 10, 15).date(), "too_still")
     assert all(other[4] < first[4] / 2 for other in others)
     assert "too new" not in values(ranked, "station_id")
+
+
+@pytest.fixture(scope="module")
+def commuter_dir(tmp_path_factory):
+    """Three weeks in which homes drain and offices fill from 08:00 to 17:00, and odd stations."""
+    random, readings = Random(4), []
+    for hour in range(20 * 24):
+        at_work = 8 <= (hour + 2) % 24 < 17
+        for number in range(4):
+            for kind, is_stocked in (("home", not at_work), ("office", at_work)):
+                bikes = random.randint(7, 9) if is_stocked else 0
+                readings.append(builders.reading(f"{kind} {number}", at(hours=hour), bikes))
+        readings.append(builders.reading("no capacity", at(hours=hour), capacity=0))
+        if hour % 24:
+            readings.append(builders.reading("shut at two", at(hours=hour), is_renting=False))
+        if hour >= 19 * 24:
+            readings.append(builders.reading("new and unlisted", at(hours=hour), bikes=12))
+    listed = {row["station_id"] for row in readings} - {"new and unlisted"}
+    hours = [at(hours=hour).replace(tzinfo=None).isoformat() for hour in range(24, 22 * 24)]
+    return builders.write_folder(
+        tmp_path_factory.mktemp("commuters"),
+        stations=[builders.station(name) for name in sorted(listed)],
+        station_status=readings,
+        weather_hours=[builders.weather_hour(hour, random.choice([0, 0, 2, -1])) for hour in hours],
+    )
+
+
+def test_homes_and_offices_get_their_own_usage_type(spark, commuter_dir):
+    typed = queries.station_usage_types(spark, commuter_dir, groups=2)
+    kinds = values(typed, "split(station_id, ' ')[0]", "usage_type")
+    assert len(kinds) == 8
+    assert set(kinds) in ({("home", 0), ("office", 1)}, {("home", 1), ("office", 0)})
+    assert max(values(typed, "distance")) < 0.2
+
+
+def test_the_commute_is_foreseen_on_held_out_days(spark, commuter_dir):
+    bikes = queries.station_bikes_forecast(spark, commuter_dir).toPandas()
+    naive = root_mean_square(bikes.available_bikes - bikes.next_bikes)
+    assert root_mean_square(bikes.predicted_bikes - bikes.next_bikes) < naive / 3
+    unseen = bikes[bikes.station_id == "new and unlisted"]
+    assert len(unseen) == 23 and unseen.predicted_bikes.between(10, 14).all()
+
+    risks = queries.empty_risk_model(spark, commuter_dir).toPandas()
+    assert area_under_roc(risks.risk, risks.became_empty) > 0.99
+
+    demand = queries.city_demand_forecast(spark, commuter_dir).toPandas()
+    assert demand.turnover.isna().any() and demand.predicted_turnover.notna().all()
+    naive = (demand.turnover - demand.turnover.mean()).abs().mean()
+    assert (demand.turnover - demand.predicted_turnover).abs().mean() < naive / 3

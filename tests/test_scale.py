@@ -16,6 +16,7 @@ from dockwise.operators import components, ranking, sequences
 from dockwise.operators.groups import with_totals
 from dockwise.quality.acceptance import judge_polls
 from dockwise.runtime import cut_lineage, shared_folder
+from dockwise.sources.polls import parse_polls, poll_records
 from dockwise.sources.tables import read_table, read_tables
 from dockwise.spatial import rebalancing
 from tests.builders import values
@@ -91,6 +92,11 @@ def test_gating_parses_each_payload_once_and_shuffles_nothing(spark, sample_dir)
     assert "Exchange" not in plan_of(accepted)
 
 
+def test_flattening_parses_each_payload_once(spark, sample_dir):
+    records = poll_records(parse_polls(read_table(spark, sample_dir, "station_feeds")))
+    assert plan_of(records).count("parseJson") == plan_of(records).count("forall") == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(DockwiseError, match="spark.checkpoint.dir"):

@@ -117,3 +117,17 @@ def test_each_new_site_is_the_best_one_left(table):
         assert site in allowed
         assert [gain(site), max(map(gain, allowed))] == pytest.approx([claimed] * 2, abs=1e-3)
         worth = {point: value for point, value in worth.items() if metres(site, point) > 500}
+
+
+def test_new_sites_keep_their_distance_across_180_degrees_and_near_the_pole(spark, awkward_dir):
+    stations = connect(awkward_dir).sql(f"""
+        SELECT network, latitude, longitude FROM stations
+        WHERE {sqlspec.statement("_is_mappable")}""")
+    existing = stations.fetchall()
+    sites = queries.new_station_sites(spark, awkward_dir, per_network=2)
+    rows = values(sites, "network", "pick", "latitude", "longitude", "nearest_station_m")
+    networks = sorted({row[0] for row in existing})
+    assert [row[:2] for row in rows] == [(name, pick) for name in networks for pick in (1, 2)]
+    for network, _, *site, claimed in rows:
+        nearest = min(metres(site, row[1:]) for row in existing if row[0] == network)
+        assert 200 <= claimed <= 1000 and claimed == pytest.approx(nearest)

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockwise import schemas, sqlspec
-from dockwise.plans.marts import CITY_DAILY_DEMAND
 from dockwise.plans.queries import TRIAL_RUN_TIME
 from dockwise.sources.landing import land, watch_landing
 from dockwise.sources.tables import read_table, trial_warehouse
@@ -22,6 +21,7 @@ from dockwise.warehouse.catalog import (
     STATION_TABLES,
     STATIONS,
 )
+from dockwise.warehouse.quarantine import Quarantine
 from tests import builders
 from tests.builders import at, values
 from tests.compare import assert_same, connect
@@ -32,7 +32,7 @@ STATEMENTS = {
     "network_hourly": "stream_network_hourly",
     "weather_availability": "stream_weather_availability",
     "empty_alerts": "stream_empty_alerts",
-    "city_daily_demand": "stream_city_daily_demand",
+    "live_daily_demand": "stream_city_daily_demand",
     "poll_verdicts": "stream_poll_gates",
 }
 
@@ -144,7 +144,9 @@ def test_a_revision_without_rain_data_takes_its_day_out_of_the_mart(warehouse, d
     def after(record: dict) -> list:
         stream = deliver("weather_records", [record])
         aggregates.start_daily_demand(warehouse, stream).awaitTermination()
-        return values(warehouse[CITY_DAILY_DEMAND].read(), "precipitation_mm")
+        return values(warehouse[aggregates.LIVE_DAILY_DEMAND].read(), "precipitation_mm")
 
     assert after(builders.weather_record(1, 2.0)) == [2.0]
     assert after(builders.weather_record(2, None)) == []
+    assert after(builders.weather_record(3, 1.0, extracted_at="pending")) == []
+    assert values(Quarantine(warehouse).read(), "reason") == ["bad_extracted_at"]

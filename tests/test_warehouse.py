@@ -1,5 +1,6 @@
 """Tables: keys, constraints, and changes that show all at once or not at all."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,11 @@ def test_created_tables_are_empty_and_typed(warehouse):
         assert warehouse[spec].read().isEmpty()
 
 
+def test_a_table_can_be_dated_only_by_its_key():
+    with pytest.raises(ValueError, match="not in its key"):
+        replace(NOTES, key=("id",))
+
+
 def test_creating_again_keeps_the_rows(notes):
     notes.create()
     assert notes.read().count() == 3
