@@ -11,11 +11,12 @@ from dockwise.functions.geo import COORDINATES
 from dockwise.operators.components import connected_components
 from dockwise.operators.groups import join_totals, with_totals
 from dockwise.runtime import cut_lineage
-from dockwise.spatial.search import PlaceIndex
+from dockwise.spatial.index import PlaceIndex
+from dockwise.spatial.search import groups_in_reach, linked_patches
 from dockwise.transforms.stations import POLL_KEY
 
 # Links in one cube of this side go to one task, which settles most clusters in the first pass.
-_REGION_M = 200_000
+_REGION_IN_PATCHES = 1000
 
 
 def with_cluster(rows: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
@@ -23,19 +24,14 @@ def with_cluster(rows: DataFrame, keys: Sequence[str], radius_m: float) -> DataF
 
     The graph's nodes are patches and not rows, so a crowd costs no more than a single station.
     """
-    index, one, other = PlaceIndex(rows, keys, radius_m), F.col("one"), F.col("other")
 
     def node(patch: Column) -> Column:
         return variants.to_json(F.struct(*keys, patch.alias("patch")))
 
-    region = F.xxhash64(*keys, geo.cube(one, _REGION_M))
-    ends = (index.patch(one), index.patch(other))
-    links = (
-        index.patch_links()
-        .groupBy(*keys, F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .agg(F.min(region).alias("region"))
-        .where("a != b")
-        .withColumns({end: node(F.col(end)) for end in ("a", "b")})
+    index = PlaceIndex(rows, keys, radius_m)
+    region = F.xxhash64(*keys, F.transform("a", lambda step: F.floor(step / _REGION_IN_PATCHES)))
+    links = linked_patches(index).select(
+        node(F.col("a")).alias("a"), node(F.col("b")).alias("b"), region.alias("region")
     )
     nodes = rows.withColumn("node", node(index.patch(geo.own_place())))
     return join_totals(nodes, connected_components(links, "region"), ["node"], "left").select(
@@ -108,28 +104,32 @@ def _successions(ids: DataFrame, radius_m: float) -> DataFrame:
     def event(time: str) -> Column:
         return F.struct(F.col(time).alias("at"), F.col("station_id").alias("id"))
 
-    pairs, places = PlaceIndex(ids, ["network"], radius_m).reach_groups()
-    members = ids.join(places, ["network", *COORDINATES])
-    hubs = members.groupBy("network", "group").agg(
-        F.min(event("last_at")).alias("ender"), F.max(event("first_at")).alias("beginner")
-    )
+    own_hubs = F.struct(event("last_at").alias("ender"), event("first_at").alias("beginner"))
+    index = PlaceIndex(ids, ["network"], radius_m, own_hubs, merge=_hubs)
+    pairs, places = groups_in_reach(index, _precedes("one", "other") | _precedes("other", "one"))
     both_ways = F.stack(F.lit(2), "one", "other", "other", "one").alias("group", "facing")
-    facing = cut_lineage(
-        pairs.select("network", both_ways)
-        .join(hubs, ["network", "group"])
-        .join(hubs.toDF("network", "facing", "before", "after"), ["network", "facing"])
-        .where("ender.at < after.at OR before.at < beginner.at")
+    facing = pairs.select("network", both_ways)
+    between_hubs = facing.where(_precedes("group", "facing")).select(
+        "network", "group.label.ender.id", "facing.label.beginner.id"
     )
-    between_hubs = facing.where("ender.at < after.at").select("network", "ender.id", "after.id")
 
-    best_hubs = facing.groupBy("network", "group").agg(
-        F.min("before").alias("before"), F.max("after").alias("after")
-    )
+    best_hubs = facing.groupBy("network", "group").agg(_hubs(F.col("facing.label")).alias("best"))
     partners = F.array(
-        F.when(F.col("before.at") < F.col("first_at"), F.col("before.id")),
-        F.when(F.col("last_at") < F.col("after.at"), F.col("after.id")),
+        F.when(F.col("best.ender.at") < F.col("first_at"), F.col("best.ender.id")),
+        F.when(F.col("last_at") < F.col("best.beginner.at"), F.col("best.beginner.id")),
     )
+    members = ids.join(places, ["network", *COORDINATES])
     to_hubs = join_totals(members, best_hubs, ["network", "group"]).select(
         "network", "station_id", F.explode(F.array_compact(partners))
     )
     return to_hubs.union(between_hubs).toDF("network", "a", "b")
+
+
+def _hubs(hubs: Column) -> Column:
+    """An aggregate: the first id to end and the last to begin."""
+    return F.struct(F.min(hubs["ender"]).alias("ender"), F.max(hubs["beginner"]).alias("beginner"))
+
+
+def _precedes(group: str, other: str) -> Column:
+    """True if some id of the group ended before some id of the other began."""
+    return F.col(f"{group}.label.ender.at") < F.col(f"{other}.label.beginner.at")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from dockwise.config import LOCAL_ZONE
 from dockwise.functions import clock, geo
 from dockwise.functions.availability import no_bikes, no_docks, offers_bike
+from dockwise.spatial.index import PlaceIndex
 from dockwise.spatial.lattice import Lattice
-from dockwise.spatial.search import PlaceIndex
+from dockwise.spatial.search import with_nearest
 
 _CATCHMENT_LATTICE = Lattice(per_degree=1000)
 _CELLS_PER_DEGREE = 100
@@ -30,7 +31,7 @@ def nearest_bikes(live: DataFrame, radius_m: float = 1000) -> DataFrame:
     placed = live.where(geo.is_mappable())
     label = F.struct("station_id", "available_bikes")
     offers = PlaceIndex(placed.where(offers_bike()), ["network"], radius_m, label)
-    return offers.nearest(placed.where(~offers_bike())).select(
+    return with_nearest(placed.where(~offers_bike()), offers).select(
         "network",
         "station_id",
         F.col("nearest.station_id").alias("nearest_station_id"),

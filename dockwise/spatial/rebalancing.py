@@ -19,7 +19,8 @@ from dockwise.functions.geo import COORDINATES, EARTH_RADIUS_M
 from dockwise.operators.groups import with_totals
 from dockwise.runtime import cut_lineage, ship_with_tasks
 from dockwise.schemas import ddl
-from dockwise.spatial.search import PlaceIndex
+from dockwise.spatial.index import PlaceIndex
+from dockwise.spatial.search import with_nearest
 
 ship_with_tasks(__name__)
 
@@ -95,7 +96,7 @@ def _regroup(stations: DataFrame, radius_m: float, tile_m: float) -> DataFrame:
     index = PlaceIndex(stations.withColumn("gives", ~gives), ["network", "gives"], radius_m, here)
     givers_place = F.when(gives, here).otherwise(F.col("nearest"))
     return (
-        index.nearest(stations.withColumn("gives", gives))
+        with_nearest(stations.withColumn("gives", gives), index)
         .where("nearest IS NOT NULL")
         .select(*stations.columns, geo.cube(givers_place, tile_m).alias("tile"))
     )

@@ -1,217 +1,100 @@
-"""Exact searches within a radius that never compare all pairs of a crowd.
+"""Three exact searches in a `PlaceIndex`. None compares all the pairs of a crowd."""
 
-Rows at the same coordinates are first collapsed into one place. Space is then cut into cubes twice
-the radius wide, so that everything within reach of a place lies in eight of them, and an equi-join
-on the cube finds the candidates. That is all that ordinary data needs.
-
-A crowded cube is not joined. It is split, level by level, into ever smaller groups, each known by
-one of its places and by its width, and a group is opened only while its width leaves the answer in
-doubt. This is the branch and bound of a tree search, with one join per level of the tree.
-
-A pair of places is held in the struct columns `one` and `other`.
-"""
-
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import count
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions import geo
-from dockwise.functions.columns import ColumnOrName, aliased, at_most
+from dockwise.functions.columns import ColumnOrName, at_most
 from dockwise.functions.geo import COORDINATES
 from dockwise.operators.groups import join_totals
 from dockwise.runtime import cut_lineage
-
-# A cube with more places than this is crowded.
-CROWD = 128
-
-# Each level divides a side by four. Below this side, every place is a group of its own.
-_FINEST_SIDE_M = 0.001
-_ROUNDING_SLACK_M = 1e-6
+from dockwise.spatial.index import PlaceIndex
 
 
-class PlaceIndex:
-    """The distinct places of some rows, ready for searches among rows with equal, non-null keys.
+def with_nearest(seekers: DataFrame, index: PlaceIndex) -> DataFrame:
+    """Add the label of the `nearest` place within reach, ties to the least, and its `distance_m`.
 
-    `label` is what a search for the nearest row returns; the least one stands for its place.
+    A group stays open for a seeker while it could hold a place nearer than the nearest one seen.
     """
-
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], radius_m: float, label: Column | None = None
-    ):
-        if radius_m <= 0:
-            raise ValueError("The radius must be positive.")
-        self._keys, self._radius_m = list(keys), radius_m
-        self._here = geo.own_place()
-        self._distance = geo.distance_m(F.col("one"), F.col("other"))
-        self._in_reach = F.col("distance_m") <= radius_m
-
-        least_label = F.min(F.lit(0) if label is None else label).alias("label")
-        places = rows.groupBy(*keys, *COORDINATES).agg(least_label)
-        self._places = cut_lineage(places.withColumn("cube", self._cube(self._here, level=0)))
-        crowds = self._places.groupBy(*keys, "cube").count().where(F.col("count") > CROWD)
-        self._sparse, self._crowded = self._places, None
-        if not crowds.isEmpty():
-            by_cube = partial(join_totals, self._places, crowds, self._keyed("cube"))
-            self._sparse, self._crowded = by_cube("left_anti"), cut_lineage(by_cube("left_semi"))
-
-    def patch(self, place: Column) -> Column:
-        """A cube around a place, so small that all places in it are within reach of each other."""
-        return geo.cube(place, self._side_m(level=1))
-
-    def nearest(self, seekers: DataFrame) -> DataFrame:
-        """Add the `nearest` label within the radius, ties to the least, and its `distance_m`."""
-        probes = self._probes(seekers.select(self._keyed(*COORDINATES)).distinct())
-        found = [self._sparse_pairs(probes)]
-        for groups in self._levels():
-            closest = F.min("distance_m").over(Window.partitionBy(self._keyed("one")))
-            pairs = cut_lineage(
-                probes.join(groups, self._keyed("cube"))
-                .withColumn("distance_m", self._distance)
-                .withColumn("bound", at_most(closest, self._radius_m))
-                .where("distance_m - width <= bound")
-            )
-            found.append(pairs.where(self._in_reach))
-            probes = pairs.where("width > 0").select(self._keyed("one", "child"))
-            probes = probes.withColumnRenamed("child", "cube")
-            if probes.isEmpty():
-                break
-        best = (
-            _union(found)
-            .groupBy(self._keyed("one.latitude", "one.longitude"))
-            .agg(F.min(F.struct("distance_m", F.col("label").alias("nearest"))).alias("best"))
-            .select(self._keyed(*COORDINATES, "best.*"))
-        )
-        return join_totals(seekers, best, self._keyed(*COORDINATES), "left")
-
-    def patch_links(self) -> DataFrame:
-        """Return pairs of places within reach: at least one for any two patches that have one."""
-        found = [self._sparse_pairs(self._probes(self._places)).drop("label")]
-        doubts = self._adjacent_crowds()
-        for groups in self._levels():
-            patches = F.concat(self.patch(F.col("one")), self.patch(F.col("other")))
-            pairs = self._split(doubts, groups).withColumn("patches", patches)
-            found.append(pairs.where(self._in_reach))
-            doubts = pairs.join(found[-1], self._keyed("patches"), "left_anti")
-            if doubts.isEmpty():
-                break
-        return _union(found)
-
-    def reach_groups(self) -> tuple[DataFrame, DataFrame]:
-        """Return all pairs of places within reach, packed as pairs of groups.
-
-        In the first frame, every place of group `one` is within reach of every place of group
-        `other`. The second lists each `group`'s places. Each pair of places, a place and itself
-        included, is covered in at least one direction.
-        """
-
-        def group_pairs(level: int, pairs: DataFrame) -> DataFrame:
-            ends = (_group_name(level, F.col(end)).alias(end) for end in ("one", "other"))
-            return pairs.select(self._keyed(*ends))
-
-        def group_members(level: int, places: DataFrame, known_by: Column) -> DataFrame:
-            group = _group_name(level, known_by).alias("group")
-            return places.select(self._keyed(*COORDINATES, group))
-
-        all_in_reach = F.col("distance_m") + F.col("width") <= self._radius_m
-        found = [group_pairs(0, self._sparse_pairs(self._probes(self._places)))]
-        members = [group_members(0, self._places, self._here)]
-        doubts = self._adjacent_crowds()
-        for level, groups in enumerate(self._levels(), start=1):
-            pairs = self._split(doubts, groups)
-            found.append(group_pairs(level, pairs.where(all_in_reach)))
-            placed = self._crowded.withColumn("child", self._cube(self._here, level))
-            grouped = placed.join(groups, self._keyed("child"))
-            members.append(group_members(level, grouped, F.col("other")))
-            doubts = pairs.where(~all_in_reach)
-            if doubts.isEmpty():
-                break
-        return _union(found), _union(members)
-
-    def _keyed(self, *columns: ColumnOrName) -> list[ColumnOrName]:
-        return [*self._keys, *columns]
-
-    def _side_m(self, level: int) -> float:
-        return 2 * self._radius_m / 4**level
-
-    def _cube(self, place: Column, level: int) -> Column:
-        """A hash is enough here: a collision only adds candidates, which are then measured."""
-        if level > 1 and self._side_m(level) < _FINEST_SIDE_M:
-            return F.xxhash64(place)
-        return F.xxhash64(geo.cube(place, self._side_m(level)))
-
-    def _probes(self, places: DataFrame) -> DataFrame:
-        """Repeat each place, as `one`, for every top-level `cube` within its reach."""
-        side, reach = self._side_m(level=0), self._radius_m + _ROUNDING_SLACK_M
-        probes, corner = places.select(self._keyed(*COORDINATES)), ("_x", "_y", "_z")
-        for name, axis in zip(corner, geo.axes(self._here), strict=True):
-            steps = F.sequence(F.floor((axis - reach) / side), F.floor((axis + reach) / side))
-            probes = probes.withColumn(name, F.explode(steps))
-        cube = F.xxhash64(F.array(*corner))
-        return probes.select(self._keyed(self._here.alias("one"), cube.alias("cube")))
-
-    def _sparse_pairs(self, probes: DataFrame) -> DataFrame:
-        """Pair the probes with the places within reach in cubes that are not crowded."""
-        targets = self._sparse.select(self._keyed("cube", "label", self._here.alias("other")))
-        return (
-            probes.join(targets, self._keyed("cube"))
-            .select(self._keyed("one", "other", "label", self._distance.alias("distance_m")))
-            .where(self._in_reach)
-        )
-
-    def _levels(self) -> Iterator[DataFrame]:
-        """Yield the crowded places in ever finer groups, if there are any.
-
-        A group lies in the `child` cube of a `cube` of the level before. Its places are all within
-        `width` metres of the place `other`, whose `label` it carries.
-        """
-        if self._crowded is None:
-            return
-        chord = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in geo.axes(self._here)))
-        diameter = 2 * geo.EARTH_RADIUS_M
-        arc = diameter * F.asin(at_most(chord / diameter, 1))
-        summary = (
-            F.min(self._here).alias("other"),
-            F.min_by("label", self._here).alias("label"),
-            F.when(F.count("*") == 1, 0).otherwise(arc + _ROUNDING_SLACK_M).alias("width"),
+    probes = index.probes(seekers.select(index.keyed(*COORDINATES)).distinct(), geo.own_place())
+    found = [index.sparse_pairs(probes)]
+    for groups in index.levels():
+        closest = F.min("distance_m").over(Window.partitionBy(index.keyed("one")))
+        pairs = cut_lineage(
+            probes.join(groups.withColumnRenamed("group", "other"), index.keyed("cube"))
+            .withColumn("distance_m", index.distance)
+            .withColumn("bound", at_most(closest, index.radius_m))
+            .where("distance_m - other.width <= bound")
         )
-        child = self._cube(self._here, level=0)
-        for level in count(1):
-            cube, child = child, self._cube(self._here, level)
-            cubes = self._keyed(cube.alias("cube"), child.alias("child"))
-            yield cut_lineage(self._crowded.groupBy(cubes).agg(*summary))
-
-    def _adjacent_crowds(self) -> DataFrame | None:
-        """Return the pairs of top-level cubes, `one_cube` and `other_cube`, that crowds span."""
-        if self._crowded is None:
-            return None
-        cubes = {"one_cube": self._cube(F.col("one"), level=0), "other_cube": F.col("cube")}
-        pairs = self._probes(self._crowded).select(self._keyed(*aliased(cubes)))
-        return pairs.where("one_cube <= other_cube").distinct()
-
-    def _split(self, doubts: DataFrame, groups: DataFrame) -> DataFrame:
-        """Turn pairs of cubes into those pairs of their groups that may be within reach."""
-        pairs = doubts.select(self._keyed("one_cube", "other_cube"))
-        for end in ("one", "other"):
-            side = groups.select(self._keyed("cube", "child", "width", "other")).toDF(
-                *self._keyed(f"{end}_parent", f"{end}_cube", f"{end}_width", end)
-            )
-            parents = pairs.withColumnRenamed(f"{end}_cube", f"{end}_parent")
-            pairs = parents.join(side, self._keyed(f"{end}_parent"))
-        gaps = {"distance_m": self._distance, "width": F.col("one_width") + F.col("other_width")}
-        return cut_lineage(
-            pairs.where("one_parent != other_parent OR one_cube <= other_cube")
-            .select(self._keyed("one", "other", "one_cube", "other_cube", *aliased(gaps)))
-            .where(F.col("distance_m") - F.col("width") <= self._radius_m)
-        )
-
-
-def _group_name(level: int, known_by: Column) -> Column:
-    return F.struct(F.lit(level).alias("level"), known_by.alias("place"))
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by the columns of the first."""
-    return reduce(DataFrame.union, (frame.select(*frames[0].columns) for frame in frames))
+        found.append(pairs.where("other.width = 0"))
+        probes = pairs.where("other.width > 0").select(index.keyed("one", "child"))
+        probes = probes.withColumnRenamed("child", "cube")
+        if probes.isEmpty():
+            break
+    label = F.col("other.label").alias("nearest")
+    best = (
+        _stack(found, index.keyed("one.latitude", "one.longitude", "distance_m", label))
+        .groupBy(index.keyed(*COORDINATES))
+        .agg(F.min(F.struct("distance_m", "nearest")).alias("best"))
+        .select(index.keyed(*COORDINATES, "best.*"))
+    )
+    return join_totals(seekers, best, index.keyed(*COORDINATES), "left")
+
+
+def linked_patches(index: PlaceIndex) -> DataFrame:
+    """Return each two patches, `a` and `b`, that hold a pair of places within reach.
+
+    The groups of two patches stay open only until the first such pair is found.
+    """
+    ends = [index.patch(F.col(end)) for end in ("one", "other")]
+    patches = {"a": F.least(*ends), "b": F.greatest(*ends)}
+    found, doubts = [_sparse_neighbours(index).withColumns(patches)], None
+    for groups in index.levels():
+        pairs = cut_lineage(index.split(doubts, groups).withColumns(patches))
+        found.append(pairs.where(F.col("distance_m") <= index.radius_m))
+        doubts = pairs.join(found[-1], index.keyed(*patches), "left_anti")
+        if doubts.isEmpty():
+            break
+    return _stack(found, index.keyed(*patches)).where("a != b").distinct()
+
+
+def groups_in_reach(index: PlaceIndex, wanted: Column) -> tuple[DataFrame, DataFrame]:
+    """Return the `wanted` pairs of places within reach, packed as pairs of groups.
+
+    In the first frame, every place of group `one` is within reach of every place of group `other`.
+    The second lists the coordinates in each `group`. Each pair of places, a place and itself
+    included, is covered at least one way round.
+
+    `wanted` tests the labels of `one` and `other`. It must hold for two groups if it does for any
+    two of their places, so that a pair that fails it need never be opened.
+    """
+    all_in_reach = F.col("distance_m") + F.col("width") <= index.radius_m
+    found, doubts = [_sparse_neighbours(index).where(wanted)], None
+    members = [index.places]
+    for level, groups in enumerate(index.levels(), start=1):
+        pairs = cut_lineage(index.split(doubts, groups).where(wanted))
+        found.append(pairs.where(all_in_reach))
+        members.append(index.members(groups, level))
+        doubts = pairs.where(~all_in_reach)
+        if doubts.isEmpty():
+            break
+    return (
+        cut_lineage(_stack(found, index.keyed("one", "other"))),
+        _stack(members, index.keyed(*COORDINATES, "group")),
+    )
+
+
+def _sparse_neighbours(index: PlaceIndex) -> DataFrame:
+    return index.sparse_pairs(index.probes(index.places, F.col("group")))
+
+
+def _stack(frames: Sequence[DataFrame], columns: list[ColumnOrName]) -> DataFrame:
+    """Unite the same columns of several frames.
+
+    Take a group's fields here, not afterwards: Spark 4.1 builds an invalid plan when it prunes
+    fields through a union of structs that differ in which fields may be null.
+    """
+    return reduce(DataFrame.union, (frame.select(columns) for frame in frames))

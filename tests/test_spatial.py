@@ -6,21 +6,14 @@ from random import Random
 import pytest
 
 from dockwise import sqlspec
-from dockwise.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE
+from dockwise.functions.geo import METRES_PER_DEGREE
 from dockwise.registry import QUERIES
 from dockwise.spatial import queries, rebalancing
-from dockwise.spatial.search import CROWD
+from dockwise.spatial.index import CROWD
 from dockwise.spatial.siting import propose_sites
 from tests import builders
 from tests.builders import at, reading, station, values
-from tests.compare import assert_same, connect
-
-
-def metres(one: tuple[float, float], other: tuple[float, float]) -> float:
-    lat1, lon1, lat2, lon2 = map(math.radians, (*one, *other))
-    north, east = math.sin((lat2 - lat1) / 2), math.sin((lon2 - lon1) / 2)
-    haversine = north**2 + math.cos(lat1) * math.cos(lat2) * east**2
-    return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(haversine))
+from tests.compare import assert_same, connect, metres
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +43,7 @@ def crowded_dir(tmp_path_factory):
 )
 def test_crowds_are_searched_exactly(spark, crowded_dir, monkeypatch, name):
     # Low enough for the stations with bikes, a part of each crowd, to be a crowd too.
-    monkeypatch.setattr("dockwise.spatial.search.CROWD", CROWD // 4)
+    monkeypatch.setattr("dockwise.spatial.index.CROWD", CROWD // 4)
     expected = connect(crowded_dir).sql(sqlspec.statement(name)).to_arrow_table()
     assert_same(QUERIES[name](spark, crowded_dir), expected)
 
