@@ -18,16 +18,17 @@ from dockwise.transforms.stations import POLL_KEY, with_availability
 ALL_NETWORKS = ("snapshot_at",)
 
 
-def live_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Return known stations' readings at the last poll of their own network.
+def live_readings(readings: DataFrame, stations: DataFrame, *columns: str) -> DataFrame:
+    """Return known stations, with these columns of their readings, at their network's last poll.
 
     Unlike the latest status mart, this leaves out a station that the poll missed. The history is
     scanned once and reduced to a row per station before anything is shuffled or joined.
     """
-    newest = keep_last(readings, ["network", "station_id"], "snapshot_at")
+    needed = readings.select("station_id", *POLL_KEY, *columns)
+    newest = keep_last(needed, ["network", "station_id"], "snapshot_at")
     known = cut_lineage(_with_places(newest, stations))
     last_polls = known.groupBy("network").agg(F.max("snapshot_at").alias("snapshot_at"))
-    return with_availability(known.join(last_polls, list(POLL_KEY), "left_semi"))
+    return known.join(last_polls, list(POLL_KEY), "left_semi")
 
 
 def newest_poll(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def newest_poll(readings: DataFrame, stations: DataFrame) -> DataFrame:
     if view.isEmpty():
         last_seen = readings.groupBy("station_id").agg(F.max("snapshot_at").alias("snapshot_at"))
         view = at_newest_of(last_seen.join(stations, "station_id", "left_semi"))
-    return with_availability(view)
+    return view
 
 
 def _with_places(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _with_places(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 def map_points(live: DataFrame) -> DataFrame:
     """Return what a map shows of each live station."""
-    return live.select(
+    return with_availability(live).select(
         "network",
         "station_id",
         "snapshot_at",
@@ -95,8 +96,9 @@ def fewest_bikes(
     live: DataFrame, poll: Sequence[str] = POLL_KEY, size: int = LOW_AVAILABILITY_SIZE
 ) -> DataFrame:
     """Return each poll's stations with the fewest bikes, in service or not, ties by id."""
+    state = availability.state().alias("availability_state")
     return top_rows(live, poll, ["available_bikes", "station_id"], size).select(
-        "network", "position", "station_id", "station_name", "available_bikes", "availability_state"
+        "network", "position", "station_id", "station_name", "available_bikes", state
     )
 
 

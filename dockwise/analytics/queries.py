@@ -14,7 +14,13 @@ from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, LOW_AVAILABILITY_SIZE, QUE
 from dockwise.functions.clock import HOUR, MINUTE
 from dockwise.operators.ranking import number_rows
 from dockwise.sources.tables import read_table, read_tables
-from dockwise.transforms.stations import READING_COLUMNS, timed_records, typed_readings
+from dockwise.transforms.stations import (
+    FLAGS,
+    READING_COLUMNS,
+    timed_records,
+    typed_readings,
+    with_availability,
+)
 from dockwise.transforms.weather import typed_forecasts
 
 
@@ -30,8 +36,8 @@ def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_hours")
 
 
-def _live(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.live_readings(*_readings_and_stations(spark, data_dir))
+def _live(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return live.live_readings(*_readings_and_stations(spark, data_dir), "available_bikes", *columns)
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +82,12 @@ def demand_score(
 def live_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole readings of the single newest poll, which is the one that the dashboard shows."""
     view = live.newest_poll(*_readings_and_stations(spark, data_dir))
-    return view.select(*READING_COLUMNS, "station_name", "latitude", "longitude")
+    return with_availability(view).select(*READING_COLUMNS, "station_name", "latitude", "longitude")
 
 
 def station_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station of its network's last poll, with its place and availability."""
-    return live.map_points(_live(spark, data_dir))
+    return live.map_points(_live(spark, data_dir, "available_docks", "capacity", *FLAGS))
 
 
 def live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def lowest_availability(
     spark: SparkSession, data_dir: str, size: int = LOW_AVAILABILITY_SIZE
 ) -> DataFrame:
     """The live stations with the fewest bikes in each network."""
-    return live.fewest_bikes(_live(spark, data_dir), size=size)
+    return live.fewest_bikes(_live(spark, data_dir, "available_docks", *FLAGS), size=size)
 
 
 def shortage_watchlist(spark: SparkSession, data_dir: str, hours_ahead: int = 3) -> DataFrame:
@@ -102,8 +108,8 @@ def shortage_watchlist(spark: SparkSession, data_dir: str, hours_ahead: int = 3)
     Low is under a fifth of the capacity, and high is above the score's base. These are the
     stations to refill first.
     """
-    forecast = _weather(spark, data_dir)
-    return live.coming_shortages(_live(spark, data_dir), forecast, hours_ahead=hours_ahead)
+    stations = _live(spark, data_dir, "capacity", "is_renting")
+    return live.coming_shortages(stations, _weather(spark, data_dir), hours_ahead=hours_ahead)
 
 
 def repeatedly_empty(

@@ -50,9 +50,8 @@ def fetch(spark: SparkSession, arguments: Namespace) -> None:
 
 def load(spark: SparkSession, arguments: Namespace) -> None:
     """Load all landed forecasts and station polls, and print a report."""
-    warehouse = Warehouse(spark, arguments.warehouse)
     report = run_etl(
-        warehouse,
+        Warehouse(spark, arguments.warehouse),
         arguments.weather_landing,
         arguments.station_landing,
         read_cities(spark, arguments.cities),
@@ -60,8 +59,6 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
         _limits(arguments),
         arguments.strict,
     )
-    if arguments.refresh_marts:
-        refresh_marts(warehouse, report.weather.days, report.stations.days)
     print(json.dumps({"rows_loaded": report.rows_loaded, **asdict(report)}))
 
 
@@ -114,9 +111,12 @@ def replay(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def marts(spark: SparkSession, arguments: Namespace) -> None:
-    """Test the sources and rebuild both marts in full."""
-    sources = read_tables(spark, arguments.warehouse, *SOURCES)
-    build_marts(Warehouse(spark, arguments.warehouse), *sources)
+    """Test the sources and rebuild both marts, or bring them up to date after loads."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    if arguments.incremental:
+        refresh_marts(warehouse)
+    else:
+        build_marts(warehouse, *read_tables(spark, warehouse.root, *SOURCES))
 
 
 def dashboard(spark: SparkSession, arguments: Namespace) -> None:

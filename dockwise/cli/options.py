@@ -41,9 +41,7 @@ def build_parser() -> ArgumentParser:
     fetch.add_argument("--forecast-url", required=True, help="the forecast service's endpoint")
     fetch.add_argument("--feeds", required=True, help=f"source, network, city and url as {_FILES}")
 
-    load = add(commands.load, _warehouse, _landing, _gates, _strict)
-    load.add_argument("--refresh-marts", action="store_true", help="redo the days that it touched")
-
+    add(commands.load, _warehouse, _landing, _gates, _strict)
     add(commands.stream, _warehouse, _landing, _gates, _trigger)
 
     merge = add(commands.merge, _warehouse, _gates, _strict)
@@ -57,7 +55,9 @@ def build_parser() -> ArgumentParser:
     replay = add(commands.replay, _warehouse, _gates)
     replay.add_argument("--archive", required=True, help="the warehouse or folder that holds it")
 
-    add(commands.marts, _warehouse)
+    marts = add(commands.marts, _warehouse)
+    marts.add_argument("--incremental", action="store_true", help="redo only the changed days")
+
     add(commands.dashboard, _warehouse).add_argument("--city", default=DASHBOARD_CITY)
     add(commands.compact, _warehouse)
     add(commands.sql, _warehouse, _output).add_argument("statement")

@@ -31,6 +31,9 @@ from dockwise.runtime import cached, cut_lineage
 from dockwise.transforms.stations import FLAGS
 from dockwise.transforms.weather import HOUR_KEY
 
+# The values of a reading that both models look at.
+INPUTS = ("available_bikes", "available_docks", *FLAGS)
+
 _SLOT = ("station_id", "weekend", "hour")
 
 
@@ -112,8 +115,7 @@ def _profiled(pairs: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         "square": _change() ** 2,
         "emptied": _emptied(),
     }
-    counts = ("available_bikes", "available_docks", "next_bikes")
-    with cached(pairs.select(*_SLOT, *counts, *FLAGS, "rain")) as narrow:
+    with cached(pairs.select(*_SLOT, *INPUTS, "rain", "next_bikes")) as narrow:
         profile = cut_lineage(profile_of(narrow, _SLOT, values))
         yield profile, with_profile_of_others(narrow, _SLOT, values, profile)
 

@@ -17,6 +17,6 @@ def predict(
     """Score each network's last poll with a station model, or every hour with a city model."""
     if model.predicts not in _FOR_READINGS:
         return demand.predict_turnover(model, weather).select(*HOUR_KEY, model.predicts)
-    live = live_readings(readings, stations).select(*readings.columns)
+    live = live_readings(readings, stations, *next_poll.INPUTS).drop("city")
     scored = _FOR_READINGS[model.predicts](model, next_poll.with_context(live, stations, weather))
     return scored.select(*READING_KEY, "available_bikes", model.predicts)

@@ -46,6 +46,8 @@ NEWEST_READINGS = TableSpec(
     {name: schemas.STATION_STATUS[name] for name in marts.STATUS_COLUMNS},
     key=("station_id",),
 )
+# Two rows: the version of each source that the last refresh took in.
+MART_PROGRESS = TableSpec("mart_progress", {"source": "string", "version": "int"}, key=("source",))
 
 SOURCES = ("weather_hours", "station_status", "stations")
 VIEWS = ("stg_weather", "stg_station_status")
@@ -98,19 +100,28 @@ def refresh_latest_status(warehouse: Warehouse, days: Days) -> None:
     _publish_latest_status(warehouse, warehouse[STATIONS].read())
 
 
-def refresh_marts(warehouse: Warehouse, weather_days: Days, history_days: Days) -> None:
-    """Follow a load that touched those days. Marts that don't exist yet are built in full."""
-    hours = warehouse[WEATHER_HOURS]
-    if not all(warehouse[spec].exists() for spec in MARTS):
-        readings, stations = warehouse[STATION_STATUS].read(), warehouse[STATIONS].read()
-        build_marts(warehouse, hours.read(), readings, stations)
-        return
+def refresh_marts(warehouse: Warehouse) -> None:
+    """Bring both marts up to date, from only the days that changed since the last refresh.
+
+    The sources' versions are noted first and recorded last. So a load that runs meanwhile, or a
+    failure here, only makes the next refresh do those days again.
+    """
+    progress, hours, history = (
+        warehouse[spec] for spec in (MART_PROGRESS, WEATHER_HOURS, STATION_STATUS)
+    )
+    progress.create()
+    seen = dict(progress.read().collect())
+    versions = [(source.spec.name, source.version()) for source in (hours, history)]
+    weather_days, history_days = (
+        source.days_changed_since(seen.get(source.spec.name, 0)) for source in (hours, history)
+    )
     demand = marts.daily_demand(hours.read(weather_days))
     concurrently(
         warehouse.spark,
         lambda: warehouse[CITY_DAILY_DEMAND].overwrite(demand, weather_days),
         lambda: refresh_latest_status(warehouse, history_days),
     )
+    progress.overwrite(warehouse.spark.createDataFrame(versions, MART_PROGRESS.struct_type))
 
 
 def _publish_latest_status(warehouse: Warehouse, stations: DataFrame) -> None:

@@ -10,6 +10,7 @@ from dockwise.sources.tables import read_table, read_tables
 from dockwise.spatial import clusters, coverage
 from dockwise.spatial.rebalancing import plan_moves
 from dockwise.spatial.siting import propose_sites
+from dockwise.transforms.stations import FLAGS
 
 
 def nearest_available_station(
@@ -19,7 +20,8 @@ def nearest_available_station(
 
     Only the same network counts. Nulls mean that a rider would find none within the radius.
     """
-    live = live_readings(*read_tables(spark, data_dir, "station_status", "stations"))
+    readings, stations = read_tables(spark, data_dir, "station_status", "stations")
+    live = live_readings(readings, stations, "available_bikes", "is_renting")
     return coverage.nearest_bikes(live, radius_m)
 
 
@@ -65,7 +67,8 @@ def rebalancing_plan(spark: SparkSession, data_dir: str, radius_m: float = 1000)
     Stations aim at half full, and short moves are made first. The plan is complete: after it, no
     spare bike is left within the radius of a station that needs one.
     """
-    live = live_readings(*read_tables(spark, data_dir, "station_status", "stations"))
+    readings, stations = read_tables(spark, data_dir, "station_status", "stations")
+    live = live_readings(readings, stations, "available_bikes", "capacity", *FLAGS)
     return plan_moves(live, radius_m)
 
 

@@ -9,6 +9,7 @@ TABLES = (
     *SPECS.values(),
     *marts.MARTS,
     marts.NEWEST_READINGS,
+    marts.MART_PROGRESS,
     dashboard.MAP_POINTS,
     dashboard.FEWEST_BIKES,
     dashboard.DEMAND_SERIES,

@@ -28,6 +28,7 @@ from dockwise.warehouse.files import Folder
 
 # The one partition of a table that is not split by date.
 _UNDATED = "all"
+_VERSION_FILE = "_versions/{:010d}.json"
 
 Days = Collection[str]
 _FoldersByDay = dict[str, list[str]]
@@ -89,7 +90,7 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether the table has been created."""
-        return self._current().number > 0
+        return self.version() > 0
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
@@ -108,6 +109,16 @@ class Table:
         """Return the partitions that hold rows, oldest first, without reading any."""
         return sorted(self._current().folders)
 
+    def version(self) -> int:
+        """Return a number that grows with every change, 0 before the table exists."""
+        name = self._folder.last_name("_versions/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def days_changed_since(self, version: int) -> list[str]:
+        """Return the partitions that have been written since that version, without reading any."""
+        then, now = self._folders_at(version), self._current().folders
+        return sorted(day for day in then | now if then.get(day) != now.get(day))
+
     def days_of(self, frame: DataFrame) -> list[str]:
         """Return the partitions that a frame's rows fall in."""
         if self.spec.dated_by is None:
@@ -150,10 +161,11 @@ class Table:
         """Do the work of `upsert`, and leave it to the caller when it shows."""
         current = self._current()
         stored = self._touched(current, batch, days)
-        if stored:
-            incoming = batch.to(self.spec.struct_type)
-            batch = merge.upsert(self._scan(stored), incoming, self.spec.key, version)
-        return self._replacement(current, batch, stored)
+        # Merging even into nothing runs the write in this table's session. That of a stateful
+        # stream's batch has no adaptive execution, and would write a file per task and day.
+        incoming = batch.to(self.spec.struct_type)
+        merged = merge.upsert(self._scan(stored), incoming, self.spec.key, version)
+        return self._replacement(current, merged, stored)
 
     def compact(self) -> list[str]:
         """Rewrite the days that appends have spread over several folders, and return them.
@@ -177,17 +189,19 @@ class Table:
         return [f"{self._folder.path}/{name}" for name in unused]
 
     def _current(self) -> _Version:
-        name = self._folder.last_name("_versions/*.json")
-        if name is None:
-            return _Version(0, {})
-        content = json.loads(self._folder.read_text(f"_versions/{name}"))
-        return _Version(int(name.removesuffix(".json")), content["folders"])
+        version = self.version()
+        return _Version(version, self._folders_at(version))
+
+    def _folders_at(self, version: int) -> _FoldersByDay:
+        if version == 0:
+            return {}
+        return json.loads(self._folder.read_text(_VERSION_FILE.format(version)))["folders"]
 
     def _publish(self, base: _Version, folders: _FoldersByDay) -> None:
         if base.number > 0 and folders == base.folders:
             return
         content = json.dumps({"schema": ddl(self.spec.schema), "folders": folders})
-        if not self._folder.create_text(f"_versions/{base.number + 1:010d}.json", content):
+        if not self._folder.create_text(_VERSION_FILE.format(base.number + 1), content):
             raise ConcurrentWriteError(f"Another job changed {self.spec.name}; run this one again.")
 
     def _replacement(self, base: _Version, frame: DataFrame, days: Days) -> Change:

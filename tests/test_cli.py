@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockwise.cli import main
-from dockwise.plans.marts import MARTS
+from dockwise.plans.marts import CITY_DAILY_DEMAND, MARTS
 from dockwise.registry import QUERIES
 from dockwise.sources.landing import land
 from dockwise.warehouse.catalog import STATION_STATUS, STATIONS, Warehouse
@@ -77,7 +77,9 @@ def test_both_streams_load_and_reject_side_by_side(run, table, load_options, war
 
 
 def test_refreshed_marts_equal_rebuilt_ones(run, table, load_options, warehouse, tmp_path):
-    run("load", *load_options, "--refresh-marts")
+    run("load", *load_options)
+    run("marts", "--warehouse", warehouse.root, "--incremental")
+    first_day = warehouse[CITY_DAILY_DEMAND].read().inputFiles()
     next_day = builders.forecast(2, payload=builders.hourly(["2025-10-07T08:00"]))
     renaming = [builders.entry("a", name="Renamed"), builders.entry("c")]
     land(table("weather_feeds", [next_day]), str(tmp_path / "more weather"))
@@ -85,7 +87,9 @@ def test_refreshed_marts_equal_rebuilt_ones(run, table, load_options, warehouse,
     land(table("station_feeds", [late_poll]), str(tmp_path / "more stations"))
     later = ["--weather-landing", tmp_path / "more weather"]
     later += ["--station-landing", tmp_path / "more stations"]
-    run("load", *load_options, *later, "--refresh-marts")
+    run("load", *load_options, *later)
+    run("marts", "--warehouse", warehouse.root, "--incremental")
+    assert warehouse[CITY_DAILY_DEMAND].read(["2025-10-06"]).inputFiles() == first_day
 
     refreshed = [values(warehouse[mart].read()) for mart in MARTS]
     assert list(map(len, refreshed)) == [2, 3]

@@ -127,6 +127,13 @@ def test_streamed_polls_fill_every_table_despite_a_crash_and_an_old_batch(
     assert sum(progress["numInputRows"] for progress in idle.recentProgress) == 0
 
 
+def test_a_stateful_stream_writes_one_file_for_a_small_day(warehouse, deliver):
+    readings = [builders.reading("a", at(hours=hour)) for hour in range(24)]
+    stream = deliver("station_status", readings)
+    aggregates.start_network_hourly(warehouse, stream).awaitTermination()
+    assert len(warehouse[aggregates.NETWORK_HOURLY].read().inputFiles()) == 1
+
+
 def test_an_alert_is_written_by_the_batch_that_triggers_it(warehouse, deliver):
     def after(*polls: tuple[int, int]) -> list:
         rows = [builders.reading("a", at(hours=hour), bikes) for hour, bikes in polls]

@@ -85,6 +85,15 @@ def test_overwriting_a_day_with_nothing_removes_it(notes, rows):
     assert values(notes.read(), "id") == [11]
 
 
+def test_changed_days_are_those_written_or_removed(notes, rows):
+    before = notes.version()
+    notes.insert_new(rows((11, "stored already"), (21, "new")))
+    notes.overwrite(rows(), days=["1970-01-01"])
+    assert notes.days_changed_since(before) == ["1970-01-01", "1970-01-03"]
+    assert notes.days_changed_since(notes.version()) == []
+    assert notes.days_changed_since(0) == notes.days() == ["1970-01-02", "1970-01-03"]
+
+
 def test_rows_outside_the_named_days_are_refused(notes, rows):
     with pytest.raises(ValueError, match="1970-01-02"):
         notes.overwrite(rows((12, "new")), days=["1970-01-01"])
