@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, locality: str) -> DataFrame:
     `locality` names a column that tends to be equal within a component. It only affects speed:
     a component whose edges meet in one task is settled in the first pass.
     """
-    shares = edges.hint("rebalance", locality).select("a", "b")
+    shares = _gathered(edges, locality)
     passes = []
     for seed in count():
         merged = shares.mapInPandas(partial(_contract, seed=seed), "node string, root string")
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame, locality: str) -> DataFrame:
         rest = cut_lineage(disputed.select("root", "component").toDF("a", "b").distinct())
         if rest.isEmpty():
             break
-        shares = rest.union(rest.select("b", "a")).hint("rebalance", "a")
+        shares = _gathered(rest.union(rest.select("b", "a")), "a")
 
     components = passes.pop()
     for labels in reversed(passes):
@@ -52,6 +52,11 @@ def connected_components(edges: DataFrame, locality: str) -> DataFrame:
     return components
 
 
+def _gathered(edges: DataFrame, column: str) -> DataFrame:
+    """Put edges that agree in the column next to each other; too many of them may be split."""
+    return edges.hint("rebalance", column).sortWithinPartitions(column).select("a", "b")
+
+
 def _contract(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     for chunk in batched(batches, _BATCHES_PER_MERGE):
         ends, nodes = pd.factorize(pd.concat(chunk)[["a", "b"]].to_numpy().ravel())

@@ -117,7 +117,7 @@ class PlaceIndex:
         return placed.join(groups, self.keyed("child"))
 
     def split(self, doubts: DataFrame | None, groups: DataFrame) -> DataFrame:
-        """Return the pairs of a level's groups that may be within reach, each pair one way round.
+        """Return the pairs of a level's groups that may be within reach, each pair in one order.
 
         They come from the `doubts`, which are pairs of the level before, or None at the first
         level. The true distances of a pair's places lie within `width` of its `distance_m`.

@@ -66,7 +66,7 @@ def groups_in_reach(index: PlaceIndex, wanted: Column) -> tuple[DataFrame, DataF
 
     In the first frame, every place of group `one` is within reach of every place of group `other`.
     The second lists the coordinates in each `group`. Each pair of places, a place and itself
-    included, is covered at least one way round.
+    included, is covered in at least one order.
 
     `wanted` tests the labels of `one` and `other`. It must hold for two groups if it does for any
     two of their places, so that a pair that fails it need never be opened.

@@ -1,5 +1,6 @@
 """Where rejected input goes, so that nothing disappears without a trace."""
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,6 +14,8 @@ from dockwise.warehouse.catalog import Warehouse
 from dockwise.warehouse.files import Folder
 from dockwise.warehouse.table import Table, TableSpec
 
+logger = logging.getLogger(__name__)
+
 _SCHEMA = {"origin": "string", "reason": "string", "record": "string", "fingerprint": "string"}
 
 
@@ -34,9 +37,13 @@ class Quarantine:
             return
         content = F.struct(*(name for name in judged.columns if name != "reason"))
         entries = rejected.select("reason", variants.to_json(content).alias("record")).distinct()
-        self._table(origin).insert_new(
+        table = self._table(origin)
+        change = table.prepare_insert(
             entries.withColumns({"origin": F.lit(origin), "fingerprint": F.sha2("record", 256)})
         )
+        change.publish()
+        if change.written:
+            logger.warning("Rejected input was set aside in %s/%s", table.root, table.spec.name)
 
     def tables(self) -> list[Table]:
         """Return the table of each origin so far."""

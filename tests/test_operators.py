@@ -16,6 +16,7 @@ from tests.compare import assert_same
 
 IN_ORDER = "OVER (PARTITION BY k ORDER BY t)"
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
 
 @pytest.fixture(scope="module")
@@ -120,8 +121,9 @@ def test_upsert_yields_only_to_a_greater_stored_version(spark):
     assert values(merged.where("side = 'batch'"), "k") == ["equal", "new", "unversioned"]
 
 
-def test_components_that_no_task_sees_whole(spark, settings):
-    settings(MANY_TASKS)
+@pytest.mark.parametrize("cut", [MANY_TASKS, TINY_BATCHES], ids=["many_tasks", "tiny_batches"])
+def test_components_that_no_merge_sees_whole(spark, settings, cut):
+    settings(cut)
     chain = [(f"chain {step}", f"chain {step + 1}") for step in range(1500)]
     star = [("star hub", f"star {ray}") for ray in range(800)]
     pairs = [(f"pair{number} a", f"pair{number} b") for number in range(20)]

@@ -52,7 +52,7 @@ def test_a_record_splits_into_attributes_and_a_reading(table, quarantine):
     assert values(readings, "ingest_seq", "availability_state") == [(0, "empty"), (1, "healthy")]
 
 
-def test_malformed_documents_are_reported_when_flattening(table, quarantine):
+def test_malformed_documents_are_reported_when_flattening(table, quarantine, caplog):
     uneven = builders.hourly(["2025-10-06T08:00"], weather_code=[])
     forecasts = table("weather_feeds", [builders.forecast(1), builders.forecast(2, payload=uneven)])
     polls = table("station_feeds", [builders.poll(3), builders.poll(4, [builders.entry(None)])])
@@ -63,6 +63,7 @@ def test_malformed_documents_are_reported_when_flattening(table, quarantine):
     kept = values(quarantine.read(), "reason", "record")
     assert [reason for reason, _ in kept] == ["missing_field", "uneven"]
     assert json.loads(kept[1][1])["payload"] == uneven
+    assert f"{quarantine.warehouse.root}/quarantine/weather_feeds" in caplog.text
 
 
 def test_a_repeated_json_key_takes_its_last_value(table, quarantine):

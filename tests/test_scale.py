@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -97,6 +98,13 @@ def test_flattening_parses_each_payload_once(spark, sample_dir):
     assert plan_of(records).count("parseJson") == plan_of(records).count("forall") == 1
 
 
+def test_lineage_is_cut_into_the_shared_folder_and_not_on_executors(spark, one_hot_key):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*/part-*"))
+    kept = cut_lineage(one_hot_key)
+    assert len(set(shared.glob("*/rdd-*/part-*")) - before) == kept.rdd.getNumPartitions()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(DockwiseError, match="spark.checkpoint.dir"):
