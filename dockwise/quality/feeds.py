@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockwise.functions import clock, parsing, variants
 from dockwise.functions.columns import at_least
+from dockwise.operators.narrowing import narrowed_to
 from dockwise.operators.sequences import with_earlier
 from dockwise.quality.acceptance import judge_forecasts
 from dockwise.sources.documents import with_body
@@ -126,7 +127,9 @@ def reconcile_archive(archive: DataFrame, readings: DataFrame) -> DataFrame:
             archived.alias("archived"),
         )
     )
-    stored = readings.select(*READING_KEY, F.array(*_RECONCILED_COUNTS).alias("stored"))
+    archived_polls = archive.select(F.col("extracted_at").alias("snapshot_at"))
+    candidates = narrowed_to(readings, archived_polls)
+    stored = candidates.select(*READING_KEY, F.array(*_RECONCILED_COUNTS).alias("stored"))
 
     listed, matched = F.count("station_id"), F.count("stored")
     differing = F.count_if(F.col("stored") != F.col("archived"))

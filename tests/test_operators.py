@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockwise.functions import clock
-from dockwise.operators import merge, ranking, sequences
+from dockwise.operators import merge, narrowing, ranking, sequences
 from dockwise.operators.components import connected_components
 from dockwise.operators.dedup import keep_first, keep_last
 from tests.builders import at, values
@@ -107,6 +107,13 @@ def test_the_winning_row_keeps_its_nulls(spark):
     assert values(keep_last(rows, ["k"], "o")) == [("a", 3, None)]
 
 
+def test_narrowing_broadcasts_only_keys_that_are_few_enough(series, monkeypatch):
+    keys = series.where("k IN ('thin', 'one')").select("k")
+    assert_same(narrowing.narrowed_to(series, keys), series.where("k IN ('thin', 'one')"))
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", 1)
+    assert narrowing.narrowed_to(series, keys) is series
+
+
 def test_upsert_yields_only_to_a_greater_stored_version(spark):
     schema = "k string, version int, side string"
     stored = [("kept", 1), ("newer", 9), ("equal", 5), ("unversioned", None)]
