@@ -59,7 +59,7 @@ class Model:
             "profile": self.profile.schema.toDDL(),
             "formula": asdict(self.formula),
         }
-        Folder(self.profile.sparkSession, folder).create_text("model.json", json.dumps(content))
+        Folder(self.profile.sparkSession, folder).create("model.json", json.dumps(content).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

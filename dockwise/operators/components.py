@@ -63,11 +63,11 @@ def _contract(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFra
         # Every task draws the same order, so neighbouring tasks tend to pick the same roots.
         order = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
         ends, nodes = np.argsort(order)[ends], nodes[order]
-        roots = _least_connected(ends[0::2], ends[1::2], len(nodes))
+        roots = least_connected(ends[0::2], ends[1::2], len(nodes))
         yield pd.DataFrame({"node": nodes, "root": nodes[roots]})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """Map each of `size` node numbers to the least one that the edges connect it to."""
     parent = np.arange(size)
     while (apart := parent[a] != parent[b]).any():

@@ -23,6 +23,13 @@ _SETTINGS = {
 }
 
 
+def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Replace Spark's defaults with these settings. One that the caller has set is left alone."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; the master comes from `spark-submit`."""
     merged = {**_SETTINGS, **(settings or {})}

@@ -19,6 +19,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._system.globStatus(self._resolve(pattern)) or []
 
+    def uri(self, name: str) -> str:
+        """Return the full address of a file, with its scheme."""
+        return self._system.makeQualified(self._resolve(name)).toUri().toString()
+
     def has(self, name: str) -> bool:
         """Tell whether a file or folder exists."""
         return self._system.exists(self._resolve(name))
@@ -40,13 +44,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> bool:
+    def create(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole. Return false, changing nothing, if it exists already."""
         target = self._resolve(name)
         draft = self._to_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self._system.exists(target) and self._system.rename(draft, target)

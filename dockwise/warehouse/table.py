@@ -201,7 +201,7 @@ class Table:
         if base.number > 0 and folders == base.folders:
             return
         content = json.dumps({"schema": ddl(self.spec.schema), "folders": folders})
-        if not self._folder.create_text(_VERSION_FILE.format(base.number + 1), content):
+        if not self._folder.create(_VERSION_FILE.format(base.number + 1), content.encode()):
             raise ConcurrentWriteError(f"Another job changed {self.spec.name}; run this one again.")
 
     def _replacement(self, base: _Version, frame: DataFrame, days: Days) -> Change:

@@ -101,16 +101,16 @@ def test_loading_one_by_one_and_then_again_equals_loading_once(table, warehouse,
 
 @pytest.mark.parametrize("stop_at", ["payload_archive", "stations", "station_status", "run_audit"])
 def test_a_load_resumes_wherever_it_stopped(polls, warehouse, loaded, monkeypatch, stop_at):
-    create_text = Folder.create_text
+    create = Folder.create
 
     def lose_the_cluster(folder, *file):
         if folder.path.endswith(f"/{stop_at}"):
             raise ConnectionError
-        return create_text(folder, *file)
+        return create(folder, *file)
 
     warehouse.create()
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Folder, "create_text", lose_the_cluster)
+        patch.setattr(Folder, "create", lose_the_cluster)
         load_stations(warehouse, polls, RUN_TIME, LIMITS)
     history, stations = warehouse[STATION_STATUS].read(), warehouse[STATIONS].read()
     assert history.join(stations, "station_id", "left_anti").isEmpty()
