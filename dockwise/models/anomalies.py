@@ -5,12 +5,12 @@ polls. A day is suspicious if the error in either is large for that station. Rai
 whole district raises no alert, while one station that stops among busy ones does.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions import geo
-from dockwise.functions.columns import aliased, at_least
-from dockwise.models.linear import fit_least_squares, with_profile_of_others
+from dockwise.functions.columns import aliased, at_least, or_zero
+from dockwise.models.linear import fit_least_squares, profile_of, with_profile_of_others
 from dockwise.operators.ranking import number_rows
 from dockwise.runtime import cached, cut_lineage
 
@@ -30,7 +30,8 @@ def unusual_days(
 ) -> DataFrame:
     """Rank the station-days that lie at least `min_score` deviations from the station's others.
 
-    `pairs` come from `next_poll.poll_pairs`. A station needs `min_days` other days to be judged.
+    `pairs` come from `next_poll.poll_pairs`. For a station with fewer than `min_days` other days,
+    the spread of all stations stands in for those that it lacks.
     """
     days = cut_lineage(_with_neighbours(_station_days(pairs), stations))
     errors = {}
@@ -54,17 +55,26 @@ def _signals() -> dict[str, Column]:
 
 
 def _station_days(pairs: DataFrame) -> DataFrame:
-    """Return each day's mean signals, beside the station's usual ones at the same hours."""
+    """Return each day's mean signals, beside the station's usual ones at the same hours.
+
+    For an hour that the station has not had before, its mean over all hours is the usual one.
+    """
     slot, date = ["station_id", "weekend", "hour"], F.to_date("observed_at").alias("local_date")
     means = {"steps": F.count("*"), "rain": F.avg("rain")}
     for signal in _SIGNALS:
-        usual = F.col(f"total_{signal}") / F.col("samples")
+        usual = F.coalesce(F.try_divide(f"total_{signal}", "samples"), f"overall_{signal}")
         means[signal] = F.avg(signal)
         means[f"usual_{signal}"] = F.avg(usual)
         means[f"rained_on_{signal}"] = F.avg(usual * F.col("rain"))
     with cached(pairs.select(*slot, "rain", date, *aliased(_signals()))) as steps:
-        known = with_profile_of_others(steps, slot, {signal: F.col(signal) for signal in _SIGNALS})
-        return cut_lineage(known.where("samples > 0").groupBy(*_DAY_KEY).agg(*aliased(means)))
+        values = {signal: F.col(signal) for signal in _SIGNALS}
+        # A station has at most 48 slots.
+        station = Window.partitionBy("station_id")
+        samples = F.sum("samples").over(station)
+        overall = {f"overall_{s}": F.sum(f"total_{s}").over(station) / samples for s in _SIGNALS}
+        profile = profile_of(steps, slot, values).withColumns(overall)
+        known = with_profile_of_others(steps, slot, values, profile)
+        return cut_lineage(known.groupBy(*_DAY_KEY).agg(*aliased(means)))
 
 
 def _with_neighbours(days: DataFrame, stations: DataFrame) -> DataFrame:
@@ -83,17 +93,19 @@ def _with_neighbours(days: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _with_scores(errors: DataFrame, min_days: int) -> DataFrame:
     """Measure each day's errors in the spread of the station's other days, and name the worst."""
+    squares = {signal: F.col(signal) ** 2 for signal in _SIGNALS}
+    pooled = errors.agg(*(or_zero(F.avg(square)).alias(s) for s, square in squares.items())).first()
+    days = at_least("samples", max(min_days, 1))
     deviations, findings = {}, []
     for signal, (too_low, too_high) in _SIGNALS.items():
-        spread = F.sqrt(at_least(F.col(f"total_{signal}") / F.col("samples"), _MIN_SPREAD**2))
+        total = F.col(f"total_{signal}") + (days - F.col("samples")) * pooled[signal]
+        spread = F.sqrt(at_least(total / days, _MIN_SPREAD**2))
         deviation = deviations[f"{signal}_deviations"] = F.col(signal) / spread
         finding = F.when(deviation < 0, too_low).otherwise(too_high)
         findings.append(F.struct(F.abs(deviation).alias("score"), finding.alias("finding")))
     worst = F.greatest(*findings)
-    squares = {signal: F.col(signal) ** 2 for signal in _SIGNALS}
     return (
         with_profile_of_others(errors, ["station_id"], squares)
-        .where(F.col("samples") >= max(min_days, 1))
         .withColumns(deviations | {"finding": worst["finding"], "score": worst["score"]})
         .select(*_DAY_KEY, "steps", *deviations, "finding", "score")
     )

@@ -5,12 +5,13 @@ formula has a handful of weights, is fitted by MLlib, and scores as a plain colu
 """
 
 import json
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -23,6 +24,11 @@ from dockwise.operators.groups import join_totals
 from dockwise.runtime import cached
 from dockwise.warehouse.files import Folder
 
+logger = logging.getLogger(__name__)
+
+# An iterative fit stops here at the latest, and then says that it has.
+MAX_ITERATIONS = 100
+
 # Just enough of a ridge to keep constant or repeated features from making the fit singular.
 _RIDGE = 1e-5
 
@@ -105,7 +111,7 @@ def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> For
         size, total, varies = _label_summary(examples)
         if not varies:
             return Formula(total / size if size else 0.0, {})
-        return _fit(LinearRegression(solver="normal", regParam=_RIDGE), examples, features)
+        return _formula(_fit(LinearRegression(solver="normal", regParam=_RIDGE), examples), features)
 
 
 def fit_log_odds(rows: DataFrame, features: Features, label: Column) -> Formula:
@@ -114,7 +120,16 @@ def fit_log_odds(rows: DataFrame, features: Features, label: Column) -> Formula:
         size, total, varies = _label_summary(examples)
         if not varies:
             return Formula(math.log((total + 1) / (size - total + 1)), {})
-        return _fit(LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-5), examples, features)
+        fitted = _fit(LogisticRegression(regParam=_RIDGE, maxIter=MAX_ITERATIONS, tol=1e-5), examples)
+        warn_if_cut_short(fitted, fitted.summary.totalIterations)
+        return _formula(fitted, features)
+
+
+def warn_if_cut_short(fitted: Transformer, iterations: int) -> None:
+    """Log a warning if a fit ended because it ran out of iterations."""
+    if iterations >= fitted.getMaxIter():
+        name = type(fitted).__name__
+        logger.warning("%s stopped at %d iterations and may not have converged.", name, iterations)
 
 
 def _examples(rows: DataFrame, features: Features, label: Column) -> DataFrame:
@@ -127,7 +142,10 @@ def _label_summary(examples: DataFrame) -> tuple[int, float, bool]:
     return examples.agg(F.count("*"), or_zero(F.sum("label")), varies).first()
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: Features) -> Formula:
-    fitted = estimator.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+def _fit(estimator: Estimator, examples: DataFrame) -> Transformer:
+    return estimator.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+
+
+def _formula(fitted: Transformer, features: Features) -> Formula:
     weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
     return Formula(fitted.intercept, weights)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dockwise.config import LOCAL_ZONE
 from dockwise.functions import clock
+from dockwise.models.linear import MAX_ITERATIONS, warn_if_cut_short
 from dockwise.runtime import cut_lineage
 
 _HOURS_PER_DAY = 24
@@ -36,8 +37,10 @@ def usage_types(profiles: DataFrame, groups: int = 4, seed: int = 1) -> DataFram
     if groups == 1 or points.isEmpty():
         typed = cut_lineage(points.withColumn("usage_type", F.lit(0)))
     else:
-        k_means = KMeans(k=groups, seed=seed, maxIter=100, predictionCol="usage_type")
-        typed = k_means.fit(points).transform(points)
+        k_means = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="usage_type")
+        fitted = k_means.fit(points)
+        warn_if_cut_short(fitted, fitted.summary.numIter)
+        typed = fitted.transform(points)
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     centres = typed.groupBy("usage_type").agg(mean.alias("centre"))

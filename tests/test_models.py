@@ -116,16 +116,17 @@ def test_a_stuck_station_outranks_a_quiet_day_that_its_neighbours_share(spark, t
             is_still = day == 15 or (name, day) == ("s3", 9)
             bikes = 5 if is_still else 2 + 5 * (hour % 2) + random.randrange(2)
             readings.append(builders.reading(name, at(hours=hour), bikes))
-    for hour in range(72):
-        readings.append(builders.reading("too new", at(hours=hour), 9 * (hour < 40 and hour % 2)))
+    for hour in range(-2, 71):
+        readings.append(builders.reading("young", at(hours=hour), 9 * (hour < 46 and hour % 2)))
     stations = [builders.station(name) for name in ids]
     folder = builders.write_folder(tmp_path, stations=stations, station_status=readings)
 
     ranked = queries.learned_station_anomalies(spark, folder)
     first, *others = values(ranked, "position", "station_id", "local_date", "finding", "score")
     assert first[:4] == (1, "s3", datetime(2025, 10, 15).date(), "too_still")
-    assert all(other[4] < first[4] / 2 for other in others)
-    assert "too new" not in values(ranked, "station_id")
+    assert all(other[4] < first[4] / 2 for other in others if other[1] != "young")
+    strangest_young_day = next(other[2] for other in others if other[1] == "young")
+    assert strangest_young_day == datetime(2025, 10, 8).date()
 
 
 @pytest.fixture(scope="module")
@@ -161,6 +162,14 @@ def test_homes_and_offices_get_their_own_usage_type(spark, commuter_dir):
     assert max(values(typed, "distance")) < 0.2
 
 
+@pytest.mark.parametrize("query", [queries.station_usage_types, queries.empty_risk_model])
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, commuter_dir, monkeypatch, caplog, query):
+    for module in ("linear", "usage"):
+        monkeypatch.setattr(f"dockwise.models.{module}.MAX_ITERATIONS", 1)
+    query(spark, commuter_dir)
+    assert "stopped at 1 iterations" in caplog.text
+
+
 def test_the_commute_is_foreseen_on_held_out_days(spark, commuter_dir):
     bikes = queries.station_bikes_forecast(spark, commuter_dir).toPandas()
     naive = root_mean_square(bikes.available_bikes - bikes.next_bikes)
