@@ -64,8 +64,9 @@ def station_lineage(spark: SparkSession, data_dir: str, radius_m: float = 25) ->
 def rebalancing_plan(spark: SparkSession, data_dir: str, radius_m: float = 1000) -> DataFrame:
     """Short moves of bikes from overfull to underfull live stations.
 
-    Stations aim at half full, and short moves are made first. The plan is complete: after it, no
-    spare bike is left within the radius of a station that needs one.
+    Stations aim at half full, and short moves are made first: all up to a ninth of the radius, then
+    all up to a third. The plan is complete: after it, no spare bike is left within the radius of a
+    station that needs one.
     """
     readings, stations = read_tables(spark, data_dir, "station_status", "stations")
     live = live_readings(readings, stations, "available_bikes", "capacity", *FLAGS)

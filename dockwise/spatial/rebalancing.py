@@ -1,11 +1,11 @@
 """Short moves that bring live stations toward half full.
 
-Stations are matched in lots of bounded size, tile by tile. Those that still have a partner within
-reach afterwards, across the edge of a tile or in another lot, are regrouped until none is left.
+Moves are made in bands of growing length, and a band ends only when an exact search finds no move of
+its length left. That holds however many stations there are. Within a band, neighbouring stations are
+matched in lots of bounded size, nearest first; those with a partner in another lot are regrouped.
 """
 
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from dockwise.functions import geo
 from dockwise.functions.availability import in_service
 from dockwise.functions.columns import or_zero
 from dockwise.functions.geo import COORDINATES, EARTH_RADIUS_M
+from dockwise.operators.dedup import keep_first
 from dockwise.operators.groups import with_totals
 from dockwise.runtime import cut_lineage, ship_with_tasks
 from dockwise.schemas import ddl
@@ -24,8 +25,13 @@ from dockwise.spatial.search import with_nearest
 
 ship_with_tasks(__name__)
 
-LOT_SIZE = 2000
-_TILE_IN_RADII = 32
+LOT_SIZE = 1000
+
+# The longest move of each band, as a share of the radius.
+BANDS = (1 / 9, 1 / 3, 1)
+
+# The sides of the nested cubes that lots are made of, as multiples of the band's longest move.
+_SIDES = (128, 32, 8, 2, 0.5)
 
 _MOVES = {
     "network": "string",
@@ -46,30 +52,34 @@ def plan_moves(live: DataFrame, radius_m: float = 1000) -> DataFrame:
     """
     usable = live.where(in_service() & (F.col("capacity") > 0) & geo.is_mappable())
     surplus = F.col("available_bikes") - F.floor(F.col("capacity") / 2)
-    tile_m = _TILE_IN_RADII * radius_m
-    waiting = (
-        usable.select("network", "station_id", *COORDINATES, surplus.alias("surplus"))
-        .where("surplus != 0")
-        .withColumn("tile", geo.cube(geo.own_place(), tile_m))
-    )
-
-    plans = []
-    for seed in count():
-        plans.append(cut_lineage(_match_in_lots(waiting, radius_m, seed)))
-        waiting = cut_lineage(_regroup(_after(waiting, plans[-1]), radius_m, tile_m))
-        if waiting.isEmpty():
-            break
+    placed = usable.select("network", "station_id", *COORDINATES, surplus.alias("surplus"))
+    stations, plans = cut_lineage(placed.where("surplus != 0")), []
+    for reach_m in (share * radius_m for share in BANDS):
+        waiting = stations.withColumn("meets_at", geo.own_place())
+        while True:
+            plans.append(cut_lineage(_match_in_lots(waiting, reach_m, seed=len(plans))))
+            stations = _after(stations, plans[-1])
+            waiting = cut_lineage(_regroup(stations, reach_m))
+            if waiting.isEmpty():
+                break
     return reduce(DataFrame.union, plans)
 
 
-def _match_in_lots(stations: DataFrame, radius_m: float, seed: int) -> DataFrame:
-    """Deal each tile's stations at random into lots of about `LOT_SIZE`, and match in each."""
-    tile = ["network", "tile"]
+def _match_in_lots(stations: DataFrame, reach_m: float, seed: int) -> DataFrame:
+    """Match each station in the largest cube around its meeting place that fits in one lot.
+
+    The smallest cubes are narrower than the reach, so it matters little how a crowd there is dealt.
+    """
+    cubes = F.array(*(geo.cube(F.col("meets_at"), side * reach_m) for side in _SIDES))
+    nested = stations.select("*", F.posexplode(cubes).alias("level", "cube")).drop("meets_at")
+    cube = ["network", "level", "cube"]
+    sized = with_totals(nested, cube, lots=F.ceil(F.count("*") / LOT_SIZE))
+    fitting = sized.where((F.col("lots") == 1) | (F.col("level") == len(_SIDES) - 1))
     return (
-        with_totals(stations, tile, lots=F.ceil(F.count("*") / LOT_SIZE))
+        keep_first(fitting, ["network", "station_id"], "level")
         .withColumn("lot", F.pmod(F.xxhash64("station_id", F.lit(seed)), "lots"))
-        .groupBy(*tile, "lot")
-        .applyInPandas(lambda lot: _shortest_first(lot, radius_m), ddl(_MOVES))
+        .groupBy(*cube, "lot")
+        .applyInPandas(lambda lot: _shortest_first(lot, reach_m), ddl(_MOVES))
     )
 
 
@@ -77,47 +87,55 @@ def _after(stations: DataFrame, moves: DataFrame) -> DataFrame:
     """Return the stations that the moves leave off their target."""
     both_ends = F.stack(F.lit(2), "from_station_id", -F.col("bikes"), "to_station_id", "bikes")
     changes = (
-        moves.select(both_ends.alias("station_id", "bikes"))
-        .groupBy("station_id")
+        moves.select("network", both_ends.alias("station_id", "bikes"))
+        .groupBy("network", "station_id")
         .agg(F.sum("bikes").alias("change"))
     )
     return cut_lineage(
-        stations.join(changes, "station_id", "left")
+        stations.join(changes, ["network", "station_id"], "left")
         .withColumn("surplus", F.col("surplus") + or_zero("change"))
         .where("surplus != 0")
-        .drop("tile", "change")
+        .drop("change")
     )
 
 
-def _regroup(stations: DataFrame, radius_m: float, tile_m: float) -> DataFrame:
-    """Keep the stations with a partner in reach, and put each taker in its nearest giver's tile."""
+def _regroup(stations: DataFrame, reach_m: float) -> DataFrame:
+    """Keep the stations with a partner in reach, and have each taker meet its nearest giver."""
     gives, here = F.col("surplus") > 0, geo.own_place()
     # Each station is indexed under the opposite role, so that a search finds only partners.
-    index = PlaceIndex(stations.withColumn("gives", ~gives), ["network", "gives"], radius_m, here)
+    index = PlaceIndex(stations.withColumn("gives", ~gives), ["network", "gives"], reach_m, here)
     givers_place = F.when(gives, here).otherwise(F.col("nearest"))
     return (
         with_nearest(stations.withColumn("gives", gives), index)
         .where("nearest IS NOT NULL")
-        .select(*stations.columns, geo.cube(givers_place, tile_m).alias("tile"))
+        .select(*stations.columns, givers_place.alias("meets_at"))
     )
 
 
-def _shortest_first(lot: pd.DataFrame, radius_m: float) -> pd.DataFrame:
-    """Move as many bikes as possible over the shortest distance, then over the next, and so on."""
+def _shortest_first(lot: pd.DataFrame, reach_m: float) -> pd.DataFrame:
+    """Move as many bikes as possible over the shortest distance, then over the next, and so on.
+
+    Two stations that are each other's nearest partner wait for no other move, so all such pairs are
+    served in one step.
+    """
     lot = lot.sort_values("station_id")
-    givers, takers = lot[lot.surplus > 0], lot[lot.surplus < 0]
-    distances = _distances_m(givers, takers)
-    pairs = np.argwhere(distances <= radius_m + _ROUNDING_SLACK_M)
-    pairs = pairs[np.argsort(distances[tuple(pairs.T)], kind="stable")]
-
-    surplus, need, moves = givers.surplus.tolist(), (-takers.surplus).tolist(), []
-    for giver, taker in pairs.tolist():
-        if bikes := min(surplus[giver], need[taker]):
-            surplus[giver] -= bikes
-            need[taker] -= bikes
-            ids = givers.station_id.iat[giver], takers.station_id.iat[taker]
-            moves.append((lot.network.iat[0], *ids, bikes, min(distances[giver, taker], radius_m)))
-    return pd.DataFrame(moves, columns=list(_MOVES))
+    surplus, ids = lot.surplus.to_numpy(copy=True), lot.station_id.to_numpy()
+    givers, takers = np.flatnonzero(surplus > 0), np.flatnonzero(surplus < 0)
+    distances = _distances_m(lot.iloc[givers], lot.iloc[takers])
+    steps = [(ids[:0], ids[:0], surplus[:0], np.empty(0))]
+    while (in_reach := distances <= reach_m + _ROUNDING_SLACK_M).any():
+        rows, columns = np.arange(len(givers)), distances.argmin(axis=1)
+        mutual = (distances.argmin(axis=0)[columns] == rows) & in_reach[rows, columns]
+        rows, columns = rows[mutual], columns[mutual]
+        origins, targets = givers[rows], takers[columns]
+        bikes = np.minimum(surplus[origins], -surplus[targets])
+        surplus[origins] -= bikes
+        surplus[targets] += bikes
+        steps.append((ids[origins], ids[targets], bikes, distances[rows, columns].clip(0, reach_m)))
+        giving, taking = surplus[givers] > 0, surplus[takers] < 0
+        givers, takers, distances = givers[giving], takers[taking], distances[giving][:, taking]
+    columns = (lot.network.iat[0], *map(np.concatenate, zip(*steps)))
+    return pd.DataFrame(dict(zip(_MOVES, columns, strict=True)))
 
 
 def _distances_m(origins: pd.DataFrame, targets: pd.DataFrame) -> np.ndarray:

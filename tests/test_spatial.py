@@ -1,6 +1,7 @@
 """Spatial jobs against brute force, also where stations crowd together."""
 
 import math
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -62,20 +63,41 @@ def test_a_rebalancing_plan_is_feasible_and_leaves_no_move(request, spark, monke
 
     moves = values(queries.rebalancing_plan(spark, data_dir))
     assert 0 < len(moves) == len({move[:3] for move in moves})
-    for network, origin, target, bikes, distance in moves:
-        giver, taker = (network, origin), (network, target)
-        assert 1 <= bikes <= min(surplus[giver], -surplus[taker])
-        assert 1000 >= distance == pytest.approx(metres(place[giver], place[taker]), abs=1e-6)
-        surplus[giver] -= bikes
-        surplus[taker] += bikes
-    assert not any(
-        giver[0] == taker[0] and metres(place[giver], place[taker]) <= 1000
-        for giver in surplus
-        if surplus[giver] > 0
-        for taker in surplus
-        if surplus[taker] < 0
+    for shortest, longest in pairwise([-1, *(1000 * share for share in rebalancing.BANDS)]):
+        for network, origin, target, bikes, distance in moves:
+            if shortest < distance <= longest:
+                giver, taker = (network, origin), (network, target)
+                assert 1 <= bikes <= min(surplus[giver], -surplus[taker])
+                assert distance == pytest.approx(metres(place[giver], place[taker]), abs=1e-6)
+                surplus[giver] -= bikes
+                surplus[taker] += bikes
+        assert not any(
+            giver[0] == taker[0] and metres(place[giver], place[taker]) <= longest
+            for giver in surplus
+            if surplus[giver] > 0
+            for taker in surplus
+            if surplus[taker] < 0
+        )
+    assert max(move[-1] for move in moves) <= 1000
+
+
+def test_moves_are_as_short_in_many_lots_as_in_one(spark, monkeypatch):
+    random = Random(3)
+    rows = [
+        (f"s{number}", 50 + random.random() / 25, 4 + random.random() / 16, random.randint(0, 10))
+        for number in range(1500)
+    ]
+    columns = "station_id string, latitude double, longitude double, available_bikes int"
+    live = spark.createDataFrame(rows, columns).selectExpr(
+        "*", "'net' AS network", "10 AS capacity", "true AS is_renting", "true AS is_returning"
     )
 
+    def metres_per_bike(lot_size: int) -> float:
+        monkeypatch.setattr(rebalancing, "LOT_SIZE", lot_size)
+        return values(rebalancing.plan_moves(live), "sum(bikes * distance_m) / sum(bikes)")[0]
+
+    assert metres_per_bike(200) == pytest.approx(metres_per_bike(2000), rel=0.05)
+
 
 def test_each_new_site_is_the_best_one_left(table):
     places = {"short": (50.0003, 4.0004), "fine": (50.0101, 4.0202), "rare": (49.9902, 4.0303)}
