@@ -53,8 +53,11 @@ def recovery_curves(
     """Return, per network and state, the chance that an outage outlasts each number of polls.
 
     This is the Kaplan-Meier estimate. An outage whose end was not seen counts for as long as it
-    was watched; leaving it out would hide just the longest ones. The windows hold one row per
-    distinct length, and n readings allow fewer than sqrt(2n) of those.
+    was watched; leaving it out would hide just the longest ones. One that was seen at k polls and
+    no more is only known to outlast k - 1, so `watched` counts those whose next poll was seen too.
+    Where there is none, the estimate stays as it was.
+
+    The windows hold one row per distinct length, and n readings allow fewer than sqrt(2n) of those.
     """
     curve = ("network", "availability_state")
     by_length = (
@@ -64,9 +67,10 @@ def recovery_curves(
         .agg(F.count("*").alias("spells"), F.count("ended_at").alias("ended"))
     )
     along = Window.partitionBy(*curve)
-    goes_on = 1 - F.col("ended") / F.col("watched")
+    reached = F.sum("spells").over(along.orderBy(F.desc("polls")))
+    goes_on = 1 - or_zero(F.try_divide("ended", "watched"))
     return (
-        by_length.withColumn("watched", F.sum("spells").over(along.orderBy(F.desc("polls"))))
+        by_length.withColumn("watched", reached - F.col("spells") + F.col("ended"))
         .withColumn("still_out_share", F.product(goes_on).over(along.orderBy("polls")))
         .select(*curve, "polls", "watched", "ended", "still_out_share")
     )

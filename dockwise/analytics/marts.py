@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dockwise.config import DEFAULT_RULE, DemandRule
 from dockwise.functions import demand
 from dockwise.operators.dedup import keep_last
+from dockwise.operators.ranking import number_rows
 from dockwise.transforms.stations import (
     COUNTS,
     FLAGS,
@@ -56,18 +57,27 @@ def staged_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def history(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Return the readings of known stations with their current name, place and capacity.
+    """Number the readings of known stations newest first, with current name, place and capacity.
 
-    Occupancy is derived first: a station that has been resized keeps its past occupancy.
+    Only the narrow readings are sorted. Occupancy is derived before the attributes are attached, so
+    a station that has been resized keeps its past occupancy.
     """
-    current = stations.select("station_id", "station_name", "latitude", "longitude", "capacity")
-    return with_availability(readings).select(*READING_COLUMNS).join(current, "station_id")
+    attributes = ("station_name", "latitude", "longitude", "capacity")
+    known = readings.join(stations, "station_id", "left_semi")
+    numbered = with_availability(number_rows(known, F.desc("snapshot_at"), "station_id"))
+    current = stations.select("station_id", *attributes)
+    attached = numbered.select(*READING_COLUMNS, "position").join(current, "station_id")
+    return attached.select(*READING_COLUMNS, *attributes, "position")
 
 
 def daily_demand(weather: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
-    """Return each city's mean demand, rainfall, rainy hours and known hours per local day."""
+    """Return each city's mean demand, rainfall, rainy hours and known hours per local day.
+
+    The rainfall is null for a day with a value beyond 1e32, such as a feed's fill value.
+    """
     # Summed as decimals, so that the order of rows cannot tip a rounding tie.
-    rainfall = F.sum(F.col("precipitation_mm").cast("decimal(28, 6)"))
+    exact = F.col("precipitation_mm").try_cast("decimal(38, 6)")
+    rainfall = F.when(F.count(exact) == F.count("precipitation_mm"), F.try_sum(exact))
     return (
         staged_weather(weather, rule)
         .groupBy("city", F.to_date("observed_at").alias("forecast_date"))

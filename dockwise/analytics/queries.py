@@ -59,8 +59,7 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A reading keeps the occupancy that it had, even if its station has been resized since.
     """
-    history = marts.history(*_readings_and_stations(spark, data_dir))
-    return number_rows(history, F.desc("snapshot_at"), "station_id")
+    return marts.history(*_readings_and_stations(spark, data_dir))
 
 
 def city_forecast(spark: SparkSession, data_dir: str, city: str = QUERY_CITY) -> DataFrame:
