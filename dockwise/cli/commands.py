@@ -5,6 +5,7 @@ import json
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,22 +21,24 @@ from dockwise.plans.station_load import replay_archive
 from dockwise.registry import QUERIES
 from dockwise.sources import fetching
 from dockwise.sources.landing import land, watch_landing
-from dockwise.sources.tables import read_cities, read_files, read_table, read_tables
+from dockwise.sources.tables import only_days, read_cities, read_files, read_table, read_tables
 from dockwise.streaming.catalog import STREAMS
-from dockwise.streaming.loads import start_station_load, start_weather_load
+from dockwise.streaming.loads import run_incremental, start_station_load, start_weather_load
 from dockwise.streaming.runner import watch_rows
 from dockwise.views import TABLES, register_views
 from dockwise.warehouse.catalog import STORED_TABLES, Warehouse
+from dockwise.warehouse.importing import import_history
 from dockwise.warehouse.quarantine import Quarantine
 
 
 def init(spark: SparkSession, arguments: Namespace) -> None:
-    """Create the warehouse's tables if absent, and optionally import stored history."""
+    """Create the warehouse's tables if absent, and import history that meets their constraints."""
     warehouse = Warehouse(spark, arguments.warehouse)
     warehouse.create()
     if arguments.history:
         stored = {name: read_table(spark, arguments.history, name) for name in STORED_TABLES}
-        warehouse.import_tables(**stored)
+        for report in import_history(warehouse, stored, arguments.strict, arguments.keep_orphans):
+            print(json.dumps(asdict(report)))
     warehouse.inventory().show(truncate=False)
 
 
@@ -43,14 +46,16 @@ def fetch(spark: SparkSession, arguments: Namespace) -> None:
     """Fetch every city's forecast and poll every station feed once, into the landing folders."""
     cities = read_cities(spark, arguments.cities)
     forecasts = fetching.forecast_requests(cities, arguments.forecast_url)
-    land(fetching.fetch(forecasts, schemas.WEATHER_FEEDS), arguments.weather_landing)
     feeds = read_files(spark, arguments.feeds, schemas.FEED_LIST)
-    land(fetching.fetch(feeds, schemas.STATION_FEEDS), arguments.station_landing)
+    fetched = partial(fetching.fetch, schemes=arguments.schemes)
+    land(fetched(forecasts, schemas.WEATHER_FEEDS), arguments.weather_landing)
+    land(fetched(feeds, schemas.STATION_FEEDS), arguments.station_landing)
 
 
 def load(spark: SparkSession, arguments: Namespace) -> None:
-    """Load all landed forecasts and station polls, and print a report."""
-    report = run_etl(
+    """Load all landed forecasts and station polls, or only the new ones, and print a report."""
+    run = partial(run_incremental, max_files=arguments.max_files) if arguments.new else run_etl
+    report = run(
         Warehouse(spark, arguments.warehouse),
         arguments.weather_landing,
         arguments.station_landing,
@@ -63,15 +68,15 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def stream(spark: SparkSession, arguments: Namespace) -> None:
-    """Load only the files that have landed since the last time."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    limit, every = arguments.max_files, arguments.every
+    """Load new files as they land, both feeds side by side. Progress is shared with load --new."""
+    warehouse, cities = Warehouse(spark, arguments.warehouse), read_cities(spark, arguments.cities)
+    limit, every, strict = arguments.max_files, arguments.every, arguments.strict
     forecasts = watch_landing(spark, arguments.weather_landing, schemas.WEATHER_FEEDS, limit)
     polls = watch_landing(spark, arguments.station_landing, schemas.STATION_FEEDS, limit)
     warehouse.create()
     streams = [
-        start_weather_load(warehouse, forecasts, read_cities(spark, arguments.cities), every),
-        start_station_load(warehouse, polls, _limits(arguments), arguments.run_time, every),
+        start_weather_load(warehouse, forecasts, cities, every, strict),
+        start_station_load(warehouse, polls, _limits(arguments), arguments.run_time, every, strict),
     ]
     if every:
         spark.streams.awaitAnyTermination()
@@ -97,9 +102,9 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table of figures or alerts current from a folder of new Parquet files."""
     job = STREAMS[arguments.table]
     rows = watch_rows(spark, arguments.input, schemas.BY_NAME[job.reads], arguments.max_files)
-    static = read_tables(spark, arguments.warehouse, *job.static_tables)
     warehouse = Warehouse(spark, arguments.warehouse)
-    job.start(warehouse, rows, *static, every=arguments.every).awaitTermination()
+    lookup = [warehouse.root] if job.looks_up else []
+    job.start(warehouse, rows, *lookup, every=arguments.every).awaitTermination()
 
 
 def replay(spark: SparkSession, arguments: Namespace) -> None:
@@ -153,7 +158,8 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named query on a warehouse or on a folder of Parquet tables."""
     chosen = QUERIES[arguments.name]
     options = {option.name: getattr(arguments, option.name) for option in query_options(chosen)}
-    _deliver(chosen(spark, arguments.data, **options), arguments)
+    with only_days(spark, arguments.since, arguments.until):
+        _deliver(chosen(spark, arguments.data, **options), arguments)
 
 
 def query_options(named_query: Callable) -> list[inspect.Parameter]:

@@ -2,12 +2,13 @@
 
 from argparse import ArgumentParser
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import dockwise
 from dockwise.cli import commands
 from dockwise.config import DASHBOARD_CITY, DEFAULT_LIMITS
 from dockwise.registry import QUERIES
+from dockwise.sources.fetching import WEB_SCHEMES
 from dockwise.streaming.catalog import STREAMS
 
 _FILES = "Parquet, CSV or JSON Lines"
@@ -34,21 +35,24 @@ def build_parser() -> ArgumentParser:
             add_group(added)
         return added
 
-    init = add(commands.init, _warehouse)
+    init = add(commands.init, _warehouse, _strict)
     init.add_argument("--history", help="a folder of Parquet tables to import")
+    init.add_argument("--keep-orphans", action="store_true", help="take unknown stations' readings")
 
     fetch = add(commands.fetch, _landing)
     fetch.add_argument("--forecast-url", required=True, help="the forecast service's endpoint")
     fetch.add_argument("--feeds", required=True, help=f"source, network, city and url as {_FILES}")
+    fetch.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="default http and https")
 
-    add(commands.load, _warehouse, _landing, _gates, _strict)
-    add(commands.stream, _warehouse, _landing, _gates, _trigger)
+    load = add(commands.load, _warehouse, _landing, _gates, _strict, _batches)
+    load.add_argument("--new", action="store_true", help="skip files that an earlier --new took")
+    add(commands.stream, _warehouse, _landing, _gates, _strict, _trigger, _batches)
 
     merge = add(commands.merge, _warehouse, _gates, _strict)
     merge.add_argument("--weather-records", help=_FILES)
     merge.add_argument("--station-records", help=_FILES)
 
-    watch = add(commands.watch, _warehouse, _trigger)
+    watch = add(commands.watch, _warehouse, _trigger, _batches)
     watch.add_argument("table", choices=STREAMS)
     watch.add_argument("--input", required=True, help="the folder where readings or records arrive")
 
@@ -96,7 +100,10 @@ def _strict(parser: ArgumentParser) -> None:
 
 def _trigger(parser: ArgumentParser) -> None:
     parser.add_argument("--every", type=_seconds, help="keep running; look every so many seconds")
-    parser.add_argument("--max-files", type=int, help="the most files to take in one batch")
+
+
+def _batches(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-files", type=int, help="the most new files to take in one batch")
 
 
 def _output(parser: ArgumentParser) -> None:
@@ -111,6 +118,8 @@ def _named_queries(parser: ArgumentParser) -> None:
         summary = query.__doc__.splitlines()[0]
         added = names.add_parser(name, help=summary, description=query.__doc__)
         added.add_argument("--data", required=True, help="a warehouse or a folder of tables")
+        added.add_argument("--since", type=_day, help="the first day of history to read")
+        added.add_argument("--until", type=_day, help="the last day of history to read")
         _output(added)
         for option in commands.query_options(query):
             flag = "--" + option.name.replace("_", "-")
@@ -121,6 +130,10 @@ def _named_queries(parser: ArgumentParser) -> None:
                 added.add_argument(flag, type=kind, default=default, help=f"default {default}")
 
 
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 

@@ -10,6 +10,9 @@ JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _END_MARK = "end of payload 5f0c9a7e"
 
+# A variant holds 128 MiB, and a single string in it this many characters.
+_ALWAYS_FITS = 20_000_000
+
 # Enough optional places to write any double without an exponent.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
@@ -36,6 +39,11 @@ def parse_with_end_mark(payload: ColumnOrName) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
 
 
+def may_be_too_large(payload: ColumnOrName) -> Column:
+    """True for a well-formed object so long that Spark may be unable to hold it as a variant."""
+    return (F.octet_length(payload) > _ALWAYS_FITS) & F.json_object_keys(payload).isNotNull()
+
+
 def whole_object(marked: ColumnOrName, fields: str) -> Column:
     """The given fields of a marked payload as a struct; null unless it is one whole JSON object."""
     complete = F.try_variant_get(marked, "$[1]", "string") == _END_MARK

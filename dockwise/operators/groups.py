@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.functions.columns import aliased
+from dockwise.session import prepare_session
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -24,6 +25,7 @@ def join_totals(
     Adaptive execution broadcasts a side that turns out small, and else splits the hot keys. It can
     do either only for a side that comes straight from a shuffle, which the rebalance sees to.
     """
+    prepare_session(rows.sparkSession)
     # By a hash and not in turns: a retried task must send each row where it went before.
     shuffled = totals.withColumn("_hash", F.xxhash64(*keys)).hint("rebalance", "_hash")
     return rows.join(shuffled.drop("_hash"), list(keys), how)

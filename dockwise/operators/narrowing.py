@@ -1,12 +1,27 @@
-"""Thinning out the large side of a join before it is shuffled."""
+"""Settling on the keys alone which rows matter, so that the wide rows need not be shuffled."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.runtime import cut_lineage
 
-# Keys travel as 8-byte hashes, so this many make a broadcast of some tens of megabytes at most.
-MAX_BROADCAST_KEYS = 2_000_000
+# So many short keys make a broadcast of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Compute a frame of short keys once, and mark it for broadcast if they turn out to be few."""
+    keys = cut_lineage(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose key is unique or holds a null, and the rows that share theirs."""
+    repeated = broadcast_if_few(rows.groupBy(*key).count().where("count > 1").select(*key))
+    single, shared = (rows.join(repeated, list(key), how) for how in ("left_anti", "left_semi"))
+    return single.select(*rows.columns), shared.select(*rows.columns)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

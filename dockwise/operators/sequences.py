@@ -7,12 +7,13 @@ only a few rows per slice. Times must be unique within a key.
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions import clock
-from dockwise.functions.columns import ColumnOrName, aliased, as_column, or_zero
+from dockwise.functions.columns import ColumnOrName, aliased, as_column, at_most, or_zero
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -107,12 +108,14 @@ def runs(
     value: ColumnOrName,
     keep: Column | None = None,
     max_gap: timedelta | None = None,
+    first_times: int = 0,
 ) -> DataFrame:
     """Return each longest stretch of a key's consecutive rows with an equal `value`.
 
     Null equals null, and a pause over `max_gap` ends a run. The columns are the keys, `value`,
     `first_at`, `last_at`, `length`, and `next_at` and `next_value` of the row that follows the
     run, however late. `keep` filters on those, and spares the second shuffle what it can.
+    With `first_times`, a column of that name lists up to so many of the run's first times.
     """
     keep = F.lit(True) if keep is None else keep
     single_rows = frame.select(
@@ -124,19 +127,21 @@ def runs(
         F.lit(1).alias("length"),
         F.lit(None).cast("timestamp").alias("next_at"),
         F.lit(None).alias("next_value"),
+        F.array(time).alias("first_times"),
     )
     # Only the first and the last run of a day can continue in another day. They meet under a null.
     day = F.col("_day")
+    joined = partial(_join_pieces, partition=[*keys, "_day"], max_gap=max_gap, listed=first_times)
     daily = (
-        _join_pieces(single_rows, [*keys, "_day"], max_gap)
+        joined(single_rows)
         .withColumn("_day", F.when(~F.col("_is_first") & F.isnotnull("next_at"), day))
         .where(day.isNull() | keep)
     )
-    return _join_pieces(daily, [*keys, "_day"], max_gap).where(keep).drop("_day", "_is_first")
+    return joined(daily).where(keep).drop("_day", "_is_first")
 
 
 def _join_pieces(
-    pieces: DataFrame, partition: Sequence[str], max_gap: timedelta | None
+    pieces: DataFrame, partition: Sequence[str], max_gap: timedelta | None, listed: int
 ) -> DataFrame:
     """Merge neighbouring pieces of one run. A piece that knows its `next_at` has ended already.
 
@@ -151,25 +156,38 @@ def _join_pieces(
     if max_gap is not None:
         goes_on &= clock.micros_between("last_at", "_after") <= clock.micros(max_gap)
     total_before = F.lag("_total").over(ordered)
-    return (
-        pieces.withColumns(
+    length = F.col("_total") - or_zero(total_before)
+    context = {
+        "_after": F.lead("first_at").over(ordered),
+        "_after_value": F.lead("value").over(ordered),
+        "_total": F.sum("length").over(so_far),
+        "_opening": F.min("first_at").over(so_far),
+    }
+    pieces, times = pieces.withColumns(context), []
+    if listed:
+        # A run's first times lie in its first pieces, and any beyond its length in the next run.
+        ahead = (F.lead("first_times", step).over(ordered) for step in range(1, listed))
+        from_here = F.flatten(F.array_compact(F.array("first_times", *ahead)))
+        pieces = pieces.withColumn("_times", from_here).withColumns(
             {
-                "_after": F.lead("first_at").over(ordered),
-                "_after_value": F.lead("value").over(ordered),
-                "_total": F.sum("length").over(so_far),
-                "_opening": F.min("first_at").over(so_far),
+                "_after_times": F.lead("_times").over(ordered),
+                "_opening_times": F.first("_times").over(so_far),
             }
         )
-        .where(~goes_on)
+        from_start = F.coalesce(F.lag("_after_times").over(ordered), "_opening_times")
+        times = [F.slice(from_start, 1, at_most(length, listed).cast("int")).alias("first_times")]
+    return (
+        pieces.where(~goes_on)
         .select(
             *partition,
             "value",
             F.coalesce(F.lag("_after").over(ordered), "_opening").alias("first_at"),
             "last_at",
-            (F.col("_total") - or_zero(total_before)).alias("length"),
+            length.alias("length"),
             F.coalesce("next_at", "_after").alias("next_at"),
             F.nvl2("next_at", "next_value", "_after_value").alias("next_value"),
             F.isnull(total_before).alias("_is_first"),
+            *times,
         )
     )
 

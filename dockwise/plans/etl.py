@@ -3,15 +3,17 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockwise import schemas
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.plans.station_load import StationReport, load_stations
 from dockwise.plans.weather_load import WeatherReport, load_weather
 from dockwise.sources.landing import read_landing
-from dockwise.warehouse.catalog import Warehouse
+from dockwise.warehouse.catalog import SPECS, STORED_TABLES, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -47,3 +49,34 @@ def run_etl(
     report = RunReport(weather, load_stations(warehouse, polls, run_time, limits, strict))
     logger.info("Loaded %d rows: %s", report.rows_loaded, report)
     return report
+
+
+def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Return the four tables that a run fills, as they are now."""
+    return {name: warehouse[SPECS[name]].read() for name in STORED_TABLES}
+
+
+def table_report(
+    run: RunReport, before: dict[str, DataFrame], after: dict[str, DataFrame]
+) -> DataFrame:
+    """Return each table's rows before and after a run, beside what the run offered and rejected."""
+    forecasts, polls = run.weather, run.stations
+    outcomes = {
+        "weather_hours": (forecasts.rows_loaded, forecasts.rejected),
+        "stations": (polls.rows_loaded, polls.rejected),
+        "station_status": (polls.rows_loaded, polls.rejected),
+        "payload_archive": (polls.documents - polls.rejected, polls.rejected),
+    }
+
+    def report(name: str) -> DataFrame:
+        loaded, rejected = outcomes[name]
+        rows = before[name].select(F.lit(True).alias("was")).union(after[name].select(F.lit(False)))
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count_if("was").alias("rows_before"),
+            F.lit(loaded).cast("bigint").alias("rows_loaded"),
+            F.count_if(~F.col("was")).alias("rows_after"),
+            F.lit(rejected).cast("bigint").alias("documents_rejected"),
+        )
+
+    return reduce(DataFrame.union, map(report, outcomes))

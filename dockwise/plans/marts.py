@@ -95,9 +95,14 @@ def refresh_daily_demand(warehouse: Warehouse, city_days: DataFrame) -> None:
 
 def refresh_latest_status(warehouse: Warehouse, days: Days) -> None:
     """Bring the latest status mart up to date, reading only the given days of the history."""
-    recent = marts.newest_readings(warehouse[STATION_STATUS].read(days))
-    warehouse[NEWEST_READINGS].upsert(recent, version="snapshot_at")
-    _publish_latest_status(warehouse, warehouse[STATIONS].read())
+    recent = warehouse[STATION_STATUS].read(days)
+    update_latest_status(warehouse, recent, warehouse[STATIONS].read())
+
+
+def update_latest_status(warehouse: Warehouse, readings: DataFrame, stations: DataFrame) -> None:
+    """Bring new readings into the latest status mart. An older one never replaces a newer."""
+    warehouse[NEWEST_READINGS].upsert(marts.newest_readings(readings), version="snapshot_at")
+    _publish_latest_status(warehouse, stations)
 
 
 def refresh_marts(warehouse: Warehouse) -> None:

@@ -4,32 +4,40 @@ Each copies the stored tables that its job changes into a new warehouse in the c
 folder, runs the job there and returns what was written. The data folder itself is only read.
 """
 
+from dataclasses import asdict, astuple
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise import schemas
-from dockwise.config import QUERY_CITY
+from dockwise.config import ADVISED_STALENESS_MINUTES, QUERY_CITY
+from dockwise.functions import clock
 from dockwise.plans import marts
 from dockwise.plans.dashboard import refresh_dashboard
-from dockwise.plans.etl import run_etl
+from dockwise.plans.etl import run_etl, stored_tables, table_report
 from dockwise.plans.records import (
     append_station_records,
     load_station_records,
+    transform_dimension,
+    transform_readings,
+    transform_weather,
     upsert_station_records,
     upsert_weather_records,
 )
 from dockwise.plans.station_load import AUDIT_DETAILS, StationLoad, load_stations, replay_archive
 from dockwise.plans.weather_load import WeatherLoad, load_weather
+from dockwise.quality.acceptance import judge_polls
 from dockwise.quality.gates import SUMMARY_COLUMNS
-from dockwise.runtime import concurrently, cut_lineage, scratch_folder
+from dockwise.quality.health import source_health
+from dockwise.runtime import concurrently, cut_lineage, scratch_folder, spread
 from dockwise.sources.landing import land, read_landing
 from dockwise.sources.polls import with_outline
 from dockwise.sources.tables import read_table, read_tables, trial_warehouse
 from dockwise.transforms.stations import READING_COLUMNS
 from dockwise.transforms.weather import HOUR_COLUMNS, HOUR_KEY
+from dockwise.warehouse import importing
 from dockwise.warehouse.catalog import (
     PAYLOAD_ARCHIVE,
     RUN_AUDIT,
@@ -41,6 +49,7 @@ from dockwise.warehouse.catalog import (
     WEATHER_HOURS,
     Warehouse,
 )
+from dockwise.warehouse.quarantine import Quarantine
 
 # Trial runs stamp this time instead of reading the clock, so that their results repeat.
 TRIAL_RUN_TIME = datetime(2025, 10, 30, tzinfo=UTC)
@@ -77,40 +86,60 @@ def etl_run(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_T
         partial(_landed, spark, data_dir, "weather_feeds"),
         partial(_landed, spark, data_dir, "station_feeds"),
     )
-    before = {name: warehouse[SPECS[name]].read() for name in STORED_TABLES}
+    before = stored_tables(warehouse)
     cities = read_table(spark, data_dir, "cities")
     run = run_etl(warehouse, weather_landing, station_landing, cities, run_time)
-
-    def report(name: str, loaded: int, rejected: int) -> DataFrame:
-        after = warehouse[SPECS[name]].read()
-        rows = before[name].select(F.lit(True).alias("was")).union(after.select(F.lit(False)))
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count_if("was").alias("rows_before"),
-            F.lit(loaded).cast("bigint").alias("rows_loaded"),
-            F.count_if(~F.col("was")).alias("rows_after"),
-            F.lit(rejected).cast("bigint").alias("documents_rejected"),
-        )
-
-    forecasts, polls = run.weather, run.stations
-    return (
-        report("weather_hours", forecasts.rows_loaded, forecasts.rejected)
-        .union(report("stations", polls.rows_loaded, polls.rejected))
-        .union(report("station_status", polls.rows_loaded, polls.rejected))
-        .union(report("payload_archive", polls.documents - polls.rejected, polls.rejected))
-    )
+    return table_report(run, before, stored_tables(warehouse))
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each table holds after creating and filling a warehouse, and then doing so again."""
+    """What each table holds after creating and filling a warehouse, and then doing so again.
+
+    Every stored row is taken, also a reading whose station the dimension lacks.
+    """
     warehouse = Warehouse.in_scratch(spark)
     stored = dict(zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES), strict=True))
     for _ in range(2):
         warehouse.create()
-        warehouse.import_tables(**stored)
+        warehouse.copy_in(**stored)
     return warehouse.inventory()
 
 
+def constrained_import(
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME, strict: bool = False
+) -> DataFrame:
+    """What an import that enforces the warehouse's constraints stores and refuses, per table.
+
+    Each batch is a stored table followed by the new input for it, which no gate but that for
+    documents has seen. A row is refused for a null, for an unknown station or for a repeated key.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+    quarantine = Quarantine(warehouse, strict)
+    names = "station_records", "weather_records", "station_feeds"
+    records, forecasts, polls = read_tables(spark, data_dir, *names)
+    stamp = clock.instant_of(run_time)
+    incoming = {
+        STATIONS: (transform_dimension(records).withColumn("updated_at", stamp), F.lit(0)),
+        STATION_STATUS: (transform_readings(records, quarantine), F.col("ingest_seq")),
+        WEATHER_HOURS: (transform_weather(forecasts, quarantine), F.lit(0)),
+        PAYLOAD_ARCHIVE: (judge_polls(spread(polls)).where("reason IS NULL"), F.col("landing_id")),
+    }
+
+    def batch(name: str, new: DataFrame, position: Column) -> DataFrame:
+        # The stored rows have no position, and null sorts first.
+        later = new.select(*schemas.BY_NAME[name], position.alias(importing.ORDER))
+        return read_table(spark, data_dir, name).unionByName(later, allowMissingColumns=True)
+
+    batches = {spec.name: batch(spec.name, *new) for spec, new in incoming.items()}
+    rows = []
+    for report in importing.import_history(warehouse, batches, strict):
+        name, *counts = (F.lit(value) for value in astuple(report))
+        stored = warehouse[SPECS[report.table_name]].read()
+        figures = stored.agg(name, *(count.cast("bigint") for count in counts), F.count("*"))
+        rows.append(figures.toDF(*asdict(report), "rows_stored"))
+    return reduce(DataFrame.union, rows)
+
+
 def weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather table after loading the landed forecasts of the configured cities.
 
@@ -173,17 +202,33 @@ def replay_raw_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[STATION_STATUS].read().select(*READING_COLUMNS).join(stations, "station_id")
 
 
-def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit row of every landed poll: its outcome, counts and quality summary."""
+def _audited(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     with StationLoad(warehouse, read_table(spark, data_dir, "station_feeds")) as load:
         load.write(RUN_AUDIT)
-    audit = warehouse[RUN_AUDIT].read().withColumn("details", F.from_json("details", AUDIT_DETAILS))
+    return warehouse[RUN_AUDIT].read()
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit row of every landed poll: its outcome, counts and quality summary."""
+    audit = _audited(spark, data_dir).withColumn("details", F.from_json("details", AUDIT_DETAILS))
     outcome = ("status", "reason", "rows_loaded", "source_station_count")
     summary = (f"details.{name}" for name in SUMMARY_COLUMNS)
     return audit.select("landing_id", "run_id", "source", "started_at", *outcome, *summary)
 
 
+def feed_health(
+    spark: SparkSession, data_dir: str, max_silent_minutes: float = ADVISED_STALENESS_MINUTES
+) -> DataFrame:
+    """Which station feeds have never loaded, are failing now or have stopped arriving.
+
+    It reads a warehouse's audit table. For a folder of landed polls, that table is written first.
+    """
+    audit = Warehouse(spark, data_dir)[RUN_AUDIT]
+    runs = audit.read() if audit.exists() else _audited(spark, data_dir)
+    return source_health(runs, max_silent_minutes)
+
+
 def etl_resume(
     spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:

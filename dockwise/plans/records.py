@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,17 @@ from pyspark.sql import functions as F
 from dockwise.config import DEFAULT_LIMITS, DEFAULT_RULE, DemandRule, GateLimits
 from dockwise.functions import clock, geo, parsing
 from dockwise.functions.columns import any_null
-from dockwise.operators.dedup import keep_first
-from dockwise.operators.groups import join_totals
+from dockwise.operators.dedup import keep_first, keep_last
+from dockwise.operators.narrowing import broadcast_if_few
 from dockwise.quality.gates import poll_verdicts, require_rows
-from dockwise.runtime import cached, cut_lineage
-from dockwise.sources.forecasts import for_cities, forecast_records, parse_forecasts
-from dockwise.sources.polls import parse_polls, poll_records
+from dockwise.runtime import cached, cut_lineage, spread
+from dockwise.schemas import EVIDENCE
+from dockwise.sources.documents import landed_once
+from dockwise.sources.forecasts import for_cities, forecast_records
+from dockwise.sources.polls import poll_records
 from dockwise.transforms import stations, weather
 from dockwise.warehouse.catalog import STATION_STATUS, STATIONS, WEATHER_HOURS, Warehouse
-from dockwise.warehouse.quarantine import Quarantine
+from dockwise.warehouse.quarantine import Quarantine, with_evidence
 
 logger = logging.getLogger(__name__)
 
@@ -33,19 +36,13 @@ class MergeResult:
 
 def flatten_forecasts(documents: DataFrame, cities: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Return the hourly records of the listed cities' forecasts; quarantine malformed ones."""
-    listed = for_cities(documents, cities)
-    quarantine.take("weather_feeds", _malformed(parse_forecasts(listed), documents.columns))
-    return forecast_records(parse_forecasts(listed.distinct()))
+    listed = for_cities(landed_once(documents), cities)
+    return quarantine.sift("weather_feeds", listed, forecast_records)
 
 
 def flatten_polls(documents: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Return the station records of polls; quarantine malformed ones."""
-    quarantine.take("station_feeds", _malformed(parse_polls(documents), documents.columns))
-    return poll_records(parse_polls(documents.distinct()))
-
-
-def _malformed(parsed: DataFrame, envelope: list[str]) -> DataFrame:
-    return parsed.where("verdict != 'ok'").select(*envelope, F.col("verdict").alias("reason"))
+    return quarantine.sift("station_feeds", landed_once(documents), poll_records)
 
 
 def transform_weather(
@@ -53,8 +50,8 @@ def transform_weather(
 ) -> DataFrame:
     """Return one typed row per city and hour; quarantine records with unreadable times."""
     require_rows(records, "weather records")
-    quarantine.take("weather_records", weather.unreadable_forecasts(records))
-    return weather.last_revisions(records, rule).select(*weather.HOUR_COLUMNS)
+    typed = quarantine.sift("weather_records", spread(records), weather.judged_forecasts)
+    return weather.last_revisions(typed, rule).select(*weather.HOUR_COLUMNS)
 
 
 def transform_readings(
@@ -62,9 +59,8 @@ def transform_readings(
 ) -> DataFrame:
     """Return typed readings; quarantine records without a poll time or, if needed, an id."""
     require_rows(records, "station records")
-    quarantine.take("station_records", stations.unusable_readings(records, need_id))
-    usable = records.where("station_id IS NOT NULL") if need_id else records
-    return stations.with_availability(stations.typed_readings(usable))
+    judge = partial(stations.judged_readings, need_id=need_id)
+    return stations.with_availability(quarantine.sift("station_records", spread(records), judge))
 
 
 def transform_dimension(records: DataFrame) -> DataFrame:
@@ -133,19 +129,22 @@ def load_station_records(
     """Gate a batch poll by poll, then write its stations and after them its readings.
 
     A poll that breaks a gate is quarantined whole, and a record without an id, a name or a place
-    by itself. The changes are the appended rows.
+    by itself, as it came. The result equals that of loading the polls one by one, so a station gets
+    the attributes of the last one that lists it. The changes are the appended rows.
     """
-    quarantine = Quarantine(warehouse, strict)
-    readings = transform_readings(records, quarantine)
-    verdicts = poll_verdicts(readings, limits, strict).select(*stations.POLL_KEY, "verdict")
-    verdict = F.col("verdict")
-    reason = F.when(verdict != "ok", verdict).when(_lacks_attribute(), "null_attribute")
-    gated = join_totals(readings, verdicts, stations.POLL_KEY)
-    with cached(gated.withColumn("reason", reason).drop("verdict")) as judged:
-        quarantine.take("station_records", judged)
-        accepted = judged.where("reason IS NULL")
+    require_rows(records, "station records")
+    with cached(stations.judged_readings(with_evidence(records))) as typed:
+        verdicts = poll_verdicts(typed.where("reason IS NULL"), limits, strict)
+        broken = verdicts.where("verdict != 'ok'").select(*stations.POLL_KEY, "verdict")
+        reason = F.coalesce("reason", "verdict", F.when(_lacks_attribute(), "null_attribute"))
+        gated = typed.join(broadcast_if_few(broken), list(stations.POLL_KEY), "left")
+        judged = gated.withColumn("reason", reason)
+        evidence = judged.select(f"{EVIDENCE}.*", "reason")
+        Quarantine(warehouse, strict).take("station_records", evidence)
+
+        accepted = stations.with_availability(judged.where("reason IS NULL"))
         stamp = clock.instant_of(run_time or datetime.now(UTC))
-        attributes = keep_first(accepted, STATIONS.key, "ingest_seq")
+        attributes = keep_last(accepted, STATIONS.key, "ingest_seq")
         warehouse[STATIONS].upsert(attributes.withColumn("updated_at", stamp))
         return _append(warehouse, accepted)
 

@@ -7,5 +7,5 @@ appended AS (
     FROM accepted ANTI JOIN station_status USING (station_id, snapshot_at)
     QUALIFY row_number() OVER (PARTITION BY station_id, snapshot_at ORDER BY ingest_seq) = 1)
 FROM {{reading_columns(appended)}}
-JOIN (SELECT station_id, arg_min(station_name, ingest_seq) AS station_name
+JOIN (SELECT station_id, arg_max(station_name, ingest_seq) AS station_name
       FROM accepted GROUP BY station_id) USING (station_id)

@@ -7,7 +7,7 @@ never visible before its document and its station. To recover from any failure,
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
@@ -21,6 +21,8 @@ from dockwise.errors import EmptyInputError
 from dockwise.functions import clock
 from dockwise.functions.columns import or_zero
 from dockwise.operators.dedup import keep_first, keep_last
+from dockwise.operators.narrowing import broadcast_if_few
+from dockwise.plans.reports import Report
 from dockwise.quality.acceptance import judge_polls
 from dockwise.quality.gates import SUMMARY_COLUMNS
 from dockwise.runtime import concurrently, spread
@@ -41,21 +43,26 @@ logger = logging.getLogger(__name__)
 AUDIT_DETAILS = "stations int, empty_stations int, full_stations int, avg_occupancy_pct double"
 
 
-@dataclass(frozen=True)
-class StationReport:
+@dataclass
+class StationReport(Report):
     """A load's counts, and the quality summary of its accepted polls taken together.
 
     `rows_loaded` is the readings offered, stored before or not. `days` are the UTC dates of all the
     polls, which are the only partitions that the load reads or writes.
     """
 
-    documents: int
-    rejected: int
-    rows_loaded: int
-    empty_stations: int
-    full_stations: int
-    avg_occupancy_pct: float | None
-    days: list[str]
+    documents: int = 0
+    rejected: int = 0
+    rows_loaded: int = 0
+    empty_stations: int = 0
+    full_stations: int = 0
+    occupancy_tenths: float = 0
+    days: list[str] = field(default_factory=list)
+    avg_occupancy_pct: float | None = field(init=False)
+
+    def __post_init__(self) -> None:
+        loaded = self.rows_loaded
+        self.avg_occupancy_pct = round(self.occupancy_tenths / loaded) / 10 if loaded else None
 
 
 class StationLoad:
@@ -76,7 +83,7 @@ class StationLoad:
     ):
         self._warehouse, self._envelope = warehouse, documents.columns
         self._order = F.struct(*order)
-        self._run_time = clock.instant_of(run_time or datetime.now(UTC))
+        self._run_time = run_time
         judged = judge_polls(spread(documents), limits)
         self._judged = judged.withColumn("digest", F.xxhash64("payload"))
         self._accepted = self._judged.where("reason IS NULL")
@@ -102,10 +109,12 @@ class StationLoad:
     def gate(
         self, strict: bool = False, allow_empty: bool = False, origin: str = "station_feeds"
     ) -> StationReport:
-        """Judge every poll, and set the rejected ones aside or, if `strict`, fail on them."""
+        """Judge every poll, and set the rejected ones aside or, if `strict`, audit them and fail."""
         report = self._report
         if not report.documents and not allow_empty:
             raise EmptyInputError("station documents")
+        if report.rejected and strict:
+            self._audit(self._judged.where("reason IS NOT NULL")).publish()
         if report.rejected:
             rejects = self._judged.select(*self._envelope, "reason")
             Quarantine(self._warehouse, strict).take(origin, rejects)
@@ -113,26 +122,46 @@ class StationLoad:
         return report
 
     def write(self, *tables: TableSpec) -> None:
-        """Change the tables one after another, in this order. Their files are made side by side."""
+        """Change the tables one after another, in this order. Their files are made side by side.
+
+        If the audit must read the clock for its completion time, it waits for the other tables.
+        """
         days = self._report.days
         steps = {
             PAYLOAD_ARCHIVE.name: lambda: self._archive(days),
             STATIONS.name: self._upsert_stations,
             STATION_STATUS.name: lambda: self._append_history(days),
-            RUN_AUDIT.name: lambda: self._audit(days),
+            RUN_AUDIT.name: lambda: self._audit(self._judged),
         }
-        for change in concurrently(self._warehouse.spark, *(steps[spec.name] for spec in tables)):
-            change.publish()
+        waiting = [spec for spec in tables if spec is RUN_AUDIT and self._run_time is None]
+        for group in ([spec for spec in tables if spec not in waiting], waiting):
+            for change in concurrently(self._warehouse.spark, *(steps[s.name] for s in group)):
+                change.publish()
+
+    def _now(self) -> Column:
+        return clock.instant_of(self._run_time or datetime.now(UTC))
 
     def _archive(self, days: list[str]) -> Change:
-        """Keep each accepted payload as it landed. An archived one is never rewritten."""
-        first = keep_first(self._accepted.select(*self._envelope), PAYLOAD_ARCHIVE.key, self._order)
-        return self._warehouse[PAYLOAD_ARCHIVE].prepare_insert(first, days)
+        """Keep each accepted payload as it landed. An archived one is never rewritten.
+
+        Clashes are found from the keys alone, so a payload without a rival moves only to be written.
+        """
+        documents, key = self._accepted.select(*self._envelope), list(PAYLOAD_ARCHIVE.key)
+
+        def new_documents(archived: DataFrame) -> DataFrame:
+            offered = documents.select(*key, F.lit(False).alias("stored"))
+            claims = offered.union(archived.select(*key, F.lit(True))).groupBy(*key)
+            clashes = claims.agg(F.count("*").alias("claims"), F.max("stored").alias("stored"))
+            marked = documents.join(broadcast_if_few(clashes.where("claims > 1")), key, "left")
+            firsts = keep_first(marked.where("NOT stored"), key, self._order)
+            return marked.where("stored IS NULL").union(firsts)
+
+        return self._warehouse[PAYLOAD_ARCHIVE].prepare_append(new_documents, days)
 
     def _upsert_stations(self) -> Change:
         """Give each listed station the attributes of its last document, and the run time."""
         last = keep_last(self._readings, STATIONS.key, self._order)
-        stamped = last.withColumn("updated_at", self._run_time)
+        stamped = last.withColumn("updated_at", self._now())
         return self._warehouse[STATIONS].prepare_upsert(stamped, version="landing_id")
 
     def _append_history(self, days: list[str]) -> Change:
@@ -140,16 +169,16 @@ class StationLoad:
         first = keep_first(self._readings, STATION_STATUS.key, self._order)
         return self._warehouse[STATION_STATUS].prepare_insert(with_availability(first), days)
 
-    def _audit(self, days: list[str]) -> Change:
+    def _audit(self, judged: DataFrame) -> Change:
         """Record each document's outcome once."""
         passed, entries = F.isnull("reason"), F.col("entries")
         summary = F.to_json(F.struct(entries.alias("stations"), *SUMMARY_COLUMNS))
-        rows = self._judged.dropna(subset=["landing_id", "source", "extracted_at"]).withColumns(
+        rows = judged.dropna(subset=["landing_id", "source", "extracted_at"]).withColumns(
             {
                 "run_id": _uuid_of(F.concat_ws("/", "source", "landing_id")),
                 "job_name": F.lit("station_load"),
                 "started_at": F.col("extracted_at"),
-                "completed_at": self._run_time,
+                "completed_at": self._now(),
                 "status": F.when(passed, "success").otherwise("failed"),
                 "rows_loaded": F.when(passed, entries).otherwise(0),
                 "source_station_count": entries,
@@ -157,7 +186,7 @@ class StationLoad:
             }
         )
         once = rows.select(*RUN_AUDIT.schema).dropDuplicates(list(RUN_AUDIT.key))
-        return self._warehouse[RUN_AUDIT].prepare_insert(once, days)
+        return self._warehouse[RUN_AUDIT].prepare_insert(once, self._report.days)
 
     @cached_property
     def _report(self) -> StationReport:
@@ -166,16 +195,14 @@ class StationLoad:
         def total(value: Column) -> Column:
             return or_zero(F.sum(F.when(F.isnull("reason"), value)))
 
-        entries = F.col("entries")
-        occupancy = F.try_divide(total(F.col("avg_occupancy_pct") * entries), total(entries))
         outcomes = self._judged.drop("payload", "readings").distinct()
         totals = outcomes.agg(
             F.count("*").alias("documents"),
             F.count("reason").alias("rejected"),
-            total(entries).alias("rows_loaded"),
+            total(F.col("entries")).alias("rows_loaded"),
             total(F.col("empty_stations")).alias("empty_stations"),
             total(F.col("full_stations")).alias("full_stations"),
-            F.bround(occupancy, 1).alias("avg_occupancy_pct"),
+            total(F.col("occupancy_tenths")).alias("occupancy_tenths"),
             iso_days(clock.utc_date("extracted_at")).alias("days"),
         )
         return StationReport(**totals.first().asDict())

@@ -1,7 +1,7 @@
 """Load landed forecasts into the hourly weather table."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockwise.config import DEFAULT_RULE, DemandRule
 from dockwise.functions.columns import or_zero
 from dockwise.operators.dedup import keep_last
+from dockwise.plans.reports import Report
 from dockwise.quality.acceptance import judge_forecasts
 from dockwise.quality.gates import require_rows
 from dockwise.runtime import spread
@@ -22,17 +23,17 @@ from dockwise.warehouse.table import iso_days
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class WeatherReport:
+@dataclass
+class WeatherReport(Report):
     """A load's counts over the listed cities.
 
     `rows_loaded` is the hours offered, stored before or not, and `days` are their local dates.
     """
 
-    documents: int
-    rejected: int
-    rows_loaded: int
-    days: list[str]
+    documents: int = 0
+    rejected: int = 0
+    rows_loaded: int = 0
+    days: list[str] = field(default_factory=list)
 
 
 class WeatherLoad:

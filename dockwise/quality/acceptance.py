@@ -40,12 +40,14 @@ def judge_forecasts(documents: DataFrame) -> DataFrame:
 def judge_polls(documents: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Add each poll's typed `readings`, quality summary and the `reason` to reject it, if any."""
     reason = _malformed(documents).otherwise(gates.broken_gate(limits))
+    mean = gates.mean_occupancy(F.col("occupancy_tenths"), F.col("entries"))
+    summary = (*gates.SUMMARY_COLUMNS, "occupancy_tenths")
     return (
         parse_polls(documents)
         .withColumn("readings", F.transform(F.transform("stations", _flat), _typed))
         .withColumns(_poll_figures())
-        .withColumn("reason", reason)
-        .select(*documents.columns, "entries", "readings", *gates.SUMMARY_COLUMNS, "reason")
+        .withColumns({"avg_occupancy_pct": mean, "reason": reason})
+        .select(*documents.columns, "entries", "readings", *summary, "reason")
     )
 
 
@@ -79,7 +81,7 @@ def _poll_figures() -> dict[str, Column]:
         "age_minutes": clock.minutes_between(newest_report, "extracted_at"),
         "empty_stations": _count_readings(availability.no_bikes),
         "full_stations": _count_readings(availability.no_docks),
-        "avg_occupancy_pct": gates.mean_occupancy(tenths, entries),
+        "occupancy_tenths": tenths,
     }
 
 

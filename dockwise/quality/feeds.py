@@ -8,7 +8,7 @@ from dockwise.functions.columns import at_least
 from dockwise.operators.narrowing import narrowed_to
 from dockwise.operators.sequences import with_earlier
 from dockwise.quality.acceptance import judge_forecasts
-from dockwise.sources.documents import with_body
+from dockwise.sources.documents import landed_once, with_body
 from dockwise.sources.forecasts import for_cities, parse_forecasts
 from dockwise.sources.polls import flat_station, parse_polls
 from dockwise.transforms.stations import READING_KEY
@@ -53,7 +53,7 @@ def field_drift(polls: DataFrame) -> DataFrame:
     typed_keys = F.array_union(_typed_keys(entry, ""), _typed_keys(extra, "extra."))
     envelope = ("source", "landing_id", "extracted_at")
     per_document = (
-        with_body(polls.distinct(), "network: struct<stations: array<map<string, variant>>>")
+        with_body(landed_once(polls), "network: struct<stations: array<map<string, variant>>>")
         .select(*envelope, F.explode("body.network.stations").alias("entry"))
         .select(*envelope, F.explode(typed_keys).alias("typed_key"))
         .groupBy(*envelope, "typed_key")

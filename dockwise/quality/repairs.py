@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.functions import parsing
+from dockwise.sources.documents import landed_once
 from dockwise.sources.polls import flat_station, lacks_report_time, parse_polls
 from dockwise.transforms.stations import COUNTS
 
@@ -37,7 +38,7 @@ def source_time_origins(polls: DataFrame) -> DataFrame:
     entry = F.col("entry")
     entries, written = F.count(entry), F.count("text")
     return (
-        parse_polls(polls.distinct())
+        parse_polls(landed_once(polls))
         .select("source", F.explode_outer("stations").alias("entry"))
         .withColumn("text", flat_station(entry)["source_updated_at"])
         .groupBy("source")

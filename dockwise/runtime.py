@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.errors import DockwiseError
 
+_SMALLEST_FILE, _LARGEST_FILE = 1 << 20, 64 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which outlives any executor.
@@ -41,6 +43,20 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def cut_compactly(frame: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, in as many files as the result needs and not one for each of its tasks.
+
+    A narrow result of a wide job would otherwise fill the shared folder with tiny files, and every
+    later step would start a task for each. The frame is cached meanwhile, to measure it.
+    """
+    with cached(frame):
+        frame.count()
+        size = int(frame.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        files = max(size // _LARGEST_FILE + 1, min(size // _SMALLEST_FILE, cores))
+        return cut_lineage(frame.coalesce(files))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame that feeds several actions. Lost blocks are recomputed from its lineage."""
@@ -51,10 +67,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that is too small to occupy every core, ahead of much work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal out a scan that is too small to occupy every core, ahead of much work on each row.
+
+    If the rows are not a plain scan, name the one that they come from as `like`.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if parts < cores / 2 else rows
 
 
 def ship_with_tasks(module: str) -> None:

@@ -2,6 +2,9 @@
 
 Schema = dict[str, str]
 
+# The column in which a row keeps its original form while it is parsed, in case it is rejected.
+EVIDENCE = "as_received"
+
 # What to fetch: the places whose forecast is wanted, and the station feeds to poll.
 CITIES = {"city": "string", "latitude": "double", "longitude": "double"}
 FEED_LIST = {"source": "string", "network": "string", "city": "string", "url": "string"}

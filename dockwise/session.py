@@ -1,28 +1,53 @@
-"""The Spark session of the command line. Library functions accept any session."""
+"""The Spark session of the command line, and what jobs ask of a session that they are given."""
 
+import logging
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the default encoding, this one carries the statistics that time filters skip files by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+logger = logging.getLogger(__name__)
+
+# Jobs put these in place of Spark's defaults in any session, where they then stay.
+JOB_SETTINGS = {
     # Lets adaptive execution size the partitions of cached batches as well.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Splits a hot key of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # One load generates more classes than the default 100, so every batch would compile them anew.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # A payload may be hundreds of kilobytes, so the default of 4096 rows could fill a task's heap.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A repeated key is valid JSON, and its last value counts. Spark would call it malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+
+_SETTINGS = {
+    **JOB_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one carries the statistics that time filters skip files by.
+    _TIMESTAMP_ENCODING: "TIMESTAMP_MICROS",
+    # One load generates more classes than the default 100, so every batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting each column's line of Python makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Apply `JOB_SETTINGS`, and warn once of settings that slow jobs but are the caller's own."""
+    prefer_settings(spark, JOB_SETTINGS)
+    if spark.conf.get(_TIMESTAMP_ENCODING) == "INT96":
+        _advise(f"Set {_TIMESTAMP_ENCODING} to TIMESTAMP_MICROS, so that time filters skip files.")
+
+
+@cache
+def _advise(advice: str) -> None:
+    logger.warning(advice)
+
+
 def prefer_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Replace Spark's defaults with these settings. One that the caller has set is left alone."""
     for key, value in settings.items():

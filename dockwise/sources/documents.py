@@ -1,14 +1,41 @@
 """What forecast and station documents have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockwise.functions import variants
 from dockwise.functions.columns import with_costly
+from dockwise.operators.narrowing import split_repeated
+from dockwise.runtime import spread
+from dockwise.schemas import EVIDENCE
+from dockwise.session import prepare_session
+
+
+def landed_once(documents: DataFrame) -> DataFrame:
+    """Keep one row of each landing. Only the payloads of repeated landings are shuffled for it."""
+    single, repeated = split_repeated(documents, ["landing_id"])
+    return spread(single.union(repeated.dropDuplicates(["landing_id"])), like=documents)
 
 
 def with_body(documents: DataFrame, fields: str) -> DataFrame:
     """Add `body`, a struct of the payload's given fields, null unless it is one JSON object."""
-    # A repeated key is valid JSON, and its last value counts. Spark would call it malformed.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    prepare_session(documents.sparkSession)
     marked = with_costly(documents, {"body": variants.parse_with_end_mark("payload")})
     return with_costly(marked, {"body": variants.whole_object("body", fields)})
+
+
+def when_unparsed() -> Column:
+    """The verdict on a document without a `body`, as a `when` that can be continued."""
+    why = F.when(variants.may_be_too_large("payload"), "too_large").otherwise("bad_json")
+    return F.when(F.isnull("body"), why)
+
+
+def exploded(parsed: DataFrame, items: str) -> DataFrame:
+    """Return a row per `item` and `position`, or one with the `reason` why a document has none.
+
+    The `EVIDENCE` holds the payload, so it is not copied to the rows of the items.
+    """
+    reason = F.nullif("verdict", F.lit("ok"))
+    evidence = F.when(reason.isNotNull(), F.col(EVIDENCE))
+    judged = parsed.withColumns({"reason": reason, EVIDENCE: evidence})
+    return judged.select("*", F.posexplode_outer(items).alias("position", "item"))

@@ -6,10 +6,13 @@ quarantines and audits it like any other bad document.
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
-from http.client import HTTPException
+from http.client import HTTPException, InvalidURL
+from itertools import batched
+from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
@@ -25,6 +28,14 @@ from dockwise.sources.forecasts import MEASURE_ARRAYS
 
 ship_with_tasks(__name__)
 
+# Other schemes must be asked for: with `file`, a feed list could land an executor's own files.
+WEB_SCHEMES = ("http", "https")
+
+# The statuses below 500 that may pass: request timeout, too early and too many requests.
+_PASSING_STATUSES = (408, 425, 429)
+
+_REQUESTS_AT_ONCE = 16
+
 
 def forecast_requests(
     cities: DataFrame, service_url: str, days: int = 3, zone: str = LOCAL_ZONE
@@ -42,22 +53,28 @@ def fetch(
     timeout_s: float = 20,
     retries: int = 3,
     pause_s: float = 10,
+    schemes: Collection[str] = WEB_SCHEMES,
 ) -> DataFrame:
     """Return a document for each request, which holds a `url` and the envelope's own columns.
 
     Every action on the result fetches again, so write it to a landing folder and read it from
     there. Landing ids count up from the current microsecond, which keeps later runs above earlier
-    ones without any shared counter.
+    ones without any shared counter. An address with none of the `schemes` lands without a payload.
     """
     first_id = time.time_ns() // 1000
     numbered = number_rows(requests, *requests.columns)
     download = partial(_download, timeout_s=timeout_s, retries=retries, pause_s=pause_s)
 
+    def answered(request: dict) -> dict:
+        is_allowed = (request["url"] or "").partition(":")[0].lower() in schemes
+        payload = download(request["url"]) if is_allowed else None
+        return request | {"payload": payload, "extracted_at": datetime.now(UTC)}
+
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for request in batch.to_dict("records"):
-                response = {"payload": download(request["url"]), "extracted_at": datetime.now(UTC)}
-                yield pd.DataFrame([request | response], columns=list(envelope))
+        waiting = (request for batch in batches for request in batch.to_dict("records"))
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            for group in batched(waiting, _REQUESTS_AT_ONCE):
+                yield pd.DataFrame(list(pool.map(answered, group)), columns=list(envelope))
 
     return (
         numbered.withColumn("landing_id", F.col("position") + first_id)
@@ -73,6 +90,14 @@ def _download(url: str, timeout_s: float, retries: int, pause_s: float) -> str |
         try:
             with urlopen(url, timeout=timeout_s) as response:
                 return response.read().decode(errors="replace")
-        except (OSError, HTTPException) as error:
+        except (OSError, HTTPException, ValueError) as error:
             logging.getLogger(__name__).warning("Attempt %d failed: %s", attempt + 1, error)
+            if _is_permanent(error):
+                break
     return None
+
+
+def _is_permanent(error: Exception) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code < 500 and error.code not in _PASSING_STATUSES
+    return isinstance(error, (InvalidURL, ValueError))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from dockwise.functions import variants
 from dockwise.functions.columns import aliased, any_null
-from dockwise.sources.documents import with_body
+from dockwise.schemas import EVIDENCE
+from dockwise.sources.documents import exploded, when_unparsed, with_body
 
 # The feed's names for its arrays: degrees Celsius, millimetres and weather code, by local time.
 MEASURE_ARRAYS = ("temperature_2m", "precipitation", "weather_code")
@@ -28,7 +29,7 @@ def parse_forecasts(documents: DataFrame) -> DataFrame:
     sizes = [F.array_size(array) for array in arrays]
     incomplete = any_null(arrays)
     verdict = (
-        F.when(F.isnull("body"), "bad_json")
+        when_unparsed()
         .when(incomplete, "missing_key")
         .when(F.least(*sizes) != F.greatest(*sizes), "uneven")
         .when(sizes[0] == 0, "empty")
@@ -54,8 +55,18 @@ def flat_hour(raw: Column) -> dict[str, Column]:
     }
 
 
-def forecast_records(parsed: DataFrame) -> DataFrame:
-    """Return one flat record per well-formed document and position in its arrays."""
-    return parsed.select("*", F.posexplode("hours").alias("position", "raw")).select(
-        "landing_id", "position", "city", *aliased(flat_hour(F.col("raw"))), "extracted_at"
+def forecast_records(documents: DataFrame) -> DataFrame:
+    """Return one flat record per document and position in its arrays.
+
+    A malformed document gives a single row, with the `reason` and its `EVIDENCE`.
+    """
+    hours = exploded(parse_forecasts(documents), "hours")
+    return hours.select(
+        "landing_id",
+        "position",
+        "city",
+        *aliased(flat_hour(F.col("item"))),
+        "extracted_at",
+        "reason",
+        EVIDENCE,
     )

@@ -11,6 +11,9 @@ from dockwise.schemas import Schema, ddl
 
 _DAMAGED_LINE = "_damaged_line"
 
+# A payload is one JSON string, which the reader would otherwise limit to 20 million characters.
+_ANY_LENGTH = 2**31 - 1
+
 
 def read_landing(spark: SparkSession, folder: str, envelope: Schema) -> DataFrame:
     """Read every landed document. A damaged line becomes the payload of an empty envelope."""
@@ -34,7 +37,10 @@ def land(documents: DataFrame, folder: str) -> None:
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, envelope: Schema) -> DataFrame:
     reader = reader.schema(ddl({**envelope, _DAMAGED_LINE: "string"})).options(
-        columnNameOfCorruptRecord=_DAMAGED_LINE, recursiveFileLookup=True, timeZone="UTC"
+        columnNameOfCorruptRecord=_DAMAGED_LINE,
+        maxStringLen=_ANY_LENGTH,
+        recursiveFileLookup=True,
+        timeZone="UTC",
     )
     try:
         lines = reader.json(folder)

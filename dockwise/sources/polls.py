@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from dockwise.functions import variants
 from dockwise.functions.columns import aliased, with_costly
-from dockwise.sources.documents import with_body
+from dockwise.schemas import EVIDENCE
+from dockwise.sources.documents import exploded, when_unparsed, with_body
 
 # The keys that are read. Every value is a variant because feeds change their types.
 _FIELDS = """network: struct<
@@ -26,7 +27,7 @@ def parse_polls(documents: DataFrame) -> DataFrame:
     """
     stations = F.col("body.network.stations")
     verdict = (
-        F.when(F.isnull("body"), "bad_json")
+        when_unparsed()
         .when(F.isnull(stations), "missing_key")
         .when(F.array_size(stations) == 0, "empty")
         .when(F.forall(stations, _is_complete), "ok")
@@ -64,15 +65,21 @@ def lacks_report_time(entry: Column) -> Column:
     return variants.is_blank(entry["extra"]["last_updated"])
 
 
-def poll_records(parsed: DataFrame) -> DataFrame:
-    """Return one flat record per well-formed document and position in its list of stations."""
-    return parsed.select("*", F.posexplode("stations").alias("position", "entry")).select(
+def poll_records(documents: DataFrame) -> DataFrame:
+    """Return one flat record per document and position in its list.
+
+    A malformed document gives a single row, with the `reason` and its `EVIDENCE`.
+    """
+    entries = exploded(parse_polls(documents), "stations")
+    return entries.select(
         "landing_id",
         "position",
         "network",
         "city",
-        *aliased(flat_station(F.col("entry"))),
+        *aliased(flat_station(F.col("item"))),
         F.col("extracted_at").alias("snapshot_at"),
+        "reason",
+        EVIDENCE,
     )
 
 

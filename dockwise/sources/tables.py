@@ -1,24 +1,63 @@
 """Reading tables by name from a data folder."""
 
+import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise import schemas
 from dockwise.config import DEFAULT_CITIES
 from dockwise.errors import NotLoadedError
 from dockwise.runtime import spread
+from dockwise.session import prepare_session
 from dockwise.warehouse.catalog import SPECS, Warehouse
 from dockwise.warehouse.files import Folder
 
+logger = logging.getLogger(__name__)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; see `read_tables`."""
-    return read_tables(spark, data_dir, name)[0]
+# Settings that give every read of a session its first and its last day, as ISO dates.
+_SINCE, _UNTIL = "spark.dockwise.since", "spark.dockwise.until"
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read tables with their declared columns, from `<name>.parquet` or from a warehouse."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, since: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Read one table; see `read_tables`."""
+    return read_tables(spark, data_dir, name, since=since, until=until)[0]
+
+
+def read_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *names: str,
+    since: str | None = None,
+    until: str | None = None,
+) -> list[DataFrame]:
+    """Read tables with their declared columns, from `<name>.parquet` or from a warehouse.
+
+    Of the two histories and the archive, only the days from `since` to `until` are read. In a
+    warehouse the other days' files are not even listed.
+    """
+    prepare_session(spark)
     folder = Folder(spark, data_dir)
-    return [_read(spark, folder, name) for name in names]
+    since, until = since or spark.conf.get(_SINCE, None), until or spark.conf.get(_UNTIL, None)
+    period = (since or "0001-01-01", until or "9999-12-31") if since or until else None
+    return [_read(spark, folder, name, period) for name in names]
+
+
+@contextmanager
+def only_days(spark: SparkSession, since: str | None, until: str | None) -> Iterator[None]:
+    """Limit every `read_tables` of the session inside the block, as for a named query."""
+    limits = {key: day for key, day in ((_SINCE, since), (_UNTIL, until)) if day}
+    for key, day in limits.items():
+        spark.conf.set(key, day)
+    try:
+        yield
+    finally:
+        for key in limits:
+            spark.conf.unset(key)
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,13 +65,19 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def _read(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
-    schema = schemas.BY_NAME[name]
+def _read(
+    spark: SparkSession, folder: Folder, name: str, period: tuple[str, str] | None
+) -> DataFrame:
+    schema, spec = schemas.BY_NAME[name], SPECS.get(name)
+    is_limited = period and spec and spec.dated_by
     if folder.has(f"{name}.parquet"):
-        return spark.read.schema(schemas.ddl(schema)).parquet(f"{folder.path}/{name}.parquet")
-    if name in SPECS:
-        return Warehouse(spark, folder.path)[SPECS[name]].read().select(*schema)
-    raise NotLoadedError(name, folder.path)
+        rows = spark.read.schema(schemas.ddl(schema)).parquet(f"{folder.path}/{name}.parquet")
+        return rows.where(spec.day().between(*period)) if is_limited else rows
+    if not spec:
+        raise NotLoadedError(name, folder.path)
+    table = Warehouse(spark, folder.path)[spec]
+    days = [day for day in table.days() if period[0] <= day <= period[1]] if is_limited else None
+    return table.read(days).select(*schema)
 
 
 def read_files(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
@@ -52,6 +97,7 @@ def read_cities(spark: SparkSession, path: str | None) -> DataFrame:
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """Copy stored tables into a new warehouse, where a job can run without changing them."""
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.import_tables(**dict(zip(names, read_tables(spark, data_dir, *names), strict=True)))
+    warehouse, started = Warehouse.in_scratch(spark), time.perf_counter()
+    warehouse.copy_in(**dict(zip(names, read_tables(spark, data_dir, *names), strict=True)))
+    logger.info("Copying the stored tables for the trial took %.1f s.", time.perf_counter() - started)
     return warehouse

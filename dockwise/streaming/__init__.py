@@ -1,6 +1,7 @@
 """Incremental jobs on Structured Streaming.
 
-None sets a watermark, because late rows must still count. State that stays small lives in Spark's
-state store. State that grows with the input lives in a table split by day, of which a batch reads
-only its own days. Every batch can be applied twice without effect, so restarts are safe.
+None sets a watermark, because late rows must still count, and none keeps state on the executors.
+What a stream must remember lives in a table. If that grows with the history it is split by day, and
+a batch reads only its own days. Every batch can be applied twice without effect, so restarts are
+safe.
 """

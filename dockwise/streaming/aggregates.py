@@ -1,5 +1,6 @@
 """Tables of figures that are kept current from streams of readings and records."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 
@@ -8,23 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
-from dockwise.analytics.marts import daily_demand, newest_readings, staged_readings
+from dockwise.analytics.marts import daily_demand
 from dockwise.analytics.weather import in_city_hours
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.functions import clock
-from dockwise.functions.availability import in_service, no_bikes, no_docks
-from dockwise.functions.columns import aliased
+from dockwise.functions.availability import in_service, is_negative, no_bikes, no_docks
 from dockwise.operators.dedup import keep_last
-from dockwise.operators.groups import join_totals
-from dockwise.plans.marts import CITY_DAILY_DEMAND, STATION_LATEST_STATUS
-from dockwise.quality.gates import poll_verdicts
+from dockwise.plans.marts import CITY_DAILY_DEMAND, STATION_LATEST_STATUS, update_latest_status
+from dockwise.quality.gates import broken_gate
 from dockwise.runtime import cached
-from dockwise.streaming.runner import start
-from dockwise.transforms.stations import POLL_KEY, typed_readings, unusable_readings
-from dockwise.transforms.weather import HOUR_KEY, typed_forecasts, unreadable_forecasts
+from dockwise.sources.tables import read_table
+from dockwise.streaming.runner import includes_batch, start
+from dockwise.transforms.stations import POLL_KEY, judged_readings
+from dockwise.transforms.weather import HOUR_KEY, judged_forecasts
 from dockwise.warehouse.catalog import Warehouse
 from dockwise.warehouse.quarantine import Quarantine
-from dockwise.warehouse.table import TableSpec
+from dockwise.warehouse.table import Days, Table, TableSpec, iso_days
 
 NETWORK_HOURLY = TableSpec(
     "network_hourly",
@@ -36,6 +36,8 @@ NETWORK_HOURLY = TableSpec(
         "empty_readings": "bigint",
         "full_readings": "bigint",
         "unavailable_readings": "bigint",
+        "total_bikes": "bigint",
+        "batch_id": "bigint",
     },
     key=("network", "window_start"),
     dated_by="window_start",
@@ -64,12 +66,13 @@ WINNING_FORECASTS = TableSpec(
     dated_by="observed_at",
     nullable=("temperature_c", "precipitation_mm", "weather_code"),
 )
-POLL_RECORDS = TableSpec(
-    "poll_records",
-    {**schemas.STATION_STATUS, "ingest_seq": "bigint"},
-    key=("snapshot_at", "ingest_seq"),
+# The ids that each poll has listed so far, and the batch that first brought each.
+POLLED_STATIONS = TableSpec(
+    "polled_stations",
+    {"network": "string", "snapshot_at": "timestamp", "station_id": "string", "batch_id": "bigint"},
+    key=(*POLL_KEY, "station_id"),
     dated_by="snapshot_at",
-    nullable=("station_id", "source_updated_at"),
+    nullable=("station_id",),
 )
 POLL_VERDICTS = TableSpec(
     "poll_verdicts",
@@ -80,95 +83,80 @@ POLL_VERDICTS = TableSpec(
         "negative_rows": "bigint",
         "duplicate_rows": "bigint",
         "verdict": "string",
+        "newest_source_at": "timestamp",
+        "batch_id": "bigint",
     },
     key=POLL_KEY,
     dated_by="snapshot_at",
+    nullable=("newest_source_at",),
 )
 
 
 def start_latest_status(
-    warehouse: Warehouse, readings: DataFrame, stations: DataFrame, every: timedelta | None = None
+    warehouse: Warehouse, readings: DataFrame, lookup_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the latest status mart current. The state is one reading per station."""
-    mart = warehouse[STATION_LATEST_STATUS]
+    """Keep the latest status mart current. Each batch reads `stations` anew from `lookup_dir`.
+
+    The newest reading of an unknown id is kept too, and shows once its station is known.
+    """
 
-    def apply(newest: DataFrame, _batch_id: int) -> None:
-        mart.upsert(staged_readings(newest, stations), version="snapshot_at")
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        update_latest_status(warehouse, batch, read_table(warehouse.spark, lookup_dir, "stations"))
 
-    return start(newest_readings(readings), mart, apply, every, "update")
+    return start(readings, warehouse[STATION_LATEST_STATUS], apply, every)
 
 
 def start_network_hourly(
     warehouse: Warehouse, readings: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each network's figures per UTC hour current. The state is one row of sums for each."""
+    """Keep each network's figures per UTC hour current, by adding each batch's sums to them."""
     table = warehouse[NETWORK_HOURLY]
-    figures = readings.groupBy("network", clock.utc_hour("snapshot_at").alias("window_start")).agg(
-        F.count("*").alias("readings"),
-        F.avg("available_bikes").alias("avg_bikes"),
-        F.count_if(no_bikes()).alias("empty_readings"),
-        F.count_if(no_docks()).alias("full_readings"),
-        F.count_if(~in_service()).alias("unavailable_readings"),
-    )
 
-    def apply(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("network", clock.utc_hour("snapshot_at").alias("window_start")).agg(
+            F.count("*").alias("readings"),
+            F.sum("available_bikes").alias("total_bikes"),
+            F.count_if(no_bikes()).alias("empty_readings"),
+            F.count_if(no_docks()).alias("full_readings"),
+            F.count_if(~in_service()).alias("unavailable_readings"),
+        )
+        with cached(sums):
+            _add_batch(table, sums, table.days_of(sums), batch_id, _with_mean_bikes)
 
-    return start(figures, table, apply, every, "update")
+    return start(readings, table, apply, every)
 
 
 def start_weather_availability(
-    warehouse: Warehouse,
-    readings: DataFrame,
-    stations: DataFrame,
-    weather: DataFrame,
-    every: timedelta | None = None,
+    warehouse: Warehouse, readings: DataFrame, lookup_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep availability per city, local day and kind of weather current.
 
-    A batch is summed per city-hour before it meets the forecast, and then added to the table. Each
-    row names the last batch that it includes, so a batch that is run again adds nothing.
+    Each batch reads `stations` and its own days of `weather_hours` anew from `lookup_dir`, and is
+    summed per city-hour before it meets the forecast. Readings of unknown ids are quarantined.
     """
-    table = warehouse[WEATHER_AVAILABILITY]
+    spark, table = warehouse.spark, warehouse[WEATHER_AVAILABILITY]
+    rain, date = F.col("precipitation_mm"), F.to_date("observed_at").alias("local_date")
+    kind = F.when(rain > 0, "rainy").when(rain <= 0, "dry").otherwise("unknown")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(_weather_totals(batch, stations, weather)) as additions:
-            days = table.days_of(additions)
-            stored = table.read(days)
-            if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
-                return
-            sums = (F.sum(name).alias(name) for name in additions.drop(*table.spec.key).columns)
-            totals = (
-                stored.select(*additions.columns)
-                .union(additions)
-                .groupBy(*table.spec.key)
-                .agg(*sums)
-                .withColumn("avg_bikes", F.col("total_bikes") / F.col("readings"))
-            )
-            table.overwrite(totals.withColumn("batch_id", F.lit(batch_id)), days)
+        stations = read_table(spark, lookup_dir, "stations")
+        unknown = batch.join(stations, "station_id", "left_anti")
+        Quarantine(warehouse).take(table.spec.name, unknown.withColumn("reason", F.lit("orphan")))
+        sums = in_city_hours(batch, stations).groupBy(*HOUR_KEY, date).agg(
+            F.count("*").alias("readings"),
+            F.count_if(no_bikes()).alias("empty_readings"),
+            F.sum("available_bikes").alias("total_bikes"),
+        )
+        with cached(sums):
+            if days := table.days_of(sums):
+                weather = read_table(spark, lookup_dir, "weather_hours", days[0], days[-1])
+                matched = sums.join(weather.select(*HOUR_KEY, rain), list(HOUR_KEY), "left")
+                by_kind = matched.withColumn("weather", kind).drop("observed_at", rain)
+                _add_batch(table, by_kind, days, batch_id, _with_mean_bikes)
 
     return start(readings, table, apply, every)
 
 
-def _weather_totals(readings: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Return the sums of each city-hour under its local date and kind of weather."""
-    rain = F.col("precipitation_mm")
-    kind = F.when(rain > 0, "rainy").when(rain <= 0, "dry").otherwise("unknown")
-    sums = {
-        "readings": F.count("*"),
-        "empty_readings": F.count_if(no_bikes()),
-        "total_bikes": F.sum("available_bikes"),
-    }
-    return (
-        in_city_hours(readings, stations)
-        .groupBy(*HOUR_KEY)
-        .agg(*aliased(sums))
-        .join(weather, list(HOUR_KEY), "left")
-        .select("city", F.to_date("observed_at").alias("local_date"), kind.alias("weather"), *sums)
-    )
-
-
 def start_daily_demand(
     warehouse: Warehouse, records: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
@@ -180,9 +168,9 @@ def start_daily_demand(
     winners, mart = warehouse[WINNING_FORECASTS], warehouse[LIVE_DAILY_DEMAND]
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        Quarantine(warehouse).take("weather_records", unreadable_forecasts(batch))
-        with cached(keep_last(typed_forecasts(batch), HOUR_KEY, "ingest_seq")) as revisions:
-            days = winners.days_of(revisions)
+        with Quarantine(warehouse).sifting("weather_records", batch, judged_forecasts) as typed:
+            days = winners.days_of(typed)
+            revisions = keep_last(typed, HOUR_KEY, "ingest_seq")
             winners.upsert(revisions, version="ingest_seq", days=days)
         mart.overwrite(daily_demand(winners.read(days).where("precipitation_mm IS NOT NULL")), days)
 
@@ -195,16 +183,75 @@ def start_poll_gates(
     limits: GateLimits = DEFAULT_LIMITS,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep verdicts current, judging each poll that a batch adds to on all its records so far."""
-    received, verdicts = warehouse[POLL_RECORDS], warehouse[POLL_VERDICTS]
+    """Keep verdicts current from counters per poll, to which each batch adds.
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        Quarantine(warehouse).take("station_records", unusable_readings(batch))
-        with cached(typed_readings(batch).select(*POLL_RECORDS.schema)) as readings:
-            days = received.days_of(readings)
-            received.insert_new(readings, days)
-            touched = readings.select(*POLL_KEY).distinct()
-            whole_polls = join_totals(received.read(days), touched, POLL_KEY, "left_semi")
-            verdicts.upsert(poll_verdicts(whole_polls, limits), days=days)
+    The ids listed so far are looked up only if a batch adds to a poll that an earlier one began.
+    """
+    listed, verdicts = warehouse[POLLED_STATIONS], warehouse[POLL_VERDICTS]
+    listed.create()
+
+    def with_verdict(totals: DataFrame) -> DataFrame:
+        age = clock.minutes_between("newest_source_at", "snapshot_at")
+        aged = totals.withColumn("age_minutes", age)
+        return aged.withColumn("verdict", broken_gate(limits).otherwise("ok"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with Quarantine(warehouse).sifting("station_records", batch, judged_readings) as readings:
+            days = verdicts.days_of(readings)
+            per_id = _with_first_listing(readings, verdicts.read(days), listed, batch_id)
+            with cached(per_id):
+                # If the batch fails after this and is run again, an id may be stored twice.
+                firsts = per_id.where("is_first").withColumn("batch_id", F.lit(batch_id))
+                listed.prepare_append(lambda _stored: firsts, days=()).publish()
+                counters = per_id.groupBy(*POLL_KEY).agg(
+                    F.sum("rows").alias("row_count"),
+                    F.sum("negative_rows").alias("negative_rows"),
+                    (F.sum("rows") - F.count_if("is_first")).alias("duplicate_rows"),
+                    F.max("newest_source_at").alias("newest_source_at"),
+                )
+                _add_batch(verdicts, counters, days, batch_id, with_verdict)
 
     return start(records, verdicts, apply, every)
+
+
+def _with_first_listing(
+    readings: DataFrame, known_polls: DataFrame, listed: Table, batch_id: int
+) -> DataFrame:
+    """Return the figures of each id in each poll, and whether this batch `is_first` to list it."""
+    key = POLLED_STATIONS.key
+    per_id = readings.groupBy(*key).agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_negative()).alias("negative_rows"),
+        F.max("source_updated_at").alias("newest_source_at"),
+    )
+    begun = known_polls.join(readings.select(*POLL_KEY).distinct(), list(POLL_KEY), "left_semi")
+    days, oldest = begun.agg(iso_days(listed.spec.day()), F.min(F.unix_micros("snapshot_at"))).first()
+    since = F.col("snapshot_at") >= F.timestamp_micros(F.lit(oldest or 0))
+    earlier = listed.read(days).where(since & (F.col("batch_id") < batch_id))
+    entries = earlier.select(F.struct(*key).alias("entry")).distinct()
+    matched = per_id.join(entries, F.struct(*key) == F.col("entry"), "left")
+    return matched.withColumn("is_first", F.isnull("entry")).drop("entry")
+
+
+def _add_batch(
+    table: Table,
+    additions: DataFrame,
+    days: Days,
+    batch_id: int,
+    finish: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Add a batch's sums to those of its days; of times, the latest stays.
+
+    Each row names the last batch that it includes, so a batch that is run again adds nothing.
+    """
+    stored, key = table.read(days), table.spec.key
+    if includes_batch(stored, batch_id):
+        return
+    figures = additions.drop(*key).dtypes
+    merged = ((F.max if kind == "timestamp" else F.sum)(name).alias(name) for name, kind in figures)
+    totals = stored.select(*additions.columns).union(additions).groupBy(*key).agg(*merged)
+    table.overwrite(finish(totals).withColumn("batch_id", F.lit(batch_id)), days)
+
+
+def _with_mean_bikes(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_bikes", F.col("total_bikes") / F.col("readings"))

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwise.functions.availability import no_bikes
 from dockwise.functions.columns import at_most
-from dockwise.operators.sequences import runs, with_next
+from dockwise.operators.sequences import runs
 from dockwise.runtime import cached
-from dockwise.streaming.runner import start
+from dockwise.streaming.runner import includes_batch, start
 from dockwise.warehouse.catalog import Warehouse
+from dockwise.warehouse.quarantine import Quarantine
 from dockwise.warehouse.table import TableSpec
 
 EMPTY_ALERTS = TableSpec(
@@ -38,6 +39,7 @@ OPEN_RUNS = TableSpec(
         "last_at": "timestamp",
         "empty_readings": "bigint",
         "alert_at": "timestamp",
+        "batch_id": "bigint",
     },
     key=("station_id",),
     nullable=("alert_at",),
@@ -51,43 +53,49 @@ def start_empty_alerts(
 ) -> StreamingQuery:
     """Alert at a station's `min_readings`th empty reading in a row.
 
-    A station's readings must come in time order from batch to batch; one that is no newer than
-    what has been seen is taken for a repeat.
+    A station's readings must come in time order from batch to batch. One that is no newer than what
+    has been seen cannot change an alert any more, and is quarantined as 'late'.
     """
     alerts, memory = warehouse[EMPTY_ALERTS], warehouse[OPEN_RUNS]
     memory.create()
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        open_runs = memory.read()
+        if includes_batch(open_runs, batch_id):
+            return
+        seen_until = batch.join(open_runs.select(*_STATION, "last_at"), _STATION, "left")
+        reason = F.when(F.col("snapshot_at") <= F.col("last_at"), "late").alias("reason")
         with (
-            cached(_continued(batch, memory.read())) as sequence,
-            cached(_spells(sequence, min_readings)) as spells,
+            cached(seen_until.select(*batch.columns, reason)) as judged,
+            cached(_spells(_continued(judged, open_runs), min_readings)) as spells,
         ):
+            Quarantine(warehouse).take(EMPTY_ALERTS.name, judged)
             raised = spells.where("alert_at IS NOT NULL").withColumnsRenamed(
                 {"first_at": "empty_since", "next_at": "cleared_at"}
             )
-            # Alerts go first: once the memory has moved on, a repeated batch is passed over.
+            # The memory goes last: once it has moved on, a repeated batch is passed over.
             alerts.upsert(raised)
-            memory.upsert(spells.where("next_at IS NULL"))
+            memory.upsert(spells.where("next_at IS NULL").withColumn("batch_id", F.lit(batch_id)))
 
     return start(readings, alerts, apply, every)
 
 
-def _continued(batch: DataFrame, memory: DataFrame) -> DataFrame:
-    """Return the batch's unseen readings behind stand-ins for their stations' open runs.
+def _continued(judged: DataFrame, memory: DataFrame) -> DataFrame:
+    """Return the batch's timely readings behind stand-ins for their stations' open runs.
 
     Only a run's first time and its alert time matter, so the others are a microsecond apart.
     """
-    unseen = batch.join(memory, _STATION, "left").where("last_at IS NULL OR snapshot_at > last_at")
+    timely = judged.where("reason IS NULL")
     number, length = F.col("number"), F.col("empty_readings")
     filler = F.timestamp_micros(F.unix_micros("first_at") + number - 1)
     time = F.coalesce(F.when(number == length, F.col("alert_at")), filler)
     stand_ins = (
         memory.where(length > 0)
-        .join(unseen.select(*_STATION).distinct(), _STATION, "left_semi")
+        .join(timely.select(*_STATION).distinct(), _STATION, "left_semi")
         .withColumn("number", F.explode(F.sequence(F.lit(1), length)))
         .select(*_STATION, time, F.lit(True))
     )
-    readings = unseen.select(*_STATION, "snapshot_at", no_bikes())
+    readings = timely.select(*_STATION, "snapshot_at", no_bikes())
     return readings.union(stand_ins).toDF(*_STATION, "at", "is_empty")
 
 
@@ -95,15 +103,10 @@ def _spells(sequence: DataFrame, min_readings: int) -> DataFrame:
     """Return the runs that alert and each station's newest run, counted up to `min_readings`."""
     is_empty = F.col("value")
     alerts = is_empty & (F.col("length") >= min_readings)
-    later = with_next(sequence.where("is_empty"), _STATION, "at", offset=min_readings - 1)
-    due = later.select(*_STATION, "at", "next_at").toDF(*_STATION, "first_at", "due_at")
-    return (
-        runs(sequence, _STATION, "at", "is_empty", keep=alerts | F.isnull("next_at"))
-        .join(due, [*_STATION, "first_at"], "left")
-        .withColumns(
-            {
-                "alert_at": F.when(alerts, F.col("due_at")),
-                "empty_readings": F.when(is_empty, at_most("length", min_readings)).otherwise(0),
-            }
-        )
+    wanted = alerts | F.isnull("next_at")
+    return runs(sequence, _STATION, "at", "is_empty", wanted, first_times=min_readings).withColumns(
+        {
+            "alert_at": F.when(alerts, F.get("first_times", min_readings - 1)),
+            "empty_readings": F.when(is_empty, at_most("length", min_readings)).otherwise(0),
+        }
     )

@@ -12,24 +12,27 @@ from dockwise.warehouse.table import TableSpec
 
 @dataclass(frozen=True)
 class StreamJob:
-    """`start` takes a warehouse, a stream of rows like the table it `reads`, and static tables."""
+    """`start` takes a warehouse and a stream of rows like the table that it `reads`.
+
+    One that `looks_up` stations or forecasts also takes the folder where those are kept.
+    """
 
     keeps: TableSpec
     start: Callable[..., StreamingQuery]
     reads: str
-    static_tables: tuple[str, ...] = ()
+    looks_up: bool = False
 
 
 _JOBS = (
     StreamJob(
-        STATION_LATEST_STATUS, aggregates.start_latest_status, "station_status", ("stations",)
+        STATION_LATEST_STATUS, aggregates.start_latest_status, "station_status", looks_up=True
     ),
     StreamJob(aggregates.NETWORK_HOURLY, aggregates.start_network_hourly, "station_status"),
     StreamJob(
         aggregates.WEATHER_AVAILABILITY,
         aggregates.start_weather_availability,
         "station_status",
-        ("stations", "weather_hours"),
+        looks_up=True,
     ),
     StreamJob(alerts.EMPTY_ALERTS, alerts.start_empty_alerts, "station_status"),
     StreamJob(aggregates.LIVE_DAILY_DEMAND, aggregates.start_daily_demand, "weather_records"),

@@ -1,27 +1,35 @@
-"""The two loads, applied to documents as they land. A bad document never blocks the stream."""
+"""The two loads, applied only to the documents that have landed since they last ran."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dockwise import schemas
 from dockwise.config import DEFAULT_LIMITS, GateLimits
-from dockwise.plans.station_load import StationLoad
-from dockwise.plans.weather_load import WeatherLoad
+from dockwise.errors import DockwiseError
+from dockwise.plans.etl import RunReport
+from dockwise.plans.reports import Report
+from dockwise.plans.station_load import StationLoad, StationReport
+from dockwise.plans.weather_load import WeatherLoad, WeatherReport
+from dockwise.sources.landing import watch_landing
 from dockwise.streaming.runner import start
 from dockwise.warehouse.catalog import STATION_STATUS, WEATHER_HOURS, Warehouse
+from dockwise.warehouse.table import Table
 
 
 def start_weather_load(
-    warehouse: Warehouse, documents: DataFrame, cities: DataFrame, every: timedelta | None = None
+    warehouse: Warehouse,
+    documents: DataFrame,
+    cities: DataFrame,
+    every: timedelta | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
-    """Keep the weather table current, quarantining rejected forecasts."""
-
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        with WeatherLoad(warehouse, batch, cities) as load:
-            load.run()
-
-    return start(documents, warehouse[WEATHER_HOURS], apply, every)
+    """Keep the weather table current. Unless `strict`, a bad forecast never blocks the stream."""
+    load = _weather_loader(warehouse, cities, strict)
+    return start(documents, warehouse[WEATHER_HOURS], lambda batch, _: load(batch), every)
 
 
 def start_station_load(
@@ -30,11 +38,74 @@ def start_station_load(
     limits: GateLimits = DEFAULT_LIMITS,
     run_time: datetime | None = None,
     every: timedelta | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Gate, archive, load and audit polls. Without a `run_time`, each batch reads the clock."""
+    load = _station_loader(warehouse, run_time, limits, strict)
+    return start(documents, warehouse[STATION_STATUS], lambda batch, _: load(batch), every)
+
+
+def run_incremental(
+    warehouse: Warehouse,
+    weather_landing: str,
+    station_landing: str,
+    cities: DataFrame,
+    run_time: datetime | None = None,
+    limits: GateLimits = DEFAULT_LIMITS,
+    strict: bool = False,
+    max_files: int | None = None,
+) -> RunReport:
+    """Load the files that no earlier run has taken, the weather first, and report on just those.
+
+    Landed files stay in place and are not read again. Having nothing new is no error. A batch that
+    fails is offered again to the next run.
+    """
+    spark = warehouse.spark
+    warehouse.create()
+    forecasts = watch_landing(spark, weather_landing, schemas.WEATHER_FEEDS, max_files)
+    load_forecasts = _weather_loader(warehouse, cities, strict)
+    weather = sum(_drain(forecasts, warehouse[WEATHER_HOURS], load_forecasts), WeatherReport())
+    polls = watch_landing(spark, station_landing, schemas.STATION_FEEDS, max_files)
+    load_polls = _station_loader(warehouse, run_time, limits, strict)
+    stations = sum(_drain(polls, warehouse[STATION_STATUS], load_polls), StationReport())
+    return RunReport(weather, stations)
+
+
+def _weather_loader(
+    warehouse: Warehouse, cities: DataFrame, strict: bool
+) -> Callable[[DataFrame], WeatherReport]:
+    def load(batch: DataFrame) -> WeatherReport:
+        with WeatherLoad(warehouse, batch, cities) as loading:
+            return loading.run(strict)
+
+    return load
+
+
+def _station_loader(
+    warehouse: Warehouse, run_time: datetime | None, limits: GateLimits, strict: bool
+) -> Callable[[DataFrame], StationReport]:
+    def load(batch: DataFrame) -> StationReport:
+        with StationLoad(warehouse, batch, run_time, limits) as loading:
+            return loading.run(strict, allow_empty=True)
+
+    return load
+
+
+def _drain(documents: DataFrame, table: Table, load: Callable[[DataFrame], Report]) -> list[Report]:
+    """Load what is there and return each batch's report. A load's own error is raised as it is."""
+    reports, errors = [], []
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with StationLoad(warehouse, batch, run_time, limits) as load:
-            load.run(allow_empty=True)
+        try:
+            reports.append(load(batch))
+        except DockwiseError as error:
+            errors.append(error)
+            raise
 
-    return start(documents, warehouse[STATION_STATUS], apply, every)
+    try:
+        start(documents, table, apply).awaitTermination()
+    except StreamingQueryException:
+        if errors:
+            raise errors[0] from None
+        raise
+    return reports

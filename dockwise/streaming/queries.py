@@ -5,8 +5,8 @@ returns the table that the stream has maintained in a new warehouse.
 """
 
 from collections.abc import Callable
-from datetime import datetime
-from functools import partial
+from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
 from dockwise.config import DEFAULT_LIMITS, GateLimits
+from dockwise.functions import clock
+from dockwise.plans.etl import stored_tables, table_report
 from dockwise.plans.marts import STATION_LATEST_STATUS
 from dockwise.plans.queries import TRIAL_RUN_TIME
+from dockwise.quality.gates import VERDICT_COLUMNS
 from dockwise.runtime import scratch_folder
 from dockwise.sources.landing import land, watch_landing
-from dockwise.sources.tables import read_table, read_tables, trial_warehouse
+from dockwise.sources.tables import read_table, trial_warehouse
 from dockwise.streaming import aggregates, alerts, loads
 from dockwise.streaming.runner import backfill, watch_rows
 from dockwise.transforms.stations import READING_COLUMNS
 from dockwise.transforms.weather import HOUR_COLUMNS
-from dockwise.warehouse.catalog import STATION_STATUS, STATION_TABLES, WEATHER_HOURS, Warehouse
+from dockwise.warehouse.catalog import (
+    STATION_STATUS,
+    STATION_TABLES,
+    STATIONS,
+    STORED_TABLES,
+    WEATHER_HOURS,
+    Warehouse,
+)
+
+FIRST_RUN_TIME = datetime(2025, 10, 29, tzinfo=UTC)
 
 _Starter = Callable[[DataFrame], StreamingQuery]
 
@@ -48,6 +60,51 @@ def _stream_rows(spark: SparkSession, data_dir: str, table: str, start: _Starter
     )
 
 
+def _landed_by(documents: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """Split a feed at its first landing that was fetched at or after the moment."""
+    later = documents.where(F.col("extracted_at") >= clock.instant_of(moment))
+    first_later = later.agg(F.min("landing_id")).first()[0]
+    is_later = (F.col("landing_id") >= first_later).eqNullSafe(True)
+    return documents.where(~is_later), documents.where(is_later)
+
+
+def etl_incremental(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_RUN_TIME
+) -> DataFrame:
+    """Three daily runs of the whole load, each taking and reporting only what has newly landed.
+
+    The first finds what had landed by its time, the second all the rest, and the third nothing.
+    `rows_stamped` counts the stations whose final `updated_at` is that run's time.
+    """
+    warehouse = trial_warehouse(spark, data_dir, *STORED_TABLES)
+    cities = read_table(spark, data_dir, "cities")
+    deliveries = {
+        scratch_folder(spark, feed): _landed_by(read_table(spark, data_dir, feed), first_run)
+        for feed in ("weather_feeds", "station_feeds")
+    }
+    times, reports = [first_run + days * clock.DAY for days in range(3)], []
+    for number, run_time in enumerate(times):
+        for folder, parts in deliveries.items():
+            if number < len(parts):
+                land(parts[number], folder)
+        before = stored_tables(warehouse)
+        run = loads.run_incremental(warehouse, *deliveries, cities, run_time)
+        reports.append(table_report(run, before, stored_tables(warehouse)))
+
+    stamps = (F.count_if(F.col("updated_at") == clock.instant_of(time)) for time in times)
+    stamped = warehouse[STATIONS].read().agg(*stamps).first()
+    is_dimension = F.col("table_name") == STATIONS.name
+    numbered = (
+        report.select(
+            F.lit(number + 1).alias("run_number"),
+            "*",
+            F.when(is_dimension, stamped[number]).cast("bigint").alias("rows_stamped"),
+        )
+        for number, report in enumerate(reports)
+    )
+    return reduce(DataFrame.union, numbered)
+
+
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather table, kept current as forecast documents land."""
     warehouse = trial_warehouse(spark, data_dir, "weather_hours")
@@ -75,8 +132,8 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A late reading never replaces a newer one.
     """
-    warehouse, stations = Warehouse.in_scratch(spark), read_table(spark, data_dir, "stations")
-    start = partial(aggregates.start_latest_status, warehouse, stations=stations)
+    warehouse = Warehouse.in_scratch(spark)
+    start = partial(aggregates.start_latest_status, warehouse, lookup_dir=data_dir)
     _stream_rows(spark, data_dir, "station_status", start)
     return warehouse[STATION_LATEST_STATUS].read()
 
@@ -86,16 +143,13 @@ def stream_network_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark)
     start = partial(aggregates.start_network_hourly, warehouse)
     _stream_rows(spark, data_dir, "station_status", start)
-    return warehouse[aggregates.NETWORK_HOURLY].read()
+    return warehouse[aggregates.NETWORK_HOURLY].read().drop("total_bikes", "batch_id")
 
 
 def stream_weather_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily availability per city and kind of weather, kept current as readings arrive."""
     warehouse = Warehouse.in_scratch(spark)
-    stations, weather = read_tables(spark, data_dir, "stations", "weather_hours")
-    start = partial(
-        aggregates.start_weather_availability, warehouse, stations=stations, weather=weather
-    )
+    start = partial(aggregates.start_weather_availability, warehouse, lookup_dir=data_dir)
     _stream_rows(spark, data_dir, "station_status", start)
     return warehouse[aggregates.WEATHER_AVAILABILITY].read().drop("total_bikes", "batch_id")
 
@@ -132,4 +186,4 @@ def stream_poll_gates(
     warehouse = Warehouse.in_scratch(spark)
     start = partial(aggregates.start_poll_gates, warehouse, limits=GateLimits(min_stations))
     _stream_rows(spark, data_dir, "station_records", start)
-    return warehouse[aggregates.POLL_VERDICTS].read()
+    return warehouse[aggregates.POLL_VERDICTS].read().select(*VERDICT_COLUMNS)

@@ -27,23 +27,24 @@ def start(
     table: Table,
     apply: Callable[[DataFrame, int], None],
     every: timedelta | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Apply each batch to the table that the stream maintains; its progress is kept beside it.
 
     The stream looks for new files `every` so often, or else stops when it has read what is there.
     """
     table.create()
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{table.root}/{table.spec.name}/_stream")
-        .foreachBatch(apply)
-    )
+    progress = f"{table.root}/{table.spec.name}/_stream"
+    writer = stream.writeStream.option("checkpointLocation", progress).foreachBatch(apply)
     if every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{round(every.total_seconds())} seconds").start()
 
 
+def includes_batch(stored: DataFrame, batch_id: int) -> bool:
+    """Tell from the rows' `batch_id` whether Spark is delivering a batch again after a failure."""
+    return not stored.where(F.col("batch_id") >= batch_id).isEmpty()
+
+
 def backfill(
     rows: DataFrame,
     order: Column,

@@ -45,8 +45,7 @@ def with_availability(readings: DataFrame) -> DataFrame:
 
 def timed_records(records: DataFrame) -> DataFrame:
     """Return the records whose poll time can be read, with only that time typed."""
-    timed = with_costly(records, {"snapshot_at": parsing.instant("snapshot_at")})
-    return timed.where("snapshot_at IS NOT NULL")
+    return _with_poll_time(records).where("snapshot_at IS NOT NULL")
 
 
 def typed_readings(records: DataFrame) -> DataFrame:
@@ -54,12 +53,16 @@ def typed_readings(records: DataFrame) -> DataFrame:
     return timed_records(records).withColumns(typed_values())
 
 
-def unusable_readings(records: DataFrame, need_id: bool = False) -> DataFrame:
-    """Return the records without a readable poll time, or a needed id, with a `reason`."""
-    reason = F.when(parsing.instant("snapshot_at").isNull(), "bad_snapshot_at")
+def judged_readings(records: DataFrame, need_id: bool = False) -> DataFrame:
+    """Type all records. Those without a readable poll time, or a needed id, get a `reason`."""
+    reason = F.when(F.isnull("snapshot_at"), "bad_snapshot_at")
     if need_id:
         reason = reason.when(F.isnull("station_id"), "no_station_id")
-    return records.withColumn("reason", reason).where("reason IS NOT NULL")
+    return _with_poll_time(records).withColumns(typed_values() | {"reason": reason})
+
+
+def _with_poll_time(records: DataFrame) -> DataFrame:
+    return with_costly(records, {"snapshot_at": parsing.instant("snapshot_at")})
 
 
 def first_attributes(records: DataFrame) -> DataFrame:

@@ -34,27 +34,25 @@ def with_indicators(hours: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFr
     )
 
 
-def typed_forecasts(records: DataFrame) -> DataFrame:
-    """Return the records whose two times can be read, typed, with every revision kept."""
+def judged_forecasts(records: DataFrame) -> DataFrame:
+    """Type all records. Those with a time that cannot be read get a `reason`."""
     times = {
         "observed_at": parsing.local_time("observed_at"),
         "extracted_at": parsing.instant("extracted_at"),
     }
     measures = {name: parsing.measure(name) for name in ("temperature_c", "precipitation_mm")}
-    return with_costly(records, times).dropna(subset=list(times)).withColumns(measures)
+    reason = F.coalesce(*(F.when(F.isnull(name), f"bad_{name}") for name in times))
+    return with_costly(records, times).withColumns(measures | {"reason": reason})
 
 
-def unreadable_forecasts(records: DataFrame) -> DataFrame:
-    """Return the records that `typed_forecasts` leaves out, as they came, with a `reason`."""
-    reason = F.when(parsing.local_time("observed_at").isNull(), "bad_observed_at").when(
-        parsing.instant("extracted_at").isNull(), "bad_extracted_at"
-    )
-    return records.withColumn("reason", reason).where("reason IS NOT NULL")
+def typed_forecasts(records: DataFrame) -> DataFrame:
+    """Return the records whose two times can be read, typed, with every revision kept."""
+    return judged_forecasts(records).where("reason IS NULL").drop("reason")
 
 
-def last_revisions(records: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
-    """Return one typed row per city and hour, with indicators.
+def last_revisions(typed: DataFrame, rule: DemandRule = DEFAULT_RULE) -> DataFrame:
+    """Return one row per city and hour of typed records, with indicators.
 
     The record that came last wins, even if it was fetched earlier or its values are null.
     """
-    return with_indicators(keep_last(typed_forecasts(records), HOUR_KEY, "ingest_seq"), rule)
+    return with_indicators(keep_last(typed, HOUR_KEY, "ingest_seq"), rule)

@@ -18,16 +18,19 @@ TABLES = (
     aggregates.LIVE_DAILY_DEMAND,
     aggregates.WINNING_FORECASTS,
     aggregates.POLL_VERDICTS,
-    aggregates.POLL_RECORDS,
+    aggregates.POLLED_STATIONS,
     alerts.EMPTY_ALERTS,
     alerts.OPEN_RUNS,
 )
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Name every table that has been written, and the staging relations, in the session."""
+    """Name every table that has been written, and the staging relations, in the session.
+
+    A dated table has the extra column `day`, and a filter on it opens only those days' files.
+    """
     written = {spec.name: warehouse[spec] for spec in TABLES if warehouse[spec].exists()}
-    frames = {name: table.read() for name, table in written.items()}
+    frames = {name: table.read(with_day=True) for name, table in written.items()}
     frames["quarantine"] = Quarantine(warehouse).read()
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)

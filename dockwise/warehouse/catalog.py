@@ -1,4 +1,4 @@
-"""The warehouse's own tables, and how to start one from history that is stored elsewhere."""
+"""The warehouse's own tables."""
 
 from functools import partial, reduce
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockwise import schemas
 from dockwise.functions.columns import or_zero
 from dockwise.runtime import concurrently, scratch_folder
+from dockwise.session import prepare_session
 from dockwise.transforms.stations import with_availability
 from dockwise.transforms.weather import with_indicators
 from dockwise.warehouse.table import Table, TableSpec
@@ -31,6 +32,7 @@ STATIONS = TableSpec(
     "stations",
     {**schemas.STATIONS, "landing_id": "bigint"},
     key=("station_id",),
+    bucketed_by="network",
     nullable=("landing_id",),
 )
 STATION_STATUS = TableSpec(
@@ -83,6 +85,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        prepare_session(spark)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -97,9 +100,12 @@ class Warehouse:
         for spec in SPECS.values():
             self[spec].create()
 
-    def import_tables(self, **stored: DataFrame) -> None:
-        """Bring in rows by table name, adding derived columns. Keys already present stay as is."""
-        concurrently(self.spark, *(partial(self._import, *item) for item in stored.items()))
+    def copy_in(self, **stored: DataFrame) -> None:
+        """Copy another warehouse's rows by table name, adding derived columns; stored keys stay.
+
+        The rows are not checked. History from anywhere else goes through `import_history`.
+        """
+        concurrently(self.spark, *(partial(self._copy_in, *item) for item in stored.items()))
 
     def inventory(self) -> DataFrame:
         """Return how many rows, and which dates, each of the five tables holds."""
@@ -136,6 +142,6 @@ class Warehouse:
         totals = (or_zero(F.sum(name)).alias(name) for name in stacked.drop("network").columns)
         return stacked.groupBy("network").agg(*totals)
 
-    def _import(self, name: str, rows: DataFrame) -> None:
+    def _copy_in(self, name: str, rows: DataFrame) -> None:
         derive = _DERIVATIONS.get(name)
         self[SPECS[name]].insert_new(derive(rows) if derive else rows)

@@ -16,9 +16,6 @@ class Folder:
     def _resolve(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._resolve(pattern)) or []
-
     def uri(self, name: str) -> str:
         """Return the full address of a file, with its scheme."""
         return self._system.makeQualified(self._resolve(name)).toUri().toString()
@@ -29,12 +26,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """Return the last path element of every match, in sorted order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """Return the last of `names` without fetching the others from the JVM."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        matches = self._system.globStatus(self._resolve(pattern)) or []
+        return [match.getPath().getName() for match in matches]
 
     def read_text(self, name: str) -> str:
         """Read a small file."""

@@ -1,22 +1,39 @@
 """Where rejected input goes, so that nothing disappears without a trace."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.errors import QualityError
-from dockwise.functions import variants
-from dockwise.schemas import ddl
+from dockwise.functions import clock, variants
+from dockwise.runtime import cached, cut_lineage
+from dockwise.schemas import EVIDENCE, ddl
 from dockwise.warehouse.catalog import Warehouse
 from dockwise.warehouse.files import Folder
 from dockwise.warehouse.table import Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
-_SCHEMA = {"origin": "string", "reason": "string", "record": "string", "fingerprint": "string"}
+Parser = Callable[[DataFrame], DataFrame]
+
+_SCHEMA = {
+    "origin": "string",
+    "reason": "string",
+    "record": "string",
+    "fingerprint": "string",
+    "record_date": "date",
+}
+_KEY = ("record_date", "reason", "fingerprint")
+
+# A record is filed under the date in the first of these columns that it has and that can be read.
+_TIME_COLUMNS = ("snapshot_at", "extracted_at", "observed_at")
+_UNDATED = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -24,6 +41,7 @@ class Quarantine:
     """Keeps rejected rows whole, as JSON, in a warehouse. If `strict`, it fails the job instead.
 
     Each origin has a table of its own, so that streams of different inputs can run side by side.
+    It is split by the records' own dates, so a batch looks for repeats only in its own days.
     """
 
     warehouse: Warehouse
@@ -36,15 +54,36 @@ class Quarantine:
             _refuse(origin, rejected)
             return
         content = F.struct(*(name for name in judged.columns if name != "reason"))
-        entries = rejected.select("reason", variants.to_json(content).alias("record")).distinct()
-        table = self._table(origin)
-        change = table.prepare_insert(
-            entries.withColumns({"origin": F.lit(origin), "fingerprint": F.sha2("record", 256)})
+        records = rejected.select(
+            F.lit(origin).alias("origin"),
+            "reason",
+            variants.to_json(content).alias("record"),
+            _own_date(judged).alias("record_date"),
         )
+        table = self._table(origin)
+        entries = records.withColumn("fingerprint", F.sha2("record", 256))
+        change = table.prepare_insert(entries.dropDuplicates(list(_KEY)))
         change.publish()
         if change.written:
             logger.warning("Rejected input was set aside in %s/%s", table.root, table.spec.name)
 
+    def sift(self, origin: str, rows: DataFrame, parse: Parser) -> DataFrame:
+        """Parse rows once: keep those that get a `reason` as they came, and return the others.
+
+        The result is checkpointed. `parse` must pass on the column named by `EVIDENCE`.
+        """
+        return self._accepted(origin, cut_lineage(_parsed(rows, parse)))
+
+    @contextmanager
+    def sifting(self, origin: str, rows: DataFrame, parse: Parser) -> Iterator[DataFrame]:
+        """Like `sift`, for a batch that is used up within the block and so only needs caching."""
+        with cached(_parsed(rows, parse)) as judged:
+            yield self._accepted(origin, judged)
+
+    def _accepted(self, origin: str, judged: DataFrame) -> DataFrame:
+        self.take(origin, judged.select(f"{EVIDENCE}.*", "reason"))
+        return judged.where("reason IS NULL").drop(EVIDENCE, "reason")
+
     def tables(self) -> list[Table]:
         """Return the table of each origin so far."""
         origins = Folder(self.warehouse.spark, self.warehouse.root).names("quarantine/*")
@@ -56,7 +95,28 @@ class Quarantine:
         return reduce(DataFrame.union, (table.read() for table in self.tables()), nothing)
 
     def _table(self, origin: str) -> Table:
-        return self.warehouse[TableSpec(f"quarantine/{origin}", _SCHEMA, ("reason", "fingerprint"))]
+        return self.warehouse[TableSpec(f"quarantine/{origin}", _SCHEMA, _KEY, "record_date")]
+
+
+def with_evidence(rows: DataFrame) -> DataFrame:
+    """Add a copy of each row as it came, which survives typing."""
+    return rows.withColumn(EVIDENCE, F.struct(*rows.columns))
+
+
+def _parsed(rows: DataFrame, parse: Parser) -> DataFrame:
+    only_if_rejected = F.when(F.isnotnull("reason"), F.col(EVIDENCE))
+    return parse(with_evidence(rows)).withColumn(EVIDENCE, only_if_rejected)
+
+
+def _own_date(records: DataFrame) -> Column:
+    kinds = dict(records.dtypes)
+
+    def date_in(name: str) -> Column:
+        if kinds[name] == "timestamp":
+            return clock.utc_date(name)
+        return F.regexp_substr(F.col(name).cast("string"), F.lit(r"^2\d{3}-..-..")).try_cast("date")
+
+    return F.coalesce(*(date_in(name) for name in _TIME_COLUMNS if name in kinds), F.lit(_UNDATED))
 
 
 def _refuse(origin: str, rejected: DataFrame) -> None:

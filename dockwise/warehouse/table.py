@@ -4,12 +4,13 @@ Overwriting Parquet in place shows readers half a table, and loses it if the job
 write goes to a new folder, and then one small version file names the folders that now make up the
 table. Written files are never changed or removed. A table has one writer at a time.
 
-    <table>/data/<write id>/day=2025-10-26/part-*.parquet
+    <table>/data/write=<id>/day=2025-10-26/part-*.parquet
     <table>/_versions/0000000003.json
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -28,6 +29,7 @@ from dockwise.warehouse.files import Folder
 
 # The one partition of a table that is not split by date.
 _UNDATED = "all"
+_BUCKETS = 16
 _VERSION_FILE = "_versions/{:010d}.json"
 
 Days = Collection[str]
@@ -39,13 +41,15 @@ class TableSpec:
     """A table's columns and constraints.
 
     The date of the `dated_by` column splits the table. That column must be part of the key, so
-    that a merge needs only the days of its batch. `order` sorts the rows inside each file.
+    that a merge needs only the days of its batch. A table without dates may be split by a hash of
+    `bucketed_by` instead; its buckets then stand for days. `order` sorts the rows inside each file.
     """
 
     name: str
     schema: Schema
     key: tuple[str, ...]
     dated_by: str | None = None
+    bucketed_by: str | None = None
     nullable: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
 
@@ -53,6 +57,11 @@ class TableSpec:
         if self.dated_by not in (None, *self.key):
             raise ValueError(f"{self.name} is dated by {self.dated_by}, which is not in its key.")
 
+    @property
+    def is_split(self) -> bool:
+        """Whether the table can have more than one partition."""
+        return bool(self.dated_by or self.bucketed_by)
+
     @cached_property
     def struct_type(self) -> StructType:
         """The schema as Spark's own type."""
@@ -64,6 +73,8 @@ class TableSpec:
 
     def day(self) -> Column:
         """The partition that a row falls in."""
+        if self.bucketed_by:
+            return F.pmod(F.xxhash64(self.bucketed_by), F.lit(_BUCKETS))
         return self.date_of(self.dated_by) if self.dated_by else F.lit(_UNDATED)
 
 
@@ -98,12 +109,15 @@ class Table:
         if current.number == 0:
             self._publish(current, {})
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """Return the table, or some ISO dates of it, as it is now; later writes do not show."""
+    def read(self, days: Days | None = None, with_day: bool = False) -> DataFrame:
+        """Return the table, or some ISO dates of it, as it is now; later writes do not show.
+
+        `with_day` adds a dated table's partition column `day`. A filter on it skips other days.
+        """
         current = self._current()
         if current.number == 0:
             raise NotLoadedError(self.spec.name, self.root)
-        return self._scan(_only(current.folders, days))
+        return self._scan(_only(current.folders, days), with_day and bool(self.spec.dated_by))
 
     def days(self) -> list[str]:
         """Return the partitions that hold rows, oldest first, without reading any."""
@@ -111,8 +125,15 @@ class Table:
 
     def version(self) -> int:
         """Return a number that grows with every change, 0 before the table exists."""
-        name = self._folder.last_name("_versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_VERSION_FILE.format(number))
+
+        # Versions have no gaps, so a few probes find the last without listing them all.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def days_changed_since(self, version: int) -> list[str]:
         """Return the partitions that have been written since that version, without reading any."""
@@ -121,7 +142,7 @@ class Table:
 
     def days_of(self, frame: DataFrame) -> list[str]:
         """Return the partitions that a frame's rows fall in."""
-        if self.spec.dated_by is None:
+        if not self.spec.is_split:
             return [_UNDATED]
         return frame.agg(iso_days(self.spec.day())).first()[0]
 
@@ -151,9 +172,12 @@ class Table:
         stored = self._touched(current, batch, days)
         if stored:
             batch = merge.unseen(self._scan(stored), batch, self.spec.key)
-        written = self._write(batch, unread=current.folders.keys() - stored.keys())
-        grown = {day: current.folders.get(day, []) + added for day, added in written.items()}
-        return Change(written, partial(self._publish, current, current.folders | grown))
+        return self._addition(current, batch, unread=current.folders.keys() - stored.keys())
+
+    def prepare_append(self, new_rows: Callable[[DataFrame], DataFrame], days: Days) -> Change:
+        """Like `prepare_insert`, for a caller that picks the new rows itself, given those days."""
+        current = self._current()
+        return self._addition(current, new_rows(self._scan(_only(current.folders, days))))
 
     def prepare_upsert(
         self, batch: DataFrame, version: str | None = None, days: Days | None = None
@@ -161,8 +185,6 @@ class Table:
         """Do the work of `upsert`, and leave it to the caller when it shows."""
         current = self._current()
         stored = self._touched(current, batch, days)
-        # Merging even into nothing runs the write in this table's session. That of a stateful
-        # stream's batch has no adaptive execution, and would write a file per task and day.
         incoming = batch.to(self.spec.struct_type)
         merged = merge.upsert(self._scan(stored), incoming, self.spec.key, version)
         return self._replacement(current, merged, stored)
@@ -204,6 +226,11 @@ class Table:
         if not self._folder.create(_VERSION_FILE.format(base.number + 1), content.encode()):
             raise ConcurrentWriteError(f"Another job changed {self.spec.name}; run this one again.")
 
+    def _addition(self, base: _Version, frame: DataFrame, unread: Days = ()) -> Change:
+        written = self._write(frame, unread)
+        grown = {day: base.folders.get(day, []) + added for day, added in written.items()}
+        return Change(written, partial(self._publish, base, base.folders | grown))
+
     def _replacement(self, base: _Version, frame: DataFrame, days: Days) -> Change:
         kept = {day: folders for day, folders in base.folders.items() if day not in days}
         written = self._write(frame, unread=kept)
@@ -212,13 +239,21 @@ class Table:
     def _touched(self, current: _Version, batch: DataFrame, days: Days | None) -> _FoldersByDay:
         if not current.folders:
             return {}
+        if days is None and self.spec.bucketed_by:
+            # A row may have moved to another bucket, so those where its key lies now count too.
+            key, column = list(self.spec.key), self.spec.bucketed_by
+            stored = self._scan(current.folders).join(batch, key, "left_semi")
+            batch = batch.select(column).union(stored.select(column))
         return _only(current.folders, self.days_of(batch) if days is None else days)
 
-    def _scan(self, folders: _FoldersByDay) -> DataFrame:
+    def _scan(self, folders: _FoldersByDay, with_day: bool = False) -> DataFrame:
+        columns = [*self.spec.schema, *["day"] * with_day]
+        partitions = {"write": "string", "day": "date" if self.spec.dated_by else "string"}
+        reader = self.spark.read.schema(ddl(self.spec.schema | partitions))
         paths = [f"{self._folder.path}/{name}" for names in folders.values() for name in names]
         if not paths:
-            return self.spark.range(0).drop("id").to(self.spec.struct_type).limit(0)
-        return self.spark.read.schema(self.spec.struct_type).parquet(*paths)
+            return reader.parquet().select(*columns).limit(0)
+        return reader.option("basePath", f"{self._folder.path}/data").parquet(*paths).select(*columns)
 
     def _conform(self, frame: DataFrame) -> DataFrame:
         """Select the declared columns, failing on a null in a required one."""
@@ -236,12 +271,12 @@ class Table:
     ) -> _FoldersByDay:
         """Write new folders. No row may fall on a stored day that the change has left unread."""
         rows = self._conform(frame).withColumn("day", self.spec.day())
-        if self.spec.dated_by:
+        if self.spec.is_split:
             # Unlike a repartition by day, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", "day")
         if order := self.spec.order or order:
             rows = rows.sortWithinPartitions("day", *order)
-        write = f"data/{uuid.uuid4().hex}"
+        write = f"data/write={uuid.uuid4().hex}"
         try:
             rows.write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
         except SparkRuntimeException as error:

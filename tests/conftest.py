@@ -1,15 +1,18 @@
 """One Spark session for all tests, and the folders that they read."""
 
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from dockwise.session import build_session
 from dockwise.warehouse.catalog import Warehouse
 from tests import awkward, builders
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -71,3 +76,32 @@ def settings(spark: SparkSession):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def plans_of(spark: SparkSession) -> Iterator[Callable]:
+    """Run a job; return its result and the plans of that and of all it checkpointed or wrote."""
+    context, plans = spark.sparkContext, defaultdict(list)
+
+    def recording(step: Callable, frame_of: Callable) -> Callable:
+        def run(owner, *arguments, **options):
+            # Unlike a variable of the thread, this property is handed on to a job's own threads.
+            if job := context.getLocalProperty("test.job"):
+                plans[job].append(plan_of(frame_of(owner).select("*")))
+            return step(owner, *arguments, **options)
+
+        return run
+
+    def run_job(job: Callable, *arguments) -> tuple[DataFrame, list[str]]:
+        context.setLocalProperty("test.job", name := uuid4().hex)
+        try:
+            result = job(*arguments)
+        finally:
+            context.setLocalProperty("test.job", None)
+        return result, [*plans.pop(name, []), plan_of(result)]
+
+    frame_type, writer = type(spark.range(0)), DataFrameWriter
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda own: own))
+        patch.setattr(writer, "parquet", recording(writer.parquet, lambda own: own._df))
+        yield run_job

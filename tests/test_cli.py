@@ -76,6 +76,19 @@ def test_both_streams_load_and_reject_side_by_side(run, table, load_options, war
     assert values(Quarantine(warehouse).read(), "reason") == ["bad_value", "too_few"]
 
 
+def test_new_files_are_loaded_and_reported_once(run, load_options, warehouse):
+    assert "1 too_few" in run("load", "--new", *load_options, "--strict", status=1)
+    reports = [json.loads(run("load", "--new", *load_options))["stations"] for _ in range(2)]
+    assert [(report["documents"], report["avg_occupancy_pct"]) for report in reports] == [
+        (2, 40),
+        (0, None),
+    ]
+    data = f"--data={warehouse.root}"
+    assert "ok" in run("query", "feed_health", data)
+    assert "Station a" not in run("query", "stg_station_status", data, "--since=2025-10-07")
+    assert "Station a" in run("query", "stg_station_status", data, "--until=2025-10-06")
+
+
 def test_refreshed_marts_equal_rebuilt_ones(run, table, load_options, warehouse, tmp_path):
     run("load", *load_options)
     run("marts", "--warehouse", warehouse.root, "--incremental")
@@ -106,7 +119,7 @@ def test_fetched_documents_can_be_loaded(run, warehouse, tmp_path):
     feeds.write_text(f"source,network,city,url\nfeed,net,Ghent,{(tmp_path / 'feed').as_uri()}\n")
     landing = ["--weather-landing", tmp_path / "weather", "--station-landing", tmp_path / "polls"]
 
-    run("fetch", *landing, "--forecast-url", service, "--feeds", feeds)
+    run("fetch", *landing, "--forecast-url", service, "--feeds", feeds, "--schemes", "file")
     report = json.loads(run("load", *landing, "--warehouse", warehouse.root, "--min-stations=2"))
     assert (report["weather"]["rows_loaded"], report["stations"]["rows_loaded"]) == (5, 2)
 

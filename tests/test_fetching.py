@@ -2,8 +2,11 @@
 
 from datetime import UTC, datetime
 from io import BytesIO
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+
 from dockwise import schemas
 from dockwise.sources import fetching
 from tests import builders
@@ -28,16 +31,17 @@ def test_every_request_lands_and_a_later_run_gets_higher_ids(spark, tmp_path):
     feeds = [(name, "net", "Aville", (tmp_path / name).as_uri()) for name in ("up", "down")]
     requests = spark.createDataFrame(feeds, schemas.ddl(schemas.FEED_LIST))
 
-    def run() -> list:
-        documents = fetching.fetch(requests, schemas.STATION_FEEDS, pause_s=0)
+    def run(**options) -> list:
+        documents = fetching.fetch(requests, schemas.STATION_FEEDS, pause_s=0, **options)
         assert documents.dtypes == list(schemas.STATION_FEEDS.items())
         return values(documents, "landing_id", "extracted_at", "source", "payload")
 
     started = datetime.now(UTC)
-    landed = run() + run()
+    landed = run(schemes=["file"]) + run(schemes=["file"])
     assert [row[2:] for row in landed] == [("down", None), ("up", '{"name": "Liège"}')] * 2
     assert [row[0] for row in landed] == sorted({row[0] for row in landed})
     assert all(started < row[1] < datetime.now(UTC) for row in landed)
+    assert [row[2:] for row in run()] == [("down", None), ("up", None)]
 
 
 def test_a_failed_request_is_tried_again(monkeypatch):
@@ -50,3 +54,16 @@ def test_a_failed_request_is_tried_again(monkeypatch):
 
     monkeypatch.setattr(fetching, "urlopen", answer)
     assert fetching._download("https://feed.example", 1, retries=2, pause_s=0) == "at last"
+
+
+@pytest.mark.parametrize(("status", "attempts"), [(404, 1), (429, 3), (503, 3)])
+def test_only_errors_that_may_pass_are_tried_again(monkeypatch, status, attempts):
+    asked = []
+
+    def refuse(url, timeout):
+        asked.append(url)
+        raise HTTPError(url, status, "refused", {}, None)
+
+    monkeypatch.setattr(fetching, "urlopen", refuse)
+    assert fetching._download("https://feed.example", 1, retries=2, pause_s=0) is None
+    assert len(asked) == attempts

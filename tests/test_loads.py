@@ -1,6 +1,7 @@
 """The batch jobs: repeating, stopping, splitting and replaying them changes nothing."""
 
 import json
+from functools import partial
 from pathlib import Path
 from uuid import UUID
 
@@ -14,9 +15,11 @@ from dockwise.plans.etl import run_etl
 from dockwise.plans.station_load import StationReport, load_stations, replay_archive
 from dockwise.plans.weather_load import WeatherReport, load_weather
 from dockwise.sources.landing import land, read_landing
+from dockwise.streaming.loads import run_incremental
 from dockwise.warehouse.catalog import (
     PAYLOAD_ARCHIVE,
     RUN_AUDIT,
+    SPECS,
     STATION_STATUS,
     STATIONS,
     WEATHER_HOURS,
@@ -53,7 +56,8 @@ def polls(spark):
 def loaded(spark, polls):
     warehouse = Warehouse.in_scratch(spark)
     report = load_stations(warehouse, polls, RUN_TIME, LIMITS)
-    assert report == StationReport(4, 1, 6, 1, 1, 41.7, ["2025-09-16", "2025-10-06"])
+    assert report == StationReport(4, 1, 6, 1, 1, 2500, ["2025-09-16", "2025-10-06"])
+    assert report.avg_occupancy_pct == 41.7
     return warehouse
 
 
@@ -168,7 +172,10 @@ def test_damaged_lines_are_quarantined(warehouse, landed):
 def test_the_weather_stays_loaded_when_the_polls_fail(warehouse, landed, documents, error):
     with pytest.raises(error):
         run_etl(warehouse, *landed([forecast(1)], documents), strict=True)
-    assert values(warehouse.inventory().where("row_count > 0"), "table_name") == ["weather_hours"]
+    filled = warehouse.inventory().where("row_count > 0 AND table_name != 'run_audit'")
+    assert values(filled, "table_name") == ["weather_hours"]
+    failed = [(3, "failed")] if documents else []
+    assert values(warehouse[RUN_AUDIT].read(), "landing_id", "status") == failed
 
 
 def test_a_missing_landing_folder_is_an_empty_delivery(spark, tmp_path):
@@ -214,9 +221,78 @@ def test_the_dashboard_shows_only_the_newest_poll_of_known_stations(table, wareh
 
 def test_the_dashboard_reads_one_day_unless_that_has_no_known_station(table, warehouse):
     def read_after(*readings: dict) -> int:
-        warehouse.import_tables(station_status=table("station_status", readings))
+        warehouse.copy_in(station_status=table("station_status", readings))
         return dashboard.recent_readings(warehouse).count()
 
-    warehouse.import_tables(stations=table("stations", [builders.station("a")]))
+    warehouse.copy_in(stations=table("stations", [builders.station("a")]))
     assert read_after(builders.reading("a"), builders.reading("a", at(days=1))) == 1
     assert read_after(builders.reading("unknown", at(days=2))) == 3
+
+
+def test_a_poll_of_21_megabytes_is_loaded_and_audited(warehouse, landed):
+    large = poll(1, [entry(name, remarks="x" * 10_500_000) for name in "ab"])
+    assert run_etl(warehouse, *landed([forecast(1)], [large])).stations.rows_loaded == 2
+    assert values(warehouse[RUN_AUDIT].read(), "landing_id", "status") == [(1, "success")]
+
+
+def test_valid_json_that_spark_cannot_hold_is_not_called_malformed(table, warehouse):
+    huge = poll(1, [entry("a", remarks="x" * 20_000_001), entry("b")])
+    load_stations(warehouse, table("station_feeds", [huge]), RUN_TIME, LIMITS)
+    assert values(warehouse[RUN_AUDIT].read(), "reason") == ["too_large"]
+
+
+def test_a_run_is_completed_after_its_last_data_write(polls, warehouse):
+    load_stations(warehouse, polls, limits=LIMITS)
+    [published] = Path(warehouse.root, "station_status/_versions").glob("[0-9]*.json")
+    completed = min(values(warehouse[RUN_AUDIT].read(), "completed_at"))
+    assert completed.timestamp() >= published.stat().st_mtime
+
+
+def test_the_reported_occupancy_is_not_a_mean_of_rounded_means(table, warehouse):
+    def listing(*bikes: int) -> list[dict]:
+        thousand = builders.extra(slots=1000)
+        return [entry(name, free_bikes=n, extra=thousand) for name, n in zip("abcd", bikes)]
+
+    # In percent the polls' means are 0.05 and 0.075, which round to 0.0 and 0.1; together 0.0625.
+    documents = [poll(1, listing(0, 0, 1, 1)), poll(2, listing(0, 1, 1, 1))]
+    report = load_stations(warehouse, table("station_feeds", documents), RUN_TIME, LIMITS)
+    assert report.avg_occupancy_pct == 0.1
+
+
+def test_a_poll_rewrites_only_its_networks_part_of_the_dimension(table, warehouse):
+    stored = [builders.station(f"s{number}", network=f"net {number}") for number in range(40)]
+    warehouse.copy_in(stations=table("stations", stored))
+    before = set(warehouse[STATIONS].read().inputFiles())
+    takeover = poll(1, [entry("s1"), entry("s2")], network="net 1")
+    load_stations(warehouse, table("station_feeds", [takeover]), RUN_TIME, LIMITS)
+
+    stations = warehouse[STATIONS].read()
+    assert len(before - set(stations.inputFiles())) <= 2 < len(before)
+    assert stations.count() == 40
+    assert values(stations.where("network = 'net 1'"), "station_id") == ["s1", "s2"]
+
+
+def test_an_incremental_run_takes_and_stamps_only_what_is_new(warehouse, landed):
+    *folders, cities, _, _ = landed([forecast(1)], POLLS[:1])
+    run = partial(run_incremental, warehouse, *folders, cities, limits=LIMITS, max_files=1)
+    assert run(at(days=1)).rows_loaded == 3
+
+    for document in POLLS[1:3]:
+        landed([], [document])
+    second = run(at(days=2))
+    assert (second.weather, second.stations.documents, second.rows_loaded) == (WeatherReport(), 2, 2)
+    stamps = [("a", at(days=2)), ("b", at(days=1)), ("c", at(days=2))]
+    assert values(warehouse[STATIONS].read(), "station_id", "updated_at") == stamps
+
+    versions = [warehouse[spec].version() for spec in SPECS.values()]
+    assert run(at(days=3)).stations == StationReport()
+    assert versions == [warehouse[spec].version() for spec in SPECS.values()]
+
+
+def test_a_fill_value_costs_only_its_own_days_rainfall(table, warehouse):
+    rains = {"Aville": 1.0, "Beeton": 1e30, "Ceeburg": 9.97e36}
+    hours = [builders.weather_hour(rain=rain, city=city) for city, rain in rains.items()]
+    hours += [builders.weather_hour("2025-10-06T09:00", 0.25, city=city) for city in rains]
+    marts.build_daily_demand(warehouse, table("weather_hours", hours))
+    totals = values(warehouse[marts.CITY_DAILY_DEMAND].read(), "city", "precipitation_mm")
+    assert totals == [("Aville", 1.3), ("Beeton", 1e30), ("Ceeburg", None)]

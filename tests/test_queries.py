@@ -8,13 +8,14 @@ import pytest
 from dockwise import sqlspec
 from dockwise.errors import EmptyInputError
 from dockwise.registry import QUERIES
-from tests.compare import assert_same, connect, plan_of
+from tests.compare import assert_same, connect
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 NEED_INPUT = {
     "etl_run",
     "etl_resume",
+    "constrained_import",
     "weather_load",
     "station_status_load",
     "weather_transform",
@@ -28,12 +29,12 @@ NEED_INPUT = {
 
 
 @pytest.fixture(scope="class")
-def results(request, spark, data_dir):
+def results(request, spark, plans_of, data_dir):
     """Start the class's selected queries a few at a time: on small data they mostly wait."""
 
     def run(name):
-        result = QUERIES[name](spark, data_dir)
-        assert not UNSCALABLE.search(plan_of(result))
+        result, plans = plans_of(QUERIES[name], spark, data_dir)
+        assert not any(map(UNSCALABLE.search, plans))
         return result.toArrow()
 
     selected = [item for item in request.session.items if item.cls is request.cls]

@@ -10,7 +10,7 @@ from dockwise.plans import records
 from dockwise.quality import gates
 from dockwise.quality import queries as checks
 from dockwise.transforms.stations import typed_readings
-from dockwise.warehouse.catalog import STATION_STATUS, WEATHER_HOURS
+from dockwise.warehouse.catalog import STATION_STATUS, STATIONS, WEATHER_HOURS, Warehouse
 from dockwise.warehouse.quarantine import Quarantine
 from tests import builders
 from tests.builders import station_record, values, weather_record
@@ -99,6 +99,24 @@ def test_appending_again_adds_nothing_but_reports_the_same_offer(table, warehous
     assert values(quarantine.read(), "reason") == ["bad_snapshot_at", "no_station_id"]
 
 
+def test_a_batch_of_polls_leaves_a_station_as_loading_them_one_by_one_does(spark, table):
+    later = {"snapshot_at": "2025-10-06T01:00:00Z", "station_name": "New", "capacity": "30"}
+    polls = [station_record(0, station_name="Old"), station_record(1, **later)]
+    for batches in ([polls], [polls[:1], polls[1:]]):
+        warehouse = Warehouse.in_scratch(spark)
+        for batch in batches:
+            rows = table("station_records", batch)
+            records.load_station_records(warehouse, rows, limits=GateLimits(1))
+        assert values(warehouse[STATIONS].read(), "station_name", "capacity") == [("New", 30)]
+
+
+def test_a_rejected_record_is_quarantined_as_it_came(table, warehouse, quarantine):
+    batch = table("station_records", [station_record(0, available_bikes="5+")])
+    records.load_station_records(warehouse, batch)
+    [(reason, record)] = values(quarantine.read(), "reason", "record")
+    assert (reason, json.loads(record)["available_bikes"]) == ("too_few", "5+")
+
+
 def test_exactly_the_minimum_passes(polled):
     assert values(gates.poll_verdicts(polled(100), strict=True), "verdict") == ["ok"]
     with pytest.raises(ValueError, match="Expected at least 100 stations, found 99"):

@@ -1,5 +1,6 @@
 """Properties of plans that small results cannot show, but a large cluster would."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -16,8 +17,9 @@ from dockwise.functions import clock
 from dockwise.operators import components, ranking, sequences
 from dockwise.operators.groups import with_totals
 from dockwise.quality.acceptance import judge_polls
+from dockwise.registry import QUERIES
 from dockwise.runtime import cut_lineage, shared_folder
-from dockwise.sources.polls import parse_polls, poll_records
+from dockwise.session import JOB_SETTINGS
 from dockwise.sources.tables import read_table, read_tables
 from dockwise.spatial import rebalancing
 from tests.builders import values
@@ -58,7 +60,9 @@ def test_a_hot_key_is_shared_between_tasks(one_hot_key, settings, operator):
     assert largest_share(cut_lineage(operator(one_hot_key))) < 0.25
 
 
-def test_the_join_to_a_hot_groups_totals_is_split(one_hot_key, settings):
+def test_the_join_to_a_hot_groups_totals_is_split_in_a_plain_session(spark, one_hot_key, settings):
+    for setting in JOB_SETTINGS:
+        spark.conf.unset(setting)
     tiny_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -93,9 +97,23 @@ def test_gating_parses_each_payload_once_and_shuffles_nothing(spark, sample_dir)
     assert "Exchange" not in plan_of(accepted)
 
 
-def test_flattening_parses_each_payload_once(spark, sample_dir):
-    records = poll_records(parse_polls(read_table(spark, sample_dir, "station_feeds")))
-    assert plan_of(records).count("parseJson") == plan_of(records).count("forall") == 1
+@pytest.mark.parametrize(
+    "name", ["weather_flatten", "station_flatten", "payload_field_drift", "source_time_fallback"]
+)
+def test_payloads_are_parsed_once_and_are_no_shuffle_key(spark, sample_dir, plans_of, name):
+    steps = "".join(plans_of(QUERIES[name], spark, sample_dir)[1])
+    assert steps.count("parseJson") == 1
+    assert not re.search(r"(hashpartitioning\(|keys=\[)[^)\]]*(payload|record)#", steps)
+
+
+@pytest.mark.parametrize("name", ["weather_transform", "station_snapshots"])
+def test_records_are_typed_in_one_step(spark, sample_dir, plans_of, name):
+    assert sum("RLIKE" in plan for plan in plans_of(QUERIES[name], spark, sample_dir)[1]) == 1
+
+
+def test_the_history_is_sorted_without_its_stations_attributes(spark, sample_dir, plans_of):
+    sorting, _ = plans_of(queries.station_history, spark, sample_dir)[1]
+    assert "rangepartitioning" in sorting and "station_name" not in sorting
 
 
 def test_lineage_is_cut_into_the_shared_folder_and_not_on_executors(spark, one_hot_key):

@@ -1,5 +1,6 @@
 """Streams end as their batch definitions do, however the input is cut, ordered or interrupted."""
 
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -9,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockwise import schemas, sqlspec
+from dockwise.config import GateLimits
+from dockwise.plans.marts import STATION_LATEST_STATUS
 from dockwise.plans.queries import TRIAL_RUN_TIME
 from dockwise.sources.landing import land, watch_landing
 from dockwise.sources.tables import read_table, trial_warehouse
@@ -91,10 +94,10 @@ def deliver(spark, inbox):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_batches_and_a_crash_change_nothing(
-    spark, awkward_dir, warehouse, deliver, run_despite_a_crash, name
+    awkward_dir, warehouse, deliver, run_despite_a_crash, name
 ):
     job = STREAMS[name]
-    statics = [read_table(spark, awkward_dir, static) for static in job.static_tables]
+    lookup = [awkward_dir] if job.looks_up else []
     rows = pq.read_table(f"{awkward_dir}/{job.reads}.parquet").to_pylist()
     Random(5).shuffle(rows)
     if job.keeps is alerts.EMPTY_ALERTS:
@@ -102,8 +105,9 @@ def test_order_batches_and_a_crash_change_nothing(
 
     third = len(rows) // 3
     for part in (rows[:third], rows[third : 2 * third], rows[2 * third :]):
-        run_despite_a_crash(partial(job.start, warehouse, deliver(job.reads, part), *statics))
+        run_despite_a_crash(partial(job.start, warehouse, deliver(job.reads, part), *lookup))
     assert_as_stated(warehouse[job.keeps], awkward_dir, STATEMENTS[name])
+    assert Quarantine(warehouse).read().where("reason = 'late'").isEmpty()
 
 
 def test_streamed_polls_fill_every_table_despite_a_crash_and_an_old_batch(
@@ -127,11 +131,56 @@ def test_streamed_polls_fill_every_table_despite_a_crash_and_an_old_batch(
     assert sum(progress["numInputRows"] for progress in idle.recentProgress) == 0
 
 
-def test_a_stateful_stream_writes_one_file_for_a_small_day(warehouse, deliver):
-    readings = [builders.reading("a", at(hours=hour)) for hour in range(24)]
-    stream = deliver("station_status", readings)
-    aggregates.start_network_hourly(warehouse, stream).awaitTermination()
-    assert len(warehouse[aggregates.NETWORK_HOURLY].read().inputFiles()) == 1
+def test_hourly_figures_need_no_state_and_rewrite_only_their_own_day(warehouse, deliver):
+    def files_after(day: int) -> set[str]:
+        readings = [builders.reading("a", at(days=day, hours=hour)) for hour in range(24)]
+        running = aggregates.start_network_hourly(warehouse, deliver("station_status", readings))
+        running.awaitTermination()
+        assert not running.lastProgress["stateOperators"]
+        return set(warehouse[aggregates.NETWORK_HOURLY].read().inputFiles())
+
+    first, second = files_after(0), files_after(1)
+    assert (len(first), len(second - first)) == (1, 1) and first < second
+
+
+def test_running_streams_see_new_stations_and_forecasts(table, warehouse, deliver):
+    def add(station_id: str, hours: int, rain: float):
+        forecast = builders.weather_hour(f"2025-10-06T0{hours + 2}:00", rain)
+        warehouse.copy_in(
+            stations=table("stations", [builders.station(station_id)]),
+            weather_hours=table("weather_hours", [forecast]),
+        )
+        polled = [builders.reading(name, at(hours=hours)) for name in ("a", "new")]
+        return deliver("station_status", polled)
+
+    stream = add("a", hours=0, rain=0.0)
+    starts = aggregates.start_weather_availability, aggregates.start_latest_status
+    running = [start(warehouse, stream, warehouse.root, timedelta(seconds=1)) for start in starts]
+    try:
+        for query in running:
+            query.processAllAvailable()
+        add("new", hours=1, rain=2.0)
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    figures = warehouse[aggregates.WEATHER_AVAILABILITY].read()
+    assert values(figures, "weather", "readings") == [("dry", 1), ("rainy", 2)]
+    assert values(warehouse[STATION_LATEST_STATUS].read(), "station_id") == ["a", "new"]
+    assert values(Quarantine(warehouse).read(), "reason") == ["orphan"]
+
+
+def test_a_poll_is_judged_on_all_its_batches(warehouse, deliver):
+    def after(*ids: str | None) -> list:
+        stream = deliver("station_records", [builders.station_record(0, name) for name in ids])
+        aggregates.start_poll_gates(warehouse, stream, GateLimits(3)).awaitTermination()
+        verdicts = warehouse[aggregates.POLL_VERDICTS].read()
+        return values(verdicts, "row_count", "duplicate_rows", "verdict")
+
+    assert after("a", None) == [(2, 0, "too_few")]
+    assert after("b") == [(3, 0, "ok")]
+    assert after("a", None, "c", "c") == [(7, 3, "duplicate")]
 
 
 def test_an_alert_is_written_by_the_batch_that_triggers_it(warehouse, deliver):
@@ -145,6 +194,8 @@ def test_an_alert_is_written_by_the_batch_that_triggers_it(warehouse, deliver):
     assert after((50, 0), (51, 0)) == [(*raised, None)]
     assert after((52, 0)) == [(*raised, None)]
     assert after((53, 2), (54, 0)) == [(*raised, at(hours=53))]
+    assert after((30, 5)) == [(*raised, at(hours=53))]
+    assert values(Quarantine(warehouse).read(), "reason") == ["late"]
 
 
 def test_a_revision_without_rain_data_takes_its_day_out_of_the_mart(warehouse, deliver):
@@ -153,6 +204,7 @@ def test_a_revision_without_rain_data_takes_its_day_out_of_the_mart(warehouse, d
         aggregates.start_daily_demand(warehouse, stream).awaitTermination()
         return values(warehouse[aggregates.LIVE_DAILY_DEMAND].read(), "precipitation_mm")
 
+    assert after(builders.weather_record(0, 9.97e36)) == [None]
     assert after(builders.weather_record(1, 2.0)) == [2.0]
     assert after(builders.weather_record(2, None)) == []
     assert after(builders.weather_record(3, 1.0, extracted_at="pending")) == []

@@ -1,5 +1,6 @@
 """Tables: keys, constraints, and changes that show all at once or not at all."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from dockwise.errors import ConcurrentWriteError, NotLoadedError, QualityError
 from dockwise.sources.tables import read_table
-from dockwise.warehouse.catalog import SPECS, STATION_STATUS, WEATHER_HOURS
+from dockwise.warehouse.catalog import SPECS, STATION_STATUS, STATIONS, WEATHER_HOURS
+from dockwise.warehouse.importing import ImportReport, import_history
 from dockwise.warehouse.quarantine import Quarantine
 from dockwise.warehouse.table import TableSpec
-from tests.builders import reading, values, weather_hour
+from tests.builders import at, reading, station, values, weather_hour
+from tests.compare import plan_of
 
 NOTES = TableSpec(
     "notes", {"id": "int", "text": "string", "date": "date"}, key=("id", "date"), dated_by="date"
@@ -59,7 +62,7 @@ def test_creating_again_keeps_the_rows(notes):
 
 
 def test_imported_history_gets_its_derived_columns(warehouse, table):
-    warehouse.import_tables(
+    warehouse.copy_in(
         station_status=table("station_status", [reading(bikes=0)]),
         weather_hours=table("weather_hours", [weather_hour(rain=1.0)]),
     )
@@ -156,3 +159,60 @@ def test_quarantine_keeps_each_rejected_row_once(spark, warehouse):
     assert values(quarantine.read(), "origin", "reason", "record") == [("notes", "odd", '{"id":2}')]
     with pytest.raises(QualityError, match="notes: 2 odd"):
         Quarantine(warehouse, strict=True).take("notes", judged)
+
+
+def test_quarantine_looks_for_repeats_only_in_a_records_own_day(table, warehouse):
+    late = table("station_status", [reading(snapshot_at=at(days=day)) for day in (0, 3)])
+    quarantine = Quarantine(warehouse)
+    quarantine.take("readings", late.selectExpr("*", "'late' AS reason"))
+    assert [kept.days() for kept in quarantine.tables()] == [["2025-10-06", "2025-10-09"]]
+
+
+def test_the_last_version_is_found_whatever_its_number(warehouse):
+    folder = Path(warehouse.root, "notes/_versions")
+    folder.mkdir(parents=True)
+    for number in range(1, 19):
+        (folder / f"{number:010d}.json").touch()
+        assert warehouse[NOTES].version() == number
+
+
+def test_one_day_costs_one_days_files(spark, table, warehouse):
+    readings = [reading(snapshot_at=at(days=day)) for day in range(3)]
+    warehouse.copy_in(station_status=table("station_status", readings))
+    second = read_table(spark, warehouse.root, "station_status", "2025-10-07", "2025-10-07")
+    assert (len(second.inputFiles()), values(second, "snapshot_at")) == (1, [at(days=1)])
+
+    filtered = warehouse[STATION_STATUS].read(with_day=True).where("day = '2025-10-07'")
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2025-10-07", plan_of(filtered))
+    assert values(filtered, "snapshot_at") == [at(days=1)]
+
+
+@pytest.fixture
+def unchecked(table):
+    stations = [station("a"), station("a", capacity=30), station("b", station_name=None)]
+    readings = [reading("a"), reading("a"), reading("a", bikes=9), reading("b"), reading(None)]
+    return {
+        "station_status": table("station_status", readings),
+        "stations": table("stations", stations).selectExpr("*", "-capacity AS import_order"),
+    }
+
+
+def test_an_import_refuses_nulls_orphans_and_repeated_keys(warehouse, unchecked):
+    reports = [ImportReport("stations", 3, 1, 0, 1), ImportReport("station_status", 5, 1, 1, 2)]
+    assert [import_history(warehouse, unchecked) for _ in range(2)] == [reports] * 2
+    assert values(warehouse[STATIONS].read(), "station_id", "capacity") == [("a", 30)]
+    assert values(warehouse[STATION_STATUS].read(), "station_id", "available_bikes") == [("a", 4)]
+    assert values(Quarantine(warehouse).read(), "origin || ' ' || reason") == [
+        "station_status null",
+        "station_status orphan",
+        "station_status repeated",
+        "station_status repeated",
+        "stations null",
+        "stations repeated",
+    ]
+
+
+def test_a_strict_import_leaves_the_table_unchanged(warehouse, unchecked):
+    with pytest.raises(QualityError, match="stations: 1 null, 1 repeated"):
+        import_history(warehouse, unchecked, strict=True)
+    assert warehouse[STATIONS].read().isEmpty()
