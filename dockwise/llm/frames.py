@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from dockwise.runtime import cut_lineage, scratch_folder
 
-# Rows of one or two numbers: this many make a broadcast of a few tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
-
 # A key is hot if it has more than `_HOT_ROWS` rows and is among the `_HOT_KEYS` largest.
 _HOT_ROWS = 100
 _HOT_KEYS = 2_000
@@ -76,12 +73,6 @@ def most_frequent(counts: DataFrame, size: int, by: Sequence[str] = ()) -> DataF
     return limited.where(F.col("count") >= F.col("floor")).drop("floor")
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Compute a narrow frame once, and mark it for broadcast if its rows turn out to be few."""
-    keys = cut_lineage(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
-
-
 def join_hot(rows: DataFrame, totals: DataFrame, key: str, size: str) -> DataFrame:
     """Join rows to the one narrow row of `totals` for their key, whose column `size` counts them.
 

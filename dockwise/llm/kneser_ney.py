@@ -1,74 +1,58 @@
-"""Interpolated Kneser-Ney n-gram models of several classes that back off to shared counts.
+"""Interpolated Kneser-Ney bigram models of several classes that back off to shared counts.
 
-Symbols are numbers below `base`, and an n-gram is the number that they spell in that base, oldest
-first. The highest order discounts a class's own counts, and each lower order its continuation
-counts (Chen and Goodman, 1998). Below those lie the continuation counts of all classes together.
+A class's own count of each pair of words is discounted in favour of its continuation counts (Chen
+and Goodman, 1998), and those in favour of the continuation counts of all classes together.
+
+The models predict symbols, which are numbers below `base` and may each stand for many words. A
+bigram is `base` times its first symbol plus its second, and pools all pairs of words that spell it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from dockwise.llm.ragged import Ragged
-
 DISCOUNT = 0.75
 
 
-def ngrams(symbols: Ragged, base: int, order: int) -> np.ndarray:
-    """Return the n-gram that ends at each symbol. Symbol 0 stands before the start of a row."""
-    grams = symbols.values.astype(np.int64)
-    for distance in range(1, order):
-        symbols = symbols.holding(symbols.previous(0))
-        grams += symbols.values * np.int64(base**distance)
-    return grams
+class Counts(NamedTuple):
+    """For each bigram, how often a class uses it, and as how many distinct pairs of words."""
+
+    uses: np.ndarray
+    pairs: np.ndarray
 
 
 @dataclass(frozen=True)
-class _Order:
-    """The discounted share of each seen n-gram, and what its context leaves to the order below."""
+class KneserNey:
+    """The discounted share of each bigram, what each context leaves, and who inherits that."""
 
     shares: pd.Series
-    leftovers: pd.Series
+    leftovers: np.ndarray
+    backoff: np.ndarray
 
+    def log_chances(self, bigrams: np.ndarray) -> np.ndarray:
+        """Return the log of the chance of each bigram's second symbol, given its first."""
+        contexts, symbols = np.divmod(bigrams, len(self.backoff))
+        shares = self.shares.reindex(bigrams, fill_value=0.0).to_numpy()
+        return np.log(shares + self.leftovers[contexts] * self.backoff[symbols])
 
-@dataclass(frozen=True)
-class KneserNey:
-    """One class's model: the shared chance of each symbol, then its own orders from 1 up."""
-
-    shared: np.ndarray
-    orders: list[_Order]
-
-    def log_chances(self, grams: np.ndarray) -> np.ndarray:
-        """Return the log of the chance of each n-gram's last symbol, given the others."""
-        base = len(self.shared)
-        chances = self.shared[grams % base]
-        for length, order in enumerate(self.orders, 1):
-            endings = grams % base**length
-            shares = order.shares.reindex(endings, fill_value=0.0).to_numpy()
-            leftovers = order.leftovers.reindex(endings // base, fill_value=1.0).to_numpy()
-            chances = shares + leftovers * chances
-        return np.log(chances)
-
-
-def class_models(
-    grams: np.ndarray, counts_by_class: Sequence[np.ndarray], base: int, order: int
-) -> list[KneserNey]:
-    """Estimate one model per class from its counts of the same distinct n-grams."""
-    continuations = np.bincount(np.unique(grams % base**2) % base, minlength=base) + 1
-    shared = continuations / continuations.sum()
-    return [
-        KneserNey(shared, _orders(pd.Series(counts, grams)[counts > 0], base, order))
-        for counts in counts_by_class
-    ]
-
-
-def _orders(counts: pd.Series, base: int, order: int) -> list[_Order]:
-    if order == 0:
-        return []
-    contexts = counts.groupby(counts.index // base)
-    shares = (counts - DISCOUNT) / contexts.transform("sum")
-    leftovers = DISCOUNT * contexts.size() / contexts.sum()
-    continuations = counts.groupby(counts.index % base ** (order - 1)).size()
-    return [*_orders(continuations, base, order - 1), _Order(shares, leftovers)]
+
+def class_models(bigrams: np.ndarray, classes: Sequence[Counts], base: int) -> list[KneserNey]:
+    """Estimate one model per class from its counts of the same distinct bigrams."""
+    contexts, symbols = np.divmod(bigrams, base)
+    shared = (np.bincount(symbols, minlength=base) + 1) / (len(bigrams) + base)
+
+    def model(counts: Counts) -> KneserNey:
+        continuations = np.bincount(symbols, counts.pairs, base)
+        released = DISCOUNT * max(np.count_nonzero(continuations), 1)
+        backoff = (continuations - DISCOUNT).clip(0) + released * shared
+
+        totals = np.bincount(contexts, counts.uses, base)
+        shares = (counts.uses - DISCOUNT * counts.pairs) / totals[contexts].clip(1)
+        discounts = DISCOUNT * np.bincount(contexts, counts.pairs, base)
+        leftovers = np.where(totals > 0, discounts / totals.clip(1), 1)
+        return KneserNey(pd.Series(shares, bigrams), leftovers, backoff / backoff.sum())
+
+    return [model(counts) for counts in classes]

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dockwise.llm.frames import text_of
-from dockwise.llm.kneser_ney import ngrams
 from dockwise.llm.ragged import Ragged
 from dockwise.llm.workers import Columns, summed
 
@@ -50,7 +49,10 @@ def train_randomness(samples: DataFrame) -> RandomnessModel:
 
 def _trigrams(strings: pa.Array) -> Ragged:
     rows = Ragged.of_bytes(strings)
-    return rows.holding(ngrams(rows.holding(_SYMBOLS[rows.values]), _BASE, _ORDER))
+    grams = symbols = rows.holding(_SYMBOLS[rows.values])
+    for _ in range(1, _ORDER):
+        grams = rows.holding(grams.previous(0) * _BASE + symbols.values)
+    return grams
 
 
 def _count_transitions(samples: pa.RecordBatch) -> Columns:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from dockwise.llm.bk_tree import BKTree
 from dockwise.llm.duplicates import with_component_ids
-from dockwise.llm.frames import broadcast_if_few, free_name, join_hot, text_of
+from dockwise.llm.frames import free_name, join_hot, text_of
 from dockwise.llm.shards import build_shards, search_shards, spanning_links
 from dockwise.llm.workers import Columns, with_results
 from dockwise.operators.dedup import keep_first
+from dockwise.operators.narrowing import broadcast_if_few
 from dockwise.runtime import cut_lineage
 
 HASH_SEED = 42

@@ -15,19 +15,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.frames import broadcast_if_few, sample_rows, text_of
-from dockwise.llm.kneser_ney import KneserNey, class_models, ngrams
+from dockwise.llm.calibration import Curve, fit_curve
+from dockwise.llm.frames import sample_rows, text_of
+from dockwise.llm.kneser_ney import Counts, KneserNey, class_models
 from dockwise.llm.ragged import Ragged
 from dockwise.llm.text import combined, letter_words, word_hashes
 from dockwise.llm.workers import Columns, summed, with_results
 from dockwise.operators.dedup import keep_first
-from dockwise.runtime import cut_lineage
-
-ORDER = 3
+from dockwise.operators.narrowing import broadcast_if_few
+from dockwise.runtime import cut_compactly
 
 # These two bound the model, which is broadcast, to some tens of megabytes.
 MAX_EXPRESSIONS = 50_000
-MAX_NGRAMS = 500_000
+MAX_BIGRAMS = 500_000
 
 # An expression gets a symbol if its G statistic reaches this (p = 0.0001), and if its share of one
 # class's texts is at least this many times its share of the other's.
@@ -50,23 +50,22 @@ class ClassModels:
 
     def log_ratios(self, words: Ragged) -> np.ndarray:
         """Return the toxic less the ordinary log-likelihood, per word, of rows of word hashes."""
-        codes, grams = pd.factorize(_ngrams(self.expressions, words))
-        gains = self.toxic.log_chances(grams) - self.ordinary.log_chances(grams)
+        codes, bigrams = pd.factorize(_bigrams(self.expressions, words))
+        gains = self.toxic.log_chances(bigrams) - self.ordinary.log_chances(bigrams)
         return words.holding(gains[codes]).reduce(np.add) / (words.lengths + _EXTRA_WORDS)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The class models, and the logistic curve that turns their log ratio into a chance."""
+    """The class models, and the curve that turns their log ratio into a chance."""
 
     classes: ClassModels
-    slope: float
-    intercept: float
+    curve: Curve
 
     def scores(self, texts: pa.Array) -> Columns:
         """Return the chance that each text is toxic, and its log ratio."""
         ratios = self.classes.log_ratios(_hashed_words(texts))
-        return _logistic(self.slope * ratios + self.intercept), ratios
+        return self.curve.chances(ratios), ratios
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -89,7 +88,7 @@ def train_toxicity(
     labels and ids are ignored, and an id with both labels is toxic. Without any usable label every
     text scores 0.5.
     """
-    classes = cut_lineage(
+    classes = cut_compactly(
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -103,13 +102,8 @@ def train_toxicity(
     examples = _without_copies(documents.select("doc_id", "text").join(chosen, "doc_id"))
     sizes = _class_sizes(examples)
 
-    expressions = _telling_expressions(examples, sizes[True], sizes[False])
-    count = partial(_count_ngrams, expressions)
-    counts = summed(examples, count, {"ngram": "bigint"}, "toxic", "ordinary")
-    commonest = counts.orderBy((counts.toxic + counts.ordinary).desc(), "ngram").limit(MAX_NGRAMS)
-    grams, *by_class = (column.to_numpy() for column in commonest.toArrow().columns)
-    models = ClassModels(expressions, *class_models(grams, by_class, len(expressions) + 1, ORDER))
-    return ToxicityModel(models, *_calibration(examples, models, sizes, population))
+    models = _class_models(examples, _telling_expressions(examples, sizes[True], sizes[False]))
+    return ToxicityModel(models, _calibration(examples, models, sizes, population))
 
 
 def _class_sizes(rows: DataFrame) -> dict[bool, int]:
@@ -135,7 +129,7 @@ def _example(texts: pa.Array) -> Columns:
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
     marked = with_results(labelled, text_of("text"), _example, _EXAMPLE).drop("text")
-    examples = cut_lineage(marked.withColumn("row", F.monotonically_increasing_id()))
+    examples = cut_compactly(marked.withColumn("row", F.monotonically_increasing_id()))
     kept = examples.withColumn("draw", F.xxhash64("words")).drop("words")
     for mark in ("first_mark", "second_mark"):
         kept = keep_first(kept, ["toxic", mark], "draw")
@@ -171,55 +165,52 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
     return sum(F.when(n > 0, n * F.ln(n / trials)).otherwise(0) for n in (hits, trials - hits))
 
 
-def _ngrams(expressions: pd.Index, words: Ragged) -> np.ndarray:
+def _bigrams(expressions: pd.Index, words: Ragged) -> np.ndarray:
     """A word is its own symbol, else that of the pair it ends if neither word has one, else 0."""
-    symbols = words.holding(expressions.get_indexer(words.values) + 1)
-    plain = np.flatnonzero((symbols.values == 0) & (symbols.previous(0) == 0))
-    symbols.values[plain] = expressions.get_indexer(_pairs(words)[plain]) + 1
-    return ngrams(symbols, len(expressions) + 1, ORDER)
+    symbols = expressions.get_indexer(words.values) + 1
+    contexts = words.holding(symbols).previous(0)
+    plain = np.flatnonzero((symbols == 0) & (contexts == 0))
+    symbols[plain] = expressions.get_indexer(_pairs(words)[plain]) + 1
+    return contexts * (len(expressions) + 1) + symbols
 
 
-def _count_ngrams(expressions: pd.Index, examples: pa.RecordBatch) -> Columns:
+def _count_pairs(expressions: pd.Index, examples: pa.RecordBatch) -> Columns:
+    """Count the uses of each pair of words in each class, beside the bigram that it spells."""
     words, is_toxic = Ragged.of_lists(examples["words"]), np.asarray(examples["toxic"])
-    codes, grams = pd.factorize(_ngrams(expressions, words))
-    return _by_class(grams, codes, is_toxic[words.owners])
+    codes, pairs = pd.factorize(_pairs(words))
+    bigrams = np.empty_like(pairs)
+    bigrams[codes] = _bigrams(expressions, words)
+    return bigrams, *_by_class(pairs, codes, is_toxic[words.owners])
+
+
+def _class_models(examples: DataFrame, expressions: pd.Index) -> ClassModels:
+    count, classes = partial(_count_pairs, expressions), ("toxic", "ordinary")
+    pairs = summed(examples, count, {"bigram": "bigint", "pair": "bigint"}, *classes)
+    bigrams = pairs.groupBy("bigram").agg(
+        *(F.sum(name).alias(name) for name in classes),
+        *(F.count_if(F.col(name) > 0).alias(f"{name}_pairs") for name in classes),
+    )
+    commonest = bigrams.orderBy((F.col("toxic") + F.col("ordinary")).desc(), "bigram")
+    table = commonest.limit(MAX_BIGRAMS).toArrow()
+    counts = [Counts(table[name].to_numpy(), table[f"{name}_pairs"].to_numpy()) for name in classes]
+    models = class_models(table["bigram"].to_numpy(), counts, len(expressions) + 1)
+    return ClassModels(expressions, *models)
 
 
 def _log_ratios(models: ClassModels, words: pa.Array) -> Columns:
     return [models.log_ratios(Ragged.of_lists(words))]
 
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _calibration(
     examples: DataFrame, models: ClassModels, sizes: dict[bool, int], population: dict[bool, int]
-) -> tuple[float, float]:
-    """Fit Platt's curve to a histogram of the examples' ratios, at the classes' true shares."""
+) -> Curve:
+    """Fit the curve to a histogram of the examples' ratios, at the classes' true shares."""
     rated = with_results(examples, examples.words, partial(_log_ratios, models), {"ratio": "double"})
-    bins = rated.groupBy("toxic", F.round("ratio", 3)).count().toArrow()
-    is_toxic, ratios, counts = (column.to_numpy() for column in bins.columns)
+    bins = rated.groupBy("toxic", F.round("ratio", 3).alias("ratio")).count().toArrow()
+    in_order = bins.sort_by([("toxic", "ascending"), ("ratio", "ascending")])
+    is_toxic, ratios, counts = (column.to_numpy() for column in in_order.columns)
     stands_for = {toxic: population[toxic] / max(sizes[toxic], 1) for toxic in sizes}
     weights = counts * np.where(is_toxic, stands_for[True], stands_for[False])
-    # Targets short of 0 and 1 keep the slope finite even if the classes do not overlap.
+    # Platt's targets, short of 0 and 1, keep the slope finite even if the classes do not overlap.
     targets = np.where(is_toxic, 1 - 1 / (sizes[True] + 2), 1 / (sizes[False] + 2))
-    return _fit_curve(np.column_stack([ratios, np.ones(len(ratios))]), targets, weights)
-
-
-def _fit_curve(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Minimise the logistic loss by Newton steps, each halved until it does not overshoot."""
-
-    def loss(curve: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
-
-    curve = np.zeros(2)
-    while True:
-        chances = _logistic(inputs @ curve)
-        curvature = (inputs.T * weights * chances * (1 - chances)) @ inputs
-        step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (targets - chances))
-        while loss(curve + step) > loss(curve):
-            step /= 2
-        if loss(curve + step) >= loss(curve) * (1 - 1e-12):
-            return tuple((curve + step).tolist())
-        curve += step
+    return fit_curve(ratios, targets, weights)
