@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.operators.groups import join_totals
-from dockwise.runtime import cut_lineage, ship_with_tasks
+from dockwise.runtime import cut_compactly, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -34,11 +34,11 @@ def connected_components(edges: DataFrame, locality: str) -> DataFrame:
     passes = []
     for seed in count():
         merged = shares.mapInPandas(partial(_contract, seed=seed), "node string, root string")
-        roots = cut_lineage(merged)
+        roots = cut_compactly(merged)
         labels = roots.groupBy("node").agg(F.min("root").alias("component"))
         passes.append(labels)
         disputed = join_totals(roots, labels, ["node"]).where("root != component")
-        rest = cut_lineage(disputed.select("root", "component").toDF("a", "b").distinct())
+        rest = cut_compactly(disputed.select("root", "component").toDF("a", "b").distinct())
         if rest.isEmpty():
             break
         shares = _gathered(rest.union(rest.select("b", "a")), "a")
