@@ -22,7 +22,7 @@ from dockwise.llm.hnsw import Graph, paired_products
 from dockwise.llm.ragged import Ragged
 from dockwise.llm.shards import build_shards, search_shards, spanning_links
 from dockwise.llm.workers import Columns
-from dockwise.runtime import cut_lineage
+from dockwise.runtime import cut_compactly
 
 FIRST_BEAM = 16
 
@@ -66,18 +66,18 @@ def near_duplicate_vectors(
     distinct = rows.groupBy("content", "label", "vector").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     )
-    nodes = cut_lineage(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = cut_compactly(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     group = F.struct("label", F.size("vector").alias("length")).alias("group")
     members = nodes.select(group, "node", F.xxhash64("content").alias("draw"), "copies", "vector")
     search = partial(_search_shard, min_cosine, min_recall)
     schema = {"node": "bigint", "other": "bigint", "links": "bigint"}
-    found = cut_lineage(search_shards(build_shards(members, shard_size, _build), search, schema))
+    found = cut_compactly(search_shards(build_shards(members, shard_size, _build), search, schema))
 
     narrow = nodes.select("node", "content", "first_id", "copies")
     labels = with_component_ids(narrow, found.withColumn("locality", F.col("other")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    totals = cut_lineage(labels.join(counts, "node", "left"))
+    totals = cut_compactly(labels.join(counts, "node", "left"))
     linked = join_hot(rows.select("vec_id", "content"), totals, "content", "copies").select(
         "vec_id", (or_zero("links") + F.col("copies") - 1).alias("n_links"), "component_id"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockwise.llm.frames import join_hot
 from dockwise.llm.workers import Columns, prepare_workers
 from dockwise.operators.components import least_connected
-from dockwise.runtime import cut_lineage
+from dockwise.runtime import cut_compactly
 from dockwise.schemas import Schema, ddl
 
 _PAIR = ["group", "asking", "asked"]
@@ -25,7 +25,7 @@ _PAIR = ["group", "asking", "asked"]
 def build_shards(rows: DataFrame, shard_size: int, build: Callable[[pa.Table], Any]) -> DataFrame:
     """Deal rows with a `group` and a distinct `node` into shards, and checkpoint their indexes."""
     prepare_workers(rows.sparkSession)
-    sizes = cut_lineage(rows.groupBy("group").agg(F.count("*").alias("members")))
+    sizes = cut_compactly(rows.groupBy("group").agg(F.count("*").alias("members")))
     shards = F.ceil(F.col("members") / shard_size)
     dealt = join_hot(rows, sizes, "group", "members").withColumns(
         {"shard": F.pmod(F.xxhash64("node"), shards), "shards": shards}
@@ -38,7 +38,7 @@ def build_shards(rows: DataFrame, shard_size: int, build: Callable[[pa.Table], A
 
     # Without this, the partitioning of the join would do, which keeps a group in one task.
     by_shard = dealt.repartition("group", "shard").groupBy("group", "shard")
-    return cut_lineage(by_shard.applyInArrow(index, f"{place.toDDL()}, index binary"))
+    return cut_compactly(by_shard.applyInArrow(index, f"{place.toDDL()}, index binary"))
 
 
 def search_shards(

@@ -21,7 +21,7 @@ from dockwise.llm.shards import build_shards, search_shards, spanning_links
 from dockwise.llm.workers import Columns, with_results
 from dockwise.operators.dedup import keep_first
 from dockwise.operators.narrowing import broadcast_if_few
-from dockwise.runtime import cut_lineage
+from dockwise.runtime import cut_compactly
 
 HASH_SEED = 42
 
@@ -57,11 +57,11 @@ def drop_near_duplicates(
     It is the row with the least id, then the least fingerprint, then the least text. Texts are not
     shuffled as long as the ids to drop are few enough to broadcast.
     """
-    classes = cut_lineage(_classes(documents, shingle_words, max_distance, shard_size))
+    classes = _classes(documents, shingle_words, max_distance, shard_size)
     wins = F.col("doc_id").eqNullSafe(F.col("component_id"))
     by_id = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(wins).alias("wins"))
     is_shared = (F.col("rows") > 1) | F.isnull("doc_id")
-    unusual = cut_lineage(by_id.where(is_shared | ~F.col("wins")))
+    unusual = cut_compactly(by_id.where(is_shared | ~F.col("wins")))
 
     key = free_name()
     ids, same_id = F.col("doc_id").alias(key), F.col("doc_id").eqNullSafe(F.col(key))
@@ -119,9 +119,9 @@ def _classes(
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("A shingle needs a word, and the distance must be from 0 to 63.")
     texts = documents.select("doc_id", "text")
-    rows = cut_lineage(_with_fingerprints(texts, shingle_words).drop("text"))
+    rows = cut_compactly(_with_fingerprints(texts, shingle_words).drop("text"))
     totals = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    nodes = cut_lineage(rows.groupBy("node").agg(*totals))
+    nodes = cut_compactly(rows.groupBy("node").agg(*totals))
 
     blocks = _blocks(F.col("node"), max_distance + 1)
     groups = F.lit(len(blocks) * nodes.count() // _GROUP_SIZE + 1)
@@ -132,8 +132,9 @@ def _classes(
     links = search_shards(trees, search, schema, MAX_BROADCAST_BYTES)
 
     labels = with_component_ids(nodes, links.withColumn("locality", F.shiftright("other", 52)))
-    labelled = join_hot(rows, cut_lineage(labels), "node", "copies")
-    return labelled.select("doc_id", F.col("node").alias("fingerprint"), "component_id", "root")
+    labelled = join_hot(rows, cut_compactly(labels), "node", "copies")
+    columns = "doc_id", F.col("node").alias("fingerprint"), "component_id", "root"
+    return cut_compactly(labelled.select(*columns))
 
 
 def _blocks(bits: Column, count: int) -> list[Column]:

@@ -18,7 +18,7 @@ from dockwise.llm.frames import is_finite
 from dockwise.llm.ragged import Ragged, grouped
 from dockwise.llm.workers import prepare_workers
 from dockwise.operators.ranking import top_rows
-from dockwise.runtime import cut_lineage
+from dockwise.runtime import cut_compactly
 
 LARGEST_SCORE = np.iinfo(np.int64).max
 
@@ -83,7 +83,7 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
     complete = F.least(*sizes) == F.greatest(F.size("terms"), F.size("weights"))
     usable = rows.dropna(subset=["id", "terms", "weights"]).where(complete)
     counted = usable.groupBy(F.col("id").cast("bigint").alias("id"), "terms", "weights").count()
-    return cut_lineage(counted.withColumn("key", F.xxhash64("id", "terms", "weights")))
+    return cut_compactly(counted.withColumn("key", F.xxhash64("id", "terms", "weights")))
 
 
 def _own_block(blocks: int) -> Column:
