@@ -105,3 +105,25 @@ def plans_of(spark: SparkSession) -> Iterator[Callable]:
         patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda own: own))
         patch.setattr(writer, "parquet", recording(writer.parquet, lambda own: own._df))
         yield run_job
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """Drop every shuffle output and cached block after each checkpoint and each figure fetched."""
+    environment, lost_after = spark._jvm.org.apache.spark.SparkEnv.get(), []
+    frame_type = type(spark.range(0))
+
+    def then_lose_everything(step):
+        def run(*arguments, **options):
+            result = step(*arguments, **options)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark._jsc.getPersistentRDDs().keySet().toArray():
+                environment.blockManager().master().removeRdd(cached, True)
+            lost_after.append(step)
+            return result
+
+        return run
+
+    for name in ("checkpoint", "first"):
+        monkeypatch.setattr(frame_type, name, then_lose_everything(getattr(frame_type, name)))
+    return lost_after
