@@ -141,12 +141,12 @@ class _Flattener:
         self._after_break = True
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag not in _UNSEEN and not self._stack[-1].unseen:
-            self._end_block()
+        if tag not in _UNSEEN:
             if self._stack[-1].tag == "p":
                 self.close("p")
             if self._stack[-1].tag == tag and tag in _SELF_ENDING:
                 self.close(tag)
+            self._end_block()
         if tag in _VOID or attributes.endswith("/"):
             return
         _, furniture, claim, unseen = self._stack[-1]
@@ -164,23 +164,26 @@ class _Flattener:
     def close(self, tag: str) -> None:
         """Close the element and all that were left open in it; a stray tag only ends the block."""
         while self._open[tag]:
-            if not self._stack[-1].unseen:
-                self._end_block()
+            self._end_block()
             closed = self._stack.pop().tag
             self._open[closed] -= 1
             if closed == tag:
                 self.in_link = self.in_link and tag != "p" and tag not in _SELF_ENDING
                 return
-        if not self._stack[-1].unseen:
-            self._end_block()
+        self._end_block()
 
     def _end_block(self) -> None:
+        """An icon or a button in the middle of a sentence does not end its block."""
+        if self._stack[-1].unseen:
+            return
         if words := "".join(self._parts).split():
             linked = min(len(" ".join(self._linked).split()), len(words))
             self._found.append((" ".join(words), len(words), linked, self._stack[-1]))
         self._parts, self._linked = [], []
 
     def blocks(self) -> list[Block]:
+        while self._stack[-1].unseen:
+            self._stack.pop()
         self._end_block()
         self._dismiss_wrappers()
         prose = [0, 0, 0]

@@ -130,7 +130,8 @@ def _ngrams(words: pa.Array, longest: int) -> Iterator[Ragged]:
     places = np.arange(len(characters)) - grams.offsets[grams.owners]
     for length in range(1, longest + 1):
         grams = grams.holding(combined(grams.previous(0), characters))
-        yield grams.where(places >= length - 1)
+        # A space by itself is part of every word, also in a script that no language has.
+        yield grams.where(places >= length - 1 if length > 1 else characters != ord(" "))
 
 
 def _count_words(labels: pa.Array, documents: pa.RecordBatch) -> Columns:

@@ -1,7 +1,8 @@
 """Labelled samples for the secret scan, for a corpus that comes without any.
 
-Ordinary samples are the corpus's own words and common words of programs, joined as identifiers and
-paths are. Random samples are drawn from the alphabets that keys are written in; none is a real key.
+Ordinary samples are the corpus's own words, common words of programs and invented words that can be
+pronounced, joined as identifiers and paths are. Random samples are drawn from the alphabets that keys
+are written in; none is a real key.
 """
 
 import random
@@ -33,6 +34,13 @@ PROGRAM_WORDS = """
     util validate value variable version view warning widget window with worker wrapper write xml
 """.split()
 
+# The beginnings, middles and ends of syllables. They stand for the words that neither list has.
+_SYLLABLE_PARTS = (
+    ["", *"bcdfghjklmnprstvwyz", *"bl br ch cl cr dr fl fr gl gr ph pl pr qu sh sp st th tr".split()],
+    [*"aeiou" * 3, *"y ai au ea ee ie io oo ou".split()],
+    [*[""] * 8, *"bcdfgklmnprstvwxz", *"ck ct ff ft ght ll mp nd ng ns nt rd rt ss st".split()],
+)
+
 # Hexadecimal, base 32, base 36, base 62 and base 64, as keys are commonly written.
 KEY_ALPHABETS = (
     string.digits + "abcdef",
@@ -80,7 +88,8 @@ def labelled_samples(
     corpus_words = sorted(commonest.toArrow()["word"].to_pylist()) or PROGRAM_WORDS
 
     draw = random.Random(0)
-    sources = draw.choices([corpus_words, PROGRAM_WORDS], k=per_class)
+    invented = ["".join(map(draw.choice, _SYLLABLE_PARTS * (1 + n % 2))) for n in range(per_class)]
+    sources = draw.choices([corpus_words, PROGRAM_WORDS, invented], k=per_class)
     samples = [_identifier(draw, words) for words in sources]
     samples += ["".join(draw.choices(draw.choice(KEY_ALPHABETS), k=32)) for _ in range(per_class)]
     labels = [False] * per_class + [True] * per_class
@@ -89,7 +98,7 @@ def labelled_samples(
 
 
 def _identifier(draw: random.Random, words: list[str]) -> str:
-    """Join a few words, now and then with a number, a date, an abbreviation or a ruled line."""
+    """Join a few words, now and then with a number, a date, an abbreviation or a filler."""
     first, others, joint = draw.choice(_STYLES)
     parts = draw.choices(words, k=draw.randint(2, 4))
     if draw.random() < 0.4:
@@ -98,7 +107,7 @@ def _identifier(draw: random.Random, words: list[str]) -> str:
             str(draw.randrange(10 ** draw.randint(1, 4))),
             joint.join(f"{number:02}" for number in date),
             "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 4))),
-            joint * draw.randint(1, 8),
+            draw.choice([joint, draw.choice(string.ascii_lowercase)]) * draw.randint(1, 8),
         )
         parts.insert(draw.randint(0, len(parts)), draw.choice(extras))
     return joint.join([first(parts[0]), *map(others, parts[1:])])
