@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.frames import join_hot
+from dockwise.llm.frames import cut_like, join_hot
 from dockwise.operators.components import connected_components
-from dockwise.runtime import cut_compactly
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -18,9 +17,9 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where(F.col("node") != F.col("other")).select(*ends, "locality")
     components = connected_components(edges, "locality")
     numbered = components.withColumn("node", F.col("node").cast("bigint"))
-    linked = cut_compactly(nodes.select("node", "first_id").join(numbered, "node"))
+    linked = cut_like(nodes.select("node", "first_id").join(numbered, "node"), nodes)
     least = F.min("first_id").alias("component_id"), F.count("*").alias("members")
-    classes = cut_compactly(linked.groupBy("component").agg(*least))
+    classes = linked.groupBy("component").agg(*least)
     labels = join_hot(linked, classes, "component", "members").drop("first_id", "members")
     own_or_found = {
         "component_id": F.coalesce("component_id", "first_id"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dockwise.functions.columns import or_zero
 from dockwise.llm.duplicates import with_component_ids
-from dockwise.llm.frames import is_finite, join_hot
+from dockwise.llm.frames import cut_like, is_finite, join_hot
 from dockwise.llm.hnsw import Graph, paired_products
 from dockwise.llm.ragged import Ragged
 from dockwise.llm.shards import build_shards, search_shards, spanning_links
@@ -77,7 +77,7 @@ def near_duplicate_vectors(
     narrow = nodes.select("node", "content", "first_id", "copies")
     labels = with_component_ids(narrow, found.withColumn("locality", F.col("other")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    totals = cut_compactly(labels.join(counts, "node", "left"))
+    totals = cut_like(labels.join(counts, "node", "left"), nodes)
     linked = join_hot(rows.select("vec_id", "content"), totals, "content", "copies").select(
         "vec_id", (or_zero("links") + F.col("copies") - 1).alias("n_links"), "component_id"
     )

@@ -47,6 +47,12 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def cut_like(frame: DataFrame, measured: DataFrame) -> DataFrame:
+    """Checkpoint a frame in as many files as one of about its size, or at least one per core."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return cut_lineage(frame.coalesce(max(measured.rdd.getNumPartitions(), cores)))
+
+
 def sample_rows(frame: DataFrame, key: Column, size: int, total: int) -> DataFrame:
     """Take at most `size` of a frame's `total` rows, the same ones on every run."""
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52)
@@ -79,6 +85,6 @@ def join_hot(rows: DataFrame, totals: DataFrame, key: str, size: str) -> DataFra
     The totals of the largest keys are broadcast, so the rows of those keys stay where they are.
     """
     largest = totals.where(F.col(size) > _HOT_ROWS).orderBy(F.desc(size), key).limit(_HOT_KEYS)
-    hot = F.broadcast(cut_lineage(largest))
+    hot = F.broadcast(largest)
     others = rows.join(hot, key, "left_anti").join(totals, key)
     return rows.join(hot, key).unionByName(others)

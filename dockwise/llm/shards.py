@@ -25,7 +25,7 @@ _PAIR = ["group", "asking", "asked"]
 def build_shards(rows: DataFrame, shard_size: int, build: Callable[[pa.Table], Any]) -> DataFrame:
     """Deal rows with a `group` and a distinct `node` into shards, and checkpoint their indexes."""
     prepare_workers(rows.sparkSession)
-    sizes = cut_compactly(rows.groupBy("group").agg(F.count("*").alias("members")))
+    sizes = rows.groupBy("group").agg(F.count("*").alias("members"))
     shards = F.ceil(F.col("members") / shard_size)
     dealt = join_hot(rows, sizes, "group", "members").withColumns(
         {"shard": F.pmod(F.xxhash64("node"), shards), "shards": shards}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dockwise.llm.bk_tree import BKTree
 from dockwise.llm.duplicates import with_component_ids
-from dockwise.llm.frames import free_name, join_hot, text_of
+from dockwise.llm.frames import cut_like, free_name, join_hot, text_of
 from dockwise.llm.shards import build_shards, search_shards, spanning_links
 from dockwise.llm.workers import Columns, with_results
 from dockwise.operators.dedup import keep_first
@@ -61,7 +61,7 @@ def drop_near_duplicates(
     wins = F.col("doc_id").eqNullSafe(F.col("component_id"))
     by_id = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(wins).alias("wins"))
     is_shared = (F.col("rows") > 1) | F.isnull("doc_id")
-    unusual = cut_compactly(by_id.where(is_shared | ~F.col("wins")))
+    unusual = cut_like(by_id.where(is_shared | ~F.col("wins")), classes)
 
     key = free_name()
     ids, same_id = F.col("doc_id").alias(key), F.col("doc_id").eqNullSafe(F.col(key))
@@ -121,7 +121,7 @@ def _classes(
     texts = documents.select("doc_id", "text")
     rows = cut_compactly(_with_fingerprints(texts, shingle_words).drop("text"))
     totals = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    nodes = cut_compactly(rows.groupBy("node").agg(*totals))
+    nodes = cut_like(rows.groupBy("node").agg(*totals), rows)
 
     blocks = _blocks(F.col("node"), max_distance + 1)
     groups = F.lit(len(blocks) * nodes.count() // _GROUP_SIZE + 1)
@@ -132,9 +132,9 @@ def _classes(
     links = search_shards(trees, search, schema, MAX_BROADCAST_BYTES)
 
     labels = with_component_ids(nodes, links.withColumn("locality", F.shiftright("other", 52)))
-    labelled = join_hot(rows, cut_compactly(labels), "node", "copies")
+    labelled = join_hot(rows, cut_like(labels, rows), "node", "copies")
     columns = "doc_id", F.col("node").alias("fingerprint"), "component_id", "root"
-    return cut_compactly(labelled.select(*columns))
+    return cut_like(labelled.select(*columns), rows)
 
 
 def _blocks(bits: Column, count: int) -> list[Column]:
