@@ -6,6 +6,8 @@ statistics of the whole corpus. A seed document opens a window, and its best unu
 it. The one that does not fit is cut; its remainder opens the next window and is the next seed.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -15,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockwise.functions.columns import or_zero
 from dockwise.llm.bm25 import CorpusStatistics, InvertedIndex, term_counts
 from dockwise.llm.frames import text_of, written
 from dockwise.llm.ragged import Ragged, offsets_of
 from dockwise.llm.tokenizer import WordTokenizer
-from dockwise.llm.workers import Columns, summed, with_results
+from dockwise.llm.workers import Columns, with_results
 from dockwise.schemas import ddl
 
 # Words are hashed into this many terms, which bounds the statistics and the table of shards.
 TERMS = 1 << 20
+_TERMS_PER_RANGE = 1 << 12
 
 # A shorter document counts as this many tokens, which bounds the documents in a shard.
 _LEAST_LOAD = 64
@@ -83,13 +87,14 @@ def pack(
     """
     vocabulary = _Vocabulary.of(tokenizer)
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    schema = {"ids": "binary", "tokens": "bigint", "anchor": "bigint"}
+    schema = {"ids": "binary", "tokens": "bigint", "words": "bigint", "anchor": "bigint"}
     encoded = with_results(rows, text_of("text"), partial(_encode, tokenizer, vocabulary), schema)
     numbered = encoded.drop("text").withColumn("row", F.monotonically_increasing_id())
     tokenised = written(numbered, "tokens")
 
-    count, distinct_ids = tokenised.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    statistics = _statistics(tokenised, vocabulary, count)
+    totals = F.count("*"), F.count_distinct("doc_id"), or_zero(F.sum("words"))
+    count, distinct_ids, words = tokenised.agg(*totals).first()
+    statistics = CorpusStatistics.of(_holders(tokenised, vocabulary), count, words)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, statistics))
     # Ids give the same shards for any layout of the input, but repeated ones could not be split.
     identity = "doc_id" if distinct_ids == count else "row"
@@ -101,23 +106,33 @@ def pack(
 
 def _encode(tokenizer: WordTokenizer, vocabulary: _Vocabulary, texts: pa.Array) -> Columns:
     ids = tokenizer.encode(texts)
-    anchors = vocabulary.terms(ids).reduce(np.minimum).astype(np.int64)
-    return ids.holding(ids.values.astype(vocabulary.dtype)).to_binaries(), ids.lengths + 1, anchors
-
-
-def _count_terms(vocabulary: _Vocabulary, documents: pa.RecordBatch) -> Columns:
-    words = vocabulary.terms(Ragged.of_bytes(documents["ids"], vocabulary.dtype))
-    terms, _, frequencies = term_counts(words)
-    firsts = np.flatnonzero(np.diff(terms, prepend=-1))
-    by_term = Ragged(frequencies, np.append(firsts, len(terms)))
-    return terms[firsts], by_term.lengths, by_term.reduce(np.add)
-
-
-def _statistics(tokenised: DataFrame, vocabulary: _Vocabulary, documents: int) -> CorpusStatistics:
-    count = partial(_count_terms, vocabulary)
-    table = summed(tokenised.select("ids"), count, {"term": "bigint"}, "holders", "uses").toArrow()
-    terms, holders, uses = (column.to_numpy() for column in table.columns)
-    return CorpusStatistics.of(np.bincount(terms, holders, TERMS), documents, uses.sum())
+    stored, terms = ids.holding(ids.values.astype(vocabulary.dtype)), vocabulary.terms(ids)
+    anchors = terms.reduce(np.minimum).astype(np.int64)
+    return stored.to_binaries(), ids.lengths + 1, terms.lengths, anchors
+
+
+def _holders(tokenised: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
+    """Count the documents of each term. Each task sums into one array, sent on in ranges."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(TERMS, np.int64)
+        for batch in batches:
+            words = vocabulary.terms(Ragged.of_bytes(batch["ids"], vocabulary.dtype))
+            np.add.at(holders, term_counts(words)[0], 1)
+        ranges = Ragged(holders, np.arange(0, TERMS + 1, _TERMS_PER_RANGE))
+        yield pa.record_batch({"first": ranges.offsets[:-1], "holders": ranges.to_binaries()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sums[row["first"]] += np.frombuffer(row["holders"], np.int64)
+        for first, holders in sums.items():
+            yield pa.record_batch({"first": [first], "holders": [holders.tobytes()]})
+
+    schema = "first bigint, holders binary"
+    ranges = tokenised.select("ids").mapInArrow(count, schema).repartition("first")
+    table = ranges.mapInArrow(add, schema).toArrow().sort_by("first")
+    return Ragged.of_bytes(table["holders"], np.int64).values
 
 
 def _with_shards(tokenised: DataFrame, identity: str, shard_tokens: int) -> DataFrame:

@@ -92,9 +92,7 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """Return the rows with these numbers, in this order."""
-        starts = self.offsets[rows]
-        lengths = self.offsets[1:][rows] - starts
-        return Ragged(self.values[spans(starts, lengths)], offsets_of(lengths))
+        return Ragged.of_bytes(self._bytes().take(rows), self.values.dtype)
 
     def where(self, keep: np.ndarray) -> "Ragged":
         """Return all rows with only the values that the mask keeps."""
@@ -122,9 +120,12 @@ class Ragged:
 
     def to_binaries(self) -> pa.BinaryArray:
         """Return the bytes of each row."""
-        bounds = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
-        data = pa.py_buffer(np.ascontiguousarray(self.values))
-        return pa.Array.from_buffers(pa.binary(), len(self), [None, bounds, data])
+        return self._bytes().cast(pa.binary())
+
+    def _bytes(self) -> pa.LargeBinaryArray:
+        bounds = np.multiply(self.offsets, self.values.itemsize, dtype=np.int64)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(self.values))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 
 def grouped(owners: np.ndarray, values: np.ndarray, rows: int) -> Ragged:

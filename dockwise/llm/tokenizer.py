@@ -50,8 +50,8 @@ class WordTokenizer:
 
         stand_ins = map(chr, range(0x100, 0x200))
         letters = [chr(byte) if byte in _PRINTABLE_BYTES else next(stand_ins) for byte in range(256)]
-        self._inner_ids = np.array([vocabulary[letter] for letter in letters])
-        self._last_ids = np.array([vocabulary[letter + word_end] for letter in letters])
+        self._inner_ids = np.array([vocabulary[letter] for letter in letters], np.int32)
+        self._last_ids = np.array([vocabulary[letter + word_end] for letter in letters], np.int32)
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._rank_of = {
@@ -130,34 +130,33 @@ class WordTokenizer:
         symbols.values[ends] = self._last_ids[words.values[ends]]
         ids = np.full(len(words.values), -1, np.int32)
 
-        # Words with equally many symbols form a matrix. After a merge they join the next shorter.
-        widest = lengths[lengths <= _LONG_WORD].max(initial=0)
-        starts, matrix = np.empty(0, np.int64), np.empty((0, widest), np.int64)
-        for width in range(widest, 0, -1):
-            columns, joining = np.arange(width), words.offsets[:-1][lengths == width]
-            starts = np.concatenate([starts, joining])
-            matrix = np.concatenate([matrix, symbols.values[joining[:, None] + columns]])
+        # Words of equally many symbols are the columns of a matrix. A merge moves them to the next.
+        longest = lengths[lengths <= _LONG_WORD].max(initial=0)
+        starts, matrix = np.empty(0, np.int64), np.empty((longest, 0), np.int32)
+        for length in range(longest, 0, -1):
+            places, joining = np.arange(length)[:, None], words.offsets[:-1][lengths == length]
+            starts = np.hstack([starts, joining])
+            matrix = np.hstack([matrix, symbols.values[joining + places]])
             done, shorter = self._merge_once(matrix)
-            ids[starts[done, None] + columns] = matrix[done]
-            starts, matrix = starts[~done], shorter
+            ids[starts.compress(done) + places] = matrix.compress(done, axis=1)
+            starts, matrix = starts.compress(~done), shorter
 
         long = np.flatnonzero(lengths > _LONG_WORD)
         long_ids = Ragged.of_rows([self._merge_long(symbols.row(word).tolist()) for word in long])
         return words.holding(ids).where(ids >= 0).replacing(long, long_ids)
 
     def _merge_once(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tell which rows have no pair to merge, and return the others after one merge."""
-        words, width = matrix.shape
-        if width == 1:
-            return np.ones(words, bool), matrix[:0]
-        pairs = matrix[:, :-1] * len(self.tokens) + matrix[:, 1:]
+        """Tell which words have no pair to merge, and return the others after one merge."""
+        if len(matrix) == 1:
+            return np.ones(matrix.size, bool), matrix[:0]
+        pairs = matrix[:-1] * np.int64(len(self.tokens)) + matrix[1:]
         ranks = self._ranks[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
-        places = ranks.argmin(axis=1)
-        lowest = ranks[np.arange(words), places]
+        places = np.arange(len(pairs), dtype=np.int32)[:, None]
+        lowest, first = np.divmod((ranks * _LONG_WORD + places).min(axis=0), _LONG_WORD)
         merging = lowest < len(self._merged_ids)
-        matrix, places = matrix[merging], places[merging]
-        shorter = np.where(np.arange(width - 1) < places[:, None], matrix[:, :-1], matrix[:, 1:])
-        shorter[np.arange(len(shorter)), places] = self._merged_ids[lowest[merging]]
+        matrix, first = matrix.compress(merging, axis=1), first.compress(merging)
+        shorter = matrix[1:] + (places < first) * (matrix[:-1] - matrix[1:])
+        shorter[first, np.arange(len(first))] = self._merged_ids[lowest.compress(merging)]
         return ~merging, shorter
 
     def _merge_long(self, symbols: list[int | None]) -> list[int]:
