@@ -23,7 +23,8 @@ class CorpusStatistics:
     def of(cls, holders: np.ndarray, documents: int, words: int) -> Self:
         """Take the number of documents per term. A term in half of them or more weighs nothing."""
         odds = (documents - holders + 0.5) / (holders + 0.5)
-        return cls(np.log(np.maximum(odds, 1)).astype(np.float32), max(words, 1) / max(documents, 1))
+        rarities = np.log(np.maximum(odds, 1)).astype(np.float32)
+        return cls(rarities, max(words, 1) / max(documents, 1))
 
 
 def term_counts(documents: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

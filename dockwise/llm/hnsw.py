@@ -122,7 +122,8 @@ class Graph:
 
             going = unopened.any(axis=1)
             result[walking[~going]] = best[~going]
-            walking, best, cosines, unopened = (a[going] for a in (walking, best, cosines, unopened))
+            walking, unopened = walking[going], unopened[going]
+            best, cosines = best[going], cosines[going]
             opening = np.arange(len(walking)), unopened.argmax(axis=1)
             unopened[opening] = False
             reached = layer[best[opening]]

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to its whole table, in a folder with one `NAME.parquet` per table."""
+"""Each corpus operator applied to its whole table, which a folder holds as `NAME.parquet`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Rows of different lengths in two flat arrays, so that a batch is handled without a Python loop."""
+"""Rows of different lengths in two flat arrays, so that a batch needs no Python loop."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -1,8 +1,8 @@
 """Labelled samples for the secret scan, for a corpus that comes without any.
 
 Ordinary samples are the corpus's own words, common words of programs and invented words that can be
-pronounced, joined as identifiers and paths are. Random samples are drawn from the alphabets that keys
-are written in; none is a real key.
+pronounced, joined as identifiers and paths are. Random samples are drawn from the alphabets that
+keys are written in; none is a real key.
 """
 
 import random
@@ -36,7 +36,7 @@ PROGRAM_WORDS = """
 
 # The beginnings, middles and ends of syllables. They stand for the words that neither list has.
 _SYLLABLE_PARTS = (
-    ["", *"bcdfghjklmnprstvwyz", *"bl br ch cl cr dr fl fr gl gr ph pl pr qu sh sp st th tr".split()],
+    ["", *"bcdfghjklmnprstvwyz", *"bl br ch cl cr dr fl fr gr ph pl pr qu sh sp st th tr".split()],
     [*"aeiou" * 3, *"y ai au ea ee ie io oo ou".split()],
     [*[""] * 8, *"bcdfgklmnprstvwxz", *"ck ct ff ft ght ll mp nd ng ns nt rd rt ss st".split()],
 )

@@ -49,7 +49,7 @@ class WordTokenizer:
         self.ends_word = np.asarray(pc.ends_with(self.tokens, word_end).fill_null(False))
 
         stand_ins = map(chr, range(0x100, 0x200))
-        letters = [chr(byte) if byte in _PRINTABLE_BYTES else next(stand_ins) for byte in range(256)]
+        letters = [chr(n) if n in _PRINTABLE_BYTES else next(stand_ins) for n in range(256)]
         self._inner_ids = np.array([vocabulary[letter] for letter in letters], np.int32)
         self._last_ids = np.array([vocabulary[letter + word_end] for letter in letters], np.int32)
 

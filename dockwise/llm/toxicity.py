@@ -205,7 +205,8 @@ def _calibration(
     examples: DataFrame, models: ClassModels, sizes: dict[bool, int], population: dict[bool, int]
 ) -> Curve:
     """Fit the curve to a histogram of the examples' ratios, at the classes' true shares."""
-    rated = with_results(examples, examples.words, partial(_log_ratios, models), {"ratio": "double"})
+    rate = partial(_log_ratios, models)
+    rated = with_results(examples, F.col("words"), rate, {"ratio": "double"})
     bins = rated.groupBy("toxic", F.round("ratio", 3).alias("ratio")).count().toArrow()
     in_order = bins.sort_by([("toxic", "ascending"), ("ratio", "ascending")])
     is_toxic, ratios, counts = (column.to_numpy() for column in in_order.columns)

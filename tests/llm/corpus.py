@@ -20,7 +20,7 @@ SYLLABLES = {
 }
 INSULTS = ["grubnik", "snarkle", "dumbo", "plonk", "zonk"]
 
-# Null, empty, blank, letterless, one very long word, very many words, and characters beyond 16 bits.
+# Null, empty, blank, letterless, one very long word, very many words, and unusual characters.
 ODD_TEXTS = [None, "", " \t\n", "12 !? 34", "x" * 200_000, "ing th " * 100_000, "😀 𝔘 é\x00"]
 
 # Names that the operators use for their own working columns, and one that needs quoting.

@@ -89,7 +89,8 @@ def test_documents_are_encoded_and_decoded_through_a_mapped_lexicon(spark):
 
     lexicon = Lexicon.mapped(SparkFiles.get(encoder.lexicon_file))
     assert not lexicon.keys.flags.owndata and not lexicon.keys.flags.writeable
-    assert lexicon.look_up(Ragged.of_bytes(pa.array(["ing", "ththth"])))[1].tolist() == [True, False]
+    _, known = lexicon.look_up(Ragged.of_bytes(pa.array(["ing", "ththth"])))
+    assert known.tolist() == [True, False]
 
     expected = [
         (at, ids, library_tokenizer().decode(ids, skip_special_tokens=False))

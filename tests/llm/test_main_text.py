@@ -54,8 +54,8 @@ def tree(spark):
 @pytest.fixture(scope="module")
 def extracted(spark, tree):
     rows = [(name, html) for name, (html, _) in PAGES.items()]
-    pages = with_clashing_columns(spark.createDataFrame(rows * 2, "name string, html string"), "text")
-    result = extract_main_text(pages, tree)
+    pages = spark.createDataFrame(rows * 2, "name string, html string")
+    result = extract_main_text(with_clashing_columns(pages, "text"), tree)
     assert set(CLASHING) < set(result.columns)
     return values(result, "name", "text")
 
@@ -75,7 +75,8 @@ def test_no_neighbours_outweigh_what_the_markup_says_of_prose(spark, tree):
         draws[f"{prefix}link_density"] = F.rand(10 + seed)
         draws[f"{prefix}words"] = F.floor(200 ** F.rand(20 + seed))
     blocks = spark.range(20_000).withColumns(draws | {"region": F.col("id") % 4 + 1})
-    judged = blocks.withColumn("kept", predict(tree, {name: F.col(name) for name in blocks.columns}))
+    features = {name: F.col(name) for name in blocks.columns}
+    judged = blocks.withColumn("kept", predict(tree, features))
     assert judged.where("if(kept, region <= 2, region = 4 AND link_density < 0.5)").isEmpty()
 
 

@@ -50,8 +50,7 @@ def test_every_id_lies_in_one_piece_and_only_a_shards_last_window_is_short(spark
 
 def test_documents_on_one_topic_share_their_windows(spark):
     random = Random(2)
-    topics = [prose(random, 60, "de").split() for _ in range(12)]
-    topics = [[f"{word}{'abcdefghijkl'[n] * 2}" for word in words] for n, words in enumerate(topics)]
+    topics = [[word + mark for word in prose(random, 60, "de").split()] for mark in "abcdefghijkl"]
     texts = [" ".join(random.sample(topics[n % 12], 6)) + " of the" for n in range(600)]
     pieces = packed(documents(spark, texts))
     assert ((pieces.doc_id % 12).groupby(pieces.sequence_id).nunique() == 1).mean() > 0.75

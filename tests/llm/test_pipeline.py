@@ -68,7 +68,8 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, corpus_di
 def test_the_run_packs_what_is_kept_although_executors_are_lost(spark, corpus_dir, texts, losses):
     pieces = corpus_pipeline.run(spark, corpus_dir).toArrow().to_pandas().sort_values("start")
     assert losses
-    found = {n: np.frombuffer(b"".join(own), "<u4").tolist() for n, own in pieces.groupby("doc_id").ids}
+    joined = pieces.groupby("doc_id").ids.agg(b"".join)
+    found = {n: np.frombuffer(ids, "<u4").tolist() for n, ids in joined.items()}
     kept = {n: texts[n] for n in set(range(len(texts))) - TOXIC - WORDLESS - COPIES}
     kept[LEAKING] = kept[LEAKING].replace("password=correct-horse-battery", "[SECRET]")
     assert found == {n: [*library_ids(text), 1] for n, text in kept.items()}

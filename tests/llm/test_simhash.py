@@ -40,7 +40,8 @@ def fingerprints(texts):
 
 
 @pytest.mark.parametrize(
-    ("radius", "shard_size", "broadcast_bytes"), [(3, 65_536, 1 << 20), (3, 40, 1), (0, 40, 1 << 20)]
+    ("radius", "shard_size", "broadcast_bytes"),
+    [(3, 65_536, 1 << 20), (3, 40, 1), (0, 40, 1 << 20)],
 )
 def test_classes_are_those_of_all_pairs(
     spark, monkeypatch, texts, fingerprints, radius, shard_size, broadcast_bytes
@@ -67,9 +68,8 @@ def test_a_tree_finds_exactly_the_fingerprints_in_reach(radius):
 
 def test_exactly_one_row_of_each_class_stays_whatever_the_ids(spark):
     one, two, three, four = (prose(Random(seed), 400) for seed in range(4))
-    edits = (f"{one} {n}" for n in range(99))
-    distances = {text: (plain_fingerprint(text) ^ plain_fingerprint(one)).bit_count() for text in edits}
-    near_one = next(text for text, bits in distances.items() if 0 < bits <= 3)
+    edits, original = (f"{one} {n}" for n in range(99)), plain_fingerprint(one)
+    near_one = next(e for e in edits if 0 < (plain_fingerprint(e) ^ original).bit_count() <= 3)
     ids = [5, 5, 5, 5, 6, None, None, None, 8, 7]
     texts = [one, one, near_one, two, two, two, three, three, four, four]
     rows = with_clashing_columns(documents(spark, texts, ids), "fingerprint", "component_id")

@@ -27,7 +27,8 @@ def labelled(random: Random, size: int) -> list[tuple[str, int]]:
     for number in range(size):
         text = prose(random, random.randint(20, 150), random.choice(["en", "de"]))
         text = f"go away {text} go away" if number % 10 == 5 else f"away we go {text}"
-        rows.append((with_insults(random, text) if number % 10 == 0 else text, int(number % 5 == 0)))
+        text = with_insults(random, text) if number % 10 == 0 else text
+        rows.append((text, int(number % 5 == 0)))
     return rows
 
 

@@ -45,7 +45,7 @@ def test_many_rules_give_what_matching_each_one_gives(spark):
     random = Random(1)
     hosts = [".".join(labels) for n in (1, 2, 3, 4) for labels in product("abcde", repeat=n)]
     paths = ["", "/", "/x", "/xy", "/x/", "/x/y/", "/z"]
-    rules = [(random.choice(["allow", "block"]), *map(random.choice, (hosts, paths))) for _ in hosts]
+    rules = [tuple(map(random.choice, (["allow", "block"], hosts, paths))) for _ in hosts]
     urls = [tuple(map(random.choice, (hosts, paths))) for _ in range(2000)]
 
     def decide(host: str, path: str) -> tuple:
