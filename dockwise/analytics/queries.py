@@ -7,7 +7,6 @@ the dimension and its network's last poll lists it.
 from datetime import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockwise.analytics import harm, live, marts, service, sketches, timeseries, weather
 from dockwise.config import DEFAULT_RULE, LOCAL_ZONE, LOW_AVAILABILITY_SIZE, QUERY_CITY, DemandRule

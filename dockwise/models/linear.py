@@ -111,7 +111,8 @@ def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> For
         size, total, varies = _label_summary(examples)
         if not varies:
             return Formula(total / size if size else 0.0, {})
-        return _formula(_fit(LinearRegression(solver="normal", regParam=_RIDGE), examples), features)
+        estimator = LinearRegression(solver="normal", regParam=_RIDGE)
+        return _formula(_fit(estimator, examples), features)
 
 
 def fit_log_odds(rows: DataFrame, features: Features, label: Column) -> Formula:
@@ -120,7 +121,8 @@ def fit_log_odds(rows: DataFrame, features: Features, label: Column) -> Formula:
         size, total, varies = _label_summary(examples)
         if not varies:
             return Formula(math.log((total + 1) / (size - total + 1)), {})
-        fitted = _fit(LogisticRegression(regParam=_RIDGE, maxIter=MAX_ITERATIONS, tol=1e-5), examples)
+        estimator = LogisticRegression(regParam=_RIDGE, maxIter=MAX_ITERATIONS, tol=1e-5)
+        fitted = _fit(estimator, examples)
         warn_if_cut_short(fitted, fitted.summary.totalIterations)
         return _formula(fitted, features)
 

@@ -118,19 +118,19 @@ def constrained_import(
     names = "station_records", "weather_records", "station_feeds"
     records, forecasts, polls = read_tables(spark, data_dir, *names)
     stamp = clock.instant_of(run_time)
-    incoming = {
-        STATIONS: (transform_dimension(records).withColumn("updated_at", stamp), F.lit(0)),
-        STATION_STATUS: (transform_readings(records, quarantine), F.col("ingest_seq")),
-        WEATHER_HOURS: (transform_weather(forecasts, quarantine), F.lit(0)),
-        PAYLOAD_ARCHIVE: (judge_polls(spread(polls)).where("reason IS NULL"), F.col("landing_id")),
-    }
+    incoming = [
+        (STATIONS, transform_dimension(records).withColumn("updated_at", stamp), F.lit(0)),
+        (STATION_STATUS, transform_readings(records, quarantine), F.col("ingest_seq")),
+        (WEATHER_HOURS, transform_weather(forecasts, quarantine), F.lit(0)),
+        (PAYLOAD_ARCHIVE, judge_polls(spread(polls)).where("reason IS NULL"), F.col("landing_id")),
+    ]
 
     def batch(name: str, new: DataFrame, position: Column) -> DataFrame:
         # The stored rows have no position, and null sorts first.
         later = new.select(*schemas.BY_NAME[name], position.alias(importing.ORDER))
         return read_table(spark, data_dir, name).unionByName(later, allowMissingColumns=True)
 
-    batches = {spec.name: batch(spec.name, *new) for spec, new in incoming.items()}
+    batches = {spec.name: batch(spec.name, *new) for spec, *new in incoming}
     rows = []
     for report in importing.import_history(warehouse, batches, strict):
         name, *counts = (F.lit(value) for value in astuple(report))

@@ -109,7 +109,7 @@ class StationLoad:
     def gate(
         self, strict: bool = False, allow_empty: bool = False, origin: str = "station_feeds"
     ) -> StationReport:
-        """Judge every poll, and set the rejected ones aside or, if `strict`, audit them and fail."""
+        """Judge every poll. Set the rejected ones aside or, if `strict`, audit them and fail."""
         report = self._report
         if not report.documents and not allow_empty:
             raise EmptyInputError("station documents")
@@ -144,7 +144,7 @@ class StationLoad:
     def _archive(self, days: list[str]) -> Change:
         """Keep each accepted payload as it landed. An archived one is never rewritten.
 
-        Clashes are found from the keys alone, so a payload without a rival moves only to be written.
+        Clashes are found from the keys alone, so a payload without a rival moves only once.
         """
         documents, key = self._accepted.select(*self._envelope), list(PAYLOAD_ARCHIVE.key)
 

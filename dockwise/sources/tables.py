@@ -22,7 +22,11 @@ _SINCE, _UNTIL = "spark.dockwise.since", "spark.dockwise.until"
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, since: str | None = None, until: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    since: str | None = None,
+    until: str | None = None,
 ) -> DataFrame:
     """Read one table; see `read_tables`."""
     return read_tables(spark, data_dir, name, since=since, until=until)[0]
@@ -99,5 +103,5 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehous
     """Copy stored tables into a new warehouse, where a job can run without changing them."""
     warehouse, started = Warehouse.in_scratch(spark), time.perf_counter()
     warehouse.copy_in(**dict(zip(names, read_tables(spark, data_dir, *names), strict=True)))
-    logger.info("Copying the stored tables for the trial took %.1f s.", time.perf_counter() - started)
+    logger.info("Copying the tables for the trial took %.1f s.", time.perf_counter() - started)
     return warehouse

@@ -1,8 +1,8 @@
 """Short moves that bring live stations toward half full.
 
-Moves are made in bands of growing length, and a band ends only when an exact search finds no move of
-its length left. That holds however many stations there are. Within a band, neighbouring stations are
-matched in lots of bounded size, nearest first; those with a partner in another lot are regrouped.
+Moves are made in bands of growing length, and a band ends only when an exact search finds no move
+of its length left. That holds however many stations there are. Within a band, neighbouring stations
+are matched in lots of bounded size, nearest first; those with a partner in another lot regroup.
 """
 
 from functools import reduce

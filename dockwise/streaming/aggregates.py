@@ -225,7 +225,8 @@ def _with_first_listing(
         F.max("source_updated_at").alias("newest_source_at"),
     )
     begun = known_polls.join(readings.select(*POLL_KEY).distinct(), list(POLL_KEY), "left_semi")
-    days, oldest = begun.agg(iso_days(listed.spec.day()), F.min(F.unix_micros("snapshot_at"))).first()
+    reach = iso_days(listed.spec.day()), F.min(F.unix_micros("snapshot_at"))
+    days, oldest = begun.agg(*reach).first()
     since = F.col("snapshot_at") >= F.timestamp_micros(F.lit(oldest or 0))
     earlier = listed.read(days).where(since & (F.col("batch_id") < batch_id))
     entries = earlier.select(F.struct(*key).alias("entry")).distinct()

@@ -253,7 +253,8 @@ class Table:
         paths = [f"{self._folder.path}/{name}" for names in folders.values() for name in names]
         if not paths:
             return reader.parquet().select(*columns).limit(0)
-        return reader.option("basePath", f"{self._folder.path}/data").parquet(*paths).select(*columns)
+        located = reader.option("basePath", f"{self._folder.path}/data")
+        return located.parquet(*paths).select(*columns)
 
     def _conform(self, frame: DataFrame) -> DataFrame:
         """Select the declared columns, failing on a null in a required one."""

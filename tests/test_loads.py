@@ -280,7 +280,8 @@ def test_an_incremental_run_takes_and_stamps_only_what_is_new(warehouse, landed)
     for document in POLLS[1:3]:
         landed([], [document])
     second = run(at(days=2))
-    assert (second.weather, second.stations.documents, second.rows_loaded) == (WeatherReport(), 2, 2)
+    assert second.weather == WeatherReport()
+    assert (second.stations.documents, second.rows_loaded) == (2, 2)
     stamps = [("a", at(days=2)), ("b", at(days=1)), ("c", at(days=2))]
     assert values(warehouse[STATIONS].read(), "station_id", "updated_at") == stamps
 

@@ -5,7 +5,7 @@ import pytest
 from dockwise.plans.queries import TRIAL_RUN_TIME
 from dockwise.registry import QUERIES
 from tests import builders
-from tests.builders import at, entry, extra, forecast, poll, reading, station, station_record, values
+from tests.builders import at, entry, forecast, poll, reading, station, station_record, values
 
 
 @pytest.fixture
@@ -46,8 +46,8 @@ def test_each_repair_of_a_count_is_counted(run):
 
 def test_each_origin_of_a_report_time_is_counted_once(run):
     entries = [
-        entry("own", extra=extra(last_updated=1759708800)),
-        entry("fallback", extra=extra(last_updated=0), timestamp="2025-10-06T00:00:00Z"),
+        entry("own", extra=builders.extra(last_updated=1759708800)),
+        entry("fallback", extra=builders.extra(last_updated=0), timestamp="2025-10-06T00:00:00Z"),
         entry("unreadable fallback", timestamp="soon"),
         entry("missing"),
     ]
