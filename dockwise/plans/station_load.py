@@ -6,10 +6,10 @@ never visible before its document and its station. To recover from any failure,
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -102,9 +102,9 @@ class StationLoad:
 
     def run(self, strict: bool = False, allow_empty: bool = False) -> StationReport:
         """Gate the polls, then change the archive, the dimension, the history and the audit."""
-        report = self.gate(strict, allow_empty)
-        self.write(PAYLOAD_ARCHIVE, STATIONS, STATION_STATUS, RUN_AUDIT)
-        return report
+        gate = partial(self.gate, strict, allow_empty)
+        self.write(PAYLOAD_ARCHIVE, STATIONS, STATION_STATUS, RUN_AUDIT, after=gate)
+        return self._report
 
     def gate(
         self, strict: bool = False, allow_empty: bool = False, origin: str = "station_feeds"
@@ -121,10 +121,11 @@ class StationLoad:
         logger.info("Judged the polls of %s: %s", origin, report)
         return report
 
-    def write(self, *tables: TableSpec) -> None:
+    def write(self, *tables: TableSpec, after: Callable[[], object] = lambda: None) -> None:
         """Change the tables one after another, in this order. Their files are made side by side.
 
-        If the audit must read the clock for its completion time, it waits for the other tables.
+        `after` runs meanwhile, and no table changes unless it succeeds. If the audit must read the
+        clock for its completion time, it waits for the other tables.
         """
         days = self._report.days
         steps = {
@@ -134,9 +135,11 @@ class StationLoad:
             RUN_AUDIT.name: lambda: self._audit(self._judged),
         }
         waiting = [spec for spec in tables if spec is RUN_AUDIT and self._run_time is None]
-        for group in ([spec for spec in tables if spec not in waiting], waiting):
-            for change in concurrently(self._warehouse.spark, *(steps[s.name] for s in group)):
-                change.publish()
+        ready = (steps[spec.name] for spec in tables if spec not in waiting)
+        for change in concurrently(self._warehouse.spark, after, *ready)[1:]:
+            change.publish()
+        for spec in waiting:
+            steps[spec.name]().publish()
 
     def _now(self) -> Column:
         return clock.instant_of(self._run_time or datetime.now(UTC))

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,12 @@ from dockwise.operators.dedup import keep_last
 from dockwise.plans.reports import Report
 from dockwise.quality.acceptance import judge_forecasts
 from dockwise.quality.gates import require_rows
-from dockwise.runtime import spread
+from dockwise.runtime import concurrently, spread
 from dockwise.sources.forecasts import for_cities
 from dockwise.transforms.weather import HOUR_KEY, with_indicators
 from dockwise.warehouse.catalog import WEATHER_HOURS, Warehouse
 from dockwise.warehouse.quarantine import Quarantine
-from dockwise.warehouse.table import iso_days
+from dockwise.warehouse.table import Change, iso_days
 
 logger = logging.getLogger(__name__)
 
@@ -68,16 +69,19 @@ class WeatherLoad:
         The document that landed last wins an hour, even over a forecast that was fetched later.
         """
         report = self._report()
-        if report.rejected:
-            rejects = self._judged.select(*self._envelope, "reason")
-            Quarantine(self._warehouse, strict).take("weather_feeds", rejects)
-        winners = keep_last(self._hours, HOUR_KEY, F.struct("landing_id", "position"))
-        self._warehouse[WEATHER_HOURS].upsert(
-            with_indicators(winners, self._rule), version="landing_id", days=report.days
-        )
+        rejects = self._judged.select(*self._envelope, "reason")
+        set_aside = partial(Quarantine(self._warehouse, strict).take, "weather_feeds", rejects)
+        steps = [partial(self._upsert, report.days), *([set_aside] if report.rejected else [])]
+        # The files are made side by side, but the table changes only once the rejects are safe.
+        concurrently(self._warehouse.spark, *steps)[0].publish()
         logger.info("Weather load finished: %s", report)
         return report
 
+    def _upsert(self, days: list[str]) -> Change:
+        winners = keep_last(self._hours, HOUR_KEY, F.struct("landing_id", "position"))
+        scored = with_indicators(winners, self._rule)
+        return self._warehouse[WEATHER_HOURS].prepare_upsert(scored, "landing_id", days)
+
     def city_days(self) -> DataFrame:
         """Return each `city` and `forecast_date` that an accepted document covers."""
         date = F.to_date("observed_at").alias("forecast_date")

@@ -1,9 +1,11 @@
 """Whether a landed document may be loaded. It is accepted or rejected whole.
 
-A document is judged inside its own row, so gating takes no shuffle and no join back.
+A document is judged inside its own row, so gating takes no shuffle and no join back. The large
+expressions take thousands of calls into the JVM to build, so they are built once for all batches.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,6 @@ from dockwise.transforms.weather import MEASURES
 
 def judge_forecasts(documents: DataFrame) -> DataFrame:
     """Add each forecast's typed `hours` and the `reason` to reject it, null if there is none."""
-
-    def with_time(hour: Column) -> Column:
-        return hour.withField("observed_at", parsing.local_time(hour["observed_at"]))
-
     reason = (
         _malformed(documents)
         .when(F.exists("hours.observed_at", F.isnull), "bad_time")
@@ -31,8 +29,7 @@ def judge_forecasts(documents: DataFrame) -> DataFrame:
     )
     return (
         parse_forecasts(documents)
-        .withColumn("hours", F.transform("hours", lambda raw: F.struct(*aliased(flat_hour(raw)))))
-        .withColumn("hours", F.transform("hours", with_time))
+        .withColumn("hours", _typed_hours())
         .select(*documents.columns, "hours", reason.alias("reason"))
     )
 
@@ -44,7 +41,7 @@ def judge_polls(documents: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> Da
     summary = (*gates.SUMMARY_COLUMNS, "occupancy_tenths")
     return (
         parse_polls(documents)
-        .withColumn("readings", F.transform(F.transform("stations", _flat), _typed))
+        .withColumn("readings", _typed_readings())
         .withColumns(_poll_figures())
         .withColumns({"avg_occupancy_pct": mean, "reason": reason})
         .select(*documents.columns, "entries", "readings", *summary, "reason")
@@ -58,6 +55,20 @@ def _malformed(documents: DataFrame) -> Column:
     return F.when(any_null(envelope), "bad_envelope").when(verdict != "ok", verdict)
 
 
+@cache
+def _typed_hours() -> Column:
+    def with_time(hour: Column) -> Column:
+        return hour.withField("observed_at", parsing.local_time(hour["observed_at"]))
+
+    flat = F.transform("hours", lambda raw: F.struct(*aliased(flat_hour(raw))))
+    return F.transform(flat, with_time)
+
+
+@cache
+def _typed_readings() -> Column:
+    return F.transform(F.transform("stations", _flat), _typed)
+
+
 def _flat(entry: Column) -> Column:
     return F.struct(*aliased(flat_station(entry)))
 
@@ -67,6 +78,7 @@ def _typed(record: Column) -> Column:
     return F.struct(*aliased(kept | typed_values(record.getField)))
 
 
+@cache
 def _poll_figures() -> dict[str, Column]:
     """What `gates.poll_figures` aggregates over rows, taken from the array of `readings`."""
     entries, ids = F.col("entries"), F.array_distinct("readings.station_id")

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwise.errors import DockwiseError
 
@@ -70,11 +71,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal out a scan that is too small to occupy every core, ahead of much work on each row.
 
-    If the rows are not a plain scan, name the one that they come from as `like`.
+    Rows go by a hash of their first column, since dealing them in turns would sort them first. If
+    they are not a plain scan, name the one that they come from as `like`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     parts = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if parts < cores / 2 else rows
+    return rows.repartition(cores, F.xxhash64(rows[0])) if parts < cores / 2 else rows
 
 
 def ship_with_tasks(module: str) -> None:

@@ -1,5 +1,7 @@
 """Station documents: one poll of one feed, with an entry per station under `network.stations`."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def poll_records(documents: DataFrame) -> DataFrame:
         "position",
         "network",
         "city",
-        *aliased(flat_station(F.col("item"))),
+        *_item_columns(),
         F.col("extracted_at").alias("snapshot_at"),
         "reason",
         EVIDENCE,
@@ -103,6 +105,11 @@ def describe_polls(documents: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _item_columns() -> list[Column]:
+    return aliased(flat_station(F.col("item")))
+
+
 def _is_complete(entry: Column) -> Column:
     is_named = variants.is_string(entry["id"]) & variants.is_string(entry["name"])
     return is_named & variants.is_number(entry["latitude"]) & variants.is_number(entry["longitude"])
