@@ -12,6 +12,7 @@ from dockwise import schemas
 from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.plans.station_load import StationReport, load_stations
 from dockwise.plans.weather_load import WeatherReport, load_weather
+from dockwise.runtime import concurrently
 from dockwise.sources.landing import read_landing
 from dockwise.warehouse.catalog import SPECS, STORED_TABLES, Warehouse
 
@@ -53,7 +54,8 @@ def run_etl(
 
 def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Return the four tables that a run fills, as they are now."""
-    return {name: warehouse[SPECS[name]].read() for name in STORED_TABLES}
+    reads = (warehouse[SPECS[name]].read for name in STORED_TABLES)
+    return dict(zip(STORED_TABLES, concurrently(warehouse.spark, *reads), strict=True))
 
 
 def table_report(

@@ -26,7 +26,6 @@ from dockwise.plans.reports import Report
 from dockwise.quality.acceptance import judge_polls
 from dockwise.quality.gates import SUMMARY_COLUMNS
 from dockwise.runtime import concurrently, spread
-from dockwise.transforms.stations import with_availability
 from dockwise.warehouse.catalog import (
     PAYLOAD_ARCHIVE,
     RUN_AUDIT,
@@ -82,7 +81,7 @@ class StationLoad:
         order: Sequence[str] = ("landing_id",),
     ):
         self._warehouse, self._envelope = warehouse, documents.columns
-        self._order = F.struct(*order)
+        self._order = F.struct(*order) if len(order) > 1 else F.col(*order)
         self._run_time = run_time
         judged = judge_polls(spread(documents), limits)
         self._judged = judged.withColumn("digest", F.xxhash64("payload"))
@@ -170,7 +169,7 @@ class StationLoad:
     def _append_history(self, days: list[str]) -> Change:
         """Append the readings that are new, however old. The first one offered stays."""
         first = keep_first(self._readings, STATION_STATUS.key, self._order)
-        return self._warehouse[STATION_STATUS].prepare_insert(with_availability(first), days)
+        return self._warehouse[STATION_STATUS].prepare_insert(first, days)
 
     def _audit(self, judged: DataFrame) -> Change:
         """Record each document's outcome once."""

@@ -115,6 +115,8 @@ def load_weather(
     strict: bool = False,
 ) -> WeatherReport:
     """Run a `WeatherLoad`, failing if nothing was delivered. Loading twice equals loading once."""
-    require_rows(documents, "weather documents")
     with WeatherLoad(warehouse, documents, cities, rule) as load:
-        return load.run(strict)
+        report = load.run(strict)
+    if not report.documents:
+        require_rows(documents, "weather documents")
+    return report

@@ -27,6 +27,7 @@ WEATHER_HOURS = TableSpec(
     key=("city", "observed_at"),
     dated_by="observed_at",
     nullable=("landing_id",),
+    derive=with_indicators,
 )
 STATIONS = TableSpec(
     "stations",
@@ -41,6 +42,7 @@ STATION_STATUS = TableSpec(
     key=("station_id", "snapshot_at"),
     dated_by="snapshot_at",
     nullable=("source_updated_at",),
+    derive=with_availability,
 )
 PAYLOAD_ARCHIVE = TableSpec(
     "payload_archive",
@@ -77,8 +79,6 @@ SPECS = {
 STATION_TABLES = (STATIONS.name, STATION_STATUS.name, PAYLOAD_ARCHIVE.name)
 STORED_TABLES = (WEATHER_HOURS.name, *STATION_TABLES)
 
-_DERIVATIONS = {WEATHER_HOURS.name: with_indicators, STATION_STATUS.name: with_availability}
-
 
 class Warehouse:
     """The tables under one root folder."""
@@ -105,7 +105,8 @@ class Warehouse:
 
         The rows are not checked. History from anywhere else goes through `import_history`.
         """
-        concurrently(self.spark, *(partial(self._copy_in, *item) for item in stored.items()))
+        copies = (partial(self[SPECS[name]].insert_new, rows) for name, rows in stored.items())
+        concurrently(self.spark, *copies)
 
     def inventory(self) -> DataFrame:
         """Return how many rows, and which dates, each of the five tables holds."""
@@ -141,7 +142,3 @@ class Warehouse:
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         totals = (or_zero(F.sum(name)).alias(name) for name in stacked.drop("network").columns)
         return stacked.groupBy("network").agg(*totals)
-
-    def _copy_in(self, name: str, rows: DataFrame) -> None:
-        derive = _DERIVATIONS.get(name)
-        self[SPECS[name]].insert_new(derive(rows) if derive else rows)

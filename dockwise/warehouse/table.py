@@ -43,6 +43,7 @@ class TableSpec:
     The date of the `dated_by` column splits the table. That column must be part of the key, so
     that a merge needs only the days of its batch. A table without dates may be split by a hash of
     `bucketed_by` instead; its buckets then stand for days. `order` sorts the rows inside each file.
+    `derive` adds the computed columns to inserted rows that lack them, after those are shuffled.
     """
 
     name: str
@@ -52,6 +53,7 @@ class TableSpec:
     bucketed_by: str | None = None
     nullable: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    derive: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         if self.dated_by not in (None, *self.key):
@@ -271,10 +273,14 @@ class Table:
         self, frame: DataFrame, unread: Days = (), order: tuple[str, ...] = ()
     ) -> _FoldersByDay:
         """Write new folders. No row may fall on a stored day that the change has left unread."""
-        rows = self._conform(frame).withColumn("day", self.spec.day())
+        given = [name for name in self.spec.schema if name in frame.columns]
+        rows = frame.select(*given, self.spec.day().alias("day"))
         if self.spec.is_split:
             # Unlike a repartition by day, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", "day")
+        if self.spec.derive and self.spec.schema.keys() - {*given, *self.spec.nullable}:
+            rows = self.spec.derive(rows)
+        rows = self._conform(rows).withColumn("day", self.spec.day())
         if order := self.spec.order or order:
             rows = rows.sortWithinPartitions("day", *order)
         write = f"data/write={uuid.uuid4().hex}"
