@@ -6,6 +6,7 @@ passes, and each pair found is verified in double precision. Links are counted w
 so a crowd of near copies is never written out pair by pair.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +25,8 @@ from dockwise.llm.shards import build_shards, search_shards, spanning_links
 from dockwise.llm.workers import Columns
 from dockwise.runtime import cut_compactly
 
+logger = logging.getLogger(__name__)
+
 FIRST_BEAM = 16
 
 # An audit takes this many of the real queries, and as many made-up ones right at the threshold.
@@ -33,6 +36,8 @@ AUDIT_QUERIES = 128
 _MARGIN = 1e-4
 _QUERIES_PER_STEP = 512
 
+_FOUND = dict.fromkeys(("node", "other", "links", "beam"), "bigint") | {"recall": "double"}
+
 
 @dataclass(frozen=True)
 class _Shard:
@@ -70,9 +75,12 @@ def near_duplicate_vectors(
 
     group = F.struct("label", F.size("vector").alias("length")).alias("group")
     members = nodes.select(group, "node", F.xxhash64("content").alias("draw"), "copies", "vector")
+    graphs = build_shards(members, "draw", shard_size, _build)
     search = partial(_search_shard, min_cosine, min_recall)
-    schema = {"node": "bigint", "other": "bigint", "links": "bigint"}
-    found = cut_compactly(search_shards(build_shards(members, shard_size, _build), search, schema))
+    found = cut_compactly(search_shards(graphs, search, _FOUND))
+    if logger.isEnabledFor(logging.INFO):
+        audits = found.agg(F.min("recall"), F.max("beam")).first()
+        logger.info("The audits measured a recall of %s or more, with beams up to %s.", *audits)
 
     narrow = nodes.select("node", "content", "first_id", "copies")
     labels = with_component_ids(narrow, found.withColumn("locality", F.col("other")))
@@ -97,12 +105,15 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
 
 
-def audited_beam(graph: Graph, queries: np.ndarray, cosine: float, min_recall: float) -> int:
+def audited_beam(
+    graph: Graph, queries: np.ndarray, cosine: float, min_recall: float
+) -> tuple[int, float]:
     """Double the beam until it finds enough of the links that brute force finds for a sample.
 
     Real queries may have no links at all, so the sample also has the hardest possible ones: nodes
     of the graph, turned away as far as the threshold allows. Recall must hold both over all links
     and on average over the queries, so that neither crowds nor lone pairs can hide the other.
+    Return the beam and its recall.
     """
     random = np.random.default_rng(0)
     targets = graph.units[random.integers(len(graph.units), size=AUDIT_QUERIES)]
@@ -117,17 +128,21 @@ def audited_beam(graph: Graph, queries: np.ndarray, cosine: float, min_recall: f
     beam = FIRST_BEAM
     while beam < len(graph.units) and len(sample):
         hits = (graph.within(sample, cosine - _MARGIN, beam) & truth).sum(axis=1)
-        if min(hits.sum() / truth.sum(), (hits / truth.sum(axis=1)).mean()) >= min_recall:
-            break
+        recall = min(hits.sum() / truth.sum(), (hits / truth.sum(axis=1)).mean())
+        if recall >= min_recall:
+            return beam, recall
         beam *= 2
-    return beam
+    return len(graph.units), 1.0
 
 
 def _search_shard(cosine: float, min_recall: float, asking: _Shard, asked: _Shard) -> Columns:
-    """Return each linked node, a node that stands for its class here, and its rows linked."""
+    """Return each linked node, a node that stands for its class here, and its rows linked.
+
+    Every row also reports the audit, so one node is returned even if nothing links.
+    """
     graph = Graph(asked.units.astype(np.float32), asked.layers)
     queries = asking.units.astype(np.float32)
-    beam = audited_beam(graph, queries, cosine, min_recall)
+    beam, recall = audited_beam(graph, queries, cosine, min_recall)
     links = np.zeros(len(asking.nodes) + len(asked.nodes), np.int64)
 
     def verified_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,4 +157,6 @@ def _search_shard(cosine: float, min_recall: float, asking: _Shard, asked: _Shar
             yield left, right
 
     nodes, others = spanning_links(asking.nodes, asked.nodes, verified_pairs())
-    return nodes[links > 0], others[links > 0], links[links > 0]
+    rows = np.union1d([0], np.flatnonzero(links))
+    audit = np.full(len(rows), beam), np.full(len(rows), recall)
+    return nodes[rows], others[rows], links[rows], *audit

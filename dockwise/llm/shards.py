@@ -1,7 +1,7 @@
 """Self-joins through search indexes: one index per shard, and one task per pair of shards.
 
 Rows can only match inside their group. A group of any size is dealt into shards of bounded size, so
-a task holds two shards at most, and returns less than one link per row however many rows match.
+a task holds two shards, and returns one link per row at most, however many rows match.
 """
 
 import pickle
@@ -22,13 +22,15 @@ from dockwise.schemas import Schema, ddl
 _PAIR = ["group", "asking", "asked"]
 
 
-def build_shards(rows: DataFrame, shard_size: int, build: Callable[[pa.Table], Any]) -> DataFrame:
-    """Deal rows with a `group` and a distinct `node` into shards, and checkpoint their indexes."""
+def build_shards(
+    rows: DataFrame, dealt_by: str, shard_size: int, build: Callable[[pa.Table], Any]
+) -> DataFrame:
+    """Deal each `group` into shards by a column that is distinct in it; checkpoint the indexes."""
     prepare_workers(rows.sparkSession)
     sizes = rows.groupBy("group").agg(F.count("*").alias("members"))
     shards = F.ceil(F.col("members") / shard_size)
     dealt = join_hot(rows, sizes, "group", "members").withColumns(
-        {"shard": F.pmod(F.xxhash64("node"), shards), "shards": shards}
+        {"shard": F.pmod(F.xxhash64(dealt_by), shards), "shards": shards}
     )
     place = dealt.select("group", "shard", "shards").schema
 

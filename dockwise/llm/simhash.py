@@ -127,7 +127,7 @@ def _classes(
     groups = F.lit(len(blocks) * nodes.count() // _GROUP_SIZE + 1)
     homes = [F.pmod(F.xxhash64(F.lit(at), block), groups) for at, block in enumerate(blocks)]
     members = nodes.select("node", F.explode(F.array_distinct(F.array(*homes))).alias("group"))
-    trees = build_shards(members, shard_size, _build_tree)
+    trees = build_shards(members, "node", shard_size, _build_tree)
     search, schema = partial(_search_tree, max_distance), {"node": "bigint", "other": "bigint"}
     links = search_shards(trees, search, schema, MAX_BROADCAST_BYTES)
 

@@ -33,7 +33,8 @@ def dedup(spark, rows, **options):
 
 
 @pytest.mark.parametrize("shard_size", [8192, 300])
-def test_links_and_classes_are_those_of_all_pairs(spark, shard_size):
+def test_links_and_classes_are_those_of_all_pairs(spark, caplog, shard_size):
+    caplog.set_level("INFO", "dockwise")
     vectors = planted(1000, 24)
     labels = np.arange(len(vectors)) % 5 // 4
     units = unit(vectors.astype(float))
@@ -45,6 +46,7 @@ def test_links_and_classes_are_those_of_all_pairs(spark, shard_size):
     assert (n_links <= linked.sum(axis=1) - 1).all()
     assert (n_links == linked.sum(axis=1) - 1).mean() > 0.99
     assert (components == least_reachable(linked)).mean() > 0.99
+    assert "The audits measured a recall" in caplog.text
 
 
 def test_odd_rows(spark):
@@ -73,8 +75,8 @@ def test_an_empty_table(spark):
 def test_the_graph_reaches_its_audited_recall_without_a_scan():
     units = unit(planted(4000, 64))
     graph, truth = Graph.of(units), units @ units.T >= 0.93
-    beam = audited_beam(graph, units, 0.93, min_recall=0.99)
-    assert len(graph.layers) >= 3 and beam <= 128
+    beam, recall = audited_beam(graph, units, 0.93, min_recall=0.99)
+    assert len(graph.layers) >= 3 and beam <= 128 and recall >= 0.99
     found = np.vstack([graph.within(part, 0.93, beam) for part in np.array_split(units, 10)])
     assert ((found & truth).sum(axis=1) / truth.sum(axis=1)).mean() > 0.97
 
@@ -82,7 +84,7 @@ def test_the_graph_reaches_its_audited_recall_without_a_scan():
 def test_the_audit_widens_the_beam_of_a_poor_graph():
     units = unit(planted(1000, 64))
     graph = Graph.of(units)
-    sound = audited_beam(graph, units, 0.93, min_recall=0.99)
+    sound, _ = audited_beam(graph, units, 0.93, min_recall=0.99)
     for layer in graph.layers:
         layer[:, 3:] = -1
-    assert FIRST_BEAM <= sound < audited_beam(Graph(units, graph.layers), units, 0.93, 0.99)
+    assert FIRST_BEAM <= sound < audited_beam(Graph(units, graph.layers), units, 0.93, 0.99)[0]
