@@ -35,7 +35,7 @@ from dockwise.runtime import concurrently, cut_lineage, scratch_folder, spread
 from dockwise.sources.landing import land, read_landing
 from dockwise.sources.polls import with_outline
 from dockwise.sources.tables import read_table, read_tables, trial_warehouse
-from dockwise.transforms.stations import READING_COLUMNS
+from dockwise.transforms.stations import READING_COLUMNS, timed_records
 from dockwise.transforms.weather import HOUR_COLUMNS, HOUR_KEY
 from dockwise.warehouse import importing
 from dockwise.warehouse.catalog import (
@@ -74,6 +74,15 @@ def _trial(
     return warehouse, read_landing(spark, landing, schemas.BY_NAME[feed])
 
 
+def _records_trial(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Warehouse, DataFrame]:
+    """Return a warehouse with the tables and the records' days of the history, and the records."""
+    warehouse = trial_warehouse(spark, data_dir, *tables)
+    records, history = read_tables(spark, data_dir, "station_records", "station_status")
+    days = warehouse[STATION_STATUS].days_of(timed_records(records))
+    warehouse.copy_in(station_status=history.where(STATION_STATUS.day().cast("string").isin(days)))
+    return warehouse, records
+
+
 def etl_run(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME) -> DataFrame:
     """The whole load, reported as each table's rows before, offered and after.
 
@@ -271,8 +280,7 @@ def station_dim_upsert(
 
 def snapshot_append(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The flat records that get appended to the history because their key is new."""
-    warehouse = trial_warehouse(spark, data_dir, "station_status")
-    records = read_table(spark, data_dir, "station_records")
+    warehouse, records = _records_trial(spark, data_dir)
     return append_station_records(warehouse, records, strict).changes.select(*READING_COLUMNS)
 
 
@@ -283,8 +291,7 @@ def records_ingest(
 
     This is the whole station load for a source that sends records instead of documents.
     """
-    warehouse = trial_warehouse(spark, data_dir, "stations", "station_status")
-    records = read_table(spark, data_dir, "station_records")
+    warehouse, records = _records_trial(spark, data_dir, "stations")
     appended = load_station_records(warehouse, records, run_time, strict=strict).changes
     names = warehouse[STATIONS].read().select("station_id", "station_name")
     return appended.select(*READING_COLUMNS).join(names, "station_id", "left")

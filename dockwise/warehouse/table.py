@@ -251,12 +251,13 @@ class Table:
     def _scan(self, folders: _FoldersByDay, with_day: bool = False) -> DataFrame:
         columns = [*self.spec.schema, *["day"] * with_day]
         partitions = {"write": "string", "day": "date" if self.spec.dated_by else "string"}
-        reader = self.spark.read.schema(ddl(self.spec.schema | partitions))
+        layout = ddl(self.spec.schema | partitions)
         paths = [f"{self._folder.path}/{name}" for names in folders.values() for name in names]
         if not paths:
-            return reader.parquet().select(*columns).limit(0)
-        located = reader.option("basePath", f"{self._folder.path}/data")
-        return located.parquet(*paths).select(*columns)
+            nothing = self.spark.range(0).drop("id").limit(0)
+            return nothing.to(StructType.fromDDL(layout)).select(*columns)
+        reader = self.spark.read.schema(layout).option("basePath", f"{self._folder.path}/data")
+        return reader.parquet(*paths).select(*columns)
 
     def _conform(self, frame: DataFrame) -> DataFrame:
         """Select the declared columns, failing on a null in a required one."""
