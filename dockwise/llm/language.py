@@ -45,7 +45,7 @@ class LanguageModel:
         if not self.languages:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         words, codes = letter_words(texts)
-        by_language = self._word_gains(words).T.copy()
+        by_language = (gains.astype(float) for gains in self._word_gains(words).T)
         totals = np.array([codes.holding(row[codes.values]).reduce(np.add) for row in by_language])
         # Words of one text are not independent, so the evidence grows with the root of their count.
         lags = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(codes.lengths, 1))
@@ -70,9 +70,10 @@ class LanguageModel:
         positions = self.keys.get_indexer(features.values)
         found = features.holding(positions).where(positions >= 0)
         speakers, gains = self.speakers.take(found.values), self.gains.take(found.values)
-        sums = np.zeros((len(features), len(self.languages)))
+        sums = np.zeros((len(features), len(self.languages)), np.float32)
         np.add.at(sums, (found.owners[speakers.owners], speakers.values), gains.values)
-        return sums / np.maximum(found.lengths, 1)[:, None], found.lengths > 0
+        sums /= np.maximum(found.lengths, 1)[:, None]
+        return sums, found.lengths > 0
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -25,7 +25,7 @@ _PAIR = ["group", "asking", "asked"]
 def build_shards(
     rows: DataFrame, dealt_by: str, shard_size: int, build: Callable[[pa.Table], Any]
 ) -> DataFrame:
-    """Deal each `group` into shards by a column that is distinct in it; checkpoint the indexes."""
+    """Deal each `group` into shards by a column that is distinct in it, and store the indexes."""
     prepare_workers(rows.sparkSession)
     sizes = rows.groupBy("group").agg(F.count("*").alias("members"))
     shards = F.ceil(F.col("members") / shard_size)
