@@ -18,7 +18,7 @@ from dockwise.llm.lexicon import Lexicon, compile_lexicon
 from dockwise.llm.ragged import Ragged
 from dockwise.llm.tokenizer import WordTokenizer
 from dockwise.llm.workers import Columns, send_file, summed, with_results
-from dockwise.runtime import cut_lineage
+from dockwise.runtime import cached
 
 # Longer words are left to merging, so that the number of words bounds the size of the lexicon.
 MAX_WORD_BYTES = 48
@@ -50,7 +50,8 @@ def build_encoder(
     """
     texts = documents.select(text_of(text).alias("text"))
     counts = summed(texts, partial(_count_words, tokenizer), {"word": "string"}, "count")
-    words = most_frequent(cut_lineage(counts), max_words).select("word").toArrow()["word"]
+    with cached(counts):
+        words = most_frequent(counts, max_words).select("word").toArrow()["word"]
     spelt = Ragged.of_bytes(words)
     ids = tokenizer.merge(spelt)
     entries = {spelt.row(at).tobytes(): tuple(ids.row(at).tolist()) for at in range(len(spelt))}
