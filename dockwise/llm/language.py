@@ -21,7 +21,7 @@ from dockwise.llm.frames import most_frequent, text_of
 from dockwise.llm.ragged import Ragged, grouped, offsets_of
 from dockwise.llm.text import code_points, combined, letter_words, word_hashes
 from dockwise.llm.workers import Columns, summed, with_results
-from dockwise.runtime import cut_lineage
+from dockwise.runtime import cached
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
@@ -105,10 +105,10 @@ def train_languages(
 
     count_words = partial(_count_words, pa.array(labels, pa.string()))
     words = summed(labelled, count_words, {"language": "bigint", "word": "string"}, "count")
-    features = cut_lineage(summed(words, _count_features, _FEATURE, "count"))
     share = max_entries // max(len(labels) * (LONGEST_NGRAM + 1), 1)
-    kept = most_frequent(features, share, by=["language", "length"])
-    table = kept.select("key", "language", F.ln(F.col("count") / F.col("total"))).toArrow()
+    with cached(summed(words, _count_features, _FEATURE, "count")) as features:
+        kept = most_frequent(features, share, by=["language", "length"])
+        table = kept.select("key", "language", F.ln(F.col("count") / F.col("total"))).toArrow()
 
     hashes, languages, log_frequencies = (column.to_numpy() for column in table.columns)
     rows, keys = pd.factorize(hashes)
