@@ -104,6 +104,20 @@ def pack(
     )
 
 
+def sequences(pieces: DataFrame, padding_id: int, window: int = 2048) -> DataFrame:
+    """Join pieces into one row per `sequence_id`, which has at most `window` of them.
+
+    `ids` is padded to the window. `lengths` and `doc_ids` tell where attention should be cut.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
+    joined = F.aggregate(in_order["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids))
+    return pieces.groupBy("sequence_id").agg(
+        F.rpad(joined, 4 * window, F.lit(padding_id.to_bytes(4, "little"))).alias("ids"),
+        in_order["length"].alias("lengths"),
+        in_order["doc_id"].alias("doc_ids"),
+    )
+
+
 def _encode(tokenizer: WordTokenizer, vocabulary: _Vocabulary, texts: pa.Array) -> Columns:
     ids = tokenizer.encode(texts)
     stored, terms = ids.holding(ids.values.astype(vocabulary.dtype)), vocabulary.terms(ids)

@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from dockwise.llm.bm25 import CorpusStatistics, InvertedIndex
-from dockwise.llm.packing import pack
+from dockwise.llm.packing import pack, sequences
 from dockwise.llm.ragged import Ragged
+from tests.builders import values
 from tests.llm import corpus
 from tests.llm.corpus import documents, library_ids, own_tokenizer, prose
 
@@ -64,6 +65,16 @@ def test_a_crowd_of_copies_is_spread_over_shards(spark, ids):
     assert pieces.groupby(pieces.sequence_id // 2**32).length.sum().max() < 1.4 * 128 * WINDOW
 
 
+def test_pieces_are_joined_into_padded_sequences(spark):
+    a, b, c = library_ids("a b c")
+    pieces = pack(documents(spark, ["a b c", "b c"]), own_tokenizer(), separator_id=1, window=5)
+    rows = values(sequences(pieces, padding_id=300, window=5))
+    assert [(np.frombuffer(ids, "<u4").tolist(), *rest) for _, ids, *rest in rows] == [
+        ([a, b, c, 1, b], [4, 1], [0, 1]),
+        ([c, 1, 300, 300, 300], [2], [1]),
+    ]
+
+
 def test_empty_tables_and_texts(spark):
     assert packed(documents(spark, [])).empty
     assert_round_trip(packed(documents(spark, [None, ""])), [None, ""])

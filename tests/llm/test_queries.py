@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from dockwise.llm import queries, statements
+from dockwise.llm.__main__ import main
 from tests.compare import area_under_roc, assert_same
 from tests.llm.corpus import least_reachable, library_ids, library_tokenizer
 from tests.llm.test_simhash import plain_fingerprint
@@ -55,6 +56,11 @@ def test_query_matches_its_statement(spark, sample_dir, query, statement):
     assert_same(query(spark, sample_dir), database.sql(statement).to_arrow_table())
 
 
+def test_the_command_line_writes_a_whole_result(spark, sample_dir, tmp_path, read):
+    main(["url_verdicts", sample_dir, str(tmp_path / "verdicts")], spark)
+    assert len(pd.read_parquet(tmp_path / "verdicts")) == len(read("pages"))
+
+
 def test_toxicity_is_found_in_held_out_documents(run, read):
     rows = run(queries.toxicity_scores)
     assert len(rows) == len(read("documents")) and rows.held_out.equals(fold(rows.doc_id, 3) == 1)
