@@ -1,26 +1,49 @@
 """Station-days that the calendar, the weather and the neighbours do not explain.
 
-Two signals are modelled for every day: how full the station is, and how much it moves between
-polls. A day is suspicious if the error in either is large for that station. Rain that stills a
-whole district raises no alert, while one station that stops among busy ones does.
+Four signals are modelled for every day: how full the station is, how much it moves between polls,
+how long it is out of order, and its largest surge to empty or full. A day is suspicious if the
+error in one of them is large for that station. Rain that stills a whole district, or a stall of a
+whole feed, raises no alert, while one station that stops among busy ones does.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwise.functions import geo
+from dockwise.config import MAX_POLL_GAP
+from dockwise.functions import clock, geo
+from dockwise.functions.availability import in_service
 from dockwise.functions.columns import aliased, at_least, or_zero
 from dockwise.models.linear import fit_least_squares, profile_of, with_profile_of_others
 from dockwise.operators.ranking import number_rows
-from dockwise.runtime import cached, cut_lineage
+from dockwise.runtime import cached, concurrently, cut_lineage
 
 _DISTRICT_M = 1500
 
-# Each signal, with the finding when it is too low and when it is too high.
-_SIGNALS = {"fill": ("too_empty", "too_full"), "movement": ("too_still", "too_busy")}
 
-# The least spread of a station's daily errors, so that a very regular one doesn't alert on trifles.
-_MIN_SPREAD = 0.1
+class _Signal(NamedTuple):
+    """The findings if it is too low or too high, and how a day sums up its steps.
+
+    The least spread of a station's daily errors keeps a very regular one from alerting on trifles.
+    """
+
+    too_low: str | None
+    too_high: str
+    min_spread: float
+    per_day: Callable[[Column], Column] = F.avg
+
+
+_SIGNALS = {
+    "fill": _Signal("too_empty", "too_full", min_spread=0.6),
+    "movement": _Signal("too_still", "too_busy", min_spread=0.1),
+    "downtime": _Signal(None, "out_of_order", min_spread=0.3),
+    "surge": _Signal(None, "surge", min_spread=0.7, per_day=F.max),
+}
+
+# The other stations whose surprises on the same day may explain a station's own.
+_PEERS = ("district", "network")
 
 _DAY_KEY = ("station_id", "local_date")
 
@@ -33,76 +56,88 @@ def unusual_days(
     `pairs` come from `next_poll.poll_pairs`. For a station with fewer than `min_days` other days,
     the spread of all stations stands in for those that it lacks.
     """
-    days = cut_lineage(_with_neighbours(_station_days(pairs), stations))
-    errors = {}
-    for signal in _SIGNALS:
-        causes = ("rain", f"usual_{signal}", f"rained_on_{signal}", f"nearby_{signal}")
-        features, observed = {name: F.col(name) for name in causes}, F.col(signal)
-        expected = fit_least_squares(days, features, observed).of(features)
-        # Scaled by the root of their steps, the errors of short and full days are comparable.
-        errors[signal] = (observed - expected) * F.sqrt("steps")
-    scored = _with_scores(days.select(*_DAY_KEY, "steps", *aliased(errors)), min_days)
+    days = cut_lineage(_with_peers(_station_days(pairs), stations))
+
+    def error_of(signal: str) -> Callable[[], Column]:
+        causes = ("rain", *(f"{cause}_{signal}" for cause in ("usual", "rained_on", *_PEERS)))
+        features, surprise = {name: F.col(name) for name in causes}, F.col(signal)
+        return lambda: surprise - fit_least_squares(days, features, surprise).of(features)
+
+    errors = concurrently(days.sparkSession, *map(error_of, _SIGNALS))
+    # Scaled by the root of their steps, the errors of short and full days are comparable.
+    scaled = {signal: error * F.sqrt("steps") for signal, error in zip(_SIGNALS, errors)}
+    scored = _with_scores(days.select(*_DAY_KEY, "steps", *aliased(scaled)), min_days)
     return number_rows(scored.where(F.col("score") >= min_score), F.desc("score"), *_DAY_KEY)
 
 
-def _signals() -> dict[str, Column]:
-    bikes = F.col("available_bikes").cast("double")
+def _step_values() -> dict[str, Column]:
+    bikes, following = F.col("available_bikes").cast("double"), F.col("next_bikes")
+    size, moved = at_least(bikes + F.col("available_docks"), 1), F.abs(following - bikes)
+    silence = clock.micros_between("source_updated_at", "snapshot_at")
+    is_down = ~in_service() | (silence > clock.micros(MAX_POLL_GAP)).eqNullSafe(True)
     return {
-        "fill": bikes / at_least(bikes + F.col("available_docks"), 1),
+        "fill": bikes / size,
         # The square root keeps one visit of a rebalancing van from outweighing a whole day.
-        "movement": F.sqrt(F.abs(F.col("next_bikes") - bikes)),
+        "movement": F.sqrt(moved),
+        "downtime": is_down.cast("double"),
+        # Unlike a van, a crowd takes every bike or every dock.
+        "surge": F.when((following <= 0) | (following >= size), F.least(moved, size) / size),
     }
 
 
 def _station_days(pairs: DataFrame) -> DataFrame:
-    """Return each day's mean signals, beside the station's usual ones at the same hours.
+    """Return how far each day's signals were from the station's usual ones at the same hours.
 
     For an hour that the station has not had before, its mean over all hours is the usual one.
     """
     slot, date = ["station_id", "weekend", "hour"], F.to_date("observed_at").alias("local_date")
-    means = {"steps": F.count("*"), "rain": F.avg("rain")}
-    for signal in _SIGNALS:
-        usual = F.coalesce(F.try_divide(f"total_{signal}", "samples"), f"overall_{signal}")
-        means[signal] = F.avg(signal)
-        means[f"usual_{signal}"] = F.avg(usual)
-        means[f"rained_on_{signal}"] = F.avg(usual * F.col("rain"))
-    with cached(pairs.select(*slot, "rain", date, *aliased(_signals()))) as steps:
-        values = {signal: F.col(signal) for signal in _SIGNALS}
+    figures = {"network": F.max("network"), "steps": F.count("*"), "rain": F.avg("rain")}
+    for name, signal in _SIGNALS.items():
+        usual = F.coalesce(F.try_divide(f"total_{name}", "samples"), f"overall_{name}")
+        figures[name] = signal.per_day(F.col(name) - usual)
+        figures[f"usual_{name}"] = F.avg(usual)
+        figures[f"rained_on_{name}"] = F.avg(usual * F.col("rain"))
+    measured = (or_zero(value).alias(name) for name, value in _step_values().items())
+    network = F.xxhash64("network").alias("network")
+    with cached(pairs.select(*slot, network, "rain", date, *measured)) as steps:
+        values = {name: F.col(name) for name in _SIGNALS}
         # A station has at most 48 slots.
         station = Window.partitionBy("station_id")
         samples = F.sum("samples").over(station)
         overall = {f"overall_{s}": F.sum(f"total_{s}").over(station) / samples for s in _SIGNALS}
         profile = profile_of(steps, slot, values).withColumns(overall)
         known = with_profile_of_others(steps, slot, values, profile)
-        return cut_lineage(known.groupBy(*_DAY_KEY).agg(*aliased(means)))
+        return cut_lineage(known.groupBy(*_DAY_KEY).agg(*aliased(figures)))
 
 
-def _with_neighbours(days: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add how far the district's other stations were from their own habits on the same day."""
+def _with_peers(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the mean surprises of the district's and the network's other stations on the same day."""
     district = F.xxhash64(geo.cube(geo.own_place(), _DISTRICT_M)).alias("district")
     districts = stations.where(geo.is_mappable()).select("station_id", district)
     alone_if_unplaced = F.coalesce("district", F.xxhash64("station_id"))
-    placed = days.join(districts, "station_id", "left").withColumn("district", alone_if_unplaced)
+    days = days.join(districts, "station_id", "left").withColumn("district", alone_if_unplaced)
 
-    surprises = {signal: F.col(signal) - F.col(f"usual_{signal}") for signal in _SIGNALS}
-    damped = F.col("samples") + 1
-    nearby = {f"nearby_{signal}": F.col(f"total_{signal}") / damped for signal in _SIGNALS}
-    known = with_profile_of_others(placed, ["district", "local_date"], surprises)
-    return known.select(*days.columns, *aliased(nearby))
+    surprises, damped = {name: F.col(name) for name in _SIGNALS}, F.col("samples") + 1
+    for peers in _PEERS:
+        means = {f"{peers}_{name}": F.col(f"total_{name}") / damped for name in _SIGNALS}
+        known = with_profile_of_others(days, [peers, "local_date"], surprises)
+        days = known.select(*days.columns, *aliased(means))
+    return days
 
 
 def _with_scores(errors: DataFrame, min_days: int) -> DataFrame:
     """Measure each day's errors in the spread of the station's other days, and name the worst."""
-    squares = {signal: F.col(signal) ** 2 for signal in _SIGNALS}
+    squares = {name: F.col(name) ** 2 for name in _SIGNALS}
     pooled = errors.agg(*(or_zero(F.avg(square)).alias(s) for s, square in squares.items())).first()
     days = at_least("samples", max(min_days, 1))
     deviations, findings = {}, []
-    for signal, (too_low, too_high) in _SIGNALS.items():
-        total = F.col(f"total_{signal}") + (days - F.col("samples")) * pooled[signal]
-        spread = F.sqrt(at_least(total / days, _MIN_SPREAD**2))
-        deviation = deviations[f"{signal}_deviations"] = F.col(signal) / spread
-        finding = F.when(deviation < 0, too_low).otherwise(too_high)
-        findings.append(F.struct(F.abs(deviation).alias("score"), finding.alias("finding")))
+    for name, signal in _SIGNALS.items():
+        total = F.col(f"total_{name}") + (days - F.col("samples")) * pooled[name]
+        spread = F.sqrt(at_least(total / days, signal.min_spread**2))
+        deviation = deviations[f"{name}_deviations"] = F.col(name) / spread
+        score = F.abs(deviation) if signal.too_low else deviation
+        finding = F.when(deviation < 0, signal.too_low).otherwise(signal.too_high)
+        findings.append(F.struct(score.alias("score"), finding.alias("finding")))
     worst = F.greatest(*findings)
     return (
         with_profile_of_others(errors, ["station_id"], squares)

@@ -112,9 +112,10 @@ def learned_station_anomalies(
 ) -> DataFrame:
     """Station-days that habit, weather and neighbours don't explain, the strangest first.
 
-    The `finding` is 'too_still', as with a frozen feed or jammed docks, 'too_busy', as at an event,
-    'too_empty' or 'too_full'. The `score` is in standard deviations of the station's other days.
-    Where it has fewer than `min_days` of those, the days of all stations make up for them.
+    The `finding` is 'out_of_order' for hours without service or news, 'too_still' as with jammed
+    docks, a 'surge' or 'too_busy' as at an event, 'too_empty' or 'too_full'. The `score` is in
+    standard deviations of the station's other days. Where it has fewer than `min_days` of those,
+    the days of all stations make up for them.
     """
     readings, stations, weather = read_tables(spark, data_dir, *_INPUTS)
     pairs = next_poll.poll_pairs(readings, stations, weather)

@@ -129,6 +129,16 @@ def test_a_stuck_station_outranks_a_quiet_day_that_its_neighbours_share(spark, t
     assert strangest_young_day == datetime(2025, 10, 8).date()
 
 
+def test_anomalies_meet_the_incidents_that_were_reported(spark, sample_dir):
+    reported = connect(sample_dir).sql(f"""
+        SELECT DISTINCT station_id, timezone('Europe/Brussels', noticed_at)::date
+        FROM '{sample_dir}/station_incidents.parquet'""")
+    incidents = set(reported.fetchall())
+    ranked = queries.learned_station_anomalies(spark, sample_dir)
+    flagged = set(values(ranked, "station_id", "local_date"))
+    assert len(flagged & incidents) > 0.4 * max(len(flagged), len(incidents))
+
+
 @pytest.fixture(scope="module")
 def commuter_dir(tmp_path_factory):
     """Three weeks in which homes drain and offices fill from 08:00 to 17:00, and odd stations."""
