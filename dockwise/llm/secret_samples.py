@@ -108,6 +108,7 @@ def _identifier(draw: random.Random, words: list[str]) -> str:
             joint.join(f"{number:02}" for number in date),
             "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 4))),
             draw.choice([joint, draw.choice(string.ascii_lowercase)]) * draw.randint(1, 8),
+            parts[0][:2] * draw.randint(2, 8),
         )
         parts.insert(draw.randint(0, len(parts)), draw.choice(extras))
     return joint.join([first(parts[0]), *map(others, parts[1:])])
