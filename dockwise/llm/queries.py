@@ -30,6 +30,8 @@ URL_RULES = (
 TOXIC_SCORE = 0.7
 SEPARATOR_ID = 1
 
+_TASKS_PER_FILE = 32
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `pages` or `embeddings`."""
@@ -49,19 +51,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = score_toxicity(documents, train_toxicity(documents, labels))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "log_ratio")
+    scores = scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "log_ratio")
+    return _gathered(scores, documents)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the token count and a digest of each result."""
     documents = read_corpus_table(spark, data_dir, "documents")
     encoder = bpe.build_encoder(documents, WordTokenizer.from_file(tokenizer))
-    return bpe.encode(documents, encoder, and_decode=True).select(
+    digests = bpe.encode(documents, encoder, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return _gathered(digests, documents)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +76,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    return scanned.select(
+    findings = scanned.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(span_list(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
+    return _gathered(findings, documents)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +90,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = _in_fold(2, of=4)
     identified = identify_languages(documents, train_languages(documents.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    languages = identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return _gathered(languages, documents)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +117,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     """Pack all documents into sequences of 2048 tokens, and give each piece with a checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")
     pieces = pack(documents, WordTokenizer.from_file(tokenizer), SEPARATOR_ID)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    checksums = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return _gathered(checksums, documents)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +127,11 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def _gathered(figures: DataFrame, documents: DataFrame) -> DataFrame:
+    """Gather a few figures per text in fewer parts, or each task would write a tiny file."""
+    return figures.repartition(documents.rdd.getNumPartitions() // _TASKS_PER_FILE + 2)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
