@@ -64,7 +64,8 @@ def encode(
     """Add `ids`, the tokens of the whole text, and with `and_decode` also what `decode` would add.
 
     No special token is added, but one that is spelt out in a text gets its id. A null, empty or
-    blank text has no ids. Every row stays, and columns named like the new ones are replaced.
+    blank text has no ids. Every row stays, repeated or not, and an empty table gives no rows.
+    Columns named like the new ones are replaced.
     """
     schema = {"ids": "array<int>"} | ({"decoded": "string"} if and_decode else {})
     return with_results(documents, text_of(text), partial(_encode, encoder, and_decode), schema)

@@ -8,8 +8,7 @@ from dockwise.operators.components import connected_components
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each distinct `node` the `root` node of its class and, as `component_id`, the least
-    `first_id` there.
+    """Add each distinct `node`'s class: a `root` node, and the least `first_id` as `component_id`.
 
     `links` has two nodes, `node` and `other`, and a `locality` that tends to be equal in a class.
     """

@@ -81,7 +81,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
     A null text or one without a letter is `und` with the score 0, as is every text if the model
     knows no language. Ties, as for a script never seen, go to the language with the most training
-    texts. Every row stays, and columns named like the new ones are replaced.
+    texts. Every row stays, repeated or not, and an empty table gives no rows. Columns named like
+    the new ones are replaced.
     """
     schema = {"lang_pred": "string", "score": "double"}
     return with_results(documents, text_of(text), model.predict, schema)

@@ -39,7 +39,7 @@ def extract_main_text(pages: DataFrame, tree: Tree, html: str = "html") -> DataF
 
     Character references are decoded and white space inside a block becomes one space. A null page,
     or one without main text, gives the empty text. Broken markup is read as far as it goes. Every
-    row stays, and a column named `text` is replaced.
+    row stays, repeated or not, and an empty table gives no rows. A column named `text` is replaced.
     """
     name = free_name()
     blocks = F.col(name)

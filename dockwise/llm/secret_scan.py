@@ -48,7 +48,8 @@ def scan_secrets(
     and may overlap if they differ in kind. An `assign` span includes the name. A `random` span is a
     run of 16 or more key characters that the model takes for random and no pattern covers.
 
-    A null or empty text has no spans. Every row stays, and a column named `spans` is replaced.
+    A null or empty text has no spans. Every row stays, repeated or not, and an empty table gives no
+    rows. A column named `spans` is replaced.
     """
     schema = {"spans": "array<struct<kind: string, start: int, end: int>>"}
     return with_results(documents, text_of(text), partial(_scan, model, min_log_ratio), schema)

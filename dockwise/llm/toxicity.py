@@ -72,7 +72,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     """Add `score`, the chance from 0 to 1 that the whole text is toxic, and its `log_ratio`.
 
     A null text or one without words has the ratio 0. Every row stays, and equal texts score alike.
-    Columns named like the new ones are replaced.
+    An empty table gives no rows. Columns named like the new ones are replaced.
     """
     schema = {"score": "double", "log_ratio": "double"}
     return with_results(documents, text_of(text), model.scores, schema)

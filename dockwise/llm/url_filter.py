@@ -44,7 +44,8 @@ def judge_urls(
     without a host or a known verdict, or with a path that does not start with `/`, are ignored.
     Where no rule fits, `rule` is null and the verdict is `default`.
 
-    Every row stays, repeated or not. Columns named like the new ones are replaced.
+    Every row stays, repeated or not, and either table may be empty. Columns named like the new ones
+    are replaced.
     """
     listed = cut_lineage(_listed(rules))
     shapes = listed.select("labels", "length").distinct().limit(MAX_RULE_SHAPES + 1).collect()
