@@ -1,3 +1,3 @@
 """Spark jobs that load, check and analyse docked bike-share networks and their cities' weather."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

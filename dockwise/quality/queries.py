@@ -35,7 +35,8 @@ def gate_payload_shape(spark: SparkSession, data_dir: str, strict: bool = False)
     """The verdict on the structure of every landed forecast and station document.
 
     It is 'ok', or says what would stop the document from being flattened: 'bad_json',
-    'missing_key', 'uneven' arrays, an 'empty' list, or a station with a 'missing_field'.
+    'missing_key', 'uneven' arrays, an 'empty' list, a station with a 'missing_field', or valid JSON
+    that is 'too_large' for Spark to hold.
     """
     shapes = feeds.payload_shapes(
         read_documents(spark, data_dir, "weather_feeds"),

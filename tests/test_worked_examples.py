@@ -79,6 +79,42 @@ def test_a_stations_first_record_is_written_over_the_dimension(run):
     ]
 
 
+def test_the_live_view_is_the_newest_poll_of_known_stations(run):
+    readings = hourly_bikes("a", 1, 2) + hourly_bikes("missed", 3) + hourly_bikes("x", 4, 5, 6)
+    live = run("live_view", stations=[station("a"), station("missed")], station_status=readings)
+    assert values(live, "station_id", "available_bikes", "occupancy_pct") == [("a", 2, 20)]
+
+
+def test_a_demand_score_is_the_sum_of_its_terms(run):
+    hours = [builders.weather_hour(rain=1.0), builders.weather_hour("2025-10-06T12:00", rain=9.0)]
+    terms = "hour", "commute_bonus", "rain_penalty", "estimated_mobility_demand"
+    scores = values(run("demand_score", weather_hours=hours), *terms)
+    assert scores == [(8, 20, 12, 108), (12, 0, 55, 45)]
+
+
+def test_a_refresh_takes_newer_readings_and_every_new_name(run):
+    entries = [entry(f"s{number}", name="Renamed", free_bikes=7) for number in range(100)]
+    mart = run(
+        "latest_status_refresh",
+        stations=[station("s0"), station("s1")],
+        station_status=[reading("s0", at(days=-1), 1), reading("s1", at(days=1), 2)],
+        station_feeds=[poll(1, entries)],
+    )
+    stored = values(mart.where("station_id IN ('s0', 's1')"), "station_name", "available_bikes")
+    assert (mart.count(), stored) == (100, [("Renamed", 2), ("Renamed", 7)])
+
+
+def test_ingested_readings_carry_the_name_of_the_last_accepted_poll(run):
+    polls = [("Old", 100), ("New", 100), ("Rejected", 99)]
+    records = [
+        station_record(100 * hour + n, f"s{n}", station_name=name, snapshot_at=str(at(hours=hour)))
+        for hour, (name, size) in enumerate(polls)
+        for n in range(size)
+    ]
+    appended = run("records_ingest", station_records=records, station_status=[reading("s0")])
+    assert values(appended.groupBy("station_name").count()) == [("New", 199)]
+
+
 def test_a_feed_is_as_healthy_as_its_newest_polls(run):
     good, short = [entry(f"s{number}") for number in range(100)], [entry()]
     landings = [
