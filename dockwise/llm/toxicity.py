@@ -6,6 +6,7 @@ get symbols of their own. The rest share one symbol, and with it one distributio
 which cancels in the ratio.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -155,7 +156,9 @@ def _telling_expressions(examples: DataFrame, toxic_texts: int, ordinary_texts:
     apart = _log_likelihood(toxic, toxic_texts) + _log_likelihood(ordinary, ordinary_texts)
     statistic = 2 * (apart - _log_likelihood(toxic + ordinary, toxic_texts + ordinary_texts))
     shares = toxic * ordinary_texts, ordinary * toxic_texts
-    telling = (statistic >= _SIGNIFICANCE) & (F.greatest(*shares) >= _CONTRAST * F.least(*shares))
+    # More texts hold more rare expressions that could pass by chance, so the bar rises with them.
+    bar = max(_SIGNIFICANCE, 2 * math.log1p(toxic_texts + ordinary_texts))
+    telling = (statistic >= bar) & (F.greatest(*shares) >= _CONTRAST * F.least(*shares))
     best = counts.where(telling).orderBy(statistic.desc(), "expression").limit(MAX_EXPRESSIONS)
     return pd.Index(best.toArrow()["expression"].to_numpy())
 
