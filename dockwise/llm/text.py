@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import regex
 import xxhash
 
-from dockwise.llm.ragged import Ragged
+from dockwise.llm.ragged import Ragged, offsets_of
 
 _SURROGATES = slice(0xD800, 0xE000)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -69,6 +69,27 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64).view(np.int64)
 
 
+def word_forms(words: pa.Array, shortest: int, longest: int) -> Ragged:
+    """Hash each word, and then its stems: its shorter beginnings of these lengths, longest first.
+
+    A stem stands for the words that go on after it, so it differs from the word of its letters.
+    """
+    characters = code_points(Ragged.of_bytes(words).values.tobytes().decode())
+    lengths = pc.utf8_length(words).to_numpy()
+    starts = offsets_of(lengths)
+    offsets = offsets_of(1 + (lengths - shortest).clip(0, longest - shortest + 1))
+    forms = np.empty(offsets[-1], np.int64)
+    forms[offsets[:-1]] = word_hashes(words)
+    rows, stems = np.arange(len(words)), np.zeros(len(words), np.int64)
+    for length in range(1, longest + 1):
+        goes_on = lengths[rows] > length
+        rows = rows[goes_on]
+        stems = combined(stems[goes_on], characters[starts[rows] + length - 1])
+        if length >= shortest:
+            forms[offsets[rows + 1] - 1 - (length - shortest)] = stems
+    return Ragged(forms, offsets)
+
+
 def combined(hashes: np.ndarray, following: np.ndarray | int) -> np.ndarray:
     """Hash each ordered pair of a 64-bit hash and a number."""
     mixed = hashes.view(np.uint64) * _GOLDEN_RATIO + np.asarray(following).astype(np.uint64)

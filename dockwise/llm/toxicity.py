@@ -1,14 +1,16 @@
 """Toxicity as the ratio of a text's likelihoods under a toxic and an ordinary Kneser-Ney model.
 
 Most words are as likely in one class as in the other, and chance differences in their counts would
-drown the few that matter. So only words and word pairs whose spread over the classes is significant
-get symbols of their own. The rest share one symbol, and with it one distribution in both classes,
+drown the few that matter. So only words, stems and word pairs whose spread over the classes is
+significant get symbols of their own. A rare form of an insult thus backs off to the counts that all
+forms of its stem share. The rest share one symbol, and with it one distribution in both classes,
 which cancels in the ratio.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from dockwise.llm.calibration import Curve, fit_curve
 from dockwise.llm.frames import sample_rows, text_of
 from dockwise.llm.kneser_ney import Counts, KneserNey, class_models
 from dockwise.llm.ragged import Ragged
-from dockwise.llm.text import combined, letter_words, word_hashes
+from dockwise.llm.text import combined, letter_words, word_forms
 from dockwise.llm.workers import Columns, summed, with_results
 from dockwise.operators.dedup import keep_first
 from dockwise.operators.narrowing import broadcast_if_few
@@ -38,7 +40,29 @@ _CONTRAST = 4
 # Added to a text's length, so that a single doubtful word does not decide on a short text.
 _EXTRA_WORDS = 20
 
-_EXAMPLE = {"words": "array<bigint>", "first_mark": "bigint", "second_mark": "bigint"}
+# The fewest and the most letters of a stem.
+_STEM_LETTERS = 3, 10
+
+# Examples are near copies if they agree on all MinHashes of a band. A single one would not do: it
+# may fall on a line that many unrelated texts share.
+_BANDS = {f"band_{number}": "bigint" for number in range(5)}
+_HASHES_PER_BAND = 3
+
+
+@dataclass(frozen=True)
+class _Words:
+    """Each text's words as positions in `forms`, and the hash of the pair that each word ends."""
+
+    codes: Ragged
+    forms: Ragged
+    pairs: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        distinct, codes = letter_words(texts)
+        forms = word_forms(distinct, *_STEM_LETTERS)
+        hashes = codes.holding(forms.values[forms.firsts][codes.values])
+        return cls(codes, forms, combined(hashes.previous(0), hashes.values))
 
 
 @dataclass(frozen=True)
@@ -49,11 +73,13 @@ class ClassModels:
     toxic: KneserNey
     ordinary: KneserNey
 
-    def log_ratios(self, words: Ragged) -> np.ndarray:
-        """Return the toxic less the ordinary log-likelihood, per word, of rows of word hashes."""
+    def log_ratios(self, texts: pa.Array) -> np.ndarray:
+        """Return each text's toxic less its ordinary log-likelihood, per word."""
+        words = _Words.of(texts)
         codes, bigrams = pd.factorize(_bigrams(self.expressions, words))
         gains = self.toxic.log_chances(bigrams) - self.ordinary.log_chances(bigrams)
-        return words.holding(gains[codes]).reduce(np.add) / (words.lengths + _EXTRA_WORDS)
+        by_text = words.codes.holding(gains[codes])
+        return by_text.reduce(np.add) / (by_text.lengths + _EXTRA_WORDS)
 
 
 @dataclass(frozen=True)
@@ -65,7 +91,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> Columns:
         """Return the chance that each text is toxic, and its log ratio."""
-        ratios = self.classes.log_ratios(_hashed_words(texts))
+        ratios = self.classes.log_ratios(texts)
         return self.curve.chances(ratios), ratios
 
 
@@ -111,31 +137,27 @@ def _class_sizes(rows: DataFrame) -> dict[bool, int]:
     return {True: 0, False: 0} | dict(rows.groupBy("toxic").count().collect())
 
 
-def _hashed_words(texts: pa.Array) -> Ragged:
-    distinct, codes = letter_words(texts)
-    return codes.holding(word_hashes(distinct)[codes.values])
-
-
-def _pairs(words: Ragged) -> np.ndarray:
-    return combined(words.previous(0), words.values)
+def copy_bands(texts: pa.Array) -> Columns:
+    """Return several hashes of each text, one of which near copies tend to share."""
+    words = _Words.of(texts)
+    pairs = words.codes.holding(words.pairs)
+    triples = combined(pairs.previous(0), pairs.values)
+    seeds = np.random.default_rng(0).integers(1 << 63, size=(len(_BANDS), _HASHES_PER_BAND))
 
+    def min_hash(seed: int) -> np.ndarray:
+        return pairs.holding(triples * (seed | 1)).reduce(np.minimum)
 
-def _example(texts: pa.Array) -> Columns:
-    """Return each text's word hashes and two MinHashes, each of which near copies tend to share."""
-    words = _hashed_words(texts)
-    triples = combined(words.holding(_pairs(words)).previous(0), words.values)
-    marks = (words.holding(combined(triples, seed)).reduce(np.minimum) for seed in (1, 1 << 62))
-    return words.to_lists(), *marks
+    return [reduce(combined, map(min_hash, band)) for band in seeds]
 
 
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    marked = with_results(labelled, text_of("text"), _example, _EXAMPLE).drop("text")
-    examples = cut_compactly(marked.withColumn("row", F.monotonically_increasing_id()))
-    kept = examples.withColumn("draw", F.xxhash64("words")).drop("words")
-    for mark in ("first_mark", "second_mark"):
-        kept = keep_first(kept, ["toxic", mark], "draw")
-    rows = broadcast_if_few(kept.select("row"))
-    return examples.join(rows, "row", "left_semi").select("words", "toxic")
+    row = F.monotonically_increasing_id().alias("row")
+    examples = cut_compactly(labelled.select(text_of("text").alias("text"), "toxic", row))
+    marked = with_results(examples, F.col("text"), copy_bands, _BANDS)
+    kept = marked.withColumn("draw", F.xxhash64("text")).drop("text")
+    for band in _BANDS:
+        kept = keep_first(kept, ["toxic", band], "draw")
+    return examples.join(broadcast_if_few(kept.select("row")), "row", "left_semi").drop("row")
 
 
 def _by_class(keys: np.ndarray, codes: np.ndarray, is_toxic: np.ndarray) -> Columns:
@@ -143,10 +165,12 @@ def _by_class(keys: np.ndarray, codes: np.ndarray, is_toxic: np.ndarray) -> Colu
 
 
 def _count_texts(examples: pa.RecordBatch) -> Columns:
-    """Count the toxic and the ordinary texts that hold each word and each pair of words."""
-    words, is_toxic = Ragged.of_lists(examples["words"]), np.asarray(examples["toxic"])
-    codes, expressions = pd.factorize(np.concatenate([words.values, _pairs(words)]))
-    codes, texts = np.divmod(pd.unique(codes * len(words) + np.tile(words.owners, 2)), len(words))
+    """Count the toxic and the ordinary texts that hold each word, stem and pair of words."""
+    words, is_toxic = _Words.of(examples["text"]), np.asarray(examples["toxic"])
+    forms = words.codes.expand(words.forms)
+    codes, expressions = pd.factorize(np.concatenate([forms.values, words.pairs]))
+    owners = np.concatenate([forms.owners, words.codes.owners])
+    codes, texts = np.divmod(pd.unique(codes * len(examples) + owners), len(examples))
     return _by_class(expressions, codes, is_toxic[texts])
 
 
@@ -168,22 +192,31 @@ def _log_likelihood(hits: Column, trials: int) -> Column:
     return sum(F.when(n > 0, n * F.ln(n / trials)).otherwise(0) for n in (hits, trials - hits))
 
 
-def _bigrams(expressions: pd.Index, words: Ragged) -> np.ndarray:
-    """A word is its own symbol, else that of the pair it ends if neither word has one, else 0."""
-    symbols = expressions.get_indexer(words.values) + 1
-    contexts = words.holding(symbols).previous(0)
+def _word_symbols(expressions: pd.Index, forms: Ragged) -> np.ndarray:
+    """Give each distinct word its own symbol, else that of its longest stem with one, else 0."""
+    found = expressions.get_indexer(forms.values) + 1
+    known = forms.holding(found).where(found > 0)
+    symbols = np.zeros(len(forms), np.int64)
+    symbols[known.lengths > 0] = known.values[known.firsts]
+    return symbols
+
+
+def _bigrams(expressions: pd.Index, words: _Words) -> np.ndarray:
+    """Where neither of two words has a symbol, the second takes that of the pair, if it has one."""
+    symbols = _word_symbols(expressions, words.forms)[words.codes.values]
+    contexts = words.codes.holding(symbols).previous(0)
     plain = np.flatnonzero((symbols == 0) & (contexts == 0))
-    symbols[plain] = expressions.get_indexer(_pairs(words)[plain]) + 1
+    symbols[plain] = expressions.get_indexer(words.pairs[plain]) + 1
     return contexts * (len(expressions) + 1) + symbols
 
 
 def _count_pairs(expressions: pd.Index, examples: pa.RecordBatch) -> Columns:
     """Count the uses of each pair of words in each class, beside the bigram that it spells."""
-    words, is_toxic = Ragged.of_lists(examples["words"]), np.asarray(examples["toxic"])
-    codes, pairs = pd.factorize(_pairs(words))
+    words, is_toxic = _Words.of(examples["text"]), np.asarray(examples["toxic"])
+    codes, pairs = pd.factorize(words.pairs)
     bigrams = np.empty_like(pairs)
     bigrams[codes] = _bigrams(expressions, words)
-    return bigrams, *_by_class(pairs, codes, is_toxic[words.owners])
+    return bigrams, *_by_class(pairs, codes, is_toxic[words.codes.owners])
 
 
 def _class_models(examples: DataFrame, expressions: pd.Index) -> ClassModels:
@@ -200,8 +233,8 @@ def _class_models(examples: DataFrame, expressions: pd.Index) -> ClassModels:
     return ClassModels(expressions, *models)
 
 
-def _log_ratios(models: ClassModels, words: pa.Array) -> Columns:
-    return [models.log_ratios(Ragged.of_lists(words))]
+def _log_ratios(models: ClassModels, texts: pa.Array) -> Columns:
+    return [models.log_ratios(texts)]
 
 
 def _calibration(
@@ -209,7 +242,7 @@ def _calibration(
 ) -> Curve:
     """Fit the curve to a histogram of the examples' ratios, at the classes' true shares."""
     rate = partial(_log_ratios, models)
-    rated = with_results(examples, F.col("words"), rate, {"ratio": "double"})
+    rated = with_results(examples, F.col("text"), rate, {"ratio": "double"})
     bins = rated.groupBy("toxic", F.round("ratio", 3).alias("ratio")).count().toArrow()
     in_order = bins.sort_by([("toxic", "ascending"), ("ratio", "ascending")])
     is_toxic, ratios, counts = (column.to_numpy() for column in in_order.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dockwise.llm import frames
 from dockwise.llm.ragged import Ragged
-from dockwise.llm.text import letter_words
+from dockwise.llm.text import letter_words, word_forms
 from dockwise.llm.workers import prepare_workers
 from dockwise.runtime import cut_lineage
 from tests.builders import values
@@ -38,6 +38,16 @@ def test_words_are_the_runs_of_letters(texts):
     assert found == [regex.findall(r"[\p{L}\p{M}]+", text) for text in lowered]
 
 
+@given(st.lists(st.text("aö𝔘", min_size=1, max_size=7)))
+@settings(deadline=None)
+def test_forms_are_equal_exactly_where_words_or_stems_are(words):
+    forms = word_forms(pa.array(words, pa.string()), shortest=2, longest=4)
+    spelt = [[word, *(f"{word[:n]}*" for n in (4, 3, 2) if n < len(word))] for word in words]
+    assert forms.lengths.tolist() == list(map(len, spelt))
+    names = [name for row in spelt for name in row]
+    assert len(set(zip(names, forms.values))) == len(set(names)) == len(set(forms.values))
+
+
 def test_the_most_frequent_rows_keep_ties_together(spark):
     rows = [("a", n) for n in (9, 5, 2, 2, 2)] + [("b", 1)] * 3 + [("c", 1)] * 4
     kept = frames.most_frequent(spark.createDataFrame(rows, "g string, count long"), 3, by=["g"])

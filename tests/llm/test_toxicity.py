@@ -5,10 +5,11 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockwise.llm.kneser_ney import DISCOUNT, Counts, class_models
-from dockwise.llm.toxicity import score_toxicity, train_toxicity
+from dockwise.llm.toxicity import copy_bands, score_toxicity, train_toxicity
 from tests.builders import values
 from tests.llm.corpus import (
     CLASHING,
@@ -69,6 +70,26 @@ def test_the_other_words_of_a_much_copied_text_do_not_become_toxic(spark, model)
     assert scores(spark, model, ["teapot teapot teapot"]) < 0.3
 
 
+def test_no_shared_line_makes_copies_of_unrelated_examples():
+    random = Random(6)
+    unrelated = [prose(random, 100) for _ in range(40)]
+    for line in (prose(random, 6) for _ in range(200)):
+        bands = copy_bands(pa.array([f"{line} {text}" for text in unrelated]))
+        assert min(len(set(band)) for band in bands) > len(unrelated) / 2
+
+
+def test_unseen_forms_of_an_insult_count_but_its_harmless_stem_does_not(spark):
+    random = Random(5)
+
+    def text(toxic: bool) -> str:
+        endings = ("".join(random.choices("äbcdéfghijklmnop", k=4)) for _ in range(3 * toxic))
+        return " ".join([prose(random, 60), "blörk", *(f"blörk{ending}" for ending in endings)])
+
+    labels = [number % 5 == 0 for number in range(200)]
+    inflected = train(spark, [(text(toxic), int(toxic)) for toxic in labels])
+    assert ((scores(spark, inflected, list(map(text, labels))) >= 0.7) == labels).all()
+
+
 def test_odd_rows_get_a_low_score(spark, model):
     rows = with_clashing_columns(documents(spark, ODD_TEXTS * 2, [None, 1] * 7), "score")
     scored = score_toxicity(rows, model)
