@@ -1,17 +1,19 @@
 """Near-duplicate texts by SimHash fingerprints (Charikar, 2002) and BK-trees.
 
-Equal fingerprints are collapsed first. Two that differ in at most r bits agree on one of r + 1
-blocks of bits, so a fingerprint is put into one group per block, and asks only the trees of those
-groups. No match is lost, and a crowded group is split into several trees.
+Equal fingerprints are collapsed first. Two that differ in at most r bits agree on k of any r + k
+blocks of bits, so a fingerprint is put into one group for each choice of k blocks, and asks only
+the trees of those groups (Manku, Jain and Das Sarma, 2007). No match is lost, whatever k is. A
+larger corpus gets a larger k, which keeps groups small, and a crowded one has several trees.
 """
 
+import math
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm.bk_tree import BKTree
@@ -32,6 +34,9 @@ MAX_BROADCAST_BYTES = 8 << 20
 _GROUP_SIZE = 1024
 _SHINGLES_PER_STEP = 1 << 15
 
+# A search visits about this power of the number of fingerprints in its tree.
+_SEARCH_GROWTH = 0.7
+
 
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_size: int = 65_536
@@ -93,6 +98,22 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)))
 
 
+def group_masks(fingerprints: int, max_distance: int) -> list[int]:
+    """Return unsigned bit masks, under one of which any two fingerprints in reach are equal.
+
+    Wider masks make smaller groups, but more of them are needed. These give the fewest visits.
+    """
+
+    def visits(blocks: int) -> float:
+        group = fingerprints / 2 ** (64 * (blocks - max_distance) / blocks)
+        return math.comb(blocks, max_distance) * max(group, _GROUP_SIZE) ** _SEARCH_GROWTH
+
+    count = min(range(max_distance + 1, 65), key=visits)
+    cuts = pairwise(64 * at // count for at in range(count + 1))
+    blocks = [(1 << high) - (1 << low) for low, high in cuts]
+    return list(map(sum, combinations(blocks, count - max_distance)))
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Columns:
     unsigned = [fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
     return [np.array(unsigned, np.uint64).view(np.int64)]
@@ -123,11 +144,7 @@ def _classes(
     totals = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     nodes = cut_like(rows.groupBy("node").agg(*totals), rows)
 
-    blocks = _blocks(F.col("node"), max_distance + 1)
-    groups = F.lit(len(blocks) * nodes.count() // _GROUP_SIZE + 1)
-    homes = [F.pmod(F.xxhash64(F.lit(at), block), groups) for at, block in enumerate(blocks)]
-    members = nodes.select("node", F.explode(F.array_distinct(F.array(*homes))).alias("group"))
-    trees = build_shards(members, "node", shard_size, _build_tree)
+    trees = build_shards(_in_groups(nodes, max_distance), "node", shard_size, _build_tree)
     search, schema = partial(_search_tree, max_distance), {"node": "bigint", "other": "bigint"}
     links = search_shards(trees, search, schema, MAX_BROADCAST_BYTES)
 
@@ -137,7 +154,12 @@ def _classes(
     return cut_like(labelled.select(*columns), rows)
 
 
-def _blocks(bits: Column, count: int) -> list[Column]:
-    """Cut 64 bits into blocks of nearly equal width."""
-    cuts = pairwise(64 * at // count for at in range(count + 1))
-    return [F.shiftrightunsigned(F.shiftleft(bits, low), 64 - high + low) for low, high in cuts]
+def _in_groups(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Return each distinct fingerprint, as `node`, once for each `group` that it belongs to."""
+    count = nodes.count()
+    masks = np.array(group_masks(count, max_distance), np.uint64).view(np.int64)
+    groups = F.lit(len(masks) * count // _GROUP_SIZE + 1)
+    homes = F.transform(
+        F.lit(masks), lambda mask: F.pmod(F.xxhash64(mask, mask.bitwiseAND(F.col("node"))), groups)
+    )
+    return nodes.select("node", F.explode(F.array_distinct(homes)).alias("group"))

@@ -1,6 +1,7 @@
 """SimHash classes and BK-trees, against comparing all pairs."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -55,6 +56,23 @@ def test_classes_are_those_of_all_pairs(
     assert radius == 0 or len(set(classes)) < len(set(fingerprints)) - 30
 
 
+def test_the_masks_of_a_huge_corpus_give_the_same_classes(spark, monkeypatch, texts, fingerprints):
+    masks = simhash.group_masks(10**12, 3)
+    monkeypatch.setattr(simhash, "group_masks", lambda *_: masks)
+    monkeypatch.setattr(simhash, "_GROUP_SIZE", 32)
+    found = values(simhash.near_duplicates(documents(spark, texts)), "doc_id", "component_id")
+    near = np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= 3
+    assert found == list(enumerate(least_reachable(near)))
+
+
+@pytest.mark.parametrize(("size", "count"), [(0, 4), (10**8, 4), (10**10, 10), (10**12, 20)])
+def test_masks_keep_groups_small_and_any_three_bits_miss_one(size, count):
+    masks = simhash.group_masks(size, 3)
+    assert len(masks) == count and size >> min(map(int.bit_count, masks)) < 4096
+    differences = map(sum, combinations([1 << bit for bit in range(64)], 3))
+    assert all(any(not mask & bits for mask in masks) for bits in differences)
+
+
 @pytest.mark.parametrize("radius", [0, 3, 20, 63])
 def test_a_tree_finds_exactly_the_fingerprints_in_reach(radius):
     random = np.random.default_rng(2)
