@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockwise.functions.columns import or_zero
 from dockwise.llm.frames import is_finite
 from dockwise.llm.ragged import Ragged, grouped
 from dockwise.llm.workers import prepare_workers
@@ -22,6 +23,9 @@ from dockwise.runtime import cut_compactly
 
 LARGEST_SCORE = np.iinfo(np.int64).max
 
+# A block has about this many weights at most, which bounds a task's memory however wide rows are.
+BLOCK_WEIGHTS = 1 << 20
+
 # The score arrays of this many pairs at a time fit a processor's cache.
 _CELLS = 1 << 16
 
@@ -45,7 +49,7 @@ def quantised(frame: DataFrame, row_id: str, vector: str, scale: int) -> DataFra
     return rows.select("id", "entries.term", "entries.weight").toDF("id", "terms", "weights")
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 16_384) -> DataFrame:
     """Return `query_id`, `rank`, `id` and `score` of each query's `k` best candidates.
 
     Both sides have an integer `id`, distinct integer `terms` and their integer `weights`. A query
@@ -59,7 +63,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4
     """
     prepare_workers(queries.sparkSession)
     queries, candidates = _distinct_rows(queries), _distinct_rows(candidates)
-    query_blocks, candidate_blocks = (s.count() // block_rows + 1 for s in (queries, candidates))
+    query_blocks, candidate_blocks = (block_count(s, block_rows) for s in (queries, candidates))
     asking = queries.withColumns(
         {"row_block": _own_block(query_blocks), "column_block": _every_block(candidate_blocks)}
     )
@@ -77,6 +81,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4
     return best.select("query_id", F.col("position").alias("rank"), "id", "score")
 
 
+def block_count(rows: DataFrame, block_rows: int) -> int:
+    """Return the fewest blocks that fit a task, since the other side is copied to each of them."""
+    count, weights = rows.agg(F.count("*"), or_zero(F.sum(F.size("weights")))).first()
+    return max(count // block_rows, min(weights // BLOCK_WEIGHTS, count)) + 1
+
+
 def _distinct_rows(rows: DataFrame) -> DataFrame:
     """Collapse repeated rows, which no hash could deal into different blocks."""
     sizes = [F.size(F.array_compact(name)) for name in ("terms", "weights")]

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from dockwise.llm.top_k import LARGEST_SCORE, quantised, top_k
+from dockwise.llm.top_k import LARGEST_SCORE, block_count, quantised, top_k
 from tests.builders import values
 from tests.llm.corpus import with_clashing_columns
 
@@ -36,6 +36,12 @@ def test_blocks_sparsity_and_ties_change_nothing(spark, density, block_rows):
     assert search(spark, rows, 7, block_rows=block_rows) == brute_force(rows, 7)
 
 
+@pytest.mark.parametrize(("width", "blocks"), [(0, 3), (64, 3), (4096, 10)])
+def test_wide_rows_get_more_blocks(spark, width, blocks):
+    rows = spark.range(2500).selectExpr(f"array_repeat(id, {width}) AS weights")
+    assert block_count(rows, block_rows=1000) == blocks
+
+
 def test_odd_vectors(spark):
     unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     rows = [(10 * n, vector) for n, vector in enumerate(unusable, 1)] + [(None, [9.0])]
