@@ -30,45 +30,62 @@ MAX_LANGUAGES = 500
 # A feature is a whole word, with the length 0, or an n-gram of a word between two spaces.
 _FEATURE = {"language": "bigint", "length": "bigint", "key": "bigint"}
 
+# Every text is credited with this many familiar words, so that a short one is never strange.
+_CREDITED_WORDS = 5
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each feature, the languages that have it and their log frequency above a common floor."""
+    """For each feature, the languages that have it and their log frequency above a common floor.
+
+    `is_familiar` marks the words that a language used more than once, and `familiar_shares` is how
+    much of each language's text those make up.
+    """
 
     languages: list[str]
     keys: pd.Index
     speakers: Ragged
     gains: Ragged
+    is_familiar: np.ndarray
+    familiar_shares: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
-        """Return the likeliest language of each text, and its share of the likelihood."""
+        """Return the likeliest language, its share of the likelihood and the familiarity."""
         if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+            return pa.repeat(UNDETERMINED, len(texts)), *np.zeros((2, len(texts)))
         words, codes = letter_words(texts)
-        by_language = (gains.astype(float) for gains in self._word_gains(words).T)
+        positions = self.keys.get_indexer(word_hashes(words))
+        by_language = (gains.astype(float) for gains in self._word_gains(words, positions).T)
         totals = np.array([codes.holding(row[codes.values]).reduce(np.add) for row in by_language])
         # Words of one text are not independent, so the evidence grows with the root of their count.
         lags = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(codes.lengths, 1))
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
-        likeliest = pa.array(self.languages).take(totals.argmax(axis=0))
+        likeliest = totals.argmax(axis=0)
+        familiarity = self._familiarity(codes.holding(positions[codes.values]), likeliest)
         return (
-            pc.if_else(has_letter, likeliest, UNDETERMINED),
+            pc.if_else(has_letter, pa.array(self.languages).take(likeliest), UNDETERMINED),
             pc.if_else(has_letter, 1 / np.exp(lags).sum(axis=0), 0.0),
+            pc.if_else(has_letter, familiarity, 0.0),
         )
 
-    def _word_gains(self, words: pa.Array) -> np.ndarray:
-        gains, known = self._mean_gains(Ragged(word_hashes(words), np.arange(len(words) + 1)))
+    def _familiarity(self, positions: Ragged, languages: np.ndarray) -> np.ndarray:
+        found = positions.where((positions.values >= 0) & self.is_familiar[positions.values])
+        expected = positions.lengths * self.familiar_shares[languages]
+        return np.minimum((found.lengths + _CREDITED_WORDS) / (expected + _CREDITED_WORDS), 1)
+
+    def _word_gains(self, words: pa.Array, positions: np.ndarray) -> np.ndarray:
+        gains, known = self._mean_gains(Ragged(positions, np.arange(len(words) + 1)))
         pending = np.flatnonzero(~known)
         for length in range(LONGEST_NGRAM, 0, -1):
             *_, grams = _ngrams(words.take(pending), length)
-            gains[pending], known = self._mean_gains(grams)
+            located = grams.holding(self.keys.get_indexer(grams.values))
+            gains[pending], known = self._mean_gains(located)
             pending = pending[~known]
         return gains
 
     def _mean_gains(self, features: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Average each row's known features per language, and tell which rows have any."""
-        positions = self.keys.get_indexer(features.values)
-        found = features.holding(positions).where(positions >= 0)
+        """Average rows of positions in `keys` per language, and tell which have any but -1."""
+        found = features.where(features.values >= 0)
         speakers, gains = self.speakers.take(found.values), self.gains.take(found.values)
         sums = np.zeros((len(features), len(self.languages)), np.float32)
         np.add.at(sums, (found.owners[speakers.owners], speakers.values), gains.values)
@@ -77,14 +94,18 @@ class LanguageModel:
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add `lang_pred`, the language of the whole text, and a confidence `score` from 0 to 1.
+    """Add `lang_pred`, the language of the whole text, with a `score` and a `familiarity` up to 1.
+
+    The score compares the known languages with each other, so it may be high for a text in none of
+    them. Familiarity is then low: it is the text's share of words that training saw more than once,
+    over the share that is usual in that language.
 
-    A null text or one without a letter is `und` with the score 0, as is every text if the model
+    A null text or one without a letter is `und` with both figures 0, as is every text if the model
     knows no language. Ties, as for a script never seen, go to the language with the most training
     texts. Every row stays, repeated or not, and an empty table gives no rows. Columns named like
     the new ones are replaced.
     """
-    schema = {"lang_pred": "string", "score": "double"}
+    schema = {"lang_pred": "string", "score": "double", "familiarity": "double"}
     return with_results(documents, text_of(text), model.predict, schema)
 
 
@@ -109,9 +130,14 @@ def train_languages(
     share = max_entries // max(len(labels) * (LONGEST_NGRAM + 1), 1)
     with cached(summed(words, _count_features, _FEATURE, "count")) as features:
         kept = most_frequent(features, share, by=["language", "length"])
-        table = kept.select("key", "language", F.ln(F.col("count") / F.col("total"))).toArrow()
+        log_frequency = F.ln(F.col("count") / F.col("total")).cast("float")
+        familiar = (F.col("length") == 0) & (F.col("count") > 1)
+        entries = kept.select("key", F.col("language").cast("short"), log_frequency, familiar)
+        return _model(labels, entries.toArrow())
+
 
-    hashes, languages, log_frequencies = (column.to_numpy() for column in table.columns)
+def _model(labels: list[str], entries: pa.Table) -> LanguageModel:
+    hashes, languages, log_frequencies, familiar = (column.to_numpy() for column in entries.columns)
     rows, keys = pd.factorize(hashes)
     learnt, speakers = np.unique(languages, return_inverse=True)
     # A language that lacks a feature is taken to use it a little less than the rarest one kept.
@@ -120,7 +146,9 @@ def train_languages(
         [labels[language] for language in learnt],
         pd.Index(keys),
         grouped(rows, speakers.astype(np.int16), len(keys)),
-        grouped(rows, gains.astype(np.float32), len(keys)),
+        grouped(rows, gains, len(keys)),
+        np.bincount(rows[familiar], minlength=len(keys)) > 0,
+        np.bincount(speakers[familiar], np.exp(log_frequencies[familiar]), len(learnt)),
     )
 
 

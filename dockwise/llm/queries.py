@@ -90,8 +90,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = _in_fold(2, of=4)
     identified = identify_languages(documents, train_languages(documents.where(~held_out)))
-    languages = identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
-    return _gathered(languages, documents)
+    columns = "doc_id", held_out.alias("held_out"), "lang_pred", "score", "familiarity"
+    return _gathered(identified.select(*columns), documents)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

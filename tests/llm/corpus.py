@@ -32,6 +32,11 @@ def prose(random: Random, words: int, lang: str = "en") -> str:
     return " ".join(spelt)
 
 
+def gibberish(random: Random, words: int) -> str:
+    """Random strings of letters that English uses."""
+    return " ".join("".join(random.choices("awlyoub", k=9)) for _ in range(words))
+
+
 def with_insults(random: Random, text: str) -> str:
     words = text.split()
     for _ in range(2 + len(words) // 50):

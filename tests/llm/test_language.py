@@ -9,7 +9,7 @@ from dockwise.errors import DockwiseError
 from dockwise.llm import language
 from dockwise.llm.language import identify_languages, train_languages
 from tests.builders import values
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, gibberish, prose, with_clashing_columns
 
 LANGUAGES = ["en", "en", "de", "ru"] * 20
 
@@ -53,6 +53,23 @@ def test_a_known_word_comes_first_and_an_unseen_one_backs_off(spark, model):
     assert [lang for lang, _ in found] == ["de", "en", "de"]
 
 
+def test_gibberish_may_score_high_but_is_not_familiar(spark, model):
+    texts = [prose(Random(4), 100), "thingblestingly", gibberish(Random(4), 100), None]
+    found = identify_languages(documents(spark, texts), model)
+    assert values(found, "doc_id", "score > 0.9", "familiarity > 0.8", "familiarity < 0.1") == [
+        (0, True, True, False),
+        (1, True, True, False),
+        (2, True, False, True),
+        (3, False, False, True),
+    ]
+
+
+def test_a_language_whose_words_never_repeat_needs_no_familiar_ones(spark):
+    unspaced = train_languages(labelled(spark, [gibberish(Random(5), 200)], ["xx"]))
+    found = identify_languages(documents(spark, [gibberish(Random(6), 200)]), unspaced)
+    assert values(found, "lang_pred", "familiarity") == [("xx", 1)]
+
+
 def test_the_whole_text_counts(spark, model):
     text = prose(Random(3), 20_000, "en") + " " + prose(Random(3), 40_000, "ru")
     assert predictions(spark, model, [text]) == [("ru", 1)]
