@@ -23,8 +23,10 @@ from dockwise.llm.tokenizer import WordTokenizer
 from dockwise.llm.toxicity import score_toxicity, train_toxicity
 from dockwise.session import build_session
 
-# A document stays if its language is at least as likely as all others together.
+# A document stays if its language is at least as likely as all others together, and if it has at
+# least a quarter of the familiar words that are usual in that language.
 MIN_LANGUAGE_SCORE = 0.5
+MIN_FAMILIARITY = 0.25
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +42,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that `lang` names.
 
-    Null texts and those without a letter always go. If no language is named, only those go.
+    Gibberish goes although it resembles one language more than the others. Null texts and those
+    without a letter always go. If no language is named, only those go.
     """
     model = train_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(_boxed(docs), model)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    return identified.where(is_clear).select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
