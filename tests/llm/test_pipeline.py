@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from dockwise.llm.frames import written
 from tests.builders import values
-from tests.llm.corpus import library_ids, prose, with_clashing_columns, with_insults
+from tests.llm.corpus import gibberish, library_ids, prose, with_clashing_columns, with_insults
 
 DOCUMENT = pa.schema(
     {
@@ -23,7 +23,8 @@ DOCUMENT = pa.schema(
 )
 LABEL = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
-TOXIC, WORDLESS, COPIES, LEAKING = set(range(0, 300, 5)), {300, 301, 302}, {303, 304}, 305
+TOXIC, UNREADABLE = set(range(0, 300, 5)), {300, 301, 302, 306}
+COPIES, LEAKING = {303, 304}, 305
 
 
 def write_corpus(folder, rows: list[dict], labels: list[dict]) -> str:
@@ -38,7 +39,8 @@ def texts():
     texts = [prose(random, 80, ["en", "de"][n % 2]) for n in range(300)]
     texts = [with_insults(random, text) if n in TOXIC else text for n, text in enumerate(texts)]
     leak = f"{prose(random, 30)} password=correct-horse-battery end"
-    return [*texts, None, "", "1 2 3", texts[1], texts[2].upper() + "\n", leak]
+    copies = texts[1], texts[2].upper() + "\n"
+    return [*texts, None, "", "1 2 3", *copies, leak, gibberish(random, 60)]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, corpus_di
     table = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     docs = with_clashing_columns(table, "score", "lang_pred", "spans", "fingerprint")
     columns, left = docs.dtypes, set(range(len(texts)))
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [TOXIC, WORDLESS, COPIES, set()]):
+    for (name, stage), gone in zip(corpus_pipeline.STAGES, [TOXIC, UNREADABLE, COPIES, set()]):
         docs, left = written(stage(spark, docs, corpus_dir), name), left - gone
         assert docs.dtypes == columns and set(values(docs, "doc_id")) == left
     assert docs.count() == len(left)
@@ -70,7 +72,7 @@ def test_the_run_packs_what_is_kept_although_executors_are_lost(spark, corpus_di
     assert losses
     joined = pieces.groupby("doc_id").ids.agg(b"".join)
     found = {n: np.frombuffer(ids, "<u4").tolist() for n, ids in joined.items()}
-    kept = {n: texts[n] for n in set(range(len(texts))) - TOXIC - WORDLESS - COPIES}
+    kept = {n: texts[n] for n in set(range(len(texts))) - TOXIC - UNREADABLE - COPIES}
     kept[LEAKING] = kept[LEAKING].replace("password=correct-horse-battery", "[SECRET]")
     assert found == {n: [*library_ids(text), 1] for n, text in kept.items()}
 
