@@ -16,9 +16,9 @@ from dockwise.config import MAX_POLL_GAP
 from dockwise.functions import clock, geo
 from dockwise.functions.availability import in_service
 from dockwise.functions.columns import aliased, at_least, or_zero
-from dockwise.models.linear import fit_least_squares, profile_of, with_profile_of_others
+from dockwise.models.linear import fit_least_squares, with_others_in_place, with_profile_of_others
 from dockwise.operators.ranking import number_rows
-from dockwise.runtime import cached, concurrently, cut_lineage
+from dockwise.runtime import concurrently, through_parquet
 
 _DISTRICT_M = 1500
 
@@ -56,7 +56,8 @@ def unusual_days(
     `pairs` come from `next_poll.poll_pairs`. For a station with fewer than `min_days` other days,
     the spread of all stations stands in for those that it lacks.
     """
-    days = cut_lineage(_with_peers(_station_days(pairs), stations))
+    placed = through_parquet(_with_district(_station_days(pairs), stations))
+    days = through_parquet(_with_peers(placed))
 
     def error_of(signal: str) -> Callable[[], Column]:
         causes = ("rain", *(f"{cause}_{signal}" for cause in ("usual", "rained_on", *_PEERS)))
@@ -99,24 +100,21 @@ def _station_days(pairs: DataFrame) -> DataFrame:
         figures[f"rained_on_{name}"] = F.avg(usual * F.col("rain"))
     measured = (or_zero(value).alias(name) for name, value in _step_values().items())
     network = F.xxhash64("network").alias("network")
-    with cached(pairs.select(*slot, network, "rain", date, *measured)) as steps:
-        values = {name: F.col(name) for name in _SIGNALS}
-        # A station has at most 48 slots.
-        station = Window.partitionBy("station_id")
-        samples = F.sum("samples").over(station)
-        overall = {f"overall_{s}": F.sum(f"total_{s}").over(station) / samples for s in _SIGNALS}
-        profile = profile_of(steps, slot, values).withColumns(overall)
-        known = with_profile_of_others(steps, slot, values, profile)
-        return cut_lineage(known.groupBy(*_DAY_KEY).agg(*aliased(figures)))
-
-
-def _with_peers(days: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the mean surprises of the district's and the network's other stations on the same day."""
+    values, station = {name: F.col(name) for name in _SIGNALS}, Window.partitionBy("station_id")
+    overall = {f"overall_{name}": F.avg(name).over(station) for name in _SIGNALS}
+    steps = pairs.select(*slot, network, "rain", date, *measured).withColumns(overall)
+    return with_others_in_place(steps, slot, values).groupBy(*_DAY_KEY).agg(*aliased(figures))
+
+
+def _with_district(days: DataFrame, stations: DataFrame) -> DataFrame:
     district = F.xxhash64(geo.cube(geo.own_place(), _DISTRICT_M)).alias("district")
     districts = stations.where(geo.is_mappable()).select("station_id", district)
     alone_if_unplaced = F.coalesce("district", F.xxhash64("station_id"))
-    days = days.join(districts, "station_id", "left").withColumn("district", alone_if_unplaced)
+    return days.join(districts, "station_id", "left").withColumn("district", alone_if_unplaced)
 
+
+def _with_peers(days: DataFrame) -> DataFrame:
+    """Add the mean surprises of the district's and the network's other stations on the same day."""
     surprises, damped = {name: F.col(name) for name in _SIGNALS}, F.col("samples") + 1
     for peers in _PEERS:
         means = {f"{peers}_{name}": F.col(f"total_{name}") / damped for name in _SIGNALS}

@@ -15,7 +15,7 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockwise.errors import NotLoadedError
@@ -105,6 +105,17 @@ def with_profile_of_others(
     return join_totals(rows, profile, keys).withColumns(others)
 
 
+def with_others_in_place(rows: DataFrame, keys: Sequence[str], values: Features) -> DataFrame:
+    """Like `with_profile_of_others`, for small groups. Rows dealt by one of the keys stay put."""
+    group = Window.partitionBy(*keys)
+    totals = {
+        f"total_{name}": F.sum(value.cast("double")).over(group) - value
+        for name, value in values.items()
+    }
+    others = {"samples": F.count("*").over(group) - 1, **totals}
+    return rows.dropna(subset=list(keys)).withColumns(others)
+
+
 def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> Formula:
     """Fit a number in one pass over the rows. If it never varies, the formula is that number."""
     with cached(_examples(rows, features, label)) as examples:

@@ -23,11 +23,12 @@ from dockwise.models.linear import (
     fit_least_squares,
     fit_log_odds,
     profile_of,
+    with_others_in_place,
     with_profile,
-    with_profile_of_others,
 )
+from dockwise.operators.narrowing import narrowed_to
 from dockwise.operators.sequences import with_next
-from dockwise.runtime import cached, cut_lineage
+from dockwise.runtime import cached, dealt_by, through_parquet
 from dockwise.transforms.stations import FLAGS
 from dockwise.transforms.weather import HOUR_KEY
 
@@ -40,24 +41,53 @@ _SLOT = ("station_id", "weekend", "hour")
 def with_context(
     readings: DataFrame, stations: DataFrame, weather: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Add the calendar and the `rain`, taken as none for unlisted stations and missing hours."""
+    """Add the calendar and the `rain`, taken as none for unlisted stations and missing hours.
+
+    Each station brings its city's rainy hours along, so readings dealt by station stay put.
+    """
     calendar = {"weekend": F.weekday(F.to_date("observed_at")) >= 5, "hour": F.hour("observed_at")}
-    rainy_hours = weather.where("precipitation_mm > 0").select(
-        *HOUR_KEY, demand.capped_rain("precipitation_mm").alias("rain")
-    )
+    rains = _rains_by_city(narrowed_to(weather, stations.select("city")))
+    places = stations.select("station_id", "city").join(rains, "city", "left")
+    rain = F.try_element_at(F.try_element_at("_rains", _week()), "observed_at")
     return (
         readings.withColumn("observed_at", clock.local_hour("snapshot_at", zone))
-        .join(stations.select("station_id", "city"), "station_id", "left")
-        .join(rainy_hours, list(HOUR_KEY), "left")
-        .withColumns(calendar | {"rain": or_zero("rain")})
+        # Spark takes a map for one entry, and so might broadcast far more than it expects to.
+        .join(places.hint("merge"), "station_id", "left")
+        .withColumns(calendar | {"rain": or_zero(rain)})
+        .drop("_rains")
+    )
+
+
+def _week() -> Column:
+    return F.floor(F.unix_date(F.to_date("observed_at")) / 7)
+
+
+def _rains_by_city(weather: DataFrame) -> DataFrame:
+    """Map each city's weeks to their rainy hours. Two levels keep the search for an hour short."""
+
+    def mapped(key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+    return (
+        weather.where("precipitation_mm > 0 AND observed_at IS NOT NULL")
+        .groupBy(*HOUR_KEY)
+        .agg(F.max(demand.capped_rain("precipitation_mm")).alias("rain"))
+        .groupBy("city", _week().alias("week"))
+        .agg(mapped("observed_at", "rain").alias("hours"))
+        .groupBy("city")
+        .agg(mapped("week", "hours").alias("_rains"))
     )
 
 
 def poll_pairs(readings: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
-    """Return the readings that a regular poll follows, with their context and its `next_bikes`."""
+    """Return the readings that a regular poll follows, with their context and its `next_bikes`.
+
+    The readings are shuffled once, and the pairs come out dealt by station.
+    """
     gap = clock.micros_between("snapshot_at", "next_snapshot_at")
+    dealt = dealt_by(readings, "station_id")
     pairs = (
-        with_next(readings, ["station_id"], "snapshot_at", ["available_bikes"], within=MAX_POLL_GAP)
+        with_next(dealt, ["station_id"], "snapshot_at", ["available_bikes"], within=MAX_POLL_GAP)
         .where(gap >= clock.micros(MIN_POLL_GAP))
         .withColumnRenamed("next_available_bikes", "next_bikes")
     )
@@ -116,8 +146,10 @@ def _profiled(pairs: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         "emptied": _emptied(),
     }
     with cached(pairs.select(*_SLOT, *INPUTS, "rain", "next_bikes")) as narrow:
-        profile = cut_lineage(profile_of(narrow, _SLOT, values))
-        yield profile, with_profile_of_others(narrow, _SLOT, values, profile)
+        # Only a cache that has been filled tells the planner how its rows are dealt.
+        narrow.count()
+        profile = through_parquet(profile_of(narrow, _SLOT, values))
+        yield profile, with_others_in_place(narrow, _SLOT, values)
 
 
 class _Outlook(NamedTuple):

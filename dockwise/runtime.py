@@ -16,6 +16,9 @@ from dockwise.errors import DockwiseError
 
 _SMALLEST_FILE, _LARGEST_FILE = 1 << 20, 64 << 20
 
+# So much Parquet holds some 400,000 readings, which one task sorts without spilling.
+_SORTED_PER_TASK = 2 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`, which outlives any executor.
@@ -44,6 +47,14 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def through_parquet(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `cut_lineage`, in compressed columns: write the frame to a new folder and read that."""
+    spark = frame.sparkSession
+    folder = folder or scratch_folder(spark, "rows")
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def cut_compactly(frame: DataFrame) -> DataFrame:
     """Like `cut_lineage`, in as many files as the result needs and not one for each of its tasks.
 
@@ -79,6 +90,30 @@ def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores, F.xxhash64(rows[0])) if parts < cores / 2 else rows
 
 
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle once by a key, so that later windows, groups and joins on it need no other shuffle.
+
+    The number of parts follows the size of the files read. Adaptive execution would go by the
+    compressed size of the shuffle, and merge parts until their sorts spill.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size := file_bytes(rows):
+        return rows.repartition(max(cores, size // _SORTED_PER_TASK), key)
+    return rows.repartition(key)
+
+
+def file_bytes(frame: DataFrame) -> int:
+    """Return the size of the files that a frame is made from, without reading any."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    relations = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(
+        relation.sizeInBytes()
+        for relation in relations
+        if relation.getClass().getSimpleName() == "HadoopFsRelation"
+    )
+
+
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions with their tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])
