@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,12 @@ def unseen(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return batch.join(stored.select(*key), list(key), "left_anti")
 
 
+def key_digest(key: Sequence[str]) -> Column:
+    """An aggregate that tells sets of keys apart, in any order: their count and 128 hashed bits."""
+    parts = (F.shiftright(F.xxhash64(F.lit(seed), *key), 32) for seed in range(4))
+    return F.array(F.count("*"), *map(F.sum, parts))
+
+
 def upsert(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:

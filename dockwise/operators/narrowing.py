@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.runtime import cut_lineage
@@ -24,6 +24,21 @@ def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     return single.select(*rows.columns), shared.select(*rows.columns)
 
 
+def split_suspects(rows: DataFrame, key: Sequence[str], lot: Column) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of the lots in which no key repeats, and those of the lots where one may.
+
+    The `lot` must follow from the key. Only it and a short hash are shuffled. Repeats come in whole
+    deliveries, so their lots can still be broadcast when their keys are far too many for that.
+    """
+    short_hash = F.shiftrightunsigned(F.xxhash64(*key), 16)
+    hashes = rows.select(lot.alias("_lot"), short_hash.alias("_hash"))
+    # Nearly all hashes are unique, so counting them before the shuffle would only spill.
+    dealt = hashes.withColumn("_part", F.col("_hash") % 16).repartition("_lot", "_part")
+    repeats = dealt.groupBy(*dealt.columns).count().where("count > 1")
+    lots, is_in = broadcast_if_few(repeats.select("_lot").distinct()), lot == F.col("_lot")
+    return rows.join(lots, is_in, "left_anti"), rows.join(lots, is_in, "left_semi")
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows that match no row of `keys` in its columns, if it has few enough to broadcast.
 

@@ -16,6 +16,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A payload may be hundreds of kilobytes, so the default of 4096 rows could fill a task's heap.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A task writes to so many days at once, and sorts its rows by day only if it has more.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # A repeated key is valid JSON, and its last value counts. Spark would call it malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

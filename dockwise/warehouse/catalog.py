@@ -105,7 +105,7 @@ class Warehouse:
 
         The rows are not checked. History from anywhere else goes through `import_history`.
         """
-        copies = (partial(self[SPECS[name]].insert_new, rows) for name, rows in stored.items())
+        copies = (partial(self[SPECS[name]].insert_bulk, rows) for name, rows in stored.items())
         concurrently(self.spark, *copies)
 
     def inventory(self) -> DataFrame:

@@ -1,6 +1,9 @@
 """The few file operations that the warehouse needs, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,16 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, prefix: str) -> Iterator[Self]:
+        """Give a folder with a new, random name, and remove just that one when the block ends."""
+        folder = cls(spark, f"{prefix}-{uuid.uuid4().hex}")
+        try:
+            yield folder
+        finally:
+            folder._system.delete(folder._to_path(folder.path), True)
+
     def _resolve(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 

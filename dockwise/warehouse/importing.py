@@ -1,19 +1,21 @@
 """Bringing in history from elsewhere, with the warehouse's constraints enforced on the way."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise import schemas
 from dockwise.functions.columns import any_null
-from dockwise.operators.dedup import keep_first
-from dockwise.operators.narrowing import broadcast_if_few, split_repeated
-from dockwise.runtime import cached, concurrently, cut_lineage
-from dockwise.warehouse.catalog import SPECS, STATION_STATUS, STATIONS, Warehouse
+from dockwise.operators.narrowing import broadcast_if_few, split_repeated, split_suspects
+from dockwise.runtime import concurrently
+from dockwise.warehouse.catalog import SPECS, STATION_STATUS, STATIONS, WEATHER_HOURS, Warehouse
 from dockwise.warehouse.quarantine import Quarantine
+from dockwise.warehouse.staging import staged
+from dockwise.warehouse.table import TableSpec
 
 # An optional column of a batch. Of the rows with one key, that with the least value is the first.
 ORDER = "import_order"
@@ -55,19 +57,22 @@ def _import(
 ) -> ImportReport:
     spec, columns = SPECS[name], schemas.BY_NAME[name]
     reason = F.when(any_null(column for column in columns if column not in spec.nullable), "null")
-    order = F.struct(*(column for column in (ORDER, *columns) if column in batch.columns))
-    with cached(batch):
-        rows = batch
+    order = [column for column in (ORDER, *columns) if column in batch.columns]
+    with ExitStack() as held:
+        rows = batch = held.enter_context(staged(batch))
         if spec is STATION_STATUS and not keep_orphans:
             rows = batch.join(_unknown_stations(warehouse, batch), "station_id", "left")
             reason = reason.when(F.col("is_unknown"), "orphan")
         judged = rows.select(*batch.columns, reason.alias("reason"))
 
-        single, contested = split_repeated(judged.where("reason IS NULL"), spec.key)
-        contested = cut_lineage(contested)
-        winners = keep_first(contested, spec.key, order)
+        sound = judged.where("reason IS NULL")
+        if spec.dated_by:
+            single, contested = split_suspects(sound, spec.key, _delivery(spec))
+        else:
+            single, contested = split_repeated(sound, spec.key)
+        winners = held.enter_context(staged(_firsts(contested, spec.key, order)))
         losers = contested.exceptAll(winners).withColumn("reason", F.lit("repeated"))
-        refused = cut_lineage(judged.where("reason IS NOT NULL").union(losers))
+        refused = held.enter_context(staged(judged.where("reason IS NOT NULL").union(losers)))
         counts = dict(refused.groupBy("reason").count().collect())
         if counts:
             quarantine.take(name, refused)
@@ -76,6 +81,18 @@ def _import(
         return ImportReport(name, batch.count(), *refusals)
 
 
+def _delivery(spec: TableSpec) -> Column:
+    """What rows that arrive together share: a forecast's city and day, or a poll's time."""
+    return F.xxhash64("city", spec.day()) if spec is WEATHER_HOURS else F.xxhash64(spec.dated_by)
+
+
+def _firsts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `keep_first`, which would shuffle all of the `order` once more for every column."""
+    others = [name for name in dict.fromkeys((*order, *rows.columns)) if name not in key]
+    first = F.min_by(F.struct(*others), F.struct(*(name for name in order if name not in key)))
+    return rows.groupBy(*key).agg(first.alias("row")).select(*key, "row.*").select(*rows.columns)
+
+
 def _unknown_stations(warehouse: Warehouse, readings: DataFrame) -> DataFrame:
     ids = readings.select("station_id").distinct()
     unknown = ids.join(warehouse[STATIONS].read(), "station_id", "left_anti")

@@ -30,6 +30,7 @@ from dockwise.warehouse.files import Folder
 # The one partition of a table that is not split by date.
 _UNDATED = "all"
 _BUCKETS = 16
+_CODEC = "spark.sql.parquet.compression.codec"
 _VERSION_FILE = "_versions/{:010d}.json"
 
 Days = Collection[str]
@@ -162,6 +163,14 @@ class Table:
         change.publish()
         return self._scan(change.written)
 
+    def insert_bulk(self, batch: DataFrame) -> None:
+        """Like `insert_new`, for a whole history. Each task writes its own rows, a file per day."""
+        if not self.spec.dated_by:
+            self.prepare_insert(batch).publish()
+            return
+        current = self._current()
+        self._addition(current, self._unseen(current, batch), gather=False).publish()
+
     def upsert(
         self, batch: DataFrame, version: str | None = None, days: Days | None = None
     ) -> None:
@@ -176,10 +185,16 @@ class Table:
             batch = merge.unseen(self._scan(stored), batch, self.spec.key)
         return self._addition(current, batch, unread=current.folders.keys() - stored.keys())
 
-    def prepare_append(self, new_rows: Callable[[DataFrame], DataFrame], days: Days) -> Change:
-        """Like `prepare_insert`, for a caller that picks the new rows itself, given those days."""
+    def prepare_append(
+        self, new_rows: Callable[[DataFrame], DataFrame], days: Days, gather: bool = True
+    ) -> Change:
+        """Like `prepare_insert`, for a caller that picks the new rows itself, given those days.
+
+        Without `gather`, each task writes its own rows: more files, but no shuffle by day.
+        """
         current = self._current()
-        return self._addition(current, new_rows(self._scan(_only(current.folders, days))))
+        rows = new_rows(self._scan(_only(current.folders, days)))
+        return self._addition(current, rows, gather=gather)
 
     def prepare_upsert(
         self, batch: DataFrame, version: str | None = None, days: Days | None = None
@@ -228,14 +243,36 @@ class Table:
         if not self._folder.create(_VERSION_FILE.format(base.number + 1), content.encode()):
             raise ConcurrentWriteError(f"Another job changed {self.spec.name}; run this one again.")
 
-    def _addition(self, base: _Version, frame: DataFrame, unread: Days = ()) -> Change:
-        written = self._write(frame, unread)
+    def _unseen(self, current: _Version, batch: DataFrame) -> DataFrame:
+        """Return the rows whose key is not stored. Only days that are stored in part are joined."""
+        if not current.folders:
+            return batch
+        day, key = self.spec.day().cast("string"), self.spec.key
+
+        def digests(rows: DataFrame) -> dict[str, list[int]]:
+            per_day = rows.groupBy(self.spec.day().alias("day")).agg(merge.key_digest(key))
+            return dict(per_day.withColumn("day", F.col("day").cast("string")).collect())
+
+        offered = digests(batch)
+        stored = digests(self._scan(_only(current.folders, offered)))
+        new_days = batch.where(day.isNull() | ~day.isin(list(stored)))
+        if differing := [name for name, digest in stored.items() if digest != offered[name]]:
+            rivals = self._scan(_only(current.folders, differing))
+            return new_days.unionByName(merge.unseen(rivals, batch.where(day.isin(differing)), key))
+        return new_days
+
+    def _addition(
+        self, base: _Version, frame: DataFrame, unread: Days = (), gather: bool = True
+    ) -> Change:
+        written = self._write(frame, unread, gather=gather)
         grown = {day: base.folders.get(day, []) + added for day, added in written.items()}
         return Change(written, partial(self._publish, base, base.folders | grown))
 
-    def _replacement(self, base: _Version, frame: DataFrame, days: Days) -> Change:
+    def _replacement(
+        self, base: _Version, frame: DataFrame, days: Days, gather: bool = True
+    ) -> Change:
         kept = {day: folders for day, folders in base.folders.items() if day not in days}
-        written = self._write(frame, unread=kept)
+        written = self._write(frame, unread=kept, gather=gather)
         return Change(written, partial(self._publish, base, kept | written))
 
     def _touched(self, current: _Version, batch: DataFrame, days: Days | None) -> _FoldersByDay:
@@ -271,12 +308,12 @@ class Table:
         return frame.to(self.spec.struct_type).withColumns(required)
 
     def _write(
-        self, frame: DataFrame, unread: Days = (), order: tuple[str, ...] = ()
+        self, frame: DataFrame, unread: Days = (), order: tuple[str, ...] = (), gather: bool = True
     ) -> _FoldersByDay:
         """Write new folders. No row may fall on a stored day that the change has left unread."""
         given = [name for name in self.spec.schema if name in frame.columns]
         rows = frame.select(*given, self.spec.day().alias("day"))
-        if self.spec.is_split:
+        if gather and self.spec.is_split:
             # Unlike a repartition by day, this splits a day that is too large for one task.
             rows = rows.hint("rebalance", "day")
         if self.spec.derive and self.spec.schema.keys() - {*given, *self.spec.nullable}:
@@ -285,8 +322,9 @@ class Table:
         if order := self.spec.order or order:
             rows = rows.sortWithinPartitions("day", *order)
         write = f"data/write={uuid.uuid4().hex}"
+        writer = rows.write.option("compression", self.spark.conf.get(_CODEC, None) or "zstd")
         try:
-            rows.write.partitionBy("day").parquet(f"{self._folder.path}/{write}")
+            writer.partitionBy("day").parquet(f"{self._folder.path}/{write}")
         except SparkRuntimeException as error:
             if error.getCondition() != "USER_RAISED_EXCEPTION":
                 raise

@@ -46,3 +46,17 @@ def test_a_reading_gets_the_rain_of_its_own_city_and_hour(table):
     rains = with_context(readings, table("stations", [station("a")]), weather)
     found = values(rains, "station_id", "snapshot_at", "rain")
     assert [rain for *_, rain in found] == [1.5, 0, 2, 0, 0, 0]
+
+
+def test_an_import_finds_repeats_by_hashes_and_caches_nothing(table, warehouse, plans_of):
+    readings = [reading("a", at(hours=hour)) for hour in range(30)] + [reading("a", bikes=9)]
+    warehouse.copy_in(stations=table("stations", [station("a")]))
+    batches = {"station_status": table("station_status", readings)}
+
+    def job():
+        assert import_history(warehouse, batches) == [ImportReport("station_status", 31, 0, 0, 1)]
+        return warehouse[STATION_STATUS].read()
+
+    stored, plans = plans_of(job)
+    assert values(stored, "available_bikes") == [4] * 30
+    assert "_lot, _part" in shuffle_keys(plans) and "InMemoryRelation" not in "".join(plans)
