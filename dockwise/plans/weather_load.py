@@ -80,7 +80,8 @@ class WeatherLoad:
     def _upsert(self, days: list[str]) -> Change:
         winners = keep_last(self._hours, HOUR_KEY, F.struct("landing_id", "position"))
         scored = with_indicators(winners, self._rule)
-        return self._warehouse[WEATHER_HOURS].prepare_upsert(scored, "landing_id", days)
+        table = self._warehouse[WEATHER_HOURS]
+        return table.prepare_revision(scored, self._hours, "landing_id", days)
 
     def city_days(self) -> DataFrame:
         """Return each `city` and `forecast_date` that an accepted document covers."""

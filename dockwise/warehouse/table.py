@@ -14,6 +14,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import accumulate
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from dockwise.errors import ConcurrentWriteError, NotLoadedError, QualityError
 from dockwise.functions import clock
 from dockwise.functions.columns import ColumnOrName
 from dockwise.operators import merge
+from dockwise.operators.narrowing import MAX_BROADCAST_KEYS
+from dockwise.runtime import cut_lineage, file_bytes
 from dockwise.schemas import Schema, ddl
 from dockwise.warehouse.files import Folder
 
@@ -33,6 +36,9 @@ _BUCKETS = 16
 _CODEC = "spark.sql.parquet.compression.codec"
 _VERSION_FILE = "_versions/{:010d}.json"
 
+# Below this size, stored rows are shuffled sooner than those that a batch can change are found.
+_SMALL_BYTES = 2 << 20
+
 Days = Collection[str]
 _FoldersByDay = dict[str, list[str]]
 
@@ -206,6 +212,23 @@ class Table:
         merged = merge.upsert(self._scan(stored), incoming, self.spec.key, version)
         return self._replacement(current, merged, stored)
 
+    def prepare_revision(
+        self, batch: DataFrame, keys: DataFrame, version: str, days: Days
+    ) -> Change:
+        """Like `prepare_upsert`, for a dated batch that may change only a few rows of many days.
+
+        `keys` holds the batch's keys, however often. Stored rows out of their reach are copied by
+        the task that reads them, without a shuffle.
+        """
+        current = self._current()
+        touched = _only(current.folders, days)
+        stored = self._scan(touched)
+        if file_bytes(stored) < _SMALL_BYTES:
+            return self.prepare_upsert(batch, version, days)
+        spared, reached = self._split_by_reach(stored, keys)
+        merged = merge.upsert(reached, batch.to(self.spec.struct_type), self.spec.key, version)
+        return self._replacement(current, spared.unionByName(merged), touched, gather=False)
+
     def compact(self) -> list[str]:
         """Rewrite the days that appends have spread over several folders, and return them.
 
@@ -275,6 +298,23 @@ class Table:
         written = self._write(frame, unread=kept, gather=gather)
         return Change(written, partial(self._publish, base, kept | written))
 
+    def _split_by_reach(self, stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return stored rows that surely have none of the keys, and the others.
+
+        The keys' series are broadcast for as many days as fit, those with the fewest first. On the
+        remaining days, every row counts as reached.
+        """
+        day = self.spec.day()
+        series = F.xxhash64(day, *(name for name in self.spec.key if name != self.spec.dated_by))
+        marks = cut_lineage(keys.select(day.alias("day"), series.alias("_mark")).distinct())
+        sizes = sorted((size, date) for date, size in marks.groupBy("day").count().collect())
+        totals = accumulate(size for size, _ in sizes)
+        light = [date for (_, date), total in zip(sizes, totals) if total <= MAX_BROADCAST_KEYS]
+        few = F.broadcast(marks.where(F.col("day").isin(light)).select("_mark").distinct())
+        marked = stored.join(few, series == F.col("_mark"), "left")
+        is_spared = day.isin(light).eqNullSafe(True) & F.isnull("_mark")
+        return marked.where(is_spared).drop("_mark"), marked.where(~is_spared).drop("_mark")
+
     def _touched(self, current: _Version, batch: DataFrame, days: Days | None) -> _FoldersByDay:
         if not current.folders:
             return {}

@@ -60,3 +60,24 @@ def test_an_import_finds_repeats_by_hashes_and_caches_nothing(table, warehouse,
     stored, plans = plans_of(job)
     assert values(stored, "available_bikes") == [4] * 30
     assert "_lot, _part" in shuffle_keys(plans) and "InMemoryRelation" not in "".join(plans)
+
+
+@pytest.mark.parametrize("max_keys", [0, 1, 100])
+def test_a_late_forecast_spares_other_cities_a_shuffle(
+    table, warehouse, plans_of, monkeypatch, max_keys
+):
+    monkeypatch.setattr("dockwise.warehouse.table._SMALL_BYTES", 0)
+    monkeypatch.setattr("dockwise.warehouse.table.MAX_BROADCAST_KEYS", max_keys)
+    times = ["2025-10-06T08:00", "2025-10-06T09:00", "2025-10-07T08:00"]
+    stored = [weather_hour(time, city=city) for city in ("Aville", "Beeton") for time in times]
+    warehouse.copy_in(weather_hours=table("weather_hours", stored))
+    late = forecast(1, payload=builders.hourly([*times[1:], "2025-10-08T08:00"], 2.0))
+
+    def job():
+        load_weather(warehouse, table("weather_feeds", [late]), table("cities", [builders.city()]))
+        return warehouse[WEATHER_HOURS].read()
+
+    hours, plans = plans_of(job)
+    found = values(hours, "city", "observed_at", "precipitation_mm")
+    assert [rain for *_, rain in found] == [0, 2, 2, 2, 0, 0, 0]
+    assert "day" not in shuffle_keys(plans)
