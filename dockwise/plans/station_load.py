@@ -7,6 +7,7 @@ never visible before its document and its station. To recover from any failure,
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property, partial
@@ -20,12 +21,13 @@ from dockwise.config import DEFAULT_LIMITS, GateLimits
 from dockwise.errors import EmptyInputError
 from dockwise.functions import clock
 from dockwise.functions.columns import or_zero
+from dockwise.operators import merge
 from dockwise.operators.dedup import keep_first, keep_last
-from dockwise.operators.narrowing import broadcast_if_few
+from dockwise.operators.narrowing import broadcast_if_few, narrowed_to
 from dockwise.plans.reports import Report
 from dockwise.quality.acceptance import judge_polls
 from dockwise.quality.gates import SUMMARY_COLUMNS
-from dockwise.runtime import concurrently, spread
+from dockwise.runtime import concurrently, file_bytes, spread
 from dockwise.warehouse.catalog import (
     PAYLOAD_ARCHIVE,
     RUN_AUDIT,
@@ -34,6 +36,7 @@ from dockwise.warehouse.catalog import (
     Warehouse,
 )
 from dockwise.warehouse.quarantine import Quarantine
+from dockwise.warehouse.staging import staged
 from dockwise.warehouse.table import Change, TableSpec, iso_days
 
 logger = logging.getLogger(__name__)
@@ -41,6 +44,9 @@ logger = logging.getLogger(__name__)
 # The fields of the audit table's `details`.
 AUDIT_DETAILS = "stations int, empty_stations int, full_stations int, avg_occupancy_pct double"
 
+# From this staged size on, each task has enough rows for files of its own.
+_BULK_BYTES = 32 << 20
+
 
 @dataclass
 class StationReport(Report):
@@ -85,19 +91,31 @@ class StationLoad:
         self._run_time = run_time
         judged = judge_polls(spread(documents), limits)
         self._judged = judged.withColumn("digest", F.xxhash64("payload"))
-        self._accepted = self._judged.where("reason IS NULL")
-        self._readings = self._accepted.select(
-            *(name for name in self._envelope if name != "payload"),
-            F.col("extracted_at").alias("snapshot_at"),
-            F.inline("readings"),
-        )
+        self._held = ExitStack()
 
     def __enter__(self) -> Self:
-        self._judged.persist()
+        self._held.callback(setattr, self, "_judged", self._judged)
+        self._judged = self._held.enter_context(staged(self._judged))
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._judged.unpersist()
+        self._held.close()
+
+    @property
+    def _accepted(self) -> DataFrame:
+        return self._judged.where("reason IS NULL")
+
+    @property
+    def _readings(self) -> DataFrame:
+        return self._accepted.select(
+            *(name for name in self._envelope if name != "payload"),
+            F.col("extracted_at").alias("snapshot_at"),
+            F.inline("readings"),
+        )
+
+    @property
+    def _is_small(self) -> bool:
+        return file_bytes(self._judged) < _BULK_BYTES
 
     def run(self, strict: bool = False, allow_empty: bool = False) -> StationReport:
         """Gate the polls, then change the archive, the dimension, the history and the audit."""
@@ -158,7 +176,7 @@ class StationLoad:
             firsts = keep_first(marked.where("NOT stored"), key, self._order)
             return marked.where("stored IS NULL").union(firsts)
 
-        return self._warehouse[PAYLOAD_ARCHIVE].prepare_append(new_documents, days)
+        return self._warehouse[PAYLOAD_ARCHIVE].prepare_append(new_documents, days, self._is_small)
 
     def _upsert_stations(self) -> Change:
         """Give each listed station the attributes of its last document, and the run time."""
@@ -167,9 +185,18 @@ class StationLoad:
         return self._warehouse[STATIONS].prepare_upsert(stamped, version="landing_id")
 
     def _append_history(self, days: list[str]) -> Change:
-        """Append the readings that are new, however old. The first one offered stays."""
-        first = keep_first(self._readings, STATION_STATUS.key, self._order)
-        return self._warehouse[STATION_STATUS].prepare_insert(first, days)
+        """Append the readings that are new, however old. The first one offered stays.
+
+        Only the stored readings at these polls' own times can clash, so no others are shuffled.
+        """
+        key = STATION_STATUS.key
+        times = self._accepted.selectExpr("timestamp(extracted_at) AS snapshot_at")
+        first = keep_first(self._readings, key, self._order)
+
+        def new_readings(stored: DataFrame) -> DataFrame:
+            return merge.unseen(narrowed_to(stored, times), first, key)
+
+        return self._warehouse[STATION_STATUS].prepare_append(new_readings, days, self._is_small)
 
     def _audit(self, judged: DataFrame) -> Change:
         """Record each document's outcome once."""

@@ -81,3 +81,21 @@ def test_a_late_forecast_spares_other_cities_a_shuffle(
     found = values(hours, "city", "observed_at", "precipitation_mm")
     assert [rain for *_, rain in found] == [0, 2, 2, 2, 0, 0, 0]
     assert "day" not in shuffle_keys(plans)
+
+
+def test_a_large_load_meets_only_its_own_times_and_is_written_in_place(
+    table, warehouse, plans_of, monkeypatch
+):
+    monkeypatch.setattr("dockwise.plans.station_load._BULK_BYTES", 0)
+    stored = [reading("a", bikes=7), reading("b", at(hours=1), bikes=8)]
+    warehouse.copy_in(station_status=table("station_status", stored))
+
+    def job():
+        with StationLoad(warehouse, table("station_feeds", [poll(1)]), limits=LIMITS) as load:
+            load.write(PAYLOAD_ARCHIVE, STATION_STATUS)
+        return warehouse[STATION_STATUS].read()
+
+    history, plans = plans_of(job)
+    assert values(history, "station_id", "available_bikes") == [("a", 7), ("b", 4), ("b", 8)]
+    assert "day" not in shuffle_keys(plans)
+    assert re.search(r"BroadcastHashJoin \[xxhash64\(snapshot_at.*LeftSemi", "".join(plans))
