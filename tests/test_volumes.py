@@ -99,3 +99,8 @@ def test_a_large_load_meets_only_its_own_times_and_is_written_in_place(
     assert values(history, "station_id", "available_bikes") == [("a", 7), ("b", 4), ("b", 8)]
     assert "day" not in shuffle_keys(plans)
     assert re.search(r"BroadcastHashJoin \[xxhash64\(snapshot_at.*LeftSemi", "".join(plans))
+
+
+def test_the_bikes_forecast_pairs_readings_where_they_were_dealt(spark, awkward_dir, plans_of):
+    profiling = plans_of(QUERIES["station_bikes_forecast"], spark, awkward_dir)[1][:-1]
+    assert {key for key in shuffle_keys(profiling) if "station_id" in key} == {"station_id"}
