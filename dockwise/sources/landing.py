@@ -14,6 +14,9 @@ _DAMAGED_LINE = "_damaged_line"
 # A payload is one JSON string, which the reader would otherwise limit to 20 million characters.
 _ANY_LENGTH = 2**31 - 1
 
+# A compressed file is read by a single task, so it must not grow with the delivery.
+_DOCUMENTS_PER_FILE = 5000
+
 
 def read_landing(spark: SparkSession, folder: str, envelope: Schema) -> DataFrame:
     """Read every landed document. A damaged line becomes the payload of an empty envelope."""
@@ -31,8 +34,9 @@ def watch_landing(
 
 
 def land(documents: DataFrame, folder: str) -> None:
-    """Add documents that are held in a table to a landing folder, as for a backfill."""
-    documents.write.json(folder, mode="append", timestampFormat=JSON_TIME_FORMAT)
+    """Add documents that are held in a table to a landing folder, gzipped, as for a backfill."""
+    writer = documents.write.option("maxRecordsPerFile", _DOCUMENTS_PER_FILE)
+    writer.json(folder, mode="append", compression="gzip", timestampFormat=JSON_TIME_FORMAT)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, folder: str, envelope: Schema) -> DataFrame:

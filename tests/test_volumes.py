@@ -104,3 +104,11 @@ def test_a_large_load_meets_only_its_own_times_and_is_written_in_place(
 def test_the_bikes_forecast_pairs_readings_where_they_were_dealt(spark, awkward_dir, plans_of):
     profiling = plans_of(QUERIES["station_bikes_forecast"], spark, awkward_dir)[1][:-1]
     assert {key for key in shuffle_keys(profiling) if "station_id" in key} == {"station_id"}
+
+
+def test_documents_land_compressed_in_files_of_bounded_size(spark, tmp_path):
+    documents = spark.range(5001, numPartitions=1).withColumn("payload", F.lit("{}" * 500))
+    land(documents, str(tmp_path))
+    files = list(tmp_path.glob("part-*"))
+    assert sum(file.stat().st_size for file in files) < 500_000
+    assert sorted(gzip.decompress(file.read_bytes()).count(b"\n") for file in files) == [1, 5000]
