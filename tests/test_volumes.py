@@ -112,3 +112,8 @@ def test_documents_land_compressed_in_files_of_bounded_size(spark, tmp_path):
     files = list(tmp_path.glob("part-*"))
     assert sum(file.stat().st_size for file in files) < 500_000
     assert sorted(gzip.decompress(file.read_bytes()).count(b"\n") for file in files) == [1, 5000]
+
+
+def test_the_risk_model_pairs_readings_where_they_were_dealt(spark, awkward_dir, plans_of):
+    profiling = plans_of(QUERIES["empty_risk_model"], spark, awkward_dir)[1][:-1]
+    assert {key for key in shuffle_keys(profiling) if "station_id" in key} == {"station_id"}
