@@ -10,6 +10,7 @@ from dockwise.functions import clock, demand
 from dockwise.functions.availability import no_bikes, no_docks
 from dockwise.operators.dedup import keep_last
 from dockwise.operators.groups import join_totals, with_totals
+from dockwise.operators.narrowing import narrowed_to
 from dockwise.operators.sequences import with_earlier
 from dockwise.runtime import cut_lineage
 from dockwise.transforms.weather import HOUR_KEY
@@ -28,9 +29,27 @@ def with_weather(
     rule: DemandRule = DEFAULT_RULE,
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Return the readings of known stations with their hour's weather, null where it is missing."""
-    hours = staged_weather(weather, rule)
-    joined = in_city_hours(readings, stations, zone).join(hours, list(HOUR_KEY), "left")
+    """Return the readings of known stations with their hour's weather, null where it is missing.
+
+    Both lookups are hashed, so the readings are never sorted. The weather is joined by whole days:
+    a city's readings of one day then travel together, and compress far better than by the hour.
+    """
+    hours = staged_weather(narrowed_to(weather, stations.select("city")), rule)
+    days = (
+        hours.where("observed_at IS NOT NULL")
+        .groupBy(*HOUR_KEY)
+        .agg(F.collect_list(F.struct(*hours.drop(*HOUR_KEY).columns)).alias("rows"))
+        .groupBy("city", F.to_date("observed_at").alias("_date"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("observed_at", "rows"))).alias("_hours"))
+    )
+    joined = (
+        readings.join(stations.select("station_id", "city").hint("shuffle_hash"), "station_id")
+        .withColumn("_date", clock.local_date("snapshot_at", zone))
+        .join(days.hint("shuffle_hash"), ["city", "_date"], "left")
+        .withColumn("observed_at", clock.local_hour("snapshot_at", zone))
+        .withColumn("_hours", F.try_element_at("_hours", "observed_at"))
+        .select("*", F.inline_outer("_hours"))
+    )
     return joined.select(
         "station_id",
         "snapshot_at",

@@ -117,3 +117,12 @@ def test_documents_land_compressed_in_files_of_bounded_size(spark, tmp_path):
 def test_the_risk_model_pairs_readings_where_they_were_dealt(spark, awkward_dir, plans_of):
     profiling = plans_of(QUERIES["empty_risk_model"], spark, awkward_dir)[1][:-1]
     assert {key for key in shuffle_keys(profiling) if "station_id" in key} == {"station_id"}
+
+
+def test_weather_is_attached_by_whole_days_without_a_sort(table):
+    readings = table("station_status", [reading("a", at(hours=hour)) for hour in (6, 7, 22, 99)])
+    weather = table("weather_hours", [weather_hour(rain=1.0), weather_hour("2025-10-07T00:00")])
+    joined = with_weather(readings, table("stations", [station("a")]), weather)
+    found = values(joined, "snapshot_at", "is_rainy")
+    assert [is_rainy for _, is_rainy in found] == [True, None, False, None]
+    assert "Sort" not in plan_of(joined) and "city, _date" in shuffle_keys([plan_of(joined)])
