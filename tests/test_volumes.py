@@ -126,3 +126,8 @@ def test_weather_is_attached_by_whole_days_without_a_sort(table):
     found = values(joined, "snapshot_at", "is_rainy")
     assert [is_rainy for _, is_rainy in found] == [True, None, False, None]
     assert "Sort" not in plan_of(joined) and "city, _date" in shuffle_keys([plan_of(joined)])
+
+
+def test_records_and_their_evidence_are_not_cached(spark, awkward_dir, plans_of):
+    plans = plans_of(QUERIES["records_ingest"], spark, awkward_dir)[1]
+    assert "InMemoryRelation" not in "".join(plans)
