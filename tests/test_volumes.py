@@ -131,3 +131,15 @@ def test_weather_is_attached_by_whole_days_without_a_sort(table):
 def test_records_and_their_evidence_are_not_cached(spark, awkward_dir, plans_of):
     plans = plans_of(QUERIES["records_ingest"], spark, awkward_dir)[1]
     assert "InMemoryRelation" not in "".join(plans)
+
+
+def test_history_is_copied_without_a_shuffle(table, warehouse, plans_of):
+    history = table("station_status", [reading("a", at(days=day)) for day in range(40)])
+
+    def job():
+        warehouse.copy_in(station_status=history)
+        return warehouse[STATION_STATUS].read()
+
+    stored, plans = plans_of(job)
+    assert stored.count() == len(warehouse[STATION_STATUS].days()) == 40
+    assert shuffle_keys(plans) == []
