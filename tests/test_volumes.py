@@ -143,3 +143,14 @@ def test_history_is_copied_without_a_shuffle(table, warehouse, plans_of):
     stored, plans = plans_of(job)
     assert stored.count() == len(warehouse[STATION_STATUS].days()) == 40
     assert shuffle_keys(plans) == []
+
+
+def test_a_second_copy_joins_only_days_whose_keys_differ(table, warehouse, plans_of):
+    def copy(*readings: dict):
+        warehouse.copy_in(station_status=table("station_status", readings))
+        return warehouse[STATION_STATUS].read()
+
+    copy(reading("a"), reading("b", at(days=1)))
+    assert "Join" not in "".join(plans_of(copy, reading("a", bikes=9), reading("c", at(days=2)))[1])
+    stored = copy(reading("a", bikes=9), reading("d"), reading("e", at(days=1)))
+    assert values(stored, "station_id", "available_bikes") == [(name, 4) for name in "abcde"]
