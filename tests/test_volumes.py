@@ -154,3 +154,40 @@ def test_a_second_copy_joins_only_days_whose_keys_differ(table, warehouse, plans
     assert "Join" not in "".join(plans_of(copy, reading("a", bikes=9), reading("c", at(days=2)))[1])
     stored = copy(reading("a", bikes=9), reading("d"), reading("e", at(days=1)))
     assert values(stored, "station_id", "available_bikes") == [(name, 4) for name in "abcde"]
+
+
+def test_a_resumed_load_caches_no_payloads(spark, awkward_dir, plans_of):
+    plans = plans_of(QUERIES["etl_resume"], spark, awkward_dir)[1]
+    assert "InMemoryRelation" not in "".join(plans)
+
+
+def test_feed_health_parses_the_polls_in_one_step(spark, awkward_dir, plans_of):
+    plans = plans_of(QUERIES["feed_health"], spark, awkward_dir)[1]
+    assert sum("parseJson" in plan for plan in plans) == 1
+
+
+def test_refreshing_the_latest_status_caches_no_payloads(spark, awkward_dir, plans_of):
+    plans = plans_of(QUERIES["latest_status_refresh"], spark, awkward_dir)[1]
+    assert not re.search(r"InMemoryRelation \[[^\]]*payload", "".join(plans))
+
+
+def test_a_load_removes_its_own_staged_batch_and_keeps_the_archive(spark, table, warehouse):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("batch-*"))
+    with StationLoad(warehouse, table("station_feeds", [poll(2)]), limits=LIMITS):
+        [held] = set(shared.glob("batch-*")) - before
+        load_stations(warehouse, table("station_feeds", [poll(1)]), limits=LIMITS)
+        assert set(shared.glob("batch-*")) - before == {held}
+    assert not held.exists()
+    assert values(warehouse[PAYLOAD_ARCHIVE].read(), "payload") == [poll(1)["payload"]]
+
+
+def test_the_audit_never_reads_a_payload_back(spark, awkward_dir, plans_of):
+    _, *after_parsing = plans_of(QUERIES["run_audit"], spark, awkward_dir)[1]
+    assert "payload#" not in "".join(after_parsing)
+
+
+def test_the_dimension_is_merged_without_reading_a_payload_back(spark, awkward_dir, plans_of):
+    plans = plans_of(QUERIES["station_dimension_load"], spark, awkward_dir)[1]
+    [merging] = [plan for plan in plans if "FullOuter" in plan]
+    assert "payload#" not in merging
