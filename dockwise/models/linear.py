@@ -8,6 +8,7 @@ import json
 import logging
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -90,6 +91,18 @@ def with_profile(rows: DataFrame, profile: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(profile, list(keys), "left").withColumns(figures)
 
 
+def with_profile_in_place(rows: DataFrame, profile: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `with_profile`, for a few profile rows per first key. Rows dealt by it stay put."""
+    first, *others = keys
+    theirs = {name: f"_{name}" for name in keys}
+    # Spark would deal the rows anew by all equated keys, so the others are matched as ranges.
+    ranges = (F.col(name).between(F.col(theirs[name]), F.col(theirs[name])) for name in others)
+    matches = [F.col(first) == F.col(theirs[first]), *ranges]
+    figures = {name: or_zero(name) for name in profile.columns if name not in keys}
+    joined = rows.join(profile.withColumnsRenamed(theirs).hint("merge"), matches, "left")
+    return joined.drop(*theirs.values()).withColumns(figures)
+
+
 def with_profile_of_others(
     rows: DataFrame, keys: Sequence[str], values: Features, profile: DataFrame | None = None
 ) -> DataFrame:
@@ -116,9 +129,15 @@ def with_others_in_place(rows: DataFrame, keys: Sequence[str], values: Features)
     return rows.dropna(subset=list(keys)).withColumns(others)
 
 
-def fit_least_squares(rows: DataFrame, features: Features, label: Column) -> Formula:
-    """Fit a number in one pass over the rows. If it never varies, the formula is that number."""
-    with cached(_examples(rows, features, label)) as examples:
+def fit_least_squares(
+    rows: DataFrame, features: Features, label: Column, cache: bool = True
+) -> Formula:
+    """Fit a number. If it never varies, the formula is that number.
+
+    With `cache` the rows are read once, at the price of an uncompressed copy of their features.
+    """
+    examples = _examples(rows, features, label)
+    with cached(examples) if cache else nullcontext():
         size, total, varies = _label_summary(examples)
         if not varies:
             return Formula(total / size if size else 0.0, {})

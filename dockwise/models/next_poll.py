@@ -25,6 +25,7 @@ from dockwise.models.linear import (
     profile_of,
     with_others_in_place,
     with_profile,
+    with_profile_in_place,
 )
 from dockwise.operators.narrowing import narrowed_to
 from dockwise.operators.sequences import with_next
@@ -103,14 +104,14 @@ def split_at(readings: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
 def train_bikes(pairs: DataFrame) -> Model:
     """Learn the change in bikes from poll pairs."""
     with _profiled(pairs) as (profile, examples):
-        formula = fit_least_squares(examples, _bikes_features(), _change())
+        formula = fit_least_squares(examples, _bikes_features(), _change(), cache=False)
     return Model("predicted_bikes", profile, formula)
 
 
 def predict_bikes(model: Model, readings: DataFrame) -> DataFrame:
     """Add `predicted_bikes` to readings with their context."""
     expected = at_least(F.col("available_bikes") + model.formula.of(_bikes_features()), 0)
-    known = with_profile(readings, model.profile, _SLOT)
+    known = with_profile_in_place(readings, model.profile, _SLOT)
     return known.select(*readings.columns, expected.alias("predicted_bikes"))
 
 
@@ -145,8 +146,9 @@ def _profiled(pairs: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         "square": _change() ** 2,
         "emptied": _emptied(),
     }
-    with cached(pairs.select(*_SLOT, *INPUTS, "rain", "next_bikes")) as narrow:
-        # Only a cache that has been filled tells the planner how its rows are dealt.
+    in_order = pairs.select(*_SLOT, *INPUTS, "rain", "next_bikes").sortWithinPartitions(*_SLOT)
+    with cached(in_order) as narrow:
+        # Only a cache that has been filled tells the planner how its rows are dealt and sorted.
         narrow.count()
         profile = through_parquet(profile_of(narrow, _SLOT, values))
         yield profile, with_others_in_place(narrow, _SLOT, values)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockwise.analytics.weather import with_weather
 from dockwise.config import GateLimits
+from dockwise.models.linear import with_profile_in_place
 from dockwise.models.next_poll import with_context
 from dockwise.plans.station_load import StationLoad, load_stations
 from dockwise.plans.weather_load import load_weather
@@ -28,6 +29,20 @@ def as_if_large(settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def cached_columns(spark, monkeypatch) -> set[str]:
+    """The columns of every frame that gets cached during the test."""
+    frame_type, columns = type(spark.range(0)), set()
+    persist = frame_type.persist
+
+    def recording(frame, *arguments):
+        columns.update(frame.columns)
+        return persist(frame, *arguments)
+
+    monkeypatch.setattr(frame_type, "persist", recording)
+    return columns
+
+
 def shuffle_keys(plans: list[str]) -> list[str]:
     found = re.findall(r"Exchange hashpartitioning\((.*?), \d+\), [A-Z]", "\n".join(plans))
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
@@ -191,3 +206,25 @@ def test_the_dimension_is_merged_without_reading_a_payload_back(spark, awkward_d
     plans = plans_of(QUERIES["station_dimension_load"], spark, awkward_dir)[1]
     [merging] = [plan for plan in plans if "FullOuter" in plan]
     assert "payload#" not in merging
+
+
+def test_bikes_are_scored_in_place_and_their_features_not_cached(
+    spark, awkward_dir, cached_columns
+):
+    scoring = plan_of(QUERIES["station_bikes_forecast"](spark, awkward_dir))
+    assert not [key for key in shuffle_keys([scoring]) if "weekend" in key]
+    assert "next_bikes" in cached_columns and "features" not in cached_columns
+
+
+def test_a_profile_joined_in_place_matches_on_every_key(spark):
+    keys, schema = ["station_id", "weekend", "hour"], "station_id string, weekend boolean, hour int"
+    slots = [("a", False, 8), ("a", True, 8), ("a", False, 9), (None, False, 8), ("a", None, 8)]
+    asked = [*slots, ("a", True, 9), ("b", False, 8), slots[0]]
+
+    def numbered(rows: list[tuple], name: str):
+        listed = [(*row, number) for number, row in enumerate(rows, 1)]
+        return spark.createDataFrame(listed, f"{schema}, {name} int")
+
+    joined = with_profile_in_place(numbered(asked, "position"), numbered(slots, "samples"), keys)
+    assert joined.columns == [*keys, "position", "samples"]
+    assert values(joined, "position", "samples") == [*enumerate([1, 2, 3, 0, 0, 0, 0, 1], 1)]
