@@ -146,15 +146,19 @@ def fit_least_squares(
 
 
 def fit_log_odds(rows: DataFrame, features: Features, label: Column) -> Formula:
-    """Fit the log-odds of a condition. If it never varies, the formula is its smoothed rate."""
-    with cached(_examples(rows, features, label)) as examples:
-        size, total, varies = _label_summary(examples)
-        if not varies:
-            return Formula(math.log((total + 1) / (size - total + 1)), {})
-        estimator = LogisticRegression(regParam=_RIDGE, maxIter=MAX_ITERATIONS, tol=1e-5)
-        fitted = _fit(estimator, examples)
-        warn_if_cut_short(fitted, fitted.summary.totalIterations)
-        return _formula(fitted, features)
+    """Fit the log-odds of a condition. If it never varies, the formula is its smoothed rate.
+
+    MLlib iterates over its own copy of the features, so they are not cached here as well. The rows
+    are read a few times before that, and should be cheap to read again.
+    """
+    examples = _examples(rows, features, label)
+    size, total, varies = _label_summary(examples)
+    if not varies:
+        return Formula(math.log((total + 1) / (size - total + 1)), {})
+    estimator = LogisticRegression(regParam=_RIDGE, maxIter=MAX_ITERATIONS, tol=1e-5)
+    fitted = _fit(estimator, examples)
+    warn_if_cut_short(fitted, fitted.summary.totalIterations)
+    return _formula(fitted, features)
 
 
 def warn_if_cut_short(fitted: Transformer, iterations: int) -> None:

@@ -24,7 +24,6 @@ from dockwise.models.linear import (
     fit_log_odds,
     profile_of,
     with_others_in_place,
-    with_profile,
     with_profile_in_place,
 )
 from dockwise.operators.narrowing import narrowed_to
@@ -125,7 +124,7 @@ def train_empty_risk(pairs: DataFrame) -> Model:
 def predict_empty_risk(model: Model, readings: DataFrame) -> DataFrame:
     """Add the `risk` of running out to those readings, with their context, that have bikes."""
     risk = 1 / (1 + F.exp(-model.formula.of(_risk_features())))
-    known = with_profile(readings.where("available_bikes > 0"), model.profile, _SLOT)
+    known = with_profile_in_place(readings.where("available_bikes > 0"), model.profile, _SLOT)
     return known.select(*readings.columns, risk.alias("risk"))
 
 

@@ -228,3 +228,11 @@ def test_a_profile_joined_in_place_matches_on_every_key(spark):
     joined = with_profile_in_place(numbered(asked, "position"), numbered(slots, "samples"), keys)
     assert joined.columns == [*keys, "position", "samples"]
     assert values(joined, "position", "samples") == [*enumerate([1, 2, 3, 0, 0, 0, 0, 1], 1)]
+
+
+def test_risks_are_scored_in_place_and_their_features_not_cached(
+    spark, awkward_dir, cached_columns
+):
+    scoring = plan_of(QUERIES["empty_risk_model"](spark, awkward_dir))
+    assert not [key for key in shuffle_keys([scoring]) if "weekend" in key]
+    assert "next_bikes" in cached_columns and "features" not in cached_columns
