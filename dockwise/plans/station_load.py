@@ -187,14 +187,19 @@ class StationLoad:
     def _append_history(self, days: list[str]) -> Change:
         """Append the readings that are new, however old. The first one offered stays.
 
-        Only the stored readings at these polls' own times can clash, so no others are shuffled.
+        An accepted poll lists no station twice, so readings can clash only at a time that it shares
+        with another poll or with stored readings. No others are shuffled by their keys.
         """
-        key = STATION_STATUS.key
+        key, readings = STATION_STATUS.key, self._readings
         times = self._accepted.selectExpr("timestamp(extracted_at) AS snapshot_at")
-        first = keep_first(self._readings, key, self._order)
 
         def new_readings(stored: DataFrame) -> DataFrame:
-            return merge.unseen(narrowed_to(stored, times), first, key)
+            rivals = narrowed_to(stored, times)
+            claims = times.union(rivals.select("snapshot_at").distinct()).groupBy("snapshot_at")
+            shared = broadcast_if_few(claims.count().where("count > 1").drop("count"))
+            first = keep_first(readings.join(shared, "snapshot_at", "left_semi"), key, self._order)
+            alone = readings.join(shared, "snapshot_at", "left_anti")
+            return alone.unionByName(merge.unseen(rivals, first, key))
 
         return self._warehouse[STATION_STATUS].prepare_append(new_readings, days, self._is_small)
 

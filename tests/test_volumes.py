@@ -11,6 +11,7 @@ from dockwise.analytics.weather import with_weather
 from dockwise.config import GateLimits
 from dockwise.models.linear import with_profile_in_place
 from dockwise.models.next_poll import with_context
+from dockwise.operators.dedup import keep_first
 from dockwise.plans.station_load import StationLoad, load_stations
 from dockwise.plans.weather_load import load_weather
 from dockwise.registry import QUERIES
@@ -236,3 +237,25 @@ def test_risks_are_scored_in_place_and_their_features_not_cached(
     scoring = plan_of(QUERIES["empty_risk_model"](spark, awkward_dir))
     assert not [key for key in shuffle_keys([scoring]) if "weekend" in key]
     assert "next_bikes" in cached_columns and "features" not in cached_columns
+
+
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_only_readings_at_shared_times_are_compared_by_key(table, warehouse, monkeypatch, max_keys):
+    compared = []
+
+    def recording(readings, *arguments):
+        compared.extend(values(readings, "landing_id"))
+        return keep_first(readings, *arguments)
+
+    monkeypatch.setattr("dockwise.plans.station_load.keep_first", recording)
+    monkeypatch.setattr("dockwise.operators.narrowing.MAX_BROADCAST_KEYS", max_keys)
+    warehouse.copy_in(station_status=table("station_status", [reading("a") | {"network": "old"}]))
+    polls = [
+        poll(number) | {"extracted_at": at(hours=hour), "network": str(number)}
+        for number, hour in [(1, 0), (3, 1), (2, 1), (4, 2), (5, 3), (5, 3)]
+    ]
+    with StationLoad(warehouse, table("station_feeds", polls), limits=LIMITS) as load:
+        load.write(STATION_STATUS)
+    found = values(warehouse[STATION_STATUS].read(), "snapshot_at", "station_id", "network")
+    assert [network for *_, network in found] == ["old", *"1224455"]
+    assert set(compared) == {1, 2, 3, 5}
