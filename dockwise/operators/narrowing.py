Read the batches of constrained_import fewer times

Symptom: constrained_import scanned its staged readings seven times, and its weather hours and payloads six times each.
Evidence: On tables ten times sf0.1 it read 137,667,424 rows in 57 Parquet scans. Winners, losers, faulty rows and the row count each took a whole pass.
Fix: One pass now takes out the faulty and the contested rows, which are settled from a checkpoint. Nulls are judged once, and the search for repeats also gives the row count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3230 -> 2543 s, shuffle 6.45 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.04 GB, longest task 75 -> 49 s, peak JVM execution memory of a task 1309 -> 1309 MB; at 6 GB of input CPU 15239 -> 12049 s, shuffle 39.50 -> 39.52 GB, spill 0.27 -> 0.27 GB, read 41.07 -> 24.90 GB, longest task 158 -> 141 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 3306 -> 2858 s, shuffle 9.40 -> 9.45 GB, spill 0.37 -> 0.37 GB, read 7.14 -> 4.49 GB, longest task 60 -> 56 s, peak JVM execution memory of a task 1415 -> 1309 MB.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockwise.functions.columns import or_zero
 from dockwise.runtime import cut_lineage
 
 # So many short keys make a broadcast of some tens of megabytes.
@@ -24,19 +25,28 @@ def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     return single.select(*rows.columns), shared.select(*rows.columns)
 
 
-def split_suspects(rows: DataFrame, key: Sequence[str], lot: Column) -> tuple[DataFrame, DataFrame]:
-    """Return the rows of the lots in which no key repeats, and those of the lots where one may.
+def split_suspects(
+    rows: DataFrame, key: Sequence[str], lot: Column, is_sound: Column
+) -> tuple[DataFrame, DataFrame, int]:
+    """Return the sound rows of lots without a repeated key, all others, and how many are sound.
 
     The `lot` must follow from the key. Only it and a short hash are shuffled. Repeats come in whole
     deliveries, so their lots can still be broadcast when their keys are far too many for that.
+    Only sound rows can repeat a key.
     """
-    short_hash = F.shiftrightunsigned(F.xxhash64(*key), 16)
-    hashes = rows.select(lot.alias("_lot"), short_hash.alias("_hash"))
+    sound, short_hash = rows.where(is_sound), F.shiftrightunsigned(F.xxhash64(*key), 16)
+    hashes = sound.select(lot.alias("_lot"), short_hash.alias("_hash"))
     # Nearly all hashes are unique, so counting them before the shuffle would only spill.
     dealt = hashes.withColumn("_part", F.col("_hash") % 16).repartition("_lot", "_part")
-    repeats = dealt.groupBy(*dealt.columns).count().where("count > 1")
-    lots, is_in = broadcast_if_few(repeats.select("_lot").distinct()), lot == F.col("_lot")
-    return rows.join(lots, is_in, "left_anti"), rows.join(lots, is_in, "left_semi")
+    copies = dealt.groupBy(*dealt.columns).count()
+    # Unique hashes are only counted, so they are pooled whatever their lot.
+    pooled = copies.selectExpr("count > 1 AS repeats", "if(count > 1, _lot, 0) AS _lot", "count")
+    tally = cut_lineage(pooled.groupBy("repeats", "_lot").agg(F.sum("count").alias("rows")))
+    sound_rows = tally.agg(or_zero(F.sum("rows"))).first()[0]
+
+    lots, is_in = broadcast_if_few(tally.where("repeats").select("_lot")), lot == F.col("_lot")
+    others = rows.join(lots, is_in, "left").where(~is_sound | F.isnotnull("_lot")).drop("_lot")
+    return sound.join(lots, is_in, "left_anti"), others, sound_rows
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockwise import schemas
 from dockwise.functions.columns import any_null
 from dockwise.operators.narrowing import broadcast_if_few, split_repeated, split_suspects
-from dockwise.runtime import concurrently
+from dockwise.runtime import concurrently, cut_lineage
 from dockwise.warehouse.catalog import SPECS, STATION_STATUS, STATIONS, WEATHER_HOURS, Warehouse
 from dockwise.warehouse.quarantine import Quarantine
 from dockwise.warehouse.staging import staged
@@ -59,26 +59,38 @@ def _import(
     reason = F.when(any_null(column for column in columns if column not in spec.nullable), "null")
     order = [column for column in (ORDER, *columns) if column in batch.columns]
     with ExitStack() as held:
-        rows = batch = held.enter_context(staged(batch))
+        judged = held.enter_context(staged(batch.select("*", reason.alias("reason"))))
         if spec is STATION_STATUS and not keep_orphans:
-            rows = batch.join(_unknown_stations(warehouse, batch), "station_id", "left")
-            reason = reason.when(F.col("is_unknown"), "orphan")
-        judged = rows.select(*batch.columns, reason.alias("reason"))
-
-        sound = judged.where("reason IS NULL")
-        if spec.dated_by:
-            single, contested = split_suspects(sound, spec.key, _delivery(spec))
-        else:
-            single, contested = split_repeated(sound, spec.key)
+            marked = judged.join(_unknown_stations(warehouse, judged), "station_id", "left")
+            reason = F.coalesce("reason", F.when(F.col("is_unknown"), "orphan"))
+            judged = marked.select(*batch.columns, reason.alias("reason"))
+
+        single, contested, faulty, sound_rows = _sorted_out(spec, judged)
         winners = held.enter_context(staged(_firsts(contested, spec.key, order)))
         losers = contested.exceptAll(winners).withColumn("reason", F.lit("repeated"))
-        refused = held.enter_context(staged(judged.where("reason IS NOT NULL").union(losers)))
+        refused = held.enter_context(staged(faulty.union(losers)))
         counts = dict(refused.groupBy("reason").count().collect())
         if counts:
             quarantine.take(name, refused)
         warehouse.copy_in(**{name: single.union(winners)})
-        refusals = (counts.get(why, 0) for why in ("null", "orphan", "repeated"))
-        return ImportReport(name, batch.count(), *refusals)
+        nulls, orphans, repeats = (counts.get(why, 0) for why in ("null", "orphan", "repeated"))
+        return ImportReport(name, sound_rows + nulls + orphans, nulls, orphans, repeats)
+
+
+def _sorted_out(spec: TableSpec, judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """Return the single, the contested and the faulty rows, and how many rows are not faulty.
+
+    Settling the last two kinds takes several passes, so one pass takes both out of a history.
+    """
+    is_sound = F.isnull("reason")
+    if not spec.dated_by:
+        sound = judged.where(is_sound)
+        single, contested = split_repeated(sound, spec.key)
+        return single, contested, judged.where(~is_sound), sound.count()
+    single, others, sound_rows = split_suspects(judged, spec.key, _delivery(spec), is_sound)
+    # This keeps the batch's partitions. Small staged files would be packed into few, large tasks.
+    doubtful = cut_lineage(others)
+    return single, doubtful.where(is_sound), doubtful.where(~is_sound), sound_rows
 
 
 def _delivery(spec: TableSpec) -> Column:

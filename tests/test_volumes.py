@@ -49,6 +49,13 @@ def shuffle_keys(plans: list[str]) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
+@pytest.fixture
+def scans_in(settings):
+    """List the folders of a given pattern that plans read, once for each scan."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    return lambda plans, folder: re.findall(rf"FileScan parquet .*?/({folder})", "\n".join(plans))
+
+
 def test_anomalies_deal_the_readings_by_station_and_by_nothing_else(spark, awkward_dir, plans_of):
     keys = shuffle_keys(plans_of(QUERIES["learned_station_anomalies"], spark, awkward_dir)[1])
     assert {key for key in keys if key.startswith("station_id")} == {"station_id"}
@@ -78,6 +85,19 @@ def test_an_import_finds_repeats_by_hashes_and_caches_nothing(table, warehouse,
     assert "_lot, _part" in shuffle_keys(plans) and "InMemoryRelation" not in "".join(plans)
 
 
+def test_an_import_takes_its_doubtful_rows_out_in_one_pass(table, warehouse, plans_of, scans_in):
+    readings = [reading("a"), reading("a", bikes=9), reading("a", at(hours=1)), reading("b")]
+    warehouse.copy_in(stations=table("stations", [station("a")]))
+
+    def job():
+        import_history(warehouse, {"station_status": table("station_status", readings)})
+        return warehouse[STATION_STATUS].read()
+
+    scans = scans_in(plans_of(job)[1], r"batch-[\w-]+")
+    # For its station ids, its repeats, its doubtful rows and the write.
+    assert scans.count(scans[0]) == 4
+
+
 @pytest.mark.parametrize("max_keys", [0, 1, 100])
 def test_a_late_forecast_spares_other_cities_a_shuffle(
     table, warehouse, plans_of, monkeypatch, max_keys

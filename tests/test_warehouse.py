@@ -212,6 +212,30 @@ def test_an_import_refuses_nulls_orphans_and_repeated_keys(warehouse, unchecked)
     ]
 
 
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_a_faulty_row_is_counted_once_and_contests_no_key(table, warehouse, monkeypatch, max_keys):
+    monkeypatch.setattr("dockwise.operators.narrowing.MAX_BROADCAST_KEYS", max_keys)
+    warehouse.copy_in(stations=table("stations", [station("a"), station("b")]))
+    later = at(hours=1)
+    sound = [reading("a"), reading("a", bikes=9), reading("b"), reading("a", later, bikes=5)]
+    nulls = [reading(None), reading("a", None), reading("a", later, bikes=1, network=None), {}]
+    orphans = [reading("x"), reading("", later)]
+    batches = {"station_status": table("station_status", sound + 2 * (nulls + orphans))}
+
+    assert import_history(warehouse, batches) == [ImportReport("station_status", 16, 8, 4, 1)]
+    stored = values(warehouse[STATION_STATUS].read(), "station_id", "available_bikes")
+    assert stored == [("a", 4), ("a", 5), ("b", 4)]
+    reasons = values(Quarantine(warehouse).read(), "reason")
+    assert reasons == ["null"] * 4 + ["orphan"] * 2 + ["repeated"]
+
+
+@pytest.mark.parametrize("size", [0, 2])
+def test_an_import_without_a_sound_row_stores_nothing(table, warehouse, size):
+    batches = {"weather_hours": table("weather_hours", [weather_hour(city=None)] * size)}
+    assert import_history(warehouse, batches) == [ImportReport("weather_hours", size, size, 0, 0)]
+    assert warehouse[WEATHER_HOURS].read().isEmpty()
+
+
 def test_a_strict_import_leaves_the_table_unchanged(warehouse, unchecked):
     with pytest.raises(QualityError, match="stations: 1 null, 1 repeated"):
         import_history(warehouse, unchecked, strict=True)
