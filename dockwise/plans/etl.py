@@ -1,11 +1,12 @@
 """The whole load: landed forecasts and station polls become a validated warehouse."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise import schemas
@@ -52,33 +53,46 @@ def run_etl(
     return report
 
 
-def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Return the four tables that a run fills, as they are now."""
-    reads = (warehouse[SPECS[name]].read for name in STORED_TABLES)
-    return dict(zip(STORED_TABLES, concurrently(warehouse.spark, *reads), strict=True))
+def stored_tables(warehouse: Warehouse) -> dict[str, int]:
+    """Return the four tables that a run fills, each with the version that it has now."""
+    versions = (warehouse[SPECS[name]].version for name in STORED_TABLES)
+    return dict(zip(STORED_TABLES, concurrently(warehouse.spark, *versions), strict=True))
 
 
 def table_report(
-    run: RunReport, before: dict[str, DataFrame], after: dict[str, DataFrame]
+    warehouse: Warehouse, runs: Sequence[RunReport], states: Sequence[dict[str, int]]
 ) -> DataFrame:
-    """Return each table's rows before and after a run, beside what the run offered and rejected."""
-    forecasts, polls = run.weather, run.stations
-    outcomes = {
-        "weather_hours": (forecasts.rows_loaded, forecasts.rejected),
-        "stations": (polls.rows_loaded, polls.rejected),
-        "station_status": (polls.rows_loaded, polls.rejected),
-        "payload_archive": (polls.documents - polls.rejected, polls.rejected),
-    }
+    """Return each table's rows before and after each run, beside what it offered and rejected.
 
-    def report(name: str) -> DataFrame:
-        loaded, rejected = outcomes[name]
-        rows = before[name].select(F.lit(True).alias("was")).union(after[name].select(F.lit(False)))
-        return rows.agg(
+    `states` are the `stored_tables` before the first run and after every run. A table is scanned
+    once, however many runs there are.
+    """
+
+    def line(name: str, number: int, run: RunReport) -> Column:
+        loaded, rejected = _outcomes(run)[name]
+        return F.struct(
+            F.lit(number).alias("run_number"),
             F.lit(name).alias("table_name"),
-            F.count_if("was").alias("rows_before"),
+            F.col("rows")[number - 1].alias("rows_before"),
             F.lit(loaded).cast("bigint").alias("rows_loaded"),
-            F.count_if(~F.col("was")).alias("rows_after"),
+            F.col("rows")[number].alias("rows_after"),
             F.lit(rejected).cast("bigint").alias("documents_rejected"),
         )
 
-    return reduce(DataFrame.union, map(report, outcomes))
+    def report(name: str) -> DataFrame:
+        sizes = warehouse[SPECS[name]].row_counts([state[name] for state in states])
+        lines = (line(name, number, run) for number, run in enumerate(runs, 1))
+        return sizes.select(F.inline(F.array(*lines)))
+
+    return reduce(DataFrame.union, map(report, STORED_TABLES))
+
+
+def _outcomes(run: RunReport) -> dict[str, tuple[int, int]]:
+    """The rows that a run offered to each table, and the documents that it rejected."""
+    forecasts, polls = run.weather, run.stations
+    return {
+        "weather_hours": (forecasts.rows_loaded, forecasts.rejected),
+        "stations": (polls.rows_loaded, polls.rejected),
+        "station_status": (polls.rows_loaded, polls.rejected),
+        "payload_archive": (polls.documents - polls.rejected, polls.rejected),
+    }

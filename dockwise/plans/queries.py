@@ -98,7 +98,7 @@ def etl_run(spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_T
     before = stored_tables(warehouse)
     cities = read_table(spark, data_dir, "cities")
     run = run_etl(warehouse, weather_landing, station_landing, cities, run_time)
-    return table_report(run, before, stored_tables(warehouse))
+    return table_report(warehouse, [run], [before, stored_tables(warehouse)]).drop("run_number")
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:

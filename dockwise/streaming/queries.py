@@ -6,7 +6,7 @@ returns the table that the stream has maintained in a new warehouse.
 
 from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,27 +82,21 @@ def etl_incremental(
         scratch_folder(spark, feed): _landed_by(read_table(spark, data_dir, feed), first_run)
         for feed in ("weather_feeds", "station_feeds")
     }
-    times, reports = [first_run + days * clock.DAY for days in range(3)], []
+    times = [first_run + days * clock.DAY for days in range(3)]
+    runs, states = [], [stored_tables(warehouse)]
     for number, run_time in enumerate(times):
         for folder, parts in deliveries.items():
             if number < len(parts):
                 land(parts[number], folder)
-        before = stored_tables(warehouse)
-        run = loads.run_incremental(warehouse, *deliveries, cities, run_time)
-        reports.append(table_report(run, before, stored_tables(warehouse)))
+        runs.append(loads.run_incremental(warehouse, *deliveries, cities, run_time))
+        states.append(stored_tables(warehouse))
 
     stamps = (F.count_if(F.col("updated_at") == clock.instant_of(time)) for time in times)
     stamped = warehouse[STATIONS].read().agg(*stamps).first()
     is_dimension = F.col("table_name") == STATIONS.name
-    numbered = (
-        report.select(
-            F.lit(number + 1).alias("run_number"),
-            "*",
-            F.when(is_dimension, stamped[number]).cast("bigint").alias("rows_stamped"),
-        )
-        for number, report in enumerate(reports)
-    )
-    return reduce(DataFrame.union, numbered)
+    own_stamps = F.element_at(F.lit(list(stamped)), F.col("run_number")).cast("bigint")
+    report = table_report(warehouse, runs, states)
+    return report.withColumn("rows_stamped", F.when(is_dimension, own_stamps))
 
 
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

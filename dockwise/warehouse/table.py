@@ -11,10 +11,10 @@ table. Written files are never changed or removed. A table has one writer at a t
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from dockwise.errors import ConcurrentWriteError, NotLoadedError, QualityError
 from dockwise.functions import clock
-from dockwise.functions.columns import ColumnOrName
+from dockwise.functions.columns import ColumnOrName, or_zero
 from dockwise.operators import merge
 from dockwise.operators.narrowing import MAX_BROADCAST_KEYS
 from dockwise.runtime import cut_lineage, file_bytes
@@ -149,6 +149,21 @@ class Table:
         then, now = self._folders_at(version), self._current().folders
         return sorted(day for day in then | now if then.get(day) != now.get(day))
 
+    def row_counts(self, versions: Sequence[int]) -> DataFrame:
+        """Return one row, whose array `rows` holds the table's size at each of these versions.
+
+        Written folders never change, so one that several versions share is counted only once.
+        """
+        held = [list(chain(*self._folders_at(version).values())) for version in versions]
+        paths = [f"{self._folder.path}/{name}" for name in sorted(set(chain(*held)))]
+        if not paths:
+            return self._scan({}).agg(F.array_repeat(F.count("*"), len(held)).alias("rows"))
+        reader = self.spark.read.schema("write string, day string")
+        rows = reader.option("basePath", f"{self._folder.path}/data").parquet(*paths)
+        folder = F.format_string("data/write=%s/day=%s", "write", "day")
+        totals = (or_zero(F.sum(F.when(folder.isin(names), F.col("count")))) for names in held)
+        return rows.groupBy("write", "day").count().agg(F.array(*totals).alias("rows"))
+
     def days_of(self, frame: DataFrame) -> list[str]:
         """Return the partitions that a frame's rows fall in."""
         if not self.spec.is_split:

@@ -16,7 +16,7 @@ from dockwise.plans.station_load import StationLoad, load_stations
 from dockwise.plans.weather_load import load_weather
 from dockwise.registry import QUERIES
 from dockwise.sources.landing import land
-from dockwise.warehouse.catalog import PAYLOAD_ARCHIVE, STATION_STATUS, WEATHER_HOURS
+from dockwise.warehouse.catalog import PAYLOAD_ARCHIVE, STATION_STATUS, STORED_TABLES, WEATHER_HOURS
 from dockwise.warehouse.importing import ImportReport, import_history
 from tests import builders
 from tests.builders import at, forecast, poll, reading, station, values, weather_hour
@@ -192,6 +192,11 @@ def test_a_second_copy_joins_only_days_whose_keys_differ(table, warehouse, plans
     assert values(stored, "station_id", "available_bikes") == [(name, 4) for name in "abcde"]
 
 
+def test_the_report_of_several_runs_scans_each_table_once(spark, awkward_dir, scans_in):
+    report = QUERIES["etl_incremental"](spark, awkward_dir)
+    assert sorted(scans_in([plan_of(report)], r"\w+(?=/data/write=)")) == sorted(STORED_TABLES)
+
+
 def test_a_resumed_load_caches_no_payloads(spark, awkward_dir, plans_of):
     plans = plans_of(QUERIES["etl_resume"], spark, awkward_dir)[1]
     assert "InMemoryRelation" not in "".join(plans)

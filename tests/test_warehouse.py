@@ -97,6 +97,21 @@ def test_changed_days_are_those_written_or_removed(notes, rows):
     assert notes.days_changed_since(0) == notes.days() == ["1970-01-02", "1970-01-03"]
 
 
+def test_each_version_is_counted_as_its_readers_saw_it(notes, rows):
+    first_year, far_future = -7_191_620, 40_000_000
+    versions = [0, notes.version()]
+    for change in (
+        lambda: notes.insert_new(rows((1, "again"), (3, ""), (first_year, ""), (far_future, ""))),
+        lambda: notes.upsert(rows((1, "new"), (4, "new"))),
+        lambda: notes.insert_new(rows()),
+        lambda: notes.overwrite(rows()),
+    ):
+        change()
+        versions.append(notes.version())
+    assert values(notes.row_counts(versions)) == [[0, 3, 6, 7, 7, 0]]
+    assert values(notes.row_counts([0, versions[-1]])) == [[0, 0]]
+
+
 def test_rows_outside_the_named_days_are_refused(notes, rows):
     with pytest.raises(ValueError, match="1970-01-02"):
         notes.overwrite(rows((12, "new")), days=["1970-01-01"])
