@@ -27,7 +27,7 @@ from dockwise.operators.narrowing import broadcast_if_few, narrowed_to
 from dockwise.plans.reports import Report
 from dockwise.quality.acceptance import judge_polls
 from dockwise.quality.gates import SUMMARY_COLUMNS
-from dockwise.runtime import concurrently, file_bytes, spread
+from dockwise.runtime import concurrently, cut_lineage, file_bytes, spread
 from dockwise.warehouse.catalog import (
     PAYLOAD_ARCHIVE,
     RUN_AUDIT,
@@ -181,7 +181,8 @@ class StationLoad:
     def _upsert_stations(self) -> Change:
         """Give each listed station the attributes of its last document, and the run time."""
         last = keep_last(self._readings, STATIONS.key, self._order)
-        stamped = last.withColumn("updated_at", self._now())
+        # The upsert reads its batch three times, and each would go through all the readings again.
+        stamped = cut_lineage(last.withColumn("updated_at", self._now()).to(STATIONS.struct_type))
         return self._warehouse[STATIONS].prepare_upsert(stamped, version="landing_id")
 
     def _append_history(self, days: list[str]) -> Change:
@@ -194,7 +195,8 @@ class StationLoad:
         times = self._accepted.selectExpr("timestamp(extracted_at) AS snapshot_at")
 
         def new_readings(stored: DataFrame) -> DataFrame:
-            rivals = narrowed_to(stored, times)
+            # One scan of the history gives both the shared times and the keys that are taken.
+            rivals = cut_lineage(narrowed_to(stored, times).select(*key))
             claims = times.union(rivals.select("snapshot_at").distinct()).groupBy("snapshot_at")
             shared = broadcast_if_few(claims.count().where("count > 1").drop("count"))
             first = keep_first(readings.join(shared, "snapshot_at", "left_semi"), key, self._order)

@@ -123,6 +123,19 @@ def test_a_load_resumes_wherever_it_stopped(polls, warehouse, loaded, monkeypatc
     assert contents(warehouse) == contents(loaded)
 
 
+def test_repeated_and_incomplete_polls_leave_stored_readings_as_they_are(table, warehouse):
+    warehouse.copy_in(
+        stations=table("stations", [builders.station(name, network="old") for name in "az"]),
+        station_status=table("station_status", [builders.reading("a", bikes=7)]),
+    )
+    faulty = [poll(2, extracted_at=None), poll(3, payload=None), poll(4, [entry(None), entry("z")])]
+    documents = table("station_feeds", [poll(1), poll(1), poll(None), poll(5, []), *faulty])
+    assert load_stations(warehouse, documents, RUN_TIME, LIMITS).rejected == 5
+    history, stations = warehouse[STATION_STATUS].read(), warehouse[STATIONS].read()
+    assert values(history, "station_id", "available_bikes") == [("a", 7), ("b", 4)]
+    assert values(stations, "station_id", "network") == [("a", "net"), ("b", "net"), ("z", "old")]
+
+
 def test_staleness_is_measured_at_the_poll(table, warehouse):
     def reported(time: str) -> list[dict]:
         return [entry("a", timestamp=f"2025-10-05T{time}:00Z"), entry("b")]

@@ -202,6 +202,22 @@ def test_a_resumed_load_caches_no_payloads(spark, awkward_dir, plans_of):
     assert "InMemoryRelation" not in "".join(plans)
 
 
+def test_a_load_scans_the_history_and_picks_its_stations_once(table, warehouse, plans_of, scans_in):
+    warehouse.copy_in(
+        stations=table("stations", [station("a")]),
+        station_status=table("station_status", [reading("a")]),
+    )
+
+    def job():
+        load_stations(warehouse, table("station_feeds", [poll(1)]), limits=LIMITS)
+        return warehouse[PAYLOAD_ARCHIVE].read()
+
+    plans = plans_of(job)[1]
+    assert len(scans_in(plans, "station_status/data")) == 1
+    [picking] = [plan for plan in plans if "partial_max_by" in plan]
+    assert "payload#" not in picking
+
+
 def test_feed_health_parses_the_polls_in_one_step(spark, awkward_dir, plans_of):
     plans = plans_of(QUERIES["feed_health"], spark, awkward_dir)[1]
     assert sum("parseJson" in plan for plan in plans) == 1
